@@ -24,6 +24,11 @@ ACTIVITY_NAMES = {MEETING: "meeting", CALL: "call", TASK: "task", EMAIL: "email"
 OUTGOING = 1
 INCOMING = 2
 
+# State of a load (sync_log.status).
+RUNNING = "running"
+COMPLETED = "completed"
+FAILED = "failed"
+
 # The only activities.provider_id whose records carry a call length.
 TELEPHONY_PROVIDER = "VOXIMPLANT"
 

@@ -1,9 +1,10 @@
 """Classifiers for activity texts, trained on hand-made labels."""
 
+import math
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,70 +17,106 @@ from dealwright.operators.skew import spread_small_input
 from dealwright.sources.files import materialize
 from dealwright.text.sentiment import activity_texts
 
+# These two bound the model's size, whatever the amount of text.
 MAX_CLASSES = 100
-_HASH_BUCKETS = 2**16
-_SMOOTHING = 1.0
+MAX_VOCABULARY = 50_000
+
+# A word is a feature if its G statistic lies this many standard deviations above that of an unrelated word.
+# With few labels hardly any word does, so some of the best are always kept.
+_SELECTION_DEVIATIONS = 4
+_MIN_VOCABULARY = 50
+
+# The weights' prior is worth this many texts, so the penalty fades as the training set grows.
+_PRIOR_STRENGTH = 5.0
+_MAX_ITERATIONS = 30
 
 
 def learned_sentiment(activities: DataFrame, labels: DataFrame, train_before: datetime) -> DataFrame:
     """Score every activity text: ``sentiment`` is the expected label, from -1 to 1."""
-    texts = activity_texts(activities).selectExpr("id AS activity_id", "created", "text")
-    scored = classify(with_cohorts(texts, labels, "sentiment", train_before))
-    expected = "aggregate(zip_with(classes, chances, (class, chance) -> signum(class) * chance), 0D, (a, b) -> a + b)"
-    return scored.selectExpr(
+    texts = activity_texts(spread_small_input(activities, "id"))
+    weighted = "zip_with(classes, chances, (class, chance) -> signum(class) * chance)"
+    return classify(with_cohorts(texts, labels, "sentiment", train_before)).selectExpr(
         "activity_id",
         "cohort",
         "label",
-        f"least(greatest({expected}, -1), 1) AS sentiment",
+        f"least(greatest(aggregate({weighted}, 0D, (sum, part) -> sum + part), -1), 1) AS sentiment",
         "coalesce(int(signum(predicted)), 0) AS predicted_label",
     )
 
 
 def learned_email_classes(activities: DataFrame, labels: DataFrame, train_before: datetime) -> DataFrame:
     """Classify every e-mail by its subject and description."""
-    texts = activities.where(f"type_id = {EMAIL}").selectExpr(
-        "id AS activity_id", "created", "concat_ws(' ', subject, description) AS text"
-    )
+    emails = spread_small_input(activities.where(f"type_id = {EMAIL}"), "id")
+    texts = emails.selectExpr("*", "concat_ws(' ', subject, description) AS text")
     return classify(with_cohorts(texts, labels, "email_class", train_before)).selectExpr(
         "activity_id", "cohort", "label", "predicted AS predicted_class", "array_max(chances) AS confidence"
     )
 
 
 def with_cohorts(texts: DataFrame, labels: DataFrame, column: str, train_before: datetime) -> DataFrame:
-    """Add the ``label`` on which all of an activity's labels agree, and ``cohort``: train, test or other."""
+    """Activity texts with the ``label`` on which all their labels agree, and a ``cohort``: train, test or other."""
     agreed = (
         labels.where(f"{column} IS NOT NULL")
         .groupBy("activity_id")
         .agg(F.expr(f"if(min({column}) = max({column}), min({column}), NULL) AS label"))
     )
     cohort = f"""CASE
-        WHEN label IS NULL OR created IS NULL THEN 'other'
-        WHEN created < {time_literal(train_before)} THEN 'train'
-        ELSE 'test'
+        WHEN label IS NOT NULL AND created < {time_literal(train_before)} THEN 'train'
+        WHEN label IS NOT NULL AND created IS NOT NULL THEN 'test'
+        ELSE 'other'
     END AS cohort"""
-    return spread_small_input(texts, "activity_id").join(agreed, "activity_id", "left").selectExpr("*", cohort)
+    labelled = texts.selectExpr("id AS activity_id", "created", "text").join(agreed, "activity_id", "left")
+    return labelled.selectExpr("*", cohort)
 
 
 def classify(rows: DataFrame) -> DataFrame:
     """Learn ``label`` from ``text`` in the cohort ``train``, and apply the model to all rows.
 
     Adds the training ``classes``, each one's probability in ``chances``, and the likeliest as ``predicted``,
-    which is null if there is nothing to learn from. Naive Bayes on hashed words trains in a single aggregate,
-    and the model's size does not depend on the data.
+    which is null if there is nothing to learn from. The model is a logistic regression on the words that
+    depend on the label; leaving out the rest keeps it from learning names and wrong labels by heart.
     """
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True)
-    rows = hasher.transform(rows.withColumn("words", words(fold_yo(F.lower("text")))))
-    training = materialize(rows.where("cohort = 'train'").select("label", "features"))
-    names = [row.label for row in training.select("label").distinct().orderBy("label").take(MAX_CLASSES + 1)]
-    if len(names) > MAX_CLASSES:
+    rows = rows.withColumn("words", words(fold_yo(F.lower("text"))))
+    training = materialize(rows.where("cohort = 'train'").select("label", "words"))
+    sizes = dict(training.groupBy("label").count().orderBy("label").take(MAX_CLASSES + 1))
+    if len(sizes) > MAX_CLASSES:
         raise ValueError(f"the labels have over {MAX_CLASSES} different values, so they are no classes")
+    classes = F.lit(list(sizes)).cast(f"array<{dict(rows.dtypes)['label']}>")
+    shares = [size / sum(sizes.values()) for size in sizes.values()]
+    training = training.withColumn("class", F.array_position(classes, F.col("label")).cast("int") - 1)
 
-    classes = F.lit(names).cast(f"array<{dict(rows.dtypes)['label']}>")
-    if len(names) > 1:
-        numbered = training.withColumn("number", F.array_position(classes, F.col("label")) - 1)
-        model = NaiveBayes(labelCol="number", smoothing=_SMOOTHING).fit(numbered)
-        rows = model.transform(rows).withColumn("chances", vector_to_array("probability"))
+    vocabulary = _telling_words(training, shares) if len(sizes) > 1 else []
+    if vocabulary:
+        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
+        learner = LogisticRegression(
+            labelCol="class",
+            regParam=_PRIOR_STRENGTH / sum(sizes.values()),
+            standardization=False,
+            maxIter=_MAX_ITERATIONS,
+            tol=1e-4,
+        )
+        rows = learner.fit(encoder.transform(training)).transform(encoder.transform(rows))
+        chances = vector_to_array("probability")
     else:
-        rows = rows.withColumn("chances", F.array_repeat(F.lit(1.0), len(names)))
+        chances = F.lit(shares).cast("array<double>")
     likeliest = "get(classes, int(array_position(chances, array_max(chances))) - 1) AS predicted"
-    return rows.withColumn("classes", classes).selectExpr("*", likeliest)
+    return rows.withColumns({"classes": classes, "chances": chances}).selectExpr("*", likeliest)
+
+
+def _telling_words(training: DataFrame, class_shares: list[float]) -> list[str]:
+    """The words whose spread over the classes differs most from the classes' shares, by a G-test."""
+    freedom = len(class_shares) - 1
+    statistic = "2 * (sum(count * ln(count / share)) - sum(count) * ln(sum(count)))"
+    ranked = (
+        training.selectExpr("class", "explode(array_distinct(words)) AS word")
+        .groupBy("word", "class")
+        .count()
+        .withColumn("share", F.get(F.lit(class_shares), "class"))
+        .groupBy("word")
+        .agg(F.expr(f"round({statistic}, 6) AS statistic"), F.expr("sum(count) AS texts"))
+        .where(f"texts > 1 AND statistic > {freedom}")
+        .orderBy(F.desc("statistic"), "word")
+        .take(MAX_VOCABULARY)
+    )
+    threshold = freedom + _SELECTION_DEVIATIONS * math.sqrt(2 * freedom)
+    return [row.word for rank, row in enumerate(ranked) if rank < _MIN_VOCABULARY or row.statistic >= threshold]

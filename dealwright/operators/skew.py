@@ -11,6 +11,8 @@ MAX_HOT_KEYS = 10_000
 MAX_SALTS = 4096
 ROWS_PER_SALT = 5_000
 
+_SMALL_INPUT_BYTES = 16 * 2**20
+
 
 def skew_safe_join(
     facts: DataFrame,
@@ -56,9 +58,8 @@ def skew_safe_join(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows' size, estimated from their files, is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    """Whether the rows' size is within the session's broadcast threshold."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def spread_small_input(rows: DataFrame, *key: str) -> DataFrame:
@@ -67,4 +68,9 @@ def spread_small_input(rows: DataFrame, *key: str) -> DataFrame:
     Larger inputs already have enough splits and are returned as they are, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *key) if fits_broadcast(rows) else rows
+    return rows.repartition(cores, *key) if _estimated_bytes(rows) < _SMALL_INPUT_BYTES else rows
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which starts from the size of the files and assumes that no filter helps."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -1,17 +1,27 @@
 """Finding what changed at the source, and refreshing only the metrics that it affects."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealwright.codes import COMPLETED
 from dealwright.metrics.patterns import deal_activities, refresh_patterns
 from dealwright.operators.merge import union_all
 from dealwright.plans.sync import INCREMENTAL, SyncSettings, run_sync
-from dealwright.plans.sync_log import COMPLETED
+from dealwright.schemas import LOADED_ENTITIES
+from dealwright.sources.entities import modified_recently
 from dealwright.sources.files import materialize
 from dealwright.sources.pages import LIST_ENTITIES, keyed_records, pages_of
 from dealwright.sources.warehouse import Warehouse
 
 
+def recent_changes(pages: DataFrame, as_of: datetime, hours_back: float) -> DataFrame:
+    """The keyed records of the loaded entities that were modified in the ``hours_back`` hours before ``as_of``."""
+    recent = keyed_records(pages_of(pages, *LOADED_ENTITIES)).where(modified_recently(as_of, hours_back))
+    return recent.select("page_id", "record_position", "entity", "id", "modified_utc").distinct()
+
+
 def changes_after_cutoffs(pages: DataFrame, sync_log: DataFrame) -> DataFrame:
     """Per entity and id, the records modified after the start of the entity's last completed load.
 

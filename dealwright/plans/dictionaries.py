@@ -10,7 +10,7 @@ from dealwright.sources.warehouse import Warehouse
 
 def refresh_dictionaries(warehouse: Warehouse) -> None:
     """Upsert funnels, then their stages, and lead statuses. Entries that are not listed again stay."""
-    pages = warehouse.read("dictionary_pages")
+    pages = warehouse.require("dictionary_pages")
     with background_jobs(warehouse.spark) as submit:
         statuses = submit(warehouse.upsert, "lead_statuses", dictionaries.lead_statuses(pages))
         warehouse.upsert("deal_categories", dictionaries.categories(pages))

@@ -12,16 +12,13 @@ from pyspark.sql import functions as F
 from dealwright.codes import DEFAULT_AS_OF
 from dealwright.metrics.patterns import activity_metrics, refresh_patterns
 from dealwright.operators.merge import union_all
-from dealwright.plans import changes, repairs, summaries
+from dealwright.plans import changes, repairs, staging, summaries
 from dealwright.plans.dictionaries import dictionary_entries, refresh_dictionaries
-from dealwright.plans.stubs import STUB_LABELS, is_stub, parent_links, write_stubs
+from dealwright.plans.stubs import STUB_LABELS, is_stub, linked_ids, write_stubs
 from dealwright.plans.sync import FULL, INCREMENTAL, SyncResult, SyncSettings, run_sync
 from dealwright.reports.views import LEADERBOARD_VIEW, register_views
-from dealwright.schemas import LOADED_ENTITIES, TABLES
+from dealwright.schemas import PARENT_TABLES, TABLES
 from dealwright.session import map_concurrently
-from dealwright.sources.entities import typed_entries
-from dealwright.sources.files import materialize
-from dealwright.sources.pages import pages_of
 from dealwright.sources.warehouse import Warehouse, read_tables
 
 
@@ -126,13 +123,25 @@ def changes_since_last_run(spark: SparkSession, folder: str) -> DataFrame:
     return changes.changes_after_cutoffs(*read_tables(spark, folder, "api_pages", "sync_log"))
 
 
+def scan_modified_since(
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, hours_back: float = 24.0
+) -> DataFrame:
+    """The landed records that were modified in the last hours: what an incremental load would look at."""
+    return changes.recent_changes(*read_tables(spark, folder, "api_pages"), as_of, hours_back)
+
+
+def deals_missing_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The deals that lack a type or category: the work list for whoever fetches single-deal lookups."""
+    return repairs.incomplete_deals(*read_tables(spark, folder, "deals"))
+
+
 def backfill_deal_fields(
     spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Patch deals that lack a type or category from lookups; returns those deals as they are afterwards."""
     warehouse = Warehouse.for_query(spark, folder, output, as_of)
     incomplete = repairs.incomplete_deals(warehouse.read("deals"))
-    patched = repairs.backfill_deals(warehouse, warehouse.read("api_pages"))
+    patched = repairs.backfill_deals(warehouse, warehouse.require("api_pages"))
     return _after_repair(incomplete, patched, "patched")
 
 
@@ -143,7 +152,7 @@ def resolve_company_stubs(
     warehouse = Warehouse.for_query(spark, folder, output, as_of)
     shown = ("title", "company_type", "phone", "email", "assigned_by_id", "date_create")
     stubs = warehouse.read("companies").where(is_stub("companies")).select("id", *shown)
-    resolved = repairs.resolve_stub_companies(warehouse, warehouse.read("api_pages"))
+    resolved = repairs.resolve_stub_companies(warehouse, warehouse.require("api_pages"))
     deal_counts = warehouse.read("deals").groupBy(F.col("company_id").alias("id")).count()
     return (
         _after_repair(stubs, resolved, "resolved")
@@ -157,30 +166,29 @@ def create_parent_stubs(
 ) -> DataFrame:
     """Insert stubs for the parents that nobody has delivered; returns them with how often each is needed."""
     warehouse = Warehouse.for_query(spark, folder, output, as_of)
-    pages = warehouse.read("api_pages")
-
-    def foreign_keys(entity: str) -> DataFrame:
-        columns = list(TABLES[entity].parents)
-        entries = typed_entries(pages_of(pages, entity), entity, columns).where("id IS NOT NULL")
-        return materialize(entries.select("page_id", "record_position", "id", *columns).distinct())
+    records = staging.landed_foreign_keys(warehouse.require("api_pages"))
 
-    records = map_concurrently(spark, foreign_keys, LOADED_ENTITIES)
-    stubs = union_all(
-        rows.selectExpr(
+    def create(table: str) -> DataFrame:
+        uses = linked_ids(records, table).groupBy("id").count()
+        return write_stubs(warehouse, table, records).join(uses, "id").selectExpr(
             f"'{table}' AS table_name",
             "id",
             f"{STUB_LABELS[table][0]} AS label",
+            "count AS reference_count",
             *TABLES[table].defaults,
         )
-        for table, rows in write_stubs(warehouse, records).items()
-    )
-    uses = (
-        union_all(parent_links(rows, entity) for entity, rows in records.items())
-        .groupBy(F.col("parent_table").alias("table_name"), F.col("parent_id").alias("id"))
-        .agg(F.count("*").alias("reference_count"))
-    )
-    return stubs.join(uses, ["table_name", "id"]).select(
-        "table_name", "id", "label", "reference_count", "active", "is_admin"
+
+    return union_all(map_concurrently(spark, create, PARENT_TABLES).values())
+
+
+def referenced_managers(spark: SparkSession, folder: str) -> DataFrame:
+    """The managers that landed records name, how often, and whether each is stored, a stub or unknown."""
+    pages, managers = read_tables(spark, folder, "api_pages", "managers")
+    uses = linked_ids(staging.landed_foreign_keys(pages), "managers").groupBy("id").count()
+    return uses.join(managers.select("id", is_stub("managers").alias("is_stub")), "id", "left").selectExpr(
+        "id",
+        "count AS reference_count",
+        "CASE is_stub WHEN true THEN 'stub' WHEN false THEN 'stored' ELSE 'unknown' END AS state",
     )
 
 
@@ -191,7 +199,7 @@ def delete_deals_cascade(
     warehouse = Warehouse.for_query(spark, folder, output, as_of)
     before = warehouse.read("deals").select("id")
     _ensure_patterns(warehouse)
-    repairs.delete_deals(warehouse, repairs.deleted_deal_ids(warehouse.read("api_pages")))
+    repairs.delete_deals(warehouse, repairs.deleted_deal_ids(warehouse.require("api_pages")))
     activities = activity_metrics(warehouse.read("activities")).selectExpr("deal_id AS id", "total_activities")
     return (
         before.join(warehouse.read("deals").selectExpr("id", "true AS has_deal"), "id", "left")

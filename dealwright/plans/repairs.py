@@ -39,7 +39,7 @@ def resolve_stub_companies(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     stubs = warehouse.read("companies").where(is_stub("companies")).select("id")
     landed = latest_rows(typed_entries(pages_of(pages, "companies", COMPANY_LOOKUP), "companies"), "companies")
     arrived = materialize(landed.join(stubs, "id"))
-    write_stubs(warehouse, {"companies": arrived})
+    write_stubs(warehouse, "managers", {"companies": arrived})
     return warehouse.update("companies", arrived)
 
 

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from dealwright.sources.entities import typed_entries
-from dealwright.sources.files import write_and_read
+from dealwright.schemas import LOADED_ENTITIES, TABLES
+from dealwright.session import map_concurrently
+from dealwright.sources.entities import latest_rows, typed_entries
+from dealwright.sources.files import materialize, write_and_read
 from dealwright.sources.pages import pages_of
 from dealwright.sources.warehouse import Warehouse
 
@@ -33,3 +35,19 @@ def stage_entity(warehouse: Warehouse, pages: DataFrame, entity: str, condition:
 def accepted(staged: DataFrame) -> DataFrame:
     """The staged records that are to be loaded."""
     return staged.where(f"verdict = '{ACCEPTED}'")
+
+
+def upsert_records(warehouse: Warehouse, entity: str, records: DataFrame) -> DataFrame:
+    """Store the latest of each id's accepted records, unless a later fetch is stored already."""
+    return warehouse.upsert(entity, latest_rows(records, entity), version="fetch_order")
+
+
+def landed_foreign_keys(pages: DataFrame) -> dict[str, DataFrame]:
+    """Per entity, only the ids and foreign keys of its keyed records, parsed once."""
+
+    def parse(entity: str) -> DataFrame:
+        columns = list(TABLES[entity].parents)
+        entries = typed_entries(pages_of(pages, entity), entity, columns).where("id IS NOT NULL")
+        return materialize(entries.select("page_id", "record_position", "id", *columns).distinct())
+
+    return map_concurrently(pages.sparkSession, parse, LOADED_ENTITIES)

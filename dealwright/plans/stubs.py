@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from dealwright.functions import values
 from dealwright.operators.merge import union_all
 from dealwright.schemas import TABLES
-from dealwright.session import map_concurrently
 from dealwright.sources.warehouse import Warehouse
 
 # The column that names a stub, and the word that goes before its id.
@@ -47,18 +46,27 @@ def stub_rows(ids: DataFrame, table: str) -> DataFrame:
     return ids.selectExpr("id", f"'{word} ' || id AS {column}", mark)
 
 
-def write_stubs(warehouse: Warehouse, records: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Insert a stub for each parent of ``records``, by entity, that is neither stored nor among them.
+def parent_tables(entity: str) -> list[str]:
+    """The tables that the entity's rows refer to."""
+    return sorted(set(TABLES[entity].parents.values()))
 
-    Returns the new stubs by table.
-    """
-    links = union_all(parent_links(rows, entity) for entity, rows in records.items())
 
-    def write(table: str) -> DataFrame:
-        ids = links.where(f"parent_table = '{table}'").selectExpr("parent_id AS id").distinct()
-        if table in records:
-            ids = ids.join(records[table].select("id").distinct(), "id", "left_anti")
-        return warehouse.insert(table, stub_rows(ids, table))
+def linked_ids(records: Mapping[str, DataFrame], table: str) -> DataFrame:
+    """One ``id`` for each foreign key to ``table`` in the records, which are given by entity."""
+    mentions = []
+    for entity, rows in records.items():
+        if columns := [column for column, parent in TABLES[entity].parents.items() if parent == table]:
+            mentions.append(rows.selectExpr(f"stack({len(columns)}, {', '.join(columns)}) AS id"))
+    return union_all(mentions).where("id IS NOT NULL")
+
 
-    tables = sorted({parent for entity in records for parent in TABLES[entity].parents.values()})
-    return map_concurrently(warehouse.spark, write, tables)
+def write_stubs(warehouse: Warehouse, table: str, records: Mapping[str, DataFrame]) -> DataFrame:
+    """Insert and return a stub for each id of ``table`` that the records need and nobody has.
+
+    An id is had if it is stored, or if it is among the records and so about to be stored.
+    """
+    ids = linked_ids(records, table).distinct()
+    if table in records:
+        landed = records[table].selectExpr("id", "true AS landed").distinct()
+        ids = ids.join(landed, "id", "left").where("landed IS NULL")
+    return warehouse.insert(table, stub_rows(ids, table))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealwright.codes import COMPLETED
 from dealwright.operators.merge import union_all
 from dealwright.plans.stubs import is_stub
 from dealwright.plans.sync import SyncResult
-from dealwright.plans.sync_log import COMPLETED
 from dealwright.schemas import ENTITY_TABLES
 from dealwright.sources.warehouse import Warehouse
 
@@ -22,31 +22,26 @@ _HEADLINE_COLUMNS = {
 
 def load_totals(warehouse: Warehouse, result: SyncResult) -> DataFrame:
     """Per table: the run's records, the rows it inserted and updated, its stubs, and the rows afterwards."""
-    counts = [
-        warehouse.read(table).selectExpr(
+    logged = {
+        "records_processed": "records_processed",
+        "records_failed": "records_failed",
+        "records_inserted": "rows_inserted",
+        "records_updated": "rows_updated",
+    }
+
+    def totals(table: str) -> DataFrame:
+        rows = warehouse.read(table).selectExpr("false AS is_new_stub")
+        if table in result.stubs:
+            rows = rows.union(result.stubs[table].selectExpr("true"))
+        entry = result.log.entries.get(table, {})
+        return rows.selectExpr(
             f"'{table}' AS table_name",
-            "count(*) AS rows_after",
-            *[
-                f"{result.log_entries.get(table, {}).get(counter, 0)}L AS {counter}"
-                for counter in ("records_processed", "records_failed", "records_inserted", "records_updated")
-            ],
+            *[f"{entry.get(counter, 0)}L AS {name}" for counter, name in logged.items()],
+            "count_if(is_new_stub) AS stubs_created",
+            "count_if(NOT is_new_stub) AS rows_after",
         )
-        for table in ENTITY_TABLES
-    ]
-    counts += [rows.selectExpr(f"'{table}' AS table_name", "1L AS stubs") for table, rows in result.stubs]
-    stubs = "count(stubs)" if result.stubs else "0L"
-    return (
-        union_all(counts)
-        .groupBy("table_name")
-        .agg(
-            F.expr("sum(records_processed) AS records_processed"),
-            F.expr("sum(records_failed) AS records_failed"),
-            F.expr("sum(records_inserted) AS rows_inserted"),
-            F.expr("sum(records_updated) AS rows_updated"),
-            F.expr(f"{stubs} AS stubs_created"),
-            F.expr("sum(rows_after) AS rows_after"),
-        )
-    )
+
+    return union_all(totals(table) for table in ENTITY_TABLES)
 
 
 def written_rows(result: SyncResult) -> DataFrame:
@@ -64,7 +59,7 @@ def written_rows(result: SyncResult) -> DataFrame:
         )
 
     parts = [described(table, rows, "change_action") for table, rows in result.loaded.items()]
-    parts += [described(table, rows, "'stub'") for table, rows in result.stubs]
+    parts += [described(table, rows, "'stub'") for table, rows in result.stubs.items()]
     if result.backfilled is not None:
         only_backfilled = result.backfilled
         if "deals" in result.loaded:

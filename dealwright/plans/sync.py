@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Iterator, Sequence
-from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -11,12 +10,12 @@ from pyspark.sql import DataFrame
 from dealwright.operators.merge import INSERTED, UPDATED
 from dealwright.plans.dictionaries import refresh_dictionaries
 from dealwright.plans.repairs import backfill_deals
-from dealwright.plans.staging import ACCEPTED, KEYLESS, accepted, stage_entity
-from dealwright.plans.stubs import write_stubs
+from dealwright.plans.staging import ACCEPTED, KEYLESS, accepted, stage_entity, upsert_records
+from dealwright.plans.stubs import parent_tables, write_stubs
 from dealwright.plans.sync_log import SyncLog
 from dealwright.schemas import LOADED_ENTITIES
 from dealwright.session import background_jobs
-from dealwright.sources.entities import latest_rows, modified_recently
+from dealwright.sources.entities import modified_recently
 from dealwright.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -59,11 +58,11 @@ class SyncSettings:
 
 @dataclass
 class SyncResult:
-    """What a run did. The DataFrames are scans of the rows that it wrote."""
+    """What a run did, by table or step. The DataFrames are scans of the rows that it wrote."""
 
-    log_entries: dict[str, dict] = field(default_factory=dict)
+    log: SyncLog
     loaded: dict[str, DataFrame] = field(default_factory=dict)
-    stubs: list[tuple[str, DataFrame]] = field(default_factory=list)
+    stubs: dict[str, DataFrame] = field(default_factory=dict)
     backfilled: DataFrame | None = None
     errors: dict[str, Exception] = field(default_factory=dict)
 
@@ -80,45 +79,43 @@ def run_sync(warehouse: Warehouse, settings: SyncSettings, pages: DataFrame | No
     Per id the last record in fetch order wins, also against earlier runs, so loading twice or out of order
     gives the same tables. A step that fails is reported in the result and does not stop the others.
     """
-    if pages is None:
-        if not warehouse.exists("api_pages"):
-            raise FileNotFoundError(f"there are no landed pages at {warehouse.folder}/api_pages.parquet")
-        pages = warehouse.read("api_pages")
+    pages = warehouse.require("api_pages") if pages is None else pages
     incremental = settings.mode == INCREMENTAL
     condition = modified_recently(warehouse.now(), settings.hours_back) if incremental else "true"
-    log = SyncLog(warehouse, settings.mode, settings.run_key)
-    pending = [entity for entity in settings.load_order if entity not in log.completed]
-    result = SyncResult()
+    result = SyncResult(SyncLog(warehouse, settings.mode, settings.run_key))
+    pending = [entity for entity in settings.load_order if entity not in result.log.completed_before]
 
     with background_jobs(warehouse.spark) as submit:
         # Parsing is most of the work and touches no table, so it runs ahead of the ordered writes.
         staging = {entity: submit(stage_entity, warehouse, pages, entity, condition) for entity in pending}
+        result.log.start(pending)
         if settings.dictionaries:
             with _isolated(result, "dictionaries"):
                 refresh_dictionaries(warehouse)
         if incremental and settings.backfill and "deals" in pending:
             with _isolated(result, "backfill"):
                 result.backfilled = backfill_deals(warehouse, pages)
-        for entity in pending:
-            with _isolated(result, entity), log.load(entity) as entry:
-                result.log_entries[entity] = entry
-                entry.update(_load_entity(warehouse, entity, staging[entity], result))
-    return result
-
-
-def upsert_records(warehouse: Warehouse, entity: str, records: DataFrame) -> DataFrame:
-    """Store the latest of each id's staged records, unless a later fetch is stored already."""
-    return warehouse.upsert(entity, latest_rows(records, entity), version="fetch_order")
 
+    staged = {}
+    for entity, future in staging.items():
+        with _isolated(result, entity):
+            staged[entity] = future.result()
+    records = {entity: accepted(rows) for entity, rows in staged.items()}
+    for entity in staged:
+        with _isolated(result, entity):
+            # A parent table gets its stubs once, for all entities. By then its own load is over, so the
+            # stubs also cover for that load if it failed.
+            for table in parent_tables(entity):
+                if table not in result.stubs:
+                    children = {name: rows for name, rows in records.items() if name != table}
+                    result.stubs[table] = write_stubs(warehouse, table, children)
+            result.loaded[entity] = upsert_records(warehouse, entity, records[entity])
+            result.log.complete(entity, _counts(staged[entity], result.loaded[entity]))
+    return result
 
-def _load_entity(warehouse: Warehouse, entity: str, staging: Future, result: SyncResult) -> dict[str, int]:
-    """Write the entity's stubs and then its rows; returns the counts for the log."""
-    staged = staging.result()
-    records = accepted(staged)
-    result.stubs.extend(write_stubs(warehouse, {entity: records}).items())
-    result.loaded[entity] = upsert_records(warehouse, entity, records)
 
-    outcomes = staged.select("verdict").union(result.loaded[entity].select("change_action"))
+def _counts(staged: DataFrame, written: DataFrame) -> dict[str, int]:
+    outcomes = staged.select("verdict").union(written.select("change_action"))
     counts = outcomes.selectExpr(
         f"count_if(verdict = '{ACCEPTED}') AS records_processed",
         f"count_if(verdict = '{KEYLESS}') AS records_failed",
@@ -135,3 +132,5 @@ def _isolated(result: SyncResult, step: str) -> Iterator[None]:
     except Exception as error:
         logger.exception("step %s failed; the run goes on", step)
         result.errors[step] = error
+        if step in result.log.entries:
+            result.log.fail(step, error)

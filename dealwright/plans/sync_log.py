@@ -1,24 +1,22 @@
 """The ``sync_log`` table: one row per load of an entity, which also records a run's progress."""
 
+import json
 import time
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import functions as F
 
+from dealwright.codes import COMPLETED, FAILED, RUNNING
+from dealwright.schemas import TABLES
 from dealwright.sources.warehouse import Warehouse
 
-RUNNING = "running"
-COMPLETED = "completed"
-FAILED = "failed"
-
 
 class SyncLog:
-    """Logs the loads of one start of a run.
+    """Logs the loads of one start of a run; ``entries`` holds their rows by entity.
 
-    Starts that share a ``run_key`` are attempts at the same run: ``completed`` names the entities that
-    earlier ones finished, and loads that they left running are closed as failed.
+    Starts that share a ``run_key`` are attempts at the same run: ``completed_before`` names the entities
+    that earlier ones finished, and loads that they left running are closed as failed.
     """
 
     def __init__(self, warehouse: Warehouse, sync_type: str, run_key: str | None = None) -> None:
@@ -26,43 +24,44 @@ class SyncLog:
         self._opened_at, self._opened_tick = warehouse.now(), time.monotonic()
         log = warehouse.read("sync_log").withColumn("same_run", F.col("run_key") == F.lit(run_key))
         state = log.selectExpr(
-            "coalesce(max(id), 0) AS last_id",
+            "coalesce(max(id), 0) + 1 AS next_id",
             "coalesce(max(attempt) FILTER (WHERE same_run), 0) + 1 AS attempt",
             f"collect_set(entity_type) FILTER (WHERE same_run AND status = '{COMPLETED}') AS completed",
             f"count_if(same_run AND status = '{RUNNING}') AS unfinished",
         ).first()
-        self.completed = frozenset(state.completed)
-        self._last_id = state.last_id
+        self.entries: dict[str, dict] = {}
+        self.completed_before = frozenset(state.completed)
+        self._next_id = state.next_id
         self._run = {"sync_type": sync_type, "run_key": run_key, "attempt": state.attempt}
         if state.unfinished:
             stopped = log.where(f"same_run AND status = '{RUNNING}'").drop("same_run")
             closing = {"status": F.lit(FAILED), "error_message": F.lit("stopped before it finished")}
             warehouse.put("sync_log", stopped.withColumns(closing))
 
-    @contextmanager
-    def load(self, entity: str) -> Iterator[dict]:
-        """Log a load as running, then as completed or failed. The block puts its counts into the entry."""
-        self._last_id += 1
-        entry = {
-            **self._run,
-            "id": self._last_id,
-            "entity_type": entity,
-            "started_at": self._clock(),
-            "records_processed": 0,
-        }
-        self._write(entry, status=RUNNING)
-        try:
-            yield entry
-        except Exception as error:
-            message = f"{type(error).__name__}: {error}"
-            self._write(entry, status=FAILED, finished_at=self._clock(), error_message=message)
-            raise
-        self._write(entry, status=COMPLETED, finished_at=self._clock())
+    def start(self, entities: Sequence[str]) -> None:
+        """Log the entities' loads as running."""
+        running = {**self._run, "status": RUNNING, "started_at": self._clock(), "records_processed": 0}
+        for entity in entities:
+            self.entries[entity] = {**running, "id": self._next_id, "entity_type": entity}
+            self._next_id += 1
+        self._write(entities)
+
+    def complete(self, entity: str, counts: dict[str, int]) -> None:
+        """Log a load as completed. From then on a restart of the run skips the entity."""
+        self.entries[entity].update(counts, status=COMPLETED, finished_at=self._clock())
+        self._write([entity])
+
+    def fail(self, entity: str, error: Exception) -> None:
+        """Log a load as failed."""
+        message = f"{type(error).__name__}: {error}"
+        self.entries[entity].update(status=FAILED, finished_at=self._clock(), error_message=message)
+        self._write([entity])
 
     def _clock(self) -> str:
         """The warehouse's time, running on from the start, so that a replayed day is logged as that day."""
         return (self._opened_at + timedelta(seconds=time.monotonic() - self._opened_tick)).isoformat()
 
-    def _write(self, entry: dict, **outcome: str) -> None:
-        columns = [F.lit(value).alias(name) for name, value in (entry | outcome).items()]
-        self._warehouse.put("sync_log", self._warehouse.spark.range(1, numPartitions=1).select(*columns))
+    def _write(self, entities: Sequence[str]) -> None:
+        listed = F.lit(json.dumps([self.entries[entity] for entity in entities]))
+        rows = F.inline(F.from_json(listed, f"array<struct<{TABLES['sync_log'].ddl}>>"))
+        self._warehouse.put("sync_log", self._warehouse.spark.range(1, numPartitions=1).select(rows))

@@ -5,9 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealwright.codes import PAGE_SIZE
+from dealwright.codes import COMPLETED, FAILED, PAGE_SIZE
 from dealwright.operators.merge import union_all
-from dealwright.plans.sync_log import COMPLETED, FAILED
 from dealwright.sources.files import materialize
 from dealwright.sources.pages import LIST_ENTITIES, open_pages, page_entries, pages_of
 

@@ -6,9 +6,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealwright.codes import COMPLETED, FAILED, RUNNING
 from dealwright.functions.times import seconds_between, time_literal
 from dealwright.operators.merge import union_all
-from dealwright.plans.sync_log import COMPLETED, FAILED, RUNNING
 
 STUCK_AFTER = timedelta(hours=6)
 FRESH_FOR = timedelta(hours=24)

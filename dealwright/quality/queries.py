@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealwright.codes import DEFAULT_AS_OF, DEFAULT_LOG_AS_OF
 from dealwright.operators.merge import union_all
-from dealwright.quality import extraction, integrity, monitoring, profile, reconciliation
+from dealwright.quality import drift, extraction, integrity, monitoring, profile, reconciliation
 from dealwright.quality.duplicates import duplicate_groups
 from dealwright.schemas import ENTITY_TABLES, LOADED_ENTITIES, PARENT_TABLES, TABLES
 from dealwright.sources.files import materialize, write_and_read
@@ -26,6 +26,11 @@ def profile_source(
     return export_json(profile.source_profile(pages), f"{path}/counts").drop("error_text")
 
 
+def preview_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The key fields of the first landed deal, to see at a glance what the source sends."""
+    return profile.preview(*read_tables(spark, folder, "api_pages"))
+
+
 def audit_page_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Each paged extraction's errors, missing offsets, short pages and wrong totals."""
     return extraction.audit_runs(*read_tables(spark, folder, "api_pages"))
@@ -72,6 +77,14 @@ def reconcile_source_and_warehouse(
     return reconciliation.state_counts(listed, tables)
 
 
+def stored_value_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored column, the rows that no longer agree with the source record kept beside them."""
+    return union_all(
+        drift.column_drift(rows, name).selectExpr(f"'{name}' AS table_name", "*")
+        for name, rows in _tables(spark, folder, *drift.ENTITIES_WITH_RECORDS).items()
+    )
+
+
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of rows in the main tables."""
     return monitoring.row_counts(_tables(spark, folder, "deals", "activities", "contacts", "managers"))

@@ -18,7 +18,7 @@ from dealwright.sources.pages import page_entries
 
 # Columns that no record feeds. A load leaves their stored values alone.
 _UNFED = ("industry", "call_recording_url", "call_transcript", "created_at")
-_MULTI_VALUES = ("phone", "email")
+MULTI_VALUES = ("phone", "email")
 
 # Columns with a rule of their own, as (the fields it needs, its SQL).
 _DERIVED = {
@@ -62,7 +62,7 @@ def typed_entries(pages: DataFrame, entity: str, columns: Iterable[str] | None =
         if column in _DERIVED:
             needed, sql = _DERIVED[column]
             fields.extend(needed)
-        elif column in _MULTI_VALUES:
+        elif column in MULTI_VALUES:
             variants.append(name)
             sql = values.first_value(f"fields.{name}")
         else:

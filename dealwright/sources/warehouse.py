@@ -74,17 +74,14 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now; later writes do not change the result. An unwritten table is empty."""
-        table, files = TABLES[name], self._files(name)
+        return self._read(TABLES[name], self._files(name))
+
+    def require(self, name: str) -> DataFrame:
+        """Like :meth:`read`, for an input whose absence is a mistake."""
+        files = self._files(name)
         if files.snapshot is None:
-            nulls = [f"cast(NULL AS {sql_type}) AS {column}" for column, sql_type in table.columns.items()]
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
-        rows = self.spark.read.schema(table.ddl).parquet(files.snapshot)
-        if not files.change_sets:
-            return rows
-        changes = self._read_changes(table, files.change_sets)
-        if len(files.change_sets) > 1:
-            changes = merge.latest_per_key(changes, table.key, "change_number")
-        return merge.apply_changes(rows, changes, table.key)
+            raise FileNotFoundError(f"{self.folder} has no table {name}")
+        return self._read(TABLES[name], files)
 
     def upsert(self, name: str, rows: DataFrame, version: str | None = None) -> DataFrame:
         """Insert new keys, overwrite the supplied columns of stored ones, and return the rows written.
@@ -101,7 +98,7 @@ class Warehouse:
 
     def insert(self, name: str, rows: DataFrame) -> DataFrame:
         """Insert the keys that are not stored yet, overwrite nothing, and return the rows written."""
-        new_rows = merge.without_keys(rows, self.read(name), TABLES[name].key)
+        new_rows = merge.new_rows(rows, self.read(name), TABLES[name].key)
         return self._write_changes(name, self._as_changes(name, new_rows, merge.INSERTED))
 
     def put(self, name: str, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
@@ -127,6 +124,18 @@ class Warehouse:
     def _as_changes(self, name: str, rows: DataFrame, action: str) -> DataFrame:
         return merge.conform(rows, TABLES[name], self.now()).withColumn("change_action", F.lit(action))
 
+    def _read(self, table: Table, files: _Files) -> DataFrame:
+        if files.snapshot is None:
+            nulls = [f"cast(NULL AS {sql_type}) AS {column}" for column, sql_type in table.columns.items()]
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
+        rows = self.spark.read.schema(table.ddl).parquet(files.snapshot)
+        if not files.change_sets:
+            return rows
+        changes = self._read_changes(table, files.change_sets)
+        if len(files.change_sets) > 1:
+            changes = merge.latest_per_key(changes, table.key, "change_number")
+        return merge.apply_changes(rows, changes, table.key)
+
     def _read_changes(self, table: Table, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(f"{table.ddl}, {_CHANGE_COLUMNS}").parquet(*paths)
 
@@ -167,7 +176,4 @@ class Warehouse:
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """The named tables of a folder, for a job that only reads. All of them must exist."""
-    warehouse = Warehouse(spark, folder)
-    if missing := [name for name in names if not warehouse.exists(name)]:
-        raise FileNotFoundError(f"{folder} has no table {', '.join(missing)}")
-    return [warehouse.read(name) for name in names]
+    return [Warehouse(spark, folder).require(name) for name in names]

@@ -11,7 +11,7 @@ from dealwright.functions.times import time_literal, week_start, whole_days_betw
 from dealwright.metrics.patterns import aggregates, deal_activities, of_stored_deals
 from dealwright.metrics.signals import LONG_PAUSE
 from dealwright.metrics.timing import contact_days
-from dealwright.operators.merge import with_keys, without_keys
+from dealwright.operators.merge import with_keys
 from dealwright.schemas import TABLES
 from dealwright.sources.files import materialize
 from dealwright.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ def track_deal_patterns(activities: DataFrame, warehouse: Warehouse, settings: S
     )
 
     def store(changed: DataFrame) -> None:
-        warehouse.upsert("deal_patterns", of_stored_deals(materialize(changed), warehouse.read("deals")))
+        warehouse.upsert("deal_patterns", of_stored_deals(materialize(changed), warehouse.require("deals")))
 
     return for_each_batch(totals, store, settings)
 
@@ -87,8 +87,16 @@ def refresh_alerts(warehouse: Warehouse, as_of: datetime, deal_ids: DataFrame |
     days, stored = warehouse.read("deal_contact_days"), warehouse.read("silence_alerts")
     if deal_ids is not None:
         days, stored = (with_keys(rows, deal_ids, ["deal_id"]) for rows in (days, stored))
-    alerts = materialize(silences(days, warehouse.read("deals"), as_of))
-    warehouse.put("silence_alerts", alerts, delete=without_keys(stored, alerts, TABLES["silence_alerts"].key))
+    alerts = silences(days, warehouse.require("deals"), as_of)
+    # Only alerts that are new, changed or withdrawn are written. Past silences, the great majority, are not.
+    before = stored.toDF("deal_id", "silent_since", "was_resumed_at", "was_silent_days")
+    differences = materialize(
+        alerts.join(before, ["deal_id", "silent_since"], "full")
+        .where("NOT (resumed_at <=> was_resumed_at AND silent_days <=> was_silent_days)")
+        .select(*alerts.columns)
+    )
+    withdrawn = differences.where("silent_days IS NULL")
+    warehouse.put("silence_alerts", differences.where("silent_days IS NOT NULL"), delete=withdrawn)
 
 
 def silences(days: DataFrame, deals: DataFrame, as_of: datetime) -> DataFrame:

@@ -8,7 +8,7 @@ from dealwright.functions.times import hour_start
 from dealwright.plans.staging import accepted, stage_entity
 from dealwright.plans.stubs import write_stubs
 from dealwright.plans.sync import upsert_records
-from dealwright.schemas import LOADED_ENTITIES
+from dealwright.schemas import LOADED_ENTITIES, PARENT_TABLES
 from dealwright.session import map_concurrently
 from dealwright.sources.pages import RECORD_TEXTS, keyed_records, open_pages, pages_of
 from dealwright.sources.warehouse import Warehouse
@@ -28,7 +28,7 @@ def upsert_pages(pages: DataFrame, warehouse: Warehouse, settings: StreamSetting
     def load(batch: DataFrame) -> None:
         spark = warehouse.spark
         records = map_concurrently(spark, lambda entity: accepted(stage_entity(warehouse, batch, entity)), LOADED_ENTITIES)
-        write_stubs(warehouse, records)
+        map_concurrently(spark, lambda table: write_stubs(warehouse, table, records), PARENT_TABLES)
         map_concurrently(spark, lambda entity: upsert_records(warehouse, entity, records[entity]), records)
 
     return for_each_batch(pages_of(pages, *LOADED_ENTITIES), load, settings)

@@ -21,6 +21,11 @@ SAVED_SEARCHES = (
 )
 
 
+def transcription_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """The recorded calls without a transcript: the work list for the speech service."""
+    return transcripts.backlog(*read_tables(spark, folder, "activities"))
+
+
 def transcribe_calls(
     spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -29,6 +34,12 @@ def transcribe_calls(
     return transcripts.store_transcripts(Warehouse.for_query(spark, folder, output, as_of), landed)
 
 
+def activity_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The text that stands for each activity, as input for a scorer that runs elsewhere."""
+    texts = sentiment.activity_texts(*read_tables(spark, folder, "activities"))
+    return texts.select("id", "deal_id", "text_source", "text")
+
+
 def score_activity_sentiment(
     spark: SparkSession,
     folder: str,
@@ -104,6 +115,6 @@ def search_activities_stemmed(spark: SparkSession, folder: str, search: str = "
     return find_stems(*read_tables(spark, folder, "activities"), search)
 
 
-def discover_objection_topics(spark: SparkSession, folder: str, min_deals: int = 5, min_z: float = 3.0) -> DataFrame:
+def discover_objection_topics(spark: SparkSession, folder: str, min_deals: int = 20, min_z: float = 2.0) -> DataFrame:
     """Recurring wordings that go with lost deals and that the phrase list does not know yet."""
     return discover_topics(*read_tables(spark, folder, "deals", "activities", "phrase_rules"), min_deals, min_z)

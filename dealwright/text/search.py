@@ -60,8 +60,9 @@ def find_stems(activities: DataFrame, search: str) -> DataFrame:
 
 
 def _texts(activities: DataFrame) -> DataFrame:
-    texts = activities.selectExpr("id AS activity_id", "concat_ws(' ', subject, description) AS text")
-    return spread_small_input(texts, "activity_id").selectExpr("*", "lower(text) AS lowered")
+    return spread_small_input(activities, "id").selectExpr(
+        "id AS activity_id", "concat_ws(' ', subject, description) AS text", "lower(text) AS lowered"
+    )
 
 
 def _prepared(phrase_rules: DataFrame, searches: Sequence[Search]) -> Column:

@@ -1,14 +1,15 @@
 """Discovering recurring objections and pain points that the phrase list does not know yet.
 
 Sentences with a known objection or pain point are set aside. In the rest, a word is *telling* if the deals
-that use it are lost clearly more often than the deals behind an average word. Telling words that mostly
-appear next to each other form one topic, which a person can turn into a new phrase rule.
+that use it are lost clearly more often than is usual for words in that kind of activity. Telling words that
+mostly appear next to each other form one topic, which a person can turn into a new phrase rule.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealwright.functions.outcomes import IS_CLOSED, IS_OPEN, outcome_counts
+from dealwright.codes import ACTIVITY_NAMES
+from dealwright.functions.outcomes import IS_CLOSED, IS_LOST, IS_OPEN, outcome_counts
 from dealwright.functions.tokens import has_letter, tokens
 from dealwright.metrics.patterns import deal_activities
 from dealwright.operators.components import connected_components
@@ -21,6 +22,9 @@ from dealwright.text.tagging import TAG_COLUMNS
 _SENTENCE_BREAK = r"[.!?]|</?\p{Alpha}[^<>]*>|\[/?\p{Alpha}[^\[\]]*\]"
 _WORDS_PER_TOPIC = 6
 
+# On very many deals any difference is significant, so a word also needs this much more loss than usual.
+_MIN_LIFT = 1.1
+
 # Two telling words join a topic if they are neighbours in this share of the rarer one's uses, and neither is
 # used more than this many times as often as the other.
 _MIN_TOGETHER = 0.6
@@ -28,32 +32,31 @@ _MAX_IMBALANCE = 2
 
 
 def discover_topics(
-    deals: DataFrame, activities: DataFrame, phrase_rules: DataFrame, min_deals: int = 5, min_z: float = 3.0
+    deals: DataFrame, activities: DataFrame, phrase_rules: DataFrame, min_deals: int = 20, min_z: float = 2.0
 ) -> DataFrame:
     """One row per topic, strongest first, with its words, its most common sentence and its deals' outcomes.
 
-    A telling word occurs in at least ``min_deals`` closed deals, whose share of losses lies ``min_z``
-    standard errors above the usual. ``loss_lift`` is a topic's share of losses over the usual one.
+    A telling word occurs in at least ``min_deals`` closed deals, whose losses lie ``min_z`` standard errors
+    above the usual. ``loss_lift`` is a topic's losses over the usual ones.
     """
     sentences = materialize(_unknown_sentences(deals, activities, phrase_rules))
     uses = (
         sentences.select("*", F.posexplode(tokens("sentence")).alias("position", "token"))
         .where(has_letter("token"))
         .join(stop_words(phrase_rules), "token", "left_anti")
+        .withColumn("usual_loss", _usual_loss(sentences))
     )
-    vocabulary = materialize(_deal_outcomes(uses, "token"))
-    # Deals with much text use more words and are won more often, so the usual share is weighted by words.
-    usual = vocabulary.selectExpr("try_divide(sum(lost_deals), sum(closed_deals))").first()[0]
-    telling = materialize(
-        vocabulary.where((F.col("closed_deals") >= min_deals) & (_z_score(usual) >= min_z)).select("token", "mentions")
-    )
+    stands_out = f"won_deals + lost_deals >= {min_deals} AND z_score >= {min_z} AND loss_lift >= {_MIN_LIFT}"
+    telling = materialize(_deal_outcomes(uses, "token").where(stands_out).select("token", "mentions", "loss_lift"))
     telling_uses = materialize(skew_safe_join(uses, telling, ["token"], "inner", spread_by=["id"]))
 
     topic_of = connected_components(_companions(telling_uses)).toDF("token", "topic")
-    topic_uses = skew_safe_join(telling_uses, topic_of, ["token"], "left", spread_by=["id"]).withColumn(
-        "topic", F.expr("coalesce(topic, token)")
+    topic_uses = skew_safe_join(telling_uses, topic_of, ["token"], "left", spread_by=["id"])
+    topic_uses = topic_uses.withColumn("topic", F.expr("coalesce(topic, token)"))
+    # A sentence counts for its strongest word only, so a common word gets no credit for the company it keeps.
+    mentions = materialize(
+        topic_uses.groupBy("usual_loss", *sentences.columns).agg(F.expr("max(struct(loss_lift, topic)).topic AS topic"))
     )
-    mentions = topic_uses.select("topic", *sentences.columns).distinct()
     examples = (
         mentions.groupBy("topic", "sentence")
         .count()
@@ -61,21 +64,10 @@ def discover_topics(
         .agg(F.expr("min(struct(-count, sentence)).sentence AS example"))
     )
     return (
-        _deal_outcomes(mentions, "topic")
-        .join(_topic_words(topic_uses), "topic")
+        _topic_words(topic_uses)
         .join(examples, "topic")
-        .select(
-            F.expr("array_join(words, ' ') AS topic"),
-            "words",
-            "example",
-            "mentions",
-            "deals_count",
-            "open_deals",
-            "won_deals",
-            "lost_deals",
-            (F.expr("lost_deals / closed_deals") / F.lit(usual)).alias("loss_lift"),
-            _z_score(usual).alias("z_score"),
-        )
+        .join(_deal_outcomes(mentions, "topic").where(stands_out), "topic")
+        .withColumn("topic", F.array_join("words", " "))
         .orderBy(F.desc("z_score"), "topic")
     )
 
@@ -84,44 +76,54 @@ def _unknown_sentences(deals: DataFrame, activities: DataFrame, phrase_rules: Da
     """The sentences of stored deals' activities that match no objection or pain point."""
     outcomes = deals.selectExpr("id AS deal_id", "stage_semantic_id")
     texts = spread_small_input(deal_activities(activities), "id")
+    channel = F.expr(f"if(type_id IN {tuple(ACTIVITY_NAMES)}, type_id, 0) AS channel")
     pieces = F.split(F.concat_ws(".", "description", "call_transcript"), _SENTENCE_BREAK)
     sentences = (
         skew_safe_join(texts, outcomes, ["deal_id"], "inner", spread_by=["id"])
-        .select("id", "deal_id", "stage_semantic_id", F.posexplode(pieces).alias("number", "sentence"))
+        .select("id", "deal_id", "stage_semantic_id", channel, F.posexplode(pieces).alias("number", "sentence"))
         .where(has_letter("sentence"))
         .withColumn("sentence", F.trim("sentence"))
     )
-    known = rules_of_kind(phrase_rules, *TAG_COLUMNS)
     return (
-        with_matches(sentences, ["id", "number"], ["sentence"], known)
+        with_matches(sentences, ["id", "number"], ["sentence"], rules_of_kind(phrase_rules, *TAG_COLUMNS))
         .selectExpr(*sentences.columns, "explode_outer(matches) AS known")
         .where("known IS NULL")
         .drop("known")
     )
 
 
+def _usual_loss(sentences: DataFrame) -> Column:
+    """The share of a channel's sentences that belong to lost deals.
+
+    Deals that are handled by e-mail are lost more often, whatever the e-mails say. Judged against one overall
+    share, every word that is typical of e-mails would look like an objection.
+    """
+    shares = sentences.where(IS_CLOSED).groupBy("channel").agg(F.expr(f"avg(int({IS_LOST}))"))
+    pairs = [F.lit(value) for channel_and_share in shares.collect() for value in channel_and_share]
+    return F.create_map(*pairs).cast("map<int,double>")[F.col("channel")]
+
+
 def _deal_outcomes(uses: DataFrame, by: str) -> DataFrame:
-    """Per value of ``by``: its rows, and the distinct deals behind them by outcome."""
+    """Per value of ``by``: its rows, the distinct deals behind them, and their losses against the usual."""
+    # All mentions in one deal share its outcome, so they enter the variance together.
+    lost = f"sum(if({IS_LOST}, mentions, 0))"
+    expected = f"sum(mentions * usual_loss) FILTER (WHERE {IS_CLOSED})"
+    variance = f"sum(pow(mentions, 2) * usual_loss * (1 - usual_loss)) FILTER (WHERE {IS_CLOSED})"
     return (
         uses.groupBy(by, "deal_id", "stage_semantic_id")
-        .count()
+        .agg(F.expr("count(*) AS mentions"), F.expr("avg(usual_loss) AS usual_loss"))
         .groupBy(by)
         .agg(
-            F.expr("sum(count) AS mentions"),
+            F.expr("sum(mentions) AS mentions"),
             F.expr("count(*) AS deals_count"),
             F.expr(f"count_if({IS_OPEN}) AS open_deals"),
-            F.expr(f"count_if({IS_CLOSED}) AS closed_deals"),
             *outcome_counts(),
+            F.expr(f"try_divide({lost}, {expected}) AS loss_lift"),
+            F.expr(f"try_divide({lost} - {expected}, sqrt({variance})) AS z_score"),
         )
     )
 
 
-def _z_score(usual: float | None) -> Column:
-    """By how many standard errors the lost deals exceed the usual share; null if outcomes never differ."""
-    expected = F.col("closed_deals") * F.lit(usual)
-    return F.try_divide(F.col("lost_deals") - expected, F.sqrt(expected * (1 - F.lit(usual))))
-
-
 def _companions(telling_uses: DataFrame) -> DataFrame:
     """Pairs of telling words that mostly follow each other within a sentence."""
     before = "lag(struct(token, mentions)) OVER (PARTITION BY id, number ORDER BY position) AS before"
