@@ -48,7 +48,8 @@ def coaching_insights(
         round(lost_mean, 2) AS lost, round(correlation, 2) AS correlation
     )"""
     tips = " ".join(
-        f"WHEN metric = '{name}' AND correlation * {helps} > 0 THEN '{tip}'" for name, (_, helps, tip) in _HABITS.items()
+        f"WHEN metric = '{name}' AND correlation * {helps} > 0 THEN '{tip}'"
+        for name, (_, helps, tip) in _HABITS.items()
     )
     facts = (
         contrast(habits, list(_HABITS), by=["manager_id"])
@@ -64,7 +65,8 @@ def coaching_insights(
         .withColumn("prompt", F.concat(F.lit(_INSTRUCTION), F.to_json(F.struct("won_deals", "lost_deals", "habits"))))
     )
     no_reply = F.expr("cast(NULL AS struct<result:string,error:string>)")
-    return _written_up(facts.withColumn("reply", model_reply("prompt", load_model, "string") if load_model else no_reply))
+    reply = model_reply("prompt", load_model, "string") if load_model else no_reply
+    return _written_up(facts.withColumn("reply", reply))
 
 
 def _written_up(replies: DataFrame) -> DataFrame:

@@ -101,7 +101,8 @@ def manager_coaching_insights(
     load_model: ModelLoader | None = None,
 ) -> DataFrame:
     """Compare each manager's won and lost deals, by a language model if given, and store findings and advice."""
+    managers, deals, activities = read_tables(spark, folder, "managers", "deals", "activities")
     # Materialized, because an upsert reads its rows twice and the model must be asked once.
-    insights = materialize(coaching_insights(*read_tables(spark, folder, "managers", "deals", "activities"), load_model))
+    insights = materialize(coaching_insights(managers, deals, activities, load_model))
     Warehouse.for_query(spark, folder, output, as_of).upsert("manager_insights", insights)
     return insights

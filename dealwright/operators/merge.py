@@ -77,10 +77,9 @@ def merge_changes(
     values = _new_values(rows, table, now)
     values.update({column: f"if(is_stored, other_{column}, {values[column]})" for column in kept})
 
-    if insert:
-        # An outer join cannot broadcast its outer side. Narrowing the table first lets a small batch be
-        # merged with one scan of the table and no shuffle of it.
-        stored = with_keys(stored, rows, table.key)
+    # Narrowing by the keys alone lets a batch be merged with one scan of the table and no shuffle of it, as
+    # long as just its keys fit a broadcast.
+    stored = with_keys(stored, rows, table.key)
     needed = [*table.key, *kept, *([version] if version else [])]
     matches = _prefixed(stored, needed).withColumn("is_stored", F.lit(True))
     merged = rows.join(matches, _same_key(table.key), "left" if insert else "inner")

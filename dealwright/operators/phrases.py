@@ -1,16 +1,16 @@
 """Finding which phrases of a rule table occur in texts."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from dealwright.operators.evaluation import with_computed
 from dealwright.operators.skew import skew_safe_join
 
 MAX_INLINE_RULES = 1000
 _ANCHOR_LENGTH = 8
-_MATCHES_TYPE = "array<struct<kind:string,label:string,phrase:string>>"
+_RULE_TYPE = "struct<kind:string,label:string,phrase:string,tail:string>"
 
 
 def rules_of_kind(phrase_rules: DataFrame, *kinds: str) -> DataFrame:
@@ -44,14 +44,23 @@ def with_matches(
 
 
 def _match_inline(rows: DataFrame, texts: Sequence[str], rules: list[Row]) -> DataFrame:
-    lowered = {f"_lower_{text}": F.lower(text) for text in texts}
-    constant = F.from_json(F.lit(json.dumps([rule.asDict() for rule in dict.fromkeys(rules)])), _MATCHES_TYPE)
-    occurs = " OR ".join(f"contains({text}, rule.phrase)" for text in lowered)
-    return (
-        rows.withColumns({**lowered, "_rules": constant})
-        .withColumn("matches", F.expr(f"filter(_rules, rule -> {occurs})"))
-        .drop("_rules", *lowered)
+    """Test every rule against every text.
+
+    A substring search stops wherever it meets the phrase's first byte, and in UTF-8 most Cyrillic letters
+    begin with the same one. Looking for the phrase's ``tail`` after that byte first is several times faster.
+    """
+
+    def literal(rule: Row) -> str:
+        parts = [*(part.encode() for part in rule), rule.phrase.encode()[1:]]
+        return "struct(" + ", ".join(f"string(X'{part.hex()}')" for part in parts) + ")"
+
+    listed = f"cast(array({', '.join(map(literal, dict.fromkeys(rules)))}) AS array<{_RULE_TYPE}>)"
+    occurs = " OR ".join(
+        f"(contains(_lower[{n}], rule.tail) AND contains(_lower[{n}], rule.phrase))" for n in range(len(texts))
     )
+    matches = f"transform(filter({listed}, rule -> {occurs}), rule -> struct(rule.kind, rule.label, rule.phrase))"
+    lowered = with_computed(rows, "_lower", F.array(*[F.lower(text) for text in texts]))
+    return lowered.withColumn("matches", F.expr(matches)).drop("_lower")
 
 
 def _match_by_join(rows: DataFrame, key: Sequence[str], texts: Sequence[str], rules: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ MAX_SALTS = 4096
 ROWS_PER_SALT = 5_000
 
 _SMALL_INPUT_BYTES = 16 * 2**20
+_SMALLEST_SHARE_BYTES = 128 * 2**10
 
 
 def skew_safe_join(
@@ -38,7 +39,8 @@ def skew_safe_join(
     if fits_broadcast(dimension):
         return facts.join(dimension, list(on), how)
 
-    key_hash = F.xxhash64(*on)
+    # Equal values of different types hash differently, so both sides are hashed in the types of the facts.
+    key_hash = F.xxhash64(*[F.col(column).try_cast(facts.schema[column].dataType) for column in on])
     hot_keys = F.broadcast(
         (facts if key_source is None else key_source)
         .groupBy(key_hash.alias("_key_hash"))
@@ -67,8 +69,9 @@ def spread_small_input(rows: DataFrame, *key: str) -> DataFrame:
 
     Larger inputs already have enough splits and are returned as they are, without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *key) if _estimated_bytes(rows) < _SMALL_INPUT_BYTES else rows
+    size = _estimated_bytes(rows)
+    shares = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_SHARE_BYTES)
+    return rows.repartition(shares, *key) if shares > 1 and size < _SMALL_INPUT_BYTES else rows
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

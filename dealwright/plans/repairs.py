@@ -31,7 +31,7 @@ def backfill_deals(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     lookups = typed_entries(pages_of(pages, DEAL_LOOKUP), "deals", columns).where("id IS NOT NULL")
     latest = latest_per_key(lookups.select("id", *columns, "fetch_order"), ["id"], "fetch_order")
     wanted = incomplete_deals(warehouse.read("deals")).select("id")
-    return warehouse.update("deals", latest.join(wanted, "id").drop("fetch_order"))
+    return warehouse.update("deals", materialize(latest.join(wanted, "id").drop("fetch_order")))
 
 
 def resolve_stub_companies(warehouse: Warehouse, pages: DataFrame) -> DataFrame:

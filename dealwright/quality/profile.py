@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dealwright.codes import ACTIVITY_NAMES, CALL, EMAIL, MEETING, TASK
 from dealwright.functions import values
+from dealwright.operators.evaluation import expand
 from dealwright.operators.merge import union_all
 from dealwright.schemas import LOADED_ENTITIES, TABLES
 from dealwright.sources.entities import READERS, mapped_columns
@@ -154,6 +155,6 @@ def _value_states(pages: DataFrame, entity: str) -> DataFrame:
     return (
         record_texts(pages_of(pages, entity))
         .where("raw_data IS NOT NULL")
-        .selectExpr("*", "from_json(raw_data, 'map<string,string>') AS members")
-        .selectExpr("entity", "page_id", "record_position", f"array({states}) AS states")
+        .selectExpr("entity", "page_id", "record_position", "from_json(raw_data, 'map<string,string>') AS members")
+        .transform(expand, "members", [f"array({states}) AS states"])
     )

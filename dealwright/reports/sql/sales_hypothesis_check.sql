@@ -8,8 +8,8 @@ WITH bands AS (
     FROM measured_deals WHERE stage_semantic_id IN ('S', 'F')
 ), counts AS (
     SELECT hypothesis, band, count(value) AS closed_deals, count(value) FILTER (won) AS won_deals
-    FROM bands LEFT JOIN measures
-        ON name = hypothesis AND band = CASE WHEN value < low THEN 'below' WHEN value > high THEN 'above' ELSE 'within' END
+    FROM bands LEFT JOIN measures ON name = hypothesis
+        AND band = CASE WHEN value < low THEN 'below' WHEN value > high THEN 'above' ELSE 'within' END
     GROUP BY ALL
 )
 SELECT *, 100 * won_deals / nullif(closed_deals, 0) AS win_rate,

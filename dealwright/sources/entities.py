@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from dealwright.codes import DEFAULT_CURRENCY, TELEPHONY_PROVIDER
 from dealwright.functions import values
 from dealwright.functions.times import time_literal
+from dealwright.operators.evaluation import expand
 from dealwright.operators.merge import latest_per_key
 from dealwright.schemas import TABLES
 from dealwright.sources.pages import page_entries
@@ -69,7 +70,7 @@ def typed_entries(pages: DataFrame, entity: str, columns: Iterable[str] | None =
             (variants if sql_type == "boolean" else fields).append(name)
             sql = (values.foreign_key if column in table.parents else READERS[sql_type])(f"fields.{name}")
         expressions.append(f"{sql} AS {column}")
-    return page_entries(pages, fields, variants).selectExpr("* EXCEPT (fields)", *expressions)
+    return expand(page_entries(pages, fields, variants), "fields", expressions)
 
 
 def latest_rows(entries: DataFrame, entity: str) -> DataFrame:

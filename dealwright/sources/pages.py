@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealwright.functions import values
+from dealwright.operators.evaluation import with_computed
 from dealwright.schemas import LOADED_ENTITIES
 
 LIST_ENTITIES = (*LOADED_ENTITIES, "leads", "telephony")
@@ -47,7 +48,8 @@ def open_pages(pages: DataFrame) -> DataFrame:
     # second time with a space put in front of the brace, which tells the two apart.
     marked = r"""CASE WHEN contains(body, '"{') OR contains(body, r'\u007')
         THEN regexp_replace(body, r'"(?=\{|\\u007[bB])', '" ') END"""
-    element = "if(startswith(coalesce(get(marked_list, position), element), '{'), element, NULL)"
+    objects = """zip_with(listed.result, coalesce(marked_list, listed.result),
+        (element, twin) -> if(startswith(twin, '{'), element, NULL))"""
     return (
         pages.selectExpr(
             "*",
@@ -74,7 +76,7 @@ def open_pages(pages: DataFrame) -> DataFrame:
             "error",
             "if(failed, coalesce(description, error, 'unreadable'), NULL) AS error_text",
             f"{values.integer('total')} AS total",
-            f"if(failed, NULL, transform(listed.result, (element, position) -> {element})) AS elements",
+            f"if(failed, NULL, {objects}) AS elements",
             "if(NOT failed AND startswith(coalesce(marked_single, single.result), '{'), single.result, NULL) "
             "AS result_object",
         )
@@ -101,7 +103,7 @@ def page_entries(pages: DataFrame, fields: Iterable[str] = (), variants: Iterabl
     """
     wanted = _struct_type(["ID", "DATE_MODIFY", "LAST_UPDATED", *fields], variants)
     modified = "if(entity = 'activities', fields.LAST_UPDATED, fields.DATE_MODIFY)"
-    return _parsed_once(record_texts(pages), values.json_fields("raw_data", wanted)).selectExpr(
+    return with_computed(record_texts(pages), "fields", F.expr(values.json_fields("raw_data", wanted))).selectExpr(
         "*",
         "struct(fetched_at, page_id, record_position) AS fetch_order",
         f"{values.integer('fields.ID')} AS id",
@@ -120,7 +122,7 @@ def with_fields(rows: DataFrame, fields: Iterable[str], variants: Iterable[str]
 
     ``fields`` become strings, with lists and objects as compact JSON; ``variants`` keep their JSON type.
     """
-    return _parsed_once(rows, values.json_object("raw_data", _struct_type(fields, variants)))
+    return with_computed(rows, "fields", F.expr(values.json_object("raw_data", _struct_type(fields, variants))))
 
 
 def _struct_type(fields: Iterable[str], variants: Iterable[str]) -> str:
@@ -128,12 +130,6 @@ def _struct_type(fields: Iterable[str], variants: Iterable[str]) -> str:
     return f"struct<{','.join(f'`{name}`:{sql_type}' for name, sql_type in types.items())}>"
 
 
-def _parsed_once(rows: DataFrame, parse: str) -> DataFrame:
-    # Filters are pushed through a projection by repeating its expressions, but not through a generator.
-    # Exploding one element therefore keeps the text from being parsed again for every later condition.
-    return rows.selectExpr("*", f"explode(array({parse})) AS fields")
-
-
 def _envelope(body: str, result_type: str) -> str:
     return values.json_object(
         body, f"struct<result:{result_type},total:string,error:variant,error_description:string>"

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealwright.codes import DEFAULT_AS_OF
@@ -18,11 +18,11 @@ from dealwright.operators import merge
 from dealwright.schemas import TABLES, Table
 from dealwright.sources.files import matching_paths, scratch_path, size_in_bytes, unique_path
 
-# Reads join the changes to the snapshot, so changes are folded into a new snapshot once they are this many,
-# or both this large and this share of it.
-MAX_CHANGE_SETS = 32
+# Reads join the changes to the snapshot. So changes are folded into a new snapshot once they are both this
+# large and this share of it, and until then into one another whenever they are this many.
 MAX_CHANGE_BYTES = 256 * 2**20
 MAX_CHANGE_SHARE = 0.1
+MAX_CHANGE_SETS = 32
 
 _CHANGE_COLUMNS = "change_action string, change_number bigint"
 
@@ -101,12 +101,10 @@ class Warehouse:
         new_rows = merge.new_rows(rows, self.read(name), TABLES[name].key)
         return self._write_changes(name, self._as_changes(name, new_rows, merge.INSERTED))
 
-    def put(self, name: str, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
-        """Store whole rows without reading the table, deleting the other keys in ``delete`` at once."""
-        changes = self._as_changes(name, rows, merge.WRITTEN)
-        if delete is not None:
-            changes = changes.unionByName(self._as_changes(name, delete, merge.DELETED))
-        return self._write_changes(name, changes)
+    def put(self, name: str, rows: DataFrame, delete_if: str = "false") -> DataFrame:
+        """Store whole rows without reading the table. Rows that meet the SQL ``delete_if`` delete their key."""
+        action = F.expr(f"if({delete_if}, '{merge.DELETED}', '{merge.WRITTEN}')")
+        return self._write_changes(name, self._as_changes(name, rows, action))
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Remove the rows with these keys."""
@@ -121,7 +119,7 @@ class Warehouse:
         if self._files(name).change_sets:
             self.replace(name, self.read(name))
 
-    def _as_changes(self, name: str, rows: DataFrame, action: str) -> DataFrame:
+    def _as_changes(self, name: str, rows: DataFrame, action: str | Column) -> DataFrame:
         return merge.conform(rows, TABLES[name], self.now()).withColumn("change_action", F.lit(action))
 
     def _read(self, table: Table, files: _Files) -> DataFrame:
@@ -131,13 +129,12 @@ class Warehouse:
         rows = self.spark.read.schema(table.ddl).parquet(files.snapshot)
         if not files.change_sets:
             return rows
-        changes = self._read_changes(table, files.change_sets)
-        if len(files.change_sets) > 1:
-            changes = merge.latest_per_key(changes, table.key, "change_number")
-        return merge.apply_changes(rows, changes, table.key)
+        return merge.apply_changes(rows, self._read_changes(table, files.change_sets), table.key)
 
     def _read_changes(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(f"{table.ddl}, {_CHANGE_COLUMNS}").parquet(*paths)
+        """The last change of each key in the given change sets."""
+        changes = self.spark.read.schema(f"{table.ddl}, {_CHANGE_COLUMNS}").parquet(*paths)
+        return merge.latest_per_key(changes, table.key, "change_number") if len(paths) > 1 else changes
 
     def _write_changes(self, name: str, changes: DataFrame) -> DataFrame:
         files = self._files(name)
@@ -146,8 +143,7 @@ class Warehouse:
             path = self._write(name, changes.where(f"change_action != '{merge.DELETED}'"), "snapshot", files)
         else:
             path = self._write(name, changes, "changes", files)
-            if self._outgrown(files.snapshot, [*files.change_sets, path]):
-                self.compact(name)
+            self._fold_changes(name, _Files(files.snapshot, (*files.change_sets, path), files.number + 1))
         return self._read_changes(TABLES[name], [path])
 
     def _write(self, name: str, rows: DataFrame, kind: str, files: _Files) -> str:
@@ -155,11 +151,12 @@ class Warehouse:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         return path
 
-    def _outgrown(self, snapshot: str, change_sets: Sequence[str]) -> bool:
-        if len(change_sets) >= MAX_CHANGE_SETS:
-            return True
-        size = sum(size_in_bytes(self.spark, path) for path in change_sets)
-        return size > MAX_CHANGE_BYTES and size > MAX_CHANGE_SHARE * size_in_bytes(self.spark, snapshot)
+    def _fold_changes(self, name: str, files: _Files) -> None:
+        size = sum(size_in_bytes(self.spark, path) for path in files.change_sets)
+        if size > MAX_CHANGE_BYTES and size > MAX_CHANGE_SHARE * size_in_bytes(self.spark, files.snapshot):
+            self.compact(name)
+        elif len(files.change_sets) >= MAX_CHANGE_SETS:
+            self._write(name, self._read_changes(TABLES[name], files.change_sets), "folded", files)
 
     def _files(self, name: str) -> _Files:
         files = _Files(*matching_paths(self.spark, f"{self.folder}/{name}.parquet"))
@@ -170,7 +167,8 @@ class Warehouse:
                 if kind == "snapshot":
                     files = _Files(path, (), int(number))
                 else:
-                    files = _Files(files.snapshot, (*files.change_sets, path), int(number))
+                    earlier = () if kind == "folded" else files.change_sets
+                    files = _Files(files.snapshot, (*earlier, path), int(number))
         return files
 
 

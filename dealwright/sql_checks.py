@@ -15,9 +15,11 @@ _DIRECTIVE = "-- with:"
 def checking_sql(query: Callable) -> str | None:
     """One statement that gives the query's result with default arguments; None if it has no SQL."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not path.exists():
-        return None
-    sql = path.read_text(encoding="utf-8")
+    return with_shared_steps(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def with_shared_steps(sql: str) -> str:
+    """The SQL as one statement that includes the shared steps it names."""
     steps = ",\n".join(f"{name} AS (\n{text})" for name, text in _shared_steps(sql).items())
     return f"WITH {steps}\nSELECT * FROM (\n{sql})" if steps else sql
 

@@ -11,9 +11,9 @@ from dealwright.functions.times import time_literal, week_start, whole_days_betw
 from dealwright.metrics.patterns import aggregates, deal_activities, of_stored_deals
 from dealwright.metrics.signals import LONG_PAUSE
 from dealwright.metrics.timing import contact_days
+from dealwright.operators.evaluation import cached
 from dealwright.operators.merge import with_keys
 from dealwright.schemas import TABLES
-from dealwright.sources.files import materialize
 from dealwright.sources.warehouse import Warehouse
 from dealwright.streaming.runner import StreamSettings, for_each_batch, keep_table_current
 
@@ -35,7 +35,8 @@ def track_deal_patterns(activities: DataFrame, warehouse: Warehouse, settings: S
     )
 
     def store(changed: DataFrame) -> None:
-        warehouse.upsert("deal_patterns", of_stored_deals(materialize(changed), warehouse.require("deals")))
+        with cached(changed):
+            warehouse.upsert("deal_patterns", of_stored_deals(changed, warehouse.require("deals")))
 
     return for_each_batch(totals, store, settings)
 
@@ -90,13 +91,12 @@ def refresh_alerts(warehouse: Warehouse, as_of: datetime, deal_ids: DataFrame |
     alerts = silences(days, warehouse.require("deals"), as_of)
     # Only alerts that are new, changed or withdrawn are written. Past silences, the great majority, are not.
     before = stored.toDF("deal_id", "silent_since", "was_resumed_at", "was_silent_days")
-    differences = materialize(
+    differences = (
         alerts.join(before, ["deal_id", "silent_since"], "full")
         .where("NOT (resumed_at <=> was_resumed_at AND silent_days <=> was_silent_days)")
         .select(*alerts.columns)
     )
-    withdrawn = differences.where("silent_days IS NULL")
-    warehouse.put("silence_alerts", differences.where("silent_days IS NOT NULL"), delete=withdrawn)
+    warehouse.put("silence_alerts", differences, delete_if="silent_days IS NULL")
 
 
 def silences(days: DataFrame, deals: DataFrame, as_of: datetime) -> DataFrame:

@@ -27,7 +27,8 @@ def upsert_pages(pages: DataFrame, warehouse: Warehouse, settings: StreamSetting
 
     def load(batch: DataFrame) -> None:
         spark = warehouse.spark
-        records = map_concurrently(spark, lambda entity: accepted(stage_entity(warehouse, batch, entity)), LOADED_ENTITIES)
+        staged = map_concurrently(spark, lambda entity: stage_entity(warehouse, batch, entity), LOADED_ENTITIES)
+        records = {entity: accepted(rows) for entity, rows in staged.items()}
         map_concurrently(spark, lambda table: write_stubs(warehouse, table, records), PARENT_TABLES)
         map_concurrently(spark, lambda entity: upsert_records(warehouse, entity, records[entity]), records)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dealwright.functions.stemming import fold_yo, russian_stem
 from dealwright.functions.tokens import tokens
+from dealwright.operators.evaluation import with_computed
 from dealwright.operators.phrases import stop_words
 from dealwright.operators.skew import spread_small_input
 
@@ -33,10 +34,11 @@ def find_words(activities: DataFrame, phrase_rules: DataFrame, searches: Sequenc
         exists(search.terms, term -> {matches}) AND NOT array_contains(search.ignored, token))"""
     return (
         _texts(activities)
+        .transform(with_computed, "lowered", F.lower("text"))
         .withColumn("searches", _prepared(phrase_rules, searches))
         .selectExpr("activity_id", "text", f"explode({possible}) AS search")
         .withColumn("tokens", tokens("text"))
-        .selectExpr("activity_id", "search", f"explode(array({hits})) AS hits")
+        .transform(with_computed, "hits", F.expr(hits))
         .where(f"forall(search.terms, term -> exists(hits, token -> {matches}))")
         .selectExpr("search.search_id", "activity_id", "bigint(size(hits)) AS hits")
     )
@@ -50,19 +52,19 @@ def find_stems(activities: DataFrame, search: str) -> DataFrame:
     candidates = F.expr("filter(tokens, token -> exists(stems, stem -> startswith(token, stem)))")
     return (
         _texts(activities)
-        .withColumns({"stems": stems, "lowered": fold_yo("lowered")})
+        .transform(with_computed, "lowered", fold_yo(F.lower("text")))
+        .withColumn("stems", stems)
         .where("size(stems) > 0 AND forall(stems, stem -> contains(lowered, stem))")
-        .withColumn("tokens", F.transform(tokens("text"), lambda token: fold_yo(token)))
-        .withColumn("found", F.explode(F.array(F.transform(candidates, lambda token: russian_stem(token)))))
+        .withColumn("tokens", F.transform(tokens("text"), fold_yo))
+        .transform(with_computed, "found", F.transform(candidates, russian_stem))
         .where("size(array_except(stems, found)) = 0")
         .selectExpr("activity_id", "bigint(size(filter(found, stem -> array_contains(stems, stem)))) AS hits")
     )
 
 
 def _texts(activities: DataFrame) -> DataFrame:
-    return spread_small_input(activities, "id").selectExpr(
-        "id AS activity_id", "concat_ws(' ', subject, description) AS text", "lower(text) AS lowered"
-    )
+    text = "concat_ws(' ', subject, description) AS text"
+    return spread_small_input(activities, "id").selectExpr("id AS activity_id", text)
 
 
 def _prepared(phrase_rules: DataFrame, searches: Sequence[Search]) -> Column:
