@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from dealwright.catalog import QUERIES
+from dealwright.plans.changes import sync_and_refresh
 from dealwright.plans.landing import land_records
 from dealwright.plans.summaries import load_totals
 from dealwright.plans.sync import FULL, INCREMENTAL, SyncSettings, run_sync
@@ -38,6 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("dealwright").setLevel(logging.INFO)
     try:
         warehouse = Warehouse(build_session(), options.folder, options.output, options.as_of)
         return options.command(warehouse, options) or 0
@@ -47,18 +49,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _sync(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Load landed pages into the warehouse."""
-    settings = SyncSettings(options.mode, options.hours_back, options.entities, run_key=options.run_key)
+    settings = SyncSettings(
+        options.mode, options.hours_back, options.entities, options.dictionaries, options.backfill, options.run_key
+    )
     landed = read_page_lines(warehouse.spark, options.pages) if options.pages else None
-    result = run_sync(warehouse, settings, landed)
+    if options.refresh_patterns:
+        result, _ = sync_and_refresh(warehouse, settings, landed)
+    else:
+        result = run_sync(warehouse, settings, landed)
     load_totals(warehouse, result).show()
     return 1 if result.errors else 0
 
 
 def _land(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Split JSON Lines responses into one raw row per record."""
-    path = warehouse.new_path("raw")
-    land_records(read_page_lines(warehouse.spark, options.pages), path)
-    print(path)
+    land_records(read_page_lines(warehouse.spark, options.pages), warehouse.new_path("raw"))
 
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -103,6 +108,9 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--mode", choices=(FULL, INCREMENTAL), default=INCREMENTAL)
     sync.add_argument("--hours-back", type=_positive, default=24, help="how far an incremental load looks back")
     sync.add_argument("--entities", nargs="+", choices=LOADED_ENTITIES)
+    sync.add_argument("--dictionaries", action=argparse.BooleanOptionalAction, default=True)
+    sync.add_argument("--backfill", action=argparse.BooleanOptionalAction, default=True)
+    sync.add_argument("--refresh-patterns", action="store_true", help="then recompute the affected deals' metrics")
     sync.add_argument("--run-key", help="names the run; starting it again skips its completed entities")
     sync.add_argument("--pages", help="JSON Lines responses to load instead of the table api_pages")
 

@@ -6,42 +6,43 @@ from pyspark.sql import functions as F
 _VOWEL = "[аеиоуыэюя]"
 _NON_VOWEL = "[^аеиоуыэюя]"
 
+# The classes of endings that the published algorithm defines. Each has the endings that count anywhere, and
+# those that count only after the letters а and я.
+ENDINGS = {
+    "gerund": ("ив ивши ившись ыв ывши ывшись", "в вши вшись"),
+    "adjective": ("ее ие ые ое ими ыми ей ий ый ой ем им ым ом его ого ему ому их ых ую юю ая яя ою ею", ""),
+    "participle": ("ивш ывш ующ", "ем нн вш ющ щ"),
+    "reflexive": ("ся сь", ""),
+    "verb": (
+        "ила ыла ена ейте уйте ите или ыли ей уй ил ыл им ым ен ило ыло ено ят ует уют ит ыт ены ить ыть ишь ую ю",
+        "ла на ете йте ли й л ем н ло но ет ют ны ть ешь нно",
+    ),
+    "noun": (
+        "а ев ов ие ье е иями ями ами еи ии и ией ей ой ий й иям ям ием ем ам ом о у ах иях ях ы ь ию ью ю ия ья я",
+        "",
+    ),
+    "superlative": ("ейш ейше", ""),
+    "derivational": ("ост ость", ""),
+}
 
-def _endings(anywhere: str, after_a: str = "") -> str:
-    """A pattern for one class of endings; those in ``after_a`` count only after the letters а and я."""
-    choices = anywhere.split()
-    if after_a:
-        choices.append(f"(?<=[ая])(?:{'|'.join(after_a.split())})")
-    return f"(?:{'|'.join(choices)})"
-
-
-# The classes of endings that the published algorithm defines.
-_PERFECTIVE_GERUND = _endings("ив ивши ившись ыв ывши ывшись", after_a="в вши вшись")
-_ADJECTIVE = _endings("ее ие ые ое ими ыми ей ий ый ой ем им ым ом его ого ему ому их ых ую юю ая яя ою ею")
-_PARTICIPLE = _endings("ивш ывш ующ", after_a="ем нн вш ющ щ")
-_REFLEXIVE = _endings("ся сь")
-_VERB = _endings(
-    "ила ыла ена ейте уйте ите или ыли ей уй ил ыл им ым ен ило ыло ено ят ует уют ит ыт ены ить ыть "
-    "ишь ую ю",
-    after_a="ла на ете йте ли й л ем н ло но ет ют ны ть ешь нно",
-)
-_NOUN = _endings(
-    "а ев ов ие ье е иями ями ами еи ии и ией ей ой ий й иям ям ием ем ам ом о у ах иях ях ы ь ию ью ю "
-    "ия ья я"
-)
-_SUPERLATIVE = _endings("ейш ейше")
-_DERIVATIONAL = _endings("ост ость")
+
+def _any(kind: str) -> str:
+    """A pattern for any ending of one class."""
+    anywhere, after_a = ENDINGS[kind]
+    return f"(?:{'|'.join([*anywhere.split(), *[f'(?<=[ая]){ending}' for ending in after_a.split()]])})"
+
+
+# A noun ending is only removed if no adjective or verb ending is, even where it would be the longer one.
+_ADJECTIVE_OR_VERB = f"(?:{_any('participle')}?{_any('adjective')}|{_any('verb')}){_any('reflexive')}?$"
+_NOUN = f"(?!.{{1,3}}{_ADJECTIVE_OR_VERB}){_any('noun')}{_any('reflexive')}?$"
 
 # The steps, as (pattern, replacement) on the part of a word after its first vowel. A pattern is anchored
 # at the end, so its leftmost match is the longest ending.
 _STEPS = (
-    (
-        f"(?:{_PERFECTIVE_GERUND}|(?:{_PARTICIPLE}?{_ADJECTIVE}|{_VERB}|{_NOUN}){_REFLEXIVE}?|{_REFLEXIVE})$",
-        "",
-    ),
+    (f"{_any('gerund')}$|{_ADJECTIVE_OR_VERB}|{_NOUN}|{_any('reflexive')}$", ""),
     ("и$", ""),
-    (f"^({_VOWEL}*+{_NON_VOWEL}++{_VOWEL}++{_NON_VOWEL}.*){_DERIVATIONAL}$", "$1"),
-    (f"(?:(?<=н)н{_SUPERLATIVE}?|{_SUPERLATIVE}|ь)$", ""),
+    (f"^({_VOWEL}*+{_NON_VOWEL}++{_VOWEL}++{_NON_VOWEL}.*){_any('derivational')}$", "$1"),
+    (f"(?:(?<=н)н{_any('superlative')}?|{_any('superlative')}|ь)$", ""),
 )
 _THROUGH_FIRST_VOWEL = f"^{_NON_VOWEL}*{_VOWEL}?"
 

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealwright.codes import CALL, EMAIL, INCOMING, MEETING, OUTGOING, OWNER_DEAL, SMS, TASK
-from dealwright.functions.times import whole_days_between, whole_seconds_between
+from dealwright.functions.times import time_literal, whole_days_between, whole_seconds_between
 from dealwright.operators.skew import skew_safe_join
 from dealwright.schemas import ACTIVITY_COUNTERS
+from dealwright.sources.files import materialize
 from dealwright.sources.warehouse import Warehouse
 
 _OF_CALLS = f"FILTER (WHERE type_id = {CALL})"
@@ -130,4 +131,21 @@ def refresh_patterns(warehouse: Warehouse, deal_ids: DataFrame | None = None) ->
     if deal_ids is not None:
         deals = deals.join(deal_ids.selectExpr("deal_id AS id"), "id", "left_semi")
         activities = activities_of(activities, deal_ids)
-    return warehouse.upsert("deal_patterns", deal_patterns(deals, activities))
+    return store_patterns(warehouse, deal_patterns(deals, activities))
+
+
+def fill_missing_patterns(warehouse: Warehouse) -> None:
+    """Compute the metrics of the deals that have none yet."""
+    if not warehouse.exists("deal_patterns"):
+        refresh_patterns(warehouse)
+        return
+    counted = warehouse.read("deal_patterns").where("counted_at IS NOT NULL")
+    deal_ids = warehouse.read("deals").selectExpr("id AS deal_id")
+    missing = materialize(deal_ids.join(counted, "deal_id", "left_anti"))
+    if not missing.isEmpty():
+        refresh_patterns(warehouse, missing)
+
+
+def store_patterns(warehouse: Warehouse, patterns: DataFrame) -> DataFrame:
+    """Upsert rows that hold all of a deal's metrics, and return the rows written."""
+    return warehouse.upsert("deal_patterns", patterns.withColumn("counted_at", F.expr(time_literal(warehouse.now()))))

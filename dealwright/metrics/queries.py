@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from dealwright.codes import DEFAULT_AS_OF
 from dealwright.metrics import patterns, signals, timing
 from dealwright.metrics.complete import complete_patterns
-from dealwright.schemas import TABLES
 from dealwright.sources.warehouse import Warehouse, read_tables
 
 _EXTRA_COUNTERS = ("messages_count", "max_call_duration")
@@ -36,7 +35,7 @@ def complete_deal_patterns(
     """Fill every column of ``deal_patterns``: counters, timing, sentiment, keywords, tags and forecast."""
     warehouse = Warehouse.for_query(spark, folder, output, as_of)
     rows = complete_patterns(*map(warehouse.read, ("deals", "activities", "phrase_rules")))
-    return warehouse.upsert("deal_patterns", rows).selectExpr(*TABLES["deal_patterns"].base_columns)
+    return patterns.store_patterns(warehouse, rows).selectExpr(*rows.columns)
 
 
 def deal_extra_counters(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealwright.codes import COMPLETED
-from dealwright.metrics.patterns import deal_activities, refresh_patterns
+from dealwright.metrics.patterns import deal_activities, fill_missing_patterns, refresh_patterns
 from dealwright.operators.merge import union_all
-from dealwright.plans.sync import INCREMENTAL, SyncSettings, run_sync
+from dealwright.plans.sync import SyncResult, SyncSettings, run_sync
 from dealwright.schemas import LOADED_ENTITIES
 from dealwright.sources.entities import modified_recently
 from dealwright.sources.files import materialize
@@ -48,21 +48,23 @@ def changes_after_cutoffs(pages: DataFrame, sync_log: DataFrame) -> DataFrame:
     )
 
 
-def affected_deals(changed_deals: DataFrame, changed_activities: DataFrame, old_activities: DataFrame) -> DataFrame:
+def sync_and_refresh(
+    warehouse: Warehouse, settings: SyncSettings, pages: DataFrame | None = None
+) -> tuple[SyncResult, DataFrame]:
+    """Run a load, then recompute the metrics of only the deals that it affected.
+
+    Returns the load's result and the metric rows written. As long as every load goes through here,
+    ``deal_patterns`` equals a full recomputation.
+    """
+    fill_missing_patterns(warehouse)
+    old_activities = warehouse.read("activities")
+    result = run_sync(warehouse, settings, pages)
+    deals, activities = (result.loaded.get(name, warehouse.read(name).limit(0)) for name in ("deals", "activities"))
+    return result, refresh_patterns(warehouse, materialize(_affected_deals(deals, activities, old_activities)))
+
+
+def _affected_deals(changed_deals: DataFrame, changed_activities: DataFrame, old_activities: DataFrame) -> DataFrame:
     """The ``deal_id`` of changed deals, and of the old and the new owner of each changed activity."""
     replaced = old_activities.join(changed_activities.select("id"), "id", "left_semi")
     owners = [deal_activities(version).select("deal_id") for version in (replaced, changed_activities)]
     return union_all([changed_deals.selectExpr("id AS deal_id"), *owners]).distinct()
-
-
-def load_and_refresh(warehouse: Warehouse, hours_back: float = 24) -> DataFrame:
-    """Load recently changed deals and activities, and recompute the metrics of the affected deals only.
-
-    Returns the metric rows that were written.
-    """
-    old_activities = warehouse.read("activities")
-    settings = SyncSettings(INCREMENTAL, hours_back, ("deals", "activities"), dictionaries=False, backfill=False)
-    result = run_sync(warehouse, settings)
-    result.raise_failed_loads()
-    affected = affected_deals(result.loaded["deals"], result.loaded["activities"], old_activities)
-    return refresh_patterns(warehouse, materialize(affected))

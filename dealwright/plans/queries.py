@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealwright.codes import DEFAULT_AS_OF
-from dealwright.metrics.patterns import activity_metrics, refresh_patterns
+from dealwright.metrics.patterns import activity_metrics, fill_missing_patterns, refresh_patterns
 from dealwright.operators.merge import union_all
 from dealwright.plans import changes, repairs, staging, summaries
 from dealwright.plans.dictionaries import dictionary_entries, refresh_dictionaries
@@ -99,11 +99,12 @@ def refresh_changed_patterns(
 ) -> DataFrame:
     """Load recent changes and recompute only the affected deals' metrics; returns all deals' metrics."""
     warehouse = Warehouse.for_query(spark, folder, output, as_of)
-    _ensure_patterns(warehouse)
-    refreshed = changes.load_and_refresh(warehouse, hours_back).select("deal_id", "change_action")
+    settings = SyncSettings(INCREMENTAL, hours_back, ("deals", "activities"), dictionaries=False, backfill=False)
+    result, refreshed = changes.sync_and_refresh(warehouse, settings)
+    result.raise_failed_loads()
     return (
         warehouse.read("deal_patterns")
-        .join(refreshed, "deal_id", "left")
+        .join(refreshed.select("deal_id", "change_action"), "deal_id", "left")
         .selectExpr(
             "deal_id",
             "change_action IS NOT NULL AS refreshed",
@@ -198,7 +199,7 @@ def delete_deals_cascade(
     """Delete the deals that the source no longer has, with their metrics; returns what is left per deal."""
     warehouse = Warehouse.for_query(spark, folder, output, as_of)
     before = warehouse.read("deals").select("id")
-    _ensure_patterns(warehouse)
+    fill_missing_patterns(warehouse)
     repairs.delete_deals(warehouse, repairs.deleted_deal_ids(warehouse.require("api_pages")))
     activities = activity_metrics(warehouse.read("activities")).selectExpr("deal_id AS id", "total_activities")
     return (
@@ -237,11 +238,6 @@ def _load_table(warehouse: Warehouse, entity: str) -> DataFrame:
     return warehouse.read(entity).withColumn("is_stub", is_stub(entity)).selectExpr(*shown)
 
 
-def _ensure_patterns(warehouse: Warehouse) -> None:
-    if not warehouse.exists("deal_patterns"):
-        refresh_patterns(warehouse)
-
-
 def _after_repair(candidates: DataFrame, written: DataFrame, flag: str) -> DataFrame:
     """The candidates with the new values of those that were written, which ``flag`` marks."""
     untouched = candidates.join(written.select("id"), "id", "left_anti").withColumn(flag, F.lit(False))

@@ -1,5 +1,6 @@
 """Profiles of the source before a load: what answers, how much there is, and how clean it is."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -113,8 +114,11 @@ def parse_report(pages: DataFrame) -> DataFrame:
     """Per numeric or time field of each entity, how many landed values are absent, blank, readable or junk."""
 
     def field_list(entity: str) -> str:
-        types = _typed_fields(entity)
-        return ", ".join(f"struct('{name}' AS name, '{_VALUE_FORMS[types[name]]}' AS form)" for name in types)
+        return ", ".join(
+            f"struct('{name}' AS name, '{_VALUE_FORMS[sql_type]}' AS form)"
+            for sql_type, names in _typed_fields(entity).items()
+            for name in names
+        )
 
     fields = " ".join(f"WHEN '{entity}' THEN array({field_list(entity)})" for entity in LOADED_ENTITIES)
     # Records share few patterns of states, so the patterns are counted before they are split into fields.
@@ -129,32 +133,31 @@ def parse_report(pages: DataFrame) -> DataFrame:
     )
 
 
-def _typed_fields(entity: str) -> dict[str, str]:
-    """The SQL type by field name, for the fields that feed a numeric or time column."""
-    types = TABLES[entity].columns
-    return {
-        "RESULT_VALUE" if column == "call_duration" else column.upper(): types[column]
-        for column in ("id", *mapped_columns(entity))
-        if types[column] in _VALUE_FORMS
-    }
+def _typed_fields(entity: str) -> dict[str, list[str]]:
+    """The names of the fields that feed a numeric or time column, by that column's SQL type."""
+    fields = defaultdict(list)
+    for column in ("id", *mapped_columns(entity)):
+        if (sql_type := TABLES[entity].columns[column]) in _VALUE_FORMS:
+            fields[sql_type].append("RESULT_VALUE" if column == "call_duration" else column.upper())
+    return fields
 
 
 def _value_states(pages: DataFrame, entity: str) -> DataFrame:
-    """Per record, the state of each typed field as an index into ``_STATES``."""
-
-    def state(name: str, sql_type: str) -> str:
-        value = f"members['{name}']"
-        return f"""CASE
-            WHEN {value} IS NULL THEN if(map_contains_key(members, '{name}'), 1Y, 0Y)
-            WHEN {value} IN ('', 'null') THEN 1Y
-            WHEN {READERS[sql_type](value)} IS NOT NULL THEN 2Y
+    """Per record, the state of each of its :func:`_typed_fields`, as an index into ``_STATES``."""
+
+    def states(sql_type: str, names: list[str]) -> str:
+        listed = f"array({', '.join(map(repr, names))})"
+        return f"""zip_with({listed}, transform({listed}, name -> members[name]), (name, value) -> CASE
+            WHEN value IS NULL THEN if(map_contains_key(members, name), 1Y, 0Y)
+            WHEN value IN ('', 'null') THEN 1Y
+            WHEN {READERS[sql_type]("value")} IS NOT NULL THEN 2Y
             ELSE 3Y
-        END"""
+        END)"""
 
-    states = ", ".join(state(name, sql_type) for name, sql_type in _typed_fields(entity).items())
+    groups = ", ".join(states(sql_type, names) for sql_type, names in _typed_fields(entity).items())
     return (
         record_texts(pages_of(pages, entity))
         .where("raw_data IS NOT NULL")
         .selectExpr("entity", "page_id", "record_position", "from_json(raw_data, 'map<string,string>') AS members")
-        .transform(expand, "members", [f"array({states}) AS states"])
+        .transform(expand, "members", [f"concat({groups}) AS states"])
     )

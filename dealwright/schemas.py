@@ -209,7 +209,8 @@ _ANALYSES = (
         positive_ratio double, win_probability double, predicted_close_date date, risk_score double,
         top_keywords array<string>, detected_objections array<string>,
         detected_pain_points array<string>""",
-        "calculated_at timestamp_ntz, updated_at timestamp_ntz",
+        # counted_at is null while a row has only what other jobs wrote, and its counters are mere defaults.
+        "counted_at timestamp_ntz, calculated_at timestamp_ntz, updated_at timestamp_ntz",
         defaults=dict.fromkeys(ACTIVITY_COUNTERS, "0"),
     ),
     Table(

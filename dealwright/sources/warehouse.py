@@ -6,6 +6,7 @@ A table starts as an export, ``<folder>/<table>.parquet``, or as nothing. Each w
 Nothing is overwritten or removed. Each table may have one writer at a time.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -18,6 +19,8 @@ from dealwright.operators import merge
 from dealwright.schemas import TABLES, Table
 from dealwright.sources.files import matching_paths, scratch_path, size_in_bytes, unique_path
 
+logger = logging.getLogger(__name__)
+
 # Reads join the changes to the snapshot. So changes are folded into a new snapshot once they are both this
 # large and this share of it, and until then into one another whenever they are this many.
 MAX_CHANGE_BYTES = 256 * 2**20
@@ -66,7 +69,9 @@ class Warehouse:
 
     def new_path(self, area: str) -> str:
         """A new folder, named by time, for a result that is no table: an export or rejected records."""
-        return unique_path(f"{self.output}/{area}", f"{self.now():%Y%m%dT%H%M%S}")
+        path = unique_path(f"{self.output}/{area}", f"{self.now():%Y%m%dT%H%M%S}")
+        logger.info("writing %s", path)
+        return path
 
     def exists(self, name: str) -> bool:
         """Whether the table was ever exported or written."""

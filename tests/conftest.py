@@ -15,9 +15,10 @@ from tests.support import INPUT_TABLES, write_rows
 def spark(tmp_path_factory) -> SparkSession:
     """A local session in a zone with daylight saving, so that any use of the session's zone shows up."""
     settings = {
-        "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[4]", settings)

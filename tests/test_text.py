@@ -1,12 +1,14 @@
 """Search, sentiment, tagging and transcripts. All texts, recordings and models are made up for these tests."""
 
+import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from dealwright import Warehouse
-from dealwright.functions.stemming import russian_stem
+from dealwright.functions.stemming import ENDINGS, russian_stem
 from dealwright.text import queries, transcripts
 from dealwright.text.search import Search
 from dealwright.text.sentiment import model_scorer, store_scores
@@ -47,16 +49,54 @@ def stems_of(spark, words) -> dict[str, str]:
     return dict(listed.select("word", russian_stem(F.col("word"))).collect())
 
 
+def stem_step_by_step(word: str) -> str:
+    """The algorithm as it is described, one rule after another."""
+    vowel, other = "[аеиоуыэюя]", "[^аеиоуыэюя]"
+
+    def region(pattern: str) -> int:
+        found = re.search(pattern, word)
+        return found.end() if found else len(word)
+
+    start, second_region = region(vowel), region(f"{vowel}{other}.*?{vowel}{other}")
+
+    def remove(kind: str, limit: int = start) -> bool:
+        nonlocal word
+        anywhere, after_a = (endings.split() for endings in ENDINGS[kind])
+        ending = max((ending for ending in anywhere + after_a if word[limit:].endswith(ending)), key=len, default="")
+        rest = word.removesuffix(ending)
+        if not ending or (ending in after_a and not rest[limit:].endswith(("а", "я"))):
+            return False
+        word = rest
+        return True
+
+    if not remove("gerund"):
+        remove("reflexive")
+        if remove("adjective"):
+            remove("participle")
+        elif not remove("verb"):
+            remove("noun")
+    word = word[:start] + word[start:].removesuffix("и")
+    remove("derivational", second_region)
+    last_letters = ("нн",) if remove("superlative") else ("нн", "ь")
+    return word[:-1] if word[start:].endswith(last_letters) else word
+
+
 def test_russian_stems(spark):
     assert stems_of(spark, STEMS) == STEMS
 
 
+def test_every_pair_of_endings_is_stemmed_as_the_algorithm_describes(spark):
+    endings = {"", *" ".join(" ".join(groups) for groups in ENDINGS.values()).split()}
+    words = {"".join(parts) for parts in product(("д", "да", "перерабат"), endings, endings, ("", "сь"))}
+    assert stems_of(spark, words) == {word: stem_step_by_step(word) for word in words}
+
+
 def test_stemmed_search_equals_stemming_every_token(spark, sample_folder):
     texts = {
         row["id"]: [token.replace("ё", "е") for token in tokens_of(row["subject"], row["description"])]
         for row in read_rows(sample_folder, "activities")
     }
-    stem = stems_of(spark, {token for tokens in texts.values() for token in tokens})
+    stem = {token: stem_step_by_step(token) for token in set().union(*texts.values())}
     counts = {key: Counter(stem[token] for token in tokens) for key, tokens in texts.items()}
     for search, stems in {"договоры поставки": ["договор", "поставк"], "СЧЁТА, счету": ["счет"]}.items():
         expected = [(key, sum(n[s] for s in stems)) for key, n in counts.items() if all(n[s] for s in stems)]
