@@ -103,12 +103,8 @@ def basic_patterns(deals: DataFrame, activities: DataFrame) -> DataFrame:
 
 
 def of_stored_deals(per_deal: DataFrame, deals: DataFrame) -> DataFrame:
-    """The rows whose deal is stored.
-
-    This is an inner join on purpose. A semi join would be pushed below the aggregate that made the rows,
-    where all activities of a deal would meet in one task.
-    """
-    return per_deal.join(deals.selectExpr("id AS deal_id"), "deal_id")
+    """The rows whose deal is stored."""
+    return per_deal.join(deals.selectExpr("id AS deal_id"), "deal_id", "left_semi")
 
 
 def for_every_deal(per_deal: DataFrame, deals: DataFrame) -> DataFrame:

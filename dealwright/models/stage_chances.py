@@ -68,9 +68,11 @@ def _iterate(steps: DataFrame) -> DataFrame:
         targets = stages.withColumnRenamed("from_stage", "to_stage")
         return skew_safe_join(steps, targets, ["to_stage"], how, spread_by=["from_stage"])
 
-    hopeful, known = materialize(steps.where("wins").select("from_stage").distinct()), 0
-    while known < (known := hopeful.count()):
-        hopeful = materialize(hopeful.union(arriving_at(hopeful, "inner").select("from_stage")).distinct())
+    hopeful = found = materialize(steps.where("wins").select("from_stage").distinct())
+    while not found.isEmpty():
+        one_step_earlier = arriving_at(found, "inner").select("from_stage").distinct()
+        found = materialize(one_step_earlier.join(hopeful, "from_stage", "left_anti"))
+        hopeful = materialize(hopeful.union(found))
 
     state = hopeful.selectExpr("from_stage", "0D AS chance", "1D AS undecided")
     while not state.where(f"undecided > {_TOLERANCE}").isEmpty():

@@ -42,16 +42,6 @@ def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFr
     return rows.join(_prefixed(keys, key), _same_key(key), "left_anti")
 
 
-def new_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``stored``, which holds each key once.
-
-    This is an outer join on purpose. An anti join would be pushed below the aggregate that made the keys
-    distinct, where all mentions of one key would meet in one task.
-    """
-    matches = _prefixed(stored, key).withColumn("is_stored", F.lit(True))
-    return rows.join(matches, _same_key(key), "left").where("is_stored IS NULL").selectExpr(*rows.columns)
-
-
 def conform(rows: DataFrame, table: Table, now: datetime) -> DataFrame:
     """Cast rows to the table's types and add absent columns with their defaults. Supplied nulls stay."""
     return rows.selectExpr(*_typed(_new_values(rows, table, now), table))

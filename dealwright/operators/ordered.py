@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def with_previous(
-    rows: DataFrame, key: str, order: Sequence[str], value: str, slices: Sequence[str], depth: int = 1
+    rows: DataFrame, key: str, order: Sequence[str], value: str, slices: Sequence[str] = (), depth: int = 1
 ) -> DataFrame:
     """Add ``previous_1`` to ``previous_<depth>``: the non-null ``value`` of the key's preceding rows.
 
@@ -15,9 +15,13 @@ def with_previous(
     key. ``slices`` are SQL expressions, coarsest first, that cut the order into unbroken stretches, such as
     the day of a time. Rows look back within their finest slice first. Only the ``depth`` rows at each end of
     a slice can have neighbours elsewhere, so only they meet in the next coarser window, while the rest stay
-    spread out.
+    spread out. Without slices it is one plain window.
     """
     steps = range(1, depth + 1)
+    if not slices:
+        window = f"OVER (PARTITION BY {key} ORDER BY {', '.join(order)})"
+        return rows.selectExpr("*", *[f"lag({value}, {step}) {window} AS previous_{step}" for step in steps])
+
     finest = f"struct({', '.join(slices)})"
     rows = rows.withColumns({"_at_edge": F.lit(True), **{f"previous_{step}": F.lit(None) for step in steps}})
     for level in range(len(slices), -1, -1):

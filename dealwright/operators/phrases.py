@@ -32,11 +32,11 @@ def with_matches(
 ) -> DataFrame:
     """Add ``matches``: the distinct rules ``(kind, label, phrase)`` whose phrase occurs in any of ``texts``.
 
-    Phrases are plain substrings and case does not matter; null and empty ones match nothing. A short rule
+    Phrases are plain substrings and case does not matter; incomplete rules match nothing. A short rule
     list travels inside the plan, so matching needs no shuffle. A longer one is joined to the texts instead,
     for which ``key`` must identify a row.
     """
-    rules = rules.where("phrase != ''").selectExpr("kind", "label", "lower(phrase) AS phrase")
+    rules = rules.where("phrase != ''").selectExpr("kind", "label", "lower(phrase) AS phrase").dropna()
     listed = rules.take(max_inline_rules + 1)
     if len(listed) <= max_inline_rules:
         return _match_inline(rows, texts, listed)

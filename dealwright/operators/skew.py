@@ -1,15 +1,17 @@
 """Joins and scans that keep tasks even when the data is not."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Only this many keys are salted, which bounds the broadcast list. Any other key holds less than one part
-# in this many of the rows, and is joined as usual.
-MAX_HOT_KEYS = 10_000
-MAX_SALTS = 4096
+# A key is hot if it has more rows than this, and gets one salt for each such portion.
 ROWS_PER_SALT = 5_000
+MAX_SALTS = 4096
+
+# Only this many keys are treated as hot, which bounds their broadcast list. Any other key holds less than one
+# part in this many of the rows, and is processed as usual.
+MAX_HOT_KEYS = 10_000
 
 _SMALL_INPUT_BYTES = 16 * 2**20
 _SMALLEST_SHARE_BYTES = 128 * 2**10
@@ -23,32 +25,24 @@ def skew_safe_join(
     *,
     spread_by: Sequence[str],
     key_source: DataFrame | None = None,
-    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Equi-join ``facts``, in which some keys may be very frequent, to ``dimension``, in which none is.
 
-    A dimension within the session's broadcast threshold is joined directly. Beyond it, the rows of frequent
-    keys (null included) are spread over salts by a hash of ``spread_by``, and only those keys' dimension rows
-    are repeated. The hash makes a retried task send each row where it went before.
+    A dimension within the session's broadcast threshold is joined directly. Beyond it, the rows of hot keys
+    (null included) are spread over salts by a hash of ``spread_by``, and only those keys' dimension rows are
+    repeated. The hash makes a retried task send each row where it went before.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Keys are counted in ``key_source`` if one
     is given, which spares computing a costly ``facts`` twice; it affects only the balance, not the result.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be of type {how!r}")
-    if fits_broadcast(dimension):
+    if _estimated_bytes(dimension) <= facts.sparkSession._jconf.autoBroadcastJoinThreshold():
         return facts.join(dimension, list(on), how)
 
     # Equal values of different types hash differently, so both sides are hashed in the types of the facts.
     key_hash = F.xxhash64(*[F.col(column).try_cast(facts.schema[column].dataType) for column in on])
-    hot_keys = F.broadcast(
-        (facts if key_source is None else key_source)
-        .groupBy(key_hash.alias("_key_hash"))
-        .agg(F.expr(f"least(ceil(count(*) / {rows_per_salt}), {MAX_SALTS}) AS _salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-    )
+    hot_keys = _hot_keys(facts if key_source is None else key_source, key_hash)
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
         marked = rows.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
@@ -59,9 +53,21 @@ def skew_safe_join(
     return salted(facts, one_salt).join(salted(dimension, every_salt), [*on, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows' size is within the session's broadcast threshold."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, any of which fits one task, and the rows of hot keys."""
+    hot_keys = _hot_keys(rows, F.xxhash64(key))
+    is_hot = F.expr(f"xxhash64({key}) = _key_hash")
+    return rows.join(hot_keys, is_hot, "left_anti"), rows.join(hot_keys, is_hot, "left_semi")
+
+
+def apply_per_key(rows: DataFrame, key: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``compute(rows)``, for a computation of several steps that treats each key on its own.
+
+    Ordinary keys are brought together by one shuffle, after which no step needs another. Hot keys skip that
+    and are spread by the steps' own, finer groupings.
+    """
+    ordinary, hot = split_hot_keys(rows, key)
+    return compute(ordinary.repartition(key).sortWithinPartitions(key)).unionByName(compute(hot))
 
 
 def spread_small_input(rows: DataFrame, *key: str) -> DataFrame:
@@ -74,6 +80,17 @@ def spread_small_input(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(shares, *key) if shares > 1 and size < _SMALL_INPUT_BYTES else rows
 
 
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+    return F.broadcast(
+        rows.groupBy(key_hash.alias("_key_hash"))
+        .count()
+        .where(f"count > {ROWS_PER_SALT}")
+        .orderBy(F.desc("count"), "_key_hash")
+        .limit(MAX_HOT_KEYS)
+        .selectExpr("_key_hash", f"least(ceil(count / {ROWS_PER_SALT}), {MAX_SALTS}) AS _salts")
+    )
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate, which starts from the size of the files and assumes that no filter helps."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -47,14 +47,20 @@ def reach_by_weekday_hour(activities: DataFrame) -> DataFrame:
     dialled = f"type_id = {CALL} AND direction = {OUTGOING} AND created IS NOT NULL AND call_duration IS NOT NULL"
     counts = (
         activities.where(dialled)
-        .groupBy(F.expr("weekday(cast(created AS date)) * 24L + hour(created) AS id"))
+        .groupBy(F.expr("weekday(cast(created AS date)) * 24L + hour(created) AS hour_of_week"))
         .agg(F.expr("count(*) AS calls_count"), F.expr("count_if(call_duration > 0) AS answered_count"))
     )
     return (
         activities.sparkSession.range(7 * 24, numPartitions=1)
-        .join(counts, "id", "left")
+        .toDF("hour_of_week")
+        .join(counts, "hour_of_week", "left")
         .fillna(0)
-        .selectExpr("int(id div 24) + 1 AS call_weekday", "int(id % 24) AS call_hour", "* EXCEPT (id)")
+        .selectExpr(
+            "int(hour_of_week div 24) + 1 AS call_weekday",
+            "int(hour_of_week % 24) AS call_hour",
+            "calls_count",
+            "answered_count",
+        )
         .withColumn("reach_rate", percent("answered_count", "calls_count"))
     )
 

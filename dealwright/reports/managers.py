@@ -38,8 +38,7 @@ def leaderboard(managers: DataFrame, measured: DataFrame) -> DataFrame:
 def best_by_win_rate(ranking: DataFrame, size: int = 10, unrated_first: bool = True) -> DataFrame:
     """The first managers of a :func:`leaderboard` by win rate, with their ``place``.
 
-    Managers without a closed deal have no rate. They lead the list, as nulls do in a descending sort in
-    PostgreSQL, unless ``unrated_first`` is false.
+    Managers without a closed deal have no rate. They lead the list unless ``unrated_first`` is false.
     """
     order = [(F.desc_nulls_first if unrated_first else F.desc_nulls_last)("win_rate"), "id"]
     place = F.row_number().over(Window.orderBy(*order)).alias("place")

@@ -1,6 +1,7 @@
 """What sets won deals apart from lost ones."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from dealwright.functions.outcomes import (
 )
 from dealwright.metrics.patterns import deal_activities
 from dealwright.operators.ordered import with_previous
-from dealwright.operators.skew import skew_safe_join
+from dealwright.operators.skew import skew_safe_join, split_hot_keys
 from dealwright.sources.pages import with_fields
 
 CONTRAST_METRICS = (
@@ -119,10 +120,13 @@ def closed_deal_steps(deals: DataFrame, activities: DataFrame, step: str, depth:
         .select("id", "deal_id", "created", "type_id", "direction")
     )
     closed = deals.where(IS_CLOSED).selectExpr("id AS deal_id", "stage_semantic_id")
+    ordinary, hot = split_hot_keys(steps, "deal_id")
+    ordinary = ordinary.join(closed, "deal_id")
+    hot = skew_safe_join(hot, closed, ["deal_id"], "inner", spread_by=["id"], key_source=steps)
     # A bulk import can give very many activities one time, so the finer slice also cuts by id.
     slices = ["cast(created AS date)", "struct(created, shiftright(id, 12))"]
-    joined = skew_safe_join(steps, closed, ["deal_id"], "inner", spread_by=["id"])
-    return with_previous(joined, "deal_id", ["created", "id"], step, slices, depth)
+    look_back = partial(with_previous, key="deal_id", order=["created", "id"], value=step, depth=depth)
+    return look_back(ordinary).unionByName(look_back(hot, slices=slices))
 
 
 def activity_sequences(deals: DataFrame, activities: DataFrame) -> DataFrame:
@@ -142,20 +146,19 @@ def activity_sequences(deals: DataFrame, activities: DataFrame) -> DataFrame:
 
 def loss_reasons(deals: DataFrame) -> DataFrame:
     """Lost deals and their amount by recorded reason and currency, the most frequent reason first."""
-    return (
-        with_fields(deals.where(IS_LOST), ["ADDITIONAL_INFO"])
-        .groupBy(F.expr("nullif(trim(lower(fields.ADDITIONAL_INFO)), '') AS reason"), "currency_id")
+    # As a struct, the null currency joins like any other.
+    lost = deals.where(IS_LOST).selectExpr("*", "struct(currency_id) AS currency")
+    reasons = (
+        with_fields(lost, ["ADDITIONAL_INFO"])
+        .groupBy(F.expr("nullif(trim(lower(fields.ADDITIONAL_INFO)), '') AS reason"), "currency")
         .agg(F.expr("count(*) AS lost_deals"), F.expr("sum(opportunity) AS lost_amount"))
-        .transform(_with_currency_share)
-        .orderBy(F.desc("lost_deals"), F.desc("lost_amount"), "reason", "currency_id")
     )
-
-
-def _with_currency_share(reasons: DataFrame) -> DataFrame:
-    """Reasons are free text and may be many, so the totals are joined on rather than taken by a window."""
-    totals = reasons.groupBy(F.col("currency_id").alias("currency")).agg(F.expr("sum(lost_deals) AS all_lost"))
-    return reasons.join(totals, F.expr("currency_id <=> currency")).selectExpr(
-        *reasons.columns, "lost_deals / all_lost AS deal_share"
+    # Reasons are free text and may be very many, so the totals are joined on rather than taken by a window.
+    totals = lost.groupBy("currency").count()
+    return (
+        skew_safe_join(reasons, totals, ["currency"], "inner", spread_by=["reason"], key_source=lost)
+        .selectExpr("reason", "currency.currency_id", "lost_deals", "lost_amount", "lost_deals / count AS deal_share")
+        .orderBy(F.desc("lost_deals"), F.desc("lost_amount"), "reason", "currency_id")
     )
 
 

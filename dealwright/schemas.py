@@ -14,8 +14,8 @@ UPDATE_STAMP = "updated_at"
 class Table:
     """A table's definition.
 
-    ``base_ddl`` lists the columns of an initial export. ``added_ddl`` lists those that the jobs add later;
-    they read as null from files that lack them. ``defaults`` holds SQL values for columns that an insert
+    ``base_ddl`` lists the columns of an initial export. ``added_ddl`` lists those that it may lack, most of
+    which the jobs fill later; they then read as null. ``defaults`` holds SQL values for columns that an insert
     leaves out, and ``parents`` maps each foreign key column to its table.
     """
 
@@ -117,7 +117,8 @@ _ENTITIES = (
         ("id",),
         """id bigint, name string, last_name string, email string, active boolean, is_admin boolean,
         work_position string, raw_data string, created_at timestamp_ntz""",
-        _LOAD_TRAIL,
+        f"""personal_phone string, personal_mobile string, time_zone string, date_register timestamp_ntz,
+        last_activity_date timestamp_ntz, {_LOAD_TRAIL}""",
         defaults={"active": "true", "is_admin": "false"},
     ),
     Table(
@@ -126,7 +127,7 @@ _ENTITIES = (
         """id bigint, title string, company_type string, industry string, phone string, email string,
         web string, address string, assigned_by_id bigint, created_by_id bigint, date_create timestamp_ntz,
         date_modify timestamp_ntz, raw_data string, created_at timestamp_ntz""",
-        _LOAD_TRAIL,
+        f"employees int, currency_id string, revenue decimal(20,4), banking_details string, {_LOAD_TRAIL}",
         parents=_OWNING_MANAGERS,
     ),
     Table(
@@ -139,6 +140,18 @@ _ENTITIES = (
         _LOAD_TRAIL,
         parents={"company_id": "companies", **_OWNING_MANAGERS},
     ),
+    # No job loads leads. An export of them is still available to SQL.
+    Table(
+        "leads",
+        ("id",),
+        """id bigint, title string, name string, second_name string, last_name string, company_title string,
+        status_id string, status_semantic_id string, source_id string, source_description string,
+        opportunity decimal(20,4), currency_id string, phone string, email string, web string,
+        assigned_by_id bigint, created_by_id bigint, date_create timestamp_ntz, date_modify timestamp_ntz,
+        date_closed timestamp_ntz, comments string, raw_data string, created_at timestamp_ntz""",
+        _LOAD_TRAIL,
+        parents=_OWNING_MANAGERS,
+    ),
     Table(
         "deals",
         ("id",),
@@ -167,7 +180,8 @@ _ENTITIES = (
         deadline timestamp_ntz, completed timestamp_ntz, status int, priority int, call_duration int,
         call_recording_url string, call_transcript string, responsible_id bigint, author_id bigint,
         editor_id bigint, created_at timestamp_ntz""",
-        f"raw_data string, sentiment double, sentiment_error string, {_LOAD_TRAIL}",
+        f"""result_status int, result_stream int, result_value string, notify_type int, raw_data string,
+        sentiment double, sentiment_error string, scored_text_hash bigint, {_LOAD_TRAIL}""",
         parents={"responsible_id": "managers", "author_id": "managers", "editor_id": "managers"},
     ),
 )

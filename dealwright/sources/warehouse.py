@@ -103,7 +103,7 @@ class Warehouse:
 
     def insert(self, name: str, rows: DataFrame) -> DataFrame:
         """Insert the keys that are not stored yet, overwrite nothing, and return the rows written."""
-        new_rows = merge.new_rows(rows, self.read(name), TABLES[name].key)
+        new_rows = merge.without_keys(rows, self.read(name), TABLES[name].key)
         return self._write_changes(name, self._as_changes(name, new_rows, merge.INSERTED))
 
     def put(self, name: str, rows: DataFrame, delete_if: str = "false") -> DataFrame:
@@ -164,7 +164,8 @@ class Warehouse:
             self._write(name, self._read_changes(TABLES[name], files.change_sets), "folded", files)
 
     def _files(self, name: str) -> _Files:
-        files = _Files(*matching_paths(self.spark, f"{self.folder}/{name}.parquet"))
+        export = f"{self.folder}/{name}.parquet"
+        files = _Files(export if matching_paths(self.spark, export) else None)
         for root in dict.fromkeys((self.folder, self.output)):
             for marker in matching_paths(self.spark, f"{root}/{name}/*/_SUCCESS"):
                 path = marker.removesuffix("/_SUCCESS")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dealwright.functions.times import hour_start
-from dealwright.plans.staging import accepted, stage_entity
+from dealwright.operators.evaluation import cached
+from dealwright.plans.staging import accepted, stage_entity, upsert_records
 from dealwright.plans.stubs import write_stubs
-from dealwright.plans.sync import upsert_records
 from dealwright.schemas import LOADED_ENTITIES, PARENT_TABLES
 from dealwright.session import map_concurrently
 from dealwright.sources.pages import RECORD_TEXTS, keyed_records, open_pages, pages_of
@@ -27,7 +27,8 @@ def upsert_pages(pages: DataFrame, warehouse: Warehouse, settings: StreamSetting
 
     def load(batch: DataFrame) -> None:
         spark = warehouse.spark
-        staged = map_concurrently(spark, lambda entity: stage_entity(warehouse, batch, entity), LOADED_ENTITIES)
+        with cached(batch):
+            staged = map_concurrently(spark, lambda entity: stage_entity(warehouse, batch, entity), LOADED_ENTITIES)
         records = {entity: accepted(rows) for entity, rows in staged.items()}
         map_concurrently(spark, lambda table: write_stubs(warehouse, table, records), PARENT_TABLES)
         map_concurrently(spark, lambda entity: upsert_records(warehouse, entity, records[entity]), records)

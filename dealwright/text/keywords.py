@@ -10,7 +10,7 @@ from dealwright.functions.outcomes import IS_CLOSED
 from dealwright.functions.tokens import has_letter, words
 from dealwright.metrics.patterns import deal_activities
 from dealwright.operators.phrases import stop_words
-from dealwright.operators.skew import skew_safe_join, spread_small_input
+from dealwright.operators.skew import apply_per_key, skew_safe_join, spread_small_input
 
 KEYWORDS_PER_DEAL = 10
 
@@ -28,17 +28,22 @@ def content_tokens(rows: DataFrame, keep: Sequence[str], texts: Sequence[str], p
 def ranked_keywords(activities: DataFrame, phrase_rules: DataFrame, size: int = KEYWORDS_PER_DEAL) -> DataFrame:
     """Each deal's most frequent tokens in subjects, descriptions and transcripts; ties go by code point.
 
-    Spark applies the rank limit before the shuffle too, so a deal's whole vocabulary never meets in one task.
+    Ordinary deals are shuffled once, as texts. A hot deal is counted by token, and Spark applies the rank limit
+    before the last shuffle too, so its whole vocabulary never meets in one task.
     """
-    texts = spread_small_input(deal_activities(activities), "id")
-    rank = "row_number() OVER (PARTITION BY deal_id ORDER BY occurrences DESC, keyword) AS keyword_rank"
-    return (
-        content_tokens(texts, ["deal_id"], ["subject", "description", "call_transcript"], phrase_rules)
-        .groupBy("deal_id", F.col("token").alias("keyword"))
-        .agg(F.expr("count(*) AS occurrences"))
-        .selectExpr("*", rank)
-        .where(f"keyword_rank <= {size}")
-    )
+
+    def rank(texts: DataFrame) -> DataFrame:
+        order = "PARTITION BY deal_id ORDER BY occurrences DESC, keyword"
+        return (
+            content_tokens(texts, ["deal_id"], ["subject", "description", "call_transcript"], phrase_rules)
+            .groupBy("deal_id", "token")
+            .count()
+            .toDF("deal_id", "keyword", "occurrences")
+            .selectExpr("*", f"row_number() OVER ({order}) AS keyword_rank")
+            .where(f"keyword_rank <= {size}")
+        )
+
+    return apply_per_key(deal_activities(activities), "deal_id", rank)
 
 
 def keyword_lists(ranked: DataFrame) -> DataFrame:

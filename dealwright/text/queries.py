@@ -115,6 +115,8 @@ def search_activities_stemmed(spark: SparkSession, folder: str, search: str = "
     return find_stems(*read_tables(spark, folder, "activities"), search)
 
 
-def discover_objection_topics(spark: SparkSession, folder: str, min_deals: int = 20, min_z: float = 2.0) -> DataFrame:
+def discover_objection_topics(
+    spark: SparkSession, folder: str, min_share: float = 0.02, min_z: float = 2.0
+) -> DataFrame:
     """Recurring wordings that go with lost deals and that the phrase list does not know yet."""
-    return discover_topics(*read_tables(spark, folder, "deals", "activities", "phrase_rules"), min_deals, min_z)
+    return discover_topics(*read_tables(spark, folder, "deals", "activities", "phrase_rules"), min_share, min_z)

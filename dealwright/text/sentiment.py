@@ -67,18 +67,19 @@ def model_scorer(load_model: ModelLoader) -> Scorer:
 def store_scores(warehouse: Warehouse, scorer: Scorer, only_unscored: bool = False) -> None:
     """Write ``sentiment`` and ``sentiment_error`` to the activities that have a text.
 
-    Scoring them all rewrites the table in one pass without a shuffle. ``only_unscored`` writes just the new
-    and the formerly failed ones, which suits a model that is paid per call.
+    Scoring them all rewrites the table in one pass without a shuffle. ``only_unscored`` takes just the texts
+    that are new, have changed or have failed, which suits a model that is paid per call.
     """
-    activities = spread_small_input(warehouse.read("activities"), "id")
+    activities = warehouse.require("activities")
+    texts = with_text(spread_small_input(activities, "id"))
     if only_unscored:
-        activities = activities.where(f"{HAS_TEXT} AND sentiment IS NULL")
-    stamp = F.expr(f"if({HAS_TEXT}, {time_literal(warehouse.now())}, {UPDATE_STAMP})")
-    scored = scorer(with_text(activities)).withColumn(UPDATE_STAMP, stamp).selectExpr(*activities.columns)
-    if only_unscored:
-        warehouse.put("activities", scored)
-    else:
-        warehouse.replace("activities", scored)
+        texts = texts.where(f"{HAS_TEXT} AND (sentiment IS NULL OR NOT scored_text_hash <=> xxhash64(text))")
+    trail = {
+        "scored_text_hash": F.expr(f"if({HAS_TEXT}, xxhash64(text), NULL)"),
+        UPDATE_STAMP: F.expr(f"if({HAS_TEXT}, {time_literal(warehouse.now())}, {UPDATE_STAMP})"),
+    }
+    write = warehouse.put if only_unscored else warehouse.replace
+    write("activities", scorer(texts).withColumns(trail).selectExpr(*activities.columns))
 
 
 def deal_sentiment(activities: DataFrame, scorer: Scorer) -> DataFrame:

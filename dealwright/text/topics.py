@@ -22,8 +22,10 @@ from dealwright.text.tagging import TAG_COLUMNS
 _SENTENCE_BREAK = r"[.!?]|</?\p{Alpha}[^<>]*>|\[/?\p{Alpha}[^\[\]]*\]"
 _WORDS_PER_TOPIC = 6
 
-# On very many deals any difference is significant, so a word also needs this much more loss than usual.
+# On very many deals any difference is significant, so a word also needs this much more loss than usual. On
+# fewer than this many, none can be judged.
 _MIN_LIFT = 1.1
+_MIN_DEALS = 20
 
 # Two telling words join a topic if they are neighbours in this share of the rarer one's uses, and neither is
 # used more than this many times as often as the other.
@@ -32,13 +34,15 @@ _MAX_IMBALANCE = 2
 
 
 def discover_topics(
-    deals: DataFrame, activities: DataFrame, phrase_rules: DataFrame, min_deals: int = 20, min_z: float = 2.0
+    deals: DataFrame, activities: DataFrame, phrase_rules: DataFrame, min_share: float = 0.02, min_z: float = 2.0
 ) -> DataFrame:
     """One row per topic, strongest first, with its words, its most common sentence and its deals' outcomes.
 
-    A telling word occurs in at least ``min_deals`` closed deals, whose losses lie ``min_z`` standard errors
-    above the usual. ``loss_lift`` is a topic's losses over the usual ones.
+    A telling word occurs in at least ``min_share`` of the closed deals, whose losses lie ``min_z`` standard
+    errors above the usual. ``loss_lift`` is a topic's losses over the usual ones. Many words are tested, so a
+    topic with a ``z_score`` under 3 may be chance.
     """
+    min_deals = max(_MIN_DEALS, min_share * deals.where(IS_CLOSED).count())
     sentences = materialize(_unknown_sentences(deals, activities, phrase_rules))
     uses = (
         sentences.select("*", F.posexplode(tokens("sentence")).alias("position", "token"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from dealwright import build_session
+from dealwright.operators import skew
 from tests.support import INPUT_TABLES, write_rows
 
 
@@ -48,8 +49,9 @@ def make_folder(tmp_path_factory) -> Callable[..., str]:
 
 
 @pytest.fixture
-def no_broadcast(spark):
-    """Plan every join as if both sides were large."""
+def no_broadcast(spark, monkeypatch):
+    """Plan every join as if both sides were large, and let twenty rows make a key hot."""
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -12,6 +12,7 @@ SKEW_SENSITIVE = (
     "constraint_violations",
     "deals_analytics",
     "longest_silence",
+    "loss_reasons",
     "manager_quality_scorecard",
     "transcribe_calls",
     "win_rate_by_segment",
@@ -29,7 +30,7 @@ def skewed_folder(sample_folder, tmp_path_factory) -> str:
             if(id % 2 = 0, (SELECT min(recording_url) FROM speech_responses), call_recording_url)
                 AS call_recording_url""",
         "deals": """if(id % 2 = 0, 1, company_id) AS company_id, if(id % 3 = 0, NULL, contact_id) AS contact_id,
-            if(id % 3 = 1, NULL, assigned_by_id) AS assigned_by_id""",
+            if(id % 3 = 1, NULL, assigned_by_id) AS assigned_by_id, if(id % 5 = 0, NULL, currency_id) AS currency_id""",
     }
     folder = tmp_path_factory.mktemp("skewed")
     with connect(sample_folder) as connection:

@@ -131,7 +131,8 @@ def test_phrase_sentiment_is_stored_without_touching_other_columns(spark, make_f
     scores = tuples(queries.score_activity_sentiment(spark, folder, folder))
     assert scores == [(1, 7, "description", 1 / 3), (2, None, "transcript", 1.0), (3, 7, "description", 0.0)]
     after = Warehouse(spark, folder).read("activities")
-    assert tuples(after.drop("sentiment", "updated_at")) == tuples(before.drop("sentiment", "updated_at"))
+    own_columns = ("sentiment", "scored_text_hash", "updated_at")
+    assert tuples(after.drop(*own_columns)) == tuples(before.drop(*own_columns))
 
 
 def test_a_failing_scorer_marks_its_row_and_is_retried(spark, make_folder):
@@ -148,6 +149,14 @@ def test_a_failing_scorer_marks_its_row_and_is_retried(spark, make_folder):
     assert tuples(warehouse.read("activities"), "id", "sentiment", "sentiment_error") == expected
 
 
+def test_a_changed_text_is_scored_again(spark, make_folder):
+    warehouse = Warehouse(spark, make_folder(activities=[activity(n, 1, description="0.5") for n in (1, 2)]))
+    store_scores(warehouse, model_scorer(lambda: float))
+    warehouse.update("activities", spark.sql("SELECT 2 AS id, 'new' AS call_transcript"))
+    store_scores(warehouse, model_scorer(lambda: lambda text: -1), only_unscored=True)
+    assert tuples(warehouse.read("activities"), "id", "sentiment") == [(1, 0.5), (2, -1.0)]
+
+
 def test_failed_and_pending_calls_stay_in_the_backlog(spark, make_folder):
     replies = [(1, "a", 200, "first"), (2, "a", 200, ""), (2, "a", 200, ""), (3, "a", 500, "busy"), (4, "b", 200, None)]
     columns = ("response_id", "recording_url", "http_status", "transcript")
