@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from dealwright.catalog import QUERIES
+from dealwright.functions.times import time_literal
 from dealwright.plans.changes import sync_and_refresh
 from dealwright.plans.landing import land_records
 from dealwright.plans.summaries import load_totals
@@ -52,7 +53,9 @@ def _sync(warehouse: Warehouse, options: argparse.Namespace) -> int:
     settings = SyncSettings(
         options.mode, options.hours_back, options.entities, options.dictionaries, options.backfill, options.run_key
     )
-    landed = read_page_lines(warehouse.spark, options.pages) if options.pages else None
+    landed = read_page_lines(warehouse.spark, options.pages) if options.pages else warehouse.require("api_pages")
+    if options.fetched_after:
+        landed = landed.where(f"fetched_at > {time_literal(options.fetched_after)}")
     if options.refresh_patterns:
         result, _ = sync_and_refresh(warehouse, settings, landed)
     else:
@@ -88,7 +91,7 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Fold tables' changes into new snapshots, which read faster."""
+    """Fold tables' changes into new snapshots, and bucket the large ones."""
     for table in options.tables:
         warehouse.compact(table)
 
@@ -113,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--refresh-patterns", action="store_true", help="then recompute the affected deals' metrics")
     sync.add_argument("--run-key", help="names the run; starting it again skips its completed entities")
     sync.add_argument("--pages", help="JSON Lines responses to load instead of the table api_pages")
+    sync.add_argument("--fetched-after", type=_moment, help="skip older pages without parsing their bodies")
 
     _add_command(commands, "land", _land).add_argument("--pages", required=True, help="JSON Lines responses")
 

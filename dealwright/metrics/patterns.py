@@ -103,8 +103,8 @@ def basic_patterns(deals: DataFrame, activities: DataFrame) -> DataFrame:
 
 
 def of_stored_deals(per_deal: DataFrame, deals: DataFrame) -> DataFrame:
-    """The rows whose deal is stored."""
-    return per_deal.join(deals.selectExpr("id AS deal_id"), "deal_id", "left_semi")
+    """The rows whose deal is stored. Unlike a semi join, an inner one can broadcast either side."""
+    return per_deal.join(deals.selectExpr("id AS deal_id"), "deal_id")
 
 
 def for_every_deal(per_deal: DataFrame, deals: DataFrame) -> DataFrame:

@@ -32,14 +32,9 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame
     return rows.groupBy(*key).agg(latest).select(*key, "latest.*")
 
 
-def with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is in ``keys``. Null is a key value like any other."""
-    return rows.join(_prefixed(keys, key), _same_key(key), "left_semi")
-
-
-def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``keys``. Null is a key value like any other."""
-    return rows.join(_prefixed(keys, key), _same_key(key), "left_anti")
+def without_keys(rows: DataFrame, keys: DataFrame, table: Table) -> DataFrame:
+    """The rows whose key, as the table defines it, is not in ``keys``."""
+    return rows.join(_prefixed(keys, table.key), _same_key(table), "left_anti")
 
 
 def conform(rows: DataFrame, table: Table, now: datetime) -> DataFrame:
@@ -67,22 +62,22 @@ def merge_changes(
     values = _new_values(rows, table, now)
     values.update({column: f"if(is_stored, other_{column}, {values[column]})" for column in kept})
 
-    # Narrowing by the keys alone lets a batch be merged with one scan of the table and no shuffle of it, as
-    # long as just its keys fit a broadcast.
-    stored = with_keys(stored, rows, table.key)
+    # Narrowing by the keys alone lets a batch be merged with one scan of the table and no shuffle of it, if
+    # the table is bucketed or just the batch's keys fit a broadcast.
+    stored = stored.join(_prefixed(rows, table.key), _same_key(table), "left_semi")
     needed = [*table.key, *kept, *([version] if version else [])]
     matches = _prefixed(stored, needed).withColumn("is_stored", F.lit(True))
-    merged = rows.join(matches, _same_key(table.key), "left" if insert else "inner")
+    merged = rows.join(matches, _same_key(table), "left" if insert else "inner")
     if version:
         merged = merged.where(f"other_{version} IS NULL OR {version} >= other_{version}")
     action = f"if(is_stored, '{UPDATED}', '{INSERTED}') AS change_action"
     return merged.selectExpr(*_typed(values, table), action)
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def apply_changes(stored: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
     """The table after ``changes``, which holds one complete row and its ``change_action`` per key."""
     written = changes.where(f"change_action != '{DELETED}'").selectExpr(*stored.columns)
-    return without_keys(stored, changes, key).unionByName(written)
+    return without_keys(stored, changes, table).unionByName(written)
 
 
 def _new_values(rows: DataFrame, table: Table, now: datetime) -> dict[str, str]:
@@ -108,5 +103,6 @@ def _prefixed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*[f"{column} AS other_{column}" for column in columns])
 
 
-def _same_key(key: Sequence[str]) -> Column:
-    return F.expr(" AND ".join(f"{column} <=> other_{column}" for column in key))
+def _same_key(table: Table) -> Column:
+    equals = "<=>" if table.nullable_key else "="
+    return F.expr(" AND ".join(f"{column} {equals} other_{column}" for column in table.key))

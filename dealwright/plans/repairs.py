@@ -83,5 +83,5 @@ def with_promoted_fields(deals: DataFrame) -> DataFrame:
 
 
 def promote_deal_fields(warehouse: Warehouse) -> None:
-    """Store :func:`with_promoted_fields`. Every row changes, so the table is rewritten without a shuffle."""
+    """Store :func:`with_promoted_fields`. Every row changes, so the table is rewritten without a join."""
     warehouse.replace("deals", with_promoted_fields(warehouse.read("deals")).drop(UPDATE_STAMP))

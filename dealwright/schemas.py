@@ -16,7 +16,8 @@ class Table:
 
     ``base_ddl`` lists the columns of an initial export. ``added_ddl`` lists those that it may lack, most of
     which the jobs fill later; they then read as null. ``defaults`` holds SQL values for columns that an insert
-    leaves out, and ``parents`` maps each foreign key column to its table.
+    leaves out, and ``parents`` maps each foreign key column to its table. With ``nullable_key``, null is a key
+    value like any other.
     """
 
     name: str
@@ -25,6 +26,7 @@ class Table:
     added_ddl: str = ""
     defaults: Mapping[str, str] = field(default_factory=dict)
     parents: Mapping[str, str] = field(default_factory=dict)
+    nullable_key: bool = False
 
     @cached_property
     def base_columns(self) -> dict[str, str]:
@@ -250,6 +252,7 @@ _ANALYSES = (
         ("responsible_id", "week_start"),
         """responsible_id bigint, week_start date, total_activities bigint, calls_count bigint,
         emails_count bigint, meetings_count bigint, call_seconds bigint, deals_touched bigint""",
+        nullable_key=True,
     ),
     Table(
         "manager_insights",

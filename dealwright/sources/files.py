@@ -40,6 +40,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_read(rows, scratch_path(rows.sparkSession, "step"))
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute path with its scheme."""
+    path, file_system = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob pattern, in name order."""
     path, file_system = _resolve(spark, pattern)
@@ -53,5 +59,5 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -1,23 +1,23 @@
 """Keyed tables on plain Parquet, which has no MERGE of its own.
 
-A table starts as an export, ``<folder>/<table>.parquet``, or as nothing. Each write adds one folder under
-``<folder>/<table>/``: either the changed rows only, or a new snapshot. A folder counts once Spark has put its
-``_SUCCESS`` marker there, so readers never see half a write, and a small load never rewrites a large table.
+A table starts as an export, ``<folder>/<table>.parquet``, or as nothing. Each write adds one numbered folder
+under ``<folder>/<table>/``: either the changed rows only, or a new snapshot. A folder counts once Spark has put
+its ``_SUCCESS`` marker there, so readers never see half a write, and a small load never rewrites a large table.
 Nothing is overwritten or removed. Each table may have one writer at a time.
 """
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from dealwright.codes import DEFAULT_AS_OF
 from dealwright.operators import merge
 from dealwright.schemas import TABLES, Table
-from dealwright.sources.files import matching_paths, scratch_path, size_in_bytes, unique_path
+from dealwright.sources.buckets import bucket_count, read_bucketed, write_bucketed
+from dealwright.sources.files import matching_paths, qualified, scratch_path, size_in_bytes, unique_path
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +27,13 @@ MAX_CHANGE_BYTES = 256 * 2**20
 MAX_CHANGE_SHARE = 0.1
 MAX_CHANGE_SETS = 32
 
+# The kinds of folder. A bucketed snapshot has its number of buckets after the word.
+_SNAPSHOT = "snapshot"
+_CHANGES = "changes"
+_FOLDED_CHANGES = "folded"
+
 _CHANGE_COLUMNS = "change_action string, change_number bigint"
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -35,23 +41,33 @@ class _Files:
     """What a table consists of now, and the number of its latest write."""
 
     snapshot: str | None = None
+    buckets: int = 0
     change_sets: tuple[str, ...] = ()
     number: int = 0
 
+    def after(self, path: str) -> "_Files":
+        """What it consists of once the folder at ``path`` is complete."""
+        number, kind, _ = path.rpartition("/")[2].split("-")
+        if kind.startswith(_SNAPSHOT):
+            return _Files(path, int(kind.removeprefix(_SNAPSHOT) or 0), number=int(number))
+        earlier = () if kind == _FOLDED_CHANGES else self.change_sets
+        return replace(self, change_sets=(*earlier, path), number=int(number))
+
 
 class Warehouse:
     """The tables in ``folder``.
 
     With ``output``, writes go there and are read on top of ``folder``, which stays untouched. ``as_of`` is
-    the time stamped on written rows; without it, each write takes the current UTC time.
+    the time stamped on written rows; without it, each write takes the current UTC time. The rows given to any
+    write must hold each key once.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, output: str | None = None, as_of: datetime | None = None
     ) -> None:
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
-        self.output = str(output or folder).rstrip("/")
+        self.folder = qualified(spark, folder)
+        self.output = qualified(spark, output) if output else self.folder
         self.as_of = as_of
 
     @classmethod
@@ -59,7 +75,7 @@ class Warehouse:
         cls, spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
     ) -> "Warehouse":
         """Open an existing folder. Without ``output`` it is a trial run, whose writes go to scratch space."""
-        if not matching_paths(spark, str(folder)):
+        if not matching_paths(spark, folder):
             raise FileNotFoundError(f"there is no folder of tables at {folder}")
         return cls(spark, folder, output or scratch_path(spark, "warehouse"), as_of)
 
@@ -93,91 +109,103 @@ class Warehouse:
 
         With ``version``, a row that is older in that column than the stored one is ignored.
         """
-        changes = merge.merge_changes(self.read(name), rows, TABLES[name], self.now(), version=version)
-        return self._write_changes(name, changes)
+        table, files = TABLES[name], self._files(name)
+        changes = merge.merge_changes(self._read(table, files), rows, table, self.now(), version=version)
+        return self._write_changes(table, files, changes)
 
     def update(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite the supplied columns of stored keys, insert nothing, and return the rows written."""
-        changes = merge.merge_changes(self.read(name), rows, TABLES[name], self.now(), insert=False)
-        return self._write_changes(name, changes)
+        table, files = TABLES[name], self._files(name)
+        changes = merge.merge_changes(self._read(table, files), rows, table, self.now(), insert=False)
+        return self._write_changes(table, files, changes)
 
     def insert(self, name: str, rows: DataFrame) -> DataFrame:
         """Insert the keys that are not stored yet, overwrite nothing, and return the rows written."""
-        new_rows = merge.without_keys(rows, self.read(name), TABLES[name].key)
-        return self._write_changes(name, self._as_changes(name, new_rows, merge.INSERTED))
+        table, files = TABLES[name], self._files(name)
+        new_rows = merge.without_keys(rows, self._read(table, files), table)
+        return self._write_changes(table, files, self._as_changes(table, new_rows, f"'{merge.INSERTED}'"))
 
     def put(self, name: str, rows: DataFrame, delete_if: str = "false") -> DataFrame:
         """Store whole rows without reading the table. Rows that meet the SQL ``delete_if`` delete their key."""
-        action = F.expr(f"if({delete_if}, '{merge.DELETED}', '{merge.WRITTEN}')")
-        return self._write_changes(name, self._as_changes(name, rows, action))
+        table, action = TABLES[name], f"if({delete_if}, '{merge.DELETED}', '{merge.WRITTEN}')"
+        return self._write_changes(table, self._files(name), self._as_changes(table, rows, action))
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Remove the rows with these keys."""
-        self._write_changes(name, self._as_changes(name, keys, merge.DELETED))
+        self.put(name, keys, delete_if="true")
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. For a job that touches most rows, this needs no join at all."""
-        self._write(name, merge.conform(rows, TABLES[name], self.now()), "snapshot", self._files(name))
+        table, files = TABLES[name], self._files(name)
+        self._write(table, files, merge.conform(rows, table, self.now()), _SNAPSHOT, files.buckets)
 
     def compact(self, name: str) -> None:
-        """Fold the table's changes into a new snapshot, which is then read by a plain scan."""
-        if self._files(name).change_sets:
-            self.replace(name, self.read(name))
+        """Fold the table's changes into a new snapshot.
 
-    def _as_changes(self, name: str, rows: DataFrame, action: str | Column) -> DataFrame:
-        return merge.conform(rows, TABLES[name], self.now()).withColumn("change_action", F.lit(action))
+        A large one is bucketed by its key. From then on no load or read shuffles it, however many rows change.
+        """
+        table, files = TABLES[name], self._files(name)
+        buckets = bucket_count(self._size(files.snapshot, *files.change_sets))
+        if files.change_sets or buckets != files.buckets:
+            self._write(table, files, self._read(table, files), _SNAPSHOT, buckets)
+
+    def _files(self, name: str) -> _Files:
+        export = f"{self.folder}/{name}.parquet"
+        files = _Files(export if matching_paths(self.spark, export) else None)
+        for root in dict.fromkeys((self.folder, self.output)):
+            for marker in matching_paths(self.spark, f"{root}/{name}/*/_SUCCESS"):
+                files = files.after(marker.removesuffix("/_SUCCESS"))
+        return files
+
+    def _size(self, *paths: str | None) -> int:
+        return sum(size_in_bytes(self.spark, path) for path in paths if path)
 
     def _read(self, table: Table, files: _Files) -> DataFrame:
         if files.snapshot is None:
             nulls = [f"cast(NULL AS {sql_type}) AS {column}" for column, sql_type in table.columns.items()]
             return self.spark.range(1).selectExpr(*nulls).limit(0)
-        rows = self.spark.read.schema(table.ddl).parquet(files.snapshot)
+        if files.buckets:
+            rows = read_bucketed(self.spark, files.snapshot, table, files.buckets)
+        else:
+            rows = self.spark.read.schema(table.ddl).parquet(files.snapshot)
         if not files.change_sets:
             return rows
-        return merge.apply_changes(rows, self._read_changes(table, files.change_sets), table.key)
+        return merge.apply_changes(rows, self._read_changes(table, files.change_sets), table)
 
     def _read_changes(self, table: Table, paths: Sequence[str]) -> DataFrame:
         """The last change of each key in the given change sets."""
         changes = self.spark.read.schema(f"{table.ddl}, {_CHANGE_COLUMNS}").parquet(*paths)
         return merge.latest_per_key(changes, table.key, "change_number") if len(paths) > 1 else changes
 
-    def _write_changes(self, name: str, changes: DataFrame) -> DataFrame:
-        files = self._files(name)
+    def _as_changes(self, table: Table, rows: DataFrame, action: str) -> DataFrame:
+        return merge.conform(rows, table, self.now()).selectExpr("*", f"{action} AS change_action")
+
+    def _write_changes(self, table: Table, files: _Files, changes: DataFrame) -> DataFrame:
         changes = changes.selectExpr("*", f"{files.number + 1}L AS change_number")
         if files.snapshot is None:
-            path = self._write(name, changes.where(f"change_action != '{merge.DELETED}'"), "snapshot", files)
+            path = self._write(table, files, changes.where(f"change_action != '{merge.DELETED}'"), _SNAPSHOT)
         else:
-            path = self._write(name, changes, "changes", files)
-            self._fold_changes(name, _Files(files.snapshot, (*files.change_sets, path), files.number + 1))
-        return self._read_changes(TABLES[name], [path])
-
-    def _write(self, name: str, rows: DataFrame, kind: str, files: _Files) -> str:
-        path = unique_path(f"{self.output}/{name}", f"{files.number + 1:010d}-{kind}")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        return path
-
-    def _fold_changes(self, name: str, files: _Files) -> None:
-        size = sum(size_in_bytes(self.spark, path) for path in files.change_sets)
-        if size > MAX_CHANGE_BYTES and size > MAX_CHANGE_SHARE * size_in_bytes(self.spark, files.snapshot):
-            self.compact(name)
+            path = self._write(table, files, changes, _CHANGES)
+            self._fold_changes(table, files.after(path))
+        return self._read_changes(table, [path])
+
+    def _fold_changes(self, table: Table, files: _Files) -> None:
+        size = self._size(*files.change_sets)
+        if size > MAX_CHANGE_BYTES and size > MAX_CHANGE_SHARE * self._size(files.snapshot):
+            self.compact(table.name)
         elif len(files.change_sets) >= MAX_CHANGE_SETS:
-            self._write(name, self._read_changes(TABLES[name], files.change_sets), "folded", files)
+            self._write(table, files, self._read_changes(table, files.change_sets), _FOLDED_CHANGES)
 
-    def _files(self, name: str) -> _Files:
-        export = f"{self.folder}/{name}.parquet"
-        files = _Files(export if matching_paths(self.spark, export) else None)
-        for root in dict.fromkeys((self.folder, self.output)):
-            for marker in matching_paths(self.spark, f"{root}/{name}/*/_SUCCESS"):
-                path = marker.removesuffix("/_SUCCESS")
-                number, kind, _ = path.rpartition("/")[2].split("-")
-                if kind == "snapshot":
-                    files = _Files(path, (), int(number))
-                else:
-                    earlier = () if kind == "folded" else files.change_sets
-                    files = _Files(files.snapshot, (*earlier, path), int(number))
-        return files
+    def _write(self, table: Table, files: _Files, rows: DataFrame, kind: str, buckets: int = 0) -> str:
+        path = unique_path(f"{self.output}/{table.name}", f"{files.number + 1:010d}-{kind}{buckets or ''}")
+        if buckets:
+            write_bucketed(rows, path, table, buckets, **_WRITE_OPTIONS)
+        else:
+            rows.write.options(**_WRITE_OPTIONS).parquet(path)
+        return path
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """The named tables of a folder, for a job that only reads. All of them must exist."""
-    return [Warehouse(spark, folder).require(name) for name in names]
+    warehouse = Warehouse(spark, folder)
+    return [warehouse.require(name) for name in names]

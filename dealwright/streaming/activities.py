@@ -12,7 +12,6 @@ from dealwright.metrics.patterns import aggregates, deal_activities, of_stored_d
 from dealwright.metrics.signals import LONG_PAUSE
 from dealwright.metrics.timing import contact_days
 from dealwright.operators.evaluation import cached
-from dealwright.operators.merge import with_keys
 from dealwright.schemas import TABLES
 from dealwright.sources.warehouse import Warehouse
 from dealwright.streaming.runner import StreamSettings, for_each_batch, keep_table_current
@@ -87,7 +86,7 @@ def refresh_alerts(warehouse: Warehouse, as_of: datetime, deal_ids: DataFrame |
     """Replace the alerts of the given deals, or of all, in one write."""
     days, stored = warehouse.read("deal_contact_days"), warehouse.read("silence_alerts")
     if deal_ids is not None:
-        days, stored = (with_keys(rows, deal_ids, ["deal_id"]) for rows in (days, stored))
+        days, stored = (rows.join(deal_ids, "deal_id", "left_semi") for rows in (days, stored))
     alerts = silences(days, warehouse.require("deals"), as_of)
     # Only alerts that are new, changed or withdrawn are written. Past silences, the great majority, are not.
     before = stored.toDF("deal_id", "silent_since", "was_resumed_at", "was_silent_days")

@@ -67,7 +67,7 @@ def model_scorer(load_model: ModelLoader) -> Scorer:
 def store_scores(warehouse: Warehouse, scorer: Scorer, only_unscored: bool = False) -> None:
     """Write ``sentiment`` and ``sentiment_error`` to the activities that have a text.
 
-    Scoring them all rewrites the table in one pass without a shuffle. ``only_unscored`` takes just the texts
+    Scoring them all rewrites the table in one pass without a join. ``only_unscored`` takes just the texts
     that are new, have changed or have failed, which suits a model that is paid per call.
     """
     activities = warehouse.require("activities")

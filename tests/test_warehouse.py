@@ -1,6 +1,8 @@
 """Upserts, deletes and atomic writes on Parquet tables."""
 
 import random
+import re
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,9 +10,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from dealwright import Warehouse
+from dealwright.operators.merge import merge_changes
+from dealwright.schemas import TABLES
+from dealwright.sources import buckets
 from dealwright.sources import warehouse as warehouse_module
 from dealwright.sources.files import scratch_path
-from tests.support import at, tuples
+from tests.support import at, plan_of, tuples
 
 NOW = at("2025-11-01")
 STORED_AT = at("2025-01-01")
@@ -80,11 +85,12 @@ def test_a_reader_keeps_its_version(spark, warehouse):
 
 def test_a_trial_run_leaves_the_folder_untouched(spark, warehouse):
     warehouse.put("managers", names(spark, (3, "in place")))
-    files = set(Path(warehouse.folder).rglob("*"))
+    folder = Path(warehouse.folder.removeprefix("file:"))
+    files = set(folder.rglob("*"))
     trial = Warehouse.for_query(spark, warehouse.folder)
     trial.put("managers", names(spark, (3, "trial")))
     assert tuples(trial.read("managers"), "id", "name") == [(1, "A"), (2, "C"), (3, "trial")]
-    assert set(Path(warehouse.folder).rglob("*")) == files
+    assert files and set(folder.rglob("*")) == files
 
 
 def test_any_series_of_writes_equals_a_dictionary(spark, warehouse, monkeypatch):
@@ -109,6 +115,28 @@ def test_large_changes_become_a_snapshot(spark, warehouse, monkeypatch):
     assert tuples(warehouse.read("managers"), "id", "updated_at") == [(1, None), (2, None), (3, NOW)]
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_large_snapshot_is_bucketed_and_never_shuffled(spark, warehouse, monkeypatch, tmp_path):
+    monkeypatch.setattr(buckets, "MIN_BUCKETED_BYTES", 1)
+    monkeypatch.setattr(buckets, "BYTES_PER_BUCKET", 500)
+    warehouse.compact("managers")
+    # The catalog has never heard of a copy, just as in another session.
+    copy = Warehouse(spark, shutil.copytree(warehouse.folder.removeprefix("file:"), tmp_path / "it's a copy"))
+    batch = spark.range(2, 5, numPartitions=2).selectExpr("id", "'new' AS name")
+    copy.upsert("managers", batch)
+    stored = copy.read("managers")
+    expected = [(1, "A", "B"), (2, "new", "D"), (3, "new", None), (4, "new", None)]
+    assert tuples(stored, "id", "name", "last_name") == expected
+
+    for rows in (stored, merge_changes(stored, batch, TABLES["managers"], NOW)):
+        above_scan = plan_of(rows).partition("Bucketed: true")[0]
+        assert re.findall("Exchange|Join", above_scan)[-1] == "Join"
+
+    copy.replace("managers", stored)
+    assert tuples(copy.read("managers"), "id", "name", "last_name") == expected
+    assert "Exchange" not in plan_of(copy.read("managers").groupBy("id").count())
+
+
 def test_missing_inputs_are_named(spark, warehouse, tmp_path):
     assert warehouse.read("deal_patterns").isEmpty()
     with pytest.raises(FileNotFoundError, match="deal_patterns"):
