@@ -23,6 +23,17 @@ def stop_words(phrase_rules: DataFrame) -> DataFrame:
     return phrase_rules.where("kind = 'stop_word'").selectExpr("lower(phrase) AS token")
 
 
+def without_stop_words(
+    rows: DataFrame, phrase_rules: DataFrame, spread_by: Sequence[str], max_inline_rules: int = MAX_INLINE_RULES
+) -> DataFrame:
+    """The rows whose ``token`` is no stop word: by a filter for a short list, by a salted join for a long one."""
+    words = stop_words(phrase_rules).dropna()
+    listed = [row.token for row in words.take(max_inline_rules + 1)]
+    if len(listed) <= max_inline_rules:
+        return rows.where(~F.col("token").isin(listed))
+    return skew_safe_join(rows, words.distinct(), ["token"], "left_anti", spread_by=spread_by)
+
+
 def with_matches(
     rows: DataFrame,
     key: Sequence[str],

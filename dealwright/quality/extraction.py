@@ -23,30 +23,10 @@ def audit_runs(pages: DataFrame) -> DataFrame:
 
     Of the pages for one offset, the last one that is not failed is kept, so a successful retry heals a gap.
     """
-    summaries = open_pages(pages_of(pages, *LIST_ENTITIES)).selectExpr(
-        "run_id",
-        "entity",
-        "page_start",
-        "fetched_at",
-        "page_id",
-        "failed",
-        "total",
-        "coalesce(array_size(elements), 0) AS size",
-        "error_text",
-    )
-    offsets = (
-        summaries.distinct()
-        .groupBy("run_id", "entity", "page_start")
-        .agg(
-            F.expr("count(*) AS pages"),
-            F.expr("count_if(failed) AS failed_pages"),
-            F.expr("max(struct(fetched_at, page_id, error_text)) FILTER (WHERE failed) AS failure"),
-            F.expr("max(struct(fetched_at, page_id, total, size)) FILTER (WHERE NOT failed) AS kept"),
-        )
-    )
     last_offset = "greatest(greatest(declared_total, 0) - 1, highest_start)"
     return (
-        offsets.groupBy("run_id", "entity")
+        _offsets(pages)
+        .groupBy("run_id", "entity")
         .agg(
             F.expr("sum(pages) AS pages"),
             F.expr("sum(failed_pages) AS failed_pages"),
@@ -115,6 +95,31 @@ def run_log(pages: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _offsets(pages: DataFrame) -> DataFrame:
+    """Per run, entity and offset: its pages, the last ``failure`` and the page that is ``kept``."""
+    summaries = open_pages(pages_of(pages, *LIST_ENTITIES)).selectExpr(
+        "run_id",
+        "entity",
+        "page_start",
+        "fetched_at",
+        "page_id",
+        "failed",
+        "total",
+        "coalesce(array_size(elements), 0) AS size",
+        "error_text",
+    )
+    return (
+        summaries.distinct()
+        .groupBy("run_id", "entity", "page_start")
+        .agg(
+            F.expr("count(*) AS pages"),
+            F.expr("count_if(failed) AS failed_pages"),
+            F.expr("max(struct(fetched_at, page_id, error_text)) FILTER (WHERE failed) AS failure"),
+            F.expr("max(struct(fetched_at, page_id, total, size)) FILTER (WHERE NOT failed) AS kept"),
+        )
+    )
+
+
 def _offsets_up_to(last: str) -> str:
     """How many page offsets lie between 0 and ``last``, inclusive."""
     return f"if({last} < 0, 0, {last} div {PAGE_SIZE} + 1)"

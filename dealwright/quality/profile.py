@@ -46,33 +46,6 @@ def source_profile(pages: DataFrame, years: Iterable[int] = PROFILE_YEARS) -> Da
 
     An entity is ``available`` if any of its pages is not failed; otherwise ``error_text`` says why not.
     """
-    type_names = " ".join(f"WHEN {code} THEN '{ACTIVITY_NAMES[code]}'" for code in _PROFILED_TYPES)
-    detail = f"""CASE entity
-        WHEN 'activities' THEN CASE {values.integer("fields.TYPE_ID")} {type_names} END
-        WHEN 'deals' THEN string(year(cast({values.wall_clock("fields.DATE_CREATE")} AS date)))
-    END"""
-    # Rows without an id carry the news about pages, so that one pass over the bodies serves all sections.
-    counts = (
-        page_entries(pages_of(pages, *LIST_ENTITIES), ["TYPE_ID", "DATE_CREATE"])
-        .selectExpr("*", f"{detail} AS detail")
-        .groupBy("entity", "id")
-        .agg(
-            F.expr("max_by(detail, fetch_order) AS detail"),
-            F.expr("bool_or(NOT failed) AS answered"),
-            F.expr("max(struct(fetch_order, error_text)) FILTER (WHERE failed) AS failure"),
-        )
-        .selectExpr(
-            "*",
-            "stack(2, 'entity', entity, if(entity = 'deals', 'deal_year', 'activity_type'), detail) "
-            "AS (section, item)",
-        )
-        .groupBy("section", "item")
-        .agg(
-            F.expr("count(id) AS records"),
-            F.expr("bool_or(answered) AS answered"),
-            F.expr("max(failure).error_text AS last_error"),
-        )
-    )
     items = [
         *[("entity", entity) for entity in LIST_ENTITIES],
         *[("activity_type", ACTIVITY_NAMES[code]) for code in _PROFILED_TYPES],
@@ -81,7 +54,7 @@ def source_profile(pages: DataFrame, years: Iterable[int] = PROFILE_YEARS) -> Da
     bar = f"int(least(records div {_DEALS_PER_BAR_UNIT}, {_LONGEST_BAR}))"
     return (
         pages.sparkSession.sql(f"VALUES {', '.join(map(str, items))} AS items(section, item)")
-        .join(counts, ["section", "item"], "left")
+        .join(_item_counts(pages), ["section", "item"], "left")
         .fillna(0, ["records"])
         .selectExpr(
             "section",
@@ -133,6 +106,37 @@ def parse_report(pages: DataFrame) -> DataFrame:
     )
 
 
+def _item_counts(pages: DataFrame) -> DataFrame:
+    """The ids of each section and item that occurs, and how its entity's pages fared."""
+    type_names = " ".join(f"WHEN {code} THEN '{ACTIVITY_NAMES[code]}'" for code in _PROFILED_TYPES)
+    detail = f"""CASE entity
+        WHEN 'activities' THEN CASE {values.integer("fields.TYPE_ID")} {type_names} END
+        WHEN 'deals' THEN string(year(cast({values.wall_clock("fields.DATE_CREATE")} AS date)))
+    END"""
+    # Rows without an id carry the news about pages, so that one pass over the bodies serves all sections.
+    return (
+        page_entries(pages_of(pages, *LIST_ENTITIES), ["TYPE_ID", "DATE_CREATE"])
+        .selectExpr("*", f"{detail} AS detail")
+        .groupBy("entity", "id")
+        .agg(
+            F.expr("max_by(detail, fetch_order) AS detail"),
+            F.expr("bool_or(NOT failed) AS answered"),
+            F.expr("max(struct(fetch_order, error_text)) FILTER (WHERE failed) AS failure"),
+        )
+        .selectExpr(
+            "*",
+            "stack(2, 'entity', entity, if(entity = 'deals', 'deal_year', 'activity_type'), detail) "
+            "AS (section, item)",
+        )
+        .groupBy("section", "item")
+        .agg(
+            F.expr("count(id) AS records"),
+            F.expr("bool_or(answered) AS answered"),
+            F.expr("max(failure).error_text AS last_error"),
+        )
+    )
+
+
 def _typed_fields(entity: str) -> dict[str, list[str]]:
     """The names of the fields that feed a numeric or time column, by that column's SQL type."""
     fields = defaultdict(list)

@@ -50,24 +50,26 @@ def categories(pages: DataFrame) -> DataFrame:
 def deal_stages(pages: DataFrame, known_categories: DataFrame) -> DataFrame:
     """The latest version of each stage of a known funnel, which the page's request filter names."""
     filters = known_categories.selectExpr("id AS category_id", "'DEAL_STAGE_' || id AS entity_filter")
-    return _latest(_statuses(pages).join(filters, "entity_filter"), *_STATUS_COLUMNS, "category_id", "id AS status_id")
+    stages = _statuses(pages).join(filters, "entity_filter")
+    return _latest(stages, *_status_columns(), "category_id", "id AS status_id")
 
 
 def lead_statuses(pages: DataFrame) -> DataFrame:
     """The latest version of each lead status."""
-    return _latest(_statuses(pages.where("entity_filter = 'STATUS'")), *_STATUS_COLUMNS)
+    return _latest(_statuses(pages.where("entity_filter = 'STATUS'")), *_status_columns())
 
 
 def _sort_order(value: str) -> str:
     return f"coalesce(nullif({values.integer(value, 'int')}, 0), {DEFAULT_SORT})"
 
 
-_STATUS_COLUMNS = (
-    f"coalesce({values.text('fields.NAME')}, id) AS name",
-    f"{_sort_order('fields.SORT')} AS sort_order",
-    "fields.COLOR AS color",
-    "fields.SEMANTICS AS semantics",
-)
+def _status_columns() -> list[str]:
+    return [
+        f"coalesce({values.text('fields.NAME')}, id) AS name",
+        f"{_sort_order('fields.SORT')} AS sort_order",
+        "fields.COLOR AS color",
+        "fields.SEMANTICS AS semantics",
+    ]
 
 
 def _statuses(pages: DataFrame) -> DataFrame:

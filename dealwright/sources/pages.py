@@ -44,41 +44,29 @@ def open_pages(pages: DataFrame) -> DataFrame:
     ``elements`` lists an array result, with objects as JSON text and anything else as null; ``result_object``
     is the JSON text of an object result; and ``total`` is the declared number of records.
     """
-    # A string that holds JSON text reads just like an object. The rare body with such a string is parsed a
-    # second time with a space put in front of the brace, which tells the two apart.
-    marked = r"""CASE WHEN contains(body, '"{') OR contains(body, r'\u007')
-        THEN regexp_replace(body, r'"(?=\{|\\u007[bB])', '" ') END"""
-    objects = """zip_with(listed.result, coalesce(marked_list, listed.result),
+
+    def member(name: str) -> str:
+        return f"coalesce(as_list.{name}, as_other.{name})"
+
+    only_objects = """zip_with(as_list.result, coalesce(twin_list, as_list.result),
         (element, twin) -> if(startswith(twin, '{'), element, NULL))"""
+    is_object = "startswith(coalesce(twin_other, as_other.result), '{')"
     return (
-        pages.selectExpr(
-            "*",
-            f"CASE WHEN NOT {_IS_LOOKUP} THEN {_envelope('body', 'array<string>')} END AS listed",
-            f"{marked} AS marked",
-        )
-        # The usual page is done by now. Only one whose result is no array, or that is broken, is left.
-        .selectExpr(
-            "*",
-            f"CASE WHEN listed IS NULL THEN {_envelope('body', 'string')} END AS single",
-            f"{_envelope('marked', 'array<string>')}.result AS marked_list",
-            f"{_envelope('marked', 'string')}.result AS marked_single",
-        )
+        _with_envelopes(pages)
         .selectExpr(
             "*",
-            "(listed IS NULL AND single IS NULL) OR coalesce(listed.error, single.error) IS NOT NULL AS failed",
-            "coalesce(listed.total, single.total) AS total",
-            "nullif(try_cast(coalesce(listed.error, single.error) AS string), '') AS error",
-            "nullif(coalesce(listed.error_description, single.error_description), '') AS description",
+            f"(as_list IS NULL AND as_other IS NULL) OR {member('error')} IS NOT NULL AS failed",
+            f"nullif(try_cast({member('error')} AS string), '') AS error",
+            f"{member('total')} AS total",
         )
         .selectExpr(
             *pages.columns,
             "failed",
             "error",
-            "if(failed, coalesce(description, error, 'unreadable'), NULL) AS error_text",
+            f"if(failed, coalesce(nullif({member('error_description')}, ''), error, 'unreadable'), NULL) AS error_text",
             f"{values.integer('total')} AS total",
-            f"if(failed, NULL, {objects}) AS elements",
-            "if(NOT failed AND startswith(coalesce(marked_single, single.result), '{'), single.result, NULL) "
-            "AS result_object",
+            f"if(failed, NULL, {only_objects}) AS elements",
+            f"if(NOT failed AND {is_object}, as_other.result, NULL) AS result_object",
         )
     )
 
@@ -112,9 +100,9 @@ def page_entries(pages: DataFrame, fields: Iterable[str] = (), variants: Iterabl
     )
 
 
-def keyed_records(pages: DataFrame, fields: Iterable[str] = (), variants: Iterable[str] = ()) -> DataFrame:
+def keyed_records(pages: DataFrame) -> DataFrame:
     """The :func:`page_entries` that are records with an id."""
-    return page_entries(pages, fields, variants).where("id IS NOT NULL")
+    return page_entries(pages).where("id IS NOT NULL")
 
 
 def with_fields(rows: DataFrame, fields: Iterable[str], variants: Iterable[str] = ()) -> DataFrame:
@@ -130,6 +118,23 @@ def _struct_type(fields: Iterable[str], variants: Iterable[str]) -> str:
     return f"struct<{','.join(f'`{name}`:{sql_type}' for name, sql_type in types.items())}>"
 
 
+def _with_envelopes(pages: DataFrame) -> DataFrame:
+    """Add the parsed body: ``as_list`` if its result is an array or absent, else ``as_other``.
+
+    The usual page is parsed once. But Spark reads a string that holds JSON text just like an object, so the rare
+    body with such a string also gets a *twin*, in which a space before the brace tells the two apart.
+    """
+    twin = r"""CASE WHEN contains(body, '"{') OR contains(body, r'\u007')
+        THEN regexp_replace(body, r'"(?=\{|\\u007[bB])', '" ') END AS twin"""
+    as_list = f"CASE WHEN NOT {_IS_LOOKUP} THEN {_envelope('body', 'array<string>')} END AS as_list"
+    return pages.selectExpr("*", as_list, twin).selectExpr(
+        "*",
+        f"CASE WHEN as_list IS NULL THEN {_envelope('body', 'string')} END AS as_other",
+        f"{_envelope('twin', 'array<string>')}.result AS twin_list",
+        f"{_envelope('twin', 'string')}.result AS twin_other",
+    )
+
+
 def _envelope(body: str, result_type: str) -> str:
     return values.json_object(
         body, f"struct<result:{result_type},total:string,error:variant,error_description:string>"

@@ -14,6 +14,7 @@ from dealwright.metrics.timing import contact_days
 from dealwright.operators.evaluation import cached
 from dealwright.schemas import TABLES
 from dealwright.sources.warehouse import Warehouse
+from dealwright.streaming.deduplication import first_sightings
 from dealwright.streaming.runner import StreamSettings, for_each_batch, keep_table_current
 
 _COUNTERS = ("calls_count", "emails_count", "meetings_count")
@@ -48,10 +49,10 @@ def track_weekly_report(activities: DataFrame, warehouse: Warehouse, settings: S
     """
     dated = activities.where("created IS NOT NULL").withColumn("week_start", week_start("created"))
     key = TABLES["weekly_manager_report"].key
-    first_sightings = deal_activities(dated).select(*key, "deal_id").dropDuplicates()
+    new_deals = first_sightings(deal_activities(dated).select(*key, "deal_id"), [*key, "deal_id"])
     totals = (
         dated.select(*key, "type_id", "call_duration")
-        .unionByName(first_sightings, allowMissingColumns=True)
+        .unionByName(new_deals, allowMissingColumns=True)
         .groupBy(*key)
         .agg(
             F.expr("count_if(deal_id IS NULL) AS total_activities"),

@@ -12,6 +12,7 @@ from dealwright.schemas import LOADED_ENTITIES, PARENT_TABLES
 from dealwright.session import map_concurrently
 from dealwright.sources.pages import RECORD_TEXTS, keyed_records, open_pages, pages_of
 from dealwright.sources.warehouse import Warehouse
+from dealwright.streaming.deduplication import first_sightings
 from dealwright.streaming.runner import StreamSettings, for_each_batch, keep_table_current
 
 _CHANGE_FEED_SCHEMA = """entity string, id bigint, modified_utc timestamp_ntz, page_id bigint,
@@ -45,7 +46,7 @@ def append_new_versions(pages: DataFrame, warehouse: Warehouse, settings: Stream
     versions = (
         keyed_records(pages_of(pages, *LOADED_ENTITIES))
         .select("entity", "id", "modified_utc", "page_id", "fetched_at", "raw_data")
-        .dropDuplicates(["entity", "id", "modified_utc"])
+        .transform(first_sightings, ["entity", "id", "modified_utc"])
     )
     return settings.writer(versions).format("parquet").start(_change_feed_path(warehouse))
 
@@ -61,7 +62,7 @@ def monitor_loads(pages: DataFrame, warehouse: Warehouse, settings: StreamSettin
     totals = (
         open_pages(pages)
         .selectExpr("page_id", "entity", "fetched_at", "failed", records)
-        .dropDuplicates(["page_id"])
+        .transform(first_sightings, ["page_id"])
         .groupBy("entity", hour_start("fetched_at").alias("hour_start"))
         .agg(
             F.expr("count(*) AS pages"),

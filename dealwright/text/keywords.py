@@ -9,20 +9,17 @@ from pyspark.sql import functions as F
 from dealwright.functions.outcomes import IS_CLOSED
 from dealwright.functions.tokens import has_letter, words
 from dealwright.metrics.patterns import deal_activities
-from dealwright.operators.phrases import stop_words
+from dealwright.operators.evaluation import with_computed
+from dealwright.operators.phrases import without_stop_words
 from dealwright.operators.skew import apply_per_key, skew_safe_join, spread_small_input
 
 KEYWORDS_PER_DEAL = 10
 
 
-def content_tokens(rows: DataFrame, keep: Sequence[str], texts: Sequence[str], phrase_rules: DataFrame) -> DataFrame:
-    """One row ``(*keep, token)`` per occurrence of a token that has a letter and is no stop word."""
-    return (
-        rows.select(*keep, F.explode(words(*texts)).alias("word"))
-        .where(has_letter("word"))
-        .selectExpr(*keep, "lower(word) AS token")
-        .join(stop_words(phrase_rules), "token", "left_anti")
-    )
+def content_tokens(activities: DataFrame, texts: Sequence[str], phrase_rules: DataFrame) -> DataFrame:
+    """The rows once for each ``token`` of their texts that has a letter and is no stop word, with its ``position``."""
+    found = activities.select("*", F.posexplode(words(*texts)).alias("position", "word")).where(has_letter("word"))
+    return without_stop_words(with_computed(found, "token", F.lower("word")).drop("word"), phrase_rules, ["id"])
 
 
 def ranked_keywords(activities: DataFrame, phrase_rules: DataFrame, size: int = KEYWORDS_PER_DEAL) -> DataFrame:
@@ -35,7 +32,7 @@ def ranked_keywords(activities: DataFrame, phrase_rules: DataFrame, size: int =
     def rank(texts: DataFrame) -> DataFrame:
         order = "PARTITION BY deal_id ORDER BY occurrences DESC, keyword"
         return (
-            content_tokens(texts, ["deal_id"], ["subject", "description", "call_transcript"], phrase_rules)
+            content_tokens(texts, ["subject", "description", "call_transcript"], phrase_rules)
             .groupBy("deal_id", "token")
             .count()
             .toDF("deal_id", "keyword", "occurrences")
@@ -66,7 +63,7 @@ def frequent_terms(
     cut = 0.9 * min_share
     sketch = f"approx_top_k(token, {math.ceil(1 / (0.8 * min_share))}, {math.ceil(40 / min_share)}) AS terms"
     return (
-        content_tokens(texts, ["outcome"], ["description", "call_transcript"], phrase_rules)
+        content_tokens(texts, ["description", "call_transcript"], phrase_rules)
         .groupBy("outcome")
         .agg(F.expr(sketch), F.expr("count(*) AS total_tokens"))
         .selectExpr("outcome", "inline(terms) AS (term, occurrences_estimate)", "total_tokens")

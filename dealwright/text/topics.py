@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from dealwright.codes import ACTIVITY_NAMES
 from dealwright.functions.outcomes import IS_CLOSED, IS_LOST, IS_OPEN, outcome_counts
-from dealwright.functions.tokens import has_letter, tokens
+from dealwright.functions.tokens import has_letter
 from dealwright.metrics.patterns import deal_activities
 from dealwright.operators.components import connected_components
-from dealwright.operators.phrases import rules_of_kind, stop_words, with_matches
+from dealwright.operators.phrases import rules_of_kind, with_matches
 from dealwright.operators.skew import skew_safe_join, spread_small_input
 from dealwright.sources.files import materialize
+from dealwright.text.keywords import content_tokens
 from dealwright.text.tagging import TAG_COLUMNS
 
 # Sentence ends, HTML tags and BBCode tags.
@@ -44,12 +45,7 @@ def discover_topics(
     """
     min_deals = max(_MIN_DEALS, min_share * deals.where(IS_CLOSED).count())
     sentences = materialize(_unknown_sentences(deals, activities, phrase_rules))
-    uses = (
-        sentences.select("*", F.posexplode(tokens("sentence")).alias("position", "token"))
-        .where(has_letter("token"))
-        .join(stop_words(phrase_rules), "token", "left_anti")
-        .withColumn("usual_loss", _usual_loss(sentences))
-    )
+    uses = content_tokens(sentences, ["sentence"], phrase_rules).withColumn("usual_loss", _usual_loss(sentences))
     stands_out = f"won_deals + lost_deals >= {min_deals} AND z_score >= {min_z} AND loss_lift >= {_MIN_LIFT}"
     telling = materialize(_deal_outcomes(uses, "token").where(stands_out).select("token", "mentions", "loss_lift"))
     telling_uses = materialize(skew_safe_join(uses, telling, ["token"], "inner", spread_by=["id"]))
