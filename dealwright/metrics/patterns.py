@@ -17,7 +17,7 @@ from dealwright.sources.warehouse import Warehouse
 _OF_CALLS = f"FILTER (WHERE type_id = {CALL})"
 
 # Each metric as an aggregate over a deal's activities. A touch is a calendar day with any activity.
-_AGGREGATES = {
+ACTIVITY_METRICS = {
     "total_activities": "count(*)",
     "calls_count": f"count_if(type_id = {CALL})",
     "calls_incoming": f"count_if(type_id = {CALL} AND direction = {INCOMING})",
@@ -35,12 +35,12 @@ _AGGREGATES = {
     "last_activity_date": "max(created)",
 }
 
-STORED_METRICS = (*_AGGREGATES, "deal_duration_seconds", "days_to_close")
+STORED_METRICS = (*ACTIVITY_METRICS, "deal_duration_seconds", "days_to_close")
 
 
 def aggregates(*names: str) -> list[Column]:
     """The named metrics as aggregate columns, for any grouping of activities."""
-    return [F.expr(f"{_AGGREGATES[name]} AS {name}") for name in names]
+    return [F.expr(f"{ACTIVITY_METRICS[name]} AS {name}") for name in names]
 
 
 def deal_activities(activities: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def activities_of(activities: DataFrame, deal_ids: DataFrame) -> DataFrame:
 def activity_metrics(activities: DataFrame) -> DataFrame:
     """All counters and call statistics, for each ``deal_id`` that has activities."""
     unrounded = F.expr(f"avg(call_duration) {_OF_CALLS} AS mean_call_seconds")
-    return deal_activities(activities).groupBy("deal_id").agg(*aggregates(*_AGGREGATES), unrounded)
+    return deal_activities(activities).groupBy("deal_id").agg(*aggregates(*ACTIVITY_METRICS), unrounded)
 
 
 def with_durations(deals: DataFrame) -> DataFrame:

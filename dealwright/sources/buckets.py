@@ -23,10 +23,10 @@ def bucket_count(size: int) -> int:
     return min(2 ** (math.ceil(size / BYTES_PER_BUCKET) - 1).bit_length(), MAX_BUCKETS)
 
 
-def write_bucketed(rows: DataFrame, path: str, table: Table, buckets: int, **options: str) -> None:
+def write_bucketed(rows: DataFrame, path: str, table: Table, buckets: int) -> None:
     """Write one sorted file per bucket to a new folder."""
     writer = rows.repartition(buckets, *table.key).write.bucketBy(buckets, *table.key).sortBy(*table.key)
-    writer.saveAsTable(_catalog_name(path, table), format="parquet", path=path, **options)
+    writer.saveAsTable(_catalog_name(path, table), format="parquet", path=path)
 
 
 def read_bucketed(spark: SparkSession, path: str, table: Table, buckets: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Shared folders for intermediate results, and listing on any Hadoop file system."""
+"""Shared folders for intermediate results, and paths on any Hadoop file system."""
 
 import tempfile
 from uuid import uuid4
@@ -58,6 +58,12 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def create_empty_file(spark: SparkSession, location: str) -> None:
+    """Create a marker file, which must not exist yet."""
+    path, file_system = _resolve(spark, location)
+    file_system.create(path, False).close()
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

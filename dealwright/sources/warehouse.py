@@ -1,9 +1,9 @@
 """Keyed tables on plain Parquet, which has no MERGE of its own.
 
 A table starts as an export, ``<folder>/<table>.parquet``, or as nothing. Each write adds one numbered folder
-under ``<folder>/<table>/``: either the changed rows only, or a new snapshot. A folder counts once Spark has put
-its ``_SUCCESS`` marker there, so readers never see half a write, and a small load never rewrites a large table.
-Nothing is overwritten or removed. Each table may have one writer at a time.
+under ``<folder>/<table>/``: either the changed rows only, or a new snapshot. A folder counts once it has its
+``_COMMITTED`` marker, so readers never see half a write, and a small load never rewrites a large table. Nothing
+is overwritten or removed. Each table may have one writer at a time.
 """
 
 import logging
@@ -17,7 +17,14 @@ from dealwright.codes import DEFAULT_AS_OF
 from dealwright.operators import merge
 from dealwright.schemas import TABLES, Table
 from dealwright.sources.buckets import bucket_count, read_bucketed, write_bucketed
-from dealwright.sources.files import matching_paths, qualified, scratch_path, size_in_bytes, unique_path
+from dealwright.sources.files import (
+    create_empty_file,
+    matching_paths,
+    qualified,
+    scratch_path,
+    size_in_bytes,
+    unique_path,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -33,7 +40,11 @@ _CHANGES = "changes"
 _FOLDED_CHANGES = "folded"
 
 _CHANGE_COLUMNS = "change_action string, change_number bigint"
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_MARKER = "_COMMITTED"
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote the table while this write was under way. Nothing of this write is visible."""
 
 
 @dataclass(frozen=True)
@@ -153,8 +164,8 @@ class Warehouse:
         export = f"{self.folder}/{name}.parquet"
         files = _Files(export if matching_paths(self.spark, export) else None)
         for root in dict.fromkeys((self.folder, self.output)):
-            for marker in matching_paths(self.spark, f"{root}/{name}/*/_SUCCESS"):
-                files = files.after(marker.removesuffix("/_SUCCESS"))
+            for marker in matching_paths(self.spark, f"{root}/{name}/*/{_MARKER}"):
+                files = files.after(marker.removesuffix(f"/{_MARKER}"))
         return files
 
     def _size(self, *paths: str | None) -> int:
@@ -199,11 +210,18 @@ class Warehouse:
     def _write(self, table: Table, files: _Files, rows: DataFrame, kind: str, buckets: int = 0) -> str:
         path = unique_path(f"{self.output}/{table.name}", f"{files.number + 1:010d}-{kind}{buckets or ''}")
         if buckets:
-            write_bucketed(rows, path, table, buckets, **_WRITE_OPTIONS)
+            write_bucketed(rows, path, table, buckets)
         else:
-            rows.write.options(**_WRITE_OPTIONS).parquet(path)
+            rows.write.parquet(path)
+        self._commit(table, files, path)
         return path
 
+    def _commit(self, table: Table, files: _Files, path: str) -> None:
+        """Make a written folder count. The check catches overlapping jobs, but it is no lock."""
+        if self._files(table.name).number != files.number:
+            raise ConcurrentWriteError(f"{table.name} was written by another job meanwhile; run this one again")
+        create_empty_file(self.spark, f"{path}/{_MARKER}")
+
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """The named tables of a folder, for a job that only reads. All of them must exist."""

@@ -1,4 +1,4 @@
-"""Streaming jobs on new activities. The stream must deliver each activity once."""
+"""Streaming jobs on activities. The stream must deliver each activity once, the history included."""
 
 from datetime import datetime
 
@@ -8,7 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dealwright.functions.outcomes import IS_OPEN
 from dealwright.functions.times import time_literal, week_start, whole_days_between
-from dealwright.metrics.patterns import aggregates, deal_activities, of_stored_deals
+from dealwright.metrics.patterns import (
+    ACTIVITY_METRICS,
+    STORED_METRICS,
+    aggregates,
+    deal_activities,
+    of_stored_deals,
+    store_patterns,
+    with_durations,
+)
 from dealwright.metrics.signals import LONG_PAUSE
 from dealwright.metrics.timing import contact_days
 from dealwright.operators.evaluation import cached
@@ -17,11 +25,9 @@ from dealwright.sources.warehouse import Warehouse
 from dealwright.streaming.deduplication import first_sightings
 from dealwright.streaming.runner import StreamSettings, for_each_batch, keep_table_current
 
-_COUNTERS = ("calls_count", "emails_count", "meetings_count")
-
 
 def track_deal_patterns(activities: DataFrame, warehouse: Warehouse, settings: StreamSettings) -> StreamingQuery:
-    """Keep the counters in ``deal_patterns`` current; each batch upserts only the deals that it touched.
+    """Keep the metrics in ``deal_patterns`` current; each batch upserts only the deals that it touched.
 
     A deal's state is its counters and the set of its days of contact, which the calendar bounds.
     """
@@ -29,14 +35,15 @@ def track_deal_patterns(activities: DataFrame, warehouse: Warehouse, settings: S
         deal_activities(activities)
         .groupBy("deal_id")
         .agg(
-            *aggregates("total_activities", *_COUNTERS, "tasks_count", "total_call_duration", "last_activity_date"),
+            *aggregates(*[name for name in ACTIVITY_METRICS if name != "touches_count"]),
             F.expr("size(collect_set(cast(created AS date))) AS touches_count"),
         )
     )
 
     def store(changed: DataFrame) -> None:
+        deals = with_durations(warehouse.require("deals")).withColumnRenamed("id", "deal_id")
         with cached(changed):
-            warehouse.upsert("deal_patterns", of_stored_deals(changed, warehouse.require("deals")))
+            store_patterns(warehouse, changed.join(deals, "deal_id").selectExpr("deal_id", *STORED_METRICS))
 
     return for_each_batch(totals, store, settings)
 
@@ -56,7 +63,7 @@ def track_weekly_report(activities: DataFrame, warehouse: Warehouse, settings: S
         .groupBy(*key)
         .agg(
             F.expr("count_if(deal_id IS NULL) AS total_activities"),
-            *aggregates(*_COUNTERS, "total_call_duration"),
+            *aggregates("calls_count", "emails_count", "meetings_count", "total_call_duration"),
             F.expr("count(deal_id) AS deals_touched"),
         )
         .selectExpr("* EXCEPT (total_call_duration)", "coalesce(total_call_duration, 0) AS call_seconds")

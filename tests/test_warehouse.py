@@ -75,6 +75,18 @@ def test_a_failed_write_is_never_seen(spark, warehouse):
     assert tuples(warehouse.read("managers"), "id") == [(1,), (2,), (5,)]
 
 
+def test_a_write_that_another_job_overtook_is_refused(spark, warehouse, monkeypatch):
+    def overtaken():
+        Warehouse(spark, warehouse.folder).put("managers", names(spark, (3, "the other job")))
+        return NOW
+
+    # The time is asked for after the table's files were listed and before the rows are written.
+    monkeypatch.setattr(warehouse, "now", overtaken)
+    with pytest.raises(warehouse_module.ConcurrentWriteError):
+        warehouse.replace("managers", warehouse.read("managers"))
+    assert tuples(warehouse.read("managers"), "id") == [(1,), (2,), (3,)]
+
+
 def test_a_reader_keeps_its_version(spark, warehouse):
     before = warehouse.read("managers")
     warehouse.delete("managers", spark.sql("SELECT 1 AS id"))
