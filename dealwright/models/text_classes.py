@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -34,27 +35,30 @@ _MAX_ITERATIONS = 30
 def learned_sentiment(activities: DataFrame, labels: DataFrame, train_before: datetime) -> DataFrame:
     """Score every activity text: ``sentiment`` is the expected label, from -1 to 1."""
     texts = activity_texts(spread_small_input(activities, "id"))
+    add_cohorts = partial(with_cohorts, labels=labels, column="sentiment", train_before=train_before)
     weighted = "zip_with(classes, chances, (class, chance) -> signum(class) * chance)"
-    return classify(with_cohorts(texts, labels, "sentiment", train_before)).selectExpr(
-        "activity_id",
-        "cohort",
-        "label",
+    scored = classify(texts, add_cohorts(texts)).selectExpr(
+        "id",
+        "created",
         f"least(greatest(aggregate({weighted}, 0D, (sum, part) -> sum + part), -1), 1) AS sentiment",
         "coalesce(int(signum(predicted)), 0) AS predicted_label",
     )
+    return add_cohorts(scored).select("activity_id", "cohort", "label", "sentiment", "predicted_label")
 
 
 def learned_email_classes(activities: DataFrame, labels: DataFrame, train_before: datetime) -> DataFrame:
     """Classify every e-mail by its subject and description."""
     emails = spread_small_input(activities.where(f"type_id = {EMAIL}"), "id")
     texts = emails.selectExpr("*", "concat_ws(' ', subject, description) AS text")
-    return classify(with_cohorts(texts, labels, "email_class", train_before)).selectExpr(
-        "activity_id", "cohort", "label", "predicted AS predicted_class", "array_max(chances) AS confidence"
+    add_cohorts = partial(with_cohorts, labels=labels, column="email_class", train_before=train_before)
+    scored = classify(texts, add_cohorts(texts)).selectExpr(
+        "id", "created", "predicted AS predicted_class", "array_max(chances) AS confidence"
     )
+    return add_cohorts(scored).select("activity_id", "cohort", "label", "predicted_class", "confidence")
 
 
-def with_cohorts(texts: DataFrame, labels: DataFrame, column: str, train_before: datetime) -> DataFrame:
-    """Activity texts with the ``label`` on which all their labels agree, and a ``cohort``: train, test or other."""
+def with_cohorts(activities: DataFrame, labels: DataFrame, column: str, train_before: datetime) -> DataFrame:
+    """Add the ``label`` on which all of an activity's labels agree, and its ``cohort``: train, test or other."""
     agreed = (
         labels.where(f"{column} IS NOT NULL")
         .groupBy("activity_id")
@@ -65,23 +69,23 @@ def with_cohorts(texts: DataFrame, labels: DataFrame, column: str, train_before:
         WHEN label IS NOT NULL AND created IS NOT NULL THEN 'test'
         ELSE 'other'
     END AS cohort"""
-    labelled = texts.selectExpr("id AS activity_id", "created", "text").join(agreed, "activity_id", "left")
-    return labelled.selectExpr("*", cohort)
+    return activities.withColumnRenamed("id", "activity_id").join(agreed, "activity_id", "left").selectExpr("*", cohort)
 
 
-def classify(rows: DataFrame) -> DataFrame:
-    """Learn ``label`` from ``text`` in the cohort ``train``, and apply the model to all rows.
+def classify(rows: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Learn ``label`` from ``text`` in the cohort ``train`` of ``labelled``, and apply the model to ``rows``.
 
     Adds the training ``classes``, each one's probability in ``chances``, and the likeliest as ``predicted``,
     which is null if there is nothing to learn from. The model is a logistic regression on the words that
     depend on the label; leaving out the rest keeps it from learning names and wrong labels by heart.
     """
-    rows = rows.withColumn("words", words(fold_yo(F.lower("text"))))
-    training = materialize(rows.where("cohort = 'train'").select("label", "words"))
+    text_words = words(fold_yo(F.lower("text"))).alias("words")
+    rows = rows.select("*", text_words)
+    training = materialize(labelled.where("label IS NOT NULL AND cohort = 'train'").select("label", text_words))
     sizes = dict(training.groupBy("label").count().orderBy("label").take(MAX_CLASSES + 1))
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"the labels have over {MAX_CLASSES} different values, so they are no classes")
-    classes = F.lit(list(sizes)).cast(f"array<{dict(rows.dtypes)['label']}>")
+    classes = F.lit(list(sizes)).cast(f"array<{dict(training.dtypes)['label']}>")
     shares = [size / sum(sizes.values()) for size in sizes.values()]
     training = training.withColumn("class", F.array_position(classes, F.col("label")).cast("int") - 1)
 

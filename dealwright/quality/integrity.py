@@ -1,11 +1,12 @@
-"""Key rules. A database would refuse rows that break them; on files they have to be looked for."""
+"""Rules for keys and values. A database could refuse rows that break them; on files they have to be looked for."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealwright.codes import OWNER_COMPANY, OWNER_CONTACT, OWNER_DEAL
+from dealwright.codes import LOST, OPEN, OWNER_COMPANY, OWNER_CONTACT, OWNER_DEAL, WON
+from dealwright.functions.outcomes import IS_CLOSED, IS_OPEN
 from dealwright.operators.merge import union_all
 from dealwright.operators.skew import skew_safe_join
 from dealwright.plans.stubs import parent_links
@@ -18,6 +19,17 @@ from dealwright.sources.pages import pages_of
 _OWNER_TABLES = {OWNER_DEAL: "deals", OWNER_CONTACT: "contacts", OWNER_COMPANY: "companies"}
 _PARENT = ["parent_table", "parent_id"]
 
+# Ways in which a deal can contradict itself or the stage dictionary, whose columns begin with listed_.
+_CONTRADICTIONS = {
+    "unknown_stage": "stage_id IS NOT NULL AND listed_meaning IS NULL",
+    "stage_of_other_funnel": "category_id != listed_category",
+    "no_valid_outcome": f"({IS_OPEN} OR {IS_CLOSED}) IS NOT TRUE",
+    "outcome_differs_from_stage": f"({IS_OPEN} OR {IS_CLOSED}) AND stage_semantic_id != listed_meaning",
+    "closed_flag_differs": f"({IS_OPEN} AND closed) OR ({IS_CLOSED} AND NOT closed)",
+    "no_close_date": f"{IS_CLOSED} AND closedate IS NULL",
+    "closed_before_created": "closedate < date_create",
+}
+
 
 class BrokenKeyError(ValueError):
     """A table has rows without an id, or with the same id."""
@@ -53,6 +65,21 @@ def dangling_links(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def contradictory_deals(deals: DataFrame, stages: DataFrame) -> DataFrame:
+    """One row per deal and ``problem``. Such deals drop out of funnels and win rates, or distort durations."""
+    listed = stages.selectExpr(
+        "id AS stage_id",
+        "category_id AS listed_category",
+        f"if(semantics IN ('{WON}', '{LOST}'), semantics, '{OPEN}') AS listed_meaning",
+    )
+    problems = ", ".join(f"if({test}, '{name}', NULL)" for name, test in _CONTRADICTIONS.items())
+    return (
+        skew_safe_join(deals, listed, ["stage_id"], "left", spread_by=["id"])
+        .selectExpr("id", "assigned_by_id", f"stack({len(_CONTRADICTIONS)}, {problems}) AS problem")
+        .where("problem IS NOT NULL")
+    )
+
+
 def rejected_records(pages: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Landed records that break a key rule as they stand, one row per offending field, with ``raw_data``.
 

@@ -11,7 +11,7 @@ from dealwright.quality.duplicates import duplicate_groups
 from dealwright.schemas import ENTITY_TABLES, LOADED_ENTITIES, PARENT_TABLES, TABLES
 from dealwright.sources.files import materialize, write_and_read
 from dealwright.sources.json_lines import export_json
-from dealwright.sources.warehouse import Warehouse, read_tables
+from dealwright.sources.warehouse import Warehouse, read_tables, tables_by_name
 
 _BOOKKEEPING = ("id", "raw_data", "created_at")
 
@@ -40,7 +40,7 @@ def build_run_log(
     spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Store one ``run_log`` row per landed load, with its true status and its record counts."""
-    rows = extraction.run_log(*read_tables(spark, folder, "api_pages"), _tables(spark, folder, *LOADED_ENTITIES))
+    rows = extraction.run_log(*read_tables(spark, folder, "api_pages"), tables_by_name(spark, folder, *LOADED_ENTITIES))
     return Warehouse.for_query(spark, folder, output, as_of).put("run_log", rows).selectExpr(*rows.columns)
 
 
@@ -54,23 +54,28 @@ def validate_landed_records(
 ) -> DataFrame:
     """List the landed records that break a key rule, and write them with their reasons to quarantine."""
     (pages,) = read_tables(spark, folder, "api_pages")
-    rejected = integrity.rejected_records(pages, _tables(spark, folder, *PARENT_TABLES))
+    rejected = integrity.rejected_records(pages, tables_by_name(spark, folder, *PARENT_TABLES))
     path = Warehouse.for_query(spark, folder, output, as_of).new_path("quarantine")
     return write_and_read(rejected, path).drop("raw_data")
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The stored foreign keys and owners that dangle. Fails if a table's ids are not filled and unique."""
-    tables = _tables(spark, folder, *ENTITY_TABLES)
+    tables = tables_by_name(spark, folder, *ENTITY_TABLES)
     integrity.require_unique_ids(tables)
     return integrity.dangling_links(tables)
 
 
+def deal_contradictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The deals whose stage, outcome, closed flag and dates disagree, as a list for their managers to mend."""
+    return integrity.contradictory_deals(*read_tables(spark, folder, "deals", "deal_stages"))
+
+
 def reconcile_source_and_warehouse(
     spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Count missing, placeholder, outdated and current rows, and write the ids that need a reload."""
-    tables = _tables(spark, folder, *LOADED_ENTITIES)
+    tables = tables_by_name(spark, folder, *LOADED_ENTITIES)
     listed = materialize(reconciliation.listed_states(*read_tables(spark, folder, "api_pages"), tables))
     path = Warehouse.for_query(spark, folder, output, as_of).new_path("reload_list")
     listed.where(reconciliation.NEEDS_RELOAD).write.parquet(path)
@@ -81,7 +86,7 @@ def stored_value_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored column, the rows that no longer agree with the source record kept beside them."""
     return union_all(
         drift.column_drift(rows, name).selectExpr(f"'{name}' AS table_name", "*")
-        for name, rows in _tables(spark, folder, *drift.ENTITIES_WITH_RECORDS).items()
+        for name, rows in tables_by_name(spark, folder, *drift.ENTITIES_WITH_RECORDS).items()
     )
 
 
@@ -92,12 +97,12 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def field_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """How completely each CRM column of companies, contacts, deals and activities is filled."""
-    return union_all(
-        monitoring.completeness(rows, [c for c in TABLES[name].base_columns if c not in _BOOKKEEPING]).selectExpr(
-            f"'{name}' AS table_name", "*"
-        )
-        for name, rows in _tables(spark, folder, *LOADED_ENTITIES).items()
-    )
+
+    def measure(name: str, rows: DataFrame) -> DataFrame:
+        columns = [column for column in TABLES[name].base_columns if column not in _BOOKKEEPING]
+        return monitoring.completeness(rows, columns).selectExpr(f"'{name}' AS table_name", "*")
+
+    return union_all(measure(name, rows) for name, rows in tables_by_name(spark, folder, *LOADED_ENTITIES).items())
 
 
 def recent_sync_runs(spark: SparkSession, folder: str, size: int = 20) -> DataFrame:
@@ -113,7 +118,3 @@ def sync_health(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_LOG_
 def duplicate_contact_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of contacts that are one customer, linked through shared e-mail addresses or phones."""
     return duplicate_groups(*read_tables(spark, folder, "contacts"))
-
-
-def _tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
-    return dict(zip(names, read_tables(spark, folder, *names)))

@@ -37,9 +37,15 @@ def with_names(deals: DataFrame, **parents: DataFrame) -> DataFrame:
     return named
 
 
-def analytics(named_deals: DataFrame) -> DataFrame:
-    """The wide analysis view, from measured deals with names, sentiment and win probability."""
-    return named_deals.selectExpr(
+def analytics(deals: DataFrame, patterns: DataFrame, **parents: DataFrame) -> DataFrame:
+    """The wide analysis view: every deal with its row of ``deal_patterns`` and the names of all three parents.
+
+    Names are looked up on the keys alone, so the wide deal rows are shuffled once at most, by their id.
+    """
+    keys = [column for column, _ in _NAMES.values()]
+    names = with_names(deals.select("id", *keys), **parents).drop(*keys)
+    described = deals.join(names, "id", "left").join(patterns.withColumnRenamed("deal_id", "id"), "id", "left")
+    return described.selectExpr(
         *TABLES["deals"].base_columns,
         *_HEADLINE_COUNTERS,
         "deal_duration_seconds",

@@ -5,22 +5,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dealwright.codes import DEFAULT_AS_OF
-from dealwright.metrics.patterns import activities_of, with_metrics
+from dealwright.metrics.patterns import activities_of, deal_patterns, with_metrics
 from dealwright.reports import calls, deals, funnel, managers, outcomes, touches, trends
 from dealwright.reports.views import ANALYTICS_VIEW, LEADERBOARD_VIEW, publish
 from dealwright.schemas import PARENT_TABLES
 from dealwright.sources.files import materialize
 from dealwright.sources.json_lines import export_json
-from dealwright.sources.warehouse import Warehouse, read_tables
+from dealwright.sources.warehouse import Warehouse, read_tables, tables_by_name
 
 
 def deals_analytics(spark: SparkSession, folder: str) -> DataFrame:
     """Every deal with its metrics and the names of its manager, contact and company; also a SQL view."""
     stored, activities = read_tables(spark, folder, "deals", "activities")
-    patterns = Warehouse(spark, folder).read("deal_patterns")
-    scores = patterns.selectExpr("deal_id", "sentiment_score", "win_probability")
-    measured = with_metrics(_named(spark, folder, stored, *PARENT_TABLES), activities)
-    return publish(deals.analytics(measured.join(scores, "deal_id", "left")), ANALYTICS_VIEW)
+    scores = Warehouse(spark, folder).read("deal_patterns").select("deal_id", "sentiment_score", "win_probability")
+    patterns = deal_patterns(stored, activities).join(scores, "deal_id", "left")
+    return publish(deals.analytics(stored, patterns, **tables_by_name(spark, folder, *PARENT_TABLES)), ANALYTICS_VIEW)
 
 
 def closed_deal_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,4 +168,4 @@ def _leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _named(spark: SparkSession, folder: str, rows: DataFrame, *parents: str) -> DataFrame:
-    return deals.with_names(rows, **dict(zip(parents, read_tables(spark, folder, *parents))))
+    return deals.with_names(rows, **tables_by_name(spark, folder, *parents))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from dealwright.metrics.patterns import deal_patterns
-from dealwright.reports.deals import analytics, with_names
+from dealwright.reports.deals import analytics
 from dealwright.reports.managers import leaderboard
 from dealwright.schemas import PARENT_TABLES, TABLES
 from dealwright.sources.warehouse import Warehouse
@@ -28,11 +28,11 @@ def register_views(warehouse: Warehouse) -> None:
     tables = {
         name: publish(warehouse.read(name), name) for name in TABLES if name in needed or warehouse.exists(name)
     }
-    stored = tables["deal_patterns"].selectExpr("deal_id AS id", *TABLES["deal_patterns"].base_columns)
-    named = with_names(tables["deals"], **{name: tables[name] for name in PARENT_TABLES})
-    publish(analytics(named.join(stored, "id", "left")), ANALYTICS_VIEW)
-    publish(leaderboard(tables["managers"], tables["deals"].join(stored, "id", "left")), LEADERBOARD_VIEW)
-    publish(deal_patterns(tables["deals"], tables["activities"]), "v_current_deal_metrics")
+    deals, patterns = tables["deals"], tables["deal_patterns"]
+    measured = deals.join(patterns.withColumnRenamed("deal_id", "id"), "id", "left")
+    publish(analytics(deals, patterns, **{name: tables[name] for name in PARENT_TABLES}), ANALYTICS_VIEW)
+    publish(leaderboard(tables["managers"], measured), LEADERBOARD_VIEW)
+    publish(deal_patterns(deals, tables["activities"]), "v_current_deal_metrics")
     warehouse.spark.sql(
         """CREATE OR REPLACE TEMPORARY FUNCTION deal_metrics(wanted_id BIGINT) RETURNS TABLE
         RETURN SELECT * FROM v_current_deal_metrics WHERE deal_id = wanted_id"""

@@ -227,3 +227,8 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     """The named tables of a folder, for a job that only reads. All of them must exist."""
     warehouse = Warehouse(spark, folder)
     return [warehouse.require(name) for name in names]
+
+
+def tables_by_name(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
+    """Like :func:`read_tables`, as a dictionary."""
+    return dict(zip(names, read_tables(spark, folder, *names)))

@@ -76,7 +76,7 @@ def track_silences(activities: DataFrame, warehouse: Warehouse, settings: Stream
 
     A late activity can split or withdraw an alert, so alerts are derived again from the first and last
     contact of each day. A batch does that for its own deals. Time alone also raises alerts, so the first
-    batch of each start and of each day does it for all deals.
+    batch of each start and of each day does it for all deals. While no input comes, call :func:`refresh_alerts`.
     """
     swept_on = None
 

@@ -36,6 +36,12 @@ def sample_folder() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_folder() -> str:
+    """The sample warehouse of ten thousand deals, for statistics that need volume."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture
 def make_folder(tmp_path_factory) -> Callable[..., str]:
     """``make_folder(deals=[{...}], ...)`` writes a new folder of tables; those not named are empty."""

@@ -1,6 +1,8 @@
 """Models: held-out accuracy, freedom from leaks, and sane answers when there is little to learn from."""
 
 import json
+import math
+from collections import defaultdict
 from datetime import date, timedelta
 
 import numpy as np
@@ -8,6 +10,7 @@ import pandas as pd
 import pytest
 
 from dealwright import Warehouse
+from dealwright.codes import ACTIVITY_NAMES
 from dealwright.models import queries
 from dealwright.models.stage_chances import win_chances
 from dealwright.reports.queries import stage_transitions
@@ -180,6 +183,50 @@ def test_the_action_that_preceded_wins_is_recommended(spark, meetings_win, make_
     assert tuples(no_history, *columns) == [(1, "no contact", "call", at("2025-11-01"), "default")]
 
 
+def test_recommendations_equal_a_walk_through_every_closed_deal(spark, sample_folder, closed):
+    steps = [
+        row
+        for row in read_rows(sample_folder, "activities")
+        if row["owner_type_id"] == 2 and row["created"] and row["type_id"] is not None
+    ]
+    last, deals_by_choice = {}, defaultdict(lambda: defaultdict(set))
+    for row in sorted(steps, key=lambda row: (row["created"], row["id"])):
+        deal, action, incoming = row["owner_id"], ACTIVITY_NAMES.get(row["type_id"]), row["direction"] == 2
+        situation, since = last.get(deal, ("no contact", row["created"]))
+        within = next((days for days in (1, 3, 7, 30) if row["created"] - since <= timedelta(days)), None)
+        if deal in closed.index and action and within and not incoming:
+            for context in (situation, "overall"):
+                deals_by_choice[context][action, within].add(deal)
+        last[deal] = ("incoming " * incoming + (action or "other"), row["created"])
+
+    def wilson_bound(deals: set) -> float:
+        n, p, z = len(deals), closed.won[list(deals)].mean(), 1.96
+        return (p + z**2 / (2 * n) - z * math.sqrt(p * (1 - p) / n + z**2 / (4 * n**2))) / (1 + z**2 / n)
+
+    best = {}
+    for context, choices in deals_by_choice.items():
+        if backed := [(wilson_bound(ids), len(ids), *choice) for choice, ids in choices.items() if len(ids) >= 10]:
+            best[context] = max(backed)[1:]
+
+    advice = by_key(queries.recommend_deal_actions(spark, sample_folder), "deal_id")
+    assert set(advice) == {row["id"] for row in read_rows(sample_folder, "deals") if row["stage_semantic_id"] == "P"}
+    for deal, row in advice.items():
+        assert (row.situation, row.last_activity_date) == last.get(deal, ("no contact", None))
+        assert (row.evidence_deals, row.next_action, row.within_days) == best.get(row.situation, best["overall"])
+
+
+def test_coaching_prompts_hold_the_true_means(spark, sample_folder, closed):
+    activities = pd.read_parquet(f"{sample_folder}/activities.parquet").query("owner_type_id == 2 and type_id == 2")
+    calls = activities.owner_id.value_counts().reindex(closed.index, fill_value=0)
+    means = calls.groupby([closed.assigned_by_id, closed.won]).mean()
+    insights = queries.manager_coaching_insights(spark, sample_folder).collect()
+    assert insights
+    for row in insights:
+        (habit,) = [habit for habit in json.loads(row.prompt.splitlines()[-1])["habits"] if habit["habit"] == "calls"]
+        for outcome, won in {"won": True, "lost": False}.items():
+            assert habit.get(outcome) == pytest.approx(means.get((row.manager_id, won)), abs=0.0051)
+
+
 def test_coaching_stores_the_models_reply_and_falls_back_where_it_fails(spark, meetings_win):
     def load_model():
         # A made-up stand-in for a language model, which answers from the numbers in its prompt.

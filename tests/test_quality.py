@@ -62,6 +62,15 @@ def test_profile_is_saved_with_error_texts_and_a_preview(spark, make_folder, tmp
     assert preview == {"ID": "1", "TITLE": "я" * 60 + "...", "STAGE_ID": None, "DATE_CREATE": deal["DATE_CREATE"]}
 
 
+def test_the_preview_is_the_first_keyed_deal_in_fetch_order(spark, make_folder):
+    pages = [
+        page(1, "deals", [{"ID": 1}]),
+        page(2, "deals", [{"TITLE": "keyless"}, {"ID": 9, "TITLE": "x" * 60}, {"ID": 2}], fetched_at=at("2025-01-01")),
+    ]
+    preview = queries.preview_records(spark, make_folder(api_pages=pages))
+    assert tuples(preview) == [(9, "ID", "9"), (9, "TITLE", "x" * 60)]
+
+
 def test_offending_records_go_to_quarantine(spark, make_folder, tmp_path):
     deals = [{"COMPANY_ID": 9}, {"ID": 1, "COMPANY_ID": 0, "CONTACT_ID": 3}, {"ID": 1, "COMPANY_ID": 9}]
     folder = make_folder(api_pages=[page(1, "deals", deals), page(2, "contacts", [{"ID": 3}])])

@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 from itertools import product
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -243,3 +244,21 @@ def test_discovery_finds_a_planted_complaint_and_skips_known_and_neutral_ones(sp
     (topic,) = queries.discover_objection_topics(spark, folder).collect()
     assert (topic.topic, topic.example) == ("опять снова сорвана", "Доставка опять и снова сорвана")
     assert (topic.won_deals, topic.lost_deals) == (0, 30) and topic.loss_lift > 2
+
+
+def test_topics_found_on_older_deals_also_go_with_losses_on_later_ones(spark, large_sample_folder, make_folder):
+    tables = {name: read_rows(large_sample_folder, name) for name in ("deals", "activities", "phrase_rules")}
+    closed = [row for row in tables["deals"] if row["stage_semantic_id"] in ("S", "F") and row["date_create"]]
+    later_lost = {row["id"]: row["stage_semantic_id"] == "F" for row in closed if row["date_create"].year >= 2025}
+    tables["deals"] = [row for row in closed if row["id"] not in later_lost]
+    topics = queries.discover_objection_topics(spark, make_folder(**tables), min_z=3.0).collect()
+
+    later_texts = [
+        (set(tokens_of(row["description"], row["call_transcript"])), later_lost[row["owner_id"]])
+        for row in tables["activities"]
+        if row["owner_type_id"] == 2 and row["owner_id"] in later_lost and row["description"]
+    ]
+    assert len(topics) >= 5
+    for topic in topics:
+        with_topic = [lost for tokens, lost in later_texts if tokens.issuperset(topic.words)]
+        assert fmean(with_topic) > fmean(lost for _, lost in later_texts)
