@@ -92,7 +92,7 @@ def stored_value_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of rows in the main tables."""
-    return monitoring.row_counts(_tables(spark, folder, "deals", "activities", "contacts", "managers"))
+    return monitoring.row_counts(tables_by_name(spark, folder, "deals", "activities", "contacts", "managers"))
 
 
 def field_completeness(spark: SparkSession, folder: str) -> DataFrame:
