@@ -43,6 +43,25 @@ def test_load_then_report(spark, make_folder, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/ids")) == [(1,)]
 
 
+def test_a_load_can_skip_old_pages_and_refresh_metrics(spark, make_folder):
+    pages = [page(1, "deals", [{"ID": 2}]), page(9, "deals", [{"ID": 3}])]
+    folder = make_folder(api_pages=pages, deals=[{"id": 1}], activities=[activity(1, 1), activity(2, 3)])
+    warehouse = Warehouse(spark, folder)
+    warehouse.upsert("deal_patterns", spark.sql("SELECT 1 AS deal_id, 0.5 AS sentiment_score"))
+    options = ["--mode", "full", "--entities", "deals", "--no-dictionaries", "--fetched-after", "2025-10-31T00:05"]
+    assert main(["sync", "--folder", folder, "--refresh-patterns", *options]) == 0
+    stored = tuples(warehouse.read("deal_patterns"), "deal_id", "calls_count", "sentiment_score")
+    assert stored == [(1, 1, 0.5), (3, 1, None)]
+
+
+def test_land(spark, tmp_path):
+    lines = tmp_path / "pages.jsonl"
+    lines.write_text(json.dumps(page(1, "leads", [{"ID": 5}], fetched_at="2025-10-31T11:00:00")))
+    assert main(["land", "--folder", str(tmp_path), "--pages", str(lines)]) == 0
+    (records,) = tmp_path.glob("raw/*/records")
+    assert tuples(spark.read.parquet(str(records)), "entity", "id") == [("leads", 5)]
+
+
 def test_a_failed_load_sets_the_exit_status(make_folder, monkeypatch):
     monkeypatch.setattr(sync, "stage_entity", lambda warehouse, *_: warehouse.require("run_log"))
     assert main(["sync", "--folder", make_folder(), "--mode", "full", "--entities", "deals"]) == 1
