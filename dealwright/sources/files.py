@@ -1,6 +1,7 @@
 """Shared folders for intermediate results, and paths on any Hadoop file system."""
 
 import tempfile
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,10 +59,11 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-def create_empty_file(spark: SparkSession, location: str) -> None:
-    """Create a marker file, which must not exist yet."""
+def create_file(spark: SparkSession, location: str, content: bytes = b"") -> None:
+    """Create a small file, which must not exist yet."""
     path, file_system = _resolve(spark, location)
-    file_system.create(path, False).close()
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple:

@@ -18,7 +18,7 @@ from dealwright.operators import merge
 from dealwright.schemas import TABLES, Table
 from dealwright.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from dealwright.sources.files import (
-    create_empty_file,
+    create_file,
     matching_paths,
     qualified,
     scratch_path,
@@ -220,7 +220,7 @@ class Warehouse:
         """Make a written folder count. The check catches overlapping jobs, but it is no lock."""
         if self._files(table.name).number != files.number:
             raise ConcurrentWriteError(f"{table.name} was written by another job meanwhile; run this one again")
-        create_empty_file(self.spark, f"{path}/{_MARKER}")
+        create_file(self.spark, f"{path}/{_MARKER}")
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
