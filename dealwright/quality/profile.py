@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealwright.codes import ACTIVITY_NAMES, CALL, EMAIL, MEETING, TASK
-from dealwright.functions import values
+from dealwright.functions import exact_json, values
 from dealwright.operators.evaluation import expand
 from dealwright.operators.merge import union_all
 from dealwright.schemas import LOADED_ENTITIES, TABLES
@@ -77,7 +77,7 @@ def preview(pages: DataFrame, entity: str = "deals", fields: Sequence[str] = PRE
         keyed_records(pages_of(pages, entity))
         .orderBy("fetch_order")
         .limit(1)
-        .selectExpr("id", "explode(from_json(raw_data, 'map<string,string>')) AS (field, value)")
+        .selectExpr("id", f"explode({exact_json.members('raw_data')}) AS (field, value)")
         .where(F.col("field").isin(*fields))
         .selectExpr("id", "field", f"{shown} AS value")
     )
@@ -162,6 +162,6 @@ def _value_states(pages: DataFrame, entity: str) -> DataFrame:
     return (
         record_texts(pages_of(pages, entity))
         .where("raw_data IS NOT NULL")
-        .selectExpr("entity", "page_id", "record_position", "from_json(raw_data, 'map<string,string>') AS members")
+        .selectExpr("entity", "page_id", "record_position", f"{exact_json.members('raw_data')} AS members")
         .transform(expand, "members", [f"concat({groups}) AS states"])
     )

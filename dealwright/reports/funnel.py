@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dealwright.codes import DEFAULT_SORT, LOST
 from dealwright.operators.ordered import with_previous
 from dealwright.sources.entities import typed_entries
-from dealwright.sources.pages import pages_of
+from dealwright.sources.pages import FETCH_SLICES, pages_of
 
 
 def stage_funnel(deals: DataFrame, stages: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def stage_moves(deals: DataFrame, pages: DataFrame) -> DataFrame:
         .distinct()
     )
     order = ["fetched_at", "page_id", "record_position"]
-    history = with_previous(polled, "id", order, "stage_id", ["struct(date(fetched_at), hour(fetched_at))"])
+    history = with_previous(polled, "id", order, "stage_id", FETCH_SLICES)
     # Most polls repeat the stage. Counting the rest first leaves a few rows per deal for the join.
     return (
         history.where("previous_1 IS DISTINCT FROM stage_id")

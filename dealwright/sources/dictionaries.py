@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from dealwright.codes import DEFAULT_SORT
-from dealwright.functions import values
+from dealwright.functions import exact_json, values
 from dealwright.operators.merge import latest_per_key
 from dealwright.sources.pages import open_pages, pages_of, with_fields
 
@@ -23,16 +23,20 @@ def dictionary_records(pages: DataFrame) -> DataFrame:
     END"""
     return (
         open_pages(pages)
-        .selectExpr("*", "from_json(result_object, 'map<string,string>') AS members")
+        .selectExpr("*", f"from_json({exact_json.marked('result_object')}, 'map<string,string>') AS members")
         .selectExpr(
             "page_id",
             "entity",
             "entity_filter",
             "fetched_at",
-            f"posexplode_outer({texts}) AS (record_position, raw_data)",
+            f"posexplode_outer({texts}) AS (record_position, part)",
+        )
+        .where("startswith(part, '{')")
+        .selectExpr(
+            "* EXCEPT (part)",
+            f"{exact_json.unmarked('part')} AS raw_data",
+            "struct(fetched_at, page_id, record_position) AS fetch_order",
         )
-        .where("startswith(raw_data, '{')")
-        .selectExpr("*", "struct(fetched_at, page_id, record_position) AS fetch_order")
     )
 
 

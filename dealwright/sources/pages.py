@@ -9,25 +9,29 @@ Nothing here shuffles, so every function also works on a stream. Pages can land
 copies where it is cheapest, which is usually after the bodies have been reduced to a few columns.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealwright.functions import values
+from dealwright.functions import exact_json, values
 from dealwright.operators.evaluation import with_computed
 from dealwright.schemas import LOADED_ENTITIES
 
 LIST_ENTITIES = (*LOADED_ENTITIES, "leads", "telephony")
 DEAL_LOOKUP = "deal_detail"
 COMPANY_LOOKUP = "company_detail"
+USER_LIST = "users"
 
 _IS_LOOKUP = f"entity IN {(DEAL_LOOKUP, COMPANY_LOOKUP)}"
 _PAGE_COLUMNS = ("page_id", "run_id", "entity", "page_start", "fetched_at", "entity_filter")
 
+# Unbroken stretches of the fetch order, coarsest first, by which the versions of a hot record are spread out.
+FETCH_SLICES = ("struct(date(fetched_at), hour(fetched_at))", "struct(fetched_at, shiftright(page_id, 8))")
+
 # An opened page's records by position, as JSON texts; elements that are no record are null.
 RECORD_TEXTS = f"""CASE
-    WHEN entity IN {LIST_ENTITIES} THEN elements
+    WHEN entity IN {(*LIST_ENTITIES, USER_LIST)} THEN elements
     WHEN {_IS_LOOKUP} AND result_object != '{{}}' THEN array(result_object)
 END"""
 
@@ -48,25 +52,27 @@ def open_pages(pages: DataFrame) -> DataFrame:
     def member(name: str) -> str:
         return f"coalesce(as_list.{name}, as_other.{name})"
 
-    only_objects = """zip_with(as_list.result, coalesce(twin_list, as_list.result),
-        (element, twin) -> if(startswith(twin, '{'), element, NULL))"""
-    is_object = "startswith(coalesce(twin_other, as_other.result), '{')"
+    def if_object(part: str) -> str:
+        return f"if(startswith({part}, '{{'), {exact_json.unmarked(part)}, NULL)"
+
+    error = f"try_cast({member('error')} AS string)"
     return (
         _with_envelopes(pages)
         .selectExpr(
             "*",
             f"(as_list IS NULL AND as_other IS NULL) OR {member('error')} IS NOT NULL AS failed",
-            f"nullif(try_cast({member('error')} AS string), '') AS error",
-            f"{member('total')} AS total",
+            f"nullif({exact_json.unmarked(error)}, '') AS error",
+            f"nullif({exact_json.unmarked(member('error_description'))}, '') AS error_description",
+            f"{exact_json.unmarked(member('total'))} AS total",
         )
         .selectExpr(
             *pages.columns,
             "failed",
             "error",
-            f"if(failed, coalesce(nullif({member('error_description')}, ''), error, 'unreadable'), NULL) AS error_text",
+            "if(failed, coalesce(error_description, error, 'unreadable'), NULL) AS error_text",
             f"{values.integer('total')} AS total",
-            f"if(failed, NULL, {only_objects}) AS elements",
-            f"if(NOT failed AND {is_object}, as_other.result, NULL) AS result_object",
+            f"if(failed, NULL, transform(as_list.result, element -> {if_object('element')})) AS elements",
+            f"if(failed, NULL, {if_object('as_other.result')}) AS result_object",
         )
     )
 
@@ -84,14 +90,19 @@ def record_texts(pages: DataFrame) -> DataFrame:
 
 
 def page_entries(pages: DataFrame, fields: Iterable[str] = (), variants: Iterable[str] = ()) -> DataFrame:
-    """The rows of :func:`record_texts`, parsed.
+    """The :func:`record_texts` of the pages as :func:`parsed_entries`."""
+    return parsed_entries(record_texts(pages), fields, variants)
+
+
+def parsed_entries(texts: DataFrame, fields: Iterable[str] = (), variants: Iterable[str] = ()) -> DataFrame:
+    """Rows of :func:`record_texts`, parsed.
 
     A record gets its ``fetch_order``, its ``id``, its modification time as wall clock (``modified``) and as
     instant (``modified_utc``), and the ``fields`` of :func:`with_fields`.
     """
-    wanted = _struct_type(["ID", "DATE_MODIFY", "LAST_UPDATED", *fields], variants)
+    wanted = _exact_fields(values.json_fields, ["ID", "DATE_MODIFY", "LAST_UPDATED", *fields], variants)
     modified = "if(entity = 'activities', fields.LAST_UPDATED, fields.DATE_MODIFY)"
-    return with_computed(record_texts(pages), "fields", F.expr(values.json_fields("raw_data", wanted))).selectExpr(
+    return with_computed(texts, "fields", wanted).selectExpr(
         "*",
         "struct(fetched_at, page_id, record_position) AS fetch_order",
         f"{values.integer('fields.ID')} AS id",
@@ -110,32 +121,32 @@ def with_fields(rows: DataFrame, fields: Iterable[str], variants: Iterable[str]
 
     ``fields`` become strings, with lists and objects as compact JSON; ``variants`` keep their JSON type.
     """
-    return with_computed(rows, "fields", F.expr(values.json_object("raw_data", _struct_type(fields, variants))))
+    return with_computed(rows, "fields", _exact_fields(values.json_object, fields, variants))
 
 
-def _struct_type(fields: Iterable[str], variants: Iterable[str]) -> str:
+def _exact_fields(parse: Callable[[str, str], str], fields: Iterable[str], variants: Iterable[str]) -> Column:
+    """The struct of ``raw_data``'s fields. Only a record with a long number is parsed again for its strings."""
     types = {**dict.fromkeys(fields, "string"), **dict.fromkeys(variants, "variant")}
-    return f"struct<{','.join(f'`{name}`:{sql_type}' for name, sql_type in types.items())}>"
+    struct_type = f"struct<{','.join(f'`{name}`:{sql_type}' for name, sql_type in types.items())}>"
+    plain, marked = (parse(text, struct_type) for text in ("raw_data", exact_json.marked("raw_data")))
+    picked = ", ".join(
+        f"{exact_json.unmarked(f'marked.`{name}`') if sql_type == 'string' else f'plain.`{name}`'} AS `{name}`"
+        for name, sql_type in types.items()
+    )
+    exact = f"zip_with(array({plain}), array({marked}), (plain, marked) -> if(plain IS NULL, NULL, struct({picked})))"
+    return F.expr(f"if({exact_json.has_long_number('raw_data')}, {exact}[0], {plain})")
 
 
 def _with_envelopes(pages: DataFrame) -> DataFrame:
-    """Add the parsed body: ``as_list`` if its result is an array or absent, else ``as_other``.
-
-    The usual page is parsed once. But Spark reads a string that holds JSON text just like an object, so the rare
-    body with such a string also gets a *twin*, in which a space before the brace tells the two apart.
-    """
-    twin = r"""CASE WHEN contains(body, '"{') OR contains(body, r'\u007')
-        THEN regexp_replace(body, r'"(?=\{|\\u007[bB])', '" ') END AS twin"""
-    as_list = f"CASE WHEN NOT {_IS_LOOKUP} THEN {_envelope('body', 'array<string>')} END AS as_list"
-    return pages.selectExpr("*", as_list, twin).selectExpr(
-        "*",
-        f"CASE WHEN as_list IS NULL THEN {_envelope('body', 'string')} END AS as_other",
-        f"{_envelope('twin', 'array<string>')}.result AS twin_list",
-        f"{_envelope('twin', 'string')}.result AS twin_other",
+    """Add the parsed, marked body: ``as_list`` if its result is an array or absent, else ``as_other``."""
+    return (
+        pages.selectExpr("*", f"{exact_json.marked('body')} AS marked_body")
+        .selectExpr("*", f"CASE WHEN NOT {_IS_LOOKUP} THEN {_envelope('array<string>')} END AS as_list")
+        .selectExpr("*", f"CASE WHEN as_list IS NULL THEN {_envelope('string')} END AS as_other")
     )
 
 
-def _envelope(body: str, result_type: str) -> str:
+def _envelope(result_type: str) -> str:
     return values.json_object(
-        body, f"struct<result:{result_type},total:string,error:variant,error_description:string>"
+        "marked_body", f"struct<result:{result_type},total:string,error:variant,error_description:string>"
     )

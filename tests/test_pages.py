@@ -2,13 +2,14 @@
 
 import json
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from dealwright.plans.landing import land_records
-from dealwright.plans.queries import load_dictionaries
+from dealwright.plans.queries import load_deals, load_dictionaries
 from dealwright.sources.json_lines import read_page_lines
 from dealwright.sources.pages import open_pages, page_entries
 from dealwright.sources.warehouse import read_tables
@@ -109,3 +110,25 @@ def test_dictionaries_from_every_shape_of_result(spark, make_folder):
         ("stage", "KEPT", "Kept", None, None, None, None, None),
         ("stage", "NEW", "NEW", 2, 500, "", None, None),
     ]
+
+
+def test_a_string_that_holds_json_is_no_record_in_any_shape_of_result(spark, make_folder):
+    fake, real = '{"id":5}', {"id": 1, "name": '{"a":"["}'}
+    results = [[fake], fake, {"0": fake}, *[{"categories": value} for value in (fake, f"[{fake}]", [fake, real])]]
+    pages = [page(n, "categories", result) for n, result in enumerate(results)]
+    pages.append(page(9, "categories", body=r'{"result":{"categories":["{\"id\":5}"]}}'))
+    assert tuples(load_dictionaries(spark, make_folder(dictionary_pages=pages)), "id", "name") == [("1", real["name"])]
+
+
+def test_long_numbers_survive_in_their_columns_and_in_the_kept_record(spark, make_folder):
+    record = (
+        '{"ID":9007199254740993.0,"OPPORTUNITY":1234567890123456.7891,"TAX_VALUE":-1.2345678901234567891e15,'
+        r'"TITLE":"a\\\", 1234567890123456.7891","TYPE_ID":[0.12345678901234567891,1e400],"CLOSED":0.00000000000000001,'
+        f'"PADDING":{json.dumps(list(range(20_000)), separators=(",", ":"))}}}'
+    )
+    folder = make_folder(api_pages=[page(1, "deals", body=f'{{"result": [{record}], "total": 1.0}}')])
+    (deal,) = load_deals(spark, folder, folder).collect()
+    amount = Decimal("1234567890123456.7891")
+    assert (deal.id, deal.opportunity, deal.tax_value, deal.closed) == (9007199254740993, amount, -amount, True)
+    assert (deal.title, deal.type_id) == ('a\\", 1234567890123456.7891', "[0.12345678901234567891,1e400]")
+    assert tuples(*read_tables(spark, folder, "deals"), "raw_data") == [(record,)]
