@@ -1,6 +1,7 @@
 """Shared folders for intermediate results, and paths on any Hadoop file system."""
 
 import tempfile
+from bisect import bisect_left
 from contextlib import closing
 from uuid import uuid4
 
@@ -66,6 +67,35 @@ def create_file(spark: SparkSession, location: str, content: bytes = b"") -> Non
         stream.write(content)
 
 
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file that readers see whole or not at all. It must not exist yet."""
+    draft = unique_path(location.rpartition("/")[0], "_draft")
+    create_file(spark, draft, text.encode())
+    path, file_system = _resolve(spark, location)
+    if file_system.exists(path) or not file_system.rename(_resolve(spark, draft)[0], path):
+        raise FileExistsError(location)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    path, file_system = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def last_numbered_file(spark: SparkSession, folder: str) -> int:
+    """The highest of the files ``1``, ``2``, ... in a folder, or 0. Bisection finds it without listing them."""
+    parent, file_system = _resolve(spark, folder)
+
+    def exists(number: int) -> bool:
+        return file_system.exists(parent.suffix(f"/{number}"))
+
+    beyond = 1
+    while exists(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda number: not exists(number)) - 1
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -1,9 +1,10 @@
 """Keyed tables on plain Parquet, which has no MERGE of its own.
 
 A table starts as an export, ``<folder>/<table>.parquet``, or as nothing. Each write adds one numbered folder
-under ``<folder>/<table>/``: either the changed rows only, or a new snapshot. A folder counts once it has its
-``_COMMITTED`` marker, so readers never see half a write, and a small load never rewrites a large table. Nothing
-is overwritten or removed. Each table may have one writer at a time.
+under ``<folder>/<table>/``: either the changed rows only, or a new snapshot. A write counts once a numbered
+record in ``_commits`` lists the folders that then make up the table. So readers never see half a write, they read
+one record however old the table is, and a small load never rewrites a large table. Nothing is overwritten or
+removed. Each table may have one writer at a time.
 """
 
 import logging
@@ -18,9 +19,11 @@ from dealwright.operators import merge
 from dealwright.schemas import TABLES, Table
 from dealwright.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from dealwright.sources.files import (
-    create_file,
+    last_numbered_file,
     matching_paths,
+    publish_text,
     qualified,
+    read_text,
     scratch_path,
     size_in_bytes,
     unique_path,
@@ -40,7 +43,7 @@ _CHANGES = "changes"
 _FOLDED_CHANGES = "folded"
 
 _CHANGE_COLUMNS = "change_action string, change_number bigint"
-_MARKER = "_COMMITTED"
+_COMMITS = "_commits"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -49,12 +52,18 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class _Files:
-    """What a table consists of now, and the number of its latest write."""
+    """What a table consists of now, the number of its latest write, and how many commits the output holds."""
 
     snapshot: str | None = None
     buckets: int = 0
     change_sets: tuple[str, ...] = ()
     number: int = 0
+    commits: int = 0
+
+    @property
+    def paths(self) -> list[str]:
+        """The snapshot, if any, and then the change sets in the order of their writing."""
+        return [path for path in (self.snapshot, *self.change_sets) if path]
 
     def after(self, path: str) -> "_Files":
         """What it consists of once the folder at ``path`` is complete."""
@@ -115,13 +124,14 @@ class Warehouse:
             raise FileNotFoundError(f"{self.folder} has no table {name}")
         return self._read(TABLES[name], files)
 
-    def upsert(self, name: str, rows: DataFrame, version: str | None = None) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, version: str | None = None, within: str = "true") -> DataFrame:
         """Insert new keys, overwrite the supplied columns of stored ones, and return the rows written.
 
-        With ``version``, a row that is older in that column than the stored one is ignored.
+        With ``version``, a row that is older in that column than the stored one is ignored. ``within`` is a
+        SQL condition that all the rows' keys meet, such as their range; it lets the scan skip stored files.
         """
         table, files = TABLES[name], self._files(name)
-        changes = merge.merge_changes(self._read(table, files), rows, table, self.now(), version=version)
+        changes = merge.merge_changes(self._read(table, files).where(within), rows, table, self.now(), version=version)
         return self._write_changes(table, files, changes)
 
     def update(self, name: str, rows: DataFrame) -> DataFrame:
@@ -137,7 +147,10 @@ class Warehouse:
         return self._write_changes(table, files, self._as_changes(table, new_rows, f"'{merge.INSERTED}'"))
 
     def put(self, name: str, rows: DataFrame, delete_if: str = "false") -> DataFrame:
-        """Store whole rows without reading the table. Rows that meet the SQL ``delete_if`` delete their key."""
+        """Store whole rows without reading the table. Rows that meet the SQL ``delete_if`` delete their key.
+
+        A table without a key just grows by the rows.
+        """
         table, action = TABLES[name], f"if({delete_if}, '{merge.DELETED}', '{merge.WRITTEN}')"
         return self._write_changes(table, self._files(name), self._as_changes(table, rows, action))
 
@@ -156,17 +169,24 @@ class Warehouse:
         A large one is bucketed by its key. From then on no load or read shuffles it, however many rows change.
         """
         table, files = TABLES[name], self._files(name)
-        buckets = bucket_count(self._size(files.snapshot, *files.change_sets))
+        buckets = bucket_count(self._size(*files.paths)) if table.key else 0
         if files.change_sets or buckets != files.buckets:
             self._write(table, files, self._read(table, files), _SNAPSHOT, buckets)
 
+    def superseded(self, name: str) -> list[str]:
+        """The table's folders in ``output`` that no new reader needs, for the storage's expiry rules to remove."""
+        files = self._files(name)
+        written = matching_paths(self.spark, f"{self.output}/{name}/[0-9]*")
+        return [path for path in written if path not in files.paths and files.after(path).number <= files.number]
+
     def _files(self, name: str) -> _Files:
         export = f"{self.folder}/{name}.parquet"
         files = _Files(export if matching_paths(self.spark, export) else None)
         for root in dict.fromkeys((self.folder, self.output)):
-            for marker in matching_paths(self.spark, f"{root}/{name}/*/{_MARKER}"):
-                files = files.after(marker.removesuffix(f"/{_MARKER}"))
-        return files
+            commits = last_numbered_file(self.spark, f"{root}/{name}/{_COMMITS}")
+            for folder in read_text(self.spark, f"{root}/{name}/{_COMMITS}/{commits}").split() if commits else ():
+                files = files.after(f"{root}/{name}/{folder}")
+        return replace(files, commits=commits)
 
     def _size(self, *paths: str | None) -> int:
         return sum(size_in_bytes(self.spark, path) for path in paths if path)
@@ -181,12 +201,13 @@ class Warehouse:
             rows = self.spark.read.schema(table.ddl).parquet(files.snapshot)
         if not files.change_sets:
             return rows
-        return merge.apply_changes(rows, self._read_changes(table, files.change_sets), table)
+        changes = self._read_changes(table, files.change_sets)
+        return merge.apply_changes(rows, changes, table) if table.key else rows.union(changes.select(*rows.columns))
 
     def _read_changes(self, table: Table, paths: Sequence[str]) -> DataFrame:
         """The last change of each key in the given change sets."""
         changes = self.spark.read.schema(f"{table.ddl}, {_CHANGE_COLUMNS}").parquet(*paths)
-        return merge.latest_per_key(changes, table.key, "change_number") if len(paths) > 1 else changes
+        return merge.latest_per_key(changes, table.key, "change_number") if table.key and len(paths) > 1 else changes
 
     def _as_changes(self, table: Table, rows: DataFrame, action: str) -> DataFrame:
         return merge.conform(rows, table, self.now()).selectExpr("*", f"{action} AS change_action")
@@ -197,7 +218,7 @@ class Warehouse:
             path = self._write(table, files, changes.where(f"change_action != '{merge.DELETED}'"), _SNAPSHOT)
         else:
             path = self._write(table, files, changes, _CHANGES)
-            self._fold_changes(table, files.after(path))
+            self._fold_changes(table, replace(files.after(path), commits=files.commits + 1))
         return self._read_changes(table, [path])
 
     def _fold_changes(self, table: Table, files: _Files) -> None:
@@ -218,9 +239,12 @@ class Warehouse:
 
     def _commit(self, table: Table, files: _Files, path: str) -> None:
         """Make a written folder count. The check catches overlapping jobs, but it is no lock."""
-        if self._files(table.name).number != files.number:
-            raise ConcurrentWriteError(f"{table.name} was written by another job meanwhile; run this one again")
-        create_file(self.spark, f"{path}/{_MARKER}")
+        home = f"{self.output}/{table.name}/"
+        folders = [live.removeprefix(home) for live in files.after(path).paths if live.startswith(home)]
+        try:
+            publish_text(self.spark, f"{home}{_COMMITS}/{files.commits + 1}", "\n".join(folders))
+        except FileExistsError:
+            raise ConcurrentWriteError(f"another job wrote {table.name} meanwhile; run this one again") from None
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

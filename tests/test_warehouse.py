@@ -163,3 +163,20 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "step")
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
     assert scratch_path(configured, "step").startswith("hdfs:///shared/dealwright-app/step-")
+
+
+def test_opening_a_table_reads_one_commit_record_however_many_there_are(spark, warehouse):
+    warehouse.put("managers", names(spark, (3, "E")))
+    commits = Path(warehouse.folder.removeprefix("file:")) / "managers/_commits"
+    latest = (commits / "1").read_text()
+    for number in range(2, 3001):
+        (commits / str(number)).write_text(latest if number == 3000 else "a made-up record that must not be read")
+    warehouse.put("managers", names(spark, (4, "F")))
+    assert (commits / "3001").exists() and tuples(warehouse.read("managers"), "id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_folders_that_a_snapshot_replaced_are_listed_for_expiry(spark, warehouse):
+    (change,) = {file.rpartition("/")[0] for file in warehouse.put("managers", names(spark, (3, "E"))).inputFiles()}
+    assert warehouse.superseded("managers") == []
+    warehouse.compact("managers")
+    assert [Path(path).name for path in warehouse.superseded("managers")] == [Path(change).name]
