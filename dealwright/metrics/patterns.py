@@ -123,7 +123,7 @@ def refresh_patterns(warehouse: Warehouse, deal_ids: DataFrame | None = None) ->
 
     Columns that other jobs fill, such as the sentiment, keep their values.
     """
-    deals, activities = warehouse.read("deals"), warehouse.read("activities")
+    deals, activities = warehouse.require("deals"), warehouse.require("activities")
     if deal_ids is not None:
         deals = deals.join(deal_ids.selectExpr("deal_id AS id"), "id", "left_semi")
         activities = activities_of(activities, deal_ids)
@@ -136,12 +136,22 @@ def fill_missing_patterns(warehouse: Warehouse) -> None:
         refresh_patterns(warehouse)
         return
     counted = warehouse.read("deal_patterns").where("counted_at IS NOT NULL")
-    deal_ids = warehouse.read("deals").selectExpr("id AS deal_id")
+    deal_ids = warehouse.require("deals").selectExpr("id AS deal_id")
     missing = materialize(deal_ids.join(counted, "deal_id", "left_anti"))
     if not missing.isEmpty():
         refresh_patterns(warehouse, missing)
 
 
+def with_uncounted_filled(stored: DataFrame, deals: DataFrame, activities: DataFrame) -> DataFrame:
+    """The stored ``deal_patterns``, with the metrics computed for the deals that have never been counted."""
+    counted = stored.where("counted_at IS NOT NULL")
+    uncounted = deals.join(counted.selectExpr("deal_id AS id"), "id", "left_anti")
+    if uncounted.isEmpty():
+        return counted
+    other_columns = stored.drop(*STORED_METRICS)
+    return counted.unionByName(deal_patterns(uncounted, activities).join(other_columns, "deal_id", "left"))
+
+
 def store_patterns(warehouse: Warehouse, patterns: DataFrame) -> DataFrame:
     """Upsert rows that hold all of a deal's metrics, and return the rows written."""
     return warehouse.upsert("deal_patterns", patterns.withColumn("counted_at", F.expr(time_literal(warehouse.now()))))

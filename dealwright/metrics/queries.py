@@ -13,10 +13,11 @@ _EXTRA_COUNTERS = ("messages_count", "max_call_duration")
 
 
 def update_deal_patterns(
-    spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF, deal_id: int = 0
 ) -> DataFrame:
-    """Compute every deal's communication metrics and upsert them into ``deal_patterns``."""
-    written = patterns.refresh_patterns(Warehouse.for_query(spark, folder, output, as_of))
+    """Compute the communication metrics of every deal, or of just ``deal_id``, and upsert ``deal_patterns``."""
+    chosen = spark.range(deal_id, deal_id + 1).toDF("deal_id") if deal_id else None
+    written = patterns.refresh_patterns(Warehouse.for_query(spark, folder, output, as_of), chosen)
     return written.selectExpr("deal_id", *patterns.STORED_METRICS).drop(*_EXTRA_COUNTERS)
 
 
@@ -25,7 +26,7 @@ def calculate_basic_patterns(
 ) -> DataFrame:
     """Upsert the simpler metrics, in which every activity is a touch, into ``basic_deal_patterns``."""
     warehouse = Warehouse.for_query(spark, folder, output, as_of)
-    metrics = patterns.basic_patterns(warehouse.read("deals"), warehouse.read("activities"))
+    metrics = patterns.basic_patterns(warehouse.require("deals"), warehouse.require("activities"))
     return warehouse.upsert("basic_deal_patterns", metrics).selectExpr(*metrics.columns)
 
 
@@ -34,7 +35,7 @@ def complete_deal_patterns(
 ) -> DataFrame:
     """Fill every column of ``deal_patterns``: counters, timing, sentiment, keywords, tags and forecast."""
     warehouse = Warehouse.for_query(spark, folder, output, as_of)
-    rows = complete_patterns(*map(warehouse.read, ("deals", "activities", "phrase_rules")))
+    rows = complete_patterns(*map(warehouse.require, ("deals", "activities", "phrase_rules")))
     return patterns.store_patterns(warehouse, rows).selectExpr(*rows.columns)
 
 

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 # A key is hot if it has more rows than this, and gets one salt for each such portion.
 ROWS_PER_SALT = 5_000
-MAX_SALTS = 4096
 
-# Only this many keys are treated as hot, which bounds their broadcast list. Any other key holds less than one
-# part in this many of the rows, and is processed as usual.
-MAX_HOT_KEYS = 10_000
+# Only this many keys are treated as hot, which bounds their broadcast list, and none gets more salts. So no key
+# and no salt holds more than one part in this many of the rows.
+MAX_HOT_KEYS = MAX_SALTS = 100_000
 
 _SMALL_INPUT_BYTES = 16 * 2**20
 _SMALLEST_SHARE_BYTES = 128 * 2**10

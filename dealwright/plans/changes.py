@@ -1,38 +1,31 @@
 """Finding what changed at the source, and refreshing only the metrics that it affects."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealwright.codes import COMPLETED
 from dealwright.metrics.patterns import deal_activities, fill_missing_patterns, refresh_patterns
-from dealwright.operators.merge import union_all
 from dealwright.plans.sync import SyncResult, SyncSettings, run_sync
+from dealwright.plans.sync_log import last_completed_starts
 from dealwright.schemas import LOADED_ENTITIES
-from dealwright.sources.entities import modified_recently
-from dealwright.sources.files import materialize
+from dealwright.sources.entities import latest_rows, modified_after
 from dealwright.sources.pages import LIST_ENTITIES, keyed_records, pages_of
 from dealwright.sources.warehouse import Warehouse
 
 
 def recent_changes(pages: DataFrame, as_of: datetime, hours_back: float) -> DataFrame:
     """The keyed records of the loaded entities that were modified in the ``hours_back`` hours before ``as_of``."""
-    recent = keyed_records(pages_of(pages, *LOADED_ENTITIES)).where(modified_recently(as_of, hours_back))
+    recent = keyed_records(pages_of(pages, *LOADED_ENTITIES)).where(modified_after(as_of - timedelta(hours=hours_back)))
     return recent.select("page_id", "record_position", "entity", "id", "modified_utc").distinct()
 
 
 def changes_after_cutoffs(pages: DataFrame, sync_log: DataFrame) -> DataFrame:
     """Per entity and id, the records modified after the start of the entity's last completed load.
 
-    The start is the cutoff, not the end, so that changes made during that load are not missed. An entity
-    that was never loaded has no cutoff, and all its records count.
+    An entity that was never loaded has no cutoff, and all its records count.
     """
-    cutoffs = (
-        sync_log.where(f"status = '{COMPLETED}' AND entity_type IN {LIST_ENTITIES}")
-        .groupBy(F.col("entity_type").alias("entity"))
-        .agg(F.max("started_at").alias("cutoff"))
-    )
+    cutoffs = last_completed_starts(sync_log, LIST_ENTITIES)
     return (
         keyed_records(pages_of(pages, *LIST_ENTITIES))
         .select("entity", "id", "modified_utc", "page_id", "record_position")
@@ -53,18 +46,34 @@ def sync_and_refresh(
 ) -> tuple[SyncResult, DataFrame]:
     """Run a load, then recompute the metrics of only the deals that it affected.
 
-    Returns the load's result and the metric rows written. As long as every load goes through here,
-    ``deal_patterns`` equals a full recomputation.
+    Returns the load's result and the metric rows written. Affected deals are noted in ``stale_patterns`` before
+    their rows change, and struck off after their metrics are stored. So as long as every load goes through here,
+    ``deal_patterns`` equals a full recomputation after each run, wherever an earlier one stopped. Metrics wait
+    until both deals and activities exist.
     """
-    fill_missing_patterns(warehouse)
-    old_activities = warehouse.read("activities")
-    result = run_sync(warehouse, settings, pages)
-    deals, activities = (result.loaded.get(name, warehouse.read(name).limit(0)) for name in ("deals", "activities"))
-    return result, refresh_patterns(warehouse, materialize(_affected_deals(deals, activities, old_activities)))
-
-
-def _affected_deals(changed_deals: DataFrame, changed_activities: DataFrame, old_activities: DataFrame) -> DataFrame:
-    """The ``deal_id`` of changed deals, and of the old and the new owner of each changed activity."""
-    replaced = old_activities.join(changed_activities.select("id"), "id", "left_semi")
-    owners = [deal_activities(version).select("deal_id") for version in (replaced, changed_activities)]
-    return union_all([changed_deals.selectExpr("id AS deal_id"), *owners]).distinct()
+
+    def note_affected(entity: str, records: DataFrame) -> None:
+        if entity == "deals":
+            warehouse.put("stale_patterns", records.selectExpr("id AS deal_id").distinct())
+        elif entity == "activities":
+            warehouse.put("stale_patterns", old_and_new_owners(warehouse.read(entity), latest_rows(records, entity)))
+
+    def measurable() -> bool:
+        return warehouse.exists("deals") and warehouse.exists("activities")
+
+    if was_measurable := measurable():
+        fill_missing_patterns(warehouse)
+    result = run_sync(warehouse, settings, pages, note_affected)
+    if not measurable():
+        return result, warehouse.read("deal_patterns").limit(0)
+    stale = warehouse.read("stale_patterns")
+    refreshed = refresh_patterns(warehouse, stale if was_measurable else None)
+    warehouse.replace("stale_patterns", stale.limit(0))
+    return result, refreshed
+
+
+def old_and_new_owners(stored_activities: DataFrame, changed_activities: DataFrame) -> DataFrame:
+    """The distinct ``deal_id`` that own a changed activity, or the stored row that it replaces."""
+    replaced = stored_activities.join(changed_activities.select("id"), "id", "left_semi")
+    old, new = (deal_activities(version).select("deal_id") for version in (replaced, changed_activities))
+    return old.union(new).distinct()

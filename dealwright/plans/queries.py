@@ -4,6 +4,7 @@ Each job writes to ``output``. Pass the folder itself to change it in place; wit
 trial run in scratch space.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,15 @@ from pyspark.sql import functions as F
 from dealwright.codes import DEFAULT_AS_OF
 from dealwright.metrics.patterns import activity_metrics, fill_missing_patterns, refresh_patterns
 from dealwright.operators.merge import union_all
-from dealwright.plans import changes, repairs, staging, summaries
+from dealwright.plans import changes, history, repairs, staging, summaries
 from dealwright.plans.dictionaries import dictionary_entries, refresh_dictionaries
 from dealwright.plans.stubs import STUB_LABELS, is_stub, linked_ids, write_stubs
 from dealwright.plans.sync import FULL, INCREMENTAL, SyncResult, SyncSettings, run_sync
+from dealwright.reports.leads import lead_conversions
 from dealwright.reports.views import LEADERBOARD_VIEW, register_views
 from dealwright.schemas import PARENT_TABLES, TABLES
 from dealwright.session import map_concurrently
+from dealwright.sources.entities import PROMOTED_COLUMNS, loaded_columns
 from dealwright.sources.warehouse import Warehouse, read_tables
 
 
@@ -42,6 +45,24 @@ def incremental_sync(
     return summaries.written_rows(_sync(warehouse, SyncSettings(INCREMENTAL, hours_back)))
 
 
+def catch_up_sync(
+    spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF, run_key: str = ""
+) -> DataFrame:
+    """Load all that changed since each entity's last completed load, and refresh the affected deals' metrics.
+
+    Returns the rows and metrics written. Starting it again for the same ``as_of`` or ``run_key`` resumes it.
+    """
+    settings = SyncSettings(INCREMENTAL, since_last_run=True, run_key=run_key or f"catch-up {as_of.isoformat()}")
+    result, refreshed = changes.sync_and_refresh(Warehouse.for_query(spark, folder, output, as_of), settings)
+    result.raise_failed_loads()
+    written = summaries.written_rows(replace(result, backfilled=None)).select("table_name", "id", "action", "modified")
+    metrics = ("total_activities", "touches_count", "last_activity_date", "days_to_close")
+    described = refreshed.selectExpr(
+        "'deal_patterns' AS table_name", "deal_id AS id", "'refreshed' AS action", *metrics
+    )
+    return union_all([written, described])
+
+
 def load_dictionaries(
     spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -51,6 +72,25 @@ def load_dictionaries(
     return dictionary_entries(warehouse)
 
 
+def load_managers(
+    spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Load the source's user list, which gives placeholder managers their real names; returns the table."""
+    warehouse = Warehouse.for_query(spark, folder, output, as_of)
+    _sync(warehouse, SyncSettings(FULL, entities=["managers"], dictionaries=False))
+    shown = [column for column in TABLES["managers"].columns if column in ("is_admin", *loaded_columns("managers"))]
+    return warehouse.read("managers").select("id", *shown, "created_at", is_stub("managers").alias("is_stub"))
+
+
+def load_leads(
+    spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Load all landed leads; returns each with the deals and wins that it led to."""
+    warehouse = Warehouse.for_query(spark, folder, output, as_of)
+    _sync(warehouse, SyncSettings(FULL, entities=["leads"], dictionaries=False))
+    return lead_conversions(warehouse.read("leads"), warehouse.require("deals"))
+
+
 def load_companies(
     spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -79,6 +119,15 @@ def load_activities(
     return _load_table(Warehouse.for_query(spark, folder, output, as_of), "activities")
 
 
+def build_deal_history(
+    spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Record each deal's successive stages, amounts, assignees and closing dates; returns all versions."""
+    warehouse = Warehouse.for_query(spark, folder, output, as_of)
+    history.extend_history(warehouse, warehouse.require("api_pages"))
+    return warehouse.read("deal_history").drop("fetch_order")
+
+
 def sync_to_leaderboard(
     spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -103,11 +152,11 @@ def refresh_changed_patterns(
     result, refreshed = changes.sync_and_refresh(warehouse, settings)
     result.raise_failed_loads()
     return (
-        warehouse.read("deal_patterns")
-        .join(refreshed.select("deal_id", "change_action"), "deal_id", "left")
+        warehouse.require("deal_patterns")
+        .join(refreshed.selectExpr("deal_id", "true AS refreshed"), "deal_id", "left")
         .selectExpr(
             "deal_id",
-            "change_action IS NOT NULL AS refreshed",
+            "refreshed IS NOT NULL AS refreshed",
             "total_activities",
             "calls_count",
             "emails_count",
@@ -127,7 +176,7 @@ def changes_since_last_run(spark: SparkSession, folder: str) -> DataFrame:
 def scan_modified_since(
     spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, hours_back: float = 24.0
 ) -> DataFrame:
-    """The landed records that were modified in the last hours: what an incremental load would look at."""
+    """The landed companies, contacts, deals and activities that were modified in the last hours."""
     return changes.recent_changes(*read_tables(spark, folder, "api_pages"), as_of, hours_back)
 
 
@@ -141,7 +190,7 @@ def backfill_deal_fields(
 ) -> DataFrame:
     """Patch deals that lack a type or category from lookups; returns those deals as they are afterwards."""
     warehouse = Warehouse.for_query(spark, folder, output, as_of)
-    incomplete = repairs.incomplete_deals(warehouse.read("deals"))
+    incomplete = repairs.incomplete_deals(warehouse.require("deals"))
     patched = repairs.backfill_deals(warehouse, warehouse.require("api_pages"))
     return _after_repair(incomplete, patched, "patched")
 
@@ -152,9 +201,9 @@ def resolve_company_stubs(
     """Replace stub companies whose record has arrived; returns all former stubs with their deal counts."""
     warehouse = Warehouse.for_query(spark, folder, output, as_of)
     shown = ("title", "company_type", "phone", "email", "assigned_by_id", "date_create")
-    stubs = warehouse.read("companies").where(is_stub("companies")).select("id", *shown)
+    stubs = warehouse.require("companies").where(is_stub("companies")).select("id", *shown)
     resolved = repairs.resolve_stub_companies(warehouse, warehouse.require("api_pages"))
-    deal_counts = warehouse.read("deals").groupBy(F.col("company_id").alias("id")).count()
+    deal_counts = warehouse.require("deals").groupBy(F.col("company_id").alias("id")).count()
     return (
         _after_repair(stubs, resolved, "resolved")
         .join(deal_counts, "id", "left")
@@ -198,10 +247,10 @@ def delete_deals_cascade(
 ) -> DataFrame:
     """Delete the deals that the source no longer has, with their metrics; returns what is left per deal."""
     warehouse = Warehouse.for_query(spark, folder, output, as_of)
-    before = warehouse.read("deals").select("id")
+    before = warehouse.require("deals").select("id")
     fill_missing_patterns(warehouse)
     repairs.delete_deals(warehouse, repairs.deleted_deal_ids(warehouse.require("api_pages")))
-    activities = activity_metrics(warehouse.read("activities")).selectExpr("deal_id AS id", "total_activities")
+    activities = activity_metrics(warehouse.require("activities")).selectExpr("deal_id AS id", "total_activities")
     return (
         before.join(warehouse.read("deals").selectExpr("id", "true AS has_deal"), "id", "left")
         .join(warehouse.read("deal_patterns").selectExpr("deal_id AS id", "true AS has_metrics"), "id", "left")
@@ -221,7 +270,7 @@ def promote_raw_deal_fields(
     """Fill further deal columns from the kept source records, without fetching; returns those columns."""
     warehouse = Warehouse.for_query(spark, folder, output, as_of)
     repairs.promote_deal_fields(warehouse)
-    return warehouse.read("deals").select("id", *repairs.PROMOTED_COLUMNS)
+    return warehouse.read("deals").select("id", *PROMOTED_COLUMNS)
 
 
 def _sync(warehouse: Warehouse, settings: SyncSettings) -> SyncResult:

@@ -3,22 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealwright.functions import values
-from dealwright.operators.cleansing import clean_flags, clean_integers, fill_empty
 from dealwright.operators.merge import latest_per_key
 from dealwright.plans.stubs import is_stub, write_stubs
 from dealwright.schemas import UPDATE_STAMP
-from dealwright.sources.entities import latest_rows, typed_entries
+from dealwright.sources.entities import PROMOTED_COLUMNS, latest_rows, read_from_kept_records, typed_entries
 from dealwright.sources.files import materialize
-from dealwright.sources.pages import COMPANY_LOOKUP, DEAL_LOOKUP, open_pages, pages_of, with_fields
+from dealwright.sources.pages import COMPANY_LOOKUP, DEAL_LOOKUP, open_pages, pages_of
 from dealwright.sources.warehouse import Warehouse
 
 _DELETED_ERROR = "NOT_FOUND"
 
-_PROMOTED_FLAGS = ("is_new", "is_recurring", "is_return_customer", "is_repeated_approach")
-_PROMOTED_VALUES = ("lead_id", "additional_info", "location_id")
-PROMOTED_COLUMNS = (*_PROMOTED_FLAGS, *_PROMOTED_VALUES, "delivery_kind")
-
 
 def incomplete_deals(deals: DataFrame) -> DataFrame:
     """The deals that lack a type or a category, and so need a lookup."""
@@ -36,7 +30,7 @@ def backfill_deals(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
 
 def resolve_stub_companies(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """Replace stub companies whose record came in a list or lookup page; returns the rows written."""
-    stubs = warehouse.read("companies").where(is_stub("companies")).select("id")
+    stubs = warehouse.require("companies").where(is_stub("companies")).select("id")
     landed = latest_rows(typed_entries(pages_of(pages, "companies", COMPANY_LOOKUP), "companies"), "companies")
     arrived = materialize(landed.join(stubs, "id"))
     write_stubs(warehouse, "managers", {"companies": arrived})
@@ -44,44 +38,36 @@ def resolve_stub_companies(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
 
 
 def deleted_deal_ids(pages: DataFrame) -> DataFrame:
-    """The ids whose last lookup was answered with "not found". No other failure proves a deletion."""
+    """The ids whose last lookup, at ``fetch_order``, said "not found". No other failure proves a deletion."""
     answers = open_pages(pages_of(pages, DEAL_LOOKUP)).selectExpr(
         "try_cast(entity_filter AS bigint) AS id", "entity_filter", "fetched_at", "page_id", "error"
     )
     return (
         answers.where("entity_filter = string(id)")
         .groupBy("id")
-        .agg(F.expr("max_by(error, struct(fetched_at, page_id)) AS error"))
-        .where(f"error = '{_DELETED_ERROR}'")
-        .select("id")
+        .agg(F.expr("max(struct(fetched_at, page_id, error)) AS last"))
+        .where(f"last.error = '{_DELETED_ERROR}'")
+        .selectExpr("id", "struct(last.fetched_at, last.page_id, 0 AS record_position) AS fetch_order")
     )
 
 
 def delete_deals(warehouse: Warehouse, ids: DataFrame) -> None:
     """Delete deals with their metric rows. Their activities stay.
 
-    Metrics go first, so that a stop in between leaves no metric row without its deal.
+    ``ids`` are as :func:`deleted_deal_ids` gives them, and are remembered so that no older page brings a deal
+    back. Metrics go before the deals, so that a stop in between leaves no metric row without its deal.
     """
-    ids = materialize(ids)
+    ids = warehouse.put("deleted_deals", ids).select("id")
     for table in ("deal_patterns", "basic_deal_patterns"):
         if warehouse.exists(table):
             warehouse.delete(table, ids.selectExpr("id AS deal_id"))
     warehouse.delete("deals", ids)
 
 
-def with_promoted_fields(deals: DataFrame) -> DataFrame:
-    """Fill the columns that loads leave empty from each deal's kept source record."""
-    parsed = with_fields(
-        deals,
-        [*[column.upper() for column in _PROMOTED_VALUES], "UF_DELIVERY"],
-        variants=[column.upper() for column in _PROMOTED_FLAGS],
-    )
-    raw = {column: F.expr(f"fields.{column.upper()}") for column in (*_PROMOTED_FLAGS, *_PROMOTED_VALUES)}
-    raw["delivery_kind"] = F.expr(f"{values.json_object('fields.UF_DELIVERY', 'struct<KIND:string>')}.KIND")
-    cleaned = clean_integers(clean_flags(parsed.withColumns(raw), _PROMOTED_FLAGS), ["lead_id"])
-    return fill_empty(cleaned, dict.fromkeys((*_PROMOTED_VALUES, "delivery_kind"))).drop("fields")
-
-
 def promote_deal_fields(warehouse: Warehouse) -> None:
-    """Store :func:`with_promoted_fields`. Every row changes, so the table is rewritten without a join."""
-    warehouse.replace("deals", with_promoted_fields(warehouse.read("deals")).drop(UPDATE_STAMP))
+    """Fill the columns that an export lacks from each deal's kept record; loads keep them current afterwards.
+
+    Every row changes, so the table is rewritten without a join.
+    """
+    promoted = read_from_kept_records(warehouse.require("deals"), "deals", PROMOTED_COLUMNS)
+    warehouse.replace("deals", promoted.drop(UPDATE_STAMP))

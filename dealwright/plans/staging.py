@@ -1,10 +1,11 @@
 """Staging: parsing an entity's pages once, and setting aside what cannot be loaded."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dealwright.schemas import LOADED_ENTITIES, TABLES
 from dealwright.session import map_concurrently
-from dealwright.sources.entities import latest_rows, typed_entries
+from dealwright.sources.entities import latest_rows, page_entity, typed_entries, typed_texts
 from dealwright.sources.files import materialize, write_and_read
 from dealwright.sources.pages import pages_of
 from dealwright.sources.warehouse import Warehouse
@@ -13,23 +14,31 @@ ACCEPTED = "accepted"
 KEYLESS = "keyless"
 FAILED_PAGE = "failed_page"
 
+# Where a record stood. The records of a page that landed twice are the only ones that share it.
+PLACE = ["page_id", "record_position"]
 
-def stage_entity(warehouse: Warehouse, pages: DataFrame, entity: str, condition: str = "true") -> DataFrame:
-    """Write the typed records of the entity's list pages to ``staged/<entity>/`` and return them.
 
-    One pass fills a subfolder for each ``verdict``: accepted records, which are keyed and meet the SQL
-    ``condition``; keyless records; and failed pages with their bodies. A page that landed twice counts once.
-    The steps of a load then read only the columns they need, instead of parsing JSON again.
+def stage_entity(warehouse: Warehouse, texts: DataFrame, entity: str) -> DataFrame:
+    """Type the entity's rows among :func:`record_texts`, write them to ``staged/<entity>/`` and return them.
+
+    One pass without a shuffle fills a subfolder for each ``verdict``: accepted records, keyless records, and
+    failed pages with their bodies. The steps of a load then read only the columns they need, instead of parsing
+    JSON again. A page that landed twice is staged twice, which changes no latest record; the rejects among its
+    rows are set aside once, in ``rejected/<entity>/``.
     """
     verdict = f"""CASE
         WHEN failed THEN '{FAILED_PAGE}' WHEN id IS NULL THEN '{KEYLESS}' ELSE '{ACCEPTED}'
     END AS verdict"""
     entries = (
-        typed_entries(pages_of(pages, entity).dropDuplicates(["page_id"]), entity)
-        .where(f"failed OR (raw_data IS NOT NULL AND (({condition}) OR id IS NULL))")
+        typed_texts(pages_of(texts, page_entity(entity)), entity)
+        .where("failed OR raw_data IS NOT NULL")
         .selectExpr("* EXCEPT (modified, modified_utc)", verdict)
     )
-    return write_and_read(entries, warehouse.new_path(f"staged/{entity}"), "verdict")
+    staged = write_and_read(entries, warehouse.new_path(f"staged/{entity}"), "verdict")
+    if any(f"verdict={ACCEPTED}" not in file for file in staged.inputFiles()):
+        rejects = staged.where(f"verdict != '{ACCEPTED}'").distinct()
+        rejects.write.partitionBy("verdict").parquet(warehouse.new_path(f"rejected/{entity}"))
+    return staged
 
 
 def accepted(staged: DataFrame) -> DataFrame:
@@ -38,8 +47,13 @@ def accepted(staged: DataFrame) -> DataFrame:
 
 
 def upsert_records(warehouse: Warehouse, entity: str, records: DataFrame) -> DataFrame:
-    """Store the latest of each id's accepted records, unless a later fetch is stored already."""
-    return warehouse.upsert(entity, latest_rows(records, entity), version="fetch_order")
+    """Store the latest of each id's accepted records, unless a later fetch stored or deleted the row already."""
+    rows = latest_rows(records, entity)
+    if entity == "deals" and warehouse.exists("deleted_deals"):
+        deletions = warehouse.read("deleted_deals").toDF("deleted_id", "deleted_by")
+        rows = rows.join(deletions, F.expr("id = deleted_id AND fetch_order < deleted_by"), "left_anti")
+    low, high = records.selectExpr("coalesce(min(id), 0)", "coalesce(max(id), -1)").first()
+    return warehouse.upsert(entity, rows, version="fetch_order", within=f"id BETWEEN {low} AND {high}")
 
 
 def landed_foreign_keys(pages: DataFrame) -> dict[str, DataFrame]:

@@ -15,6 +15,7 @@ _HEADLINE_COLUMNS = {
     "managers": ("name", "NULL", "NULL"),
     "companies": ("title", "assigned_by_id", "date_modify"),
     "contacts": ("name", "assigned_by_id", "date_modify"),
+    "leads": ("title", "assigned_by_id", "date_modify"),
     "deals": ("title", "assigned_by_id", "date_modify"),
     "activities": ("subject", "responsible_id", "last_updated"),
 }
@@ -41,7 +42,7 @@ def load_totals(warehouse: Warehouse, result: SyncResult) -> DataFrame:
             "count_if(NOT is_new_stub) AS rows_after",
         )
 
-    return union_all(totals(table) for table in ENTITY_TABLES)
+    return union_all(totals(table) for table in dict.fromkeys((*ENTITY_TABLES, *result.loaded)))
 
 
 def written_rows(result: SyncResult) -> DataFrame:
@@ -58,7 +59,9 @@ def written_rows(result: SyncResult) -> DataFrame:
             f"cast({category} AS bigint) AS deal_category_id",
         )
 
-    parts = [described(table, rows, "change_action") for table, rows in result.loaded.items()]
+    # A resumed run that had nothing left to do has written no rows.
+    parts = [described("deals", result.log.warehouse.read("deals").limit(0), "string(NULL)")]
+    parts += [described(table, rows, "change_action") for table, rows in result.loaded.items()]
     parts += [described(table, rows, "'stub'") for table, rows in result.stubs.items()]
     if result.backfilled is not None:
         only_backfilled = result.backfilled

@@ -1,21 +1,24 @@
 """Full and incremental loads of landed pages into the warehouse."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from dealwright.operators.merge import INSERTED, UPDATED
+from dealwright.operators.merge import INSERTED, UPDATED, union_all
 from dealwright.plans.dictionaries import refresh_dictionaries
+from dealwright.plans.landing import parse_new_pages
 from dealwright.plans.repairs import backfill_deals
-from dealwright.plans.staging import ACCEPTED, KEYLESS, accepted, stage_entity, upsert_records
+from dealwright.plans.staging import ACCEPTED, KEYLESS, PLACE, accepted, stage_entity, upsert_records
 from dealwright.plans.stubs import parent_tables, write_stubs
-from dealwright.plans.sync_log import SyncLog
-from dealwright.schemas import LOADED_ENTITIES
+from dealwright.plans.sync_log import SyncLog, last_completed_starts
+from dealwright.schemas import LOADABLE_TABLES, LOADED_ENTITIES
 from dealwright.session import background_jobs
-from dealwright.sources.entities import modified_recently
+from dealwright.sources.entities import modified_after
+from dealwright.sources.pages import pages_of, record_texts
 from dealwright.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -24,6 +27,9 @@ FULL = "full"
 INCREMENTAL = "incremental"
 _DEFAULT_ENTITIES = {FULL: LOADED_ENTITIES, INCREMENTAL: ("contacts", "deals", "activities")}
 
+# Is told an entity and its accepted records just before they are stored.
+WriteHook = Callable[[str, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class SyncSettings:
@@ -31,7 +37,9 @@ class SyncSettings:
 
     A full run takes every landed record. An incremental one first backfills incomplete deals, then takes the
     records modified in the last ``hours_back`` hours, and leaves companies out unless ``entities`` names
-    them. Starting a run again with the same ``run_key`` skips the entities that it has completed.
+    them. With ``since_last_run`` it takes those modified since their entity's last completed load began, so that
+    an outage of any length loses nothing. Managers, who have no modification time, are always loaded in full.
+    Starting a run again with the same ``run_key`` skips the entities that it has completed.
     """
 
     mode: str = INCREMENTAL
@@ -40,20 +48,21 @@ class SyncSettings:
     dictionaries: bool = True
     backfill: bool = True
     run_key: str | None = None
+    since_last_run: bool = False
 
     def __post_init__(self) -> None:
         if self.mode not in _DEFAULT_ENTITIES:
             raise ValueError(f"mode must be {FULL!r} or {INCREMENTAL!r}, not {self.mode!r}")
         if self.hours_back is None or self.hours_back <= 0:
             raise ValueError("hours_back must be a positive number")
-        if unknown := set(self.entities or ()) - set(LOADED_ENTITIES):
-            raise ValueError(f"cannot load {sorted(unknown)}; the entities are {LOADED_ENTITIES}")
+        if unknown := set(self.entities or ()) - set(LOADABLE_TABLES):
+            raise ValueError(f"cannot load {sorted(unknown)}; the entities are {LOADABLE_TABLES}")
 
     @property
     def load_order(self) -> list[str]:
         """The entities to load, parents first."""
         wanted = self.entities or _DEFAULT_ENTITIES[self.mode]
-        return [entity for entity in LOADED_ENTITIES if entity in wanted]
+        return [entity for entity in LOADABLE_TABLES if entity in wanted]
 
 
 @dataclass
@@ -68,26 +77,36 @@ class SyncResult:
 
     def raise_failed_loads(self) -> None:
         """Fail if an entity could not be loaded. Dictionaries and the backfill are only best effort."""
-        failed = [step for step in self.errors if step in LOADED_ENTITIES]
+        failed = [step for step in self.errors if step in LOADABLE_TABLES]
         if failed:
             raise RuntimeError(f"could not load {', '.join(failed)}") from self.errors[failed[0]]
 
 
-def run_sync(warehouse: Warehouse, settings: SyncSettings, pages: DataFrame | None = None) -> SyncResult:
-    """Load ``pages``, by default the table ``api_pages``, and log each entity in ``sync_log``.
+def run_sync(
+    warehouse: Warehouse, settings: SyncSettings, pages: DataFrame | None = None, before_write: WriteHook | None = None
+) -> SyncResult:
+    """Load ``pages``, by default the :func:`stored_pages`, and log each entity in ``sync_log``.
 
     Per id the last record in fetch order wins, also against earlier runs, so loading twice or out of order
     gives the same tables. A step that fails is reported in the result and does not stop the others.
     """
-    pages = warehouse.require("api_pages") if pages is None else pages
+    pages = stored_pages(warehouse, settings) if pages is None else pages
     incremental = settings.mode == INCREMENTAL
-    condition = modified_recently(warehouse.now(), settings.hours_back) if incremental else "true"
     result = SyncResult(SyncLog(warehouse, settings.mode, settings.run_key))
     pending = [entity for entity in settings.load_order if entity not in result.log.completed_before]
+    cutoffs = _cutoffs(warehouse, settings, [entity for entity in pending if incremental and entity != "managers"])
+
+    def stage(entity: str) -> DataFrame:
+        if entity not in cutoffs:
+            return stage_entity(warehouse, record_texts(pages), entity)
+        changed = landed.result().where(f"id IS NULL OR {modified_after(cutoffs[entity])}")
+        return stage_entity(warehouse, changed.drop("id", "modified_utc"), entity)
 
     with background_jobs(warehouse.spark) as submit:
-        # Parsing is most of the work and touches no table, so it runs ahead of the ordered writes.
-        staging = {entity: submit(stage_entity, warehouse, pages, entity, condition) for entity in pending}
+        # Parsing is most of the work and touches no entity table, so it runs ahead of the ordered writes.
+        if cutoffs:
+            landed = submit(parse_new_pages, warehouse, pages_of(pages, *cutoffs))
+        staging = {entity: submit(stage, entity) for entity in pending}
         result.log.start(pending)
         if settings.dictionaries:
             with _isolated(result, "dictionaries"):
@@ -109,13 +128,28 @@ def run_sync(warehouse: Warehouse, settings: SyncSettings, pages: DataFrame | No
                 if table not in result.stubs:
                     children = {name: rows for name, rows in records.items() if name != table}
                     result.stubs[table] = write_stubs(warehouse, table, children)
+            if before_write:
+                before_write(entity, records[entity])
             result.loaded[entity] = upsert_records(warehouse, entity, records[entity])
             result.log.complete(entity, _counts(staged[entity], result.loaded[entity]))
     return result
 
 
+def stored_pages(warehouse: Warehouse, settings: SyncSettings) -> DataFrame:
+    """The pages that the run needs: ``user_pages`` for managers, and ``api_pages`` for all else."""
+    tables = {"user_pages" if entity == "managers" else "api_pages" for entity in settings.load_order}
+    return union_all(map(warehouse.require, sorted(tables)))
+
+
+def _cutoffs(warehouse: Warehouse, settings: SyncSettings, entities: list[str]) -> dict[str, datetime | None]:
+    """Per entity, the time after which its changes are loaded; None takes all records."""
+    if not settings.since_last_run:
+        return dict.fromkeys(entities, warehouse.now() - timedelta(hours=settings.hours_back))
+    return dict.fromkeys(entities) | dict(last_completed_starts(warehouse.read("sync_log"), entities).collect())
+
+
 def _counts(staged: DataFrame, written: DataFrame) -> dict[str, int]:
-    outcomes = staged.select("verdict").union(written.select("change_action"))
+    outcomes = staged.select(*PLACE, "verdict").distinct().select("verdict").union(written.select("change_action"))
     counts = outcomes.selectExpr(
         f"count_if(verdict = '{ACCEPTED}') AS records_processed",
         f"count_if(verdict = '{KEYLESS}') AS records_failed",

@@ -5,6 +5,7 @@ import time
 from collections.abc import Sequence
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealwright.codes import COMPLETED, FAILED, RUNNING
@@ -12,6 +13,15 @@ from dealwright.schemas import TABLES
 from dealwright.sources.warehouse import Warehouse
 
 
+def last_completed_starts(sync_log: DataFrame, entities: Sequence[str]) -> DataFrame:
+    """``(entity, cutoff)``: when the last completed load of each of the entities began, if there was one.
+
+    The start is the cutoff, not the end, so that changes made during that load are not missed.
+    """
+    completed = sync_log.where(f"status = '{COMPLETED}'").where(F.col("entity_type").isin(*entities))
+    return completed.groupBy(F.col("entity_type").alias("entity")).agg(F.max("started_at").alias("cutoff"))
+
+
 class SyncLog:
     """Logs the loads of one start of a run; ``entries`` holds their rows by entity.
 
@@ -20,7 +30,7 @@ class SyncLog:
     """
 
     def __init__(self, warehouse: Warehouse, sync_type: str, run_key: str | None = None) -> None:
-        self._warehouse = warehouse
+        self.warehouse = warehouse
         self._opened_at, self._opened_tick = warehouse.now(), time.monotonic()
         log = warehouse.read("sync_log").withColumn("same_run", F.col("run_key") == F.lit(run_key))
         state = log.selectExpr(
@@ -64,4 +74,4 @@ class SyncLog:
     def _write(self, entities: Sequence[str]) -> None:
         listed = F.lit(json.dumps([self.entries[entity] for entity in entities]))
         rows = F.inline(F.from_json(listed, f"array<struct<{TABLES['sync_log'].ddl}>>"))
-        self._warehouse.put("sync_log", self._warehouse.spark.range(1, numPartitions=1).select(rows))
+        self.warehouse.put("sync_log", self.warehouse.spark.range(1, numPartitions=1).select(rows))

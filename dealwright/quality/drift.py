@@ -7,17 +7,15 @@ from dealwright.codes import DEFAULT_CURRENCY
 from dealwright.operators import cleansing
 from dealwright.plans.stubs import is_stub
 from dealwright.schemas import TABLES
-from dealwright.sources.entities import MULTI_VALUES, mapped_columns
+from dealwright.sources.entities import DERIVED, MULTI_VALUES, mapped_columns
 from dealwright.sources.pages import with_fields
 
-ENTITIES_WITH_RECORDS = ("companies", "contacts", "deals")
-
 
 def column_drift(rows: DataFrame, entity: str) -> DataFrame:
     """Per column, how many rows differ from what their kept record reads as today, and the first such id.
 
     Differences come from edits by hand, from backfills, or from rules that have changed since the load.
-    Stubs and rows without a readable record are not checked.
+    Stubs and rows without a readable record, such as activities that no load has written, are not checked.
     """
     columns = mapped_columns(entity)
     checked = _read_again(rows.where(~is_stub(entity)), entity)
@@ -41,9 +39,11 @@ def _read_again(rows: DataFrame, entity: str) -> DataFrame:
         return [name for name in columns if table.columns[name] in sql_types and name not in MULTI_VALUES]
 
     lists = [name for name in columns if name in MULTI_VALUES]
+    duration_fields, duration = DERIVED["activities", "call_duration"]
+    sources = {name: duration if name == "call_duration" else f"fields.{name.upper()}" for name in columns}
     parsed = with_fields(
         rows.select("id", "raw_data", F.struct(*columns).alias("stored")),
-        [name.upper() for name in columns],
+        [*[name.upper() for name in columns], *duration_fields],
         variants=[name.upper() for name in (*lists, *of_type("boolean"))],
     )
     defaults = dict.fromkeys((*of_type("string"), *table.parents))
@@ -51,13 +51,13 @@ def _read_again(rows: DataFrame, entity: str) -> DataFrame:
         defaults["currency_id"] = DEFAULT_CURRENCY
     cleaned = (
         parsed.where("fields IS NOT NULL")
-        .selectExpr("id", "stored", *[f"fields.{name.upper()} AS {name}" for name in columns])
-        .transform(cleansing.clean_integers, of_type("bigint"))
+        .selectExpr("id", "stored", *[f"{sql} AS {name}" for name, sql in sources.items()])
+        .transform(cleansing.clean_integers, of_type("bigint", "int"))
         .transform(cleansing.clean_amounts, of_type("decimal(20,4)"))
         .transform(cleansing.clean_timestamps, of_type("timestamp_ntz", "date"))
         .transform(cleansing.clean_flags, of_type("boolean"))
         .transform(cleansing.primary_values, lists)
         .transform(cleansing.fill_empty, defaults)
-        .withColumns({name: F.col(name).cast("date") for name in of_type("date")})
+        .withColumns({name: F.col(name).try_cast(table.columns[name]) for name in of_type("date", "int")})
     )
     return cleansing.with_full_name(cleaned) if "full_name" in columns else cleaned

@@ -19,6 +19,22 @@ from dealwright.sources.pages import pages_of
 _OWNER_TABLES = {OWNER_DEAL: "deals", OWNER_CONTACT: "contacts", OWNER_COMPANY: "companies"}
 _PARENT = ["parent_table", "parent_id"]
 
+# The foreign keys outside the five entity tables, as (table, column, parent table), and the columns that
+# dictionary entries must have.
+_SIDE_LINKS = (
+    ("deal_stages", "category_id", "deal_categories"),
+    ("leads", "assigned_by_id", "managers"),
+    ("leads", "created_by_id", "managers"),
+    ("deals", "lead_id", "leads"),
+    ("deal_patterns", "deal_id", "deals"),
+)
+_REQUIRED = (
+    ("deal_categories", "name"),
+    ("deal_stages", "name"),
+    ("deal_stages", "status_id"),
+    ("lead_statuses", "name"),
+)
+
 # Ways in which a deal can contradict itself or the stage dictionary, whose columns begin with listed_.
 _CONTRADICTIONS = {
     "unknown_stage": "stage_id IS NOT NULL AND listed_meaning IS NULL",
@@ -37,7 +53,8 @@ class BrokenKeyError(ValueError):
 
 def require_unique_ids(tables: Mapping[str, DataFrame]) -> None:
     """Raise :class:`BrokenKeyError` unless the id of every table is filled and unique."""
-    repeats = stored_ids(tables).groupBy("entity", "id").count().where("id IS NULL OR count > 1")
+    ids = stored_ids({name: rows.selectExpr("string(id) AS id") for name, rows in tables.items()})
+    repeats = ids.groupBy("entity", "id").count().where("id IS NULL OR count > 1")
     broken = repeats.groupBy("entity").agg(F.sum("count")).collect()
     if broken:
         described = ", ".join(f"{table} ({rows} rows)" for table, rows in sorted(broken))
@@ -65,6 +82,23 @@ def dangling_links(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def side_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Dangling links of leads, stages and metrics, and missing dictionary values. Every table needs an ``id``."""
+
+    def cells(table: str, column: str, violation: str) -> DataFrame:
+        named = (f"'{table}' AS table_name", f"'{column}' AS column_name", f"'{violation}' AS violation")
+        return tables[table].selectExpr(*named, "string(id) AS id", f"{column} AS parent_id")
+
+    links = union_all(
+        cells(table, column, "foreign_key").withColumn("parent_table", F.lit(parent))
+        for table, column, parent in _SIDE_LINKS
+    )
+    known = stored_ids({parent: tables[parent] for _, _, parent in _SIDE_LINKS})
+    dangling = _without_parent(materialize(links.where("parent_id IS NOT NULL")), known, ["id"])
+    missing = [cells(*required, "not_null").where("parent_id IS NULL").drop("parent_id") for required in _REQUIRED]
+    return union_all([dangling, *missing]).select("table_name", "id", "column_name", "violation", *_PARENT)
+
+
 def contradictory_deals(deals: DataFrame, stages: DataFrame) -> DataFrame:
     """One row per deal and ``problem``. Such deals drop out of funnels and win rates, or distort durations."""
     listed = stages.selectExpr(
@@ -87,14 +121,15 @@ def rejected_records(pages: DataFrame, parents: Mapping[str, DataFrame]) -> Data
     ``parents`` nor landed.
     """
     place = ("page_id", "record_position", "entity", "id")
-    records = materialize(
+    landed = materialize(
         union_all(
-            typed_entries(pages_of(pages, entity).dropDuplicates(["page_id"]), entity, TABLES[entity].parents)
+            typed_entries(pages_of(pages, entity), entity, TABLES[entity].parents)
             .where("raw_data IS NOT NULL")
             .select(*place, "raw_data", *TABLES[entity].parents)
             for entity in LOADED_ENTITIES
         )
     )
+    records = landed.drop("raw_data").distinct()
     earlier = "min(record_position) OVER (PARTITION BY page_id, id) < record_position"
     bad_ids = records.selectExpr(
         *place,
@@ -108,11 +143,12 @@ def rejected_records(pages: DataFrame, parents: Mapping[str, DataFrame]) -> Data
     unknown_parents = _without_parent(links, known, ["page_id"]).selectExpr(
         *place, "upper(column_name) AS field_name", "'unknown_parent' AS violation", "parent_id"
     )
-    texts = records.select("page_id", "record_position", "raw_data")
+    texts = landed.select("page_id", "record_position", "raw_data")
     return (
         union_all([bad_ids, unknown_parents])
         .join(texts, ["page_id", "record_position"])
         .select("page_id", "record_position", "field_name", "entity", "id", "violation", "parent_id", "raw_data")
+        .distinct()
     )
 
 

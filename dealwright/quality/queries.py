@@ -5,12 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dealwright.codes import DEFAULT_AS_OF, DEFAULT_LOG_AS_OF
+from dealwright.metrics.patterns import refresh_patterns
 from dealwright.operators.merge import union_all
+from dealwright.plans.dictionaries import refresh_dictionaries
+from dealwright.plans.staging import upsert_records
 from dealwright.quality import drift, extraction, integrity, monitoring, profile, reconciliation
 from dealwright.quality.duplicates import duplicate_groups
 from dealwright.schemas import ENTITY_TABLES, LOADED_ENTITIES, PARENT_TABLES, TABLES
+from dealwright.sources.entities import read_from_kept_records, typed_entries
 from dealwright.sources.files import materialize, write_and_read
 from dealwright.sources.json_lines import export_json
+from dealwright.sources.pages import pages_of
 from dealwright.sources.warehouse import Warehouse, read_tables, tables_by_name
 
 _BOOKKEEPING = ("id", "raw_data", "created_at")
@@ -66,6 +71,24 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.dangling_links(tables)
 
 
+def check_lead_and_dictionary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The broken links and missing names that loading leads, dictionaries and metrics would leave.
+
+    Those loads are tried in scratch space, and add no stubs. Fails if a table's key is not filled and unique.
+    """
+    trial = Warehouse.for_query(spark, folder)
+    refresh_dictionaries(trial)
+    refresh_patterns(trial)
+    landed = typed_entries(pages_of(trial.require("api_pages"), "leads"), "leads")
+    upsert_records(trial, "leads", materialize(landed.where("id IS NOT NULL")))
+
+    tables = {name: trial.require(name) for name in ("deal_categories", "deal_stages", "lead_statuses", "leads")}
+    tables["deals"] = read_from_kept_records(trial.require("deals"), "deals", ["lead_id"])
+    tables["deal_patterns"] = trial.require("deal_patterns").selectExpr("deal_id AS id", "deal_id")
+    integrity.require_unique_ids(tables | {"deals": trial.require("deals")})
+    return integrity.side_violations(tables | {"managers": trial.require("managers")})
+
+
 def deal_contradictions(spark: SparkSession, folder: str) -> DataFrame:
     """The deals whose stage, outcome, closed flag and dates disagree, as a list for their managers to mend."""
     return integrity.contradictory_deals(*read_tables(spark, folder, "deals", "deal_stages"))
@@ -86,7 +109,7 @@ def stored_value_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored column, the rows that no longer agree with the source record kept beside them."""
     return union_all(
         drift.column_drift(rows, name).selectExpr(f"'{name}' AS table_name", "*")
-        for name, rows in tables_by_name(spark, folder, *drift.ENTITIES_WITH_RECORDS).items()
+        for name, rows in tables_by_name(spark, folder, *LOADED_ENTITIES).items()
     )
 
 

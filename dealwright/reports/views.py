@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from dealwright.metrics.patterns import deal_patterns
+from dealwright.metrics.patterns import deal_patterns, with_uncounted_filled
 from dealwright.reports.deals import analytics
 from dealwright.reports.managers import leaderboard
 from dealwright.schemas import PARENT_TABLES, TABLES
@@ -21,14 +21,15 @@ def publish(rows: DataFrame, view: str) -> DataFrame:
 def register_views(warehouse: Warehouse) -> None:
     """Publish the existing tables, as they are now, and what is built on them.
 
-    The two analysis views use the stored ``deal_patterns``. ``deal_metrics(<id>)`` computes one deal's
-    metrics afresh; the id reaches both table scans as a filter.
+    The two analysis views use the stored ``deal_patterns``, and compute the metrics of deals that have none yet.
+    ``deal_metrics(<id>)`` computes one deal's metrics afresh; the id reaches both table scans as a filter.
     """
     needed = (*PARENT_TABLES, "deals", "activities", "deal_patterns")
     tables = {
         name: publish(warehouse.read(name), name) for name in TABLES if name in needed or warehouse.exists(name)
     }
-    deals, patterns = tables["deals"], tables["deal_patterns"]
+    deals = tables["deals"]
+    patterns = with_uncounted_filled(tables["deal_patterns"], deals, tables["activities"])
     measured = deals.join(patterns.withColumnRenamed("deal_id", "id"), "id", "left")
     publish(analytics(deals, patterns, **{name: tables[name] for name in PARENT_TABLES}), ANALYTICS_VIEW)
     publish(leaderboard(tables["managers"], measured), LEADERBOARD_VIEW)

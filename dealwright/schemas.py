@@ -52,8 +52,8 @@ _PAGE = """page_id bigint, run_id bigint, entity string, page_start bigint, fetc
     entity_filter string, body string"""
 
 # fetch_order names the landed record that a row was loaded from; it is null for all other rows.
-_LOAD_TRAIL = """updated_at timestamp_ntz,
-    fetch_order struct<fetched_at:timestamp_ntz,page_id:bigint,record_position:int>"""
+_FETCH_ORDER = "fetch_order struct<fetched_at:timestamp_ntz,page_id:bigint,record_position:int>"
+_LOAD_TRAIL = f"updated_at timestamp_ntz, {_FETCH_ORDER}"
 
 _OWNING_MANAGERS = {"assigned_by_id": "managers", "created_by_id": "managers"}
 
@@ -74,6 +74,13 @@ ACTIVITY_COUNTERS = (
 _INPUTS = (
     Table("api_pages", (), _PAGE),
     Table("dictionary_pages", (), _PAGE),
+    Table("user_pages", (), _PAGE),
+    Table(
+        "coaching_responses",
+        (),
+        """response_id bigint, manager_id bigint, responded_at timestamp_ntz, http_status int, stop_reason string,
+        reply string""",
+    ),
     Table(
         "speech_responses",
         (),
@@ -142,7 +149,6 @@ _ENTITIES = (
         _LOAD_TRAIL,
         parents={"company_id": "companies", **_OWNING_MANAGERS},
     ),
-    # No job loads leads. An export of them is still available to SQL.
     Table(
         "leads",
         ("id",),
@@ -189,6 +195,18 @@ _ENTITIES = (
 )
 
 _LOGS = (
+    # Every page that an incremental load has parsed, as its records or as one row without a record.
+    Table(
+        "landed_records",
+        (),
+        """page_id bigint, run_id bigint, entity string, page_start bigint, fetched_at timestamp_ntz,
+        entity_filter string, failed boolean, error_text string, failed_body string, record_position int,
+        raw_data string, id bigint, modified_utc timestamp_ntz""",
+    ),
+    # The fetch that reported each deal as deleted; records fetched before it are not loaded again.
+    Table("deleted_deals", ("id",), f"id bigint, {_FETCH_ORDER}"),
+    # The deals whose metrics a load is about to outdate, until they have been recomputed.
+    Table("stale_patterns", ("deal_id",), "deal_id bigint"),
     Table(
         "sync_log",
         ("id",),
@@ -213,6 +231,20 @@ _LOGS = (
 )
 
 _ANALYSES = (
+    Table(
+        "deal_history",
+        ("deal_id", "version_no"),
+        """deal_id bigint, version_no bigint, stage_id string, stage_semantic_id string, opportunity decimal(20,4),
+        currency_id string, assigned_by_id bigint, closedate timestamp_ntz, valid_from timestamp_ntz,
+        valid_to timestamp_ntz, is_current boolean""",
+        _FETCH_ORDER,
+    ),
+    Table(
+        "manager_findings",
+        ("manager_id", "finding_no"),
+        """manager_id bigint, finding_no int, pattern string, won_value string, lost_value string, advice string,
+        response_id bigint, responded_at timestamp_ntz""",
+    ),
     Table(
         "deal_patterns",
         ("deal_id",),
@@ -267,5 +299,7 @@ TABLES = {table.name: table for table in (*_INPUTS, *_DICTIONARIES, *_ENTITIES,
 
 # Entities that list pages feed, parents before the rows that refer to them.
 LOADED_ENTITIES = ("companies", "contacts", "deals", "activities")
+# All tables that a load can fill, in the same order. Managers and leads are loaded only when asked for.
+LOADABLE_TABLES = ("managers", "companies", "contacts", "leads", "deals", "activities")
 PARENT_TABLES = ("managers", "companies", "contacts")
 ENTITY_TABLES = ("managers", *LOADED_ENTITIES)

@@ -1,11 +1,11 @@
-"""From source records to typed rows of companies, contacts, deals and activities.
+"""From source records to typed rows of managers, companies, contacts, leads, deals and activities.
 
 The mapping follows from the table definitions: a column is fed by the record's field of the same name in
 upper case, and read by the column's type. The few exceptions are listed here.
 """
 
 from collections.abc import Iterable
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -15,23 +15,45 @@ from dealwright.functions.times import time_literal
 from dealwright.operators.evaluation import expand
 from dealwright.operators.merge import latest_per_key
 from dealwright.schemas import TABLES
-from dealwright.sources.pages import page_entries
+from dealwright.sources.pages import USER_LIST, parsed_entries, record_texts, with_fields
 
 # Columns that no record feeds. A load leaves their stored values alone.
-_UNFED = ("industry", "call_recording_url", "call_transcript", "created_at")
+_UNFED = ("industry", "call_recording_url", "call_transcript", "is_admin", "created_at")
 MULTI_VALUES = ("phone", "email")
 
+# Deal columns that an export lacks, although its kept records have them.
+PROMOTED_COLUMNS = (
+    "is_new",
+    "is_recurring",
+    "is_return_customer",
+    "is_repeated_approach",
+    "lead_id",
+    "additional_info",
+    "location_id",
+    "delivery_kind",
+)
+_BEYOND_EXPORT = {
+    "deals": PROMOTED_COLUMNS,
+    "managers": ("personal_phone", "personal_mobile", "time_zone", "date_register", "last_activity_date"),
+}
+
 # Columns with a rule of their own, as (the fields it needs, its SQL).
-_DERIVED = {
-    "full_name": (
+DERIVED = {
+    ("managers", "email"): (("EMAIL",), values.text("fields.EMAIL")),
+    ("contacts", "full_name"): (
         ("NAME", "SECOND_NAME", "LAST_NAME"),
         values.joined_name("fields.NAME", "fields.SECOND_NAME", "fields.LAST_NAME"),
     ),
-    "currency_id": (
+    ("deals", "currency_id"): (
         ("CURRENCY_ID",),
         f"coalesce({values.text('fields.CURRENCY_ID')}, '{DEFAULT_CURRENCY}')",
     ),
-    "call_duration": (
+    ("deals", "lead_id"): (("LEAD_ID",), values.foreign_key("fields.LEAD_ID")),
+    ("deals", "delivery_kind"): (
+        ("UF_DELIVERY",),
+        values.text(f"{values.json_object('fields.UF_DELIVERY', 'struct<KIND:string>')}.KIND"),
+    ),
+    ("activities", "call_duration"): (
         ("PROVIDER_ID", "RESULT_VALUE"),
         f"CASE WHEN fields.PROVIDER_ID = '{TELEPHONY_PROVIDER}' "
         f"THEN {values.integer('fields.RESULT_VALUE', 'int')} END",
@@ -49,19 +71,57 @@ READERS = {
 }
 
 
+def page_entity(table: str) -> str:
+    """The name under which the source lists the table's records."""
+    return USER_LIST if table == "managers" else table
+
+
 def mapped_columns(entity: str) -> list[str]:
-    """The columns, besides the id, that a record of the entity overwrites."""
+    """The columns of an export, besides the id, that a record of the entity overwrites."""
     return [column for column in TABLES[entity].base_columns if column not in ("id", "raw_data", *_UNFED)]
 
 
+def loaded_columns(entity: str) -> list[str]:
+    """All columns that a load reads from a record: the mapped ones and those that an export lacks."""
+    return [*mapped_columns(entity), *_BEYOND_EXPORT.get(entity, ())]
+
+
 def typed_entries(pages: DataFrame, entity: str, columns: Iterable[str] | None = None) -> DataFrame:
-    """The :func:`page_entries` of an entity's pages with its mapped columns, or only the given ones."""
+    """The :func:`record_texts` of an entity's pages as :func:`typed_texts`."""
+    return typed_texts(record_texts(pages), entity, columns)
+
+
+def typed_texts(texts: DataFrame, entity: str, columns: Iterable[str] | None = None) -> DataFrame:
+    """The :func:`parsed_entries` of an entity's record texts with its loaded columns, or only the given ones."""
+    fields, variants, expressions = _readings(entity, loaded_columns(entity) if columns is None else columns)
+    return expand(parsed_entries(texts, fields, variants), "fields", expressions)
+
+
+def read_from_kept_records(rows: DataFrame, entity: str, columns: Iterable[str]) -> DataFrame:
+    """Stored rows with the given columns read anew from their ``raw_data``."""
+    fields, variants, expressions = _readings(entity, columns)
+    return expand(with_fields(rows.drop(*columns), fields, variants), "fields", expressions)
+
+
+def latest_rows(entries: DataFrame, entity: str) -> DataFrame:
+    """Per id, the last of :func:`typed_entries` in fetch order, as a row to upsert."""
+    versions = entries.where("id IS NOT NULL").selectExpr("id", *loaded_columns(entity), "raw_data", "fetch_order")
+    return latest_per_key(versions, ["id"], "fetch_order")
+
+
+def modified_after(cutoff: datetime | None) -> str:
+    """SQL that passes records modified strictly after a UTC time; without one, all records."""
+    return f"modified_utc > {time_literal(cutoff)}" if cutoff else "true"
+
+
+def _readings(entity: str, columns: Iterable[str]) -> tuple[list[str], list[str], list[str]]:
+    """The fields to parse as strings, those to parse as variants, and each column's named SQL over them."""
     table = TABLES[entity]
     fields, variants, expressions = [], [], []
-    for column in mapped_columns(entity) if columns is None else columns:
+    for column in columns:
         name, sql_type = column.upper(), table.columns[column]
-        if column in _DERIVED:
-            needed, sql = _DERIVED[column]
+        if (entity, column) in DERIVED:
+            needed, sql = DERIVED[entity, column]
             fields.extend(needed)
         elif column in MULTI_VALUES:
             variants.append(name)
@@ -70,15 +130,4 @@ def typed_entries(pages: DataFrame, entity: str, columns: Iterable[str] | None =
             (variants if sql_type == "boolean" else fields).append(name)
             sql = (values.foreign_key if column in table.parents else READERS[sql_type])(f"fields.{name}")
         expressions.append(f"{sql} AS {column}")
-    return expand(page_entries(pages, fields, variants), "fields", expressions)
-
-
-def latest_rows(entries: DataFrame, entity: str) -> DataFrame:
-    """Per id, the last of :func:`typed_entries` in fetch order, as a row to upsert."""
-    versions = entries.where("id IS NOT NULL").selectExpr("id", *mapped_columns(entity), "raw_data", "fetch_order")
-    return latest_per_key(versions, ["id"], "fetch_order")
-
-
-def modified_recently(as_of: datetime, hours_back: float) -> str:
-    """SQL that passes records modified strictly after ``hours_back`` hours before ``as_of``, a UTC time."""
-    return f"modified_utc > {time_literal(as_of - timedelta(hours=hours_back))}"
+    return fields, variants, expressions

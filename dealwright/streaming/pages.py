@@ -1,5 +1,7 @@
 """Streaming jobs on landed API pages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from dealwright.plans.staging import accepted, stage_entity, upsert_records
 from dealwright.plans.stubs import write_stubs
 from dealwright.schemas import LOADED_ENTITIES, PARENT_TABLES
 from dealwright.session import map_concurrently
-from dealwright.sources.pages import RECORD_TEXTS, keyed_records, open_pages, pages_of
+from dealwright.sources.pages import RECORD_TEXTS, keyed_records, open_pages, pages_of, record_texts
 from dealwright.sources.warehouse import Warehouse
 from dealwright.streaming.deduplication import first_sightings
 from dealwright.streaming.runner import StreamSettings, for_each_batch, keep_table_current
@@ -29,7 +31,7 @@ def upsert_pages(pages: DataFrame, warehouse: Warehouse, settings: StreamSetting
     def load(batch: DataFrame) -> None:
         spark = warehouse.spark
         with cached(batch):
-            staged = map_concurrently(spark, lambda entity: stage_entity(warehouse, batch, entity), LOADED_ENTITIES)
+            staged = map_concurrently(spark, partial(stage_entity, warehouse, record_texts(batch)), LOADED_ENTITIES)
         records = {entity: accepted(rows) for entity, rows in staged.items()}
         map_concurrently(spark, lambda table: write_stubs(warehouse, table, records), PARENT_TABLES)
         map_concurrently(spark, lambda entity: upsert_records(warehouse, entity, records[entity]), records)

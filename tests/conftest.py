@@ -5,11 +5,11 @@ from collections.abc import Callable
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from dealwright import build_session
 from dealwright.operators import skew
-from tests.support import INPUT_TABLES, write_rows
+from tests.support import INPUT_TABLES, plan_of, write_rows
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,9 @@ def spark(tmp_path_factory) -> SparkSession:
     """A local session in a zone with daylight saving, so that any use of the session's zone shows up."""
     settings = {
         "spark.buffer.pageSize": "1m",
+        # Tests plan many queries over few rows, so the JVM's optimising compiler would cost more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+        "spark.driver.memory": "2g",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.ui.retainedExecutions": "10",
@@ -62,3 +65,16 @@ def no_broadcast(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plans of all that the test writes as Parquet, which includes every step of a job."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

@@ -18,6 +18,8 @@ INPUT_TABLES = (
     *ENTITY_TABLES,
     "api_pages",
     "dictionary_pages",
+    "user_pages",
+    "coaching_responses",
     "deal_stages",
     "sync_log",
     "speech_responses",
@@ -80,7 +82,7 @@ def tokens_of(*texts: str | None) -> list[str]:
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or the named columns of them, as sorted tuples."""
-    return _in_order((rows.select(*columns) if columns else rows).collect())
+    return in_order((rows.select(*columns) if columns else rows).collect())
 
 
 def by_key(rows: DataFrame, key: str = "id") -> dict[object, Row]:
@@ -107,12 +109,12 @@ def assert_matches_sql(rows: DataFrame, sql: str, folder: str) -> None:
     with connect(folder) as connection:
         relation = connection.sql(sql)
         assert rows.columns == list(relation.columns)
-        expected = _in_order(relation.fetchall())
+        expected = in_order(relation.fetchall())
     assert tuples(rows) == [
         tuple(pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value for value in row)
         for row in expected
     ]
 
 
-def _in_order(rows: Iterable[tuple]) -> list[tuple]:
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])

@@ -117,10 +117,13 @@ def test_freshly_loaded_rows_do_not_drift_until_they_are_edited(spark, make_fold
     warehouse = Warehouse(spark, folder)
     edited = warehouse.read("deals").selectExpr("min(id) AS id", "'edited by hand' AS title")
     deal_id = warehouse.update("deals", edited).first().id
+    answered = warehouse.read("activities").where("call_duration > 0")
+    shortened = answered.selectExpr("min(id) AS id", "0 AS call_duration")
+    call_id = warehouse.update("activities", shortened).first().id
     drift = queries.stored_value_drift(spark, folder).collect()
     assert all(row.checked_rows > 0 for row in drift)
     differing = [(row.table_name, row.column_name, row.first_id) for row in drift if row.differing_rows]
-    assert differing == [("deals", "title", deal_id)]
+    assert sorted(differing) == [("activities", "call_duration", call_id), ("deals", "title", deal_id)]
 
 
 def test_contacts_are_grouped_through_chains_of_shared_keys(spark, make_folder):

@@ -90,7 +90,7 @@ def test_full_load(spark, warehouse):
     assert {(row.status, row.sync_type) for row in logged.values()} == {("completed", "full")}
     assert logged["deals"].records_processed == 3 and logged["deals"].finished_at > logged["deals"].started_at
     set_aside = {
-        verdict: spark.read.parquet(f"{warehouse.output}/staged/deals/*/verdict={verdict}").collect()
+        verdict: spark.read.parquet(f"{warehouse.output}/rejected/deals/*/verdict={verdict}").collect()
         for verdict in ("keyless", "failed_page")
     }
     assert [row.title for row in set_aside["keyless"]] == ["Keyless"]
@@ -170,7 +170,7 @@ def test_incremental_load_takes_recent_changes_after_the_backfill(spark, make_fo
     ]
 
 
-@pytest.mark.parametrize("wrong", [{"mode": "weekly"}, {"mode": None}, {"hours_back": 0}, {"entities": ["leads"]}])
+@pytest.mark.parametrize("wrong", [{"mode": "weekly"}, {"mode": None}, {"hours_back": 0}, {"entities": ["calls"]}])
 def test_wrong_settings_are_refused(wrong):
     with pytest.raises(ValueError):
         SyncSettings(**wrong)
