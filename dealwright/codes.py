@@ -36,6 +36,9 @@ TELEPHONY_PROVIDER = "VOXIMPLANT"
 DEFAULT_CURRENCY = "RUB"
 DEFAULT_SORT = 500
 
+# The status of a successful reply from an outside service.
+HTTP_OK = 200
+
 # Elements in a full page of the API.
 PAGE_SIZE = 50
 

@@ -2,34 +2,47 @@
 
 from pyspark.sql import DataFrame
 
-from dealwright.metrics.patterns import STORED_METRICS, with_empty_lists, with_metrics
-from dealwright.metrics.signals import with_timing
-from dealwright.metrics.timing import reply_times
+from dealwright.metrics.patterns import STORED_METRICS, deal_activities, with_empty_lists, with_metrics
+from dealwright.metrics.timing import first_calls, replies_and_pauses
 from dealwright.models.forecast import forecast_open_deals
+from dealwright.operators.skew import spread_small_input
 from dealwright.schemas import TABLES
 from dealwright.sources.files import materialize
-from dealwright.text.keywords import keyword_lists, ranked_keywords
-from dealwright.text.sentiment import deal_sentiment, phrase_scorer
-from dealwright.text.tagging import deal_tags
+from dealwright.text.keywords import keyword_lists, ranked_tokens
+from dealwright.text.sentiment import phrase_scorer, sentiment_rollup, with_text
+from dealwright.text.tagging import tag_lists, with_tags
 
 
 def complete_patterns(deals: DataFrame, activities: DataFrame, phrase_rules: DataFrame) -> DataFrame:
     """Counters, timing, sentiment, keywords, objections and forecast of every deal.
 
-    Each part scans only the columns it needs and is one row per deal by the time the parts are joined.
+    Each part scans only the columns it needs and is one row per deal by the time the parts are joined. The long
+    texts are read twice: once for all phrases and once for keywords.
     """
     # The forecast reads the counters three more times, so they are computed once.
     counted = materialize(
         with_metrics(deals, activities).selectExpr("deal_id", "stage_semantic_id", "date_create", *STORED_METRICS)
     )
-    patterns = with_timing(counted, deals, activities)
+    texts = spread_small_input(deal_activities(activities), "id")
+    patterns = counted
     for part in (
-        reply_times(activities),
-        deal_sentiment(activities, phrase_scorer(phrase_rules)),
-        keyword_lists(ranked_keywords(activities, phrase_rules)),
-        deal_tags(activities, phrase_rules),
+        first_calls(deals, activities),
+        replies_and_pauses(activities),
+        _sentiment_and_tags(texts, phrase_rules),
+        keyword_lists(ranked_tokens(texts, phrase_rules)),
         forecast_open_deals(counted),
     ):
         patterns = patterns.join(part, "deal_id", "left")
     patterns = patterns.selectExpr("*", "extract(DAY FROM longest_pause) AS longest_silence_days")
     return with_empty_lists(patterns).selectExpr(*TABLES["deal_patterns"].base_columns)
+
+
+def _sentiment_and_tags(texts: DataFrame, phrase_rules: DataFrame) -> DataFrame:
+    """An activity becomes one row per tag, of which only the first carries its score."""
+    return (
+        with_tags(phrase_scorer(phrase_rules)(with_text(texts)), phrase_rules)
+        .selectExpr("deal_id", "sentiment", "posexplode_outer(matches) AS (place, tag)")
+        .selectExpr("deal_id", "if(place > 0, NULL, sentiment) AS sentiment", "tag.kind", "tag.label")
+        .groupBy("deal_id")
+        .agg(*sentiment_rollup(), *tag_lists())
+    )

@@ -14,6 +14,9 @@ from dealwright.metrics.patterns import deal_activities
 from dealwright.operators.skew import skew_safe_join
 
 _END_OF_DAY = "cast(date_add(day, 1) AS timestamp_ntz)"
+_PAUSE = """coalesce(
+    lag(first_at) OVER (PARTITION BY deal_id ORDER BY day DESC) - last_at, if(activities > 1, make_dt_interval(0), NULL)
+)"""
 
 
 def first_calls(deals: DataFrame, activities: DataFrame) -> DataFrame:
@@ -56,10 +59,9 @@ def longest_pauses(activities: DataFrame) -> DataFrame:
     Gaps within a day count as zero, and a single activity has no pause. That is exact for any question
     about whole days, and cheaper than :func:`longest_silences`.
     """
-    overnight = "first_at - lag(last_at) OVER (PARTITION BY deal_id ORDER BY day)"
     return (
         contact_days(activities)
-        .selectExpr("deal_id", f"coalesce({overnight}, if(activities > 1, make_dt_interval(0), NULL)) AS pause")
+        .selectExpr("deal_id", f"{_PAUSE} AS pause")
         .groupBy("deal_id")
         .agg(F.max("pause").alias("longest_pause"))
     )
@@ -100,13 +102,19 @@ def longest_silences(activities: DataFrame) -> DataFrame:
 
 def reply_times(activities: DataFrame) -> DataFrame:
     """Per deal with incoming activities, how long they waited for the next outgoing one, strictly later."""
+    exchanges = activities.where(f"direction IN ({INCOMING}, {OUTGOING})")
+    return replies_and_pauses(exchanges).where("incoming_count > 0").drop("longest_pause")
+
+
+def replies_and_pauses(activities: DataFrame) -> DataFrame:
+    """The columns of :func:`reply_times` and :func:`longest_pauses` for every deal with a dated activity."""
     # Most waits end on their own day. The others are summed up to midnight, and all end together at the
     # first reply of a later day.
     days = (
         _dated(activities)
-        .where(f"direction IN ({INCOMING}, {OUTGOING})")
         .groupBy("deal_id", "day", "created")
         .agg(
+            F.expr("count(*) AS activities"),
             F.expr(f"count_if(direction = {INCOMING}) AS incoming"),
             F.expr(f"min(created) FILTER (WHERE direction = {OUTGOING}) AS sent_at"),
         )
@@ -114,6 +122,9 @@ def reply_times(activities: DataFrame) -> DataFrame:
         .withColumn("wait", seconds_between("created", f"coalesce(reply_at, {_END_OF_DAY})"))
         .groupBy("deal_id", "day")
         .agg(
+            F.expr("min(created) AS first_at"),
+            F.expr("max(created) AS last_at"),
+            F.expr("sum(activities) AS activities"),
             F.expr("min(sent_at) AS sent_at"),
             F.expr("sum(if(reply_at IS NULL, 0, incoming)) AS answered"),
             F.expr("sum(if(reply_at IS NULL, 0, incoming * wait)) AS answered_seconds"),
@@ -122,15 +133,15 @@ def reply_times(activities: DataFrame) -> DataFrame:
         )
     )
     return (
-        days.selectExpr("*", f"{_next_sent('deal_id', 'day')} AS reply_at")
+        days.selectExpr("*", f"{_next_sent('deal_id', 'day')} AS reply_at", f"{_PAUSE} AS pause")
         .withColumn("rest", seconds_between(_END_OF_DAY, "reply_at"))
         .groupBy("deal_id")
         .agg(
             F.expr("sum(answered + waiting) AS incoming_count"),
             F.expr("sum(answered + if(reply_at IS NULL, 0, waiting)) AS answered_count"),
             F.expr("sum(answered_seconds + coalesce(waiting_seconds + waiting * rest, 0)) AS seconds"),
+            F.expr("max(pause) AS longest_pause"),
         )
-        .where("incoming_count > 0")
         .selectExpr("* EXCEPT (seconds)", "try_divide(seconds, answered_count) AS avg_response_seconds")
     )
 

@@ -1,16 +1,22 @@
 """Finding which phrases of a rule table occur in texts."""
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import batched, groupby
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dealwright.operators.evaluation import with_computed
 from dealwright.operators.skew import skew_safe_join
+from dealwright.sources.files import materialize
 
-MAX_INLINE_RULES = 1000
-_ANCHOR_LENGTH = 8
-_RULE_TYPE = "struct<kind:string,label:string,phrase:string,tail:string>"
+# So many rules travel inside one plan.
+MAX_INLINE_RULES = 2000
+
+_TRIE_DEPTH = 4
+_RULES_TYPE = "array<struct<kind:string,label:string,phrase:string>>"
 
 
 def rules_of_kind(phrase_rules: DataFrame, *kinds: str) -> DataFrame:
@@ -35,58 +41,47 @@ def without_stop_words(
 
 
 def with_matches(
-    rows: DataFrame,
-    key: Sequence[str],
-    texts: Sequence[str],
-    rules: DataFrame,
-    max_inline_rules: int = MAX_INLINE_RULES,
+    rows: DataFrame, texts: Sequence[str], rules: DataFrame, max_inline_rules: int = MAX_INLINE_RULES
 ) -> DataFrame:
     """Add ``matches``: the distinct rules ``(kind, label, phrase)`` whose phrase occurs in any of ``texts``.
 
-    Phrases are plain substrings and case does not matter; incomplete rules match nothing. A short rule
-    list travels inside the plan, so matching needs no shuffle. A longer one is joined to the texts instead,
-    for which ``key`` must identify a row.
+    Phrases are plain substrings and case does not matter; incomplete rules match nothing. The phrases become one
+    pattern shaped like a trie, so a text is read once, at a cost that hardly depends on their number, and nothing
+    is shuffled. Every further ``max_inline_rules`` rules take one more such pass.
     """
-    rules = rules.where("phrase != ''").selectExpr("kind", "label", "lower(phrase) AS phrase").dropna()
-    listed = rules.take(max_inline_rules + 1)
-    if len(listed) <= max_inline_rules:
-        return _match_inline(rows, texts, listed)
-    return _match_by_join(rows, key, texts, rules.distinct())
-
-
-def _match_inline(rows: DataFrame, texts: Sequence[str], rules: list[Row]) -> DataFrame:
-    """Test every rule against every text.
-
-    A substring search stops wherever it meets the phrase's first byte, and in UTF-8 most Cyrillic letters
-    begin with the same one. Looking for the phrase's ``tail`` after that byte first is several times faster.
-    """
-
-    def literal(rule: Row) -> str:
-        parts = [*(part.encode() for part in rule), rule.phrase.encode()[1:]]
-        return "struct(" + ", ".join(f"string(X'{part.hex()}')" for part in parts) + ")"
-
-    listed = f"cast(array({', '.join(map(literal, dict.fromkeys(rules)))}) AS array<{_RULE_TYPE}>)"
-    occurs = " OR ".join(
-        f"(contains(_lower[{n}], rule.tail) AND contains(_lower[{n}], rule.phrase))" for n in range(len(texts))
-    )
-    matches = f"transform(filter({listed}, rule -> {occurs}), rule -> struct(rule.kind, rule.label, rule.phrase))"
-    lowered = with_computed(rows, "_lower", F.array(*[F.lower(text) for text in texts]))
-    return lowered.withColumn("matches", F.expr(matches)).drop("_lower")
-
-
-def _match_by_join(rows: DataFrame, key: Sequence[str], texts: Sequence[str], rules: DataFrame) -> DataFrame:
-    """Join every position of a text to the phrases that begin with the same characters, then compare."""
-    anchored = rules.selectExpr("*", f"left(phrase, {_ANCHOR_LENGTH}) AS anchor")
-    longest, anchor_lengths = anchored.agg(F.max(F.length("phrase")), F.collect_set(F.length("anchor"))).first()
-    positions = (
-        rows.select(*key, F.explode(F.array(*[F.lower(text) for text in texts])).alias("_text"))
-        .selectExpr(*key, f"explode(regexp_extract_all(_text, '(?s)(?=(.{{1,{longest}}}))', 1)) AS ahead")
-        .withColumn("anchor", F.explode(F.array(*[F.substring("ahead", 1, n) for n in anchor_lengths])))
-    )
-    found = (
-        skew_safe_join(positions, anchored, ["anchor"], "inner", spread_by=key)
-        .where("startswith(ahead, phrase)")
-        .groupBy(*key)
-        .agg(F.expr("collect_set(struct(kind, label, phrase)) AS matches"))
-    )
-    return rows.join(found, list(key), "left").withColumn("matches", F.expr("coalesce(matches, array())"))
+    usable = rules.where("phrase != ''").selectExpr("kind", "label", "lower(phrase) AS phrase").dropna()
+    rows = rows.withColumn("matches", F.array().cast(_RULES_TYPE))
+    for number, block in enumerate(batched(usable.toLocalIterator(), max_inline_rules)):
+        earlier = materialize(rows) if number else rows
+        rows = with_computed(earlier, "matches", F.array_union("matches", _matching_rules(texts, block)))
+    return rows
+
+
+def _matching_rules(texts: Sequence[str], rules: Sequence[Row]) -> Column:
+    """The pattern finds the longest phrase at each place; any other that starts there is a prefix of it."""
+    of_phrase = defaultdict(list)
+    for rule in dict.fromkeys(rules):
+        of_phrase[rule.phrase].append(rule.asDict())
+    implied = {
+        phrase: [rule for end in range(1, len(phrase) + 1) for rule in of_phrase.get(phrase[:end], ())]
+        for phrase in of_phrase
+    }
+    lookup = F.from_json(F.lit(json.dumps(implied, ensure_ascii=False)), f"map<string,{_RULES_TYPE}>")
+    first_characters = _escaped("".join(sorted({phrase[0] for phrase in implied})))
+    pattern = F.lit(f"(?=[{first_characters}])(?=({_trie(sorted(implied), _TRIE_DEPTH)}))")
+    found = F.concat(*[F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), pattern) for text in texts])
+    return F.flatten(F.transform(F.array_distinct(found), lambda phrase: lookup[phrase]))
+
+
+def _trie(phrases: list[str], depth: int) -> str:
+    """A pattern for the longest of the sorted phrases, which branches on each of their first characters."""
+    if not depth or len(phrases) == 1:
+        branches = map(_escaped, reversed(phrases))
+    else:
+        by_first = groupby(phrases, key=lambda phrase: phrase[:1])
+        branches = [_escaped(first) + _trie([rest[1:] for rest in group], depth - 1) for first, group in by_first][::-1]
+    return f"(?:{'|'.join(branches)})"
+
+
+def _escaped(text: str) -> str:
+    return "".join(character if character.isalnum() else rf"\x{{{ord(character):x}}}" for character in text)

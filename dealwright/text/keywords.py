@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,19 +29,21 @@ def ranked_keywords(activities: DataFrame, phrase_rules: DataFrame, size: int =
     Ordinary deals are shuffled once, as texts. A hot deal is counted by token, and Spark applies the rank limit
     before the last shuffle too, so its whole vocabulary never meets in one task.
     """
+    rank = partial(ranked_tokens, phrase_rules=phrase_rules, size=size)
+    return apply_per_key(deal_activities(activities), "deal_id", rank)
 
-    def rank(texts: DataFrame) -> DataFrame:
-        order = "PARTITION BY deal_id ORDER BY occurrences DESC, keyword"
-        return (
-            content_tokens(texts, ["subject", "description", "call_transcript"], phrase_rules)
-            .groupBy("deal_id", "token")
-            .count()
-            .toDF("deal_id", "keyword", "occurrences")
-            .selectExpr("*", f"row_number() OVER ({order}) AS keyword_rank")
-            .where(f"keyword_rank <= {size}")
-        )
 
-    return apply_per_key(deal_activities(activities), "deal_id", rank)
+def ranked_tokens(texts: DataFrame, phrase_rules: DataFrame, size: int = KEYWORDS_PER_DEAL) -> DataFrame:
+    """:func:`ranked_keywords` of rows with a ``deal_id``, in one scan that shuffles token counts, not texts."""
+    order = "PARTITION BY deal_id ORDER BY occurrences DESC, keyword"
+    return (
+        content_tokens(texts, ["subject", "description", "call_transcript"], phrase_rules)
+        .groupBy("deal_id", "token")
+        .count()
+        .toDF("deal_id", "keyword", "occurrences")
+        .selectExpr("*", f"row_number() OVER ({order}) AS keyword_rank")
+        .where(f"keyword_rank <= {size}")
+    )
 
 
 def keyword_lists(ranked: DataFrame) -> DataFrame:

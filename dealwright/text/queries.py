@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealwright.codes import DEFAULT_AS_OF
 from dealwright.metrics.patterns import for_every_deal, of_stored_deals, with_empty_lists
+from dealwright.operators.enrichment import ModelLoader
 from dealwright.sources.files import materialize
 from dealwright.sources.warehouse import Warehouse, read_tables
 from dealwright.text import keywords, sentiment, tagging, transcripts
+from dealwright.text.refresh import load_and_rescore
 from dealwright.text.search import Search, find_stems, find_words
 from dealwright.text.topics import discover_topics
 
@@ -27,11 +29,14 @@ def transcription_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transcribe_calls(
-    spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    speech_model: ModelLoader | None = None,
 ) -> DataFrame:
-    """Write the speech service's replies to recorded calls; returns the outcome for each waiting call."""
-    landed = transcripts.landed_transcripts(*read_tables(spark, folder, "speech_responses"))
-    return transcripts.store_transcripts(Warehouse.for_query(spark, folder, output, as_of), landed)
+    """Write the speech service's replies, or a model's, to recorded calls; returns each waiting call's outcome."""
+    return transcripts.transcribe_backlog(Warehouse.for_query(spark, folder, output, as_of), speech_model)
 
 
 def activity_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,13 +51,29 @@ def score_activity_sentiment(
     output: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     scorer: sentiment.Scorer | None = None,
+    only_unscored: bool = False,
 ) -> DataFrame:
     """Score every activity text, by default with the phrase list, and store the scores in ``activities``."""
     warehouse = Warehouse.for_query(spark, folder, output, as_of)
-    sentiment.store_scores(warehouse, scorer or sentiment.phrase_scorer(*read_tables(spark, folder, "phrase_rules")))
+    scorer = scorer or sentiment.phrase_scorer(warehouse.require("phrase_rules"))
+    sentiment.store_scores(warehouse, scorer, only_unscored)
     return sentiment.activity_texts(warehouse.read("activities")).select("id", "deal_id", "text_source", "sentiment")
 
 
+def refresh_changed_sentiment(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    scorer: sentiment.Scorer | None = None,
+    speech_model: ModelLoader | None = None,
+) -> DataFrame:
+    """Load and transcribe new communications, score only changed texts, and update their deals' sentiment."""
+    warehouse = Warehouse.for_query(spark, folder, output, as_of)
+    scorer = scorer or sentiment.phrase_scorer(warehouse.require("phrase_rules"))
+    return load_and_rescore(warehouse, scorer, speech_model)
+
+
 def deal_sentiment_rollup(
     spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -115,8 +136,6 @@ def search_activities_stemmed(spark: SparkSession, folder: str, search: str = "
     return find_stems(*read_tables(spark, folder, "activities"), search)
 
 
-def discover_objection_topics(
-    spark: SparkSession, folder: str, min_share: float = 0.02, min_z: float = 2.0
-) -> DataFrame:
+def discover_objection_topics(spark: SparkSession, folder: str, min_deals: int = 20, min_z: float = 3.0) -> DataFrame:
     """Recurring wordings that go with lost deals and that the phrase list does not know yet."""
-    return discover_topics(*read_tables(spark, folder, "deals", "activities", "phrase_rules"), min_share, min_z)
+    return discover_topics(*read_tables(spark, folder, "deals", "activities", "phrase_rules"), min_deals, min_z)

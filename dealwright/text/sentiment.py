@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from dealwright.codes import OWNER_DEAL
 from dealwright.functions.times import month_start, time_literal
-from dealwright.metrics.patterns import deal_activities
+from dealwright.metrics.patterns import activities_of, deal_activities, for_every_deal
 from dealwright.operators.enrichment import ModelLoader, model_reply
 from dealwright.operators.phrases import rules_of_kind, with_matches
 from dealwright.operators.skew import spread_small_input
 from dealwright.schemas import UPDATE_STAMP
+from dealwright.sources.files import materialize
 from dealwright.sources.warehouse import Warehouse
 
 # Takes rows with a unique ``id`` and a ``text``, and adds ``sentiment`` and ``sentiment_error``. Both are
@@ -47,7 +48,7 @@ def phrase_scorer(phrase_rules: DataFrame) -> Scorer:
 
     def scorer(rows: DataFrame) -> DataFrame:
         columns = {"sentiment": F.expr(score), "sentiment_error": F.expr("string(NULL)")}
-        return with_matches(rows, ["id"], ["text"], rules).withColumns(columns).drop("matches")
+        return with_matches(rows, ["text"], rules).withColumns(columns).drop("matches")
 
     return scorer
 
@@ -68,12 +69,14 @@ def store_scores(warehouse: Warehouse, scorer: Scorer, only_unscored: bool = Fal
     """Write ``sentiment`` and ``sentiment_error`` to the activities that have a text.
 
     Scoring them all rewrites the table in one pass without a join. ``only_unscored`` takes just the texts
-    that are new, have changed or have failed, which suits a model that is paid per call.
+    that are new, have changed or have failed, which suits a model that is paid per call. Either way, an activity
+    whose text is gone loses its score.
     """
     activities = warehouse.require("activities")
     texts = with_text(spread_small_input(activities, "id"))
     if only_unscored:
-        texts = texts.where(f"{HAS_TEXT} AND (sentiment IS NULL OR NOT scored_text_hash <=> xxhash64(text))")
+        unscored = "sentiment IS NULL OR NOT scored_text_hash <=> xxhash64(text)"
+        texts = texts.where(f"if({HAS_TEXT}, {unscored}, scored_text_hash IS NOT NULL)")
     trail = {
         "scored_text_hash": F.expr(f"if({HAS_TEXT}, xxhash64(text), NULL)"),
         UPDATE_STAMP: F.expr(f"if({HAS_TEXT}, {time_literal(warehouse.now())}, {UPDATE_STAMP})"),
@@ -82,9 +85,35 @@ def store_scores(warehouse: Warehouse, scorer: Scorer, only_unscored: bool = Fal
     write("activities", scorer(texts).withColumns(trail).selectExpr(*activities.columns))
 
 
+def store_deal_sentiment(warehouse: Warehouse, deal_ids: DataFrame | None = None) -> None:
+    """Roll the stored scores up into ``deal_patterns``, for the stored deals among ``deal_ids`` or for all."""
+    deals, activities = warehouse.require("deals"), warehouse.require("activities")
+    if deal_ids is not None:
+        deals = deals.join(deal_ids.selectExpr("deal_id AS id"), "id", "left_semi")
+        activities = activities_of(activities, deal_ids)
+    scores = deal_activities(activities).groupBy("deal_id").agg(*sentiment_rollup()).drop("scored_count")
+    warehouse.upsert("deal_patterns", materialize(for_every_deal(scores, deals)))
+
+
+def text_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each activity of ``after`` that has or had a text, with its ``state``: new, cleared, changed or kept."""
+    old = with_text(before).selectExpr("id", "unhex(sha1(text)) AS old_digest")
+    state = """CASE
+        WHEN old_digest IS NULL THEN 'new' WHEN digest IS NULL THEN 'cleared'
+        WHEN old_digest != digest THEN 'changed' ELSE 'kept'
+    END AS state"""
+    return (
+        with_text(after)
+        .selectExpr("*", "unhex(sha1(text)) AS digest")
+        .join(old, "id", "left")
+        .where("digest IS NOT NULL OR old_digest IS NOT NULL")
+        .selectExpr(*after.columns, state)
+    )
+
+
 def deal_sentiment(activities: DataFrame, scorer: Scorer) -> DataFrame:
     """Per deal that has texts: their number, their mean score and the share that is positive."""
-    return _scored(deal_activities(activities), scorer).groupBy("deal_id").agg(*_rollup())
+    return _scored(deal_activities(activities), scorer).groupBy("deal_id").agg(*sentiment_rollup())
 
 
 def manager_trend(activities: DataFrame, scorer: Scorer) -> DataFrame:
@@ -94,7 +123,7 @@ def manager_trend(activities: DataFrame, scorer: Scorer) -> DataFrame:
     return (
         _scored(activities.where("created IS NOT NULL"), scorer)
         .groupBy("responsible_id", month_start("created").alias("month_start"))
-        .agg(*_rollup())
+        .agg(*sentiment_rollup())
         .selectExpr("*", f"if({follows}, sentiment_score - lag(sentiment_score) {before}, NULL) AS score_change")
     )
 
@@ -103,7 +132,8 @@ def _scored(activities: DataFrame, scorer: Scorer) -> DataFrame:
     return scorer(spread_small_input(with_text(activities.where(HAS_TEXT)), "id"))
 
 
-def _rollup() -> list[Column]:
+def sentiment_rollup() -> list[Column]:
+    """Aggregates over ``sentiment``: the number of scores, their mean, and the share that is positive."""
     return [
         F.expr("count(sentiment) AS scored_count"),
         F.expr("avg(sentiment) AS sentiment_score"),

@@ -1,6 +1,6 @@
 """Tagging communications by the hand-kept phrase list: objections, pain points and e-mail classes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealwright.codes import EMAIL, OWNER_DEAL
@@ -16,25 +16,34 @@ TAG_COLUMNS = {"objection": "detected_objections", "pain_point": "detected_pain_
 def deal_tags(activities: DataFrame, phrase_rules: DataFrame) -> DataFrame:
     """The sorted objections and pain points in the descriptions and transcripts of each deal that has any."""
     texts = spread_small_input(deal_activities(activities), "id")
-    lists = [
-        F.expr(f"sort_array(collect_set(label) FILTER (WHERE kind = '{kind}')) AS {column}")
-        for kind, column in TAG_COLUMNS.items()
-    ]
     return (
-        with_matches(texts, ["id"], ["description", "call_transcript"], rules_of_kind(phrase_rules, *TAG_COLUMNS))
+        with_tags(texts, phrase_rules)
         .selectExpr("deal_id", "inline_outer(matches)")
         .where("label IS NOT NULL")
         .groupBy("deal_id")
-        .agg(*lists)
+        .agg(*tag_lists())
     )
 
 
+def with_tags(activities: DataFrame, phrase_rules: DataFrame) -> DataFrame:
+    """Add ``matches``: the objections and pain points in each description and transcript."""
+    return with_matches(activities, ["description", "call_transcript"], rules_of_kind(phrase_rules, *TAG_COLUMNS))
+
+
+def tag_lists() -> list[Column]:
+    """Per kind of tag, the aggregate that lists the distinct labels of rows with a ``kind`` and a ``label``."""
+    return [
+        F.expr(f"sort_array(collect_set(label) FILTER (WHERE kind = '{kind}')) AS {column}")
+        for kind, column in TAG_COLUMNS.items()
+    ]
+
+
 def objection_outcomes(deals: DataFrame, activities: DataFrame, phrase_rules: DataFrame) -> DataFrame:
     """Per objection: the descriptions that mention it, and how the deals that met it ended."""
     rules = rules_of_kind(phrase_rules, "objection")
     texts = spread_small_input(activities.where("description IS NOT NULL"), "id")
     counts = (
-        with_matches(texts, ["id"], ["description"], rules)
+        with_matches(texts, ["description"], rules)
         .selectExpr(
             f"if(owner_type_id = {OWNER_DEAL}, owner_id, NULL) AS deal_id",
             "explode(array_distinct(matches.label)) AS label",
@@ -63,7 +72,7 @@ def email_classes(activities: DataFrame, phrase_rules: DataFrame) -> DataFrame:
         'lack', size(array_remove(matches.label, label)) - size(matches), 'label', label
     ))) AS best"""
     return (
-        with_matches(emails, ["id"], ["subject", "description"], rules_of_kind(phrase_rules, "email_class"))
+        with_matches(emails, ["subject", "description"], rules_of_kind(phrase_rules, "email_class"))
         .selectExpr("id", best)
         .selectExpr(
             "id AS activity_id",

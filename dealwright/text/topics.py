@@ -5,13 +5,14 @@ that use it are lost clearly more often than is usual for words in that kind of
 mostly appear next to each other form one topic, which a person can turn into a new phrase rule.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealwright.codes import ACTIVITY_NAMES
+from dealwright.codes import ACTIVITY_NAMES, OWNER_DEAL
 from dealwright.functions.outcomes import IS_CLOSED, IS_LOST, IS_OPEN, outcome_counts
 from dealwright.functions.tokens import has_letter
-from dealwright.metrics.patterns import deal_activities
 from dealwright.operators.components import connected_components
 from dealwright.operators.phrases import rules_of_kind, with_matches
 from dealwright.operators.skew import skew_safe_join, spread_small_input
@@ -21,12 +22,10 @@ from dealwright.text.tagging import TAG_COLUMNS
 
 # Sentence ends, HTML tags and BBCode tags.
 _SENTENCE_BREAK = r"[.!?]|</?\p{Alpha}[^<>]*>|\[/?\p{Alpha}[^\[\]]*\]"
-_WORDS_PER_TOPIC = 6
+_WORDS_IN_NAME = 6
 
-# On very many deals any difference is significant, so a word also needs this much more loss than usual. On
-# fewer than this many, none can be judged.
+# On very many deals any difference is significant, so a word also needs this much more loss than usual.
 _MIN_LIFT = 1.1
-_MIN_DEALS = 20
 
 # Two telling words join a topic if they are neighbours in this share of the rarer one's uses, and neither is
 # used more than this many times as often as the other.
@@ -35,19 +34,23 @@ _MAX_IMBALANCE = 2
 
 
 def discover_topics(
-    deals: DataFrame, activities: DataFrame, phrase_rules: DataFrame, min_share: float = 0.02, min_z: float = 2.0
+    deals: DataFrame, activities: DataFrame, phrase_rules: DataFrame, min_deals: int = 20, min_z: float = 3.0
 ) -> DataFrame:
     """One row per topic, strongest first, with its words, its most common sentence and its deals' outcomes.
 
-    A telling word occurs in at least ``min_share`` of the closed deals, whose losses lie ``min_z`` standard
-    errors above the usual. ``loss_lift`` is a topic's losses over the usual ones. Many words are tested, so a
-    topic with a ``z_score`` under 3 may be chance.
+    A telling word occurs in at least ``min_deals`` closed deals, however many others there are, and their losses
+    lie ``min_z`` standard errors above the usual, and further than chance would take any of the words tested.
+    ``loss_lift`` is a topic's losses over the usual ones.
+    ``mentions``, the grouping of words and the example rest on the texts of all owners. ``words`` lists all of a
+    topic's words, and ``topic`` names it by the first few.
     """
-    min_deals = max(_MIN_DEALS, min_share * deals.where(IS_CLOSED).count())
     sentences = materialize(_unknown_sentences(deals, activities, phrase_rules))
     uses = content_tokens(sentences, ["sentence"], phrase_rules).withColumn("usual_loss", _usual_loss(sentences))
-    stands_out = f"won_deals + lost_deals >= {min_deals} AND z_score >= {min_z} AND loss_lift >= {_MIN_LIFT}"
-    telling = materialize(_deal_outcomes(uses, "token").where(stands_out).select("token", "mentions", "loss_lift"))
+    judgeable = f"won_deals + lost_deals >= {min_deals}"
+    tested = materialize(_deal_outcomes(uses, "token").where(judgeable))
+    by_chance = math.sqrt(2 * math.log(1 + tested.count()))
+    stands_out = f"{judgeable} AND z_score >= {max(min_z, by_chance)} AND loss_lift >= {_MIN_LIFT}"
+    telling = tested.where(stands_out).select("token", "mentions", "loss_lift")
     telling_uses = materialize(skew_safe_join(uses, telling, ["token"], "inner", spread_by=["id"]))
 
     topic_of = connected_components(_companions(telling_uses)).toDF("token", "topic")
@@ -67,28 +70,29 @@ def discover_topics(
         _topic_words(topic_uses)
         .join(examples, "topic")
         .join(_deal_outcomes(mentions, "topic").where(stands_out), "topic")
-        .withColumn("topic", F.array_join("words", " "))
+        .withColumn("topic", F.array_join(F.slice("words", 1, _WORDS_IN_NAME), " "))
         .orderBy(F.desc("z_score"), "topic")
     )
 
 
 def _unknown_sentences(deals: DataFrame, activities: DataFrame, phrase_rules: DataFrame) -> DataFrame:
-    """The sentences of stored deals' activities that match no objection or pain point."""
-    outcomes = deals.selectExpr("id AS deal_id", "stage_semantic_id")
-    texts = spread_small_input(deal_activities(activities), "id")
+    """The sentences that match no objection or pain point, with their deal if a stored one owns them."""
+    outcomes = deals.selectExpr(
+        f"{OWNER_DEAL} AS owner_type_id", "id AS owner_id", "id AS deal_id", "stage_semantic_id"
+    )
+    texts = spread_small_input(activities, "id")
     channel = F.expr(f"if(type_id IN {tuple(ACTIVITY_NAMES)}, type_id, 0) AS channel")
     pieces = F.split(F.concat_ws(".", "description", "call_transcript"), _SENTENCE_BREAK)
     sentences = (
-        skew_safe_join(texts, outcomes, ["deal_id"], "inner", spread_by=["id"])
+        skew_safe_join(texts, outcomes, ["owner_type_id", "owner_id"], "left", spread_by=["id"])
         .select("id", "deal_id", "stage_semantic_id", channel, F.posexplode(pieces).alias("number", "sentence"))
         .where(has_letter("sentence"))
         .withColumn("sentence", F.trim("sentence"))
     )
     return (
-        with_matches(sentences, ["id", "number"], ["sentence"], rules_of_kind(phrase_rules, *TAG_COLUMNS))
-        .selectExpr(*sentences.columns, "explode_outer(matches) AS known")
-        .where("known IS NULL")
-        .drop("known")
+        with_matches(sentences, ["sentence"], rules_of_kind(phrase_rules, *TAG_COLUMNS))
+        .where("size(matches) = 0")
+        .drop("matches")
     )
 
 
@@ -115,7 +119,7 @@ def _deal_outcomes(uses: DataFrame, by: str) -> DataFrame:
         .groupBy(by)
         .agg(
             F.expr("sum(mentions) AS mentions"),
-            F.expr("count(*) AS deals_count"),
+            F.expr("count(deal_id) AS deals_count"),
             F.expr(f"count_if({IS_OPEN}) AS open_deals"),
             *outcome_counts(),
             F.expr(f"try_divide({lost}, {expected}) AS loss_lift"),
@@ -138,12 +142,10 @@ def _companions(telling_uses: DataFrame) -> DataFrame:
 
 
 def _topic_words(topic_uses: DataFrame) -> DataFrame:
-    """Each topic's most used words, in the order in which they usually stand."""
+    """Each topic's words, in the order in which they usually stand."""
     return (
         topic_uses.groupBy("topic", "token")
-        .agg(F.expr("count(*) AS uses"), F.expr("avg(position) AS position"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY topic ORDER BY uses DESC, token) AS rank")
-        .where(f"rank <= {_WORDS_PER_TOPIC}")
+        .agg(F.expr("avg(position) AS position"))
         .groupBy("topic")
         .agg(F.expr("sort_array(collect_list(struct(position, token))).token AS words"))
     )

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealwright.codes import CALL
+from dealwright.codes import CALL, HTTP_OK
 from dealwright.operators.enrichment import ModelLoader, model_reply
 from dealwright.operators.skew import skew_safe_join
 from dealwright.sources.files import materialize
 from dealwright.sources.warehouse import Warehouse
 
-_HTTP_OK = 200
 _OUTCOME = """CASE
     WHEN call_transcript IS NOT NULL THEN 'transcribed' WHEN replies > 0 THEN 'failed' ELSE 'pending'
 END AS outcome"""
@@ -23,7 +22,7 @@ def backlog(activities: DataFrame) -> DataFrame:
 
 def landed_transcripts(responses: DataFrame) -> DataFrame:
     """Per recording, the number of a speech service's replies and the text of the latest usable one."""
-    usable = f"FILTER (WHERE http_status = {_HTTP_OK} AND transcript IS NOT NULL)"
+    usable = f"FILTER (WHERE http_status = {HTTP_OK} AND transcript IS NOT NULL)"
     return responses.groupBy(F.col("recording_url").alias("call_recording_url")).agg(
         F.expr("count(DISTINCT response_id) AS replies"),
         F.expr(f"max_by(transcript, struct(responded_at, response_id)) {usable} AS call_transcript"),
@@ -37,12 +36,19 @@ def model_transcripts(calls: DataFrame, load_model: ModelLoader) -> DataFrame:
     return materialize(asked.selectExpr("call_recording_url", "1L AS replies", "reply.result AS call_transcript"))
 
 
+def transcribe_backlog(warehouse: Warehouse, speech_model: ModelLoader | None = None) -> DataFrame:
+    """:func:`store_transcripts` from the caller's model, or else from the landed ``speech_responses``."""
+    if speech_model:
+        return store_transcripts(warehouse, model_transcripts(backlog(warehouse.require("activities")), speech_model))
+    return store_transcripts(warehouse, landed_transcripts(warehouse.require("speech_responses")))
+
+
 def store_transcripts(warehouse: Warehouse, transcripts: DataFrame) -> DataFrame:
     """Write transcripts to the calls in the backlog; returns each of these with its ``outcome``.
 
     Failed and pending calls are not written, so they are in the backlog of the next run.
     """
-    calls = backlog(warehouse.read("activities"))
+    calls = backlog(warehouse.require("activities"))
     outcomes = materialize(
         skew_safe_join(calls, transcripts, ["call_recording_url"], "left", spread_by=["id"])
         .fillna(0, ["replies"])

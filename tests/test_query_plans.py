@@ -6,11 +6,12 @@ import pytest
 
 from dealwright import Warehouse
 from dealwright.catalog import QUERIES
+from dealwright.metrics.complete import complete_patterns
 from dealwright.reports.views import register_views
 from dealwright.sources.entities import typed_entries
 from dealwright.sources.pages import pages_of
 from dealwright.sources.warehouse import read_tables
-from tests.support import plan_of
+from tests.support import page, plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -71,3 +72,15 @@ def test_one_deals_metrics_filter_both_scans(spark, sample_folder):
     register_views(Warehouse(spark, sample_folder))
     plan = plan_of(spark.sql("SELECT * FROM deal_metrics(7)"))
     assert "EqualTo(id,7)" in plan and "EqualTo(owner_id,7)" in plan
+
+
+def test_the_complete_metrics_read_the_texts_twice(spark, sample_folder):
+    plan = plan_of(complete_patterns(*read_tables(spark, sample_folder, "deals", "activities", "phrase_rules")))
+    assert len(re.findall(r"ReadSchema: \S*description:", plan)) == 2
+
+
+@pytest.mark.parametrize("name", ["full_sync", "incremental_sync", "validate_landed_records"])
+def test_page_bodies_are_parsed_before_any_shuffle(spark, make_folder, written_plans, name):
+    QUERIES[name](spark, make_folder(api_pages=[page(1, "deals", [{"ID": 1}])]))
+    above_scans = [part for plan in written_plans for part in re.split(r"FileScan [^\n]*body#", plan)[:-1]]
+    assert above_scans and all(re.findall("Exchange|Generate", part)[-1] == "Generate" for part in above_scans)

@@ -13,7 +13,7 @@ from dealwright.functions.stemming import ENDINGS, russian_stem
 from dealwright.text import queries, transcripts
 from dealwright.text.search import Search
 from dealwright.text.sentiment import model_scorer, store_scores
-from tests.support import activity, at, by_key, read_rows, rule, tokens_of, tuples
+from tests.support import activity, at, by_key, page, read_rows, rule, tokens_of, tuples
 
 # Words with their Snowball stems, chosen to reach every step of the algorithm.
 STEMS = {
@@ -262,3 +262,42 @@ def test_topics_found_on_older_deals_also_go_with_losses_on_later_ones(spark, la
     for topic in topics:
         with_topic = [lost for tokens, lost in later_texts if tokens.issuperset(topic.words)]
         assert fmean(with_topic) > fmean(lost for _, lost in later_texts)
+
+
+def test_discovery_finds_a_rare_long_complaint_and_counts_texts_of_any_owner(spark, make_folder):
+    complaint = "паллеты приехали мокрые рваные грязные битые чужие поздно"
+    deals = [{"id": n, "stage_semantic_id": "F" if n < 1000 else "S"} for n in range(3000)]
+    activities = [activity(n, n, description=complaint if n < 30 else "Уточнили адрес") for n in range(3000)]
+    activities += [activity(-1, 5, description=complaint, owner_type_id=3), activity(-2, 9999, description=complaint)]
+    (topic,) = queries.discover_objection_topics(spark, make_folder(deals=deals, activities=activities)).collect()
+    assert (topic.words, topic.topic) == (complaint.split(), " ".join(complaint.split()[:6]))
+    assert (topic.mentions, topic.deals_count, topic.lost_deals) == (32, 30, 30)
+
+
+def test_a_refresh_scores_only_what_changed_and_updates_old_and_new_owners(spark, make_folder):
+    def record(activity_id: int, deal_id: int, description: str) -> dict:
+        return {"ID": activity_id, "OWNER_TYPE_ID": 2, "OWNER_ID": deal_id, "TYPE_ID": 2, "DESCRIPTION": description}
+
+    stored = [activity(n, 1, description="0.5") for n in (1, 2)]
+    stored.append(activity(3, 3, description="0", call_recording_url="-1"))
+    folder = make_folder(
+        deals=[{"id": n} for n in (1, 2, 3)],
+        activities=stored,
+        api_pages=[
+            page(1, "activities", [record(1, 2, "0.5"), record(2, 1, ""), record(4, 2, "1"), record(5, 9, "1")])
+        ],
+    )
+    refreshed = queries.refresh_changed_sentiment(
+        spark, folder, folder, scorer=model_scorer(lambda: float), speech_model=lambda: str
+    )
+    assert tuples(refreshed) == [
+        (1, "kept", 0.5, 2, 0.75),
+        (2, "cleared", None, 1, None),
+        (3, "changed", -1.0, 3, -1.0),
+        (4, "new", 1.0, 2, 0.75),
+        (5, "new", 1.0, None, None),
+    ]
+    again = queries.refresh_changed_sentiment(spark, folder, folder, scorer=model_scorer(lambda: lambda text: 0))
+    assert tuples(again, "state", "sentiment") == [("kept", score) for score in (-1.0, 0.5, 1.0, 1.0)]
+    patterns = Warehouse(spark, folder).read("deal_patterns")
+    assert tuples(patterns, "deal_id", "positive_ratio") == [(1, None), (2, 1.0), (3, 0.0)]
