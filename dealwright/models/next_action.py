@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from dealwright.codes import ACTIVITY_NAMES, INCOMING
 from dealwright.functions.outcomes import IS_OPEN, IS_WON
-from dealwright.functions.times import time_literal
+from dealwright.functions.times import seconds_between, time_literal
 from dealwright.metrics.patterns import deal_activities
 from dealwright.reports.outcomes import closed_deal_steps
 from dealwright.sources.files import materialize
 
-# An action's timing is the first of these numbers of days within which it followed the activity before.
+# An action's timing is the first of these numbers of days within which it followed the activity before, or the
+# deal's creation. Beyond the last, each band is twice as long as the one before.
 _DEADLINE_DAYS = (1, 3, 7, 30)
 _NO_CONTACT = "no contact"
 _ANY_SITUATION = "any"
@@ -31,6 +32,8 @@ def recommend_actions(deals: DataFrame, activities: DataFrame, as_of: datetime,
     A deal's ``situation`` is the kind of its last activity. The advice comes from that situation if an
     action there is backed by ``min_deals`` closed deals (``basis`` is ``situation``), and otherwise from all
     situations together (``overall``). With no history at all it is to call within a day (``default``).
+    ``within_days`` counts from the last activity, or from the creation of a deal that has none. It is null, and
+    the action due at once, if the advice rests on first contacts of deals without a creation time.
     """
     playbook = materialize(_best_actions(deals, activities, min_deals))
     overall = playbook.where(f"situation = '{_ANY_SITUATION}'").select("best").scalar()
@@ -42,9 +45,10 @@ def recommend_actions(deals: DataFrame, activities: DataFrame, as_of: datetime,
         .select("deal_id", "last.*")
         .selectExpr("deal_id", "created AS last_activity_date", f"{_SITUATION} AS situation")
     )
+    since = "coalesce(last_activity_date, date_create)"
     return (
         deals.where(IS_OPEN)
-        .selectExpr("id AS deal_id", "assigned_by_id")
+        .selectExpr("id AS deal_id", "assigned_by_id", "date_create")
         .join(last_steps, "deal_id", "left")
         .fillna(_NO_CONTACT, ["situation"])
         # There is one row per situation, and situations come from a fixed list.
@@ -56,8 +60,8 @@ def recommend_actions(deals: DataFrame, activities: DataFrame, as_of: datetime,
             "situation",
             "last_activity_date",
             "coalesce(advice.action, 'call') AS next_action",
-            "coalesce(advice.within_days, 1) AS within_days",
-            f"greatest(last_activity_date + make_dt_interval(within_days), {time_literal(as_of)}) AS due_at",
+            "if(advice IS NULL, 1, advice.within_days) AS within_days",
+            f"greatest({since} + make_dt_interval(within_days), {time_literal(as_of)}) AS due_at",
             "advice.won_deals / advice.closed_deals AS win_rate",
             "coalesce(advice.closed_deals, 0) AS evidence_deals",
             "CASE WHEN best IS NOT NULL THEN 'situation' WHEN advice IS NOT NULL THEN 'overall' "
@@ -68,23 +72,23 @@ def recommend_actions(deals: DataFrame, activities: DataFrame, as_of: datetime,
 
 def _best_actions(deals: DataFrame, activities: DataFrame, min_deals: int) -> DataFrame:
     """Per situation, the action and timing whose win rate has the highest lower confidence bound."""
-    deadlines = " ".join(
-        f"WHEN created - previous_1.created <= INTERVAL {days} DAYS THEN {days}" for days in _DEADLINE_DAYS
-    )
+    deadlines = " ".join(f"WHEN days <= {days} THEN {days}" for days in _DEADLINE_DAYS)
+    doubled = f"int({_DEADLINE_DAYS[-1]} * pow(2, ceil(log2(days / {_DEADLINE_DAYS[-1]}))))"
     # Wilson's bound at 95%, which keeps three wins out of three from beating ninety out of a hundred.
     lower_bound = """(won_deals + 1.92 - 1.96 * sqrt(won_deals * (1 - won_deals / closed_deals) + 0.96))
         / (closed_deals + 3.84)"""
     return (
         closed_deal_steps(deals, activities, f"struct(created, {_SITUATION} AS situation)", depth=1)
         .where(f"direction IS DISTINCT FROM {INCOMING}")
+        .withColumn("days", seconds_between("coalesce(previous_1.created, date_create)", "created") / 86_400)
         .selectExpr(
             "deal_id",
             "stage_semantic_id",
             f"stack(2, coalesce(previous_1.situation, '{_NO_CONTACT}'), '{_ANY_SITUATION}') AS situation",
             f"{_TYPE_NAME} AS action",
-            f"CASE WHEN previous_1 IS NULL THEN {_DEADLINE_DAYS[0]} {deadlines} END AS within_days",
+            f"CASE {deadlines} ELSE {doubled} END AS within_days",
         )
-        .dropna()
+        .where("action IS NOT NULL")
         .distinct()
         .groupBy("situation", "action", "within_days")
         .agg(F.expr("count(*) AS closed_deals"), F.expr(f"count_if({IS_WON}) AS won_deals"))

@@ -9,6 +9,7 @@ from dealwright.metrics.patterns import with_metrics
 from dealwright.models import DEFAULT_TRAIN_BEFORE
 from dealwright.models.close_date import evaluate_lengths, predict_lengths
 from dealwright.models.coaching import coaching_insights
+from dealwright.models.coaching_replies import latest_findings
 from dealwright.models.forecast import FORECAST_INPUTS, forecast_open_deals
 from dealwright.models.next_action import recommend_actions
 from dealwright.models.segments import company_segments, describe_segments
@@ -106,3 +107,12 @@ def manager_coaching_insights(
     insights = materialize(coaching_insights(managers, deals, activities, load_model))
     Warehouse.for_query(spark, folder, output, as_of).upsert("manager_insights", insights)
     return insights
+
+
+def load_coaching_findings(
+    spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Store the findings of a language model's latest whole reply about each manager in ``manager_findings``."""
+    warehouse = Warehouse.for_query(spark, folder, output, as_of)
+    warehouse.replace("manager_findings", latest_findings(*map(warehouse.require, ("coaching_responses", "managers"))))
+    return warehouse.read("manager_findings")

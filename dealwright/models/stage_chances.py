@@ -1,38 +1,33 @@
 """The chance that a deal in each stage is won in the end, with the observed moves as a Markov chain."""
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealwright.codes import LOST, WON
 from dealwright.operators.skew import skew_safe_join
 from dealwright.sources.files import materialize
 
-MAX_DIRECT_TRANSITIONS = 2000
-_TOLERANCE = 1e-7
+_TOLERANCE = 1e-8
 
 
-def win_chances(transitions: DataFrame, stages: DataFrame, max_direct: int = MAX_DIRECT_TRANSITIONS) -> DataFrame:
+def win_chances(transitions: DataFrame, stages: DataFrame) -> DataFrame:
     """Per stage: its ``moves_out`` and the probability of reaching a won stage before a lost one.
 
-    ``transitions`` has one row per pair of stages, however many deals there are. Up to ``max_direct`` of
-    them are solved as one small linear system; more are iterated as joins.
+    ``transitions`` has one row per pair of stages, however many deals there are. The chain is squared by a join
+    until almost no probability is left undecided, so ``n`` passes follow over ``2**n`` moves.
     """
-    transitions = materialize(transitions.select("from_stage", "to_stage", "moves", "move_share"))
+    transitions = materialize(transitions.select("from_stage", "to_stage", "moves"))
     ends = stages.where(f"semantics IN ('{WON}', '{LOST}')").selectExpr("id", f"semantics = '{WON}' AS wins")
-    steps = (
+    # A step either leads on to ``to_stage``, or has none and says whether the deal ``wins``.
+    steps = _normalised(
         transitions.join(ends.selectExpr("id AS from_stage"), "from_stage", "left_anti")
         .join(ends.withColumnRenamed("id", "to_stage"), "to_stage", "left")
-        .selectExpr("from_stage", "to_stage", "move_share", "wins IS TRUE AS wins")
+        .selectExpr("from_stage", "if(wins IS NULL, to_stage, NULL) AS to_stage", "wins", "double(moves) AS share")
     )
-    listed = steps.take(max_direct + 1)
-    if len(listed) <= max_direct:
-        pairs = [F.lit(item) for pair in _solve(listed).items() for item in pair]
-        solved = F.explode(F.create_map(*pairs).cast("map<string,double>")).alias("stage_id", "chance")
-        chances = stages.sparkSession.range(1, numPartitions=1).select(solved)
-    else:
-        chances = _iterate(materialize(steps))
+    while not _settled(steps):
+        steps = _normalised(_squared(steps))
 
+    chances = steps.where("wins").selectExpr("from_stage AS stage_id", "share AS chance")
     moves_out = transitions.groupBy(F.col("from_stage").alias("stage_id")).agg(F.sum("moves").alias("moves"))
     return (
         stages.selectExpr("id AS stage_id", "semantics")
@@ -46,43 +41,30 @@ def win_chances(transitions: DataFrame, stages: DataFrame, max_direct: int = MAX
     )
 
 
-def _solve(steps: list[Row]) -> dict[str, float]:
-    """Solve for the stages that can reach a win. Leaving out the others keeps the system regular."""
-    hopeful = {step.from_stage for step in steps if step.wins}
-    while more := {step.from_stage for step in steps if step.to_stage in hopeful} - hopeful:
-        hopeful |= more
-    index = {stage: number for number, stage in enumerate(sorted(hopeful))}
-    system, direct = np.eye(len(index)), np.zeros(len(index))
-    for step in steps:
-        if step.wins:
-            direct[index[step.from_stage]] += step.move_share
-        elif step.to_stage in index:
-            system[index[step.from_stage], index[step.to_stage]] -= step.move_share
-    return dict(zip(index, np.linalg.solve(system, direct).clip(0, 1).tolist()))
+def _normalised(steps: DataFrame) -> DataFrame:
+    """Merge equal steps and drop returns to the same stage, which only delay the outcome; shares then add up to 1."""
+    merged = steps.where("NOT from_stage <=> to_stage").groupBy("from_stage", "to_stage", "wins").sum("share")
+    share = "try_divide(`sum(share)`, sum(`sum(share)`) OVER (PARTITION BY from_stage)) AS share"
+    return materialize(merged.selectExpr("from_stage", "to_stage", "wins", share))
 
 
-def _iterate(steps: DataFrame) -> DataFrame:
-    """Follow the moves one step per pass, until almost no probability is left undecided."""
+def _squared(steps: DataFrame) -> DataFrame:
+    """Follow each undecided step by another. A stage that no step leaves never wins."""
+    onward = steps.toDF("to_stage", "next_stage", "next_wins", "next_share")
+    undecided = steps.where("to_stage IS NOT NULL")
+    followed = skew_safe_join(undecided, onward, ["to_stage"], "left", spread_by=["from_stage"])
+    longer = followed.selectExpr("from_stage", "next_stage", "next_wins", "share * coalesce(next_share, 1)")
+    return steps.where("to_stage IS NULL").union(longer)
 
-    def arriving_at(stages: DataFrame, how: str) -> DataFrame:
-        targets = stages.withColumnRenamed("from_stage", "to_stage")
-        return skew_safe_join(steps, targets, ["to_stage"], how, spread_by=["from_stage"])
 
-    hopeful = found = materialize(steps.where("wins").select("from_stage").distinct())
-    while not found.isEmpty():
-        one_step_earlier = arriving_at(found, "inner").select("from_stage").distinct()
-        found = materialize(one_step_earlier.join(hopeful, "from_stage", "left_anti"))
-        hopeful = materialize(hopeful.union(found))
-
-    state = hopeful.selectExpr("from_stage", "0D AS chance", "1D AS undecided")
-    while not state.where(f"undecided > {_TOLERANCE}").isEmpty():
-        state = materialize(
-            arriving_at(state, "left")
-            .groupBy("from_stage")
-            .agg(
-                F.expr("sum(move_share * if(wins, 1, coalesce(chance, 0))) AS chance"),
-                F.expr("sum(move_share * coalesce(undecided, 0)) AS undecided"),
-            )
-            .join(hopeful, "from_stage")
-        )
-    return state.selectExpr("from_stage AS stage_id", "chance")
+def _settled(steps: DataFrame) -> bool:
+    """Whether stages that can win are hardly reached from one another, and not at all from the rest."""
+    hopeful = steps.where("wins").selectExpr("from_stage AS to_stage", "true AS is_hopeful")
+    allowed = f"if(bool_or(wins), {_TOLERANCE}, 0)"
+    return (
+        skew_safe_join(steps, hopeful, ["to_stage"], "left", spread_by=["from_stage"])
+        .groupBy("from_stage")
+        .agg(F.expr(f"sum(share) FILTER (WHERE is_hopeful) > {allowed} AS is_open"))
+        .where("is_open")
+        .isEmpty()
+    )

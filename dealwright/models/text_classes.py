@@ -2,11 +2,7 @@
 
 import math
 from datetime import datetime
-from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,51 +10,41 @@ from dealwright.codes import EMAIL
 from dealwright.functions.stemming import fold_yo
 from dealwright.functions.times import time_literal
 from dealwright.functions.tokens import words
-from dealwright.operators.skew import spread_small_input
+from dealwright.operators.skew import skew_safe_join, spread_small_input
 from dealwright.sources.files import materialize
 from dealwright.text.sentiment import activity_texts
 
-# These two bound the model's size, whatever the amount of text.
-MAX_CLASSES = 100
-MAX_VOCABULARY = 50_000
-
 # A word is a feature if its G statistic lies this many standard deviations above that of an unrelated word.
 # With few labels hardly any word does, so some of the best are always kept.
 _SELECTION_DEVIATIONS = 4
 _MIN_VOCABULARY = 50
 
-# The weights' prior is worth this many texts, so the penalty fades as the training set grows.
-_PRIOR_STRENGTH = 5.0
-_MAX_ITERATIONS = 30
+# A word's rate in a class is mixed with this share of its overall rate, which allows for wrong labels.
+_SMOOTHING = 0.1
 
 
 def learned_sentiment(activities: DataFrame, labels: DataFrame, train_before: datetime) -> DataFrame:
     """Score every activity text: ``sentiment`` is the expected label, from -1 to 1."""
     texts = activity_texts(spread_small_input(activities, "id"))
-    add_cohorts = partial(with_cohorts, labels=labels, column="sentiment", train_before=train_before)
-    weighted = "zip_with(classes, chances, (class, chance) -> signum(class) * chance)"
-    scored = classify(texts, add_cohorts(texts)).selectExpr(
-        "id",
-        "created",
-        f"least(greatest(aggregate({weighted}, 0D, (sum, part) -> sum + part), -1), 1) AS sentiment",
+    return classify(texts, with_cohorts(texts, labels, "sentiment", train_before), "signum(label)").selectExpr(
+        "activity_id",
+        "cohort",
+        "label",
+        "least(greatest(coalesce(expected, 0), -1), 1) AS sentiment",
         "coalesce(int(signum(predicted)), 0) AS predicted_label",
     )
-    return add_cohorts(scored).select("activity_id", "cohort", "label", "sentiment", "predicted_label")
 
 
 def learned_email_classes(activities: DataFrame, labels: DataFrame, train_before: datetime) -> DataFrame:
     """Classify every e-mail by its subject and description."""
     emails = spread_small_input(activities.where(f"type_id = {EMAIL}"), "id")
     texts = emails.selectExpr("*", "concat_ws(' ', subject, description) AS text")
-    add_cohorts = partial(with_cohorts, labels=labels, column="email_class", train_before=train_before)
-    scored = classify(texts, add_cohorts(texts)).selectExpr(
-        "id", "created", "predicted AS predicted_class", "array_max(chances) AS confidence"
-    )
-    return add_cohorts(scored).select("activity_id", "cohort", "label", "predicted_class", "confidence")
+    classified = classify(texts, with_cohorts(texts, labels, "email_class", train_before))
+    return classified.selectExpr("activity_id", "cohort", "label", "predicted AS predicted_class", "confidence")
 
 
 def with_cohorts(activities: DataFrame, labels: DataFrame, column: str, train_before: datetime) -> DataFrame:
-    """Add the ``label`` on which all of an activity's labels agree, and its ``cohort``: train, test or other."""
+    """Per ``activity_id``, the ``label`` on which all its labels agree, and its ``cohort``: train, test or other."""
     agreed = (
         labels.where(f"{column} IS NOT NULL")
         .groupBy("activity_id")
@@ -69,58 +55,87 @@ def with_cohorts(activities: DataFrame, labels: DataFrame, column: str, train_be
         WHEN label IS NOT NULL AND created IS NOT NULL THEN 'test'
         ELSE 'other'
     END AS cohort"""
-    return activities.withColumnRenamed("id", "activity_id").join(agreed, "activity_id", "left").selectExpr("*", cohort)
+    dated = activities.selectExpr("id AS activity_id", "created")
+    return dated.join(agreed, "activity_id", "left").selectExpr("activity_id", "label", cohort)
 
 
-def classify(rows: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Learn ``label`` from ``text`` in the cohort ``train`` of ``labelled``, and apply the model to ``rows``.
+def classify(texts: DataFrame, cohorts: DataFrame, value: str = "0") -> DataFrame:
+    """Learn ``label`` from the ``text`` of the cohort ``train``, and apply the model to all texts.
 
-    Adds the training ``classes``, each one's probability in ``chances``, and the likeliest as ``predicted``,
-    which is null if there is nothing to learn from. The model is a logistic regression on the words that
-    depend on the label; leaving out the rest keeps it from learning names and wrong labels by heart.
+    Adds to ``cohorts`` the likeliest label as ``predicted``, its probability as ``confidence``, and the mean of the
+    SQL ``value`` of the label as ``expected``; all are null if there is nothing to learn from. The model is naive
+    Bayes on the words that depend on the label; leaving out the rest keeps it from learning names and wrong labels
+    by heart. It is a table of (word, label) pairs, so there may be any number of either.
     """
-    text_words = words(fold_yo(F.lower("text"))).alias("words")
-    rows = rows.select("*", text_words)
-    training = materialize(labelled.where("label IS NOT NULL AND cohort = 'train'").select("label", text_words))
-    sizes = dict(training.groupBy("label").count().orderBy("label").take(MAX_CLASSES + 1))
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"the labels have over {MAX_CLASSES} different values, so they are no classes")
-    classes = F.lit(list(sizes)).cast(f"array<{dict(training.dtypes)['label']}>")
-    shares = [size / sum(sizes.values()) for size in sizes.values()]
-    training = training.withColumn("class", F.array_position(classes, F.col("label")).cast("int") - 1)
-
-    vocabulary = _telling_words(training, shares) if len(sizes) > 1 else []
-    if vocabulary:
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-        learner = LogisticRegression(
-            labelCol="class",
-            regParam=_PRIOR_STRENGTH / sum(sizes.values()),
-            standardization=False,
-            maxIter=_MAX_ITERATIONS,
-            tol=1e-4,
+    cohorts = materialize(cohorts)
+    distinct_words = F.array_distinct(words(fold_yo(F.lower("text"))))
+    uses = texts.select(F.col("id").alias("activity_id"), distinct_words.alias("words"))
+    training = cohorts.where("cohort = 'train'").select("activity_id", "label")
+    sizes = training.groupBy("label").agg(F.count("*").alias("size"))
+    pairs = materialize(_word_weights(_one_per_word(uses.join(training, "activity_id")), sizes))
+
+    # Before any word is seen, a label's odds are its size times the chance that its texts hold no telling word.
+    classes = materialize(
+        sizes.join(pairs.groupBy("label").agg(F.sum("count").alias("uses")), "label", "left").selectExpr(
+            "label", f"double({value}) AS value", f"ln(size) - {1 - _SMOOTHING}D * coalesce(uses, 0) / size AS base"
+        )
+    )
+    likeliest, top = classes.selectExpr("min_by(label, struct(-base, label))", "max(base)").first()
+    odds = F.exp(F.col("base") - F.lit(top))
+    base_odds, base_value = classes.agg(F.sum(odds), F.sum(odds * F.col("value"))).first()
+    model = materialize(skew_safe_join(pairs.drop("count"), classes, ["label"], "inner", spread_by=["word"]))
+
+    # Only the labels of a text's words gain on their base. Odds are scaled by the best, to keep them finite.
+    evidence = (
+        skew_safe_join(_one_per_word(uses), model, ["word"], "inner", spread_by=["activity_id"])
+        .groupBy("activity_id", "label", "base", "value")
+        .agg(F.expr("base + sum(weight) AS log_odds"))
+        .withColumn("best", F.greatest(F.lit(top), F.expr("max(log_odds) OVER (PARTITION BY activity_id)")))
+        .selectExpr("*", "exp(log_odds - best) - exp(base - best) AS gain")
+        .groupBy("activity_id", "best")
+        .agg(
+            F.expr("min(label) FILTER (WHERE log_odds = best) AS best_label"),
+            F.expr(f"double(sum({_exactly_summable('gain')})) AS gain"),
+            F.expr(f"double(sum({_exactly_summable('gain * value')})) AS value_gain"),
         )
-        rows = learner.fit(encoder.transform(training)).transform(encoder.transform(rows))
-        chances = vector_to_array("probability")
-    else:
-        chances = F.lit(shares).cast("array<double>")
-    likeliest = "get(classes, int(array_position(chances, array_max(chances))) - 1) AS predicted"
-    return rows.withColumns({"classes": classes, "chances": chances}).selectExpr("*", likeliest)
-
-
-def _telling_words(training: DataFrame, class_shares: list[float]) -> list[str]:
-    """The words whose spread over the classes differs most from the classes' shares, by a G-test."""
-    freedom = len(class_shares) - 1
-    statistic = "2 * (sum(count * ln(count / share)) - sum(count) * ln(sum(count)))"
-    ranked = (
-        training.selectExpr("class", "explode(array_distinct(words)) AS word")
-        .groupBy("word", "class")
-        .count()
-        .withColumn("share", F.get(F.lit(class_shares), "class"))
-        .groupBy("word")
+    )
+    scale = F.coalesce(F.exp(F.lit(top) - F.col("best")), F.lit(1.0))
+    all_odds = scale * F.lit(base_odds) + F.col("gain")
+    verdict = {
+        "predicted": F.coalesce("best_label", F.lit(likeliest)),
+        "confidence": F.round(1 / all_odds, 9),
+        "expected": (scale * F.lit(base_value) + F.col("value_gain")) / all_odds,
+    }
+    return cohorts.join(evidence, "activity_id", "left").fillna(0, ["gain", "value_gain"]).withColumns(verdict)
+
+
+def _one_per_word(uses: DataFrame) -> DataFrame:
+    return uses.selectExpr("* EXCEPT (words)", "explode_outer(words) AS word").where("word IS NOT NULL")
+
+
+def _exactly_summable(number: str) -> str:
+    """Decimals add up to the same in any order, so equal texts get equal scores."""
+    return f"cast({number} AS decimal(18,14))"
+
+
+def _word_weights(labelled_words: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per telling word and label that it occurs with, how often it does and what it adds to the label's log odds.
+
+    A word is telling if a G-test finds its spread over the labels unlike their priors.
+    """
+    n_classes, n_texts = sizes.agg(F.count("*"), F.sum("size")).first()
+    classes = sizes.select("label", (F.col("size") / F.lit(n_texts)).alias("prior"))
+    pairs = labelled_words.groupBy("word", "label").count()
+    pairs = materialize(skew_safe_join(pairs, classes, ["label"], "inner", spread_by=["word"]))
+    freedom = max(n_classes - 1, 1)
+    statistic = "2 * (sum(count * ln(count / prior)) - sum(count) * ln(sum(count)))"
+    tested = (
+        pairs.groupBy("word")
         .agg(F.expr(f"round({statistic}, 6) AS statistic"), F.expr("sum(count) AS texts"))
         .where(f"texts > 1 AND statistic > {freedom}")
-        .orderBy(F.desc("statistic"), "word")
-        .take(MAX_VOCABULARY)
     )
-    threshold = freedom + _SELECTION_DEVIATIONS * math.sqrt(2 * freedom)
-    return [row.word for rank, row in enumerate(ranked) if rank < _MIN_VOCABULARY or row.statistic >= threshold]
+    best = tested.orderBy(F.desc("statistic"), "word").limit(_MIN_VOCABULARY)
+    clear = tested.where(F.col("statistic") >= freedom + _SELECTION_DEVIATIONS * math.sqrt(2 * freedom))
+    weight = f"log1p({(1 - _SMOOTHING) / _SMOOTHING}D * count / texts / prior)"
+    telling = pairs.join(best.union(clear).distinct(), "word")
+    return telling.selectExpr("word", "label", "count", f"{_exactly_summable(weight)} AS weight")

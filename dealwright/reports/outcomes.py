@@ -119,7 +119,7 @@ def closed_deal_steps(deals: DataFrame, activities: DataFrame, step: str, depth:
         .where("created IS NOT NULL AND type_id IS NOT NULL")
         .select("id", "deal_id", "created", "type_id", "direction")
     )
-    closed = deals.where(IS_CLOSED).selectExpr("id AS deal_id", "stage_semantic_id")
+    closed = deals.where(IS_CLOSED).selectExpr("id AS deal_id", "stage_semantic_id", "date_create")
     ordinary, hot = split_hot_keys(steps, "deal_id")
     ordinary = ordinary.join(closed, "deal_id")
     hot = skew_safe_join(hot, closed, ["deal_id"], "inner", spread_by=["id"], key_source=steps)

@@ -4,6 +4,8 @@ import json
 import math
 from collections import defaultdict
 from datetime import date, timedelta
+from itertools import chain, count
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -11,7 +13,7 @@ import pytest
 
 from dealwright import Warehouse
 from dealwright.codes import ACTIVITY_NAMES
-from dealwright.models import queries
+from dealwright.models import queries, stage_chances
 from dealwright.models.stage_chances import win_chances
 from dealwright.reports.queries import stage_transitions
 from tests.support import activity, at, by_key, read_rows, tuples
@@ -100,6 +102,19 @@ def test_conflicting_labels_teach_nothing(spark, make_folder):
     assert tuples(classes) == [(1, "other", None, "quote", 1.0), (2, "train", "quote", "quote", 1.0)]
 
 
+def test_any_number_of_classes_and_telling_words_is_learned(spark, make_folder):
+    # Made-up e-mails: each of 101 classes has 500 words of its own, and each later e-mail holds just one of them.
+    def words_of(label: int) -> list[str]:
+        return [f"w{label}x{n}" for n in range(500)]
+
+    known = [activity(n, 1, "2024-01-01", type_id=4, description=" ".join(words_of(n % 101))) for n in range(101 * 18)]
+    later = [activity(-1 - n, 1, "2025-06-01", type_id=4, description=words_of(n)[-1]) for n in range(101)]
+    labels = [{"activity_id": row["id"], "email_class": str(row["id"] % 101)} for row in known]
+    classes = queries.learn_email_classes(spark, make_folder(activities=known + later, activity_labels=labels))
+    found = dict(tuples(classes.where("activity_id < 0"), "activity_id", "predicted_class"))
+    assert found == {-1 - n: str(n) for n in range(101)}
+
+
 def test_segments_are_tight(spark, sample_folder, tmp_path):
     companies = frame(queries.segment_companies(spark, sample_folder, str(tmp_path)))
     deals = pd.read_parquet(f"{sample_folder}/deals.parquet")
@@ -123,8 +138,7 @@ def test_few_distinct_companies_each_get_a_segment(spark, make_folder, sizes):
     assert tuples(queries.segment_companies(spark, folder), "total_deals", "segment") == expected
 
 
-@pytest.mark.parametrize("max_direct", [2000, 0], ids=["solved", "iterated"])
-def test_win_chances_with_cycles_traps_and_unlisted_stages(spark, max_direct):
+def test_win_chances_with_cycles_traps_and_unlisted_stages(spark):
     moves = [
         ("A", "WON", 79),
         ("A", "UNLISTED", 1),
@@ -135,11 +149,9 @@ def test_win_chances_with_cycles_traps_and_unlisted_stages(spark, max_direct):
         ("LOOP", "TRAP", 1),
         ("LOST", "WON", 5),
     ]
-    transitions = spark.createDataFrame(moves, "from_stage string, to_stage string, moves long").selectExpr(
-        "*", "moves / sum(moves) OVER (PARTITION BY from_stage) AS move_share"
-    )
+    transitions = spark.createDataFrame(moves, "from_stage string, to_stage string, moves long")
     stages = spark.sql("VALUES ('A', 'P'), ('TRAP', NULL), ('IDLE', ''), ('WON', 'S'), ('LOST', 'F') t(id, semantics)")
-    assert tuples(win_chances(transitions, stages, max_direct)) == [
+    assert tuples(win_chances(transitions, stages)) == [
         ("A", 100, pytest.approx(0.79 / (1 - 0.01 * 0.1), abs=1e-6)),
         ("IDLE", 0, 0.0),
         ("LOST", 5, 0.0),
@@ -148,6 +160,15 @@ def test_win_chances_with_cycles_traps_and_unlisted_stages(spark, max_direct):
     ]
 
 
+def test_a_cycle_that_holds_nearly_all_deals_is_solved_in_few_passes(spark, monkeypatch):
+    moves = [("A", "B", 99), ("A", "WON", 1), ("B", "C", 1), ("C", "A", 99), ("C", "LOST", 1)]
+    transitions = spark.createDataFrame(moves, "from_stage string, to_stage string, moves long")
+    stages = spark.sql("VALUES ('A', 'P'), ('WON', 'S'), ('LOST', 'F') t(id, semantics)")
+    monkeypatch.setattr(stage_chances, "_squared", squared := Mock(wraps=stage_chances._squared))
+    assert tuples(win_chances(transitions, stages))[0] == ("A", 100, pytest.approx(0.01 / (1 - 0.99**2), abs=1e-6))
+    assert squared.call_count <= 13
+
+
 def test_win_chances_equal_a_long_walk(spark, sample_folder):
     meaning = {row["id"]: row["semantics"] for row in read_rows(sample_folder, "deal_stages")}
     steps = [row for row in stage_transitions(spark, sample_folder).collect() if meaning.get(row[0]) not in ("S", "F")]
@@ -183,18 +204,51 @@ def test_the_action_that_preceded_wins_is_recommended(spark, meetings_win, make_
     assert tuples(no_history, *columns) == [(1, "no contact", "call", at("2025-11-01"), "default")]
 
 
+@pytest.mark.parametrize(("winning_day", "deadline"), [(20, 30), (45, 60), (300, 480)])
+def test_timing_of_the_first_contact_is_learned_however_late(spark, make_folder, winning_day, deadline):
+    start = at("2025-10-30")
+    deals = [{"id": n, "stage_semantic_id": "P" if n == 40 else "SF"[n % 2], "date_create": start} for n in range(41)]
+    calls = [activity(n, n, start + timedelta(days=(winning_day, 1)[n % 2])) for n in range(40)]
+    (advice,) = queries.recommend_deal_actions(spark, make_folder(deals=deals, activities=calls)).collect()
+    assert (advice.within_days, advice.due_at) == (deadline, start + timedelta(days=deadline))
+    assert (advice.win_rate, advice.evidence_deals) == (1.0, 20)
+
+
+def test_later_deals_that_followed_the_advice_were_won_more_often(spark, large_sample_folder, make_folder):
+    deals, activities = (read_rows(large_sample_folder, name) for name in ("deals", "activities"))
+    deals = [row for row in deals if row["stage_semantic_id"] in ("S", "F") and row["date_create"]]
+    later_won = {row["id"]: row["stage_semantic_id"] == "S" for row in deals if row["date_create"] >= CUTOFF}
+    steps = defaultdict(list)
+    for row in sorted((row for row in activities if row["created"]), key=lambda row: (row["created"], row["id"])):
+        if row["owner_type_id"] == 2 and row["type_id"] is not None:
+            steps[row["owner_id"]].append(row)
+
+    # The later deals are shown as they stood after their first activity: open, and with nothing done since.
+    folder = make_folder(
+        deals=[row | {"stage_semantic_id": "P"} if row["id"] in later_won else row for row in deals],
+        activities=[row for deal, rows in steps.items() for row in (rows[:1] if deal in later_won else rows)],
+    )
+    outcomes = defaultdict(list)
+    for advice in queries.recommend_deal_actions(spark, folder).collect():
+        for step in steps[advice.deal_id][1:2]:
+            outcomes[ACTIVITY_NAMES.get(step["type_id"]) == advice.next_action].append(later_won[advice.deal_id])
+    assert len(outcomes[True]) >= 50 and np.mean(outcomes[True]) > np.mean(outcomes[False]) + 0.05
+
+
 def test_recommendations_equal_a_walk_through_every_closed_deal(spark, sample_folder, closed):
     steps = [
         row
         for row in read_rows(sample_folder, "activities")
         if row["owner_type_id"] == 2 and row["created"] and row["type_id"] is not None
     ]
+    opened = {row["id"]: row["date_create"] for row in read_rows(sample_folder, "deals")}
     last, deals_by_choice = {}, defaultdict(lambda: defaultdict(set))
     for row in sorted(steps, key=lambda row: (row["created"], row["id"])):
         deal, action, incoming = row["owner_id"], ACTIVITY_NAMES.get(row["type_id"]), row["direction"] == 2
-        situation, since = last.get(deal, ("no contact", row["created"]))
-        within = next((days for days in (1, 3, 7, 30) if row["created"] - since <= timedelta(days)), None)
-        if deal in closed.index and action and within and not incoming:
+        situation, since = last.get(deal, ("no contact", opened.get(deal)))
+        bands = chain((1, 3, 7), (30 * 2**doublings for doublings in count()))
+        within = since and next(days for days in bands if row["created"] - since <= timedelta(days))
+        if deal in closed.index and action and not incoming:
             for context in (situation, "overall"):
                 deals_by_choice[context][action, within].add(deal)
         last[deal] = ("incoming " * incoming + (action or "other"), row["created"])
@@ -250,3 +304,25 @@ def test_coaching_without_a_model_reports_the_numbers(spark, meetings_win):
     insight = by_key(queries.manager_coaching_insights(spark, meetings_win), "manager_id")[1]
     assert "meetings: 1.0 on won deals, 0.0 on lost ones" in insight.findings
     assert (insight.advice, insight.written_by, insight.model_error) == ("Rely less on e-mail", "statistics", None)
+
+
+def test_findings_come_from_the_latest_whole_reply(spark, make_folder):
+    # Made-up replies of a language model.
+    whole = (
+        "Итог:\r\n **7.** Паттерн: звонки \r\nВыигранные: 5\nВыигранные: 6\nПроигранные:\n\tРекомендация: звонить\n"
+        "7.Паттерн:\nсм. 3. Паттерн: нет"
+    )
+    replies = [
+        (1, 1, 200, "end", "1. Паттерн: старый"),
+        (2, 1, 200, "end", whole),
+        (2, 1, 200, "end", whole),
+        (3, 1, 200, "length", "1. Паттерн: обрыв"),
+        (4, 1, 500, "end", "1. Паттерн: ошибка"),
+        (5, 1, 200, "end", "Не могу помочь"),
+        (6, 1, 200, "end", None),
+        (7, 9, 200, "end", whole),
+    ]
+    columns = ("response_id", "manager_id", "http_status", "stop_reason", "reply")
+    responses = [dict(zip(columns, reply), responded_at=CUTOFF) for reply in replies]
+    found = queries.load_coaching_findings(spark, make_folder(managers=[{"id": 1}], coaching_responses=responses))
+    assert tuples(found.drop("responded_at")) == [(1, 1, "звонки", "5", None, "звонить", 2), (1, 2, *[None] * 4, 2)]
