@@ -3,24 +3,28 @@
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
 from dealwright.catalog import QUERIES
 from dealwright.functions.times import time_literal
+from dealwright.operators.enrichment import ModelLoader
 from dealwright.plans.changes import sync_and_refresh
 from dealwright.plans.landing import land_records
 from dealwright.plans.summaries import load_totals
-from dealwright.plans.sync import FULL, INCREMENTAL, SyncSettings, run_sync
+from dealwright.plans.sync import FULL, INCREMENTAL, SyncSettings, run_sync, stored_pages
 from dealwright.reports.views import register_views
-from dealwright.schemas import LOADED_ENTITIES, TABLES
+from dealwright.schemas import LOADABLE_TABLES, TABLES
 from dealwright.session import build_session
 from dealwright.sources.json_lines import read_page_lines
 from dealwright.sources.warehouse import Warehouse
 from dealwright.streaming import activities, pages
 from dealwright.streaming.runner import StreamSettings, read_file_stream
+from dealwright.text.sentiment import Scorer, model_scorer
 
 # Each streaming job, and the table whose schema its input files have.
 STREAMS = {
@@ -32,6 +36,13 @@ STREAMS = {
     "weekly_manager_report": (activities.track_weekly_report, "activities"),
 }
 
+# Parameters that take the caller's model. The named function runs once per task and returns the model.
+_MODEL_OPTIONS = {
+    "scorer": "returns a function from a text to its sentiment, from -1 to 1",
+    "speech_model": "returns a function from a recording's URL to its transcript",
+    "load_model": "returns a function from a prompt to a language model's reply",
+}
+
 _SHOWN_ROWS = 50
 
 
@@ -50,10 +61,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _sync(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Load landed pages into the warehouse."""
-    settings = SyncSettings(
-        options.mode, options.hours_back, options.entities, options.dictionaries, options.backfill, options.run_key
-    )
-    landed = read_page_lines(warehouse.spark, options.pages) if options.pages else warehouse.require("api_pages")
+    settings = SyncSettings(**{field.name: getattr(options, field.name) for field in fields(SyncSettings)})
+    landed = read_page_lines(warehouse.spark, options.pages) if options.pages else stored_pages(warehouse, settings)
     if options.fetched_after:
         landed = landed.where(f"fetched_at > {time_literal(options.fetched_after)}")
     if options.refresh_patterns:
@@ -110,10 +119,11 @@ def _parser() -> argparse.ArgumentParser:
     sync = _add_command(commands, "sync", _sync)
     sync.add_argument("--mode", choices=(FULL, INCREMENTAL), default=INCREMENTAL)
     sync.add_argument("--hours-back", type=_positive, default=24, help="how far an incremental load looks back")
-    sync.add_argument("--entities", nargs="+", choices=LOADED_ENTITIES)
+    sync.add_argument("--since-last-run", action="store_true", help="look back to each entity's last completed load")
+    sync.add_argument("--entities", nargs="+", choices=LOADABLE_TABLES)
     sync.add_argument("--dictionaries", action=argparse.BooleanOptionalAction, default=True)
     sync.add_argument("--backfill", action=argparse.BooleanOptionalAction, default=True)
-    sync.add_argument("--refresh-patterns", action="store_true", help="then recompute the affected deals' metrics")
+    sync.add_argument("--refresh-patterns", action=argparse.BooleanOptionalAction, default=True)
     sync.add_argument("--run-key", help="names the run; starting it again skips its completed entities")
     sync.add_argument("--pages", help="JSON Lines responses to load instead of the table api_pages")
     sync.add_argument("--fetched-after", type=_moment, help="skip older pages without parsing their bodies")
@@ -156,13 +166,27 @@ def _add_query_options(parser: argparse.ArgumentParser, query: Callable) -> None
     """Offer each of the query's own plain parameters as an option."""
     for name, parameter in inspect.signature(query).parameters.items():
         flag, default = f"--{name.replace('_', '-')}", parameter.default
-        if isinstance(default, bool):
+        if name in _MODEL_OPTIONS:
+            kind = _scorer if name == "scorer" else _model_loader
+            parser.add_argument(flag, type=kind, metavar="MODULE:FUNCTION", help=_MODEL_OPTIONS[name])
+        elif isinstance(default, bool):
             parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         elif isinstance(default, (int, float, str, datetime)) and name != "as_of":
             kind = _moment if isinstance(default, datetime) else type(default)
             parser.add_argument(flag, type=kind, default=default, help="default: %(default)s")
 
 
+def _model_loader(name: str) -> ModelLoader:
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _scorer(name: str) -> Scorer:
+    return model_scorer(_model_loader(name))
+
+
 def _moment(text: str) -> datetime:
     """An ISO 8601 time; one with an offset is moved to UTC."""
     moment = datetime.fromisoformat(text)

@@ -20,6 +20,7 @@ pytestmark = pytest.mark.usefixtures("spark")
         ["sync", "--folder", "x", "--hours-back", "0"],
         ["sync", "--folder", "/no/such/folder"],
         ["run", "no_such_query", "--folder", "x"],
+        ["run", "transcribe_calls", "--folder", "x", "--speech-model", "no_such_module:load"],
     ],
 )
 def test_wrong_or_missing_settings_are_refused(arguments):
@@ -49,7 +50,7 @@ def test_a_load_can_skip_old_pages_and_refresh_metrics(spark, make_folder):
     warehouse = Warehouse(spark, folder)
     warehouse.upsert("deal_patterns", spark.sql("SELECT 1 AS deal_id, 0.5 AS sentiment_score"))
     options = ["--mode", "full", "--entities", "deals", "--no-dictionaries", "--fetched-after", "2025-10-31T00:05"]
-    assert main(["sync", "--folder", folder, "--refresh-patterns", *options]) == 0
+    assert main(["sync", "--folder", folder, *options]) == 0
     stored = tuples(warehouse.read("deal_patterns"), "deal_id", "calls_count", "sentiment_score")
     assert stored == [(1, 1, 0.5), (3, 1, None)]
 
@@ -74,3 +75,42 @@ def test_stream(spark, make_folder, tmp_path):
     options = ["--folder", folder, "--source", str(inbox), "--checkpoint", str(tmp_path / "checkpoint")]
     assert main(["stream", "weekly_manager_report", *options]) == 0
     assert tuples(Warehouse(spark, folder).read("weekly_manager_report"), "calls_count") == [(1,)]
+
+
+def test_a_first_load_into_an_empty_folder_leaves_metrics(spark, tmp_path):
+    call = {"ID": 1, "OWNER_TYPE_ID": 2, "OWNER_ID": 7, "TYPE_ID": 2}
+    pages = [page(1, "deals", [{"ID": 7}]), page(2, "activities", [call])]
+    write_rows(tmp_path / "api_pages.parquet", "api_pages", pages)
+    options = ["--mode", "full", "--no-dictionaries", "--entities", "deals", "activities"]
+    assert main(["sync", "--folder", str(tmp_path), *options]) == 0
+    assert tuples(Warehouse(spark, str(tmp_path)).read("deal_patterns"), "deal_id", "calls_count") == [(7, 1)]
+
+
+def test_one_deals_metrics_can_be_stored(spark, make_folder):
+    folder = make_folder(deals=[{"id": 1}, {"id": 2}], activities=[activity(1, 1), activity(2, 2)])
+    assert main(["run", "update_deal_patterns", "--folder", folder, "--deal-id", "2"]) == 0
+    assert tuples(Warehouse(spark, folder).read("deal_patterns"), "deal_id", "calls_count") == [(2, 1)]
+
+
+def test_the_callers_models_are_named_on_the_command_line(spark, make_folder, tmp_path):
+    # Made-up stand-ins for a speech service, a scorer and a language model.
+    (tmp_path / "own_models.py").write_text(
+        "def hear(): return str.upper\n"
+        "def score(): return lambda text: len(text) / 10\n"
+        """def coach(): return lambda prompt: '{"findings": "few", "advice": "more"}'\n"""
+    )
+    spark.sparkContext.addPyFile(str(tmp_path / "own_models.py"))
+    folder = make_folder(
+        managers=[{"id": 1}],
+        deals=[{"id": 1, "assigned_by_id": 1, "stage_semantic_id": "S"}],
+        activities=[activity(1, 1, description="", call_recording_url="abc")],
+    )
+    for arguments in (
+        ["transcribe_calls", "--speech-model", "own_models:hear"],
+        ["score_activity_sentiment", "--scorer", "own_models:score", "--only-unscored"],
+        ["manager_coaching_insights", "--load-model", "own_models:coach"],
+    ):
+        assert main(["run", *arguments, "--folder", folder]) == 0
+    warehouse = Warehouse(spark, folder)
+    assert tuples(warehouse.read("activities"), "call_transcript", "sentiment") == [("ABC", 0.3)]
+    assert tuples(warehouse.read("manager_insights"), "advice", "written_by") == [("more", "model")]
