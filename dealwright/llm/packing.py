@@ -2,6 +2,7 @@
 
 Only the histogram of lengths, at most one row per possible length, is collected. The plan made from it says which
 ranks among the pieces of a length go into which sequences, so each piece finds its place by one broadcast join.
+The solver takes a bounded number of steps per length, so the plan's size too is bounded by the sequence length.
 """
 
 from collections import Counter

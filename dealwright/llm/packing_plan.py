@@ -3,13 +3,13 @@
 A configuration is a multiset of lengths that fits one sequence. The program asks for the fewest configurations, in
 fractional amounts, that cover the demand for every length (Gilmore and Gomory, 1961). It is solved by multiplicative
 weights (Plotkin, Shmoys and Tardos, 1995): each length has a price that falls as its demand is covered, and a
-knapsack finds the configurations that are worth most. The solution is rounded, what the rounding leaves is solved
-again, and the last few pieces go in by best fit. The work depends on the capacity, not on the number of pieces.
+knapsack finds the configurations that are worth most. The solution is rounded, and what the rounding leaves goes in
+by best fit. The work depends on the capacity, not on the number of pieces.
 """
 
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from math import exp
 
 import numpy as np
@@ -17,16 +17,19 @@ import numpy as np
 # Pairs of a length and how often it occurs, longest first.
 Configuration = tuple[tuple[int, int], ...]
 
-# A configuration is used while it is worth within this share of the best one.
-_TOLERANCE = 0.004
+# A configuration is used while it is worth within a tolerance of the best one. There is one pass over the demand
+# for each of these; the first ones only let the prices settle, and the last gives the solution.
+_TOLERANCES = (0.05, 0.02, 0.008, 0.004)
 
 # A step covers at most this share of a length's demand, and lowers its price by about the tolerance.
 _STEP = 1 / 12
 
-# The first passes over the demand only let the prices settle; the last one gives the solution.
-_PASSES = 3
-_MAX_ROUNDINGS = 6
-_BEST_FIT_SEQUENCES = 10
+# A length that is covered this often sits out the rest of the pass, which bounds the number of steps.
+_MAX_COVER = 1.5
+
+# What a rounding leaves is solved again, unless the plan is within this share of the pieces' mere volume.
+_MAX_ROUNDINGS = 4
+_CLOSE_ENOUGH = 1e-4
 
 
 def plan_packing(histogram: Mapping[int, int], capacity: int) -> Counter[Configuration]:
@@ -35,46 +38,59 @@ def plan_packing(histogram: Mapping[int, int], capacity: int) -> Counter[Configu
         raise ValueError(f"every length must be from 1 to {capacity}")
     demand, plan = +Counter(dict(sorted(histogram.items()))), Counter()
     prices = [float(length) for length in range(capacity + 1)]
+    fewest_possible = -(-_filled(demand.items()) // capacity)
+    completed = []
     for _ in range(_MAX_ROUNDINGS):
-        if sum(length * count for length, count in demand.items()) <= _BEST_FIT_SEQUENCES * capacity:
-            break
         _round(solve_relaxation(demand, capacity, prices), demand, plan)
         demand = +demand
-    return _best_fit(plan, demand, capacity)
+        completed.append(_best_fit(plan, demand, capacity))
+        if completed[-1].total() <= fewest_possible * (1 + _CLOSE_ENOUGH) or not demand:
+            break
+    return min(completed, key=Counter.total)
 
 
 def solve_relaxation(demand: Mapping[int, int], capacity: int, prices: list[float]) -> dict[Configuration, float]:
     """Fractional amounts of configurations that nearly cover the demand. ``prices``, by length, are updated."""
-    lengths = np.array(sorted(demand))
-    volume = sum(length * count for length, count in demand.items())
-    for _ in range(_PASSES):
-        amounts, covered = defaultdict(float), 0.0
-        while covered < volume:
-            worth, choice = _knapsack(lengths, np.array(prices)[lengths], capacity)
-            good_enough = worth[capacity] * (1 - _TOLERANCE)
-            for first in lengths[::-1].tolist():
-                if prices[first] + worth[capacity - first] < good_enough or covered >= volume:
-                    continue
-                members = _completed(first, choice, capacity)
-                if sum(prices[length] for length in members) < good_enough:
-                    continue
-                configuration = _configuration(Counter(members))
-                amount = _STEP * min(demand[length] / times for length, times in configuration)
-                amounts[configuration] += amount
-                covered += amount * sum(members)
-                for length, times in configuration:
-                    prices[length] *= exp(-_TOLERANCE * amount * times / (_STEP * demand[length]))
+    for tolerance in _TOLERANCES:
+        amounts = _cover_once(demand, capacity, prices, tolerance)
+    return amounts
+
+
+def _cover_once(
+    demand: Mapping[int, int], capacity: int, prices: list[float], tolerance: float
+) -> dict[Configuration, float]:
+    amounts, cover, volume_left = defaultdict(float), dict.fromkeys(demand, 0.0), _filled(demand.items())
+    while volume_left > 0:
+        wanted = np.array([length for length in sorted(demand) if cover[length] < _MAX_COVER])
+        worth, choice = _knapsack(wanted, np.array(prices)[wanted], capacity)
+        good_enough = worth[capacity] * (1 - tolerance)
+        # One table holds the best configuration around every length, so all that are good enough get their step.
+        for first in wanted[::-1].tolist():
+            if prices[first] + worth[capacity - first] < good_enough or volume_left <= 0:
+                continue
+            members = [length for length in _completed(first, choice, capacity) if cover[length] < _MAX_COVER]
+            if sum(prices[length] for length in members) < good_enough:
+                continue
+            configuration = _configuration(Counter(members))
+            amount = _STEP * min(demand[length] / times for length, times in configuration)
+            amounts[configuration] += amount
+            volume_left -= amount * sum(members)
+            for length, times in configuration:
+                cover[length] += amount * times / demand[length]
+                prices[length] *= exp(-tolerance * amount * times / (_STEP * demand[length]))
     return amounts
 
 
 def _knapsack(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[list[float], list[int]]:
     """For every room up to the capacity: the most that lengths fitting it are worth, and one length of that set."""
+    # Prices run from the longest length down, so that each lines up with the room that it would leave.
+    falling = np.full(capacity, -np.inf)
+    falling[capacity - lengths] = prices
     worth, choice = np.zeros(capacity + 1), [0] * (capacity + 1)
-    fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right").tolist()
     for room in range(lengths[0], capacity + 1):
-        options = prices[: fitting[room]] + worth[room - lengths[: fitting[room]]]
-        best = options.argmax()
-        worth[room], choice[room] = options[best], int(lengths[best])
+        options = falling[-room:] + worth[:room]
+        left = int(options.argmax())
+        worth[room], choice[room] = options[left], room - left
     return worth.tolist(), choice
 
 
@@ -91,7 +107,7 @@ def _configuration(times_of_length: Mapping[int, int]) -> Configuration:
     return tuple(sorted(times_of_length.items(), reverse=True))
 
 
-def _filled(configuration: Configuration) -> int:
+def _filled(configuration: Iterable[tuple[int, int]]) -> int:
     return sum(length * times for length, times in configuration)
 
 
