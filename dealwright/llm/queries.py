@@ -55,7 +55,8 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.array_join(F.array_sort(F.array_distinct(f"{notices}.label")), ",")
 
     scanned = licenses.scan_licenses(read_table(spark, sf_dir, "documents"))
-    return scanned.withColumn("base", F.filter("notices", lambda notice: notice["template"] < len(BASE_PHRASES))).select(
+    base = F.filter("notices", lambda notice: notice["template"] < len(BASE_PHRASES))
+    return scanned.withColumn("base", base).select(
         "doc_id",
         "n_words",
         F.size("base").cast("long").alias("n_base"),
@@ -78,7 +79,8 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts, whether it fails the base rules, and whether the adaptive thresholds keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = quality.judge_quality(read_table(spark, sf_dir, "documents"))
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", failed_rules)
 
 
 def kd_tree_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,7 +97,9 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = ngram_model.train_ngram_model(docs.where(~held_out))
     train_tokens = F.lit(model.totals.n_tokens).cast("long").alias("train_tokens")
     scored = ngram_model.score_texts(docs, model)
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -111,5 +115,5 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packing_layout(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece goes. Its ids are reduced to their CRC-32 first, so that no tokens are shuffled."""
-    pieces = token_pieces(docs, tokenizer_path or default_tokenizer(), SEQUENCE_LENGTH, END_OF_DOCUMENT_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    path = tokenizer_path or default_tokenizer()
+    return pack_pieces(token_pieces(docs, path, SEQUENCE_LENGTH, END_OF_DOCUMENT_ID, keep_ids=False))

@@ -2,10 +2,16 @@
 
 import json
 import re
+import struct
+import zlib
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -14,49 +20,62 @@ from dealwright.llm.tasks import Batches, map_batches, portions, utf8
 from dealwright.operators.skew import spread_small_input
 
 _ID = np.dtype("<u4")
-_PORTION_BYTES = 2 * 2**20
-_CACHED_WORDS = 500_000
+_PORTION_BYTES = 4 * 2**20
+_CACHED_WORDS = 1_000_000
 _LONGEST_CACHED_WORD = 48
 
-# The characters with Unicode's White_Space property.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACED_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+# Tables for ``bytes.translate`` that mark a class of bytes. No white space starts with one of the lead bytes.
+_LETTERS, _WORD_STARTS, _STOPS = (
+    bytes(byte in members for byte in range(256))
+    for members in (ascii_letters.encode(), [*ascii_letters.encode(), *range(0xC3, 0xE1), *range(0xE4, 0xF5)], b".,")
+)
 
+# Such a word is not split further, so it can go straight to the merges, in the byte-level alphabet: there,
+# printable bytes stand for themselves and the others for the code points from 256 on.
+_LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SHOWN_AS = [256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int) -> DataFrame:
-    """``(doc_id, piece, start, length, ids)`` for every row of ``(doc_id, text)``.
+
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int, keep_ids: bool = True
+) -> DataFrame:
+    """``(doc_id, piece, start, length, ids_crc32, ids)`` for every row of ``(doc_id, text)``.
 
     A document is its token ids, without special tokens added, and then ``end_id``. One longer than ``max_length``
     is cut into pieces of that length, of which the first may be shorter. ``start`` counts the document's ids before
-    the piece, and ``ids`` holds little-endian unsigned 32-bit numbers. ``tokenizer_path`` names a file of the
-    ``tokenizers`` library; only the submitting machine needs it.
+    the piece. ``ids`` holds little-endian unsigned 32-bit numbers; without ``keep_ids`` only their checksum leaves
+    the task. ``tokenizer_path`` names a file of the ``tokenizers`` library, which executors need not have.
 
     A null or empty text is one piece with just ``end_id``. Null ids and repeated rows each get their own pieces.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     end = np.array([end_id], _ID).tobytes()
 
+    def pieces_of(doc_id: int | None, ids: bytes) -> Iterator[dict]:
+        stops = range(len(ids) // _ID.itemsize, 0, -max_length)[::-1]
+        for piece, (start, stop) in enumerate(pairwise([0, *stops])):
+            part = ids[start * _ID.itemsize : stop * _ID.itemsize]
+            place = {"doc_id": doc_id, "piece": piece, "start": start, "length": stop - start}
+            yield place | {"ids_crc32": zlib.crc32(part), "ids": part}
+
     def cut(batches: Batches):
         encoder = _encoder(definition.value)
         for batch in portions(batches, "text", _PORTION_BYTES):
-            pieces = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = encoder.encode(text.decode(errors="replace")) + end
-                stops = range(len(ids) // _ID.itemsize, 0, -max_length)[::-1]
-                for piece, (start, stop) in enumerate(zip([0, *stops], stops)):
-                    part = ids[start * _ID.itemsize : stop * _ID.itemsize]
-                    pieces.append({"doc_id": doc_id, "piece": piece, "start": start, "length": stop - start, "ids": part})
-            yield pieces
+            encoded = zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist()))
+            yield [piece for doc_id, ids in encoded for piece in pieces_of(doc_id, ids + end)]
 
     texts = spread_small_input(docs.select(F.col("doc_id").cast("long"), utf8("text")))
-    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    columns = "doc_id long, piece int, start long, length long, ids_crc32 long"
+    return map_batches(texts, cut, f"{columns}, ids binary" if keep_ids else columns)
 
 
 class CachingEncoder(dict):
-    """A tokenizer that remembers the ids of words, which makes it several times faster on running text.
+    """A tokenizer that encodes each distinct word once, which is many times faster on running text.
 
-    A plain byte-level tokenizer never joins a word to the white space after it, so a text's ids are those of its
-    words, each with the white space before it. Any other kind is given whole texts.
+    A plain byte-level tokenizer always starts a token at the space before a word, at a full stop or comma after a
+    letter, and at a word that opens the line after one. So a text's ids are those of the words between such
+    places. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -64,19 +83,37 @@ class CachingEncoder(dict):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _splits_after_words(json.loads(definition))
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
-        return b"".join(map(self.__getitem__, _SPACED_WORD.findall(text))) if self._by_words else self[text]
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, _ID).tobytes()
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
+        self._by_words = _is_plain_byte_level(json.loads(definition))
+        self._merge = self._tokenizer.model.tokenize
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text, as little-endian unsigned 32-bit numbers."""
+        joined = b"".join(texts)
+        text_bounds = np.cumsum([0, *map(len, texts)])
+        is_cut = _word_cuts(joined) if self._by_words else np.zeros(len(joined) + 1, bool)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+
+        # Frequent words are met first, so the latest ones make room.
+        while len(self) > _CACHED_WORDS:
+            self.popitem()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        of_words = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary())
+        _, offsets, ids = of_words.take(words.indices).buffers()
+        id_bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_bounds)]
+        return [ids[start:stop].to_pybytes() for start, stop in pairwise(id_bounds.tolist())]
+
+    def __missing__(self, word: bytes) -> bytes:
+        if self._by_words and _LATIN_WORD.fullmatch(word):
+            ids = [token.id for token in self._merge(word.decode("latin-1").translate(_SHOWN_AS))]
+        else:
+            ids = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
+            self[word] = packed
+        return packed
 
 
 @lru_cache(maxsize=1)
@@ -85,15 +122,27 @@ def _encoder(definition: str) -> CachingEncoder:
     return CachingEncoder(definition)
 
 
-def _splits_after_words(definition: dict) -> bool:
+def _word_cuts(text: bytes) -> np.ndarray:
+    """For each place before, between and after the bytes, whether a token is sure to start there."""
+    letter, word_start, stop = (
+        np.frombuffer(text.translate(table), bool) for table in (_LETTERS, _WORD_STARTS, _STOPS)
+    )
+    codes, is_cut = np.frombuffer(text, np.uint8), np.zeros(len(text) + 1, bool)
+    is_cut[:-2] = (codes[:-1] == ord(" ")) & word_start[1:]
+    is_cut[1:-1] |= letter[:-1] & stop[1:]
+    is_cut[2:-1] |= stop[:-2] & (codes[1:-1] == ord("\n")) & word_start[2:]
+    return is_cut
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            token["lstrip"] or token["rstrip"] or re.search(f"[{_SPACE}]", token["content"])
+        and all(
+            re.fullmatch(r"<[\w|/]+>", token["content"]) and not (token["lstrip"] or token["rstrip"])
             for token in definition["added_tokens"]
         )
     )
