@@ -33,12 +33,14 @@ _FURNITURE_WORDS = frozenset(
 )
 _STATE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
-_MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?|!--(?:-?>|.*?(?:-->|\Z))|[!?][^>]*>?)""",
-    re.S,
-)
+_TAG = r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
+_COMMENT = r"<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>?"
+_MARKUP = re.compile(f"{_TAG}|{_COMMENT}", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+_DECIMAL_REFERENCE = re.compile("(?<=&#)0*([0-9]{1,8})[0-9]*")
+
 # The label of a node, and the shapes of its children.
 Shape = tuple[str, tuple]
 
@@ -66,7 +68,7 @@ class Node:
 
 
 def parse(markup: str) -> Node:
-    """The tree of a page. Any string is accepted: unclosed elements end with their parent, stray end tags are ignored."""
+    """The tree of any string: unclosed elements end with their parent, and stray end tags are ignored."""
     builder, position = _TreeBuilder(), 0
     while found := _MARKUP.search(markup, position):
         if found.start() > position:
@@ -152,7 +154,7 @@ class _TreeBuilder:
         self._in_link = False
 
     def text(self, raw: str) -> None:
-        self._pending.append(html.unescape(re.sub(r"(?<=&#)0*([0-9]{1,8})[0-9]*", r"\1", raw)) if "&" in raw else raw)
+        self._pending.append(html.unescape(_DECIMAL_REFERENCE.sub(r"\1", raw)) if "&" in raw else raw)
         if self._in_link:
             self._link_chars += len(self._pending[-1].strip())
 

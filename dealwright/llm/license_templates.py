@@ -37,13 +37,19 @@ NOTICES = (
     Template("epl", "under the terms of the [Eclipse Public License]"),
     Template("gfdl", "under the terms of the GNU [Free Documentation License]"),
     Template("gpl-2.0", "licensed under the [GNU General Public License, version 2]"),
-    Template("gpl-2.0", "[GNU General Public License] as published by the Free Software Foundation; either [version 2]"),
+    Template(
+        "gpl-2.0", "[GNU General Public License] as published by the Free Software Foundation; either [version 2]"
+    ),
     Template("gpl-3.0", "licensed under the [GNU General Public License, version 3]"),
-    Template("gpl-3.0", "[GNU General Public License] as published by the Free Software Foundation, either [version 3]"),
+    Template(
+        "gpl-3.0", "[GNU General Public License] as published by the Free Software Foundation, either [version 3]"
+    ),
     Template("isc", "Permission to [use, copy, modify, and/or distribute] this software for any purpose"),
     Template("lgpl", "under the terms of the GNU [Lesser General Public License]"),
     Template("mit", "under the [MIT License]"),
-    Template("mit", "[Permission is hereby granted], [free of charge], to any person obtaining a copy of this software"),
+    Template(
+        "mit", "[Permission is hereby granted], [free of charge], to any person obtaining a copy of this software"
+    ),
     Template("mit", "[SPDX-License-Identifier: MIT]"),
     Template("mpl", "subject to the terms of the [Mozilla Public License]"),
     Template("unlicense", "This is [free and unencumbered software] released into the public domain"),

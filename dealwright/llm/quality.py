@@ -93,15 +93,17 @@ def text_measures(docs: DataFrame) -> DataFrame:
         "n_capitals": F.regexp_count("chars", F.lit(r"\p{Lu}")),
         "n_non_letters": F.length("non_letters"),
     }
-    measures = parts.select("doc_id", *[count.cast("long").alias(name) for name, count in counts.items()], *_GROUP, "row")
-    return measures.withColumn(
+    named = [count.cast("long").alias(name) for name, count in counts.items()]
+    return parts.select("doc_id", *named, *_GROUP, "row").withColumn(
         "base_failed", F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     )
 
 
 def signal_sketches(measures: DataFrame) -> DataFrame:
     """A sketch of each signal per language and source, over all documents that pass the base rules."""
-    values = [F.struct(F.lit(name).alias("signal"), F.expr(rule.ratio).alias("value")) for name, rule in SIGNALS.items()]
+    values = [
+        F.struct(F.lit(name).alias("signal"), F.expr(rule.ratio).alias("value")) for name, rule in SIGNALS.items()
+    ]
     signals = measures.where("NOT base_failed").select(*_GROUP, F.inline(F.array(*values)))
     return sketches.sketch(signals, [*_GROUP, "signal"], "value")
 

@@ -22,7 +22,7 @@ DIMENSIONS = ("lang", "source")
 TARGET_BYTES = 2**30
 ROW_OVERHEAD_BYTES = 8
 
-# The driver holds, and broadcasts, one row per node of a level; this bounds them.
+# One row per node of a level is collected and broadcast; this bounds them.
 MAX_SHARDS = 1_000_000
 
 # Equal texts stay in one shard unless together they exceed both the largest document and this share of a shard.

@@ -183,7 +183,8 @@ def _parsed_record(content: bytes) -> dict:
     if record["record_type"] == "revisit":
         digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
         return record | {"payload_bytes": _number(http.get("content-length")), "payload_digest": digest}
-    return record | {"payload": payload, "payload_bytes": len(payload), "payload_digest": hashlib.sha1(payload).hexdigest()}
+    digest = hashlib.sha1(payload).hexdigest()
+    return record | {"payload": payload, "payload_bytes": len(payload), "payload_digest": digest}
 
 
 def _number(value: str | None) -> int | None:

@@ -14,7 +14,8 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with these header fields. Null ones are left out, and control characters are percent-encoded."""
     values = {name: str(value) for name, value in fields.items() if value is not None}
     lines = [f"{name}: {value if value.isprintable() else _escaped(value)}" for name, value in values.items()]
-    return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode() + _BLANK_LINE + block + _BLANK_LINE
+    header = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"])
+    return header.encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
 def read_header(stream: BinaryIO) -> bytes:

@@ -76,7 +76,11 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     )
     slots = (
         values.groupBy("host", "node")
-        .agg(F.expr("sum(count) AS pages"), F.expr("sum(chars) AS chars"), F.expr("max(struct(count, value, chars)) AS top"))
+        .agg(
+            F.expr("sum(count) AS pages"),
+            F.expr("sum(chars) AS chars"),
+            F.expr("max(struct(count, value, chars)) AS top"),
+        )
         .withColumn("top", F.expr(f"if(top.count > 1 AND top.count > {CONSTANT_SHARE} * pages, top, NULL)"))
         .selectExpr("host", "struct(node, chars - coalesce(top.chars, 0) AS varying, top.value AS constant) AS slot")
         .groupBy("host")
@@ -146,25 +150,29 @@ def _wrapper(serialised: str) -> tuple[Shape, dict[int, int], int]:
 
 def _main_text(root: Node, wrapper: str | None) -> str:
     nodes, shape = list(root.walk()), root.shape()
-    content = _prose_chars(nodes)
-    article = None
+    content, article = _prose_chars(nodes), None
     if wrapper:
         host_shape, constants, host_article = _wrapper(wrapper)
         partner = align(shape, host_shape)
-        headlines = {number + 1 for number, node in enumerate(nodes) if node.tag == HEADLINE and node.children}
-        template = {number for number in content if constants.get(partner.get(number)) == _value(nodes[number])}
-        # A page that is all template is one of many copies, and its text is its content.
-        if template != content.keys():
-            content = {number: chars * (number not in template) for number, chars in content.items()}
-            content = {number: chars for number, chars in content.items() if number not in template - headlines}
+        content = _without_template(nodes, content, {mine: constants.get(theirs) for mine, theirs in partner.items()})
         article = next((mine for mine, theirs in partner.items() if theirs == host_article), None)
-    if not article or not any(content.get(article + step) for step, _ in enumerate(nodes[article].walk())):
-        article = _article(shape, content)
 
     wanted = {nodes[number] for number in content}
+    if not article or wanted.isdisjoint(nodes[article].walk()):
+        article = _article(shape, content)
     return "\n".join(block for slot in _without_menus(nodes[article]) if slot in wanted for block in slot.blocks)
 
 
+def _without_template(nodes: list[Node], content: dict[int, int], constants: Mapping[int, int]) -> dict[int, int]:
+    """The slots that do not hold their constant. Headlines stay, and so does a page that most of its host copies."""
+    varying = {number for number in content if constants.get(number) != _value(nodes[number])}
+    return {
+        number: chars
+        for number, chars in content.items()
+        if number in varying or nodes[number - 1].tag == HEADLINE or not varying
+    }
+
+
 def _without_menus(container: Node) -> Iterator[Node]:
     """The slots of a container, except those in inner containers that are mostly links."""
     for child in container.children:
