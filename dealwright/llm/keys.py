@@ -20,7 +20,12 @@ def mix(keys: np.ndarray, seed: int = 0) -> np.ndarray:
 
 def bloom_position(hashes: np.ndarray, probe: int, size: int | np.ndarray) -> np.ndarray:
     """Where a probe of each hash falls in a table of under 2**32 places, by double hashing on its halves."""
-    return ((((hashes + probe * (hashes >> 32)) & 0xFFFFFFFF) * size) >> 32).view(np.int64)
+    # The product's upper half is the hash's upper half plus ``probe`` times its lower one.
+    position = hashes * (1 + (probe << 32))
+    position >>= 32
+    position *= size
+    position >>= 32
+    return position.view(np.int64)
 
 
 class KeyCounts:

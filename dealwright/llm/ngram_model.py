@@ -11,14 +11,14 @@ are known by 64-bit hashes.
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from itertools import pairwise
 from math import ceil
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealwright.llm.frequency_filter import build_filter, estimate_counts
@@ -29,10 +29,11 @@ from dealwright.sources.files import materialize
 
 ORDER = 2
 PRIOR_WEIGHT = 200.0
-MAX_BROADCAST_BYTES = 128 * 2**20
+MAX_BROADCAST_BYTES = 256 * 2**20
 TEXT_BYTES_PER_SHARD = 4 * 2**20
 
 _PORTION_BYTES = 2**20
+_BUNDLE_BYTES = 4 * 2**20
 _FLUSH_ENTRIES = 1_000_000
 
 # No word can equal the end token, which also stands before the first word of a text.
@@ -111,7 +112,7 @@ def score_texts(
     if totals.n_bytes > max_broadcast_bytes:
         return _score_by_shuffle(texts, model, prior_weight)
 
-    fetched = (row.asDict() for row in model.shards.toLocalIterator())
+    fetched = (row.asDict() for row in model.shards.toLocalIterator(prefetchPartitions=True))
     shared = docs.sparkSession.sparkContext.broadcast(_Shards(fetched, totals.n_shards))
 
     def score(batches: Batches):
@@ -134,7 +135,7 @@ class _Shards:
         self._sizes = np.array([len(row["filter"]) for row in rows])
         self._starts = np.cumsum(self._sizes) - self._sizes
         self._filters, self._words, self._counts = (
-            np.frombuffer(b"".join(row[column] for row in rows), kind)
+            np.frombuffer(b"".join([row.pop(column) for row in rows]), kind)
             for column, kind in (("filter", np.uint8), ("words", np.uint64), ("counts", np.int64))
         )
 
@@ -181,7 +182,8 @@ def _by_shard(n_shards: int, keys: np.ndarray, counts: np.ndarray | None = None)
     """Sorted keys, and their counts if any, as one row of lists per shard."""
     shards = _shard_of(keys, n_shards)
     bounds = run_bounds(shards)
-    rows = {"shard": shards[bounds[:-1]].astype(np.int32), "keys": pa.ListArray.from_arrays(bounds, keys.view(np.int64))}
+    rows = {"shard": shards[bounds[:-1]].astype(np.int32)}
+    rows["keys"] = pa.ListArray.from_arrays(bounds, keys.view(np.int64))
     if counts is not None:
         rows["counts"] = pa.ListArray.from_arrays(bounds, pa.array(counts, pa.int32()))
     return rows
@@ -238,14 +240,14 @@ def _score_by_shuffle(texts: DataFrame, model: NgramModel, prior_weight: float)
     totals = model.totals
 
     def bundle(batches: Batches):
-        for batch in portions(batches, "text", 4 * _PORTION_BYTES):
-            yield [{"bundle": uuid4().int % 2**62, **batch.to_pydict()}]
+        for batch in portions(batches, "text", _BUNDLE_BYTES):
+            yield {"bundle": np.full(len(batch), uuid4().int % 2**62), "doc_id": batch["doc_id"], "text": batch["text"]}
 
     def ask(batches: Batches):
-        for batch in batches:
-            for number, bundled in zip(batch["bundle"].to_pylist(), batch["text"]):
-                requests = _by_shard(totals.n_shards, np.unique(_ngram_keys(bundled.as_py(), totals.order)[0]))
-                yield {"bundle": np.full(len(requests["shard"]), number), **requests}
+        for number, rows in sorted_groups(batches, "bundle"):
+            bundled = [text for batch in rows for text in batch["text"].to_pylist()]
+            requests = _by_shard(totals.n_shards, np.unique(_ngram_keys(bundled, totals.order)[0]))
+            yield {"bundle": np.full(len(requests["shard"]), number), **requests}
 
     def answer(batches: Batches):
         for _, rows in sorted_groups(batches, "shard"):
@@ -256,33 +258,33 @@ def _score_by_shuffle(texts: DataFrame, model: NgramModel, prior_weight: float)
                 bounds = np.concatenate([[0], np.cumsum(requests["keys"].value_lengths().to_numpy())])
                 found = shard.look_up(_flat(requests["keys"], np.uint64))
                 estimated, exact = (pa.ListArray.from_arrays(bounds, counts) for counts in found)
-                yield {"bundle": requests["bundle"], "shard": requests["shard"], "estimated": estimated, "exact": exact}
+                yield {"bundle": requests["bundle"], "keys": requests["keys"], "estimated": estimated, "exact": exact}
 
     def score(batches: Batches):
         for _, rows in sorted_groups(batches, "bundle"):
             group = pa.concat_batches(list(rows))
-            bundled = group["text"][0].as_py()
-            asked = np.unique(_ngram_keys(bundled, totals.order)[0])
-            answers = _flat(group["estimated"], np.float64), _flat(group["exact"], np.int64)
-            scores = _scores(bundled, _answered(asked, *answers), totals, prior_weight)
-            yield {"doc_id": group["doc_id"][0].values, **scores}
+            bundled = group.filter(group["text"].is_valid())
+            scores = _scores(bundled["text"].to_pylist(), _answered(group), totals, prior_weight)
+            yield {"doc_id": bundled["doc_id"], **scores}
 
     # Storing the bundles fixes their random numbers, whatever tasks are retried later.
-    bundles = materialize(map_batches(texts, bundle, "bundle long, doc_id array<long>, text array<binary>"))
+    bundles = materialize(map_batches(texts, bundle, "bundle long, doc_id long, text binary"))
     requests = map_batches(bundles.drop("doc_id"), ask, "bundle long, shard int, keys array<long>")
-    at_shards = _headed_groups(model.shards, requests, "shard", "bundle")
-    answers = map_batches(at_shards, answer, "bundle long, shard int, estimated array<double>, exact array<long>")
-    return map_batches(_headed_groups(bundles, answers, "bundle", "shard"), score, _SCORES)
+    at_shards = _brought_together(model.shards, requests, "shard", F.asc_nulls_first("bundle"))
+    answers = map_batches(
+        at_shards, answer, "bundle long, keys array<long>, estimated array<double>, exact array<long>"
+    )
+    return map_batches(_brought_together(bundles, answers, "bundle"), score, _SCORES)
 
 
-def _answered(asked: np.ndarray, estimated: np.ndarray, exact: np.ndarray) -> Lookup:
+def _answered(answers: pa.RecordBatch) -> Lookup:
     def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        places = np.searchsorted(asked, keys)
-        return estimated[places], exact[places]
+        places = pc.index_in(keys.view(np.int64), answers["keys"].flatten()).to_numpy()
+        return _flat(answers["estimated"], np.float64)[places], _flat(answers["exact"], np.int64)[places]
 
     return look_up
 
 
-def _headed_groups(heads: DataFrame, members: DataFrame, key: str, order: str) -> DataFrame:
-    """Each key's one row of ``heads``, followed by its ``members`` in order."""
-    return heads.unionByName(members, allowMissingColumns=True).repartition(key).sortWithinPartitions(key, order)
+def _brought_together(first: DataFrame, second: DataFrame, key: str, *order: Column) -> DataFrame:
+    """The rows of both tables, sorted into groups. Unlike in a join, no large row is repeated."""
+    return first.unionByName(second, allowMissingColumns=True).repartition(key).sortWithinPartitions(key, *order)
