@@ -115,9 +115,9 @@ def adaptive_thresholds(
 
     A group of fewer than ``min_group_documents`` takes the merged sketches of its language, or else of the corpus.
     """
-    scopes = {"of_group": _scope(*_GROUP), "of_language": _scope("lang"), "of_corpus": _scope()}
+    scopes = {"of_group": _scope(*_GROUP), "of_language": _scope("lang")}
     by = ["scope", "signal"]
-    merged = sketches.merge(sketched.withColumn("scope", F.explode(F.array(*scopes.values()))), by)
+    merged = sketches.merge(sketched.withColumn("scope", F.explode(F.array(*scopes.values(), _scope()))), by)
     quartiles = sketches.quantiles(merged, by, {"q1": 0.25, "q3": 0.75})
 
     least_spreads = F.create_map(*[F.lit(part) for name, rule in SIGNALS.items() for part in (name, rule.least_spread)])
@@ -133,7 +133,8 @@ def adaptive_thresholds(
         return groups.withColumn("scope", scopes[name]).join(fences.withColumnRenamed("fences", name), "scope", "left")
 
     groups = reduce(look_up, scopes, sketched.select(*_GROUP).distinct())
-    return groups.select(*_GROUP, F.coalesce(*scopes).alias("fences"))
+    of_corpus = fences.where(F.size("scope") == 0).select("fences").scalar()
+    return groups.select(*_GROUP, F.coalesce(*scopes, of_corpus).alias("fences"))
 
 
 def apply_thresholds(measures: DataFrame, thresholds: DataFrame) -> DataFrame:
