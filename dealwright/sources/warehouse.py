@@ -184,10 +184,16 @@ class Warehouse:
         files = _Files(export if matching_paths(self.spark, export) else None)
         for root in dict.fromkeys((self.folder, self.output)):
             commits = last_numbered_file(self.spark, f"{root}/{name}/{_COMMITS}")
-            for folder in read_text(self.spark, f"{root}/{name}/{_COMMITS}/{commits}").split() if commits else ():
+            for folder in self._live_folders(f"{root}/{name}", commits):
                 files = files.after(f"{root}/{name}/{folder}")
         return replace(files, commits=commits)
 
+    def _live_folders(self, home: str, commits: int) -> list[str]:
+        """The folders that the latest commit lists. Tables from version 0.1 have a marker in each folder instead."""
+        if commits:
+            return read_text(self.spark, f"{home}/{_COMMITS}/{commits}").split()
+        return [marker.split("/")[-2] for marker in matching_paths(self.spark, f"{home}/*/_COMMITTED")]
+
     def _size(self, *paths: str | None) -> int:
         return sum(size_in_bytes(self.spark, path) for path in paths if path)
 

@@ -180,3 +180,11 @@ def test_folders_that_a_snapshot_replaced_are_listed_for_expiry(spark, warehouse
     assert warehouse.superseded("managers") == []
     warehouse.compact("managers")
     assert [Path(path).name for path in warehouse.superseded("managers")] == [Path(change).name]
+
+
+def test_folders_that_an_earlier_version_marked_stay_part_of_the_table(spark, warehouse):
+    home = Path(warehouse.folder.removeprefix("file:")) / "managers"
+    names(spark, (7, "G")).selectExpr("bigint(id) AS id", "name").write.parquet(f"{home}/0000000001-snapshot-0")
+    (home / "0000000001-snapshot-0/_COMMITTED").touch()
+    warehouse.put("managers", names(spark, (8, "H")))
+    assert tuples(warehouse.read("managers"), "id") == [(7,), (8,)]
