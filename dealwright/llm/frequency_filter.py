@@ -3,46 +3,52 @@
 From Talbot and Osborne, "Smoothed Bloom Filter Language Models" (2007). A count is quantised to its number of binary
 digits, and the key is inserted once for each level up to that number. A lookup probes level after level until one
 is absent. A level is never too low, and each level too many is less likely than the last by the false positive rate.
+
+All bits of one entry lie in one 64-bit block (Putze, Sanders and Singler, 2007), so a probe is one memory access.
 """
 
 import numpy as np
 
 from dealwright.llm.keys import bloom_position, mix
 
-# These give under one false positive in a hundred.
-BITS_PER_ENTRY = 10
-_PROBES = 6
+# With six bits set per entry, this gives about one false positive in a hundred.
+BITS_PER_ENTRY = 12
 _MAX_LEVEL = 63
 
+# For every 12-bit number, the block in which the two bits that it names are set.
+_BIT_PAIRS = np.array([1 << number % 64 | 1 << number // 64 for number in range(64 * 64)], np.uint64)
+
 # The middle of the counts that each level stands for: 0, 1, 2-3, 4-7, ...
 _COUNT_OF_LEVEL = np.concatenate([[0], (3 * 2.0 ** np.arange(_MAX_LEVEL) - 1) / 2])
 
 
 def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The bytes of a filter sized for these distinct keys and their positive counts."""
+    """The blocks of a filter sized for these distinct keys and their positive counts."""
     levels = np.frexp(counts)[1]
-    bits = np.zeros((int(levels.sum()) * BITS_PER_ENTRY // 64 + 8) * 64, bool)
+    blocks = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 64, np.uint64)
     for level in range(1, int(levels.max(initial=0)) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
         hashes = mix(keys, level)
-        for probe in range(_PROBES):
-            bits[bloom_position(hashes, probe, len(bits))] = True
-    return np.packbits(bits, bitorder="little")
+        np.bitwise_or.at(blocks, bloom_position(hashes, 0, len(blocks)), _entry_bits(hashes))
+    return blocks
 
 
 def estimate_counts(filters: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The count of each key, in the filter that takes up ``sizes`` bytes from ``starts`` in ``filters``."""
+    """The count of each key, in the filter that takes up ``sizes`` blocks from ``starts`` in ``filters``."""
     levels = np.zeros(len(keys), np.uint8)
-    present = np.arange(len(keys))
-    n_bits = sizes.astype(np.uint64) * 8
+    present, sizes = np.arange(len(keys)), sizes.astype(np.uint64)
     for level in range(1, _MAX_LEVEL + 1):
-        hashes, found = mix(keys, level), np.ones(len(keys), np.uint8)
-        for probe in range(_PROBES):
-            position = bloom_position(hashes, probe, n_bits)
-            found &= filters[starts + (position >> 3)] >> (position & 7).astype(np.uint8)
-        further = np.flatnonzero(found)
+        hashes = mix(keys, level)
+        wanted = _entry_bits(hashes)
+        further = np.flatnonzero(filters.take(starts + bloom_position(hashes, 0, sizes)) & wanted == wanted)
         if not len(further):
             break
-        present, keys, starts, n_bits = present[further], keys[further], starts[further], n_bits[further]
+        present, keys, starts, sizes = present[further], keys[further], starts[further], sizes[further]
         levels[present] = level
     return _COUNT_OF_LEVEL[levels]
+
+
+def _entry_bits(hashes: np.ndarray) -> np.ndarray:
+    """The bits within its block, from a second hash, since the first has chosen the block."""
+    choices = mix(hashes).view(np.int64)
+    return np.bitwise_or.reduce([_BIT_PAIRS.take(choices >> shift & 4095) for shift in (0, 12, 24)])

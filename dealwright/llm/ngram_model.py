@@ -11,6 +11,7 @@ are known by 64-bit hashes.
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil
 from uuid import uuid4
 
@@ -34,7 +35,10 @@ TEXT_BYTES_PER_SHARD = 4 * 2**20
 
 _PORTION_BYTES = 2**20
 _BUNDLE_BYTES = 4 * 2**20
+
+# A task hands its counts on before they outgrow its memory, or 32 bits.
 _FLUSH_ENTRIES = 1_000_000
+_FLUSH_TOKENS = 2**31
 
 # No word can equal the end token, which also stands before the first word of a text.
 _END = b" "
@@ -70,17 +74,22 @@ def train_ngram_model(docs: DataFrame, order: int = ORDER) -> NgramModel:
     n_texts, text_bytes = texts.agg(F.count("*"), F.sum(F.length("text"))).first()
     n_shards = max(1, ceil((text_bytes or 0) / TEXT_BYTES_PER_SHARD))
 
+    def flushed(counted: KeyCounts) -> dict:
+        keys, counts = counted.totals()
+        return _by_shard(n_shards, keys, counts=counts.astype(np.uint32))
+
     def count(batches: Batches):
-        counted = KeyCounts()
+        counted, n_tokens = KeyCounts(), 0
         for batch in portions(batches, "text", _PORTION_BYTES):
             keys, complete, _ = _ngram_keys(batch["text"].to_pylist(), order)
             counted.add(keys[complete])
-            if counted.entries > _FLUSH_ENTRIES:
-                yield _by_shard(n_shards, *counted.totals())
-                counted = KeyCounts()
-        yield _by_shard(n_shards, *counted.totals())
+            n_tokens += len(keys[0])
+            if counted.entries > _FLUSH_ENTRIES or n_tokens > _FLUSH_TOKENS:
+                yield flushed(counted)
+                counted, n_tokens = KeyCounts(), 0
+        yield flushed(counted)
 
-    partial = map_batches(spread_small_input(texts), count, "shard int, keys array<long>, counts array<int>")
+    partial = map_batches(spread_small_input(texts), count, "shard int, keys binary, counts binary")
     columns = "shard int, filter binary, words binary, counts binary, n_tokens long"
     shards = materialize(map_batches(partial.repartition("shard").sortWithinPartitions("shard"), _build, columns))
     sizes = shards.agg(
@@ -128,15 +137,15 @@ class _Shards:
 
     def __init__(self, rows: Iterable[dict], n_shards: int) -> None:
         # A last, empty shard and a last, impossible word catch the searches that find nothing.
-        absent = {"shard": n_shards, "filter": bytes(1), "words": b"\xff" * 8, "counts": bytes(8)}
+        absent = {"shard": n_shards, "filter": bytes(8), "words": b"\xff" * 8, "counts": bytes(8)}
         rows = [*sorted(rows, key=lambda row: row["shard"]), absent]
         self._n_shards = n_shards
         self._numbers = np.array([row["shard"] for row in rows])
-        self._sizes = np.array([len(row["filter"]) for row in rows])
+        self._sizes = np.array([len(row["filter"]) // 8 for row in rows])
         self._starts = np.cumsum(self._sizes) - self._sizes
         self._filters, self._words, self._counts = (
             np.frombuffer(b"".join([row.pop(column) for row in rows]), kind)
-            for column, kind in (("filter", np.uint8), ("words", np.uint64), ("counts", np.int64))
+            for column, kind in (("filter", np.uint64), ("words", np.uint64), ("counts", np.int64))
         )
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -178,26 +187,28 @@ def _ngram_keys(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray,
     return np.stack(keys), places + 1 >= np.arange(order)[:, None], places
 
 
-def _by_shard(n_shards: int, keys: np.ndarray, counts: np.ndarray | None = None) -> dict:
-    """Sorted keys, and their counts if any, as one row of lists per shard."""
+def _by_shard(n_shards: int, keys: np.ndarray, **others: np.ndarray) -> dict:
+    """Sorted keys, and any arrays that go with them, as one row per shard."""
     shards = _shard_of(keys, n_shards)
     bounds = run_bounds(shards)
-    rows = {"shard": shards[bounds[:-1]].astype(np.int32)}
-    rows["keys"] = pa.ListArray.from_arrays(bounds, keys.view(np.int64))
-    if counts is not None:
-        rows["counts"] = pa.ListArray.from_arrays(bounds, pa.array(counts, pa.int32()))
-    return rows
+    packed = {name: _packed(values, bounds) for name, values in {"keys": keys, **others}.items()}
+    return {"shard": shards[bounds[:-1]].astype(np.int32), **packed}
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """The stretches between the bounds as bytes, which Spark moves far faster than arrays of numbers."""
+    return [values[start:end].tobytes() for start, end in pairwise(bounds.tolist())]
 
 
-def _flat(lists: pa.Array, kind: type) -> np.ndarray:
-    return lists.flatten().to_numpy().astype(kind)
+def _flat(packed: pa.Array, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.drop_null().to_pylist()), kind)
 
 
 def _build(batches: Batches):
     for shard, rows in sorted_groups(batches, "shard"):
         counted = KeyCounts()
         for batch in rows:
-            counted.add(_flat(batch["keys"], np.uint64), _flat(batch["counts"], np.int64))
+            counted.add(_flat(batch["keys"], np.uint64), _flat(batch["counts"], np.uint32))
         keys, counts = counted.totals()
         is_word = _is_word(keys)
         yield {
@@ -211,9 +222,9 @@ def _build(batches: Batches):
 
 def _scores(texts: list[bytes], look_up: Lookup, totals: Totals, prior_weight: float) -> dict:
     keys, complete, places = _ngram_keys(texts, totals.order)
-    distinct = pa.array(keys.ravel()).dictionary_encode()
-    which = distinct.indices.to_numpy().reshape(keys.shape)
-    estimated, exact = look_up(distinct.dictionary.to_numpy())
+    # Sorted keys walk through the model in order, which spares most cache misses.
+    distinct, which = np.unique_inverse(keys)
+    estimated, exact = look_up(distinct)
     counts, word_counts = estimated[which], exact[which[0]]
 
     outcomes = totals.n_tokens + totals.n_types + 1
@@ -255,9 +266,9 @@ def _score_by_shuffle(texts: DataFrame, model: NgramModel, prior_weight: float)
             for batch in rows:
                 shard = shard or _Shards(batch.filter(batch["bundle"].is_null()).to_pylist(), totals.n_shards)
                 requests = batch.filter(batch["bundle"].is_valid())
-                bounds = np.concatenate([[0], np.cumsum(requests["keys"].value_lengths().to_numpy())])
+                bounds = np.concatenate([[0], np.cumsum(pc.binary_length(requests["keys"]).to_numpy() // 8)])
                 found = shard.look_up(_flat(requests["keys"], np.uint64))
-                estimated, exact = (pa.ListArray.from_arrays(bounds, counts) for counts in found)
+                estimated, exact = (_packed(counts, bounds) for counts in found)
                 yield {"bundle": requests["bundle"], "keys": requests["keys"], "estimated": estimated, "exact": exact}
 
     def score(batches: Batches):
@@ -269,17 +280,15 @@ def _score_by_shuffle(texts: DataFrame, model: NgramModel, prior_weight: float)
 
     # Storing the bundles fixes their random numbers, whatever tasks are retried later.
     bundles = materialize(map_batches(texts, bundle, "bundle long, doc_id long, text binary"))
-    requests = map_batches(bundles.drop("doc_id"), ask, "bundle long, shard int, keys array<long>")
+    requests = map_batches(bundles.drop("doc_id"), ask, "bundle long, shard int, keys binary")
     at_shards = _brought_together(model.shards, requests, "shard", F.asc_nulls_first("bundle"))
-    answers = map_batches(
-        at_shards, answer, "bundle long, keys array<long>, estimated array<double>, exact array<long>"
-    )
+    answers = map_batches(at_shards, answer, "bundle long, keys binary, estimated binary, exact binary")
     return map_batches(_brought_together(bundles, answers, "bundle"), score, _SCORES)
 
 
 def _answered(answers: pa.RecordBatch) -> Lookup:
     def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        places = pc.index_in(keys.view(np.int64), answers["keys"].flatten()).to_numpy()
+        places = pc.index_in(keys, pa.array(_flat(answers["keys"], np.uint64))).to_numpy()
         return _flat(answers["estimated"], np.float64)[places], _flat(answers["exact"], np.int64)[places]
 
     return look_up
