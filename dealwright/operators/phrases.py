@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from itertools import batched, groupby
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from dealwright.operators.evaluation import with_computed
@@ -52,12 +52,11 @@ def with_matches(
     usable = rules.where("phrase != ''").selectExpr("kind", "label", "lower(phrase) AS phrase").dropna()
     rows = rows.withColumn("matches", F.array().cast(_RULES_TYPE))
     for number, block in enumerate(batched(usable.toLocalIterator(), max_inline_rules)):
-        earlier = materialize(rows) if number else rows
-        rows = with_computed(earlier, "matches", F.array_union("matches", _matching_rules(texts, block)))
+        rows = _add_matches(materialize(rows) if number else rows, texts, block)
     return rows
 
 
-def _matching_rules(texts: Sequence[str], rules: Sequence[Row]) -> Column:
+def _add_matches(rows: DataFrame, texts: Sequence[str], rules: Sequence[Row]) -> DataFrame:
     """The pattern finds the longest phrase at each place; any other that starts there is a prefix of it."""
     of_phrase = defaultdict(list)
     for rule in dict.fromkeys(rules):
@@ -70,7 +69,8 @@ def _matching_rules(texts: Sequence[str], rules: Sequence[Row]) -> Column:
     first_characters = _escaped("".join(sorted({phrase[0] for phrase in implied})))
     pattern = F.lit(f"(?=[{first_characters}])(?=({_trie(sorted(implied), _TRIE_DEPTH)}))")
     found = F.concat(*[F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), pattern) for text in texts])
-    return F.flatten(F.transform(F.array_distinct(found), lambda phrase: lookup[phrase]))
+    matching = F.flatten(F.transform(F.array_distinct("_found"), lambda phrase: lookup[phrase]))
+    return with_computed(rows, "_found", found).withColumn("matches", F.array_union("matches", matching)).drop("_found")
 
 
 def _trie(phrases: list[str], depth: int) -> str:
