@@ -11,18 +11,16 @@ from pathlib import Path
 from string import ascii_letters
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dealwright.llm.tasks import Batches, map_batches, portions, utf8
+from dealwright.llm.word_cache import WordCache, binary_array
 from dealwright.operators.skew import spread_small_input
 
 _ID = np.dtype("<u4")
-_PORTION_BYTES = 4 * 2**20
-_CACHED_WORDS = 1_000_000
-_LONGEST_CACHED_WORD = 48
+_PORTION_BYTES = 2**20
 
 # Tables for ``bytes.translate`` that mark a class of bytes. No white space starts with one of the lead bytes.
 _LETTERS, _WORD_STARTS, _STOPS = (
@@ -70,7 +68,7 @@ def token_pieces(
     return map_batches(texts, cut, f"{columns}, ids binary" if keep_ids else columns)
 
 
-class CachingEncoder(dict):
+class CachingEncoder:
     """A tokenizer that encodes each distinct word once, which is many times faster on running text.
 
     A plain byte-level tokenizer always starts a token at the space before a word, at a full stop or comma after a
@@ -79,41 +77,34 @@ class CachingEncoder(dict):
     """
 
     def __init__(self, definition: str) -> None:
-        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _is_plain_byte_level(json.loads(definition))
         self._merge = self._tokenizer.model.tokenize
+        self._cache = WordCache(self._encode_word)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, as little-endian unsigned 32-bit numbers."""
         joined = b"".join(texts)
         text_bounds = np.cumsum([0, *map(len, texts)])
         is_cut = _word_cuts(joined) if self._by_words else np.zeros(len(joined) + 1, bool)
+        # A text's last space does not belong to the next text's first word.
+        is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-
-        # Frequent words are met first, so the latest ones make room.
-        while len(self) > _CACHED_WORDS:
-            self.popitem()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        of_words = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary())
-        _, offsets, ids = of_words.take(words.indices).buffers()
+        words = binary_array(joined, cuts).dictionary_encode()
+
+        _, offsets, ids = self._cache.look_up(words.dictionary).take(words.indices).buffers()
         id_bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_bounds)]
         return [ids[start:stop].to_pybytes() for start, stop in pairwise(id_bounds.tolist())]
 
-    def __missing__(self, word: bytes) -> bytes:
+    def _encode_word(self, word: bytes) -> bytes:
         if self._by_words and _LATIN_WORD.fullmatch(word):
             ids = [token.id for token in self._merge(word.decode("latin-1").translate(_SHOWN_AS))]
         else:
             ids = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = packed
-        return packed
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)

@@ -7,12 +7,13 @@ from math import ceil
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from dealwright.llm import queries
+from dealwright.llm import queries, word_cache
 from dealwright.llm.packing import assemble_sequences, pack_pieces
 from dealwright.llm.packing_plan import plan_packing
 from dealwright.llm.tokenization import CachingEncoder, token_pieces
@@ -43,11 +44,21 @@ def sequences_needed(histogram: dict[int, int], capacity: int) -> int:
 
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4))
+@example(["a \xa0 ", "b.", "\nc", "", "."])
 def test_encoding_by_words_equals_encoding_whole_texts(tokenizer, encoder, texts):
     found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([text.encode() for text in texts])]
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_word_cache_stays_exact_when_slots_collide_and_it_overflows(monkeypatch):
+    monkeypatch.setattr(word_cache, "_SLOTS", 4)
+    monkeypatch.setattr(word_cache, "MAX_BYTES", 3000)
+    cache = word_cache.WordCache(bytes.upper)
+    for seed in range(20):
+        words = prose(seed % 3, seed).encode().split(b" ")
+        assert cache.look_up(pa.array(words, pa.large_binary())).to_pylist() == [word.upper() for word in words]
+
+
 @settings(max_examples=40, deadline=None)
 @given(st.dictionaries(st.integers(1, 30), st.integers(1, 10**10), max_size=8))
 def test_any_histogram_is_packed_exactly(histogram):
