@@ -34,6 +34,8 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[dict | l
         for output in function(batches):
             build = pa.RecordBatch.from_pydict if isinstance(output, dict) else pa.RecordBatch.from_pylist
             yield build(output, schema=arrow_schema)
+        # Workers outlive their tasks, and would otherwise sit on the memory of their busiest moment.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, spark_schema)
 
