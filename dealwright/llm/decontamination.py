@@ -31,8 +31,8 @@ _WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
 _BLOCKS = 4
 _BLOCK_BITS = 64 // _BLOCKS
 
-# A candidate is verified with this share of the item's length added at each end, to allow for inserted words.
-_SLACK = 0.125
+# A candidate is verified with so many more words at each end, to allow for inserted ones.
+_SLACK = "int(n_words / 8)"
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -85,10 +85,17 @@ def benchmark_passages(
 
     weighted = materialize(_weighted_shingles(items, shingle_words))
     joined = skew_safe_join(candidates, weighted, ["item"], "inner", spread_by=["key", "first_word"])
-    verified = joined.withColumn("similarity", _weighted_share(_shingles(F.col("passage"), shingle_words)))
-    best = verified.groupBy("key", "item_id").agg(
+
+    def share_of(words: Column) -> Column:
+        return _weighted_share(_shingles(words, shingle_words))
+
+    verified = joined.withColumn("similarity", share_of(F.col("passage")))
+    # Neighbouring windows can share a fingerprint. The words without the slack tell which place is the true one.
+    unpadded = F.expr(f"slice(passage, least(first_word, {_SLACK}) + 1, n_words)")
+    fit = F.when(F.col("similarity") >= min_similarity, bind(unpadded, share_of))
+    best = verified.withColumn("fit", fit).groupBy("key", "item_id").agg(
         F.max("similarity").alias("similarity"),
-        F.expr("min_by(struct(first_word, n_words), struct(-similarity, distance, first_word, n_words)) AS place"),
+        F.expr("min_by(struct(first_word, n_words), struct(-similarity, -fit, first_word, n_words)) AS place"),
     )
     return best.where(F.col("similarity") >= min_similarity).select("key", "item_id", "place.*", "similarity")
 
@@ -150,13 +157,11 @@ def _candidates(docs: DataFrame, item_windows: DataFrame, radius: int) -> DataFr
         )
         near = (
             probes.join(F.broadcast(index), "block")
-            .selectExpr("*", "bit_count(fingerprint ^ item_fingerprint) AS distance")
-            .where(F.col("distance") <= radius)
-            .selectExpr("*", "greatest(start - offset, 0) AS first_word", f"int(n_words * {_SLACK}D) AS slack")
+            .where(F.expr("bit_count(fingerprint ^ item_fingerprint)") <= radius)
+            .selectExpr("*", "greatest(start - offset, 0) AS first_word", f"{_SLACK} AS slack")
             .selectExpr("*", "slice(words, greatest(first_word - slack, 0) + 1, n_words + 2 * slack) AS passage")
         )
-        places = near.groupBy("key", "item", "first_word", "n_words", "passage")
-        return materialize(places.agg(F.min("distance").alias("distance")))
+        return materialize(near.select("key", "item", "first_word", "n_words", "passage").distinct())
 
     return reduce(DataFrame.unionByName, map(search, range(n_portions)))
 
