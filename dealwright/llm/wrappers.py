@@ -154,25 +154,19 @@ def _main_text(root: Node, wrapper: str | None) -> str:
     if wrapper:
         host_shape, constants, host_article = _wrapper(wrapper)
         partner = align(shape, host_shape)
-        content = _without_template(nodes, content, {mine: constants.get(theirs) for mine, theirs in partner.items()})
         article = next((mine for mine, theirs in partner.items() if theirs == host_article), None)
+        template = {number for number in content if constants.get(partner.get(number)) == _value(nodes[number])}
+        # A page that is all template is one that most of its host copies. Near-copies share just their headline.
+        if template != content.keys():
+            template -= {number for number in template if article and nodes[number - 1].tag == HEADLINE}
+            content = {number: chars for number, chars in content.items() if number not in template}
 
     wanted = {nodes[number] for number in content}
-    if not article or wanted.isdisjoint(nodes[article].walk()):
+    if article is None or wanted.isdisjoint(nodes[article].walk()):
         article = _article(shape, content)
     return "\n".join(block for slot in _without_menus(nodes[article]) if slot in wanted for block in slot.blocks)
 
 
-def _without_template(nodes: list[Node], content: dict[int, int], constants: Mapping[int, int]) -> dict[int, int]:
-    """The slots that do not hold their constant. Headlines stay, and so does a page that most of its host copies."""
-    varying = {number for number in content if constants.get(number) != _value(nodes[number])}
-    return {
-        number: chars
-        for number, chars in content.items()
-        if number in varying or nodes[number - 1].tag == HEADLINE or not varying
-    }
-
-
 def _without_menus(container: Node) -> Iterator[Node]:
     """The slots of a container, except those in inner containers that are mostly links."""
     for child in container.children:

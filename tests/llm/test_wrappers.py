@@ -81,6 +81,11 @@ def test_unmarked_template_is_learned_from_the_hosts_other_pages(spark):
     assert extracted(spark, [web_page(30, markup(30))], wrappers=wrappers) == {30: expected[30]}
 
 
+def test_a_constant_site_name_is_no_headline(spark):
+    pages = [web_page(n, f"<h1>The Site</h1><p>{line(n, 40)}<p>{line(n + 9, 3)}") for n in range(3)]
+    assert extracted(spark, pages) == {n: f"{line(n, 40)}\n{line(n + 9, 3)}" for n in range(3)}
+
+
 def test_varying_furniture_is_left_out(spark):
     def markup(n: int) -> str:
         return f"""<!DOCTYPE html><html><head><title>{line(n)}</title><script>a = "</p><p>code"</script></head>
