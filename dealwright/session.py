@@ -16,6 +16,8 @@ STARTUP_SETTINGS = {
 }
 SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Adaptive execution writes the plan out after every stage, and the default form is slow to build.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
