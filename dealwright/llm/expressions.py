@@ -1,7 +1,6 @@
 """Column expressions that several corpus operators share."""
 
 from collections.abc import Callable
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,12 +20,6 @@ def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
 
 
-def lower_ascii(text: Column) -> Column:
-    """The text with A-Z, and nothing else, in lower case. ``lower`` is much faster where it does the same."""
-    is_ascii = F.length(text) == F.octet_length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
-
-
 def total(values: Column, kind: str = "long") -> Column:
     """The sum of an array; 0 if it is empty."""
     return F.aggregate(values, F.lit(0).cast(kind), lambda so_far, value: so_far + value)

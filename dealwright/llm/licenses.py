@@ -15,14 +15,21 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealwright.llm.expressions import bind, lower_ascii, matches, total
+from dealwright.llm.expressions import bind, matches, total
 from dealwright.llm.license_templates import BASE_PHRASES, NOTICES, Template
 from dealwright.operators.skew import spread_small_input
 
 TEMPLATES = BASE_PHRASES + NOTICES
 MIN_SCORE = 0.6
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Every ASCII character but letters and digits parts words. Java looks listed characters up in a table, while it
+# tests ranges one by one.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
+
+# The only other characters that would turn into ASCII letters in lower case.
+_FALSE_FRIENDS = "\N{KELVIN SIGN}\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
+
 _INDEX_TYPE = "map<string, array<struct<template: int, offset: int>>>"
 _TEMPLATES_TYPE = "array<struct<label: string, words: array<struct<word: string, is_key: boolean, idf: double>>>>"
 
@@ -37,7 +44,7 @@ def scan_licenses(
 
     ``notices`` lists, in text order, each ``(first_word, last_word, template, label, score)`` where all key phrases
     of a template stand in their places and the words in place carry at least ``min_score`` of its IDF. Words and
-    templates count from 0, and notices may overlap. Case (A-Z) and ASCII punctuation are ignored. Passing the
+    templates count from 0, and notices may overlap. Case and ASCII punctuation are ignored. Passing the
     ``licence_word_idf`` of an earlier run saves the first pass.
 
     A null text has no words and no notices. Null ids and repeated rows each keep their row.
@@ -69,7 +76,10 @@ def licence_word_idf(docs: DataFrame, templates: Sequence[Template] = TEMPLATES)
 
 
 def _words() -> Column:
-    return matches(lower_ascii(F.col("text")), _WORD)
+    text = F.col("text")
+    for character in _FALSE_FRIENDS:
+        text = F.replace(text, F.lit(character), F.lit("\N{REPLACEMENT CHARACTER}"))
+    return matches(F.lower(text), _WORD)
 
 
 def _constant(value: list | dict, kind: str) -> Column:
@@ -78,7 +88,7 @@ def _constant(value: list | dict, kind: str) -> Column:
 
 def _template_words(template: Template) -> list[tuple[str, bool]]:
     """Each word of a template, and whether it belongs to a key phrase."""
-    stretches = re.split(r"[\[\]]", template.text.encode().lower().decode())
+    stretches = re.split(r"[\[\]]", template.text.lower())
     words = [(word, place % 2 == 1) for place, text in enumerate(stretches) for word in re.findall(_WORD, text)]
     if not any(is_key for _, is_key in words):
         raise ValueError(f"a template for {template.label!r} has no key phrase in square brackets")

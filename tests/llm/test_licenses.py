@@ -45,7 +45,7 @@ def test_scan_equals_brute_force_on_edited_notices(spark):
 def test_base_phrases_and_labels_on_odd_rows(spark, tmp_path):
     texts = [
         "CC-BY cc_by, Cc\nbY. ALL RIGHTS RESERVED",
-        "all rights reservedé; écc by; general public licence; cc\xa0by",
+        "all rights reservedé; écc by; general public licence; cc\xa0by; ALL RİGHTS RESERVED",
         f"{prose(1, 50_000)} This work is licensed under the GNU General Public License, version 3.",
         "Released under the MIT License.",
         "Apache helicopters were licensed under the old rules, version 2.0",
