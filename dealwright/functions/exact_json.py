@@ -9,6 +9,9 @@ function takes a SQL expression and returns one.
 _MARK = "dealwright-6f1c0b7e52a94d38-"
 _NUMBER_MARK, _STRING_MARK = f"{_MARK}n", f"{_MARK}s"
 
+# An opening brace or bracket, plain or escaped.
+_OPENING = r"(?:[{\[]|\\u00[57][bB])"
+
 # A double keeps any number of up to 15 digits whose exponent has at most two.
 _TOO_PRECISE = r"-?+(?:[\d.]{17}|[\d.]{16}[eE]|[\d.]++[eE][+-]?+\d{3})"
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
@@ -22,11 +25,10 @@ def has_long_number(document: str) -> str:
 
 def marked(document: str) -> str:
     """The JSON text with its long numbers as marked strings, and a mark before strings that start like JSON."""
-    numbers = rf"""regexp_replace(d, r'\G({_BEFORE_IT})({_JSON_NUMBER})', '$1"{_NUMBER_MARK}$2"')"""
-    strings = rf"""regexp_replace(d, r'"(?=[{{\[]|\\u00[57][bB])', '"{_STRING_MARK}')"""
-    may_hold_json = " OR ".join(f"contains(d, r'{start}')" for start in ('"{', '"[', r'"\u007', r'"\u005'))
-    with_numbers = f"transform(array({document}), d -> if({has_long_number('d')}, {numbers}, d))"
-    return f"transform({with_numbers}, d -> if({may_hold_json}, {strings}, d))[0]"
+    numbers = rf"""regexp_replace({document}, r'\G({_BEFORE_IT})({_JSON_NUMBER})', '$1"{_NUMBER_MARK}$2"')"""
+    both = f"""regexp_replace({numbers}, r'"(?={_OPENING})', '"{_STRING_MARK}')"""
+    may_need_marks = rf"""{document} RLIKE r'[:,\[](?!"[^{{\[\\])\s*+(?:"{_OPENING}|{_TOO_PRECISE})'"""
+    return f"if({may_need_marks}, {both}, {document})"
 
 
 def unmarked(part: str) -> str:

@@ -116,7 +116,7 @@ def test_a_string_that_holds_json_is_no_record_in_any_shape_of_result(spark, mak
     fake, real = '{"id":5}', {"id": 1, "name": '{"a":"["}'}
     results = [[fake], fake, {"0": fake}, *[{"categories": value} for value in (fake, f"[{fake}]", [fake, real])]]
     pages = [page(n, "categories", result) for n, result in enumerate(results)]
-    pages.append(page(9, "categories", body=r'{"result":{"categories":["{\"id\":5}"]}}'))
+    pages.append(page(9, "categories", body=r'{"result":{"categories":["\u007b\"id\":5}"]}}'))
     assert tuples(load_dictionaries(spark, make_folder(dictionary_pages=pages)), "id", "name") == [("1", real["name"])]
 
 
