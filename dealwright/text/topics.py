@@ -34,13 +34,14 @@ _MAX_IMBALANCE = 2
 
 
 def discover_topics(
-    deals: DataFrame, activities: DataFrame, phrase_rules: DataFrame, min_deals: int = 20, min_z: float = 3.0
+    deals: DataFrame, activities: DataFrame, phrase_rules: DataFrame, min_deals: int = 20, min_z: float = 2.0
 ) -> DataFrame:
     """One row per topic, strongest first, with its words, its most common sentence and its deals' outcomes.
 
     A telling word occurs in at least ``min_deals`` closed deals, however many others there are, and their losses
     lie ``min_z`` standard errors above the usual, and further than chance would take any of the words tested.
-    ``loss_lift`` is a topic's losses over the usual ones.
+    If no word is that clear, as among few deals, those beyond ``min_z`` are given as leads that are not
+    ``significant``. ``loss_lift`` is a topic's losses over the usual ones.
     ``mentions``, the grouping of words and the example rest on the texts of all owners. ``words`` lists all of a
     topic's words, and ``topic`` names it by the first few.
     """
@@ -48,8 +49,10 @@ def discover_topics(
     uses = content_tokens(sentences, ["sentence"], phrase_rules).withColumn("usual_loss", _usual_loss(sentences))
     judgeable = f"won_deals + lost_deals >= {min_deals}"
     tested = materialize(_deal_outcomes(uses, "token").where(judgeable))
-    by_chance = math.sqrt(2 * math.log(1 + tested.count()))
-    stands_out = f"{judgeable} AND z_score >= {max(min_z, by_chance)} AND loss_lift >= {_MIN_LIFT}"
+    significant = f"z_score >= {math.sqrt(2 * math.log(1 + tested.count()))}"
+    stands_out = f"{judgeable} AND z_score >= {min_z} AND loss_lift >= {_MIN_LIFT}"
+    if not tested.where(f"{stands_out} AND {significant}").isEmpty():
+        stands_out += f" AND {significant}"
     telling = tested.where(stands_out).select("token", "mentions", "loss_lift")
     telling_uses = materialize(skew_safe_join(uses, telling, ["token"], "inner", spread_by=["id"]))
 
@@ -71,6 +74,7 @@ def discover_topics(
         .join(examples, "topic")
         .join(_deal_outcomes(mentions, "topic").where(stands_out), "topic")
         .withColumn("topic", F.array_join(F.slice("words", 1, _WORDS_IN_NAME), " "))
+        .withColumn("significant", F.expr(significant))
         .orderBy(F.desc("z_score"), "topic")
     )
 

@@ -301,3 +301,7 @@ def test_a_refresh_scores_only_what_changed_and_updates_old_and_new_owners(spark
     assert tuples(again, "state", "sentiment") == [("kept", score) for score in (-1.0, 0.5, 1.0, 1.0)]
     patterns = Warehouse(spark, folder).read("deal_patterns")
     assert tuples(patterns, "deal_id", "positive_ratio") == [(1, None), (2, 1.0), (3, 0.0)]
+
+
+def test_topics_among_few_deals_are_marked_as_mere_leads(spark, sample_folder):
+    assert {topic.significant for topic in queries.discover_objection_topics(spark, sample_folder).collect()} == {False}
