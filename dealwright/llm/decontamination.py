@@ -3,8 +3,11 @@
 Items are put into size classes. For each class, documents are fingerprinted in windows of that size, a quarter of
 a window apart, and items at every offset; so a copy of an item always contains a document window that is also one
 of the item's. Fingerprints are cut into four blocks. Two that differ in at most ``radius`` bits differ in at most a
-quarter as many in some block, and the index lists every block value that near. Candidates are then verified on
-their words. Windows are never shuffled: the index is broadcast, in as many portions as its size requires.
+quarter as many in some block, and the index lists every block value that near.
+
+An edit can move a fingerprint any distance, so shingle-sized windows are looked up too, at every word, among each
+item's *anchors*: its rarest shingles, so many that no passage is similar enough without one. Candidates are then
+verified on their words. Windows are never shuffled: the index is broadcast, in as many portions as its size requires.
 """
 
 from functools import reduce
@@ -14,7 +17,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealwright.llm.expressions import bind, document_key, matches, total
+from dealwright.llm.expressions import document_key, matches
 from dealwright.llm.window_simhash import with_window_simhash
 from dealwright.operators.skew import skew_safe_join, spread_small_input
 from dealwright.sources.files import materialize
@@ -31,8 +34,9 @@ _WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
 _BLOCKS = 4
 _BLOCK_BITS = 64 // _BLOCKS
 
-# A candidate is verified with so many more words at each end, to allow for inserted ones.
-_SLACK = "int(n_words / 8)"
+# A passage has an eighth more words than its item at each end, to allow for inserted ones.
+_PASSAGE_WORDS = "(n_words + 2 * int(n_words / 8))"
+_CANDIDATE = ("key", "item", "first_word", "n_words")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -75,29 +79,25 @@ def benchmark_passages(
     in lower case, counted from 0. ``similarity`` is the share of the item's distinct shingles that the passage
     holds, each weighted by its inverse frequency among the items, so that wording common to many counts little.
 
-    A word-for-word copy is always found; an edited one is found if one of its windows stays within ``radius``.
-    Null and wordless texts match nothing, on either side. An item shorter than a shingle is one shingle. Repeated
-    rows count once.
+    A passage is any run of words up to a quarter longer than the item, and every item of which one reaches
+    ``min_similarity`` is found, however it was edited. A ``min_similarity`` of 0 asks for no shared wording, and
+    lists what has a window within ``radius``. Null and wordless texts match nothing, on either side. An item shorter
+    than a shingle is one shingle. Repeated rows count once.
     """
     items = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0").distinct()
     items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
-    candidates = _candidates(docs, materialize(_item_windows(items)), radius)
-
-    weighted = materialize(_weighted_shingles(items, shingle_words))
-    joined = skew_safe_join(candidates, weighted, ["item"], "inner", spread_by=["key", "first_word"])
-
-    def share_of(words: Column) -> Column:
-        return _weighted_share(_shingles(words, shingle_words))
-
-    verified = joined.withColumn("similarity", share_of(F.col("passage")))
-    # Neighbouring windows can share a fingerprint. The words without the slack tell which place is the true one.
-    unpadded = F.expr(f"slice(passage, least(first_word, {_SLACK}) + 1, n_words)")
-    fit = F.when(F.col("similarity") >= min_similarity, bind(unpadded, share_of))
-    best = verified.withColumn("fit", fit).groupBy("key", "item_id").agg(
+    shingles = materialize(_weighted_shingles(items, shingle_words))
+    anchors = materialize(_anchors(shingles, min_similarity))
+    candidates = _candidates(docs, materialize(_item_windows(items)), anchors, radius)
+
+    verified = _verified(candidates, shingles, shingle_words).where(F.col("similarity") >= min_similarity)
+    named = skew_safe_join(materialize(verified), items.select("item", "item_id"), ["item"], "inner", spread_by=["key"])
+    # Neighbouring candidates share their best passage. The fit tells which place is the true one.
+    best = named.groupBy("key", "item_id").agg(
         F.max("similarity").alias("similarity"),
         F.expr("min_by(struct(first_word, n_words), struct(-similarity, -fit, first_word, n_words)) AS place"),
     )
-    return best.where(F.col("similarity") >= min_similarity).select("key", "item_id", "place.*", "similarity")
+    return best.select("key", "item_id", "place.*", "similarity")
 
 
 def _words() -> Column:
@@ -128,72 +128,124 @@ def _item_windows(items: DataFrame) -> DataFrame:
 
 
 def _block_keys() -> Column:
-    """One row per block of the fingerprint: its value, tagged with the block's number and the window size."""
+    """For each block of the fingerprint its value, tagged with the block's number and the window size."""
     keys = [
         f"shiftleft(size * {_BLOCKS}L + {block}, {_BLOCK_BITS})"
         f" | (shiftright(fingerprint, {block * _BLOCK_BITS}) & {2**_BLOCK_BITS - 1})"
         for block in range(_BLOCKS)
     ]
-    return F.expr(f"explode(array({', '.join(keys)}))")
+    return F.expr(f"array({', '.join(keys)})")
+
+
+def _anchors(shingles: DataFrame, min_similarity: float) -> DataFrame:
+    """Index rows for each item's rarest shingles, until all its others together fall short of ``min_similarity``."""
+    with_commoner = F.expr("sum(share) OVER (PARTITION BY item ORDER BY share, xxhash64(shingle), offset)")
+    # The margin keeps a shingle that is needed from being lost to rounding.
+    needed = (with_commoner >= min_similarity - 1e-9) & F.lit(min_similarity > 0)
+    anchors = shingles.withColumn("needed", needed).where("needed").withColumn("words", F.split("shingle", " "))
+    return _with_hashes(anchors).selectExpr(
+        "xxhash64(hashes) AS block", "size(hashes) AS size", "item", "offset", "n_words"
+    )
+
 
+def _candidates(docs: DataFrame, item_windows: DataFrame, anchors: DataFrame, radius: int) -> DataFrame:
+    """Where an item would start in a document that has one of its anchors, or a window within ``radius`` of its own.
 
-def _candidates(docs: DataFrame, item_windows: DataFrame, radius: int) -> DataFrame:
-    """The passages of documents that have a window within ``radius`` of an item's, each aligned with that item."""
+    ``surroundings`` has the words of all passages that overlap the item at that place.
+    """
     flips = [
         sum(1 << bit for bit in bits)
         for n_bits in range(radius // _BLOCKS + 1)
         for bits in combinations(range(_BLOCK_BITS), n_bits)
     ]
     windows_of_size = dict(item_windows.groupBy("size").count().collect())
-    n_portions = max(1, ceil(sum(windows_of_size.values()) * _BLOCKS * len(flips) / MAX_BROADCAST_ENTRIES))
-    probes = _document_probes(docs, sorted(windows_of_size) or [_WINDOW_SIZES[0]])
+    anchors_of_size = dict(anchors.groupBy("size").count().collect())
+    n_entries = sum(windows_of_size.values()) * _BLOCKS * len(flips) + sum(anchors_of_size.values())
+    n_portions = max(1, ceil(n_entries / MAX_BROADCAST_ENTRIES))
+    probes = _document_probes(docs, sorted(windows_of_size) or [_WINDOW_SIZES[0]], sorted(anchors_of_size))
+    surroundings = f"slice(words, greatest(first_word - {_PASSAGE_WORDS}, 0) + 1, n_words + 2 * {_PASSAGE_WORDS})"
 
     def search(portion: int) -> DataFrame:
+        in_portion = F.pmod(F.xxhash64("item", "offset"), F.lit(n_portions)) == portion
         index = (
-            item_windows.where(F.pmod(F.xxhash64("item", "offset"), F.lit(n_portions)) == portion)
-            .withColumn("block", _block_keys())
+            item_windows.where(in_portion)
+            .withColumn("block", F.explode(_block_keys()))
             .withColumn("flips", F.explode(F.lit(flips)))
             .selectExpr("block ^ flips AS block", "fingerprint AS item_fingerprint", "item", "offset", "n_words")
+            .unionByName(anchors.where(in_portion).drop("size"), allowMissingColumns=True)
         )
         near = (
             probes.join(F.broadcast(index), "block")
-            .where(F.expr("bit_count(fingerprint ^ item_fingerprint)") <= radius)
-            .selectExpr("*", "greatest(start - offset, 0) AS first_word", f"{_SLACK} AS slack")
-            .selectExpr("*", "slice(words, greatest(first_word - slack, 0) + 1, n_words + 2 * slack) AS passage")
+            .where(f"item_fingerprint IS NULL OR bit_count(fingerprint ^ item_fingerprint) <= {radius}")
+            .selectExpr("*", "greatest(start - offset, 0) AS first_word")
         )
-        return materialize(near.select("key", "item", "first_word", "n_words", "passage").distinct())
+        return materialize(near.selectExpr(*_CANDIDATE, f"{surroundings} AS surroundings").distinct())
 
     return reduce(DataFrame.unionByName, map(search, range(n_portions)))
 
 
-def _document_probes(docs: DataFrame, sizes: list[int]) -> DataFrame:
-    """A row per block of every window. Generated code hands the word arrays on by reference, without copies."""
-    classes = ", ".join(f"named_struct('size', {size}, 'stride', {_stride(size)})" for size in sizes)
+def _document_probes(docs: DataFrame, sizes: list[int], anchor_sizes: list[int]) -> DataFrame:
+    """A row per shingle, and per block of every window. Generated code hands the word arrays on without copies."""
+    kinds = [(size, _stride(size), False) for size in sizes] + [(size, 1, True) for size in anchor_sizes]
+    classes = ", ".join("named_struct('size', {}, 'stride', {}, 'exact', {})".format(*kind) for kind in kinds)
     texts = spread_small_input(docs.select(document_key().alias("key"), "text"))
     sized = _with_hashes(texts.select("key", _words().alias("words"))).selectExpr("*", f"inline(array({classes}))")
-    return _fingerprinted(sized, "stride", sizes[-1]).withColumn("block", _block_keys())
+    keys = F.when(F.col("exact"), F.expr("array(xxhash64(slice(hashes, start + 1, size)))")).otherwise(_block_keys())
+    return _fingerprinted(sized, "stride", sizes[-1]).withColumn("block", F.explode(keys))
 
 
 def _shingles(words: Column, shingle_words: int) -> Column:
-    """The distinct shingles of a word array, no longer than the item's ``n_words``."""
+    """The shingles of a word array in their order, no longer than the item's ``n_words``."""
     width = F.least(F.col("n_words"), F.lit(shingle_words))
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width))))
+    return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
 
 
 def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
-    """``(item, item_id, weights)``, with a map from each of the item's shingles to its IDF among all items."""
-    shingles = items.withColumn("n_words", F.size("words")).select(
-        "item", "item_id", F.explode(_shingles(F.col("words"), shingle_words)).alias("shingle")
+    """Each item's distinct shingles, with their first ``offset`` and their ``share`` of it by IDF among all items."""
+    shingles = (
+        items.withColumn("n_words", F.size("words"))
+        .select("item", "n_words", F.posexplode(_shingles(F.col("words"), shingle_words)).alias("offset", "shingle"))
+        .groupBy("item", "n_words", "shingle")
+        .agg(F.min("offset").alias("offset"))
     )
     idf = shingles.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
-    entries = F.sort_array(F.collect_list(F.struct("shingle", "weight")))
     weighted = skew_safe_join(shingles, idf, ["shingle"], "inner", spread_by=["item"])
-    return weighted.groupBy("item", "item_id").agg(F.map_from_entries(entries).alias("weights"))
+    return weighted.selectExpr(*shingles.columns, "weight / sum(weight) OVER (PARTITION BY item) AS share")
+
 
+def _verified(candidates: DataFrame, shingles: DataFrame, shingle_words: int) -> DataFrame:
+    """Per candidate, the ``similarity`` of the best passage around it, and the ``fit`` of just the item's place.
 
-def _weighted_share(shingles: Column) -> Column:
-    present = bind(shingles, lambda keys: F.map_from_arrays(keys, F.array_repeat(F.lit(1.0), F.size(keys))))
-    shared = F.map_zip_with("weights", present, lambda _, weight, one: F.coalesce(weight * one, F.lit(0.0)))
+    A passage slides over the surroundings. It gains a shingle's share when the shingle enters and loses it when it
+    leaves; a repeat enters only once the one before it has left. So one running sum scores all passages.
+    """
+    candidate, width = ", ".join(_CANDIDATE), f"least(n_words, {shingle_words})"
+    around = F.posexplode(_shingles(F.col("surroundings"), shingle_words)).alias("number", "shingle")
+    held = (
+        skew_safe_join(
+            candidates.select(*_CANDIDATE, around),
+            shingles.drop("n_words"),
+            ["item", "shingle"],
+            "left",
+            spread_by=["key", "first_word"],
+        )
+        # A candidate that shares nothing keeps one row, for its similarity of 0.
+        .where("share IS NOT NULL OR number = 0")
+        .selectExpr(*_CANDIDATE, "offset", "share", f"number - least(first_word, {_PASSAGE_WORDS}) AS place")
+        .fillna(0, ["share"])
+        .repartition(*_CANDIDATE)
+        .selectExpr("*", f"lag(place) OVER (PARTITION BY {candidate}, offset ORDER BY place) AS previous")
+    )
+    enters = f"greatest(place + {width} - {_PASSAGE_WORDS}, previous + 1)"
+    fits = f"place BETWEEN 0 AND n_words - {width} AND coalesce(previous, -1) < 0"
+    changes = held.selectExpr(
+        *_CANDIDATE,
+        f"inline(array(struct({enters} AS start, share AS change, if({fits}, share, 0D) AS fit),"
+        " struct(place + 1 AS start, -share AS change, 0D AS fit)))",
+    )
+    passages = changes.selectExpr("*", f"sum(change) OVER (PARTITION BY {candidate} ORDER BY start) AS similarity")
     # Rounding keeps a share that is exactly on the threshold from falling below it through the order of the sum.
-    return F.round(total(F.map_values(shared), "double") / total(F.map_values("weights"), "double"), 12)
+    return passages.groupBy(*_CANDIDATE).agg(
+        F.expr("round(max(similarity), 12) AS similarity"), F.expr("round(sum(fit), 12) AS fit")
+    )

@@ -1,6 +1,7 @@
 """Window fingerprints and benchmark passages. The benchmark items are made up for these tests."""
 
 import random
+from collections import Counter
 from math import log1p
 
 import numpy as np
@@ -96,6 +97,37 @@ def test_nearly_all_edited_copies_that_are_similar_enough_are_found(spark):
     assert len(passages(spark, texts, list(map(" ".join, items)))) >= 0.97 * len(texts) > 200
 
 
+@pytest.mark.parametrize("min_similarity", [0.5, 0.8])
+def test_copies_with_edited_phrases_are_found_as_by_brute_force(spark, min_similarity):
+    generator, instruction = random.Random(5), prose(0, 12, "bb").split()
+    items = [prose(length, length, "bb").split() for length in (9, 14, 24, 28, 39, 44, 58, 59, 78, 120)]
+    items += [instruction + prose(n, 30, "bb").split() for n in range(1, 4)] + [prose(4, 15, "bb").split() * 3]
+
+    def shingles(words: list[str]) -> set[tuple]:
+        return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
+
+    # The edits are made up for the test: a phrase is replaced, removed or inserted.
+    texts = []
+    for n, item in enumerate(items * 30):
+        place = generator.randrange(len(item))
+        removed, added = generator.choice([(1, 1), (3, 3), (5, 5), (4, 0), (0, 3), (0, len(item) // 4), (0, 40)])
+        edited = item[:place] + [f"new{n}x{k}" for k in range(added)] + item[place + removed :]
+        texts.append(prose(n, n % 97).split() + edited + prose(-n, n % 11).split())
+
+    expected, uses = [], Counter(shingle for item in items for shingle in shingles(item))
+    for item_id, item in enumerate(items):
+        weights = {shingle: log1p(len(items) / uses[shingle]) for shingle in shingles(item)}
+        length = len(item) + 2 * (len(item) // 8)
+        for n, words in enumerate(texts):
+            if shingles(words) & weights.keys():
+                held = (shingles(words[start : start + length]) & weights.keys() for start in range(len(words)))
+                best = round(max(sum(map(weights.get, shared)) for shared in held) / sum(weights.values()), 12)
+                expected += [(n, item_id, pytest.approx(best))] * (best >= min_similarity)
+    found = passages(spark, list(map(" ".join, texts)), list(map(" ".join, items)), min_similarity=min_similarity)
+    assert len(found) == len(expected) > 150
+    assert [(n, item_id, similarity) for n, item_id, _, _, similarity in found] == sorted(expected)
+
+
 def test_odd_rows_on_both_sides(spark, tmp_path):
     item = prose(7, 30, "cc")
     leaks = [doc(902, item), doc(None, item), doc(None, item), doc(5, f"{prose(5, 60_000)} {item}")]
