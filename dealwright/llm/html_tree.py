@@ -2,16 +2,20 @@
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, wraps
+from itertools import accumulate, islice
+from math import isqrt
+
+import numpy as np
 
 SLOT = "#text"
 HEADLINE = "h1"
 
-# Deeper containers are read as paragraphs, and wider ones as one slot. This bounds alignments and loses no text.
+# Deeper containers are read as paragraphs. This bounds recursion and loses no text.
 _MAX_DEPTH = 60
-_MAX_CHILDREN = 64
+_CACHED_NODES = 200_000
 
 # HTML's elements by the part they play here. All others are inline.
 _FURNITURE = frozenset("aside button dialog footer form header menu nav noscript object select svg template".split())
@@ -88,7 +92,43 @@ def parse(markup: str) -> Node:
     return builder.finish()
 
 
-@lru_cache(maxsize=1024)
+def size(tree: Shape) -> int:
+    """The number of nodes."""
+    return 1 + sum(map(size, tree[1]))
+
+
+def paths(tree: Shape, above: str = "") -> Iterator[str]:
+    """For each node in page order, the labels from the root down to it."""
+    path = f"{above} {tree[0]}"
+    yield path
+    for child in tree[1]:
+        yield from paths(child, path)
+
+
+def weighed_cache(weigh: Callable, capacity: int) -> Callable:
+    """Remember a function's results, and start afresh when their arguments weigh over ``capacity``."""
+
+    def decorate(function: Callable) -> Callable:
+        results, load = {}, 0
+
+        @wraps(function)
+        def cached(*arguments):
+            nonlocal load
+            if (result := results.get(arguments)) is None:
+                result = function(*arguments)
+                if load > capacity:
+                    results.clear()
+                    load = 0
+                results[arguments] = result
+                load += sum(map(weigh, arguments))
+            return result
+
+        return cached
+
+    return decorate
+
+
+@weighed_cache(size, _CACHED_NODES)
 def align(tree: Shape, other: Shape) -> dict[int, int]:
     """The largest top-down, order-preserving matching of two trees, between their nodes' numbers in page order.
 
@@ -96,43 +136,54 @@ def align(tree: Shape, other: Shape) -> dict[int, int]:
     """
     if tree[0] != other[0]:
         return {}
-    pairs, table = {0: 0}, _matching_table(tree, other)
-    mine, theirs = len(tree[1]), len(other[1])
-    my_number, their_number = size(tree), size(other)
-    while mine and theirs:
-        skip_mine = table[mine][theirs] == table[mine - 1][theirs]
-        skip_theirs = not skip_mine and table[mine][theirs] == table[mine][theirs - 1]
-        if not skip_theirs:
-            mine -= 1
-            my_number -= size(tree[1][mine])
-        if not skip_mine:
-            theirs -= 1
-            their_number -= size(other[1][theirs])
-        if not (skip_mine or skip_theirs):
-            pairs |= {my_number + a: their_number + b for a, b in align(tree[1][mine], other[1][theirs]).items()}
+    pairs = {0: 0}
+    my_numbers, their_numbers = (list(accumulate(map(size, shape[1]), initial=1)) for shape in (tree, other))
+    for mine, theirs in _matched_children(tree[1], other[1]):
+        below = align(tree[1][mine], other[1][theirs])
+        pairs |= {my_numbers[mine] + a: their_numbers[theirs] + b for a, b in below.items()}
     return pairs
 
 
-def size(tree: Shape) -> int:
-    """The number of nodes."""
-    return 1 + sum(map(size, tree[1]))
+def _matched_children(children: tuple, partners: tuple) -> Iterator[tuple[int, int]]:
+    """The places of the subtrees that a largest matching pairs. Equal leading ones need no search."""
+    equal = 0
+    while equal < min(len(children), len(partners)) and children[equal] == partners[equal]:
+        yield equal, equal
+        equal += 1
+    children, partners = children[equal:], partners[equal:]
+    if children and partners:
+        theirs = len(partners)
+        for mine, above, row in _matching_rows(children, partners):
+            if row[theirs] > above[theirs]:
+                theirs = int(row.searchsorted(row[theirs])) - 1
+                yield equal + mine, equal + theirs
 
 
-@lru_cache(maxsize=16384)
-def _matching_size(tree: Shape, other: Shape) -> int:
-    return 1 + _matching_table(tree, other)[-1][-1]
+def _matching_rows(children: tuple, partners: tuple) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """From the last child back, the most nodes matched with each prefix of the partners, without and with it.
 
+    Only evenly spaced rows are kept and those between are computed again, so wide containers need little memory.
+    """
+    kinds = {shape: kind for kind, shape in enumerate(dict.fromkeys(partners))}
+    kind_of = np.array([kinds[partner] for partner in partners])
+    step = max(64, isqrt(len(children)))
 
-def _matching_table(tree: Shape, other: Shape) -> list[list[int]]:
-    """The most nodes that can be matched between every two prefixes of the trees' children."""
-    table = [[0] * (len(other[1]) + 1)]
-    for child in tree[1]:
-        above, row = table[-1], [0]
-        for place, partner in enumerate(other[1]):
-            paired = above[place] + _matching_size(child, partner) if child[0] == partner[0] else 0
-            row.append(max(row[-1], above[place + 1], paired))
-        table.append(row)
-    return table
+    @lru_cache(maxsize=step)
+    def gains(child: Shape) -> np.ndarray:
+        return np.array([len(align(child, kind)) if child[0] == kind[0] else 0 for kind in kinds], np.int32)[kind_of]
+
+    def next_row(above: np.ndarray, child: Shape) -> np.ndarray:
+        row = np.zeros_like(above)
+        np.maximum.accumulate(np.maximum(above[1:], above[:-1] + gains(child)), out=row[1:])
+        return row
+
+    starts = range(0, len(children), step)
+    all_rows = accumulate(children[: starts[-1]], next_row, initial=np.zeros(len(partners) + 1, np.int32))
+    kept = list(islice(all_rows, 0, None, step))
+    for start in reversed(starts):
+        rows = list(accumulate(children[start : start + step], next_row, initial=kept.pop()))
+        for place in reversed(range(len(rows) - 1)):
+            yield start + place, rows[place], rows[place + 1]
 
 
 @lru_cache(maxsize=4096)
@@ -201,16 +252,12 @@ class _TreeBuilder:
 
 
 def _settle(node: Node, in_furniture: bool, in_article: bool) -> None:
-    """Hand the furniture mark down, and fold very wide containers into one slot."""
+    """Hand the furniture mark down."""
     if node.furniture and not in_furniture and _holds_content(node, in_article):
         node.furniture = False
     node.furniture |= in_furniture
     for child in node.children:
         _settle(child, node.furniture, in_article or node.tag in ("article", "main"))
-    if len(node.children) > _MAX_CHILDREN:
-        slots = [slot for slot in node.walk() if slot.furniture == node.furniture]
-        blocks = [block for slot in slots for block in slot.blocks]
-        node.children = [Node(SLOT, SLOT, node.furniture, [], blocks, sum(slot.link_chars for slot in slots))]
 
 
 def _holds_content(node: Node, in_article: bool) -> bool:

@@ -9,13 +9,12 @@ needs a host's pages in one task.
 
 import json
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
 
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealwright.llm.html_tree import HEADLINE, SLOT, Node, Shape, align, parse, size
+from dealwright.llm.html_tree import HEADLINE, SLOT, Node, Shape, align, parse, paths, size, weighed_cache
 from dealwright.llm.tasks import Batches, map_batches, portions, utf8
 from dealwright.operators.skew import skew_safe_join, spread_small_input
 from dealwright.sources.files import materialize
@@ -27,6 +26,7 @@ CONSTANT_SHARE = 0.5
 _ARTICLE_SHARE = 0.6
 _MENU_LINK_SHARE = 0.7
 _PORTION_BYTES = 2 * 2**20
+_CACHED_CHARS = 2 * 2**20
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
 
 
@@ -131,7 +131,7 @@ def _aligned_slots(batches: Batches):
         yield rows
 
 
-@lru_cache(maxsize=1024)
+@weighed_cache(len, _CACHED_CHARS)
 def _shape(serialised: str) -> Shape:
     def frozen(node: list) -> Shape:
         return node[0], tuple(map(frozen, node[1]))
@@ -139,12 +139,16 @@ def _shape(serialised: str) -> Shape:
     return frozen(json.loads(serialised))
 
 
-@lru_cache(maxsize=256)
-def _wrapper(serialised: str) -> tuple[Shape, dict[int, int], int]:
-    """A host's tree, the constant of each template slot, and the number of the article's node."""
+@weighed_cache(len, _CACHED_CHARS)
+def _wrapper(serialised: str) -> tuple[Shape, set[tuple[str, int]], int]:
+    """A wrapper's tree, the path and constant of each template slot, and the number of the article's node.
+
+    Constants go by their path, so that they are recognised after any number of like siblings.
+    """
     wrapper = json.loads(serialised)
     shape, slots = _shape(wrapper["shape"]), wrapper["slots"]
-    constants = {slot["node"]: slot["constant"] for slot in slots if "constant" in slot}
+    path_of = list(paths(shape))
+    constants = {(path_of[slot["node"]], slot["constant"]) for slot in slots if "constant" in slot}
     return shape, constants, _article(shape, {slot["node"]: slot["varying"] for slot in slots})
 
 
@@ -155,7 +159,8 @@ def _main_text(root: Node, wrapper: str | None) -> str:
         host_shape, constants, host_article = _wrapper(wrapper)
         partner = align(shape, host_shape)
         article = next((mine for mine, theirs in partner.items() if theirs == host_article), None)
-        template = {number for number in content if constants.get(partner.get(number)) == _value(nodes[number])}
+        path_of = list(paths(shape))
+        template = {number for number in content if (path_of[number], _value(nodes[number])) in constants}
         # A page that is all template is one that most of its host copies. Near-copies share just their headline.
         if template != content.keys():
             template -= {number for number in template if article and nodes[number - 1].tag == HEADLINE}

@@ -81,6 +81,27 @@ def test_unmarked_template_is_learned_from_the_hosts_other_pages(spark):
     assert extracted(spark, [web_page(30, markup(30))], wrappers=wrappers) == {30: expected[30]}
 
 
+def test_wide_trees_are_aligned_child_by_child():
+    def shape(names: list) -> tuple:
+        return "div", tuple((f"div.{name}", (("#text", ()),)) for name in names)
+
+    pairs = align(shape(["first", *range(0, 900, 2)]), shape([*range(0, 900, 3), "last"]))
+    assert pairs == {0: 0} | {3 + n + below: 1 + 2 * n // 3 + below for n in range(0, 900, 6) for below in (0, 1)}
+
+
+def test_a_templated_page_is_equally_clean_with_any_number_of_blocks(spark):
+    def blocks(n: int, count: int) -> list[str]:
+        return [line(1000 * (n + 1) + block) for block in range(count)]
+
+    def markup(n: int, count: int) -> str:
+        body = "".join(f"<div>{block}</div>" for block in blocks(n, count))
+        return f"<div>The Site</div><ul><li><a href=/>Page {n}</a></ul>{body}<div>Small print</div>"
+
+    hosts = [(f"{count}.example", count) for count in (61, 64, 65, 500) for _ in range(3)] + [("61.example", 500)]
+    pages = [web_page(n, markup(n, count), host) for n, (host, count) in enumerate(hosts)]
+    assert extracted(spark, pages) == {n: "\n".join(blocks(n, count)) for n, (_, count) in enumerate(hosts)}
+
+
 def test_a_constant_site_name_is_no_headline(spark):
     pages = [web_page(n, f"<h1>The Site</h1><p>{line(n, 40)}<p>{line(n + 9, 3)}") for n in range(3)]
     assert extracted(spark, pages) == {n: f"{line(n, 40)}\n{line(n + 9, 3)}" for n in range(3)}
