@@ -3,8 +3,8 @@
 The pages of a host are made from one template. Each page's tree is aligned with the host's most common one by simple
 tree matching, and Spark counts what fills each slot of that tree over all the host's pages. A slot that mostly
 holds the same text is template; the varying slots are content, and the container that gathers them is the article.
-What is learned, the wrapper, is joined back to the pages. Learning shuffles only shapes and hashes, and no step
-needs a host's pages in one task.
+The same is done for each of a host's layouts, among just its pages. What is learned, the wrappers, is joined back to
+the pages. Learning shuffles only shapes and hashes, and no step needs a host's pages in one task.
 """
 
 import json
@@ -25,6 +25,12 @@ CONSTANT_SHARE = 0.5
 # The article is the deepest container with this share of the varying text, and with the headline.
 _ARTICLE_SHARE = 0.6
 _MENU_LINK_SHARE = 0.7
+
+# Pages that share over this much of their article are near-copies, and what they share is no template.
+_COPY_SHARE = 0.5
+
+# The layout under which all pages of a host are counted. Those of single pages are never negative.
+_WHOLE_HOST = -1
 _PORTION_BYTES = 2 * 2**20
 _CACHED_CHARS = 2 * 2**20
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
@@ -38,55 +44,81 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     itself a menu, header, footer, sidebar, notice, advert, form or comment. ``wrappers`` default to
     ``induce_wrappers(pages)``.
 
-    Null or empty HTML gives an empty text. A page whose host is null, unknown or laid out differently is read by
+    Null or empty HTML gives an empty text. A page whose host is null or unknown, or that no wrapper fits, is read by
     its own structure alone. Null ids and repeated rows each keep their row; copies of a page teach nothing new.
     """
     wrappers = materialize(induce_wrappers(pages)) if wrappers is None else wrappers
-    joined = skew_safe_join(_hosted(pages), wrappers, ["host"], "left", spread_by=["page_id", "url"])
+    of_hosts = wrappers.where(F.col("layout") == _WHOLE_HOST).drop("layout")
+    of_layouts = wrappers.where(F.col("layout") != _WHOLE_HOST).withColumnRenamed("wrapper", "layout_wrapper")
+    hosted, spread_by = _hosted(pages), ["page_id", "url"]
+    if of_layouts.isEmpty():
+        joined = hosted.withColumn("layout_wrapper", F.lit(None).cast("string"))
+    else:
+        laid_out = map_batches(hosted, _with_layouts, "page_id long, url string, host string, html binary, layout long")
+        joined = skew_safe_join(laid_out, of_layouts, ["host", "layout"], "left", spread_by=spread_by)
+    joined = skew_safe_join(joined, of_hosts, ["host"], "left", spread_by=spread_by, key_source=hosted)
 
     def extract(batches: Batches):
         for batch in portions(batches, "html", _PORTION_BYTES):
-            texts = map(_main_text, map(_parsed, batch["html"].to_pylist()), batch["wrapper"].to_pylist())
+            roots = map(_parsed, batch["html"].to_pylist())
+            texts = map(_main_text, roots, batch["wrapper"].to_pylist(), batch["layout_wrapper"].to_pylist())
             yield {"page_id": batch["page_id"], "url": batch["url"], "text": list(texts)}
 
-    return map_batches(joined.drop("host"), extract, "page_id long, url string, text string")
+    return map_batches(joined.drop("host", "layout"), extract, "page_id long, url string, text string")
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """``(host, wrapper)``, learned from all pages that have a host.
+    """``(host, layout, wrapper)``, learned from all pages that have a host.
 
-    A wrapper is JSON: the host's most common ``shape``, the smallest hash winning a tie, and for each of its
+    Pages have the same layout if their text stands under the same paths, in the same order of first use. A host has
+    one wrapper for all its pages, under the layout -1. If it has several layouts, each that has two different pages
+    and a constant gets its own as well.
+
+    A wrapper is JSON: its pages' most common ``shape``, the smallest hash winning a tie, and for each of its
     ``slots`` the amount of varying text and the hash of the constant text, if there is one.
     """
     outlines = materialize(
         map_batches(
             _hosted(pages).where("host != ''").select("host", "html"),
             _outlines,
-            "host string, shape string, slots array<struct<node: int, value: long, chars: long>>",
+            "host string, layout long, shape string, slots array<struct<node: int, value: long, chars: long>>",
         ).distinct()
     )
-    shapes = outlines.groupBy("host", "shape").count()
-    common = materialize(shapes.groupBy("host").agg(F.expr("min_by(shape, struct(-count, xxhash64(shape))) AS common")))
-    paired = skew_safe_join(outlines, common, ["host"], "inner", spread_by=["slots"])
+    group = ["host", "layout"]
+    outlines = outlines.withColumn("layout", F.expr(f"explode(array(layout, {_WHOLE_HOST}))"))
+    shapes = outlines.groupBy(*group, "shape").count()
+    common = materialize(
+        shapes.groupBy(*group).agg(
+            F.expr("min_by(shape, struct(-count, xxhash64(shape))) AS common"), F.expr("sum(count) AS pages")
+        )
+    )
+    hosts = common.where(F.col("layout") == _WHOLE_HOST).selectExpr("host", "pages AS host_pages")
+    common = materialize(
+        skew_safe_join(common, hosts, ["host"], "inner", spread_by=["layout"])
+        .where(f"layout = {_WHOLE_HOST} OR (pages > 1 AND pages < host_pages)")
+        .select(*group, "common")
+    )
+    paired = skew_safe_join(outlines, common, group, "inner", spread_by=["slots"])
 
     values = (
-        map_batches(paired, _aligned_slots, "host string, node int, value long, chars long")
-        .groupBy("host", "node", "value", "chars")
+        map_batches(paired, _aligned_slots, "host string, layout long, node int, value long, chars long")
+        .groupBy(*group, "node", "value", "chars")
         .count()
     )
     slots = (
-        values.groupBy("host", "node")
+        values.groupBy(*group, "node")
         .agg(
             F.expr("sum(count) AS pages"),
             F.expr("sum(chars) AS chars"),
             F.expr("max(struct(count, value, chars)) AS top"),
         )
         .withColumn("top", F.expr(f"if(top.count > 1 AND top.count > {CONSTANT_SHARE} * pages, top, NULL)"))
-        .selectExpr("host", "struct(node, chars - coalesce(top.chars, 0) AS varying, top.value AS constant) AS slot")
-        .groupBy("host")
+        .selectExpr(*group, "struct(node, chars - coalesce(top.chars, 0) AS varying, top.value AS constant) AS slot")
+        .groupBy(*group)
         .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+        .where(f"layout = {_WHOLE_HOST} OR exists(slots, slot -> slot.constant IS NOT NULL)")
     )
-    return common.join(slots, "host").selectExpr("host", "to_json(struct(common AS shape, slots)) AS wrapper")
+    return common.join(slots, group).selectExpr(*group, "to_json(struct(common AS shape, slots)) AS wrapper")
 
 
 def _hosted(pages: DataFrame) -> DataFrame:
@@ -111,13 +143,26 @@ def _prose_chars(nodes: list[Node]) -> dict[int, int]:
     }
 
 
+def _layout(root: Node) -> int:
+    path_of = list(paths(root.shape()))
+    used = dict.fromkeys(path_of[number] for number in _prose_chars(list(root.walk())))
+    return xxhash.xxh3_64_intdigest("\n".join(used).encode()) >> 1
+
+
+def _with_layouts(batches: Batches):
+    for batch in portions(batches, "html", _PORTION_BYTES):
+        layouts = [_layout(_parsed(markup)) for markup in batch["html"].to_pylist()]
+        yield dict(zip(batch.schema.names, batch.columns)) | {"layout": layouts}
+
+
 def _outlines(batches: Batches):
     for batch in portions(batches, "html", _PORTION_BYTES):
         rows = []
         for host, root in zip(batch["host"].to_pylist(), map(_parsed, batch["html"].to_pylist())):
             nodes = list(root.walk())
             slots = [(number, _value(nodes[number]), chars) for number, chars in _prose_chars(nodes).items()]
-            rows.append({"host": host, "shape": json.dumps(root.shape(), separators=(",", ":")), "slots": slots})
+            shape = json.dumps(root.shape(), separators=(",", ":"))
+            rows.append({"host": host, "layout": _layout(root), "shape": shape, "slots": slots})
         yield rows
 
 
@@ -127,7 +172,8 @@ def _aligned_slots(batches: Batches):
         for page in batch.to_pylist():
             partner = align(_shape(page["shape"]), _shape(page["common"]))
             matched = [slot for slot in page["slots"] if slot["node"] in partner]
-            rows += [slot | {"host": page["host"], "node": partner[slot["node"]]} for slot in matched]
+            group = {"host": page["host"], "layout": page["layout"]}
+            rows += [slot | group | {"node": partner[slot["node"]]} for slot in matched]
         yield rows
 
 
@@ -152,24 +198,41 @@ def _wrapper(serialised: str) -> tuple[Shape, set[tuple[str, int]], int]:
     return shape, constants, _article(shape, {slot["node"]: slot["varying"] for slot in slots})
 
 
-def _main_text(root: Node, wrapper: str | None) -> str:
+def _main_text(root: Node, host_wrapper: str | None, layout_wrapper: str | None) -> str:
     nodes, shape = list(root.walk()), root.shape()
-    content, article = _prose_chars(nodes), None
-    if wrapper:
-        host_shape, constants, host_article = _wrapper(wrapper)
-        partner = align(shape, host_shape)
-        article = next((mine for mine, theirs in partner.items() if theirs == host_article), None)
-        path_of = list(paths(shape))
-        template = {number for number in content if (path_of[number], _value(nodes[number])) in constants}
+    prose, path_of = _prose_chars(nodes), list(paths(shape))
+    filling = {number: (path_of[number], _value(nodes[number])) for number in prose}
+
+    def learned(wrapper: str) -> tuple[set, int | None]:
+        """The wrapper's constants, and the node of this page that is aligned with its article."""
+        tree, constants, article = _wrapper(wrapper)
+        return constants, next((mine for mine, theirs in align(shape, tree).items() if theirs == article), None)
+
+    def read(constants: set, article: int | None) -> tuple[int, list[int]]:
+        """The article's node and its slots."""
+        content, template = prose, {number for number in prose if filling[number] in constants}
         # A page that is all template is one that most of its host copies. Near-copies share just their headline.
-        if template != content.keys():
+        if template != prose.keys():
             template -= {number for number in template if article and nodes[number - 1].tag == HEADLINE}
-            content = {number: chars for number, chars in content.items() if number not in template}
-
-    wanted = {nodes[number] for number in content}
-    if article is None or wanted.isdisjoint(nodes[article].walk()):
-        article = _article(shape, content)
-    return "\n".join(block for slot in _without_menus(nodes[article]) if slot in wanted for block in slot.blocks)
+            content = {number: chars for number, chars in prose.items() if number not in template}
+        wanted = {nodes[number]: number for number in content}
+        if article is None or wanted.keys().isdisjoint(nodes[article].walk()):
+            article = _article(shape, content)
+        return article, [wanted[slot] for slot in _without_menus(nodes[article]) if slot in wanted]
+
+    constants, aligned = learned(host_wrapper) if host_wrapper else (set(), None)
+    article, slots = read(constants, aligned)
+    if layout_wrapper:
+        own_constants, own_article = learned(layout_wrapper)
+        # Near-copies of one article can have a layout to themselves. That shows where the article's place is known.
+        follows_host = article == aligned and (article or constants) and constants.issubset(filling.values())
+        known = follows_host or nodes[article].tag == "article"
+        shared = sum(prose[number] for number in slots if filling[number] in own_constants)
+        near_copy = known and shared > _COPY_SHARE * sum(prose[number] for number in slots)
+        constants = constants | own_constants
+        if not near_copy and not constants.issuperset(filling.values()):
+            _, slots = read(constants, article if known else own_article)
+    return "\n".join(block for number in slots for block in nodes[number].blocks)
 
 
 def _without_menus(container: Node) -> Iterator[Node]:

@@ -102,6 +102,22 @@ def test_a_templated_page_is_equally_clean_with_any_number_of_blocks(spark):
     assert extracted(spark, pages) == {n: "\n".join(blocks(n, count)) for n, (_, count) in enumerate(hosts)}
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_every_layout_of_a_host_is_learned_and_near_copies_keep_their_text(spark):
+    layouts = (
+        ["<div>The Site</div><div><div>{}</div></div>"] * 9
+        + ["<table><tr><td>The Shop<td>{}<td>" + line(0, 200) + "</table>"] * 3
+        + ["<section>The Blog</section><section>{}</section>"] * 2
+        + ["<div>The Site</div><div><div>{}<section>Tell a friend</section></div></div>"] * 2
+    )
+    pages = [web_page(n, layout.format(line(n + 1, 30))) for n, layout in enumerate(layouts)]
+    expected = {n: line(n + 1, 30) for n in range(len(layouts))}
+    for n in (50, 51):
+        pages.append(web_page(n, f"<div>The Site</div><div><div>{line(50, 30)}<ol><li>Edition {n}</ol></div></div>"))
+        expected[n] = f"{line(50, 30)}\nEdition {n}"
+    assert extracted(spark, pages) == expected
+
+
 def test_a_constant_site_name_is_no_headline(spark):
     pages = [web_page(n, f"<h1>The Site</h1><p>{line(n, 40)}<p>{line(n + 9, 3)}") for n in range(3)]
     assert extracted(spark, pages) == {n: f"{line(n, 40)}\n{line(n + 9, 3)}" for n in range(3)}
