@@ -25,6 +25,29 @@ def total(values: Column, kind: str = "long") -> Column:
     return F.aggregate(values, F.lit(0).cast(kind), lambda so_far, value: so_far + value)
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element of a non-empty array combined with all before it, by an associative ``combine``.
+
+    Every pass doubles the reach. Appending to the result element by element would copy it each time.
+    """
+
+    def doubled(so_far: Column, power: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(
+            so_far, lambda own, place: F.when(place >= reach, combine(so_far[place - reach], own)).otherwise(own)
+        )
+
+    def scanned(bound: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(bound))) - 1), bound, doubled)
+
+    return bind(values, scanned)
+
+
+def or_empty(name: str) -> Column:
+    """A string column, under the same name, with null as the empty string."""
+    return F.coalesce(F.col(name), F.lit("")).alias(name)
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

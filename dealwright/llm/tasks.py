@@ -19,27 +19,39 @@ from pyspark.sql.types import StructType
 from dealwright.sources.files import create_file, scratch_path
 
 Batches = Iterator[pa.RecordBatch]
+Output = pa.RecordBatch | dict | list
 
 _PACKAGE = Path(__file__).parents[1]
 _shipped_to: WeakSet = WeakSet()
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[dict | list]], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that yields each output batch as a dict of columns or a list of row dicts."""
+def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Output]], schema: str) -> DataFrame:
+    """``mapInArrow`` for a function that yields batches, dicts of columns or lists of row dicts."""
     _ship_library(rows.sparkSession)
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Batches) -> Batches:
         for output in function(batches):
-            build = pa.RecordBatch.from_pydict if isinstance(output, dict) else pa.RecordBatch.from_pylist
-            yield build(output, schema=arrow_schema)
+            yield _as_batch(output, arrow_schema)
         # Workers outlive their tasks, and would otherwise sit on the memory of their busiest moment.
         pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, spark_schema)
 
 
+def map_groups(rows: DataFrame, key: list[str], function: Callable[[pa.Table], Output], schema: str) -> DataFrame:
+    """``applyInArrow`` with outputs as in :func:`map_batches`. Every group must be of bounded size."""
+    _ship_library(rows.sparkSession)
+    spark_schema = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(spark_schema)
+
+    def run(group: pa.Table) -> pa.Table:
+        return pa.table(_as_batch(function(group), arrow_schema))
+
+    return rows.groupBy(*key).applyInArrow(run, spark_schema)
+
+
 def filter_texts(docs: DataFrame, passes: Callable[[bytes], bool]) -> DataFrame:
     """The rows whose ``text``, as UTF-8, passes a Python test. The other columns never leave the JVM."""
     _ship_library(docs.sparkSession)
@@ -84,6 +96,13 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def _as_batch(output: Output, schema: pa.Schema) -> pa.RecordBatch:
+    if isinstance(output, pa.RecordBatch):
+        return output.cast(schema)
+    build = pa.RecordBatch.from_pydict if isinstance(output, dict) else pa.RecordBatch.from_pylist
+    return build(output, schema=schema)
+
+
 def _runs(batch: pa.RecordBatch, keys: np.ndarray) -> Iterator[tuple[int, pa.RecordBatch]]:
     for start, end in pairwise(run_bounds(keys)):
         yield int(keys[start]), batch.slice(start, end - start)
