@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealwright.llm import decontamination, language, licenses, ngram_model, quality, sharding, simhash, warc, wrappers
+from dealwright.llm.divergence import audit_sources
 from dealwright.llm.expressions import in_fold
 from dealwright.llm.license_templates import BASE_PHRASES
 from dealwright.llm.packing import SEQUENCE_LENGTH, pack_pieces
+from dealwright.llm.personal_data import find_personal_data
+from dealwright.llm.recognisers import BASE_RECOGNISERS
 from dealwright.llm.tasks import utf8
 from dealwright.llm.tokenization import token_pieces
 from dealwright.sources.files import scratch_path
@@ -117,3 +120,27 @@ def packing_layout(docs: DataFrame, tokenizer_path: str | None = None) -> DataFr
     """Where each piece goes. Its ids are reduced to their CRC-32 first, so that no tokens are shuffled."""
     path = tokenizer_path or default_tokenizer()
     return pack_pieces(token_pieces(docs, path, SEQUENCE_LENGTH, END_OF_DOCUMENT_ID, keep_ids=False))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how many spans of each base kind it has, a digest of their places, and the places of all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        places = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(places, ",")
+
+    base = [recogniser.kind for recogniser in BASE_RECOGNISERS]
+    return find_personal_data(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per language and source: its distance from every other source, and the ten terms that it overuses most."""
+    return audit_sources(read_table(spark, sf_dir, "documents"))
