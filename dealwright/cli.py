@@ -15,6 +15,7 @@ from dealwright.functions.times import time_literal
 from dealwright.operators.enrichment import ModelLoader
 from dealwright.plans.changes import sync_and_refresh
 from dealwright.plans.landing import land_records
+from dealwright.plans.raw_zone import PageFiles, RawZone
 from dealwright.plans.summaries import load_totals
 from dealwright.plans.sync import FULL, INCREMENTAL, SyncSettings, run_sync, stored_pages
 from dealwright.reports.views import register_views
@@ -62,9 +63,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _sync(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Load landed pages into the warehouse."""
     settings = SyncSettings(**{field.name: getattr(options, field.name) for field in fields(SyncSettings)})
-    landed = read_page_lines(warehouse.spark, options.pages) if options.pages else stored_pages(warehouse, settings)
+    landed = PageFiles([options.pages], "json") if options.pages else stored_pages(warehouse, settings)
     if options.fetched_after:
-        landed = landed.where(f"fetched_at > {time_literal(options.fetched_after)}")
+        landed = landed.read(warehouse.spark).where(f"fetched_at > {time_literal(options.fetched_after)}")
     if options.refresh_patterns:
         result, _ = sync_and_refresh(warehouse, settings, landed)
     else:
@@ -78,6 +79,11 @@ def _land(warehouse: Warehouse, options: argparse.Namespace) -> None:
     land_records(read_page_lines(warehouse.spark, options.pages), warehouse.new_path("raw"))
 
 
+def _rejects(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """List the keyless records and failed pages that loads have set aside."""
+    _deliver(RawZone(warehouse).rejects(), options)
+
+
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run a batch job or report."""
     query = QUERIES[options.query]
@@ -100,7 +106,7 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Fold tables' changes into new snapshots, and bucket the large ones."""
+    """Fold tables' changes into new snapshots, and partition or bucket the large ones."""
     for table in options.tables:
         warehouse.compact(table)
 
@@ -120,6 +126,8 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--mode", choices=(FULL, INCREMENTAL), default=INCREMENTAL)
     sync.add_argument("--hours-back", type=_positive, default=24, help="how far an incremental load looks back")
     sync.add_argument("--since-last-run", action="store_true", help="look back to each entity's last completed load")
+    sync.add_argument("--only-new-pages", action="store_true", help="skip the pages that earlier runs have taken")
+    sync.add_argument("--history", action="store_true", help="also keep each deal's successive versions")
     sync.add_argument("--entities", nargs="+", choices=LOADABLE_TABLES)
     sync.add_argument("--dictionaries", action=argparse.BooleanOptionalAction, default=True)
     sync.add_argument("--backfill", action=argparse.BooleanOptionalAction, default=True)
@@ -129,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--fetched-after", type=_moment, help="skip older pages without parsing their bodies")
 
     _add_command(commands, "land", _land).add_argument("--pages", required=True, help="JSON Lines responses")
+    _add_command(commands, "rejects", _rejects, returns_rows=True)
 
     queries = commands.add_parser("run", help=_run.__doc__).add_subparsers(required=True, dest="query", metavar="NAME")
     for name, query in QUERIES.items():

@@ -1,17 +1,35 @@
-"""The whole ``deal_patterns`` table in one job."""
+"""The whole ``deal_patterns`` table: computed in one job, or kept current."""
 
 from pyspark.sql import DataFrame
 
-from dealwright.metrics.patterns import STORED_METRICS, deal_activities, with_empty_lists, with_metrics
+from dealwright.metrics.patterns import (
+    STORED_METRICS,
+    deal_activities,
+    stamped_as_counted,
+    with_empty_lists,
+    with_metrics,
+)
 from dealwright.metrics.timing import first_calls, replies_and_pauses
-from dealwright.models.forecast import forecast_open_deals
+from dealwright.metrics.upkeep import COUNTERS, refresh_affected
+from dealwright.models.forecast import FORECAST_INPUTS, forecast_open_deals
+from dealwright.operators.phrases import rules_digest
 from dealwright.operators.skew import spread_small_input
 from dealwright.schemas import TABLES
 from dealwright.sources.files import materialize
+from dealwright.sources.upkeep import Derivation
+from dealwright.sources.warehouse import Warehouse
 from dealwright.text.keywords import keyword_lists, ranked_tokens
 from dealwright.text.sentiment import phrase_scorer, sentiment_rollup, with_text
 from dealwright.text.tagging import tag_lists, with_tags
 
+FORECASTS = ("win_probability", "predicted_close_date", "risk_score")
+
+ANALYSIS = Derivation(
+    "deal_analysis",
+    "deal_patterns",
+    {**COUNTERS.inputs, "activities": (*COUNTERS.inputs["activities"], "subject", "description", "call_transcript")},
+)
+
 
 def complete_patterns(deals: DataFrame, activities: DataFrame, phrase_rules: DataFrame) -> DataFrame:
     """Counters, timing, sentiment, keywords, objections and forecast of every deal.
@@ -23,6 +41,43 @@ def complete_patterns(deals: DataFrame, activities: DataFrame, phrase_rules: Dat
     counted = materialize(
         with_metrics(deals, activities).selectExpr("deal_id", "stage_semantic_id", "date_create", *STORED_METRICS)
     )
+    patterns = _with_own_analyses(counted, deals, activities, phrase_rules)
+    forecast = patterns.join(forecast_open_deals(counted), "deal_id", "left")
+    return forecast.selectExpr(*TABLES["deal_patterns"].base_columns)
+
+
+def refresh_complete_patterns(warehouse: Warehouse) -> DataFrame:
+    """Leave ``deal_patterns`` equal to :func:`complete_patterns`; returns the rows of the deals that were recomputed.
+
+    Those are the deals affected since the last refresh, or all if the phrase list has changed. Forecasts rest on all
+    closed deals, so they are worked out again from the stored counters, and written where they differ.
+    """
+    rules = warehouse.require("phrase_rules")
+
+    def compute(deals: DataFrame, activities: DataFrame) -> DataFrame:
+        patterns = _with_own_analyses(with_metrics(deals, activities), deals, activities, rules)
+        return stamped_as_counted(patterns, warehouse.now())
+
+    recomputed = refresh_affected(warehouse, ANALYSIS, compute, rules_digest(rules))
+    _refresh_forecasts(warehouse)
+    return recomputed
+
+
+def _refresh_forecasts(warehouse: Warehouse) -> None:
+    forecast = f"struct({', '.join(FORECASTS)})"
+    deals = warehouse.require("deals").selectExpr("id AS deal_id", "stage_semantic_id", "date_create")
+    stored = deals.join(warehouse.read("deal_patterns"), "deal_id")
+    measured = materialize(stored.selectExpr(*FORECAST_INPUTS, f"{forecast} AS before"))
+    compared = measured.select("deal_id", "before").join(forecast_open_deals(measured), "deal_id", "left")
+    outdated = materialize(compared.where(f"NOT before <=> {forecast}").select("deal_id", *FORECASTS))
+    if not outdated.isEmpty():
+        warehouse.update("deal_patterns", outdated)
+
+
+def _with_own_analyses(
+    counted: DataFrame, deals: DataFrame, activities: DataFrame, phrase_rules: DataFrame
+) -> DataFrame:
+    """All columns that a deal and its activities decide alone, given its counters."""
     texts = spread_small_input(deal_activities(activities), "id")
     patterns = counted
     for part in (
@@ -30,11 +85,10 @@ def complete_patterns(deals: DataFrame, activities: DataFrame, phrase_rules: Dat
         replies_and_pauses(activities),
         _sentiment_and_tags(texts, phrase_rules),
         keyword_lists(ranked_tokens(texts, phrase_rules)),
-        forecast_open_deals(counted),
     ):
         patterns = patterns.join(part, "deal_id", "left")
-    patterns = patterns.selectExpr("*", "extract(DAY FROM longest_pause) AS longest_silence_days")
-    return with_empty_lists(patterns).selectExpr(*TABLES["deal_patterns"].base_columns)
+    patterns = with_empty_lists(patterns.selectExpr("*", "extract(DAY FROM longest_pause) AS longest_silence_days"))
+    return patterns.selectExpr(*[name for name in TABLES["deal_patterns"].base_columns if name not in FORECASTS])
 
 
 def _sentiment_and_tags(texts: DataFrame, phrase_rules: DataFrame) -> DataFrame:

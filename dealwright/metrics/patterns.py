@@ -4,6 +4,8 @@ Activities are always aggregated per deal before they meet the deals, so a catch
 share of them reaches the join as one row. Metrics that a report does not select are pruned from its plan.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -154,4 +156,9 @@ def with_uncounted_filled(stored: DataFrame, deals: DataFrame, activities: DataF
 
 def store_patterns(warehouse: Warehouse, patterns: DataFrame) -> DataFrame:
     """Upsert rows that hold all of a deal's metrics, and return the rows written."""
-    return warehouse.upsert("deal_patterns", patterns.withColumn("counted_at", F.expr(time_literal(warehouse.now()))))
+    return warehouse.upsert("deal_patterns", stamped_as_counted(patterns, warehouse.now()))
+
+
+def stamped_as_counted(patterns: DataFrame, now: datetime) -> DataFrame:
+    """Add ``counted_at``, which says that a row's counters are more than defaults."""
+    return patterns.withColumn("counted_at", F.expr(time_literal(now)))

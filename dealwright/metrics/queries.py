@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealwright.codes import DEFAULT_AS_OF
 from dealwright.metrics import patterns, signals, timing
-from dealwright.metrics.complete import complete_patterns
+from dealwright.metrics.complete import complete_patterns, refresh_complete_patterns
+from dealwright.schemas import TABLES
 from dealwright.sources.warehouse import Warehouse, read_tables
 
 _EXTRA_COUNTERS = ("messages_count", "max_call_duration")
@@ -39,6 +40,15 @@ def complete_deal_patterns(
     return patterns.store_patterns(warehouse, rows).selectExpr(*rows.columns)
 
 
+def refresh_deal_patterns(
+    spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Bring every column of ``deal_patterns`` up to date with whatever any job has changed; returns the table."""
+    warehouse = Warehouse.for_query(spark, folder, output, as_of)
+    refresh_complete_patterns(warehouse)
+    return warehouse.read("deal_patterns").selectExpr(*TABLES["deal_patterns"].base_columns)
+
+
 def deal_extra_counters(spark: SparkSession, folder: str) -> DataFrame:
     """The number of text messages and the longest call of every deal."""
     deals, activities = read_tables(spark, folder, "deals", "activities")

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -27,6 +27,15 @@ def expand(rows: DataFrame, source: str, expressions: Iterable[str]) -> DataFram
     return rows.selectExpr(f"* EXCEPT ({source})", expanded)
 
 
+def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """The rows, and named SQL aggregates over them that their next action computes on the way.
+
+    Call it last before a write. There each task counts once, while a step ahead of a shuffle may be run again.
+    """
+    figures = Observation()
+    return rows.observe(figures, *[F.expr(sql).alias(name) for name, sql in aggregates.items()]), figures
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for the length of the block, which also gives the planner their true size.

@@ -1,10 +1,11 @@
 """Keyed merges of DataFrames: latest version per key, upserts, column patches and deletes."""
 
+import json
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealwright.functions.times import time_literal
@@ -22,6 +23,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def literal_rows(spark: SparkSession, table: Table, rows: Sequence[dict]) -> DataFrame:
+    """A few rows of the table, given as JSON values, in one partition and without Python workers."""
+    listed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{table.ddl}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """For each key, the row with the greatest ``order``.
 
@@ -51,7 +58,7 @@ def merge_changes(
     insert: bool = True,
     version: str | None = None,
 ) -> DataFrame:
-    """The complete rows that merging ``rows`` into ``stored`` writes, each with its ``change_action``.
+    """The complete rows that merging ``rows`` into ``stored`` writes, with the columns of :func:`change_ddl`.
 
     ``rows`` holds each key once. Its columns overwrite the stored ones, nulls included; all other columns
     keep their stored value, or take their default in a new row. Without ``insert``, unknown keys are
@@ -65,13 +72,42 @@ def merge_changes(
     # Narrowing by the keys alone lets a batch be merged with one scan of the table and no shuffle of it, if
     # the table is bucketed or just the batch's keys fit a broadcast.
     stored = stored.join(_prefixed(rows, table.key), _same_key(table), "left_semi")
-    needed = [*table.key, *kept, *([version] if version else [])]
+    needed = list(dict.fromkeys([*table.key, *kept, *table.remembered, *([version] if version else [])]))
     matches = _prefixed(stored, needed).withColumn("is_stored", F.lit(True))
     merged = rows.join(matches, _same_key(table), "left" if insert else "inner")
     if version:
         merged = merged.where(f"other_{version} IS NULL OR {version} >= other_{version}")
     action = f"if(is_stored, '{UPDATED}', '{INSERTED}') AS change_action"
-    return merged.selectExpr(*_typed(values, table), action)
+    previous = [f"other_{column} AS previous_{column}" for column in table.remembered]
+    return with_change_columns(merged.selectExpr(*_typed(values, table), action, *previous), rows.columns)
+
+
+def change_ddl(table: Table) -> str:
+    """What a changed row says beside its new values.
+
+    That is its ``change_action``, the ``change_columns`` that an update supplied, and as ``previous_<column>`` the
+    values that the table's remembered columns had before.
+    """
+    previous = [f"previous_{column} {table.columns[column]}" for column in table.remembered]
+    return ", ".join(["change_action string", "change_columns array<string>", *previous])
+
+
+def with_change_columns(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Note that the updates among the changes alter no other columns than these."""
+    return changes.withColumn("change_columns", _names(columns))
+
+
+def with_previous_values(changes: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """Add the stored values of the table's remembered columns to changes that were made without a merge."""
+    previous = [f"other_{column} AS previous_{column}" for column in table.remembered]
+    matches = _prefixed(stored, [*table.key, *table.remembered])
+    return changes.join(matches, _same_key(table), "left").selectExpr(*changes.columns, *previous)
+
+
+def touching(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The changes that add or remove a row, or may alter one of the columns."""
+    alters = F.coalesce(F.arrays_overlap("change_columns", _names(columns)), F.lit(True))
+    return changes.where((F.col("change_action") != UPDATED) | alters)
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
@@ -95,6 +131,10 @@ def _new_values(rows: DataFrame, table: Table, now: datetime) -> dict[str, str]:
     }
 
 
+def _names(columns: Sequence[str]) -> Column:
+    return F.expr(f"cast(array({', '.join(map(repr, columns))}) AS array<string>)")
+
+
 def _typed(values: dict[str, str], table: Table) -> list[str]:
     return [f"cast({values[name]} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items()]
 

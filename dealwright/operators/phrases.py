@@ -24,6 +24,12 @@ def rules_of_kind(phrase_rules: DataFrame, *kinds: str) -> DataFrame:
     return phrase_rules.where(F.col("kind").isin(*kinds)).where("label IS NOT NULL")
 
 
+def rules_digest(rules: DataFrame) -> str:
+    """A short text that changes with the rules, but not with their order or repeats."""
+    hashes = rules.select(F.xxhash64(F.to_json(F.struct("*"))).alias("hash")).distinct()
+    return str(hashes.agg(F.bit_xor("hash")).first()[0])
+
+
 def stop_words(phrase_rules: DataFrame) -> DataFrame:
     """The lower-cased stop words, as the column ``token``."""
     return phrase_rules.where("kind = 'stop_word'").selectExpr("lower(phrase) AS token")

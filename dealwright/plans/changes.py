@@ -5,12 +5,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealwright.metrics.patterns import deal_activities, fill_missing_patterns, refresh_patterns
+from dealwright.metrics.upkeep import COUNTERS, refresh_counters
+from dealwright.plans.raw_zone import PageFiles
 from dealwright.plans.sync import SyncResult, SyncSettings, run_sync
 from dealwright.plans.sync_log import last_completed_starts
 from dealwright.schemas import LOADED_ENTITIES
-from dealwright.sources.entities import latest_rows, modified_after
+from dealwright.sources.entities import modified_after
 from dealwright.sources.pages import LIST_ENTITIES, keyed_records, pages_of
+from dealwright.sources.upkeep import read_mark
 from dealwright.sources.warehouse import Warehouse
 
 
@@ -42,38 +44,18 @@ def changes_after_cutoffs(pages: DataFrame, sync_log: DataFrame) -> DataFrame:
 
 
 def sync_and_refresh(
-    warehouse: Warehouse, settings: SyncSettings, pages: DataFrame | None = None
+    warehouse: Warehouse, settings: SyncSettings, pages: PageFiles | DataFrame | None = None
 ) -> tuple[SyncResult, DataFrame]:
-    """Run a load, then recompute the metrics of only the deals that it affected.
+    """Run a load, then recompute the metrics of the deals that it, or any job since the last refresh, affected.
 
-    Returns the load's result and the metric rows written. Affected deals are noted in ``stale_patterns`` before
-    their rows change, and struck off after their metrics are stored. So as long as every load goes through here,
-    ``deal_patterns`` equals a full recomputation after each run, wherever an earlier one stopped. Metrics wait
-    until both deals and activities exist.
+    Returns the load's result and the metric rows written. The first run starts by measuring the stored deals. Metrics
+    wait until both deals and activities exist.
     """
 
-    def note_affected(entity: str, records: DataFrame) -> None:
-        if entity == "deals":
-            warehouse.put("stale_patterns", records.selectExpr("id AS deal_id").distinct())
-        elif entity == "activities":
-            warehouse.put("stale_patterns", old_and_new_owners(warehouse.read(entity), latest_rows(records, entity)))
-
     def measurable() -> bool:
         return warehouse.exists("deals") and warehouse.exists("activities")
 
-    if was_measurable := measurable():
-        fill_missing_patterns(warehouse)
-    result = run_sync(warehouse, settings, pages, note_affected)
-    if not measurable():
-        return result, warehouse.read("deal_patterns").limit(0)
-    stale = warehouse.read("stale_patterns")
-    refreshed = refresh_patterns(warehouse, stale if was_measurable else None)
-    warehouse.replace("stale_patterns", stale.limit(0))
-    return result, refreshed
-
-
-def old_and_new_owners(stored_activities: DataFrame, changed_activities: DataFrame) -> DataFrame:
-    """The distinct ``deal_id`` that own a changed activity, or the stored row that it replaces."""
-    replaced = stored_activities.join(changed_activities.select("id"), "id", "left_semi")
-    old, new = (deal_activities(version).select("deal_id") for version in (replaced, changed_activities))
-    return old.union(new).distinct()
+    if measurable() and not read_mark(warehouse, COUNTERS.name):
+        refresh_counters(warehouse)
+    result = run_sync(warehouse, settings, pages)
+    return result, refresh_counters(warehouse) if measurable() else warehouse.read("deal_patterns").limit(0)

@@ -3,51 +3,59 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealwright.operators.merge import union_all
+from dealwright.operators.merge import DELETED, latest_per_key, union_all
 from dealwright.operators.ordered import with_previous
-from dealwright.operators.skew import skew_safe_join
-from dealwright.sources.entities import typed_entries
 from dealwright.sources.files import materialize
-from dealwright.sources.pages import FETCH_SLICES, pages_of
+from dealwright.sources.pages import FETCH_SLICES
+from dealwright.sources.upkeep import Derivation, catching_up
 from dealwright.sources.warehouse import Warehouse
 
 TRACKED = ("stage_id", "stage_semantic_id", "opportunity", "currency_id", "assigned_by_id", "closedate")
 
-_STATE = f"struct({', '.join(TRACKED)}) AS state"
+_STATES = Derivation("deal_states", "deal_states", {"deals": TRACKED})
+_VERSIONS = Derivation("deal_history", "deal_history", {"deal_states": TRACKED})
 
 
-def extend_history(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
-    """Add the versions that ``pages`` show to ``deal_history``; returns the rows written.
+def extend_history(warehouse: Warehouse, records: DataFrame) -> None:
+    """Add what the typed, keyed deal ``records`` and the stored deals show to ``deal_history``.
 
-    A deal continues from its current version, or else from its stored row. Only records fetched after that can
-    start a version, so a rerun adds none and pages may expire. Run it before the load that overwrites the row: a
-    row that a load wrote is known only from its own fetch on.
+    Every state seen is kept in ``deal_states``, and a deal with a new one has its versions numbered afresh from all of
+    them. So neither the order in which pages come nor whether a load ran first changes the result, a rerun writes no
+    version, and pages may expire once they have been seen here.
     """
-    current = warehouse.read("deal_history").where("is_current")
-    untracked = warehouse.require("deals").withColumnRenamed("id", "deal_id").join(current, "deal_id", "left_anti")
-    origins = materialize(
-        union_all(
-            [
-                current.selectExpr("deal_id", _STATE, "fetch_order", "version_no - 1 AS earlier", "true AS is_stored"),
-                untracked.selectExpr("deal_id", _STATE, "fetch_order"),
-            ]
-        )
-    )
-    polled = materialize(
-        typed_entries(pages_of(pages, "deals"), "deals", TRACKED)
-        .where("id IS NOT NULL")
-        .selectExpr("id AS deal_id", _STATE, "fetch_order")
-        .distinct()
-    )
-    known_until = origins.selectExpr("deal_id", "fetch_order AS known_until")
-    later = skew_safe_join(polled, known_until, ["deal_id"], "left", spread_by=["fetch_order"])
-    later = later.where("known_until IS NULL OR fetch_order > known_until").drop("known_until")
+    _record_states(warehouse, records)
+    with catching_up(warehouse, _VERSIONS) as changes:
+        if changes is None:
+            warehouse.replace("deal_history", versions(warehouse.read("deal_states")))
+        elif changes:
+            affected = materialize(changes["deal_states"].select("deal_id").distinct())
+            # A further state never joins two versions, so none has to be deleted.
+            warehouse.put("deal_history", versions(warehouse.lookup("deal_states", affected)))
+
 
-    states = union_all([origins, later]).selectExpr("*", "fetch_order.fetched_at", "fetch_order.page_id")
+def versions(states: DataFrame) -> DataFrame:
+    """The rows of ``deal_history`` for deals that are given with all their states."""
+    state = f"struct({', '.join(TRACKED)}) AS state"
+    states = states.selectExpr("deal_id", state, "fetch_order", "fetch_order.fetched_at", "fetch_order.page_id")
     starts = with_previous(states, "deal_id", ["fetch_order"], "state", FETCH_SLICES).where("NOT previous_1 <=> state")
-    versions = _numbered(materialize(starts.drop("previous_1"))).where("is_stored IS NULL OR NOT is_current")
     columns = ("deal_id", "version_no", "state.*", "fetched_at AS valid_from", "valid_to", "is_current", "fetch_order")
-    return warehouse.put("deal_history", versions.selectExpr(*columns))
+    return _numbered(materialize(starts.drop("previous_1"))).selectExpr(*columns)
+
+
+def _record_states(warehouse: Warehouse, records: DataFrame) -> None:
+    with catching_up(warehouse, _STATES) as changes:
+        if changes is None:
+            stored = [warehouse.read("deals"), warehouse.exported("deals")]
+        else:
+            stored = [rows.where(f"change_action != '{DELETED}'") for rows in changes.values()]
+        # Of a deal's rows that no load wrote, the exported one is the earliest.
+        sightings = union_all(
+            rows.selectExpr("id AS deal_id", "fetch_order", *TRACKED, f"{preference} AS preference")
+            for preference, rows in enumerate([*stored, records])
+        )
+        order = f"struct(preference, {', '.join(TRACKED)})"
+        states = latest_per_key(sightings.withColumn("order", F.expr(order)), ["deal_id", "fetch_order"], "order")
+        warehouse.insert("deal_states", materialize(states.drop("preference", "order")))
 
 
 def _numbered(starts: DataFrame) -> DataFrame:
@@ -57,11 +65,11 @@ def _numbered(starts: DataFrame) -> DataFrame:
     of_hour = "OVER (PARTITION BY deal_id, hour ORDER BY fetch_order)"
     hours = (
         starts.groupBy("deal_id", "hour")
-        .agg(F.count("*").alias("count"), F.max("earlier").alias("earlier"), F.min("fetched_at").alias("fetched_at"))
+        .agg(F.count("*").alias("count"), F.min("fetched_at").alias("fetched_at"))
         .selectExpr(
             "deal_id",
             "hour",
-            f"sum(count + coalesce(earlier, 0)) {of_deal} - count AS before",
+            f"sum(count) {of_deal} - count AS before",
             f"lead(struct(fetched_at)) {of_deal} AS next_hour",
         )
     )

@@ -1,4 +1,4 @@
-"""The raw zone: one row per source record, kept whole so that any later job can start from it."""
+"""An export of one row per source record, kept whole so that any later job can start from it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from dealwright.schemas import TABLES
 from dealwright.sources.files import materialize, write_and_read
 from dealwright.sources.pages import page_entries
-from dealwright.sources.warehouse import Warehouse
 
 
 def land_records(pages: DataFrame, path: str) -> DataFrame:
@@ -38,29 +37,3 @@ def land_records(pages: DataFrame, path: str) -> DataFrame:
         )
     )
     return write_and_read(landed, f"{path}/records", "entity", "fetch_date")
-
-
-def parse_new_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
-    """The pages' :func:`record_texts` with ``id`` and ``modified_utc``, from the table ``landed_records``.
-
-    Pages that the table lacks are parsed and added first, so each page is parsed once in its life. Of the others
-    only the ids are read, and a filter on the result's ``modified_utc`` skips the files of earlier runs.
-    """
-    page = F.struct("entity", "page_id", "fetched_at").alias("page")
-
-    def of_pages(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-        return rows.select("*", page).join(wanted, "page", "left_semi").drop("page")
-
-    def add(new_pages: DataFrame) -> None:
-        warehouse.put("landed_records", page_entries(new_pages).select(*TABLES["landed_records"].columns))
-
-    if not warehouse.exists("landed_records"):
-        add(pages)
-        return warehouse.read("landed_records")
-
-    given, parsed = (rows.select(page).distinct() for rows in (pages, warehouse.read("landed_records")))
-    unparsed = materialize(given.join(parsed, "page", "left_anti"))
-    count, lowest_id = unparsed.selectExpr("count(*)", "min(page.page_id)").first()
-    if count:
-        add(of_pages(pages.where(F.isnull("page_id") | (F.col("page_id") >= lowest_id)), unparsed))
-    return of_pages(warehouse.read("landed_records"), given)

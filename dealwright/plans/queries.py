@@ -21,7 +21,8 @@ from dealwright.reports.leads import lead_conversions
 from dealwright.reports.views import LEADERBOARD_VIEW, register_views
 from dealwright.schemas import PARENT_TABLES, TABLES
 from dealwright.session import map_concurrently
-from dealwright.sources.entities import PROMOTED_COLUMNS, loaded_columns
+from dealwright.sources.entities import PROMOTED_COLUMNS, loaded_columns, typed_entries
+from dealwright.sources.pages import pages_of
 from dealwright.sources.warehouse import Warehouse, read_tables
 
 
@@ -45,6 +46,23 @@ def incremental_sync(
     return summaries.written_rows(_sync(warehouse, SyncSettings(INCREMENTAL, hours_back)))
 
 
+def scheduled_sync(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    hours_back: float = 24.0,
+) -> DataFrame:
+    """One run of a regular schedule: load the recent changes in the pages that have landed since the run before.
+
+    Returns its counts per table. Starting it again for the same ``as_of`` resumes it, or else changes nothing.
+    """
+    warehouse = Warehouse.for_query(spark, folder, output, as_of)
+    settings = SyncSettings(INCREMENTAL, hours_back, only_new_pages=True, run_key=f"scheduled {as_of.isoformat()}")
+    _sync(warehouse, settings)
+    return summaries.run_totals(warehouse, settings)
+
+
 def catch_up_sync(
     spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF, run_key: str = ""
 ) -> DataFrame:
@@ -124,7 +142,9 @@ def build_deal_history(
 ) -> DataFrame:
     """Record each deal's successive stages, amounts, assignees and closing dates; returns all versions."""
     warehouse = Warehouse.for_query(spark, folder, output, as_of)
-    history.extend_history(warehouse, warehouse.require("api_pages"))
+    warehouse.require("deals")
+    polled = typed_entries(pages_of(warehouse.require("api_pages"), "deals"), "deals", history.TRACKED)
+    history.extend_history(warehouse, polled.where("id IS NOT NULL"))
     return warehouse.read("deal_history").drop("fetch_order")
 
 

@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealwright.operators.merge import latest_per_key
+from dealwright.plans.raw_zone import RawZone
 from dealwright.plans.stubs import is_stub, write_stubs
 from dealwright.schemas import UPDATE_STAMP
-from dealwright.sources.entities import PROMOTED_COLUMNS, latest_rows, read_from_kept_records, typed_entries
+from dealwright.sources.entities import (
+    PROMOTED_COLUMNS,
+    latest_rows,
+    read_from_kept_records,
+    typed_entries,
+    typed_texts,
+)
 from dealwright.sources.files import materialize
-from dealwright.sources.pages import COMPANY_LOOKUP, DEAL_LOOKUP, open_pages, pages_of
+from dealwright.sources.pages import COMPANY_LOOKUP, DEAL_LOOKUP, open_pages, pages_of, record_texts
+from dealwright.sources.upkeep import read_mark, write_mark
 from dealwright.sources.warehouse import Warehouse
 
 _DELETED_ERROR = "NOT_FOUND"
@@ -21,11 +29,27 @@ def incomplete_deals(deals: DataFrame) -> DataFrame:
 
 def backfill_deals(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """Overwrite type and category of incomplete deals from their latest lookup; returns the rows written."""
+    return _patch_incomplete(warehouse, _latest_lookups(record_texts(pages_of(pages, DEAL_LOOKUP))))
+
+
+def backfill_from_deliveries(warehouse: Warehouse, zone: RawZone) -> DataFrame:
+    """:func:`backfill_deals` from all lookups delivered so far, which are kept so that only new ones are parsed."""
+    parsed = read_mark(warehouse, "deal_lookups") or 0
+    if zone.page_counts(DEAL_LOOKUP, parsed)["pages_read"]:
+        warehouse.upsert("deal_lookups", _latest_lookups(zone.records(DEAL_LOOKUP, after=parsed)), "fetch_order")
+        write_mark(warehouse, "deal_lookups", zone.last_delivery)
+    return _patch_incomplete(warehouse, warehouse.read("deal_lookups"))
+
+
+def _latest_lookups(texts: DataFrame) -> DataFrame:
     columns = ["type_id", "category_id"]
-    lookups = typed_entries(pages_of(pages, DEAL_LOOKUP), "deals", columns).where("id IS NOT NULL")
-    latest = latest_per_key(lookups.select("id", *columns, "fetch_order"), ["id"], "fetch_order")
+    lookups = typed_texts(texts, "deals", columns).where("id IS NOT NULL")
+    return latest_per_key(lookups.select("id", *columns, "fetch_order"), ["id"], "fetch_order")
+
+
+def _patch_incomplete(warehouse: Warehouse, lookups: DataFrame) -> DataFrame:
     wanted = incomplete_deals(warehouse.read("deals")).select("id")
-    return warehouse.update("deals", materialize(latest.join(wanted, "id").drop("fetch_order")))
+    return warehouse.update("deals", materialize(lookups.join(wanted, "id").drop("fetch_order")))
 
 
 def resolve_stub_companies(warehouse: Warehouse, pages: DataFrame) -> DataFrame:

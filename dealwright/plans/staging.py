@@ -1,8 +1,13 @@
 """Staging: parsing an entity's pages once, and setting aside what cannot be loaded."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from dealwright.operators.evaluation import observed
+from dealwright.operators.merge import union_all
 from dealwright.schemas import LOADED_ENTITIES, TABLES
 from dealwright.session import map_concurrently
 from dealwright.sources.entities import latest_rows, page_entity, typed_entries, typed_texts
@@ -13,47 +18,66 @@ from dealwright.sources.warehouse import Warehouse
 ACCEPTED = "accepted"
 KEYLESS = "keyless"
 FAILED_PAGE = "failed_page"
+VERDICT = f"CASE WHEN failed THEN '{FAILED_PAGE}' WHEN id IS NULL THEN '{KEYLESS}' ELSE '{ACCEPTED}' END AS verdict"
+
+REJECTS = "rejected"
+
 
-# Where a record stood. The records of a page that landed twice are the only ones that share it.
-PLACE = ["page_id", "record_position"]
+@dataclass(frozen=True)
+class Written:
+    """A scan of the rows that a step wrote, and the ``sync_log`` counters that it observed while writing them."""
 
+    rows: DataFrame
+    counts: dict[str, int]
 
-def stage_entity(warehouse: Warehouse, texts: DataFrame, entity: str) -> DataFrame:
-    """Type the entity's rows among :func:`record_texts`, write them to ``staged/<entity>/`` and return them.
+
+def stage_entity(warehouse: Warehouse, texts: DataFrame, entity: str) -> Written:
+    """Type the entity's rows among :func:`record_texts`, write them to ``staged/<entity>/`` and return those to load.
 
     One pass without a shuffle fills a subfolder for each ``verdict``: accepted records, keyless records, and
     failed pages with their bodies. The steps of a load then read only the columns they need, instead of parsing
-    JSON again. A page that landed twice is staged twice, which changes no latest record; the rejects among its
-    rows are set aside once, in ``rejected/<entity>/``.
+    JSON again. A page that landed twice is staged and counted twice, which changes no latest record; the rejects
+    among its rows are counted and set aside once, in ``rejected/<entity>/``.
     """
-    verdict = f"""CASE
-        WHEN failed THEN '{FAILED_PAGE}' WHEN id IS NULL THEN '{KEYLESS}' ELSE '{ACCEPTED}'
-    END AS verdict"""
-    entries = (
+    entries, figures = observed(
         typed_texts(pages_of(texts, page_entity(entity)), entity)
         .where("failed OR raw_data IS NOT NULL")
-        .selectExpr("* EXCEPT (modified, modified_utc)", verdict)
+        .selectExpr("* EXCEPT (modified, modified_utc)", VERDICT),
+        accepted=f"count_if(verdict = '{ACCEPTED}')",
+        rejected=f"count_if(verdict != '{ACCEPTED}')",
     )
     staged = write_and_read(entries, warehouse.new_path(f"staged/{entity}"), "verdict")
-    if any(f"verdict={ACCEPTED}" not in file for file in staged.inputFiles()):
-        rejects = staged.where(f"verdict != '{ACCEPTED}'").distinct()
-        rejects.write.partitionBy("verdict").parquet(warehouse.new_path(f"rejected/{entity}"))
-    return staged
+    counts = {"records_processed": figures.get["accepted"], "records_failed": 0, "pages_failed": 0}
+    if figures.get["rejected"]:
+        rejects, figures = observed(
+            staged.where(f"verdict != '{ACCEPTED}'").distinct(),
+            records_failed=f"count_if(verdict = '{KEYLESS}')",
+            pages_failed=f"count_if(verdict = '{FAILED_PAGE}')",
+        )
+        rejects.write.partitionBy("verdict").parquet(warehouse.new_path(f"{REJECTS}/{entity}"))
+        counts |= figures.get
+    return Written(staged.where(f"verdict = '{ACCEPTED}'"), counts)
+
 
+def count_without_repeats(records: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of each entity's staged records when a page that landed twice counts once.
 
-def accepted(staged: DataFrame) -> DataFrame:
-    """The staged records that are to be loaded."""
-    return staged.where(f"verdict = '{ACCEPTED}'")
+    Observed aggregates cannot be distinct, so this is one query over two narrow columns of all entities.
+    """
+    if not records:
+        return {}
+    places = (rows.selectExpr(f"'{name}' AS entity", "page_id", "record_position") for name, rows in records.items())
+    return dict.fromkeys(records, 0) | dict(union_all(places).distinct().groupBy("entity").count().collect())
 
 
-def upsert_records(warehouse: Warehouse, entity: str, records: DataFrame) -> DataFrame:
+def upsert_records(warehouse: Warehouse, entity: str, records: DataFrame) -> Written:
     """Store the latest of each id's accepted records, unless a later fetch stored or deleted the row already."""
-    rows = latest_rows(records, entity)
+    rows, counts = latest_rows(records, entity), Observation()
     if entity == "deals" and warehouse.exists("deleted_deals"):
         deletions = warehouse.read("deleted_deals").toDF("deleted_id", "deleted_by")
         rows = rows.join(deletions, F.expr("id = deleted_id AND fetch_order < deleted_by"), "left_anti")
-    low, high = records.selectExpr("coalesce(min(id), 0)", "coalesce(max(id), -1)").first()
-    return warehouse.upsert(entity, rows, version="fetch_order", within=f"id BETWEEN {low} AND {high}")
+    written = warehouse.upsert(entity, rows, version="fetch_order", counts=counts)
+    return Written(written, {f"records_{action}": count for action, count in counts.get.items()})
 
 
 def landed_foreign_keys(pages: DataFrame) -> dict[str, DataFrame]:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealwright.codes import COMPLETED
+from dealwright.functions.times import time_literal
 from dealwright.operators.merge import union_all
 from dealwright.plans.stubs import is_stub
-from dealwright.plans.sync import SyncResult
+from dealwright.plans.sync import SyncResult, SyncSettings
 from dealwright.schemas import ENTITY_TABLES
 from dealwright.sources.warehouse import Warehouse
 
@@ -45,6 +46,23 @@ def load_totals(warehouse: Warehouse, result: SyncResult) -> DataFrame:
     return union_all(totals(table) for table in dict.fromkeys((*ENTITY_TABLES, *result.loaded)))
 
 
+def run_totals(warehouse: Warehouse, settings: SyncSettings) -> DataFrame:
+    """Per entity that any attempt at a named run completed: its pages, records and rows, and the table's size now."""
+    rows = union_all(warehouse.read(table).selectExpr(f"'{table}' AS entity_type") for table in settings.load_order)
+    log = warehouse.read("sync_log").where(F.col("run_key") == settings.run_key).where(f"status = '{COMPLETED}'")
+    return log.join(rows.groupBy("entity_type").count(), "entity_type", "left").selectExpr(
+        f"{time_literal(warehouse.now())} AS as_of",
+        "entity_type AS table_name",
+        "pages_read",
+        "pages_failed",
+        "records_processed",
+        "records_failed",
+        "records_inserted AS rows_inserted",
+        "records_updated AS rows_updated",
+        "coalesce(count, 0) AS rows_after",
+    )
+
+
 def written_rows(result: SyncResult) -> DataFrame:
     """One row per row that the run wrote, with the ``action`` taken and the main values that it ended with."""
 

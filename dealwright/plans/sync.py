@@ -1,24 +1,23 @@
 """Full and incremental loads of landed pages into the warehouse."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from dealwright.operators.merge import INSERTED, UPDATED, union_all
 from dealwright.plans.dictionaries import refresh_dictionaries
-from dealwright.plans.landing import parse_new_pages
-from dealwright.plans.repairs import backfill_deals
-from dealwright.plans.staging import ACCEPTED, KEYLESS, PLACE, accepted, stage_entity, upsert_records
+from dealwright.plans.history import extend_history
+from dealwright.plans.raw_zone import PageFiles, RawZone
+from dealwright.plans.repairs import backfill_from_deliveries
+from dealwright.plans.staging import Written, count_without_repeats, stage_entity, upsert_records
 from dealwright.plans.stubs import parent_tables, write_stubs
 from dealwright.plans.sync_log import SyncLog, last_completed_starts
 from dealwright.schemas import LOADABLE_TABLES, LOADED_ENTITIES
 from dealwright.session import background_jobs
-from dealwright.sources.entities import modified_after
-from dealwright.sources.pages import pages_of, record_texts
+from dealwright.sources.pages import record_texts
 from dealwright.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -27,9 +26,6 @@ FULL = "full"
 INCREMENTAL = "incremental"
 _DEFAULT_ENTITIES = {FULL: LOADED_ENTITIES, INCREMENTAL: ("contacts", "deals", "activities")}
 
-# Is told an entity and its accepted records just before they are stored.
-WriteHook = Callable[[str, DataFrame], None]
-
 
 @dataclass(frozen=True)
 class SyncSettings:
@@ -39,7 +35,10 @@ class SyncSettings:
     records modified in the last ``hours_back`` hours, and leaves companies out unless ``entities`` names
     them. With ``since_last_run`` it takes those modified since their entity's last completed load began, so that
     an outage of any length loses nothing. Managers, who have no modification time, are always loaded in full.
-    Starting a run again with the same ``run_key`` skips the entities that it has completed.
+
+    With ``only_new_pages``, either kind leaves out the pages that an earlier load of the entity took from the raw
+    zone. ``history`` also adds the loaded deal records to ``deal_history``. Starting a run again with the same
+    ``run_key`` skips the entities that it has completed.
     """
 
     mode: str = INCREMENTAL
@@ -49,6 +48,8 @@ class SyncSettings:
     backfill: bool = True
     run_key: str | None = None
     since_last_run: bool = False
+    only_new_pages: bool = False
+    history: bool = False
 
     def __post_init__(self) -> None:
         if self.mode not in _DEFAULT_ENTITIES:
@@ -82,81 +83,91 @@ class SyncResult:
             raise RuntimeError(f"could not load {', '.join(failed)}") from self.errors[failed[0]]
 
 
-def run_sync(
-    warehouse: Warehouse, settings: SyncSettings, pages: DataFrame | None = None, before_write: WriteHook | None = None
-) -> SyncResult:
+def run_sync(warehouse: Warehouse, settings: SyncSettings, pages: PageFiles | DataFrame | None = None) -> SyncResult:
     """Load ``pages``, by default the :func:`stored_pages`, and log each entity in ``sync_log``.
 
-    Per id the last record in fetch order wins, also against earlier runs, so loading twice or out of order
+    A plain full load parses the pages as they are. Any other adds the new ones to the raw zone and takes its records
+    from there. Per id the last record in fetch order wins, also against earlier runs, so loading twice or out of order
     gives the same tables. A step that fails is reported in the result and does not stop the others.
     """
     pages = stored_pages(warehouse, settings) if pages is None else pages
-    incremental = settings.mode == INCREMENTAL
     result = SyncResult(SyncLog(warehouse, settings.mode, settings.run_key))
     pending = [entity for entity in settings.load_order if entity not in result.log.completed_before]
-    cutoffs = _cutoffs(warehouse, settings, [entity for entity in pending if incremental and entity != "managers"])
+    cutoffs = _cutoffs(warehouse, settings, [entity for entity in pending if entity != "managers"])
+
+    def land() -> RawZone:
+        zone = RawZone(warehouse)
+        zone.land(pages)
+        return zone
 
-    def stage(entity: str) -> DataFrame:
+    def stage(entity: str) -> Written:
         if entity not in cutoffs:
-            return stage_entity(warehouse, record_texts(pages), entity)
-        changed = landed.result().where(f"id IS NULL OR {modified_after(cutoffs[entity])}")
-        return stage_entity(warehouse, changed.drop("id", "modified_utc"), entity)
+            given = pages if isinstance(pages, DataFrame) else pages.read(warehouse.spark)
+            return stage_entity(warehouse, record_texts(given), entity)
+        zone, seen = landed.result(), result.log.last_deliveries[entity]
+        texts = zone.records(entity, cutoffs[entity], seen if settings.only_new_pages else 0)
+        typed = stage_entity(warehouse, texts, entity)
+        return Written(typed.rows, typed.counts | zone.page_counts(entity, seen) | {"last_delivery": zone.last_delivery})
 
     with background_jobs(warehouse.spark) as submit:
         # Parsing is most of the work and touches no entity table, so it runs ahead of the ordered writes.
         if cutoffs:
-            landed = submit(parse_new_pages, warehouse, pages_of(pages, *cutoffs))
+            landed = submit(land)
         staging = {entity: submit(stage, entity) for entity in pending}
         result.log.start(pending)
         if settings.dictionaries:
             with _isolated(result, "dictionaries"):
                 refresh_dictionaries(warehouse)
-        if incremental and settings.backfill and "deals" in pending:
+        if settings.mode == INCREMENTAL and settings.backfill and "deals" in pending:
             with _isolated(result, "backfill"):
-                result.backfilled = backfill_deals(warehouse, pages)
+                result.backfilled = backfill_from_deliveries(warehouse, landed.result())
 
     staged = {}
     for entity, future in staging.items():
         with _isolated(result, entity):
             staged[entity] = future.result()
-    records = {entity: accepted(rows) for entity, rows in staged.items()}
-    for entity in staged:
-        with _isolated(result, entity):
-            # A parent table gets its stubs once, for all entities. By then its own load is over, so the
-            # stubs also cover for that load if it failed.
-            for table in parent_tables(entity):
-                if table not in result.stubs:
-                    children = {name: rows for name, rows in records.items() if name != table}
-                    result.stubs[table] = write_stubs(warehouse, table, children)
-            if before_write:
-                before_write(entity, records[entity])
-            result.loaded[entity] = upsert_records(warehouse, entity, records[entity])
-            result.log.complete(entity, _counts(staged[entity], result.loaded[entity]))
+    records = {entity: written.rows for entity, written in staged.items()}
+    with background_jobs(warehouse.spark) as submit:
+        # The raw zone holds each page once, so what comes from there was counted rightly while it was staged.
+        recounted = submit(count_without_repeats, {name: records[name] for name in records if name not in cutoffs})
+        for entity in staged:
+            with _isolated(result, entity):
+                counts = staged[entity].counts | _store(result, settings, entity, records)
+                if entity not in cutoffs:
+                    counts["records_processed"] = recounted.result()[entity]
+                result.log.complete(entity, counts)
     return result
 
 
-def stored_pages(warehouse: Warehouse, settings: SyncSettings) -> DataFrame:
+def stored_pages(warehouse: Warehouse, settings: SyncSettings) -> PageFiles:
     """The pages that the run needs: ``user_pages`` for managers, and ``api_pages`` for all else."""
     tables = {"user_pages" if entity == "managers" else "api_pages" for entity in settings.load_order}
-    return union_all(map(warehouse.require, sorted(tables)))
+    return PageFiles([location for table in sorted(tables) for location in warehouse.locations(table)])
 
 
 def _cutoffs(warehouse: Warehouse, settings: SyncSettings, entities: list[str]) -> dict[str, datetime | None]:
-    """Per entity, the time after which its changes are loaded; None takes all records."""
+    """Per entity that is loaded from the raw zone, the time after which its changes count; None takes all records."""
+    if settings.mode == FULL:
+        return dict.fromkeys(entities if settings.only_new_pages else ())
     if not settings.since_last_run:
         return dict.fromkeys(entities, warehouse.now() - timedelta(hours=settings.hours_back))
     return dict.fromkeys(entities) | dict(last_completed_starts(warehouse.read("sync_log"), entities).collect())
 
 
-def _counts(staged: DataFrame, written: DataFrame) -> dict[str, int]:
-    outcomes = staged.select(*PLACE, "verdict").distinct().select("verdict").union(written.select("change_action"))
-    counts = outcomes.selectExpr(
-        f"count_if(verdict = '{ACCEPTED}') AS records_processed",
-        f"count_if(verdict = '{KEYLESS}') AS records_failed",
-        f"count_if(verdict = '{INSERTED}') AS records_inserted",
-        f"count_if(verdict = '{UPDATED}') AS records_updated",
-    )
-    return counts.first().asDict()
+def _store(result: SyncResult, settings: SyncSettings, entity: str, records: dict[str, DataFrame]) -> dict[str, int]:
+    """Write the stubs that an entity needs and then its rows; returns how many were inserted and updated."""
+    warehouse = result.log.warehouse
+    # A parent table gets its stubs once, for all entities. By then its own load is over, so the stubs also cover
+    # for that load if it failed.
+    for table in parent_tables(entity):
+        if table not in result.stubs:
+            children = {name: rows for name, rows in records.items() if name != table}
+            result.stubs[table] = write_stubs(warehouse, table, children)
+    if entity == "deals" and settings.history:
+        extend_history(warehouse, records[entity])
+    written = upsert_records(warehouse, entity, records[entity])
+    result.loaded[entity] = written.rows
+    return written.counts
 
 
 @contextmanager

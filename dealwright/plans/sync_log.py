@@ -1,6 +1,5 @@
 """The ``sync_log`` table: one row per load of an entity, which also records a run's progress."""
 
-import json
 import time
 from collections.abc import Sequence
 from datetime import timedelta
@@ -9,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealwright.codes import COMPLETED, FAILED, RUNNING
-from dealwright.schemas import TABLES
+from dealwright.operators.merge import literal_rows
+from dealwright.schemas import LOADABLE_TABLES, TABLES
 from dealwright.sources.warehouse import Warehouse
 
 
@@ -26,7 +26,8 @@ class SyncLog:
     """Logs the loads of one start of a run; ``entries`` holds their rows by entity.
 
     Starts that share a ``run_key`` are attempts at the same run: ``completed_before`` names the entities
-    that earlier ones finished, and loads that they left running are closed as failed.
+    that earlier ones finished, and loads that they left running are closed as failed. ``last_deliveries`` says, by
+    entity, how far into the raw zone completed loads of any run have come.
     """
 
     def __init__(self, warehouse: Warehouse, sync_type: str, run_key: str | None = None) -> None:
@@ -38,9 +39,14 @@ class SyncLog:
             "coalesce(max(attempt) FILTER (WHERE same_run), 0) + 1 AS attempt",
             f"collect_set(entity_type) FILTER (WHERE same_run AND status = '{COMPLETED}') AS completed",
             f"count_if(same_run AND status = '{RUNNING}') AS unfinished",
+            *[
+                f"coalesce(max(last_delivery) FILTER (WHERE entity_type = '{entity}'), 0) AS {entity}"
+                for entity in LOADABLE_TABLES
+            ],
         ).first()
         self.entries: dict[str, dict] = {}
         self.completed_before = frozenset(state.completed)
+        self.last_deliveries = {entity: state[entity] for entity in LOADABLE_TABLES}
         self._next_id = state.next_id
         self._run = {"sync_type": sync_type, "run_key": run_key, "attempt": state.attempt}
         if state.unfinished:
@@ -72,6 +78,5 @@ class SyncLog:
         return (self._opened_at + timedelta(seconds=time.monotonic() - self._opened_tick)).isoformat()
 
     def _write(self, entities: Sequence[str]) -> None:
-        listed = F.lit(json.dumps([self.entries[entity] for entity in entities]))
-        rows = F.inline(F.from_json(listed, f"array<struct<{TABLES['sync_log'].ddl}>>"))
-        self.warehouse.put("sync_log", self.warehouse.spark.range(1, numPartitions=1).select(rows))
+        rows = literal_rows(self.warehouse.spark, TABLES["sync_log"], [self.entries[entity] for entity in entities])
+        self.warehouse.put("sync_log", rows)

@@ -17,7 +17,8 @@ class Table:
     ``base_ddl`` lists the columns of an initial export. ``added_ddl`` lists those that it may lack, most of
     which the jobs fill later; they then read as null. ``defaults`` holds SQL values for columns that an insert
     leaves out, and ``parents`` maps each foreign key column to its table. With ``nullable_key``, null is a key
-    value like any other.
+    value like any other. A large table is partitioned by ranges of the key column ``ranged_by``, and every change
+    keeps the previous values of the ``remembered`` columns.
     """
 
     name: str
@@ -27,6 +28,8 @@ class Table:
     defaults: Mapping[str, str] = field(default_factory=dict)
     parents: Mapping[str, str] = field(default_factory=dict)
     nullable_key: bool = False
+    ranged_by: str | None = None
+    remembered: tuple[str, ...] = ()
 
     @cached_property
     def base_columns(self) -> dict[str, str]:
@@ -138,6 +141,7 @@ _ENTITIES = (
         date_modify timestamp_ntz, raw_data string, created_at timestamp_ntz""",
         f"employees int, currency_id string, revenue decimal(20,4), banking_details string, {_LOAD_TRAIL}",
         parents=_OWNING_MANAGERS,
+        ranged_by="id",
     ),
     Table(
         "contacts",
@@ -148,6 +152,7 @@ _ENTITIES = (
         date_modify timestamp_ntz, raw_data string, created_at timestamp_ntz""",
         _LOAD_TRAIL,
         parents={"company_id": "companies", **_OWNING_MANAGERS},
+        ranged_by="id",
     ),
     Table(
         "leads",
@@ -159,6 +164,7 @@ _ENTITIES = (
         date_closed timestamp_ntz, comments string, raw_data string, created_at timestamp_ntz""",
         _LOAD_TRAIL,
         parents=_OWNING_MANAGERS,
+        ranged_by="id",
     ),
     Table(
         "deals",
@@ -178,6 +184,7 @@ _ENTITIES = (
             **_OWNING_MANAGERS,
             "modify_by_id": "managers",
         },
+        ranged_by="id",
     ),
     Table(
         "activities",
@@ -191,29 +198,32 @@ _ENTITIES = (
         f"""result_status int, result_stream int, result_value string, notify_type int, raw_data string,
         sentiment double, sentiment_error string, scored_text_hash bigint, {_LOAD_TRAIL}""",
         parents={"responsible_id": "managers", "author_id": "managers", "editor_id": "managers"},
+        ranged_by="id",
+        remembered=("owner_type_id", "owner_id"),
     ),
 )
 
 _LOGS = (
-    # Every page that an incremental load has parsed, as its records or as one row without a record.
+    # The page files that the raw zone has read, and the deliveries that it has made of them.
+    Table("landed_files", (), "path string, length bigint, modified_millis bigint"),
     Table(
-        "landed_records",
+        "deliveries",
         (),
-        """page_id bigint, run_id bigint, entity string, page_start bigint, fetched_at timestamp_ntz,
-        entity_filter string, failed boolean, error_text string, failed_body string, record_position int,
-        raw_data string, id bigint, modified_utc timestamp_ntz""",
+        """number bigint, folder string, first_fetch timestamp_ntz, last_fetch timestamp_ntz,
+        last_modified timestamp_ntz,
+        counts map<string,struct<pages_read:bigint,pages_failed:bigint,records_failed:bigint>>""",
     ),
+    # What the latest single-deal lookup said of each deal.
+    Table("deal_lookups", ("id",), f"id bigint, type_id string, category_id bigint, {_FETCH_ORDER}", ranged_by="id"),
     # The fetch that reported each deal as deleted; records fetched before it are not loaded again.
     Table("deleted_deals", ("id",), f"id bigint, {_FETCH_ORDER}"),
-    # The deals whose metrics a load is about to outdate, until they have been recomputed.
-    Table("stale_patterns", ("deal_id",), "deal_id bigint"),
     Table(
         "sync_log",
         ("id",),
         """id bigint, sync_type string, entity_type string, started_at timestamp_ntz,
         finished_at timestamp_ntz, status string, records_processed bigint, error_message string""",
         """records_inserted bigint, records_updated bigint, records_failed bigint, run_key string,
-        attempt int""",
+        attempt int, pages_read bigint, pages_failed bigint, last_delivery bigint""",
     ),
     Table(
         "run_log",
@@ -230,14 +240,25 @@ _LOGS = (
     ),
 )
 
+_TRACKED = """stage_id string, stage_semantic_id string, opportunity decimal(20,4), currency_id string,
+    assigned_by_id bigint, closedate timestamp_ntz"""
+
 _ANALYSES = (
+    # Every state in which a deal was seen. The one without a fetch order is its row before any load.
+    Table(
+        "deal_states",
+        ("deal_id", "fetch_order"),
+        f"deal_id bigint, {_FETCH_ORDER}, {_TRACKED}",
+        nullable_key=True,
+        ranged_by="deal_id",
+    ),
     Table(
         "deal_history",
         ("deal_id", "version_no"),
-        """deal_id bigint, version_no bigint, stage_id string, stage_semantic_id string, opportunity decimal(20,4),
-        currency_id string, assigned_by_id bigint, closedate timestamp_ntz, valid_from timestamp_ntz,
-        valid_to timestamp_ntz, is_current boolean""",
+        f"""deal_id bigint, version_no bigint, {_TRACKED}, valid_from timestamp_ntz, valid_to timestamp_ntz,
+        is_current boolean""",
         _FETCH_ORDER,
+        ranged_by="deal_id",
     ),
     Table(
         "manager_findings",
@@ -260,6 +281,7 @@ _ANALYSES = (
         # counted_at is null while a row has only what other jobs wrote, and its counters are mere defaults.
         "counted_at timestamp_ntz, calculated_at timestamp_ntz, updated_at timestamp_ntz",
         defaults=dict.fromkeys(ACTIVITY_COUNTERS, "0"),
+        ranged_by="deal_id",
     ),
     Table(
         "basic_deal_patterns",

@@ -2,10 +2,12 @@
 
 import tempfile
 from bisect import bisect_left
+from collections.abc import Sequence
 from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def unique_path(parent: str, label: str) -> str:
@@ -34,6 +36,13 @@ def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def read_folders(spark: SparkSession, paths: Sequence[str], ddl: str) -> DataFrame:
+    """One scan of any number of Parquet folders that are partitioned alike. Without any, the planner sees no rows."""
+    if not paths:
+        return spark.range(1).select(F.from_json(F.lit("{}"), ddl).alias("row")).select("row.*").limit(0)
+    return spark.read.schema(ddl).option("ignoreInvalidPartitionPaths", True).parquet(*paths)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder.
 

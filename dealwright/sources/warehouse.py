@@ -8,26 +8,31 @@ removed. Each table may have one writer at a time.
 """
 
 import logging
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
+from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from dealwright.codes import DEFAULT_AS_OF
 from dealwright.operators import merge
 from dealwright.schemas import TABLES, Table
-from dealwright.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from dealwright.sources.files import (
     last_numbered_file,
     matching_paths,
     publish_text,
     qualified,
+    read_folders,
     read_text,
     scratch_path,
     size_in_bytes,
     unique_path,
 )
+from dealwright.sources.layout import RANGE, Layout, in_ranges_of, suits_ranges
 
 logger = logging.getLogger(__name__)
 
@@ -37,12 +42,13 @@ MAX_CHANGE_BYTES = 256 * 2**20
 MAX_CHANGE_SHARE = 0.1
 MAX_CHANGE_SETS = 32
 
-# The kinds of folder. A bucketed snapshot has its number of buckets after the word.
+# The kinds of folder. The first three hold a whole table: the rows as they were, any rows, or its first changes.
 _SNAPSHOT = "snapshot"
+_REWRITE = "rewrite"
+_FIRST = "first"
 _CHANGES = "changes"
 _FOLDED_CHANGES = "folded"
 
-_CHANGE_COLUMNS = "change_action string, change_number bigint"
 _COMMITS = "_commits"
 
 
@@ -50,12 +56,26 @@ class ConcurrentWriteError(RuntimeError):
     """Another job wrote the table while this write was under way. Nothing of this write is visible."""
 
 
+class _Write(NamedTuple):
+    """What the name of a written folder says."""
+
+    path: str
+    number: int
+    kind: str
+    layout: Layout
+
+    @classmethod
+    def at(cls, path: str) -> "_Write":
+        number, kind, label = re.match(r"(\d+)-([a-z]+)(.*)-", path.rpartition("/")[2]).groups()
+        return cls(path, int(number), kind, Layout.labelled(label))
+
+
 @dataclass(frozen=True)
 class _Files:
     """What a table consists of now, the number of its latest write, and how many commits the output holds."""
 
     snapshot: str | None = None
-    buckets: int = 0
+    layout: Layout = Layout()
     change_sets: tuple[str, ...] = ()
     number: int = 0
     commits: int = 0
@@ -65,13 +85,18 @@ class _Files:
         """The snapshot, if any, and then the change sets in the order of their writing."""
         return [path for path in (self.snapshot, *self.change_sets) if path]
 
+    @property
+    def change_layout(self) -> Layout:
+        """Change sets have the snapshot's ranges, but no buckets."""
+        return replace(self.layout, buckets=0)
+
     def after(self, path: str) -> "_Files":
-        """What it consists of once the folder at ``path`` is complete."""
-        number, kind, _ = path.rpartition("/")[2].split("-")
-        if kind.startswith(_SNAPSHOT):
-            return _Files(path, int(kind.removeprefix(_SNAPSHOT) or 0), number=int(number))
-        earlier = () if kind == _FOLDED_CHANGES else self.change_sets
-        return replace(self, change_sets=(*earlier, path), number=int(number))
+        """What it consists of once the folder at ``path`` is committed."""
+        write = _Write.at(path)
+        if write.kind in (_SNAPSHOT, _REWRITE, _FIRST):
+            return _Files(path, write.layout, (), write.number, self.commits + 1)
+        earlier = () if write.kind == _FOLDED_CHANGES else self.change_sets
+        return replace(self, change_sets=(*earlier, path), number=write.number, commits=self.commits + 1)
 
 
 class Warehouse:
@@ -124,35 +149,79 @@ class Warehouse:
             raise FileNotFoundError(f"{self.folder} has no table {name}")
         return self._read(TABLES[name], files)
 
-    def upsert(self, name: str, rows: DataFrame, version: str | None = None, within: str = "true") -> DataFrame:
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys`` in all of its columns. Of a large table, only the keys' ranges are read."""
+        return self._read(TABLES[name], self._files(name), keys).join(keys, keys.columns, "left_semi")
+
+    def exported(self, name: str) -> DataFrame:
+        """The table as it was before any write."""
+        return self._read(TABLES[name], self._export(name))
+
+    def locations(self, name: str) -> list[str]:
+        """The files and folders that make up an input table without a key, which must exist."""
+        if paths := self._files(name).paths:
+            return paths
+        raise FileNotFoundError(f"{self.folder} has no table {name}")
+
+    def version(self, name: str) -> int:
+        """The number of the table's latest write, or 0."""
+        return self._files(name).number
+
+    def changes(self, name: str, since: int) -> DataFrame | None:
+        """Every row written or deleted after a :meth:`version`, with the columns of :func:`merge.change_ddl`.
+
+        None if these are not known, because the table was replaced as a whole or old folders have expired.
+        """
+        table, later = TABLES[name], list(takewhile(lambda write: write.number > since, self._writes(name)))
+        paths = [write.path for write in later if write.kind in (_FIRST, _CHANGES)]
+        complete = len(later) >= self.version(name) - since >= 0 and all(matching_paths(self.spark, p) for p in paths)
+        if not complete or any(write.kind == _REWRITE for write in later):
+            return None
+        reader = self.spark.read.schema(f"{table.ddl}, {merge.change_ddl(table)}").option("recursiveFileLookup", True)
+        return reader.parquet(*paths) if paths else self._scan_changes(table, Layout(), [])
+
+    def upsert(
+        self, name: str, rows: DataFrame, version: str | None = None, counts: Observation | None = None
+    ) -> DataFrame:
         """Insert new keys, overwrite the supplied columns of stored ones, and return the rows written.
 
-        With ``version``, a row that is older in that column than the stored one is ignored. ``within`` is a
-        SQL condition that all the rows' keys meet, such as their range; it lets the scan skip stored files.
+        With ``version``, a row that is older in that column than the stored one is ignored. ``counts`` is told how
+        many rows were ``inserted`` and ``updated``.
         """
         table, files = TABLES[name], self._files(name)
-        changes = merge.merge_changes(self._read(table, files).where(within), rows, table, self.now(), version=version)
-        return self._write_changes(table, files, changes)
+        changes = merge.merge_changes(self._read(table, files, rows), rows, table, self.now(), version=version)
+        return self._write_changes(table, files, changes, counts)
 
     def update(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite the supplied columns of stored keys, insert nothing, and return the rows written."""
         table, files = TABLES[name], self._files(name)
-        changes = merge.merge_changes(self._read(table, files), rows, table, self.now(), insert=False)
+        changes = merge.merge_changes(self._read(table, files, rows), rows, table, self.now(), insert=False)
         return self._write_changes(table, files, changes)
 
     def insert(self, name: str, rows: DataFrame) -> DataFrame:
         """Insert the keys that are not stored yet, overwrite nothing, and return the rows written."""
         table, files = TABLES[name], self._files(name)
-        new_rows = merge.without_keys(rows, self._read(table, files), table)
+        new_rows = merge.without_keys(rows, self._read(table, files, rows), table)
         return self._write_changes(table, files, self._as_changes(table, new_rows, f"'{merge.INSERTED}'"))
 
     def put(self, name: str, rows: DataFrame, delete_if: str = "false") -> DataFrame:
-        """Store whole rows without reading the table. Rows that meet the SQL ``delete_if`` delete their key.
+        """Store whole rows. Rows that meet the SQL ``delete_if`` delete their key.
 
-        A table without a key just grows by the rows.
+        The table is not read, except for the columns that it remembers. One without a key just grows by the rows.
         """
-        table, action = TABLES[name], f"if({delete_if}, '{merge.DELETED}', '{merge.WRITTEN}')"
-        return self._write_changes(table, self._files(name), self._as_changes(table, rows, action))
+        table, files = TABLES[name], self._files(name)
+        changes = self._as_changes(table, rows, f"if({delete_if}, '{merge.DELETED}', '{merge.WRITTEN}')")
+        if table.remembered:
+            changes = merge.with_previous_values(changes, self._read(table, files, rows), table)
+        return self._write_changes(table, files, changes)
+
+    def put_back(self, name: str, rows: DataFrame, altered: Sequence[str]) -> DataFrame:
+        """Store whole rows that were read from the table and differ only in ``altered``. This needs no join."""
+        table = TABLES[name]
+        if not set(altered).isdisjoint((*table.key, *table.remembered)):
+            raise ValueError(f"keys and remembered columns of {name} can only be altered by a merge")
+        changes = merge.with_change_columns(self._as_changes(table, rows, f"'{merge.UPDATED}'"), altered)
+        return self._write_changes(table, self._files(name), changes)
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Remove the rows with these keys."""
@@ -161,27 +230,35 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. For a job that touches most rows, this needs no join at all."""
         table, files = TABLES[name], self._files(name)
-        self._write(table, files, merge.conform(rows, table, self.now()), _SNAPSHOT, files.buckets)
+        self._tidy(table, self._write(table, files, merge.conform(rows, table, self.now()), _REWRITE, files.layout))
 
     def compact(self, name: str) -> None:
-        """Fold the table's changes into a new snapshot.
-
-        A large one is bucketed by its key. From then on no load or read shuffles it, however many rows change.
-        """
+        """Fold the table's changes into a new snapshot, in the :class:`Layout` that suits its size."""
         table, files = TABLES[name], self._files(name)
-        buckets = bucket_count(self._size(*files.paths)) if table.key else 0
-        if files.change_sets or buckets != files.buckets:
-            self._write(table, files, self._read(table, files), _SNAPSHOT, buckets)
+        rows = self._read(table, files)
+        layout = Layout.suiting(table, rows, self._size(*files.paths))
+        if files.change_sets or layout != files.layout:
+            self._write(table, files, rows, _SNAPSHOT, layout)
 
     def superseded(self, name: str) -> list[str]:
         """The table's folders in ``output`` that no new reader needs, for the storage's expiry rules to remove."""
         files = self._files(name)
         written = matching_paths(self.spark, f"{self.output}/{name}/[0-9]*")
-        return [path for path in written if path not in files.paths and files.after(path).number <= files.number]
+        return [path for path in written if path not in files.paths and _Write.at(path).number <= files.number]
 
-    def _files(self, name: str) -> _Files:
+    def _export(self, name: str) -> _Files:
         export = f"{self.folder}/{name}.parquet"
-        files = _Files(export if matching_paths(self.spark, export) else None)
+        return _Files(export if matching_paths(self.spark, export) else None)
+
+    def _writes(self, name: str) -> Iterator[_Write]:
+        """The table's writes, the latest first."""
+        for root in dict.fromkeys((self.output, self.folder)):
+            home = f"{root}/{name}"
+            for commit in range(last_numbered_file(self.spark, f"{home}/{_COMMITS}"), 0, -1):
+                yield _Write.at(f"{home}/{self._live_folders(home, commit)[-1]}")
+
+    def _files(self, name: str) -> _Files:
+        files = self._export(name)
         for root in dict.fromkeys((self.folder, self.output)):
             commits = last_numbered_file(self.spark, f"{root}/{name}/{_COMMITS}")
             for folder in self._live_folders(f"{root}/{name}", commits):
@@ -189,7 +266,7 @@ class Warehouse:
         return replace(files, commits=commits)
 
     def _live_folders(self, home: str, commits: int) -> list[str]:
-        """The folders that the latest commit lists. Tables from version 0.1 have a marker in each folder instead."""
+        """The folders that a commit lists. Tables from version 0.1 have a marker in each folder instead."""
         if commits:
             return read_text(self.spark, f"{home}/{_COMMITS}/{commits}").split()
         return [marker.split("/")[-2] for marker in matching_paths(self.spark, f"{home}/*/_COMMITTED")]
@@ -197,51 +274,66 @@ class Warehouse:
     def _size(self, *paths: str | None) -> int:
         return sum(size_in_bytes(self.spark, path) for path in paths if path)
 
-    def _read(self, table: Table, files: _Files) -> DataFrame:
+    def _read(self, table: Table, files: _Files, keys: DataFrame | None = None) -> DataFrame:
+        """The table's rows; with ``keys``, at least those that have their ids."""
         if files.snapshot is None:
-            nulls = [f"cast(NULL AS {sql_type}) AS {column}" for column, sql_type in table.columns.items()]
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
-        if files.buckets:
-            rows = read_bucketed(self.spark, files.snapshot, table, files.buckets)
-        else:
-            rows = self.spark.read.schema(table.ddl).parquet(files.snapshot)
+            return read_folders(self.spark, [], table.ddl)
+        layout = files.layout
+        has_ids = keys is not None and table.ranged_by in keys.columns
+        narrowed = has_ids and (layout.is_ranged or suits_ranges(table, self._size(files.snapshot)))
+        near = layout.near(keys, table) if narrowed else F.lit(True)
+        rows = layout.scan(self.spark, [files.snapshot], table, table.ddl).where(near)
         if not files.change_sets:
-            return rows
-        changes = self._read_changes(table, files.change_sets)
-        return merge.apply_changes(rows, changes, table) if table.key else rows.union(changes.select(*rows.columns))
-
-    def _read_changes(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        """The last change of each key in the given change sets."""
-        changes = self.spark.read.schema(f"{table.ddl}, {_CHANGE_COLUMNS}").parquet(*paths)
-        return merge.latest_per_key(changes, table.key, "change_number") if table.key and len(paths) > 1 else changes
+            return rows.drop(RANGE)
+        scan = self._scan_changes(table, files.change_layout, files.change_sets)
+        changes = _last_changes(table, scan.where(near)) if len(files.change_sets) > 1 else scan.where(near)
+        if not table.key:
+            return rows.union(changes.select(*rows.columns))
+        if not layout.is_ranged:
+            return merge.apply_changes(rows, changes, table)
+        # Ranges without changes go round the join, so they are never shuffled.
+        changed = in_ranges_of(scan)
+        return rows.where(~changed).union(merge.apply_changes(rows.where(changed), changes, table)).drop(RANGE)
+
+    def _scan_changes(self, table: Table, layout: Layout, paths: Sequence[str]) -> DataFrame:
+        return layout.scan(self.spark, paths, table, f"{table.ddl}, {merge.change_ddl(table)}, change_number bigint")
 
     def _as_changes(self, table: Table, rows: DataFrame, action: str) -> DataFrame:
         return merge.conform(rows, table, self.now()).selectExpr("*", f"{action} AS change_action")
 
-    def _write_changes(self, table: Table, files: _Files, changes: DataFrame) -> DataFrame:
-        changes = changes.selectExpr("*", f"{files.number + 1}L AS change_number")
+    def _write_changes(
+        self, table: Table, files: _Files, changes: DataFrame, counts: Observation | None = None
+    ) -> DataFrame:
+        changes, kind = changes.selectExpr("*", f"{files.number + 1}L AS change_number"), _CHANGES
         if files.snapshot is None:
-            path = self._write(table, files, changes.where(f"change_action != '{merge.DELETED}'"), _SNAPSHOT)
-        else:
-            path = self._write(table, files, changes, _CHANGES)
-            self._fold_changes(table, replace(files.after(path), commits=files.commits + 1))
-        return self._read_changes(table, [path])
+            changes, kind = changes.where(f"change_action != '{merge.DELETED}'"), _FIRST
+        written = self._write(table, files, changes, kind, files.change_layout, counts)
+        self._tidy(table, written)
+        return self._scan_changes(table, files.change_layout, written.paths[-1:]).drop(RANGE)
 
-    def _fold_changes(self, table: Table, files: _Files) -> None:
+    def _tidy(self, table: Table, files: _Files) -> None:
+        """After a write, fold changes that have grown, and give ranges to a table that was written whole and large."""
         size = self._size(*files.change_sets)
-        if size > MAX_CHANGE_BYTES and size > MAX_CHANGE_SHARE * self._size(files.snapshot):
+        if not files.change_sets:
+            if not files.layout.is_ranged and suits_ranges(table, self._size(files.snapshot)):
+                self.compact(table.name)
+        elif size > MAX_CHANGE_BYTES and size > MAX_CHANGE_SHARE * self._size(files.snapshot):
             self.compact(table.name)
         elif len(files.change_sets) >= MAX_CHANGE_SETS:
-            self._write(table, files, self._read_changes(table, files.change_sets), _FOLDED_CHANGES)
-
-    def _write(self, table: Table, files: _Files, rows: DataFrame, kind: str, buckets: int = 0) -> str:
-        path = unique_path(f"{self.output}/{table.name}", f"{files.number + 1:010d}-{kind}{buckets or ''}")
-        if buckets:
-            write_bucketed(rows, path, table, buckets)
-        else:
-            rows.write.parquet(path)
+            folded = _last_changes(table, self._scan_changes(table, files.change_layout, files.change_sets))
+            self._write(table, files, folded, _FOLDED_CHANGES, files.change_layout)
+
+    def _write(
+        self, table: Table, files: _Files, rows: DataFrame, kind: str, layout: Layout, counts: Observation | None = None
+    ) -> _Files:
+        def counted(written: DataFrame) -> DataFrame:
+            tallies = [F.count_if(F.col("change_action") == a).alias(a) for a in (merge.INSERTED, merge.UPDATED)]
+            return written.observe(counts, *tallies) if counts else written
+
+        path = unique_path(f"{self.output}/{table.name}", f"{files.number + 1:010d}-{kind}{layout.label}")
+        layout.write(rows, path, table, counted)
         self._commit(table, files, path)
-        return path
+        return files.after(path)
 
     def _commit(self, table: Table, files: _Files, path: str) -> None:
         """Make a written folder count. The check catches overlapping jobs, but it is no lock."""
@@ -253,6 +345,14 @@ class Warehouse:
             raise ConcurrentWriteError(f"another job wrote {table.name} meanwhile; run this one again") from None
 
 
+def _last_changes(table: Table, changes: DataFrame) -> DataFrame:
+    """The last change of each key. A key has one per change set at most, and a window lets columns be pruned."""
+    if not table.key:
+        return changes
+    recency = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY change_number DESC) AS recency"
+    return changes.selectExpr("*", recency).where("recency = 1").drop("recency")
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """The named tables of a folder, for a job that only reads. All of them must exist."""
     warehouse = Warehouse(spark, folder)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dealwright.functions.times import hour_start
 from dealwright.operators.evaluation import cached
-from dealwright.plans.staging import accepted, stage_entity, upsert_records
+from dealwright.plans.staging import stage_entity, upsert_records
 from dealwright.plans.stubs import write_stubs
 from dealwright.schemas import LOADED_ENTITIES, PARENT_TABLES
 from dealwright.session import map_concurrently
@@ -32,7 +32,7 @@ def upsert_pages(pages: DataFrame, warehouse: Warehouse, settings: StreamSetting
         spark = warehouse.spark
         with cached(batch):
             staged = map_concurrently(spark, partial(stage_entity, warehouse, record_texts(batch)), LOADED_ENTITIES)
-        records = {entity: accepted(rows) for entity, rows in staged.items()}
+        records = {entity: written.rows for entity, written in staged.items()}
         map_concurrently(spark, lambda table: write_stubs(warehouse, table, records), PARENT_TABLES)
         map_concurrently(spark, lambda entity: upsert_records(warehouse, entity, records[entity]), records)
 

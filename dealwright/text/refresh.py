@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 
 from dealwright.codes import OWNER_DEAL
-from dealwright.metrics.patterns import deal_activities, of_stored_deals
+from dealwright.metrics.patterns import of_stored_deals
 from dealwright.operators.enrichment import ModelLoader
 from dealwright.operators.skew import skew_safe_join
-from dealwright.plans.changes import old_and_new_owners
 from dealwright.plans.sync import FULL, SyncSettings, run_sync
 from dealwright.sources.files import materialize
 from dealwright.sources.warehouse import Warehouse
@@ -15,26 +14,23 @@ from dealwright.text.transcripts import transcribe_backlog
 
 
 def load_and_rescore(warehouse: Warehouse, scorer: Scorer, speech_model: ModelLoader | None = None) -> DataFrame:
-    """Load the landed activities, transcribe their calls, and score only the texts that are new or changed.
+    """Load the activities of new pages, transcribe their calls, and score only the texts that are new or changed.
 
-    A run first scores whatever is stored unscored and rolls all deals up, which also completes a run that stopped.
+    A run first catches up on what is stored unscored or not rolled up, which also completes a run that stopped.
     Returns each activity that has or had a text, with its ``state``, its score, and the score of its deal.
     """
     store_scores(warehouse, scorer, only_unscored=True)
     store_deal_sentiment(warehouse)
     before = warehouse.require("activities")
 
-    load = run_sync(warehouse, SyncSettings(FULL, entities=["activities"], dictionaries=False))
-    load.raise_failed_loads()
+    settings = SyncSettings(FULL, entities=["activities"], dictionaries=False, only_new_pages=True)
+    run_sync(warehouse, settings).raise_failed_loads()
     transcribe_backlog(warehouse, speech_model)
     store_scores(warehouse, scorer, only_unscored=True)
+    store_deal_sentiment(warehouse)
 
     compared = text_changes(before, warehouse.read("activities"))
     changes = materialize(compared.select("id", "state", "sentiment", "owner_type_id", "owner_id"))
-    rescored = deal_activities(changes.where("state != 'kept'")).select("deal_id")
-    moved = old_and_new_owners(before, load.loaded["activities"])
-    store_deal_sentiment(warehouse, materialize(moved.union(rescored).distinct()))
-
     deal_scores = of_stored_deals(warehouse.read("deal_patterns"), warehouse.read("deals")).selectExpr(
         f"{OWNER_DEAL} AS owner_type_id", "deal_id AS owner_id", "deal_id", "sentiment_score AS deal_sentiment_score"
     )

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from dealwright.codes import OWNER_DEAL
 from dealwright.functions.times import month_start, time_literal
-from dealwright.metrics.patterns import activities_of, deal_activities, for_every_deal
+from dealwright.metrics.patterns import deal_activities, for_every_deal
+from dealwright.metrics.upkeep import OWNER_COLUMNS, refresh_affected
 from dealwright.operators.enrichment import ModelLoader, model_reply
 from dealwright.operators.phrases import rules_of_kind, with_matches
 from dealwright.operators.skew import spread_small_input
 from dealwright.schemas import UPDATE_STAMP
-from dealwright.sources.files import materialize
+from dealwright.sources.upkeep import Derivation
 from dealwright.sources.warehouse import Warehouse
 
 # Takes rows with a unique ``id`` and a ``text``, and adds ``sentiment`` and ``sentiment_error``. Both are
@@ -21,6 +22,10 @@ Scorer = Callable[[DataFrame], DataFrame]
 
 HAS_TEXT = "description IS NOT NULL"
 
+_DEAL_SENTIMENT = Derivation(
+    "deal_sentiment", "deal_patterns", {"deals": (), "deleted_deals": (), "activities": (*OWNER_COLUMNS, "sentiment")}
+)
+
 
 def with_text(activities: DataFrame) -> DataFrame:
     """Add the ``text`` to score and its ``text_source``: the transcript unless empty, else the description.
@@ -81,18 +86,21 @@ def store_scores(warehouse: Warehouse, scorer: Scorer, only_unscored: bool = Fal
         "scored_text_hash": F.expr(f"if({HAS_TEXT}, xxhash64(text), NULL)"),
         UPDATE_STAMP: F.expr(f"if({HAS_TEXT}, {time_literal(warehouse.now())}, {UPDATE_STAMP})"),
     }
-    write = warehouse.put if only_unscored else warehouse.replace
-    write("activities", scorer(texts).withColumns(trail).selectExpr(*activities.columns))
-
-
-def store_deal_sentiment(warehouse: Warehouse, deal_ids: DataFrame | None = None) -> None:
-    """Roll the stored scores up into ``deal_patterns``, for the stored deals among ``deal_ids`` or for all."""
-    deals, activities = warehouse.require("deals"), warehouse.require("activities")
-    if deal_ids is not None:
-        deals = deals.join(deal_ids.selectExpr("deal_id AS id"), "id", "left_semi")
-        activities = activities_of(activities, deal_ids)
-    scores = deal_activities(activities).groupBy("deal_id").agg(*sentiment_rollup()).drop("scored_count")
-    warehouse.upsert("deal_patterns", materialize(for_every_deal(scores, deals)))
+    scored = scorer(texts).withColumns(trail).selectExpr(*activities.columns)
+    if only_unscored:
+        warehouse.put_back("activities", scored, ["sentiment", "sentiment_error", *trail])
+    else:
+        warehouse.replace("activities", scored)
+
+
+def store_deal_sentiment(warehouse: Warehouse) -> DataFrame:
+    """Roll the stored scores up into ``deal_patterns`` where they or their owners changed; returns the rows written."""
+
+    def compute(deals: DataFrame, activities: DataFrame) -> DataFrame:
+        scores = deal_activities(activities).groupBy("deal_id").agg(*sentiment_rollup())
+        return for_every_deal(scores.drop("scored_count"), deals)
+
+    return refresh_affected(warehouse, _DEAL_SENTIMENT, compute)
 
 
 def text_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Builders of small tables, and comparisons of results."""
 
 import json
+import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -12,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, Row
 
+from dealwright import Warehouse
 from dealwright.schemas import ENTITY_TABLES, TABLES
 
 INPUT_TABLES = (
@@ -40,6 +43,35 @@ _ARROW_TYPES = {
 at = datetime.fromisoformat
 
 
+class StopsAfter(Warehouse):
+    """Is killed right after the write to ``table`` that leaves no more to survive."""
+
+    table, survives = "", 0
+
+    def _commit(self, table, files, path):
+        super()._commit(table, files, path)
+        self.survives -= table.name == self.table
+        if self.survives < 0:
+            raise KeyboardInterrupt
+
+
+@contextmanager
+def spoiled(files: Iterable[Path]) -> Iterator[None]:
+    """Fill files with made-up junk for the length of the block, so that any read fails. Sizes and times stay."""
+    originals = {file: (file.read_bytes(), file.stat()) for file in files}
+
+    def fill(content_of) -> None:
+        for file, (content, status) in originals.items():
+            file.write_bytes(content_of(content))
+            os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    fill(lambda content: b"?" * len(content))
+    try:
+        yield
+    finally:
+        fill(bytes)
+
+
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     """Write rows as a Parquet file of the table; columns that a row leaves out are null."""
     columns = TABLES[table].base_columns

@@ -7,28 +7,17 @@ import pytest
 from dealwright import Warehouse
 from dealwright.catalog import QUERIES
 from dealwright.metrics.patterns import deal_patterns
+from dealwright.metrics.upkeep import refresh_counters
 from dealwright.plans.changes import sync_and_refresh
-from dealwright.plans.sync import SyncSettings
+from dealwright.plans.sync import FULL, SyncSettings, run_sync
 from dealwright.quality.integrity import BrokenKeyError
 from dealwright.reports.views import register_views
-from tests.support import activity, at, page, rule, tuples, write_rows
+from tests.support import StopsAfter, activity, at, page, rule, tuples, write_rows
 
 NOW = at("2025-11-01")
 RECENT = "2025-10-31T10:00"
 
 
-class StopsAfter(Warehouse):
-    """Is killed right after the write to ``table`` that leaves no more to survive."""
-
-    table, survives = "", 0
-
-    def _commit(self, table, files, path):
-        super()._commit(table, files, path)
-        self.survives -= table.name == self.table
-        if self.survives < 0:
-            raise KeyboardInterrupt
-
-
 def run(spark, folder: str, name: str, **options):
     return QUERIES[name](spark, folder, folder, **options)
 
@@ -38,7 +27,7 @@ def land(folder: str, *pages: dict) -> None:
 
 
 @pytest.mark.parametrize("run_key", [None, "night"])
-@pytest.mark.parametrize("stop", [("stale_patterns", 0), ("activities", 0), ("sync_log", 1), ("deal_patterns", 1)])
+@pytest.mark.parametrize("stop", [("deal_patterns", 0), ("activities", 0), ("sync_log", 1), ("deal_patterns", 1)])
 def test_metrics_of_a_moved_activity_are_right_after_a_restart(spark, make_folder, stop, run_key):
     moved = {"ID": 1, "OWNER_TYPE_ID": 2, "OWNER_ID": 2, "LAST_UPDATED": RECENT}
     folder = make_folder(
@@ -55,7 +44,7 @@ def test_metrics_of_a_moved_activity_are_right_after_a_restart(spark, make_folde
     recomputed = deal_patterns(warehouse.read("deals"), warehouse.read("activities"))
     stored = tuples(warehouse.read("deal_patterns"), *recomputed.columns)
     assert stored == tuples(recomputed) and [row[:2] for row in stored] == [(1, 0), (2, 1)]
-    assert warehouse.read("stale_patterns").isEmpty()
+    assert refresh_counters(warehouse).isEmpty()
 
 
 def test_load_promote_tag_delete_load_and_query(spark, make_folder):
@@ -133,6 +122,27 @@ def test_history_keeps_returns_to_earlier_values_and_grows_across_loads(spark, m
     assert history() == [*expected[:3], (1, 4, None, late, last, False), (1, 5, "C", last, None, True), expected[4]]
 
 
+@pytest.mark.parametrize("first_job", ["build_deal_history", "load_deals", "sync"])
+def test_history_is_the_same_whatever_ran_first_and_however_late_a_page_comes(spark, make_folder, first_job):
+    pages = {stage: page(n, "deals", [{"ID": 1, "STAGE_ID": stage}]) for n, stage in enumerate("BCD", 1)}
+    folder = make_folder(deals=[{"id": 1, "stage_id": "A"}], api_pages=[pages["B"], pages["D"]])
+    warehouse = Warehouse(spark, folder)
+    if first_job == "sync":
+        run_sync(warehouse, SyncSettings(FULL, entities=["deals"], dictionaries=False, history=True))
+    else:
+        run(spark, folder, first_job)
+    # Pages that the history has seen may expire.
+    land(folder, *(pages.values() if first_job == "load_deals" else [pages["C"]]))
+    times = [None, *(landed["fetched_at"] for landed in pages.values()), None]
+    expected = [(n + 1, stage, times[n], times[n + 1], stage == "D") for n, stage in enumerate("ABCD")]
+    columns = ("version_no", "stage_id", "valid_from", "valid_to", "is_current")
+    assert tuples(run(spark, folder, "build_deal_history"), *columns) == expected
+
+    version = warehouse.version("deal_history")
+    assert tuples(run(spark, folder, "build_deal_history"), *columns) == expected
+    assert warehouse.changes("deal_history", version).isEmpty()
+
+
 def test_the_user_list_replaces_the_stubs_that_leads_left(spark, make_folder):
     users = [{"ID": "1", "EMAIL": "a@example.com", "ACTIVE": "Y"}, {"ID": "5", "NAME": "Olga", "TIME_ZONE": ""}, {}]
     folder = make_folder(

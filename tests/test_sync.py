@@ -170,6 +170,20 @@ def test_incremental_load_takes_recent_changes_after_the_backfill(spark, make_fo
     ]
 
 
+def test_counts_are_observed_while_rows_are_written(spark, make_folder, monkeypatch):
+    deals = [{"ID": n, "DATE_MODIFY": RECENT} for n in (1, 2, 2)]
+    pages = [page(1, "deals", [*deals, {}])] * 3 + [page(2, "deals", body=None)] * 2
+    folder, collected = make_folder(api_pages=pages, deals=[{"id": 1}]), []
+    frame = type(spark.range(1))
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda rows: collected.append(" ".join(rows.inputFiles())) or collect(rows))
+    counters = ("records_processed", "records_failed", "pages_failed", "records_inserted", "records_updated")
+    for mode, recounts in ((INCREMENTAL, 0), (FULL, 1)):
+        result = run_sync(Warehouse.for_query(spark, folder), SyncSettings(mode, dictionaries=False))
+        assert [result.log.entries["deals"][name] for name in counters] == [3, 1, 1, 1, 1]
+        assert sum("/staged/" in files or "/deals/" in files for files in collected) == recounts
+
+
 @pytest.mark.parametrize("wrong", [{"mode": "weekly"}, {"mode": None}, {"hours_back": 0}, {"entities": ["calls"]}])
 def test_wrong_settings_are_refused(wrong):
     with pytest.raises(ValueError):
