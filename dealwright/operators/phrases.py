@@ -3,14 +3,14 @@
 import json
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import batched, groupby
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from dealwright.operators.evaluation import with_computed
+from dealwright.operators.phrase_join import phrase_hits
 from dealwright.operators.skew import skew_safe_join
-from dealwright.sources.files import materialize
 
 # So many rules travel inside one plan.
 MAX_INLINE_RULES = 2000
@@ -47,23 +47,31 @@ def without_stop_words(
 
 
 def with_matches(
-    rows: DataFrame, texts: Sequence[str], rules: DataFrame, max_inline_rules: int = MAX_INLINE_RULES
+    rows: DataFrame,
+    texts: Sequence[str],
+    rules: DataFrame,
+    max_inline_rules: int = MAX_INLINE_RULES,
+    key: Sequence[str] = ("id",),
 ) -> DataFrame:
     """Add ``matches``: the distinct rules ``(kind, label, phrase)`` whose phrase occurs in any of ``texts``.
 
-    Phrases are plain substrings and case does not matter; incomplete rules match nothing. The phrases become one
-    pattern shaped like a trie, so a text is read once, at a cost that hardly depends on their number, and nothing
-    is shuffled. Every further ``max_inline_rules`` rules take one more such pass.
+    Phrases are plain substrings and case does not matter; incomplete rules match nothing. Either way a text is read
+    once. Up to ``max_inline_rules`` phrases become one pattern shaped like a trie, and nothing is shuffled. A longer
+    list stays a table: its :func:`phrase_hits` are joined back by ``key``, which rows with different texts never share.
     """
     usable = rules.where("phrase != ''").selectExpr("kind", "label", "lower(phrase) AS phrase").dropna()
-    rows = rows.withColumn("matches", F.array().cast(_RULES_TYPE))
-    for number, block in enumerate(batched(usable.toLocalIterator(), max_inline_rules)):
-        rows = _add_matches(materialize(rows) if number else rows, texts, block)
-    return rows
+    if_few = f"if(count(*) <= {max_inline_rules}, collect_list(struct(*)), NULL)"
+    if (listed := usable.limit(max_inline_rules + 1).selectExpr(if_few).first()[0]) is not None:
+        return _with_inline_matches(rows, texts, listed)
+    hits = phrase_hits(rows, key, texts, usable).groupBy(F.struct(*key).alias("_key"))
+    matched = rows.join(hits.agg(F.collect_set("rule").alias("_rules")), F.struct(*key) == F.col("_key"), "left")
+    return matched.withColumn("matches", F.coalesce("_rules", F.array().cast(_RULES_TYPE))).drop("_key", "_rules")
 
 
-def _add_matches(rows: DataFrame, texts: Sequence[str], rules: Sequence[Row]) -> DataFrame:
+def _with_inline_matches(rows: DataFrame, texts: Sequence[str], rules: Sequence[Row]) -> DataFrame:
     """The pattern finds the longest phrase at each place; any other that starts there is a prefix of it."""
+    if not rules:
+        return rows.withColumn("matches", F.array().cast(_RULES_TYPE))
     of_phrase = defaultdict(list)
     for rule in dict.fromkeys(rules):
         of_phrase[rule.phrase].append(rule.asDict())
@@ -76,7 +84,7 @@ def _add_matches(rows: DataFrame, texts: Sequence[str], rules: Sequence[Row]) ->
     pattern = F.lit(f"(?=[{first_characters}])(?=({_trie(sorted(implied), _TRIE_DEPTH)}))")
     found = F.concat(*[F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), pattern) for text in texts])
     matching = F.flatten(F.transform(F.array_distinct("_found"), lambda phrase: lookup[phrase]))
-    return with_computed(rows, "_found", found).withColumn("matches", F.array_union("matches", matching)).drop("_found")
+    return with_computed(rows, "_found", found).withColumn("matches", F.array_distinct(matching)).drop("_found")
 
 
 def _trie(phrases: list[str], depth: int) -> str:

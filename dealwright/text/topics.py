@@ -94,7 +94,7 @@ def _unknown_sentences(deals: DataFrame, activities: DataFrame, phrase_rules: Da
         .withColumn("sentence", F.trim("sentence"))
     )
     return (
-        with_matches(sentences, ["sentence"], rules_of_kind(phrase_rules, *TAG_COLUMNS))
+        with_matches(sentences, ["sentence"], rules_of_kind(phrase_rules, *TAG_COLUMNS), key=["id", "number"])
         .where("size(matches) = 0")
         .drop("matches")
     )
