@@ -8,6 +8,7 @@ WON = "S"
 LOST = "F"
 
 # Kind of record that owns an activity (activities.owner_type_id).
+OWNER_LEAD = 1
 OWNER_DEAL = 2
 OWNER_CONTACT = 3
 OWNER_COMPANY = 4

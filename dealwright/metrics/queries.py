@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealwright.codes import DEFAULT_AS_OF
 from dealwright.metrics import patterns, signals, timing
+from dealwright.metrics.attribution import attribute_activities
 from dealwright.metrics.complete import complete_patterns, refresh_complete_patterns
 from dealwright.schemas import TABLES
 from dealwright.sources.warehouse import Warehouse, read_tables
@@ -76,3 +77,8 @@ def longest_silence(spark: SparkSession, folder: str) -> DataFrame:
 def deal_signal_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Every deal's four signs of success and four signs of failure."""
     return signals.signal_flags(*read_tables(spark, folder, "deals", "activities"))
+
+
+def attribute_activities_to_deals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each activity of a lead, contact or company, with the deal that was then running with that customer."""
+    return attribute_activities(*read_tables(spark, folder, "deals", "activities"))

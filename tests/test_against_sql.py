@@ -8,6 +8,7 @@ from tests.support import INPUT_TABLES, assert_matches_sql, connect
 
 # Queries that join or order single rows by a key that may be hot.
 SKEW_SENSITIVE = (
+    "attribute_activities_to_deals",
     "complete_deal_patterns",
     "constraint_violations",
     "deals_analytics",
