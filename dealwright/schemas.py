@@ -217,6 +217,22 @@ _LOGS = (
     Table("deal_lookups", ("id",), f"id bigint, type_id string, category_id bigint, {_FETCH_ORDER}", ranged_by="id"),
     # The fetch that reported each deal as deleted; records fetched before it are not loaded again.
     Table("deleted_deals", ("id",), f"id bigint, {_FETCH_ORDER}"),
+    # Each version of a source record once, with the first page that was seen to carry it.
+    Table(
+        "record_versions",
+        ("entity", "id", "modified_utc"),
+        """entity string, id bigint, modified_utc timestamp_ntz, page_id bigint, fetched_at timestamp_ntz,
+        raw_data string""",
+        nullable_key=True,
+        ranged_by="id",
+    ),
+    # What a named model said of a text, or its error. attempt counts the model's runs that saved anything.
+    Table(
+        "model_replies",
+        ("model", "text_digest"),
+        "model string, text_digest string, sentiment double, transcript string, error string, attempt int",
+        "created_at timestamp_ntz",
+    ),
     Table(
         "sync_log",
         ("id",),
@@ -260,6 +276,14 @@ _ANALYSES = (
         _FETCH_ORDER,
         ranged_by="deal_id",
     ),
+    Table(
+        "search_index",
+        ("token", "activity_id"),
+        "token string, activity_id bigint, stem string, hits bigint",
+        ranged_by="activity_id",
+    ),
+    # The hash of the text that each activity's rows in search_index were made from.
+    Table("indexed_texts", ("activity_id",), "activity_id bigint, text_hash bigint", ranged_by="activity_id"),
     Table(
         "manager_findings",
         ("manager_id", "finding_no"),

@@ -5,15 +5,30 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_sightings(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key over the whole life of the stream.
+    """One row per key over the whole life of the stream."""
+    return _thinned(rows, list(key)).dropDuplicates(list(key))
+
+
+def without_recent_repeats(rows: DataFrame, key: Sequence[str], memory: str) -> DataFrame:
+    """The rows without those whose key was let through within ``memory``, such as ``"24 hours"``.
+
+    Keys are forgotten after that, so the state does not grow with the stream's age. The time is that of processing,
+    so no row is ever dropped for being old or late.
+    """
+    stamped = _thinned(rows, list(key)).withColumn("_seen_at", F.current_timestamp())
+    return stamped.withWatermark("_seen_at", memory).dropDuplicatesWithinWatermark(list(key)).drop("_seen_at")
+
+
+def _thinned(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per key in each Arrow batch, where it is read.
 
     Unlike its batch form, a streaming ``dropDuplicates`` has no step before the shuffle, so all copies of a key
-    would go to one task. Each Arrow batch is therefore thinned to one row per key where it is read.
+    would otherwise go to one task.
     """
-    columns = list(key)
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -21,4 +36,4 @@ def first_sightings(rows: DataFrame, key: Sequence[str]) -> DataFrame:
             firsts = keys.group_by(columns, use_threads=False).aggregate([("row", "min")])
             yield batch.take(firsts["row_min"].combine_chunks())
 
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates(columns)
+    return rows.mapInArrow(thin, rows.schema)

@@ -10,15 +10,17 @@ from dealwright.functions.times import hour_start
 from dealwright.operators.evaluation import cached
 from dealwright.plans.staging import stage_entity, upsert_records
 from dealwright.plans.stubs import write_stubs
-from dealwright.schemas import LOADED_ENTITIES, PARENT_TABLES
+from dealwright.schemas import LOADED_ENTITIES, PARENT_TABLES, TABLES
 from dealwright.session import map_concurrently
 from dealwright.sources.pages import RECORD_TEXTS, keyed_records, open_pages, pages_of, record_texts
 from dealwright.sources.warehouse import Warehouse
-from dealwright.streaming.deduplication import first_sightings
+from dealwright.streaming.deduplication import first_sightings, without_recent_repeats
 from dealwright.streaming.runner import StreamSettings, for_each_batch, keep_table_current
 
-_CHANGE_FEED_SCHEMA = """entity string, id bigint, modified_utc timestamp_ntz, page_id bigint,
-    fetched_at timestamp_ntz, raw_data string"""
+# Polls look back a day, so nearly all repeats of a version come within this time of its first sighting.
+REPEAT_MEMORY = "30 hours"
+
+_FEED = TABLES["record_versions"]
 
 
 def upsert_pages(pages: DataFrame, warehouse: Warehouse, settings: StreamSettings) -> StreamingQuery:
@@ -39,23 +41,28 @@ def upsert_pages(pages: DataFrame, warehouse: Warehouse, settings: StreamSetting
     return for_each_batch(pages_of(pages, *LOADED_ENTITIES), load, settings)
 
 
-def append_new_versions(pages: DataFrame, warehouse: Warehouse, settings: StreamSettings) -> StreamingQuery:
-    """Turn overlapping polls into a change feed that holds each version of a record once.
+def append_new_versions(
+    pages: DataFrame, warehouse: Warehouse, settings: StreamSettings, memory: str = REPEAT_MEMORY
+) -> StreamingQuery:
+    """Turn overlapping polls into the change feed ``record_versions``, which holds each version of a record once.
 
-    A version is an entity, an id and a modification instant. Only these three are kept as state, and for
-    good, since a full load can deliver a version again years later.
+    A version is an entity, an id and a modification instant. Repeats go in two tiers. The stream's state drops those
+    that come within ``memory``, which are most. What passes is checked against the feed itself, in the id ranges
+    of the batch; that catches a version delivered again years later, and a batch that is replayed.
     """
-    versions = (
-        keyed_records(pages_of(pages, *LOADED_ENTITIES))
-        .select("entity", "id", "modified_utc", "page_id", "fetched_at", "raw_data")
-        .transform(first_sightings, ["entity", "id", "modified_utc"])
-    )
-    return settings.writer(versions).format("parquet").start(_change_feed_path(warehouse))
+
+    def append(batch: DataFrame) -> None:
+        with cached(batch):
+            if not batch.isEmpty():
+                warehouse.insert(_FEED.name, batch)
+
+    versions = keyed_records(pages_of(pages, *LOADED_ENTITIES)).select(*_FEED.columns)
+    return for_each_batch(without_recent_repeats(versions, _FEED.key, memory), append, settings)
 
 
 def read_change_feed(warehouse: Warehouse) -> DataFrame:
     """The versions that :func:`append_new_versions` has committed, each with its record."""
-    return warehouse.spark.read.schema(_CHANGE_FEED_SCHEMA).parquet(_change_feed_path(warehouse))
+    return warehouse.read(_FEED.name)
 
 
 def monitor_loads(pages: DataFrame, warehouse: Warehouse, settings: StreamSettings) -> StreamingQuery:
@@ -74,7 +81,3 @@ def monitor_loads(pages: DataFrame, warehouse: Warehouse, settings: StreamSettin
         )
     )
     return keep_table_current(totals, warehouse, "load_monitor", settings)
-
-
-def _change_feed_path(warehouse: Warehouse) -> str:
-    return f"{warehouse.output}/change_feed"
