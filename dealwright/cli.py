@@ -25,7 +25,7 @@ from dealwright.sources.json_lines import read_page_lines
 from dealwright.sources.warehouse import Warehouse
 from dealwright.streaming import activities, pages
 from dealwright.streaming.runner import StreamSettings, read_file_stream
-from dealwright.text.sentiment import Scorer, model_scorer
+from dealwright.text.sentiment import model_scorer
 
 # Each streaming job, and the table whose schema its input files have.
 STREAMS = {
@@ -44,6 +44,9 @@ _MODEL_OPTIONS = {
     "load_model": "returns a function from a prompt to a language model's reply",
 }
 
+# The parameter that names a model for its saved replies. It defaults to the model's own MODULE:FUNCTION.
+_MODEL_NAMES = {"scorer": "model", "speech_model": "speech_name"}
+
 _SHOWN_ROWS = 50
 
 
@@ -89,6 +92,12 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
     query = QUERIES[options.query]
     available = {**vars(options), "spark": warehouse.spark, "output": warehouse.output, "as_of": warehouse.now()}
     wanted = inspect.signature(query).parameters
+    for option in _MODEL_OPTIONS:
+        if available.get(option):
+            name, load_model = available[option]
+            available[option] = model_scorer(load_model) if option == "scorer" else load_model
+            if option in _MODEL_NAMES:
+                available[_MODEL_NAMES[option]] = available.get(_MODEL_NAMES[option]) or name
     _deliver(query(**{name: available[name] for name in wanted if name in available}), options)
 
 
@@ -176,8 +185,7 @@ def _add_query_options(parser: argparse.ArgumentParser, query: Callable) -> None
     for name, parameter in inspect.signature(query).parameters.items():
         flag, default = f"--{name.replace('_', '-')}", parameter.default
         if name in _MODEL_OPTIONS:
-            kind = _scorer if name == "scorer" else _model_loader
-            parser.add_argument(flag, type=kind, metavar="MODULE:FUNCTION", help=_MODEL_OPTIONS[name])
+            parser.add_argument(flag, type=_named_model, metavar="MODULE:FUNCTION", help=_MODEL_OPTIONS[name])
         elif isinstance(default, bool):
             parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         elif isinstance(default, (int, float, str, datetime)) and name != "as_of":
@@ -185,17 +193,13 @@ def _add_query_options(parser: argparse.ArgumentParser, query: Callable) -> None
             parser.add_argument(flag, type=kind, default=default, help="default: %(default)s")
 
 
-def _model_loader(name: str) -> ModelLoader:
+def _named_model(name: str) -> tuple[str, ModelLoader]:
     try:
-        return pkgutil.resolve_name(name)
+        return name, pkgutil.resolve_name(name)
     except (ImportError, AttributeError) as error:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
-def _scorer(name: str) -> Scorer:
-    return model_scorer(_model_loader(name))
-
-
 def _moment(text: str) -> datetime:
     """An ISO 8601 time; one with an offset is moved to UTC."""
     moment = datetime.fromisoformat(text)

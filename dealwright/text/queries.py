@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from dealwright.codes import DEFAULT_AS_OF
 from dealwright.metrics.patterns import for_every_deal, of_stored_deals, with_empty_lists
 from dealwright.operators.enrichment import ModelLoader
+from dealwright.operators.phrases import rules_of_kind
 from dealwright.sources.files import materialize
 from dealwright.sources.warehouse import Warehouse, read_tables
 from dealwright.text import keywords, sentiment, tagging, transcripts
-from dealwright.text.refresh import load_and_rescore
+from dealwright.text.refresh import load_and_rescore, load_new_activities
+from dealwright.text.replies import PORTIONS
 from dealwright.text.search import Search, find_stems, find_words
+from dealwright.text.search_index import WORD, answer_searches, refresh_index
 from dealwright.text.topics import discover_topics
 
 # Supply contracts and invoices, which is what people look for unless they ask for something else.
@@ -34,9 +37,13 @@ def transcribe_calls(
     output: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     speech_model: ModelLoader | None = None,
+    speech_name: str = "",
 ) -> DataFrame:
-    """Write the speech service's replies, or a model's, to recorded calls; returns each waiting call's outcome."""
-    return transcripts.transcribe_backlog(Warehouse.for_query(spark, folder, output, as_of), speech_model)
+    """Write the speech service's replies, or a model's, to recorded calls; returns each waiting call's outcome.
+
+    With ``speech_name``, the model's replies are saved under that name as they arrive.
+    """
+    return transcripts.transcribe_backlog(Warehouse.for_query(spark, folder, output, as_of), speech_model, speech_name)
 
 
 def activity_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,11 +59,15 @@ def score_activity_sentiment(
     as_of: datetime = DEFAULT_AS_OF,
     scorer: sentiment.Scorer | None = None,
     only_unscored: bool = False,
+    model: str = "",
+    portions: int = PORTIONS,
 ) -> DataFrame:
-    """Score every activity text, by default with the phrase list, and store the scores in ``activities``."""
+    """Score every activity text, by default with the phrase list, and store the scores in ``activities``.
+
+    ``model`` names the scorer. Its replies are then saved in ``portions`` as they arrive, and none is asked for twice.
+    """
     warehouse = Warehouse.for_query(spark, folder, output, as_of)
-    scorer = scorer or sentiment.phrase_scorer(warehouse.require("phrase_rules"))
-    sentiment.store_scores(warehouse, scorer, only_unscored)
+    sentiment.store_scores(warehouse, _scorer(warehouse, scorer, model, portions), only_unscored)
     return sentiment.activity_texts(warehouse.read("activities")).select("id", "deal_id", "text_source", "sentiment")
 
 
@@ -67,11 +78,12 @@ def refresh_changed_sentiment(
     as_of: datetime = DEFAULT_AS_OF,
     scorer: sentiment.Scorer | None = None,
     speech_model: ModelLoader | None = None,
+    model: str = "",
+    speech_name: str = "",
 ) -> DataFrame:
     """Load and transcribe new communications, score only changed texts, and update their deals' sentiment."""
     warehouse = Warehouse.for_query(spark, folder, output, as_of)
-    scorer = scorer or sentiment.phrase_scorer(warehouse.require("phrase_rules"))
-    return load_and_rescore(warehouse, scorer, speech_model)
+    return load_and_rescore(warehouse, _scorer(warehouse, scorer, model), speech_model, speech_name)
 
 
 def deal_sentiment_rollup(
@@ -136,6 +148,41 @@ def search_activities_stemmed(spark: SparkSession, folder: str, search: str = "
     return find_stems(*read_tables(spark, folder, "activities"), search)
 
 
+def maintain_search_index(
+    spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Index the stored activities, load those of new pages, and index what that changed; returns the index."""
+    warehouse = Warehouse.for_query(spark, folder, output, as_of)
+    refresh_index(warehouse)
+    load_new_activities(warehouse)
+    refresh_index(warehouse)
+    return warehouse.read("search_index")
+
+
+def search_indexed_activities(
+    spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF, searches: str = ""
+) -> DataFrame:
+    """Bring the search index up to date and answer a whole table of searches from it.
+
+    ``searches`` is the path of a Parquet table ``(search_id, text, mode)``. By default each objection and pain point
+    of the phrase list is a search for its words, which also finds them apart or in another order.
+    """
+    warehouse = Warehouse.for_query(spark, folder, output, as_of)
+    rules = warehouse.require("phrase_rules")
+    listed = rules_of_kind(rules, *tagging.TAG_COLUMNS).selectExpr(
+        "lower(phrase) AS search_id", "phrase AS text", f"'{WORD}' AS mode"
+    )
+    refresh_index(warehouse)
+    return answer_searches(warehouse.read("search_index"), spark.read.parquet(searches) if searches else listed, rules)
+
+
 def discover_objection_topics(spark: SparkSession, folder: str, min_deals: int = 20, min_z: float = 2.0) -> DataFrame:
     """Recurring wordings that go with lost deals and that the phrase list does not know yet."""
     return discover_topics(*read_tables(spark, folder, "deals", "activities", "phrase_rules"), min_deals, min_z)
+
+
+def _scorer(
+    warehouse: Warehouse, scorer: sentiment.Scorer | None, model: str, portions: int = PORTIONS
+) -> sentiment.Scorer:
+    scorer = scorer or sentiment.phrase_scorer(warehouse.require("phrase_rules"))
+    return sentiment.saving_scorer(warehouse, model, scorer, portions) if model else scorer

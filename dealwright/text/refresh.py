@@ -13,7 +13,15 @@ from dealwright.text.sentiment import Scorer, store_deal_sentiment, store_scores
 from dealwright.text.transcripts import transcribe_backlog
 
 
-def load_and_rescore(warehouse: Warehouse, scorer: Scorer, speech_model: ModelLoader | None = None) -> DataFrame:
+def load_new_activities(warehouse: Warehouse) -> None:
+    """Load all activities, however old, of the pages that no load has taken from the raw zone yet."""
+    settings = SyncSettings(FULL, entities=["activities"], dictionaries=False, only_new_pages=True)
+    run_sync(warehouse, settings).raise_failed_loads()
+
+
+def load_and_rescore(
+    warehouse: Warehouse, scorer: Scorer, speech_model: ModelLoader | None = None, speech_name: str = ""
+) -> DataFrame:
     """Load the activities of new pages, transcribe their calls, and score only the texts that are new or changed.
 
     A run first catches up on what is stored unscored or not rolled up, which also completes a run that stopped.
@@ -23,9 +31,8 @@ def load_and_rescore(warehouse: Warehouse, scorer: Scorer, speech_model: ModelLo
     store_deal_sentiment(warehouse)
     before = warehouse.require("activities")
 
-    settings = SyncSettings(FULL, entities=["activities"], dictionaries=False, only_new_pages=True)
-    run_sync(warehouse, settings).raise_failed_loads()
-    transcribe_backlog(warehouse, speech_model)
+    load_new_activities(warehouse)
+    transcribe_backlog(warehouse, speech_model, speech_name)
     store_scores(warehouse, scorer, only_unscored=True)
     store_deal_sentiment(warehouse)
 

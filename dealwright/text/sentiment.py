@@ -15,6 +15,7 @@ from dealwright.operators.skew import spread_small_input
 from dealwright.schemas import UPDATE_STAMP
 from dealwright.sources.upkeep import Derivation
 from dealwright.sources.warehouse import Warehouse
+from dealwright.text.replies import PORTIONS, SavedModel, text_digest
 
 # Takes rows with a unique ``id`` and a ``text``, and adds ``sentiment`` and ``sentiment_error``. Both are
 # null where the text is.
@@ -70,6 +71,26 @@ def model_scorer(load_model: ModelLoader) -> Scorer:
     return scorer
 
 
+def saving_scorer(warehouse: Warehouse, model: str, scorer: Scorer, portions: int = PORTIONS) -> Scorer:
+    """A scorer as the :class:`SavedModel` of that name: it sees each distinct text once, however often runs stop."""
+
+    def ask(texts: DataFrame) -> DataFrame:
+        return scorer(texts).selectExpr("id", "sentiment", "sentiment_error AS error")
+
+    def from_replies(rows: DataFrame) -> DataFrame:
+        saved, unscored = SavedModel(warehouse, model, ask, portions), rows.drop("sentiment", "sentiment_error")
+        return saved.with_replies(unscored, "text", "sentiment", "id").withColumnRenamed("error", "sentiment_error")
+
+    return from_replies
+
+
+def saved_scores(warehouse: Warehouse) -> DataFrame:
+    """Every saved score, with the number of activities that now have its text and the ``attempt`` that saved it."""
+    uses = activity_texts(warehouse.require("activities")).groupBy(text_digest("text")).count()
+    scores = warehouse.read("model_replies").where("sentiment IS NOT NULL").join(uses, "text_digest", "left")
+    return scores.selectExpr("model", "text_digest", "sentiment", "coalesce(count, 0) AS activities_count", "attempt")
+
+
 def store_scores(warehouse: Warehouse, scorer: Scorer, only_unscored: bool = False) -> None:
     """Write ``sentiment`` and ``sentiment_error`` to the activities that have a text.
 

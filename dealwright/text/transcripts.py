@@ -8,6 +8,7 @@ from dealwright.operators.enrichment import ModelLoader, model_reply
 from dealwright.operators.skew import skew_safe_join
 from dealwright.sources.files import materialize
 from dealwright.sources.warehouse import Warehouse
+from dealwright.text.replies import SavedModel
 
 _OUTCOME = """CASE
     WHEN call_transcript IS NOT NULL THEN 'transcribed' WHEN replies > 0 THEN 'failed' ELSE 'pending'
@@ -36,11 +37,29 @@ def model_transcripts(calls: DataFrame, load_model: ModelLoader) -> DataFrame:
     return materialize(asked.selectExpr("call_recording_url", "1L AS replies", "reply.result AS call_transcript"))
 
 
-def transcribe_backlog(warehouse: Warehouse, speech_model: ModelLoader | None = None) -> DataFrame:
-    """:func:`store_transcripts` from the caller's model, or else from the landed ``speech_responses``."""
-    if speech_model:
-        return store_transcripts(warehouse, model_transcripts(backlog(warehouse.require("activities")), speech_model))
-    return store_transcripts(warehouse, landed_transcripts(warehouse.require("speech_responses")))
+def saved_transcripts(warehouse: Warehouse, calls: DataFrame, model: str, load_model: ModelLoader) -> DataFrame:
+    """Like :func:`model_transcripts`, through the :class:`SavedModel` of that name, so that a stop loses few."""
+
+    def ask(urls: DataFrame) -> DataFrame:
+        error = "if(reply.result IS NULL, coalesce(reply.error, 'no transcript'), NULL) AS error"
+        asked = urls.withColumn("reply", model_reply("text", load_model, "string"))
+        return asked.selectExpr("id", "reply.result AS transcript", error)
+
+    url = "call_recording_url"
+    heard = SavedModel(warehouse, model, ask).with_replies(calls.select(url).distinct(), url, "transcript", url)
+    return materialize(heard.selectExpr(url, "1L AS replies", "transcript AS call_transcript"))
+
+
+def transcribe_backlog(warehouse: Warehouse, speech_model: ModelLoader | None = None, name: str = "") -> DataFrame:
+    """:func:`store_transcripts` from the caller's model, or else from the landed ``speech_responses``.
+
+    The replies of a model with a ``name`` are saved as they arrive.
+    """
+    if not speech_model:
+        return store_transcripts(warehouse, landed_transcripts(warehouse.require("speech_responses")))
+    calls = backlog(warehouse.require("activities"))
+    heard = saved_transcripts(warehouse, calls, name, speech_model) if name else model_transcripts(calls, speech_model)
+    return store_transcripts(warehouse, heard)
 
 
 def store_transcripts(warehouse: Warehouse, transcripts: DataFrame) -> DataFrame:

@@ -131,8 +131,8 @@ def plan_of(rows: DataFrame) -> str:
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+    for table in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return connection
 
 
