@@ -1,39 +1,52 @@
-"""A forgiving reading of HTML as a tree of containers and text slots, and the alignment of two such trees."""
+"""A forgiving reading of HTML as a tree of containers and text slots, kept as a list so that any depth will do."""
 
 import html
 import re
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import lru_cache, wraps
-from itertools import accumulate, islice
-from math import isqrt
+from enum import IntEnum
+from functools import lru_cache
+from itertools import accumulate
 
-import numpy as np
+import xxhash
+
+from dealwright.llm.tree_matching import Shape
 
 SLOT = "#text"
 HEADLINE = "h1"
 
-# Deeper containers are read as paragraphs. This bounds recursion and loses no text.
-_MAX_DEPTH = 60
-_CACHED_NODES = 200_000
+# Seeming furniture wraps the page if it holds this share of the prose, and so many times all that is outside furniture.
+_WRAPPER_SHARE = 0.8
+_WRAPPER_EXCESS = 20
 
 # HTML's elements by the part they play here. All others are inline.
-_FURNITURE = frozenset("aside button dialog footer form header menu nav noscript object select svg template".split())
+_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+_INLINE_FURNITURE = frozenset("button noscript object select svg template".split())
 _CONTAINERS = _FURNITURE | {"article", "div", HEADLINE, "main", "ol", "section", "table", "ul"}
 _PARAGRAPHS = frozenset(
     "address blockquote body br caption center dd details dl dt fieldset figcaption figure h2 h3 h4 h5 h6 hgroup hr "
     "legend li p pre summary td th tr".split()
 )
+_BLOCKS = _CONTAINERS | _PARAGRAPHS
+_PHRASING = frozenset("a abbr b cite em font i ins label mark small span strong sub sup time u".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.I) for tag in ("iframe", "script", "style", "textarea", "title")
 }
 
-# Words that customarily name page furniture, and article bodies, in class, id and role attributes.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sharing sidebar social sponsor sponsored subscribe widget".split()
+# Words in class, id and role names: those that name furniture in any company, those that do so unless the name has a
+# word of its own, as "market-share" has, and those that only say where or what kind.
+_SURE_WORDS = frozenset("advert adverts breadcrumb breadcrumbs footer masthead nav navbar pagination sidebar".split())
+_FURNITURE_WORDS = _SURE_WORDS | frozenset(
+    "ad ads advertisement advertising banner comment comments complementary consent contentinfo cookie cookies menu "
+    "modal navigation newsletter notice popup promo related replies share sharing social sponsor sponsored subscribe "
+    "widget".split()
+)
+_QUALIFIERS = frozenset(
+    "area article articles bar block body bottom box button buttons container content form global header icons inline "
+    "inner item items js left link links list main mobile page panel post posts primary reader right secondary section "
+    "side signup site slot stories sub text thread top unit user wrap wrapper".split()
 )
 _STATE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
@@ -41,38 +54,40 @@ _TAG = r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>
 _COMMENT = r"<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>?"
 _MARKUP = re.compile(f"{_TAG}|{_COMMENT}", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_TELLING_ATTRIBUTE = re.compile(r"(?:class|id|role|style)\s*=|hidden", re.I)
 
 # Eight digits are already beyond Unicode, and Python refuses to convert thousands.
 _DECIMAL_REFERENCE = re.compile("(?<=&#)0*([0-9]{1,8})[0-9]*")
 
-# The label of a node, and the shapes of its children.
-Shape = tuple[str, tuple]
+
+class Furniture(IntEnum):
+    """Whether an element is a menu, advert or the like. One that only ``SEEMS`` so may be a wrapper of the page."""
+
+    NO = 0
+    SEEMS = 1
+    YES = 2
 
 
 @dataclass(slots=True, eq=False)
 class Node:
-    """A container, or a slot: an unbroken run of paragraphs, of any number."""
+    """A container, or a slot: an unbroken run of paragraphs, of any number. ``size`` counts it and all below it."""
 
     tag: str
     label: str
-    furniture: bool
-    children: list["Node"] = field(default_factory=list)
+    furniture: Furniture = Furniture.NO
+    size: int = 1
     blocks: list[str] = field(default_factory=list)
+    chars: int = 0
     link_chars: int = 0
 
-    def walk(self) -> Iterator["Node"]:
-        """This node and all below it, in page order."""
-        yield self
-        for child in self.children:
-            yield from child.walk()
-
-    def shape(self) -> Shape:
-        """The tree without its texts."""
-        return self.label, tuple(child.shape() for child in self.children)
+    @property
+    def prose_chars(self) -> int:
+        """A slot's characters outside links."""
+        return max(0, self.chars - self.link_chars)
 
 
-def parse(markup: str) -> Node:
-    """The tree of any string: unclosed elements end with their parent, and stray end tags are ignored."""
+def parse(markup: str) -> list[Node]:
+    """The nodes of any string in page order. Unclosed elements end with their parent; stray end tags are ignored."""
     builder, position = _TreeBuilder(), 0
     while found := _MARKUP.search(markup, position):
         if found.start() > position:
@@ -92,177 +107,167 @@ def parse(markup: str) -> Node:
     return builder.finish()
 
 
-def size(tree: Shape) -> int:
-    """The number of nodes."""
-    return 1 + sum(map(size, tree[1]))
-
-
-def paths(tree: Shape, above: str = "") -> Iterator[str]:
-    """For each node in page order, the labels from the root down to it."""
-    path = f"{above} {tree[0]}"
-    yield path
-    for child in tree[1]:
-        yield from paths(child, path)
-
-
-def weighed_cache(weigh: Callable, capacity: int) -> Callable:
-    """Remember a function's results, and start afresh when their arguments weigh over ``capacity``."""
-
-    def decorate(function: Callable) -> Callable:
-        results, load = {}, 0
-
-        @wraps(function)
-        def cached(*arguments):
-            nonlocal load
-            if (result := results.get(arguments)) is None:
-                result = function(*arguments)
-                if load > capacity:
-                    results.clear()
-                    load = 0
-                results[arguments] = result
-                load += sum(map(weigh, arguments))
-            return result
-
-        return cached
-
-    return decorate
-
-
-@weighed_cache(size, _CACHED_NODES)
-def align(tree: Shape, other: Shape) -> dict[int, int]:
-    """The largest top-down, order-preserving matching of two trees, between their nodes' numbers in page order.
-
-    This is simple tree matching (Yang, "Identifying Syntactic Differences Between Two Programs", 1991).
-    """
-    if tree[0] != other[0]:
-        return {}
-    pairs = {0: 0}
-    my_numbers, their_numbers = (list(accumulate(map(size, shape[1]), initial=1)) for shape in (tree, other))
-    for mine, theirs in _matched_children(tree[1], other[1]):
-        below = align(tree[1][mine], other[1][theirs])
-        pairs |= {my_numbers[mine] + a: their_numbers[theirs] + b for a, b in below.items()}
-    return pairs
-
-
-def _matched_children(children: tuple, partners: tuple) -> Iterator[tuple[int, int]]:
-    """The places of the subtrees that a largest matching pairs. Equal leading ones need no search."""
-    equal = 0
-    while equal < min(len(children), len(partners)) and children[equal] == partners[equal]:
-        yield equal, equal
-        equal += 1
-    children, partners = children[equal:], partners[equal:]
-    if children and partners:
-        theirs = len(partners)
-        for mine, above, row in _matching_rows(children, partners):
-            if row[theirs] > above[theirs]:
-                theirs = int(row.searchsorted(row[theirs])) - 1
-                yield equal + mine, equal + theirs
-
-
-def _matching_rows(children: tuple, partners: tuple) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """From the last child back, the most nodes matched with each prefix of the partners, without and with it.
-
-    Only evenly spaced rows are kept and those between are computed again, so wide containers need little memory.
-    """
-    kinds = {shape: kind for kind, shape in enumerate(dict.fromkeys(partners))}
-    kind_of = np.array([kinds[partner] for partner in partners])
-    step = max(64, isqrt(len(children)))
-
-    @lru_cache(maxsize=step)
-    def gains(child: Shape) -> np.ndarray:
-        return np.array([len(align(child, kind)) if child[0] == kind[0] else 0 for kind in kinds], np.int32)[kind_of]
-
-    def next_row(above: np.ndarray, child: Shape) -> np.ndarray:
-        row = np.zeros_like(above)
-        np.maximum.accumulate(np.maximum(above[1:], above[:-1] + gains(child)), out=row[1:])
-        return row
-
-    starts = range(0, len(children), step)
-    all_rows = accumulate(children[: starts[-1]], next_row, initial=np.zeros(len(partners) + 1, np.int32))
-    kept = list(islice(all_rows, 0, None, step))
-    for start in reversed(starts):
-        rows = list(accumulate(children[start : start + step], next_row, initial=kept.pop()))
-        for place in reversed(range(len(rows) - 1)):
-            yield start + place, rows[place], rows[place + 1]
+def shape_of(nodes: list[Node]) -> Shape:
+    """The tree without its texts."""
+    return tuple((node.label, node.size) for node in nodes)
+
+
+def paths(shape: Shape) -> list[int]:
+    """For each node, a hash of the labels from the root down to it."""
+    hashes, ancestors = [], [(len(shape), 0)]
+    for number, (label, size) in enumerate(shape):
+        while ancestors[-1][0] <= number:
+            ancestors.pop()
+        hashes.append(xxhash.xxh3_64_intdigest(label.encode(), ancestors[-1][1]))
+        ancestors.append((number + size, hashes[-1]))
+    return hashes
+
+
+def subtree_sums(nodes: list[Node], measure: Callable[[Node], int]) -> list[int]:
+    """For each node, the sum of a measure over it and all below it."""
+    before = list(accumulate(map(measure, nodes), initial=0))
+    return [before[number + node.size] - before[number] for number, node in enumerate(nodes)]
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's label, without the digits that differ between pages, and whether it declares itself furniture."""
+def _describe(tag: str, attributes: str) -> tuple[str, Furniture]:
+    """An element's label, without the digits that differ between pages, and what it declares itself to be."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
-    words = re.findall("[a-z]+", " ".join(name for name in names if not name.startswith(_STATE_PREFIXES)))
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     label = f"{tag}.{re.sub('[0-9]', '', names[0])}" if names else tag
-    return label, hidden or not _FURNITURE_WORDS.isdisjoint(words)
+    if tag == "body":
+        return label, Furniture.NO
+    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", "") or tag in _FURNITURE - {"form"}:
+        return label, Furniture.YES
+    worded = [set(re.findall("[a-z]+", name)) for name in names if not name.startswith(_STATE_PREFIXES)]
+    if any(words & _SURE_WORDS or set() < words - _QUALIFIERS <= _FURNITURE_WORDS for words in worded):
+        return label, Furniture.YES if all(words <= _FURNITURE_WORDS for words in worded) else Furniture.SEEMS
+    return label, Furniture.SEEMS if tag == "form" else Furniture.NO
 
 
 class _TreeBuilder:
     def __init__(self) -> None:
-        self._open = [Node("html", "html", False)]
+        self._nodes = [Node("html", "html")]
+        self._open, self._open_tags = [0], Counter()
+        self._slot: Node | None = None
         self._pending: list[str] = []
         self._link_chars = 0
-        self._in_link = False
+        self._in_link = self._in_code = self._in_paragraph = False
+        # Inline furniture is passed over without ending its block: its tag, and the tags that are open within it.
+        self._muted_by, self._muted_tags = "", Counter()
 
     def text(self, raw: str) -> None:
-        self._pending.append(html.unescape(_DECIMAL_REFERENCE.sub(r"\1", raw)) if "&" in raw else raw)
-        if self._in_link:
-            self._link_chars += len(self._pending[-1].strip())
+        if not self._muted_by:
+            self._pending.append(html.unescape(_DECIMAL_REFERENCE.sub(r"\1", raw)) if "&" in raw else raw)
+            if self._in_link:
+                self._link_chars += len(self._pending[-1].strip())
 
     def start(self, tag: str, attributes: str) -> None:
-        if tag == "a":
-            self._in_link = True
-        if tag not in _CONTAINERS and tag not in _PARAGRAPHS:
-            return
-        self._end_block()
-        if tag in _VOID or (tag == "svg" and attributes.endswith("/")):
-            return
-        if self._open[-1].tag in ("p", HEADLINE) or (tag in _PARAGRAPHS and self._open[-1].tag == tag):
-            self._open.pop()
-        label, declared = _describe(tag, attributes)
-        if (tag in _CONTAINERS or tag == "td" or declared) and len(self._open) < _MAX_DEPTH:
-            self._open[-1].children.append(Node(tag, label, declared or tag in _FURNITURE))
-            self._open.append(self._open[-1].children[-1])
+        # A new block ends a paragraph, and with it any span in it that was never closed.
+        ends_paragraph = self._in_paragraph and tag in _BLOCKS and tag != "br"
+        if self._muted_by in _INLINE_FURNITURE or (self._muted_by and not ends_paragraph):
+            self._muted_tags[tag] += not attributes.endswith("/")
+        elif tag in _BLOCKS:
+            self._start_block(tag, attributes)
+        elif tag not in _VOID and self._is_inline_furniture(tag, attributes) and not attributes.endswith("/"):
+            self._muted_by, self._muted_tags = tag, Counter([tag])
+        else:
+            self._in_link |= tag == "a"
+            self._in_code |= tag == "code"
 
     def end(self, tag: str) -> None:
-        if tag == "a":
-            self._in_link = False
-        elif tag in _CONTAINERS or tag in _PARAGRAPHS:
+        if self._muted_by and self._muted_tags[tag]:
+            self._muted_tags[tag] -= 1
+            self._muted_by = self._muted_by if self._muted_tags[self._muted_by] else ""
+            return
+        self._in_link &= tag != "a"
+        self._in_code &= tag not in ("code", "pre")
+        if tag in _BLOCKS:
             self._end_block()
-            for depth in range(len(self._open) - 1, 0, -1):
-                if self._open[depth].tag == tag:
-                    del self._open[depth:]
-                    self._in_link = False
-                    break
+            self._in_paragraph = False
+            if self._open_tags[tag]:
+                self._in_link = self._in_code = False
+                while self._close() != tag:
+                    pass
 
-    def finish(self) -> Node:
+    def finish(self) -> list[Node]:
         self._end_block()
-        _settle(self._open[0], False, False)
-        return self._open[0]
+        while self._open:
+            self._close()
+        _settle(self._nodes)
+        return self._nodes
+
+    def _is_inline_furniture(self, tag: str, attributes: str) -> bool:
+        """Names within code are those of a highlighter, to which a comment is part of the text."""
+        if tag in _INLINE_FURNITURE:
+            return True
+        may_say_so = tag in _PHRASING and not self._in_code and _TELLING_ATTRIBUTE.search(attributes)
+        return bool(may_say_so and _describe(tag, attributes)[1])
+
+    def _start_block(self, tag: str, attributes: str) -> None:
+        self._end_block()
+        if tag in _VOID:
+            return
+        self._in_paragraph, self._in_code = tag == "p", self._in_code or tag == "pre"
+        innermost = self._nodes[self._open[-1]].tag
+        if innermost in ("p", HEADLINE) or (tag in _PARAGRAPHS and innermost == tag):
+            self._close()
+        label, furniture = _describe(tag, attributes)
+        if tag in _CONTAINERS or tag == "td" or furniture:
+            self._open.append(len(self._nodes))
+            self._open_tags[tag] += 1
+            self._nodes.append(Node(tag, label, furniture))
+            self._slot = None
+
+    def _close(self) -> str:
+        number = self._open.pop()
+        node = self._nodes[number]
+        node.size, self._slot = len(self._nodes) - number, None
+        self._open_tags[node.tag] -= 1
+        return node.tag
 
     def _end_block(self) -> None:
         if self._pending and (block := " ".join("".join(self._pending).split())):
-            siblings = self._open[-1].children
-            if not siblings or siblings[-1].tag != SLOT:
-                siblings.append(Node(SLOT, SLOT, False))
-            siblings[-1].blocks.append(block)
-            siblings[-1].link_chars += self._link_chars
+            if not self._slot:
+                self._slot = Node(SLOT, SLOT)
+                self._nodes.append(self._slot)
+            self._slot.blocks.append(block)
+            self._slot.chars += len(block)
+            self._slot.link_chars += self._link_chars
         self._pending.clear()
-        self._link_chars = 0
-
-
-def _settle(node: Node, in_furniture: bool, in_article: bool) -> None:
-    """Hand the furniture mark down."""
-    if node.furniture and not in_furniture and _holds_content(node, in_article):
-        node.furniture = False
-    node.furniture |= in_furniture
-    for child in node.children:
-        _settle(child, node.furniture, in_article or node.tag in ("article", "main"))
-
-
-def _holds_content(node: Node, in_article: bool) -> bool:
-    """Whether seeming furniture is an article's own header, or a wrapper around the whole page."""
-    tags = {below.tag for below in node.walk()}
-    if node.tag == "header":
-        return in_article and HEADLINE in tags
-    return "main" in tags or (HEADLINE in tags and (node.tag == "form" or "article" in tags))
+        self._link_chars, self._muted_by = 0, ""
+
+
+def _settle(nodes: list[Node]) -> None:
+    """Hand the furniture mark down, except from an article's own header and from wrappers around the whole page."""
+    mains, articles, headlines = (
+        subtree_sums(nodes, lambda node: node.tag == tag) for tag in ("main", "article", HEADLINE)
+    )
+
+    def holds_content(number: int) -> bool:
+        tag = nodes[number].tag
+        if tag == "header":
+            return number < article_end and headlines[number]
+        if mains[number] or (headlines[number] and (tag == "form" or articles[number])):
+            return True
+        declared_elsewhere = mains[0] or articles[0] > articles[number]
+        return nodes[number].furniture is Furniture.SEEMS and not declared_elsewhere and number in wrappers
+
+    wrappers = _holding_nearly_all_prose(nodes) if any(node.furniture is Furniture.SEEMS for node in nodes) else ()
+    furniture_end = article_end = 0
+    for number, node in enumerate(nodes):
+        if number >= furniture_end and node.furniture and not holds_content(number):
+            furniture_end = number + node.size
+        node.furniture = Furniture.YES if number < furniture_end else Furniture.NO
+        if node.tag in ("article", "main"):
+            article_end = max(article_end, number + node.size)
+
+
+def _holding_nearly_all_prose(nodes: list[Node]) -> set[int]:
+    outside = furniture_end = 0
+    for number, node in enumerate(nodes):
+        furniture_end = max(furniture_end, number + node.size if node.furniture else 0)
+        outside += node.prose_chars if number >= furniture_end else 0
+    prose = subtree_sums(nodes, lambda node: node.prose_chars)
+    least = max(_WRAPPER_SHARE * prose[0], _WRAPPER_EXCESS * outside)
+    return {number for number, chars in enumerate(prose) if chars >= least}

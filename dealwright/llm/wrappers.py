@@ -9,13 +9,16 @@ the pages. Learning shuffles only shapes and hashes, and no step needs a host's
 
 import json
 from collections.abc import Iterator, Mapping
+from itertools import accumulate
+from zlib import crc32
 
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealwright.llm.html_tree import HEADLINE, SLOT, Node, Shape, align, parse, paths, size, weighed_cache
+from dealwright.llm.html_tree import HEADLINE, SLOT, Node, parse, paths, shape_of, subtree_sums
 from dealwright.llm.tasks import Batches, map_batches, portions, utf8
+from dealwright.llm.tree_matching import Shape, align, weighed_cache
 from dealwright.operators.skew import skew_safe_join, spread_small_input
 from dealwright.sources.files import materialize
 
@@ -24,11 +27,14 @@ CONSTANT_SHARE = 0.5
 
 # The article is the deepest container with this share of the varying text, and with the headline.
 _ARTICLE_SHARE = 0.6
-_MENU_LINK_SHARE = 0.7
+_MENU_LINK_PERCENT = 70
 
 # Pages that share over this much of their article are near-copies, and what they share is no template.
 _COPY_SHARE = 0.5
 
+# Headlines, and slots with less prose than this, such as dates and counters, do not make a page a different one.
+_BODY_CHARS = 50
+
 # The layout under which all pages of a host are counted. Those of single pages are never negative.
 _WHOLE_HOST = -1
 _PORTION_BYTES = 2 * 2**20
@@ -45,7 +51,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     ``induce_wrappers(pages)``.
 
     Null or empty HTML gives an empty text. A page whose host is null or unknown, or that no wrapper fits, is read by
-    its own structure alone. Null ids and repeated rows each keep their row; copies of a page teach nothing new.
+    its own structure alone. Null ids and repeated rows each keep their row, and an empty table gives an empty one.
+    Pages of any length and depth are read whole, in linear time and memory; aligning two containers whose children
+    differ takes the product of their widths.
     """
     wrappers = materialize(induce_wrappers(pages)) if wrappers is None else wrappers
     of_hosts = wrappers.where(F.col("layout") == _WHOLE_HOST).drop("layout")
@@ -60,8 +68,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     def extract(batches: Batches):
         for batch in portions(batches, "html", _PORTION_BYTES):
-            roots = map(_parsed, batch["html"].to_pylist())
-            texts = map(_main_text, roots, batch["wrapper"].to_pylist(), batch["layout_wrapper"].to_pylist())
+            trees = map(_parsed, batch["html"].to_pylist())
+            texts = map(_main_text, trees, batch["wrapper"].to_pylist(), batch["layout_wrapper"].to_pylist())
             yield {"page_id": batch["page_id"], "url": batch["url"], "text": list(texts)}
 
     return map_batches(joined.drop("host", "layout"), extract, "page_id long, url string, text string")
@@ -72,18 +80,19 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
 
     Pages have the same layout if their text stands under the same paths, in the same order of first use. A host has
     one wrapper for all its pages, under the layout -1. If it has several layouts, each that has two different pages
-    and a constant gets its own as well.
+    and a constant gets its own as well. Copies and near-copies of a page, which differ only in a headline, in short
+    lines or by a small edit, count as one page.
 
     A wrapper is JSON: its pages' most common ``shape``, the smallest hash winning a tie, and for each of its
     ``slots`` the amount of varying text and the hash of the constant text, if there is one.
     """
-    outlines = materialize(
-        map_batches(
-            _hosted(pages).where("host != ''").select("host", "html"),
-            _outlines,
-            "host string, layout long, shape string, slots array<struct<node: int, value: long, chars: long>>",
-        ).distinct()
+    outlines = map_batches(
+        _hosted(pages).where("host != ''").select("host", "html"),
+        _outlines,
+        "host string, gist long, layout long, shape string, slots array<struct<node: int, value: long, chars: long>>",
     )
+    one_of_each = outlines.groupBy("host", "gist").agg(F.expr("min(struct(layout, shape, slots)) AS page"))
+    outlines = materialize(one_of_each.select("host", "page.*"))
     group = ["host", "layout"]
     outlines = outlines.withColumn("layout", F.expr(f"explode(array(layout, {_WHOLE_HOST}))"))
     shapes = outlines.groupBy(*group, "shape").count()
@@ -126,7 +135,7 @@ def _hosted(pages: DataFrame) -> DataFrame:
     return spread_small_input(pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), utf8("html")))
 
 
-def _parsed(markup: bytes) -> Node:
+def _parsed(markup: bytes) -> list[Node]:
     return parse(markup.decode("utf-8-sig", errors="replace"))
 
 
@@ -136,17 +145,28 @@ def _value(slot: Node) -> int:
 
 def _prose_chars(nodes: list[Node]) -> dict[int, int]:
     """For the number of each slot outside the furniture, its characters outside links."""
-    return {
-        number: max(0, sum(map(len, node.blocks)) - node.link_chars)
-        for number, node in enumerate(nodes)
-        if node.blocks and not node.furniture
-    }
+    return {number: node.prose_chars for number, node in enumerate(nodes) if node.blocks and not node.furniture}
+
+
+def _is_body(nodes: list[Node], slot: int) -> bool:
+    return nodes[slot].prose_chars >= _BODY_CHARS and nodes[slot - 1].tag != HEADLINE
+
 
+def _gist(nodes: list[Node]) -> int:
+    """A hash that near-copies share: of three words of each body slot, from the word with the least hash on."""
+    picked = []
+    for slot in _prose_chars(nodes):
+        if _is_body(nodes, slot):
+            words = " ".join(nodes[slot].blocks).encode().translate(None, b"0123456789").split()
+            first = words.index(min(words, key=crc32)) if words else 0
+            picked += words[first : first + 3]
+    return xxhash.xxh3_64_intdigest(b" ".join(picked)) >> 1
 
-def _layout(root: Node) -> int:
-    path_of = list(paths(root.shape()))
-    used = dict.fromkeys(path_of[number] for number in _prose_chars(list(root.walk())))
-    return xxhash.xxh3_64_intdigest("\n".join(used).encode()) >> 1
+
+def _layout(nodes: list[Node]) -> int:
+    path_of = paths(shape_of(nodes))
+    used = dict.fromkeys(path_of[number] for number in _prose_chars(nodes))
+    return xxhash.xxh3_64_intdigest(b"".join(path.to_bytes(8) for path in used)) >> 1
 
 
 def _with_layouts(batches: Batches):
@@ -158,11 +178,10 @@ def _with_layouts(batches: Batches):
 def _outlines(batches: Batches):
     for batch in portions(batches, "html", _PORTION_BYTES):
         rows = []
-        for host, root in zip(batch["host"].to_pylist(), map(_parsed, batch["html"].to_pylist())):
-            nodes = list(root.walk())
+        for host, nodes in zip(batch["host"].to_pylist(), map(_parsed, batch["html"].to_pylist())):
             slots = [(number, _value(nodes[number]), chars) for number, chars in _prose_chars(nodes).items()]
-            shape = json.dumps(root.shape(), separators=(",", ":"))
-            rows.append({"host": host, "layout": _layout(root), "shape": shape, "slots": slots})
+            shape = json.dumps(shape_of(nodes), separators=(",", ":"))
+            rows.append({"host": host, "gist": _gist(nodes), "layout": _layout(nodes), "shape": shape, "slots": slots})
         yield rows
 
 
@@ -179,28 +198,25 @@ def _aligned_slots(batches: Batches):
 
 @weighed_cache(len, _CACHED_CHARS)
 def _shape(serialised: str) -> Shape:
-    def frozen(node: list) -> Shape:
-        return node[0], tuple(map(frozen, node[1]))
-
-    return frozen(json.loads(serialised))
+    return tuple(map(tuple, json.loads(serialised)))
 
 
 @weighed_cache(len, _CACHED_CHARS)
-def _wrapper(serialised: str) -> tuple[Shape, set[tuple[str, int]], int]:
+def _wrapper(serialised: str) -> tuple[Shape, set[tuple[int, int]], int]:
     """A wrapper's tree, the path and constant of each template slot, and the number of the article's node.
 
     Constants go by their path, so that they are recognised after any number of like siblings.
     """
     wrapper = json.loads(serialised)
     shape, slots = _shape(wrapper["shape"]), wrapper["slots"]
-    path_of = list(paths(shape))
+    path_of = paths(shape)
     constants = {(path_of[slot["node"]], slot["constant"]) for slot in slots if "constant" in slot}
     return shape, constants, _article(shape, {slot["node"]: slot["varying"] for slot in slots})
 
 
-def _main_text(root: Node, host_wrapper: str | None, layout_wrapper: str | None) -> str:
-    nodes, shape = list(root.walk()), root.shape()
-    prose, path_of = _prose_chars(nodes), list(paths(shape))
+def _main_text(nodes: list[Node], host_wrapper: str | None, layout_wrapper: str | None) -> str:
+    shape = shape_of(nodes)
+    prose, path_of = _prose_chars(nodes), paths(shape)
     filling = {number: (path_of[number], _value(nodes[number])) for number in prose}
 
     def learned(wrapper: str) -> tuple[set, int | None]:
@@ -215,12 +231,17 @@ def _main_text(root: Node, host_wrapper: str | None, layout_wrapper: str | None)
         if template != prose.keys():
             template -= {number for number in template if article and nodes[number - 1].tag == HEADLINE}
             content = {number: chars for number, chars in prose.items() if number not in template}
-        wanted = {nodes[number]: number for number in content}
-        if article is None or wanted.keys().isdisjoint(nodes[article].walk()):
+        if article is None or content.keys().isdisjoint(range(article, article + nodes[article].size)):
             article = _article(shape, content)
-        return article, [wanted[slot] for slot in _without_menus(nodes[article]) if slot in wanted]
+        return article, [slot for slot in _without_menus(nodes, article) if slot in content]
 
     constants, aligned = learned(host_wrapper) if host_wrapper else (set(), None)
+    if constants:
+        # A declared article whose whole body is constant is one that most of its host repeats amid other text.
+        declared, slots = read(set(), None)
+        body = {filling[slot] for slot in slots if _is_body(nodes, slot)}
+        if nodes[declared].tag == "article" and set() < body <= constants:
+            return "\n".join(block for number in slots for block in nodes[number].blocks)
     article, slots = read(constants, aligned)
     if layout_wrapper:
         own_constants, own_article = learned(layout_wrapper)
@@ -235,23 +256,23 @@ def _main_text(root: Node, host_wrapper: str | None, layout_wrapper: str | None)
     return "\n".join(block for number in slots for block in nodes[number].blocks)
 
 
-def _without_menus(container: Node) -> Iterator[Node]:
-    """The slots of a container, except those in inner containers that are mostly links."""
-    for child in container.children:
-        slots = [node for node in child.walk() if node.blocks]
-        link_chars, chars = sum(slot.link_chars for slot in slots), sum(len(b) for slot in slots for b in slot.blocks)
-        if child.tag in (SLOT, HEADLINE):
-            yield from slots
-        elif link_chars <= _MENU_LINK_SHARE * chars:
-            yield from _without_menus(child)
+def _without_menus(nodes: list[Node], container: int) -> Iterator[int]:
+    """The numbers of a container's slots, except those in inner containers that are mostly links."""
+    excess_links = subtree_sums(nodes, lambda node: 100 * node.link_chars - _MENU_LINK_PERCENT * node.chars)
+    number, end = container + 1, container + nodes[container].size
+    while number < end:
+        node = nodes[number]
+        if node.tag == SLOT:
+            yield number
+        number += node.size if excess_links[number] > 0 and node.tag != HEADLINE else 1
 
 
 def _article(shape: Shape, chars: Mapping[int, int]) -> int:
     """The number of the node that holds the article, given the characters of content in each slot."""
-    subtrees = list(_subtrees(shape))
-    tags = [label.partition(".")[0] for label, _ in subtrees]
-    spans = [range(number, number + size(tree)) for number, tree in enumerate(subtrees)]
-    weights = [sum(chars.get(below, 0) for below in span) for span in spans]
+    tags = [label.partition(".")[0] for label, _ in shape]
+    spans = [range(number, number + size) for number, (_, size) in enumerate(shape)]
+    before = list(accumulate((chars.get(number, 0) for number in range(len(shape))), initial=0))
+    weights = [before[span.stop] - before[span.start] for span in spans]
 
     def heaviest(tag: str) -> int | None:
         marked = (number for number, weight in enumerate(weights) if weight and tags[number] == tag)
@@ -271,9 +292,3 @@ def _article(shape: Shape, chars: Mapping[int, int]) -> int:
             and (headline in spans[number] or headline not in spans[outer])
         )
     )
-
-
-def _subtrees(shape: Shape) -> Iterator[Shape]:
-    yield shape
-    for child in shape[1]:
-        yield from _subtrees(child)

@@ -1,16 +1,21 @@
 """Main text extraction. All pages, the damaged ones included, are made up for these tests."""
 
+import json
+import random
+from collections import Counter
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from dealwright.llm import queries
-from dealwright.llm.html_tree import align, parse, size
+from dealwright.llm.html_tree import parse
+from dealwright.llm.tree_matching import align
 from dealwright.llm.wrappers import extract_main_text, induce_wrappers
 from tests.llm.support import frame, prose, write_folder
 from tests.support import in_order, tuples
 
-SOUP = """<div> </div> <p> <h1> </a> <a <!-- --> <script> ' " = > < & &#x110000; x <svg/>""".split()
+SOUP = """<div> </div> <p> <h1> </a> <a <!-- --> <script> ' " = > < & &#x110000; x <svg/> <svg>""".split()
 SHAPES = st.recursive(
     st.tuples(st.sampled_from("ab"), st.just(())),
     lambda shapes: st.tuples(st.sampled_from("ab"), st.lists(shapes, max_size=3).map(tuple)),
@@ -46,9 +51,14 @@ def labels_and_parents(shape: tuple, parent: int | None = None, number: int = 0)
     return nodes
 
 
+def flat(nested: tuple) -> tuple:
+    below = [node for child in nested[1] for node in flat(child)]
+    return (nested[0], 1 + len(below)), *below
+
+
 @given(SHAPES, SHAPES)
 def test_alignment_is_a_largest_matching_that_keeps_labels_parents_and_order(first, second):
-    pairs, mine, theirs = align(first, second), labels_and_parents(first), labels_and_parents(second)
+    pairs, mine, theirs = align(flat(first), flat(second)), labels_and_parents(first), labels_and_parents(second)
     assert len(pairs) == largest_matching((first,), (second,))
     assert [pairs[node] for node in sorted(pairs)] == sorted(set(pairs.values()))
     assert all(theirs[partner] == (mine[node][0], pairs.get(mine[node][1])) for node, partner in pairs.items())
@@ -56,8 +66,8 @@ def test_alignment_is_a_largest_matching_that_keeps_labels_parents_and_order(fir
 
 @given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_parses(parts):
-    root = parse("".join(parts))
-    assert size(root.shape()) == len(list(root.walk()))
+    ends = [number + node.size for number, node in enumerate(parse("".join(parts)))]
+    assert ends[0] == len(ends) and all(max(ends[number:end]) == end for number, end in enumerate(ends))
 
 
 @pytest.mark.usefixtures("no_broadcast")
@@ -83,7 +93,7 @@ def test_unmarked_template_is_learned_from_the_hosts_other_pages(spark):
 
 def test_wide_trees_are_aligned_child_by_child():
     def shape(names: list) -> tuple:
-        return "div", tuple((f"div.{name}", (("#text", ()),)) for name in names)
+        return flat(("div", tuple((f"div.{name}", (("#text", ()),)) for name in names)))
 
     pairs = align(shape(["first", *range(0, 900, 2)]), shape([*range(0, 900, 3), "last"]))
     assert pairs == {0: 0} | {3 + n + below: 1 + 2 * n // 3 + below for n in range(0, 900, 6) for below in (0, 1)}
@@ -147,6 +157,75 @@ def test_copies_and_common_lines_are_not_taken_for_template(spark):
     assert extracted(spark, pages) == {n: f"Same\n{body}\nShared line" for n, body in enumerate(bodies)}
 
 
+def test_a_page_is_equally_clean_at_any_depth(spark):
+    def markup(n: int, depth: int) -> str:
+        furniture = f"<nav>Menu {n}</nav>" * (1 + n % 2) + f"<div class=comment>{line(-n)}</div>"
+        return f"{'<div>' * depth}<div>The Site</div>{furniture}<div><h1>Title {n}</h1><p>{line(n)}</div>Small print"
+
+    depths = [depth for depth in (5, 59, 5000) for _ in range(3)]
+    pages = [web_page(n, markup(n, depth), f"{depth}.example") for n, depth in enumerate(depths, 1)]
+    assert extracted(spark, pages) == {n: f"Title {n}\n{line(n)}" for n in range(1, 10)}
+
+
+def test_near_copies_that_are_all_of_their_host_keep_their_article(spark):
+    first, second = line(1, 60), line(2, 60)
+    hosts = {
+        "<h1>T</h1><div>{first}</div><div>Views: {n}</div>": "T\n{first}\nViews: {n}",
+        "<h1>{other}</h1><div>{first}</div>": "{other}\n{first}",
+        "<div>{first}</div><div>{second} edition{n}</div>": "{first}\n{second} edition{n}",
+        "<article><h1>T</h1><p>{first}</article><div>{other}</div>": "T\n{first}",
+    }
+    pages, expected = [], {}
+    for n, (markup, text) in enumerate([*hosts.items()] * 2):
+        parts = {"first": first, "second": second, "n": n, "other": line(10 + n)}
+        pages.append(web_page(n, markup.format(**parts), f"{n % len(hosts)}.example"))
+        expected[n] = text.format(**parts)
+    assert extracted(spark, pages) == expected
+
+
+def test_names_and_inline_elements_remove_furniture_and_nothing_else(spark):
+    body, talk = line(1, 40), line(2, 400)
+    expected = {
+        f'<body class="page sidebar-left"><p>{body}<div class="sidebar-left">Tags</div>': body,
+        f'<div class="page sidebar-left"><p>{body}<div id=main-menu>Home</div></div><footer>End</footer>': body,
+        f'<p>{body}<div class="comments-area">{talk}</div>': body,
+        f'<div class="cookie-notice">{body}</div>': "",
+        f'<article><p>{body}<section id="market-share">Up</section><p class=share-buttons>x</article>': f"{body}\nUp",
+        '<p>One <span class="ad">Buy <span>it</span> now</span>two<span hidden>x</span>.': "One two.",
+        "<p>Press <svg><svg/><text>icon</text></svg> to <button>OK</button> go on.": "Press to go on.",
+        "<div>One <a class=ad href=/x><div>Buy</div></a> two<noscript><p>Scripts</noscript></div>": "One two",
+        "<p>One <span class=ad>never closed<p>Two <svg>never closed</p>Three": "One\nTwo\nThree",
+        '<pre><code>x = 1 <span class="comment"># one</span></code></pre>': "x = 1 # one",
+    }
+    found = extracted(spark, [web_page(n, markup, None) for n, markup in enumerate(expected)])
+    assert dict(zip(expected, found.values())) == expected
+
+
+def test_generated_hosts_give_back_their_articles_and_the_constants_that_counting_finds(spark):
+    generator, pages, articles, constants = random.Random(8), [], {}, {}
+    for host in range(25):
+        lines = [line(1000 + 10 * host + k, generator.choice([2, 6, 40])) for k in range(generator.randint(1, 5))]
+        place, depth, fillings = generator.randint(0, len(lines)), generator.randint(0, 80), Counter()
+        for article in range(generator.randint(2, 6)):
+            body = line(2000 + 10 * host + article, generator.randint(15, 90))
+            fillings.update([*lines, body])
+            for _ in range(generator.choice([1, 1, 8])):
+                title, boxes = f"Title {len(pages)}", [f"<div>{text}</div>" for text in lines]
+                boxes.insert(place, f"<div><h1>{title}</h1><p>{body}</div>")
+                articles[len(pages)] = f"{title}\n{body}"
+                pages.append(web_page(len(pages), "<div>" * depth + "".join(boxes), f"{host}.example"))
+        constants[f"{host}.example"] = sum(count > 1 for count in fillings.values())
+    assert extracted(spark, pages) == articles
+    wrappers = tuples(induce_wrappers(frame(spark, pages, "pages")), "host", "wrapper")
+    assert {host: sum("constant" in slot for slot in json.loads(text)["slots"]) for host, text in wrappers} == constants
+
+
+def test_a_tie_between_shapes_does_not_depend_on_the_order_of_pages(spark):
+    pages = [web_page(n, f"<{tag}>{line(n)}</{tag}>") for n, tag in enumerate(["div", "section"] * 2)]
+    forwards, backwards = (tuples(induce_wrappers(frame(spark, rows, "pages"))) for rows in (pages, pages[::-1]))
+    assert forwards == backwards and len(forwards) == 1
+
+
 def test_odd_pages(spark, tmp_path):
     many = [line(n, 3) for n in range(5000)]
     cases = [
