@@ -5,20 +5,20 @@ a window apart, and items at every offset; so a copy of an item always contains
 of the item's. Fingerprints are cut into four blocks. Two that differ in at most ``radius`` bits differ in at most a
 quarter as many in some block, and the index lists every block value that near.
 
-An edit can move a fingerprint any distance, so shingle-sized windows are looked up too, at every word, among each
-item's *anchors*: its rarest shingles, so many that no passage is similar enough without one. Candidates are then
-verified on their words. Windows are never shuffled: the index is broadcast, in as many portions as its size requires.
+The radius absorbs edits that are scattered over an item: at a similarity of 0.8 they change one word in 25 at most,
+which flips under six bits on average. One edited phrase can flip any number. So an item is also indexed in a second
+class, of about half its size: the largest that must fit into what such an edit leaves intact. Candidates are then
+verified on their words.
 """
 
-from functools import reduce
 from itertools import combinations
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealwright.llm.expressions import document_key, matches
 from dealwright.llm.window_simhash import with_window_simhash
+from dealwright.operators.evaluation import with_computed
 from dealwright.operators.skew import skew_safe_join, spread_small_input
 from dealwright.sources.files import materialize
 
@@ -26,7 +26,7 @@ RADIUS = 7
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 
-# Index rows are of fixed width, so this bounds a broadcast at some 200 MB.
+# Index rows are of fixed width, so this bounds a broadcast at some 200 MB. A larger index is joined by a shuffle.
 MAX_BROADCAST_ENTRIES = 3_000_000
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -34,6 +34,10 @@ _WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
 _BLOCKS = 4
 _BLOCK_BITS = 64 // _BLOCKS
 
+# In a shorter window one changed word already flips more bits than the radius, so in an item's second class such
+# windows are indexed by their exact blocks only.
+_LEAST_TOLERANT_SIZE = 23
+
 # A passage has an eighth more words than its item at each end, to allow for inserted ones.
 _PASSAGE_WORDS = "(n_words + 2 * int(n_words / 8))"
 _CANDIDATE = ("key", "item", "first_word", "n_words")
@@ -79,16 +83,21 @@ def benchmark_passages(
     in lower case, counted from 0. ``similarity`` is the share of the item's distinct shingles that the passage
     holds, each weighted by its inverse frequency among the items, so that wording common to many counts little.
 
-    A passage is any run of words up to a quarter longer than the item, and every item of which one reaches
-    ``min_similarity`` is found, however it was edited. A ``min_similarity`` of 0 asks for no shared wording, and
-    lists what has a window within ``radius``. Null and wordless texts match nothing, on either side. An item shorter
-    than a shingle is one shingle. Repeated rows count once.
+    A passage is any run of words up to a quarter longer than the item. One that reaches ``min_similarity`` with at
+    most two unbroken stretches of the item is always found, and one with more edits if a window stays within
+    ``radius``, as nearly all do. A ``min_similarity`` of 0 asks for no shared wording, and lists what has an item-sized
+    window within ``radius``. Null and wordless texts match nothing, on either side, and so do empty tables. An item
+    shorter than a shingle is one shingle. Repeated rows count once.
+
+    The corpus is fingerprinted once, whatever the benchmark's size, in time and memory linear in each text. Only the
+    documents with a candidate are split into words again.
     """
     items = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0").distinct()
     items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
     shingles = materialize(_weighted_shingles(items, shingle_words))
-    anchors = materialize(_anchors(shingles, min_similarity))
-    candidates = _candidates(docs, materialize(_item_windows(items)), anchors, radius)
+    sized = items.join(_intact_words(shingles, shingle_words, min_similarity), "item")
+    places = _likeliest_places(_near_windows(docs, materialize(_item_windows(sized, radius)), radius))
+    candidates = materialize(_with_surroundings(materialize(places), docs))
 
     verified = _verified(candidates, shingles, shingle_words).where(F.col("similarity") >= min_similarity)
     named = skew_safe_join(materialize(verified), items.select("item", "item_id"), ["item"], "inner", spread_by=["key"])
@@ -118,12 +127,31 @@ def _fingerprinted(rows: DataFrame, stride: str, longest: int) -> DataFrame:
     return with_window_simhash(rows.selectExpr("*", starts), "slice(hashes, start + 1, size)", longest)
 
 
-def _item_windows(items: DataFrame) -> DataFrame:
-    """The fingerprints of each item's windows, of the largest size that a stride cannot step over."""
-    fitting = [F.when(F.size("words") >= size + _stride(size) - 1, size) for size in _WINDOW_SIZES]
-    sized = _with_hashes(items).select("item", "hashes", F.greatest(*fitting).alias("size"))
+def _intact_words(shingles: DataFrame, shingle_words: int, min_similarity: float) -> DataFrame:
+    """Per item, the ``intact`` words that the longer of two stretches has at least, if they reach the similarity."""
+    heavier = "sum(share) OVER (PARTITION BY item ORDER BY share DESC, offset) - share AS heavier"
+    # The margins keep rounding from asking for more than is certain.
+    needed = f"count_if(heavier < {min_similarity - 1e-9})"
+    has_repeats = f"count(*) <= n_words - {shingle_words}"
+    can_break = f"{has_repeats} OR {shingle_words - 1} * min(share) <= {1 - min_similarity + 1e-9}"
+    intact = f"ceil({needed} / if({can_break}, 2, 1)) + {shingle_words - 1}" if min_similarity > 0 else "n_words"
+    of_items = shingles.selectExpr("*", heavier).groupBy("item", "n_words")
+    return of_items.agg(F.expr(f"least(max(n_words), {intact}) AS intact")).drop("n_words")
+
+
+def _item_windows(items: DataFrame, radius: int) -> DataFrame:
+    """The fingerprints of each item's windows in its two classes, with the ``radius`` that each is indexed to."""
+
+    def size_class(n_words: Column) -> Column:
+        """The largest size that a stride cannot step over."""
+        return F.greatest(*[F.when(n_words >= size + _stride(size) - 1, size) for size in _WINDOW_SIZES])
+
+    own, second = size_class(F.size("hashes")), size_class(F.col("intact"))
+    sized = _with_hashes(items).select("item", "hashes", F.explode(F.array_distinct(F.array(own, second))).alias("size"))
+    is_tolerant = F.col("size") >= F.least(own, F.lit(_LEAST_TOLERANT_SIZE))
+    sized = sized.withColumn("radius", F.when(is_tolerant, radius).otherwise(min(radius, _BLOCKS - 1)))
     return _fingerprinted(sized, "1", _WINDOW_SIZES[-1]).selectExpr(
-        "item", "size", "size(hashes) AS n_words", "start AS offset", "fingerprint"
+        "item", "size", "radius", "size(hashes) AS n_words", "start AS offset", "fingerprint"
     )
 
 
@@ -137,61 +165,61 @@ def _block_keys() -> Column:
     return F.expr(f"array({', '.join(keys)})")
 
 
-def _anchors(shingles: DataFrame, min_similarity: float) -> DataFrame:
-    """Index rows for each item's rarest shingles, until all its others together fall short of ``min_similarity``."""
-    with_commoner = F.expr("sum(share) OVER (PARTITION BY item ORDER BY share, xxhash64(shingle), offset)")
-    # The margin keeps a shingle that is needed from being lost to rounding.
-    needed = (with_commoner >= min_similarity - 1e-9) & F.lit(min_similarity > 0)
-    anchors = shingles.withColumn("needed", needed).where("needed").withColumn("words", F.split("shingle", " "))
-    return _with_hashes(anchors).selectExpr(
-        "xxhash64(hashes) AS block", "size(hashes) AS size", "item", "offset", "n_words"
-    )
-
-
-def _candidates(docs: DataFrame, item_windows: DataFrame, anchors: DataFrame, radius: int) -> DataFrame:
-    """Where an item would start in a document that has one of its anchors, or a window within ``radius`` of its own.
-
-    ``surroundings`` has the words of all passages that overlap the item at that place.
-    """
+def _near_windows(docs: DataFrame, item_windows: DataFrame, radius: int) -> DataFrame:
+    """Where an item would start in a document, for each block by which two of their windows meet within the radius."""
     flips = [
         sum(1 << bit for bit in bits)
         for n_bits in range(radius // _BLOCKS + 1)
         for bits in combinations(range(_BLOCK_BITS), n_bits)
     ]
-    windows_of_size = dict(item_windows.groupBy("size").count().collect())
-    anchors_of_size = dict(anchors.groupBy("size").count().collect())
-    n_entries = sum(windows_of_size.values()) * _BLOCKS * len(flips) + sum(anchors_of_size.values())
-    n_portions = max(1, ceil(n_entries / MAX_BROADCAST_ENTRIES))
-    probes = _document_probes(docs, sorted(windows_of_size) or [_WINDOW_SIZES[0]], sorted(anchors_of_size))
-    surroundings = f"slice(words, greatest(first_word - {_PASSAGE_WORDS}, 0) + 1, n_words + 2 * {_PASSAGE_WORDS})"
-
-    def search(portion: int) -> DataFrame:
-        in_portion = F.pmod(F.xxhash64("item", "offset"), F.lit(n_portions)) == portion
-        index = (
-            item_windows.where(in_portion)
-            .withColumn("block", F.explode(_block_keys()))
-            .withColumn("flips", F.explode(F.lit(flips)))
-            .selectExpr("block ^ flips AS block", "fingerprint AS item_fingerprint", "item", "offset", "n_words")
-            .unionByName(anchors.where(in_portion).drop("size"), allowMissingColumns=True)
-        )
-        near = (
-            probes.join(F.broadcast(index), "block")
-            .where(f"item_fingerprint IS NULL OR bit_count(fingerprint ^ item_fingerprint) <= {radius}")
-            .selectExpr("*", "greatest(start - offset, 0) AS first_word")
-        )
-        return materialize(near.selectExpr(*_CANDIDATE, f"{surroundings} AS surroundings").distinct())
-
-    return reduce(DataFrame.unionByName, map(search, range(n_portions)))
+    index = (
+        item_windows.withColumn("flips", F.explode(F.lit(flips)))
+        .where(f"bit_count(flips) <= radius div {_BLOCKS}")
+        .withColumn("block", F.explode(_block_keys()))
+        .selectExpr("block ^ flips AS block", "fingerprint AS own", "radius", "item", "offset", "n_words", "size")
+    )
+    entries_of_size = dict(index.groupBy("size").count().collect())
+    probes = _document_probes(docs, sorted(entries_of_size) or [_WINDOW_SIZES[0]])
+    if sum(entries_of_size.values()) <= MAX_BROADCAST_ENTRIES:
+        met = probes.join(F.broadcast(index.drop("size")), "block")
+    else:
+        # However large the index, it has no more distinct blocks than there are sizes, blocks and block values.
+        in_use = F.broadcast(index.select("block").distinct())
+        met = probes.join(in_use, "block", "left_semi").join(index.drop("size").hint("merge"), "block")
+    near = met.withColumn("distance", F.expr("bit_count(fingerprint ^ own)")).where("distance <= radius")
+    return near.selectExpr("key", "item", "start - offset AS first_word", "n_words", "distance")
+
+
+def _document_probes(docs: DataFrame, sizes: list[int]) -> DataFrame:
+    """A row per block of every window. Generated code hands the word hashes on without copies."""
+    classes = ", ".join(f"named_struct('size', {size}, 'stride', {_stride(size)})" for size in sizes)
+    texts = spread_small_input(docs.select(document_key().alias("key"), "text"))
+    hashed = _with_hashes(texts.select("key", _words().alias("words")))
+    windows = _fingerprinted(hashed.selectExpr("key", "hashes", f"inline(array({classes}))"), "stride", sizes[-1])
+    return windows.select("key", "start", "fingerprint", F.explode(_block_keys()).alias("block"))
+
+
+def _likeliest_places(near: DataFrame) -> DataFrame:
+    """Of the places within a quarter of an item, which share their passages, that with the nearest and most windows."""
+    return (
+        near.groupBy(*_CANDIDATE)
+        .agg(F.expr("struct(min(distance), -count_if(distance = 0), -count(*), first_word) AS doubt"))
+        .groupBy("key", "item", "n_words", F.expr("greatest(first_word, 0) div greatest(n_words div 4, 1)"))
+        .agg(F.expr("greatest(min_by(first_word, doubt), 0) AS first_word"))
+        .select(*_CANDIDATE)
+    )
 
 
-def _document_probes(docs: DataFrame, sizes: list[int], anchor_sizes: list[int]) -> DataFrame:
-    """A row per shingle, and per block of every window. Generated code hands the word arrays on without copies."""
-    kinds = [(size, _stride(size), False) for size in sizes] + [(size, 1, True) for size in anchor_sizes]
-    classes = ", ".join("named_struct('size', {}, 'stride', {}, 'exact', {})".format(*kind) for kind in kinds)
-    texts = spread_small_input(docs.select(document_key().alias("key"), "text"))
-    sized = _with_hashes(texts.select("key", _words().alias("words"))).selectExpr("*", f"inline(array({classes}))")
-    keys = F.when(F.col("exact"), F.expr("array(xxhash64(slice(hashes, start + 1, size)))")).otherwise(_block_keys())
-    return _fingerprinted(sized, "stride", sizes[-1]).withColumn("block", F.explode(keys))
+def _with_surroundings(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the words of all passages that overlap the item at its place."""
+    of_documents = places.groupBy("key").agg(F.collect_list(F.struct(*_CANDIDATE[1:])).alias("places"))
+    texts = docs.select(document_key().alias("key"), "text").join(places.select("key"), "key", "left_semi")
+    surroundings = f"slice(words, greatest(first_word - {_PASSAGE_WORDS}, 0) + 1, n_words + 2 * {_PASSAGE_WORDS})"
+    return (
+        with_computed(texts.dropDuplicates(["key"]).join(of_documents, "key"), "words", _words())
+        .selectExpr("key", "words", "inline(places)")
+        .selectExpr(*_CANDIDATE, f"{surroundings} AS surroundings")
+    )
 
 
 def _shingles(words: Column, shingle_words: int) -> Column:

@@ -40,7 +40,7 @@ def test_adders_take_the_majority_of_each_bit(spark, longest):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_copies_of_any_length_are_found_at_any_offset_with_the_index_in_portions(spark, monkeypatch):
+def test_copies_of_any_length_are_found_at_any_offset_in_one_pass_with_a_large_index(spark, monkeypatch, written_plans):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_ENTRIES", 12_000)
     lengths = [1, 2, 4, 5, 8, 12, 13, 17, 18, 27, 28, 37, 38, 57, 58, 77, 78, 200]
     items = [" ".join(f"item{length}word{n}" for n in range(length)) for length in lengths]
@@ -48,6 +48,24 @@ def test_copies_of_any_length_are_found_at_any_offset_with_the_index_in_portions
     texts = [f"{prose(n, offset)} {items[item]} {prose(-n, n % 3)}" for n, (item, offset) in enumerate(places)]
     expected = [(n, item, offset, lengths[item], 1.0) for n, (item, offset) in enumerate(places)]
     assert passages(spark, texts, items) == expected
+    assert sum("stride#" in plan for plan in written_plans) == 1
+
+
+def test_without_the_hamming_index_nothing_is_found(spark, monkeypatch):
+    windows = decontamination._item_windows
+    monkeypatch.setattr(decontamination, "_item_windows", lambda *given: windows(*given).limit(0))
+    assert passages(spark, [prose(1, 40)], [prose(1, 40)]) == []
+
+
+def test_the_radius_finds_copies_with_as_many_scattered_edits_as_the_similarity_allows(spark):
+    generator, texts = random.Random(9), []
+    items = [prose(length, length, "bb").split() for length in range(54, 254, 4)]
+    for n, item in enumerate(items * 4):
+        places = generator.sample(range(len(item)), (len(item) - 4) // 25)
+        edited = (generator.choice(["", "new", f"{word} new"]) if k in places else word for k, word in enumerate(item))
+        texts.append(f"{prose(n, n % 23)} {' '.join(edited)} {prose(n, 9)}")
+    n_found, n_exact = (len(passages(spark, texts, list(map(" ".join, items)), radius=radius)) for radius in (7, 0))
+    assert n_found >= 0.97 * len(texts) and n_exact < 0.8 * len(texts)
 
 
 @pytest.mark.parametrize("radius", [3, 7])
