@@ -3,6 +3,7 @@
 From Talbot and Osborne, "Smoothed Bloom Filter Language Models" (2007). A count is quantised to its number of binary
 digits, and the key is inserted once for each level up to that number. A lookup probes level after level until one
 is absent. A level is never too low, and each level too many is less likely than the last by the false positive rate.
+Most keys asked for were never counted, so the levels start at 0, and such a key must pass two probes to count at all.
 
 All bits of one entry lie in one 64-bit block (Putze, Sanders and Singler, 2007), so a probe is one memory access.
 """
@@ -11,8 +12,9 @@ import numpy as np
 
 from dealwright.llm.keys import bloom_position, mix
 
-# With six bits set per entry, this gives about one false positive in a hundred.
-BITS_PER_ENTRY = 12
+# With six bits set per entry, about one probe in 55 is a false positive, and so this share of absent keys count.
+BITS_PER_ENTRY = 10
+FALSE_PRESENCE_RATE = 55.0**-2
 _MAX_LEVEL = 63
 
 # For every 12-bit number, the block in which the two bits that it names are set.
@@ -25,8 +27,8 @@ _COUNT_OF_LEVEL = np.concatenate([[0], (3 * 2.0 ** np.arange(_MAX_LEVEL) - 1) /
 def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The blocks of a filter sized for these distinct keys and their positive counts."""
     levels = np.frexp(counts)[1]
-    blocks = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 64, np.uint64)
-    for level in range(1, int(levels.max(initial=0)) + 1):
+    blocks = np.zeros((int(levels.sum()) + len(keys)) * BITS_PER_ENTRY // 64 + 64, np.uint64)
+    for level in range(int(levels.max(initial=0)) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
         hashes = mix(keys, level)
         np.bitwise_or.at(blocks, bloom_position(hashes, 0, len(blocks)), _entry_bits(hashes))
@@ -37,7 +39,7 @@ def estimate_counts(filters: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
     """The count of each key, in the filter that takes up ``sizes`` blocks from ``starts`` in ``filters``."""
     levels = np.zeros(len(keys), np.uint8)
     present, sizes = np.arange(len(keys)), sizes.astype(np.uint64)
-    for level in range(1, _MAX_LEVEL + 1):
+    for level in range(_MAX_LEVEL + 1):
         hashes = mix(keys, level)
         wanted = _entry_bits(hashes)
         further = np.flatnonzero(filters.take(starts + bloom_position(hashes, 0, sizes)) & wanted == wanted)

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealwright.llm.frequency_filter import build_filter, estimate_counts
+from dealwright.llm.frequency_filter import FALSE_PRESENCE_RATE, build_filter, estimate_counts
 from dealwright.llm.keys import GOLDEN_GAMMA, KeyCounts, mix
 from dealwright.llm.tasks import Batches, map_batches, portions, run_bounds, sorted_groups, utf8
 from dealwright.operators.skew import spread_small_input
@@ -33,6 +33,9 @@ PRIOR_WEIGHT = 200.0
 MAX_BROADCAST_BYTES = 256 * 2**20
 TEXT_BYTES_PER_SHARD = 4 * 2**20
 
+# The counts that false positives give to the words after a history weigh at most this share of the prior.
+_FALSE_SHARE = 0.03
+
 _PORTION_BYTES = 2**20
 _BUNDLE_BYTES = 4 * 2**20
 
@@ -50,7 +53,7 @@ Lookup = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class Totals:
-    """The sizes of a model and of its training corpus."""
+    """The sizes of a model and of its training corpus. ``word_mass`` sums the words' counts as the filter has them."""
 
     order: int
     n_shards: int
@@ -58,6 +61,7 @@ class Totals:
     n_texts: int
     n_tokens: int
     n_types: int
+    word_mass: float
 
 
 @dataclass(frozen=True)
@@ -90,15 +94,16 @@ def train_ngram_model(docs: DataFrame, order: int = ORDER) -> NgramModel:
         yield flushed(counted)
 
     partial = map_batches(spread_small_input(texts), count, "shard int, keys binary, counts binary")
-    columns = "shard int, filter binary, words binary, counts binary, n_tokens long"
+    columns = "shard int, filter binary, words binary, counts binary, n_tokens long, word_mass double"
     shards = materialize(map_batches(partial.repartition("shard").sortWithinPartitions("shard"), _build, columns))
     sizes = shards.agg(
         F.expr("sum(length(filter) + length(words) + length(counts))"),
         F.sum("n_tokens"),
         F.expr("sum(length(words)) div 8"),
+        F.sum("word_mass"),
     ).first()
-    n_bytes, n_tokens, n_types = (size or 0 for size in sizes)
-    return NgramModel(shards.drop("n_tokens"), Totals(order, n_shards, n_bytes, n_texts, n_tokens, n_types))
+    n_bytes, *of_words = (size or 0 for size in sizes)
+    return NgramModel(shards.drop("n_tokens", "word_mass"), Totals(order, n_shards, n_bytes, n_texts, *of_words))
 
 
 def score_texts(
@@ -110,11 +115,14 @@ def score_texts(
     """``(doc_id, n_tokens, n_known, base_score, score)`` for every row of ``(doc_id, text)``.
 
     ``score`` is the text's log10 probability. Each order is smoothed towards the one below, as if that had been
-    seen ``prior_weight`` times (MacKay and Peto, 1995), and words are smoothed by adding one. ``base_score`` is
-    the add-one word model alone, from exact counts, and ``n_known`` the number of tokens seen in training.
-
-    A null or blank text is just the end token. Null ids and repeated rows each keep their row. Under a model
-    trained on nothing, all scores are 0.
+    seen ``prior_weight`` times (MacKay and Peto, 1995), and words are smoothed by adding one. Denominators allow for
+    what quantising and false positives add, and the prior grows with a vocabulary whose false positives would rival
+    it. So the probabilities after a word sum to about 1; only a history that one successor dominates, or one of several
+    words, can be off by its count's quantising step. ``base_score`` is the add-one word model alone, from exact
+    counts, and ``n_known`` the number of tokens seen in training.
+
+    A null or blank text is just the end token, and a long one needs some hundred bytes of memory a token. Null ids
+    and repeated rows each keep their row. Under a model trained on nothing, all scores are 0.
     """
     texts = spread_small_input(docs.select(F.col("doc_id").cast("long"), utf8("text")))
     totals = model.totals
@@ -210,34 +218,47 @@ def _build(batches: Batches):
         for batch in rows:
             counted.add(_flat(batch["keys"], np.uint64), _flat(batch["counts"], np.uint32))
         keys, counts = counted.totals()
-        is_word = _is_word(keys)
+        blocks, words, word_counts = build_filter(keys, counts), keys[_is_word(keys)], counts[_is_word(keys)]
+        stored = estimate_counts(blocks, np.zeros(len(words), int), np.full(len(words), len(blocks)), words)
         yield {
             "shard": [shard],
-            "filter": [build_filter(keys, counts).tobytes()],
-            "words": [keys[is_word].tobytes()],
-            "counts": [counts[is_word].tobytes()],
-            "n_tokens": [counts[is_word].sum()],
+            "filter": [blocks.tobytes()],
+            "words": [words.tobytes()],
+            "counts": [word_counts.tobytes()],
+            "n_tokens": [word_counts.sum()],
+            "word_mass": [stored.sum()],
         }
 
 
-def _scores(texts: list[bytes], look_up: Lookup, totals: Totals, prior_weight: float) -> dict:
+def _probabilities(
+    texts: list[bytes], look_up: Lookup, totals: Totals, prior_weight: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For all tokens of the texts: the probability after those before it, the exact count, and the place."""
     keys, complete, places = _ngram_keys(texts, totals.order)
     # Sorted keys walk through the model in order, which spares most cache misses.
     distinct, which = np.unique_inverse(keys)
     estimated, exact = look_up(distinct)
     counts, word_counts = estimated[which], exact[which[0]]
 
-    outcomes = totals.n_tokens + totals.n_types + 1
-    counts[0] = np.minimum(counts[0], totals.n_tokens)
-    probability = (counts[0] + 1) / outcomes
+    counts[0] *= word_counts > 0
+    probability = (counts[0] + 1) / (totals.word_mass + totals.n_types + 1)
+    false_mass = FALSE_PRESENCE_RATE * totals.n_types
+    prior_weight = max(prior_weight, false_mass / _FALSE_SHARE)
     for longer in range(1, totals.order):
         history = np.roll(counts[longer - 1], 1)
         # An n-gram is no more frequent than its two ends, which removes many false positives.
         counts[longer] = np.minimum(counts[longer], np.minimum(history, counts[longer - 1]))
-        smoothed = (counts[longer] + prior_weight * probability) / (history + prior_weight)
-        probability = np.where(complete[longer], smoothed, probability)
+        if longer == 1:
+            # A word's successors add up to its exact count, stretched by quantising as all words together are.
+            history = np.roll(word_counts, 1) * (totals.word_mass / max(totals.n_tokens, 1))
+        smoothed = (counts[longer] + prior_weight * probability) / (history + false_mass + prior_weight)
+        probability = np.where(complete[longer], np.minimum(smoothed, 1), probability)
+    return probability, word_counts, places
 
-    starts = np.flatnonzero(places == 0)
+
+def _scores(texts: list[bytes], look_up: Lookup, totals: Totals, prior_weight: float) -> dict:
+    probability, word_counts, places = _probabilities(texts, look_up, totals, prior_weight)
+    starts, outcomes = np.flatnonzero(places == 0), totals.n_tokens + totals.n_types + 1
     return {
         "n_tokens": np.diff(starts, append=len(places)),
         "n_known": np.add.reduceat(word_counts > 0, starts, dtype=np.int64),

@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 
 from dealwright.llm import ngram_model, queries
-from dealwright.llm.frequency_filter import build_filter, estimate_counts
+from dealwright.llm.frequency_filter import FALSE_PRESENCE_RATE, build_filter, estimate_counts
 from tests.llm.support import ODD_DOCUMENTS, assert_agrees_with_sql, doc, frame, prose, write_folder
-from tests.support import tuples
+from tests.support import read_rows, tuples
 
 
 def quantised(count: int) -> float:
@@ -36,6 +36,27 @@ def test_filter_never_underestimates_and_seldom_overestimates():
     assert (estimates >= expected).all() and (estimates > expected).mean() < 0.012
 
 
+def test_absent_keys_count_at_the_stated_rate():
+    keys = np.random.default_rng(1).integers(0, 2**64, 2_100_000, np.uint64)
+    stored, absent = build_filter(keys[:100_000], np.ones(100_000, int)), keys[100_000:]
+    estimates = estimate_counts(stored, np.zeros(len(absent), int), np.full(len(absent), len(stored)), absent)
+    assert estimates.mean() == pytest.approx(FALSE_PRESENCE_RATE, rel=0.15)
+
+
+def test_probabilities_over_a_large_vocabulary_sum_to_one_after_rare_and_frequent_words(spark, sample_folder):
+    seen = Counter(word for row in read_rows(sample_folder, "documents") for word in row["text"].encode().lower().split())
+    model = ngram_model.train_ngram_model(queries.read_table(spark, sample_folder, "documents"))
+    shards = ngram_model._Shards((row.asDict() for row in model.shards.collect()), model.totals.n_shards)
+    histories = [word for word, _ in seen.most_common(30)] + [b"never-seen"]
+    histories += [word for times in (1, 5, 50) for word in [word for word in seen if seen[word] == times][:3]]
+    assert len(seen) > 50_000
+    for history in histories:
+        # The history stands before every word and, last, before the end.
+        text = b" ".join(history + b" " + word for word in [*seen, b""])
+        probabilities, *_ = ngram_model._probabilities([text], shards.look_up, model.totals, ngram_model.PRIOR_WEIGHT)
+        assert probabilities[1::2].sum() == pytest.approx(1, abs=0.1)
+
+
 def test_exact_columns_equal_sql_on_odd_rows(spark, tmp_path):
     folder = write_folder(tmp_path, documents=[doc(n, prose(n % 20, 50).title()) for n in range(40)] + ODD_DOCUMENTS)
     scores = queries.language_model_scores(spark, folder)
@@ -62,12 +83,14 @@ def test_scores_follow_the_smoothing_formula_with_or_without_a_broadcast(spark,
         ]
 
     seen = Counter(gram for text in training for ending_here in ngrams(text) for gram in ending_here)
-    outcomes = sum(count + 1 for gram, count in seen.items() if len(gram) == 1) + 1
+    words = [count for gram, count in seen.items() if len(gram) == 1]
+    word_mass, false_mass = sum(map(quantised, words)), FALSE_PRESENCE_RATE * len(words)
 
     def log_probability(word: tuple, *longer: tuple) -> float:
-        probability = (quantised(seen[word]) + 1) / outcomes
+        probability = (quantised(seen[word]) + 1) / (word_mass + len(words) + 1)
         for gram in longer:
-            probability = (quantised(seen[gram]) + 5 * probability) / (quantised(seen[gram[:-1]]) + 5)
+            history = seen[gram[:-1]] * word_mass / sum(words) if len(gram) == 2 else quantised(seen[gram[:-1]])
+            probability = (quantised(seen[gram]) + 5 * probability) / (history + false_mass + 5)
         return log10(probability)
 
     model = ngram_model.train_ngram_model(frame(spark, [doc(None, text) for text in training]), order)
