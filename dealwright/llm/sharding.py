@@ -2,19 +2,20 @@
 
 Every node is split along the dimension in which it is widest, at the point that divides its bytes in proportion to
 the shards on either side: the weighted median, for an even number. All nodes of a level are split together. Their
-medians are exact and are found by narrowing histograms, so nothing is sorted and only one row per node is collected.
+medians are exact and come from narrowing histograms, whose size does not depend on the rows. Nothing is sorted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from dealwright.llm.numbering import numbered
-from dealwright.llm.tasks import local_table, utf8
+from dealwright.llm.tasks import local_table, run_bounds, utf8
 from dealwright.operators.skew import skew_safe_join
 from dealwright.sources.files import materialize
 
@@ -22,15 +23,17 @@ DIMENSIONS = ("lang", "source")
 TARGET_BYTES = 2**30
 ROW_OVERHEAD_BYTES = 8
 
-# One row per node of a level is collected and broadcast; this bounds them.
+# A few rows per node of a level are collected and broadcast; this bounds them.
 MAX_SHARDS = 1_000_000
 
-# Equal texts stay in one shard unless together they exceed both the largest document and this share of a shard.
-_WHOLE_GROUP_SHARE = 0.02
+# A cut may miss its median by this share of a shard in order to keep equal texts together.
+TOLERANCE = 0.02
 
-_COORDINATE_BITS = 20
-_TIE_BITS = 42
-_BINS = 4096
+# A position is a coordinate, then a hash of the text, then a hash that tells the text's copies apart.
+_COORDINATE_BITS, _TEXT_BITS, _COPY_BITS = 18, 24, 20
+
+# The bins of a node's histogram. Within these limits, all histograms of a step share the third number.
+_FEWEST_BINS, _MOST_BINS, _ALL_BINS = 8, 4096, 2**18
 
 
 class _Node(NamedTuple):
@@ -45,10 +48,14 @@ class _Node(NamedTuple):
 
 
 class _Search(NamedTuple):
-    """A node's median lies between ``low`` and ``high`` on ``axis``, after ``wanted`` more bytes."""
+    """A node's median lies from ``low`` to ``high`` on ``axis``, after ``wanted`` more bytes.
+
+    The last ``shift`` bits of positions are left out.
+    """
 
     node: int
     axis: int
+    shift: int
     low: int
     high: int
     wanted: float
@@ -60,6 +67,7 @@ def assign_shards(
     target_bytes: int = TARGET_BYTES,
     dimensions: Sequence[str] = DIMENSIONS,
     carry: Column | None = None,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """``(doc_id, size, shard, slot, carried)`` for every row of ``(doc_id, text, *dimensions)``.
 
@@ -68,9 +76,10 @@ def assign_shards(
     shuffled order. ``carried`` is the value of ``carry``, such as the text; nothing else of the texts is shuffled.
 
     A null text is empty. A null category is one of its own, and a null number lies with the smallest. Ties are
-    broken by a hash of the text. Equal texts lie where the copy with the smallest id does, and are parted only if
-    they are too heavy for one shard's tolerance; rows equal in id too are never parted. Every row keeps its own
-    slot. With fewer documents than shards, some shards are empty.
+    broken by a hash of the text. Equal texts lie where the copy with the smallest id does. A cut that falls among them
+    moves to their nearer edge, however many they are, unless that would shift more bytes than both ``tolerance`` of a
+    shard and the largest document; rows equal in id too are never parted. Every row keeps its own slot. A long text
+    is never cut, so some shards may be empty, as with fewer documents than shards. An empty table gives an empty one.
     """
     rows = materialize(_described(docs, dimensions, F.lit(None).cast("string") if carry is None else carry))
     axes = range(len(dimensions) + 1)
@@ -81,15 +90,12 @@ def assign_shards(
     if not 0 < n_shards <= MAX_SHARDS:
         raise ValueError(f"the number of shards must be from 1 to {MAX_SHARDS}, not {n_shards}")
 
-    heaviest_point = max(largest or 1, _WHOLE_GROUP_SHARE * (n_bytes or 0) / n_shards)
-    groups = rows.groupBy("text_hash").agg(
-        F.min(F.struct("doc_id", "values"))["values"].alias("values"),
-        F.ceil(F.sum("size") / heaviest_point).alias("parts"),
-    )
+    groups = rows.groupBy("text_hash").agg(F.min(F.struct("doc_id", "values"))["values"].alias("values"))
     placed = skew_safe_join(rows.drop("values"), groups, ["text_hash"], "inner", spread_by=["doc_id"])
-    rows = materialize(placed.select("doc_id", "size", "carried", "text_hash", _point(lows, highs).alias("point")))
+    rows = materialize(placed.withColumns({"point": _point(lows, highs), "node": F.lit(0)}).drop("values"))
 
-    sharded = _grow_tree(rows, n_shards, axes).withColumnRenamed("node", "shard").drop("point")
+    slack = max(largest or 0, tolerance * (n_bytes or 0) / n_shards)
+    sharded = _grow_tree(rows, n_shards, axes, slack).withColumnRenamed("node", "shard").drop("point")
     slotted = numbered(sharded, "shard", ["doc_id", "text_hash"], "slot", n_rows)
     return slotted.select("doc_id", "size", "shard", "slot", "carried")
 
@@ -125,67 +131,82 @@ def _extremes(array: str, axes: range) -> list[Column]:
 def _point(lows: list[float | None], highs: list[float | None]) -> Column:
     """A long per axis: the value scaled to the corpus's range in the high bits, and a tie-break in the low ones.
 
-    The copies of a heavy text differ in the very lowest bits, so they stay neighbours but can be cut apart.
+    The copies of a text differ in the very lowest bits, so they stay neighbours but can be cut apart.
     """
-    copy = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("doc_id"), F.lit(MAX_SHARDS * 16))).otherwise(0)
-    tie = F.shiftrightunsigned("text_hash", 64 - _TIE_BITS).bitwiseXOR(copy)
+    text, copy = F.shiftrightunsigned("text_hash", 64 - _TEXT_BITS), F.pmod(F.xxhash64("doc_id"), F.lit(2**_COPY_BITS))
+    tie = F.shiftleft(text, _COPY_BITS) + copy
 
     def position(axis: int, low: float, high: float) -> Column:
         scaled = F.try_divide(F.col("values")[axis] - low, F.lit(high - low)) * (2**_COORDINATE_BITS - 1)
-        return F.shiftleft(F.coalesce(scaled.cast("long"), F.lit(0)), _TIE_BITS) + tie
+        return F.shiftleft(F.coalesce(scaled.cast("long"), F.lit(0)), _TEXT_BITS + _COPY_BITS) + tie
 
     return F.array(*[position(axis, low or 0.0, high or 0.0) for axis, (low, high) in enumerate(zip(lows, highs))])
 
 
-def _grow_tree(rows: DataFrame, n_shards: int, axes: range) -> DataFrame:
-    """Add ``node``, the leaf of each row. A node is known by its first shard."""
-    rows = rows.withColumn("node", F.lit(0))
-    level = [_Node(0, n_shards)]
+def _grow_tree(rows: DataFrame, n_shards: int, axes: range, slack: float) -> DataFrame:
+    """Move each row's ``node`` from the root to its leaf. A node is known by its first shard.
+
+    The searches of a level read a narrow copy that is stored for it, so they never replay the cuts above.
+    """
+    points, level = rows.select("node", "point", "size"), [_Node(0, n_shards)]
     while level := [node for node in level if node.end - node.first > 1]:
         nodes = {node.first: node for node in level}
-        cuts = [(first, axis, cut, nodes[first].middle) for first, axis, cut in _weighted_medians(rows, nodes, axes)]
-        table = local_table(rows.sparkSession, cuts, "node int, axis int, cut long, upper int")
-        rows = (
-            rows.join(F.broadcast(table), "node", "left")
-            .withColumn("node", F.expr("if(point[axis] >= cut, upper, node)"))
-            .drop("axis", "cut", "upper")
-        )
+        points = points if level == [_Node(0, n_shards)] else materialize(points)
+        cuts = [(*median, nodes[median[0]].middle) for median in _weighted_medians(points, nodes, axes, slack)]
+        table = F.broadcast(local_table(rows.sparkSession, cuts, "node int, axis int, cut long, upper int"))
+        rows, points = (_descended(frame, table) for frame in (rows, points))
         level = [half for node in level for half in (_Node(node.first, node.middle), _Node(node.middle, node.end))]
     return rows
 
 
-def _weighted_medians(rows: DataFrame, nodes: dict[int, _Node], axes: range) -> list[tuple[int, int, int]]:
+def _descended(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    moved = rows.join(cuts, "node", "left").withColumn("node", F.expr("if(point[axis] >= cut, upper, node)"))
+    return moved.drop("axis", "cut", "upper")
+
+
+def _weighted_medians(
+    rows: DataFrame, nodes: dict[int, _Node], axes: range, slack: float
+) -> Iterator[tuple[int, int, int]]:
     """For each node with rows: its widest axis, and the first position on it that belongs to the upper half."""
     searches = []
     for first, weight, lows, highs in rows.groupBy("node").agg(F.sum("size"), *_extremes("point", axes)).collect():
         if node := nodes.get(first):
-            widths = [(high >> _TIE_BITS) - (low >> _TIE_BITS) for low, high in zip(lows, highs)]
+            lows, highs = ([position >> _COPY_BITS for position in ends] for ends in (lows, highs))
+            widths = [(high >> _TEXT_BITS) - (low >> _TEXT_BITS) for low, high in zip(lows, highs)]
             axis = widths.index(max(widths))
             lower_share = (node.middle - first) / (node.end - first)
-            searches.append(_Search(first, axis, lows[axis], highs[axis], weight * lower_share))
+            searches.append(_Search(first, axis, _COPY_BITS, lows[axis], highs[axis], weight * lower_share))
 
-    cuts = []
     while searches:
         narrowed, searches = _narrow(rows, searches), []
-        for *found, weight in narrowed:
-            search = _Search(*found)
+        for search, weight in narrowed:
             if search.low < search.high:
                 searches.append(search)
+            elif search.shift and min(search.wanted, weight - search.wanted) > slack:
+                first_copy = search.low << search.shift
+                searches.append(search._replace(shift=0, low=first_copy, high=first_copy + 2**search.shift - 1))
             else:
-                cuts.append((search.node, search.axis, search.low + (search.wanted >= weight / 2)))
-    return cuts
+                yield search.node, search.axis, (search.low + (search.wanted >= weight / 2)) << search.shift
 
 
-def _narrow(rows: DataFrame, searches: list[_Search]) -> list[tuple]:
+def _narrow(rows: DataFrame, searches: list[_Search]) -> list[tuple[_Search, int]]:
     """Each search, narrowed to the bin of its range in which the median lies, and that bin's bytes."""
-    ranges = local_table(rows.sparkSession, searches, "node int, axis int, low long, high long, wanted double")
-    bins = (
-        rows.join(F.broadcast(ranges), "node")
-        .withColumn("position", F.expr("point[axis]"))
+    n_bins = min(max(_ALL_BINS // len(searches), _FEWEST_BINS), _MOST_BINS)
+    columns = "node int, axis int, shift int, low long, high long, wanted double"
+    histograms = (
+        rows.join(F.broadcast(local_table(rows.sparkSession, searches, columns)), "node")
+        .withColumn("position", F.expr("shiftright(point[axis], shift)"))
         .where("position BETWEEN low AND high")
-        .groupBy("node", "axis", "wanted", F.expr(f"(position - low) div ((high - low) div {_BINS} + 1) AS bin"))
+        .groupBy("node", F.expr(f"(position - low) div ((high - low) div {n_bins} + 1) AS bin"))
         .agg(F.sum("size").alias("weight"), F.min("position").alias("low"), F.max("position").alias("high"))
+        .toArrow()
+        .sort_by([("node", "ascending"), ("bin", "ascending")])
     )
-    before = F.sum("weight").over(Window.partitionBy("node").orderBy("bin")) - F.col("weight")
-    crossing = bins.withColumn("wanted", F.col("wanted") - before).where("wanted > 0 AND wanted <= weight")
-    return crossing.select(*_Search._fields, "weight").collect()
+    of_node, weights, lows, highs = (histograms[name].to_numpy() for name in ("node", "weight", "low", "high"))
+    narrowed, bounds = [], run_bounds(of_node)
+    for search, start, end in zip(sorted(searches), bounds, bounds[1:]):
+        crossing = start + np.searchsorted(np.cumsum(weights[start:end]), search.wanted)
+        wanted = search.wanted - int(weights[start:crossing].sum())
+        low, high, weight = (int(values[crossing]) for values in (lows, highs, weights))
+        narrowed.append((search._replace(low=low, high=high, wanted=wanted), weight))
+    return narrowed

@@ -3,14 +3,17 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
+from math import log
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from dealwright.llm import queries, sharding
+from dealwright.llm.tasks import local_table
 from tests.llm.support import ODD_DOCUMENTS, doc, frame, prose, write_folder
-from tests.support import in_order, tuples
+from tests.support import in_order, plan_of, tuples
 
 
 def by_shard(rows) -> dict[int, list]:
@@ -48,6 +51,35 @@ def test_cuts_are_exact_medians_of_the_widest_dimension(spark):
     assert len(cells) == 16 and all(len(cell) == 1 for cell in cells)
 
 
+def test_the_tree_equals_one_built_by_sorting_and_joins_without_nested_loops(spark):
+    generator = random.Random(5)
+    lengths, xs, ys = (generator.sample(range(1, 2000), 300) for _ in range(3))
+    axes = [xs, ys, [log(length + 8) for length in lengths]]
+
+    def split(rows: list[int], first: int, end: int) -> dict[int, int]:
+        if end - first == 1:
+            return dict.fromkeys(rows, first)
+        axis = max(axes, key=lambda at: (max(at[n] for n in rows) - min(at[n] for n in rows)) / (max(at) - min(at)))
+        rows, middle = sorted(rows, key=axis.__getitem__), (first + end) // 2
+        below = list(accumulate((lengths[n] + 8 for n in rows), initial=0))
+        wanted = below[-1] * (middle - first) / (end - first)
+        cut = min(reversed(range(len(below))), key=lambda place: abs(below[place] - wanted))
+        return split(rows[:cut], first, middle) | split(rows[cut:], middle, end)
+
+    rows = [(n, "x" * lengths[n], xs[n], ys[n]) for n in range(300)]
+    placed = sharding.assign_shards(local_table(spark, rows, "doc_id long, text string, x int, y int"), 7, dimensions="xy")
+    assert dict(tuples(placed, "doc_id", "shard")) == split(list(range(300)), 0, 7)
+    assert "NestedLoop" not in plan_of(placed)
+
+
+@pytest.mark.parametrize(("n_copies", "shards_with_copies"), [(510, 1), (511, 2)])
+def test_equal_texts_are_parted_only_if_the_shards_would_be_uneven(spark, n_copies, shards_with_copies):
+    docs = spark.range(1000).selectExpr("id AS doc_id", f"greatest(id + 1, {n_copies}) AS x", "lpad(x, 4) AS text")
+    placed = sharding.assign_shards(docs, 2, dimensions=["x"]).collect()
+    assert len({row.shard for row in placed if row.doc_id < n_copies}) == shards_with_copies
+    assert len(by_shard(placed)[0]) == (n_copies if shards_with_copies == 1 else 500)
+
+
 def test_written_shards_hold_every_row_in_slot_order_however_the_input_lies(spark, tmp_path):
     rows = [doc(n, prose(n, 3000)) for n in range(40)] + ODD_DOCUMENTS
     sharding.write_shards(frame(spark, rows), f"{tmp_path}/shards", n_shards=3)
