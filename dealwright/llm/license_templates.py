@@ -21,7 +21,9 @@ BASE_PHRASES = (
 NOTICES = (
     Template("agpl", "under the terms of the GNU [Affero General Public License]"),
     Template("apache-2.0", "Licensed under the [Apache License, Version 2.0]"),
+    Template("apache-2.0", "Licensed under the [Apache Software License, Version 2.0]"),
     Template("apache-2.0", "under the [Apache License 2.0]"),
+    Template("apache-2.0", "under the [Apache 2.0 License]"),
     Template("apache-2.0", "[SPDX-License-Identifier: Apache-2.0]"),
     Template("boost-1.0", "Distributed under the [Boost Software License], Version 1.0"),
     Template("bsd", "[Redistribution and use] in [source and binary forms], with or without modification"),
@@ -29,8 +31,14 @@ NOTICES = (
     Template("cc-by", "licensed under a [Creative Commons Attribution]"),
     Template("cc-by-nc", "[CC BY-NC]"),
     Template("cc-by-nc", "licensed under a [Creative Commons Attribution-NonCommercial]"),
+    Template("cc-by-nc-nd", "[CC BY-NC-ND]"),
+    Template("cc-by-nc-nd", "licensed under a [Creative Commons Attribution-NonCommercial-NoDerivatives]"),
+    Template("cc-by-nc-nd", "licensed under a [Creative Commons Attribution-NonCommercial-NoDerivs]"),
+    Template("cc-by-nc-sa", "[CC BY-NC-SA]"),
+    Template("cc-by-nc-sa", "licensed under a [Creative Commons Attribution-NonCommercial-ShareAlike]"),
     Template("cc-by-nd", "[CC BY-ND]"),
     Template("cc-by-nd", "licensed under a [Creative Commons Attribution-NoDerivatives]"),
+    Template("cc-by-nd", "licensed under a [Creative Commons Attribution-NoDerivs]"),
     Template("cc-by-sa", "[CC BY-SA]"),
     Template("cc-by-sa", "licensed under a [Creative Commons Attribution-ShareAlike]"),
     Template("cc0", "[CC0 1.0] Universal"),

@@ -47,7 +47,8 @@ def scan_licenses(
     templates count from 0, and notices may overlap. Case and ASCII punctuation are ignored. Passing the
     ``licence_word_idf`` of an earlier run saves the first pass.
 
-    A null text has no words and no notices. Null ids and repeated rows each keep their row.
+    A null text has no words and no notices, and a long one is read whole, in linear time and memory. Null ids and
+    repeated rows each keep their row, and an empty table gives an empty one.
     """
     idf = idf or licence_word_idf(docs, templates)
     parsed = [_template_words(template) for template in templates]
@@ -65,6 +66,15 @@ def scan_licenses(
     return spread_small_input(docs.select("doc_id", "text")).select("doc_id", F.inline(F.array(bind(_words(), scan))))
 
 
+def most_specific(notices: Column) -> Column:
+    """The notices without those that only begin a longer one, as "CC BY-NC" begins "CC BY-NC-ND"."""
+
+    def is_continued(notice: Column, following: Column) -> Column:
+        return (following["first_word"] == notice["first_word"]) & (following["last_word"] > notice["last_word"])
+
+    return F.filter(notices, lambda notice, place: ~is_continued(notice, F.get(notices, place + 1)).eqNullSafe(True))
+
+
 def licence_word_idf(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> dict[str, float]:
     """The smoothed IDF, over all documents, of each word of the templates."""
     vocabulary = sorted({word for template in templates for word, _ in _template_words(template)})

@@ -52,21 +52,22 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: where the base phrases stand, the labels of all notices, and the best notice's score."""
+    """Per document: where the base phrases stand, their labels and the most specific others, and the best score."""
 
     def labels(notices: str) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(f"{notices}.label")), ",")
 
     scanned = licenses.scan_licenses(read_table(spark, sf_dir, "documents"))
     base = F.filter("notices", lambda notice: notice["template"] < len(BASE_PHRASES))
-    return scanned.withColumn("base", base).select(
+    reported = F.concat(base, licenses.most_specific(F.col("notices")))
+    return scanned.withColumns({"base": base, "reported": reported}).select(
         "doc_id",
         "n_words",
         F.size("base").cast("long").alias("n_base"),
         F.array_min("base.first_word").alias("first_word"),
         F.array_max("base.first_word").alias("last_word"),
         labels("base").alias("base_labels"),
-        labels("notices").alias("labels"),
+        labels("reported").alias("labels"),
         F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
     )
 

@@ -57,6 +57,16 @@ def test_base_phrases_and_labels_on_odd_rows(spark, tmp_path):
     assert labelled == [(0, "cc-by,reserved", 1.0), (2, "gpl,gpl-3.0", 1.0), (3, "mit", 1.0)]
 
 
+def test_combined_licences_get_their_most_specific_label(spark, tmp_path):
+    expected = {
+        "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License": "cc-by-nc-nd",
+        "CC BY-NC-SA 3.0, except for the pictures: CC BY-ND": "cc-by,cc-by-nc-sa,cc-by-nd",
+        "Licensed under the Apache Software License, Version 2.0": "apache-2.0",
+    }
+    folder = write_folder(tmp_path, documents=[doc(n, text) for n, text in enumerate(expected)])
+    assert tuples(queries.license_scan(spark, folder), "doc_id", "labels") == list(enumerate(expected.values()))
+
+
 def test_base_phrases_of_the_sample(spark, sample_folder):
     assert_agrees_with_sql(queries.license_scan(spark, sample_folder), "base_phrase_places", sample_folder)
 
