@@ -31,6 +31,7 @@ MIN_CONTRAST = 0.25
 
 # The bound on what is collected and broadcast. Beyond it, filters get fuller, and the correction larger.
 MAX_FILTER_BYTES = 64 * 2**20
+MAX_LANGUAGES = 8192
 
 _ORDERS = (2, 4)
 _PROBES = 2
@@ -66,12 +67,20 @@ class LanguageFilters:
         return self.languages[best], float(np.clip(shares[best], 0, 1))
 
 
-def train_language_filters(labelled: DataFrame) -> LanguageFilters:
-    """Filters learned from every whole text of ``(text, lang)``. Rows without a label or a letter teach nothing."""
+def train_language_filters(
+    labelled: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES, max_languages: int = MAX_LANGUAGES
+) -> LanguageFilters:
+    """Filters learned from every whole text of ``(text, lang)``. Rows without a label or a letter teach nothing.
+
+    Together they take ``max_filter_bytes`` at most. More labels than ``max_languages`` are refused, since such a column
+    holds something other than languages.
+    """
     texts = spread_small_input(labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), utf8("text")))
     partial = map_batches(texts, _count_grams, "lang string, gram long, count long")
     counts = materialize(partial.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-    totals = dict(counts.groupBy("lang").sum("count").collect())
+    totals = dict(counts.groupBy("lang").sum("count").take(max_languages + 1))
+    if len(totals) > max_languages:
+        raise ValueError(f"lang has over {max_languages} distinct values")
     languages = sorted(totals)
     if not languages:
         return LanguageFilters([], np.zeros((0, 1), np.uint8), np.zeros(0))
@@ -86,7 +95,7 @@ def train_language_filters(labelled: DataFrame) -> LanguageFilters:
         .where((F.col("share") >= MIN_SHARE) & (F.col("share") >= MIN_CONTRAST * F.col("largest")))
         .select("gram", "language")
     )
-    masks = _bit_sliced_filters(typical, len(languages))
+    masks = _bit_sliced_filters(typical, len(languages), max_filter_bytes)
     fills = [np.mean(masks[number // 8] >> number % 8 & 1) for number in range(len(languages))]
     return LanguageFilters(languages, masks, np.array(fills) ** _PROBES)
 
@@ -96,7 +105,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     ``score``, from 0 to 1, estimates the share of the text's n-grams that are typical of the language. A tie goes
     to the language that sorts first. A null text or one without a letter is ``und`` with the score 0, as is every
-    text if no language was learned. Null ids and repeated rows each keep their row.
+    text if no language was learned. Null ids and repeated rows each keep their row, and an empty table gives an empty
+    one. A long text costs linear time and memory.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
@@ -189,11 +199,11 @@ def _count_grams(batches: Batches):
     yield from flush()
 
 
-def _bit_sliced_filters(typical: DataFrame, n_languages: int) -> np.ndarray:
+def _bit_sliced_filters(typical: DataFrame, n_languages: int, max_bytes: int) -> np.ndarray:
     """The mask table for rows of ``(gram, language)``. Spark combines the bits into 64-bit words."""
     height = ceil(n_languages / 8)
     most_grams = typical.groupBy("language").count().agg(F.max("count")).first()[0] or 0
-    n_slots = min(max(most_grams * _SLOTS_PER_GRAM, 2**16), MAX_FILTER_BYTES // height) // 8 * 8
+    n_slots = min(max(most_grams * _SLOTS_PER_GRAM, 2**16), max_bytes // height) // 8 * 8
 
     def set_bits(batches: Batches):
         for batch in batches:

@@ -26,7 +26,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
 
     Sequences are numbered from 0 and hold at most ``capacity`` tokens, without gaps from offset 0. Pieces of equal
     length are dealt out by a hash of ``doc_id`` and ``piece``. Null ids and repeated rows each get their own place.
-    A length that is null, below 1 or above the capacity is an error.
+    A length that is null, below 1 or above the capacity is an error; long texts come as several pieces. An empty
+    table gives an empty one.
     """
     rows = materialize(pieces.select("doc_id", "piece", "length", F.struct("*").alias("given")))
     histogram = dict(rows.groupBy(F.expr(f"if(length BETWEEN 1 AND {capacity}, length, 0)")).count().collect())

@@ -52,7 +52,8 @@ def judge_quality(
     """The counts of ``text_measures``, ``failed_rules`` and ``kept`` for each row of ``(doc_id, text, lang, source)``.
 
     A null text has no words and fails the base rules. A null language or source is a group like any other.
-    Repeated rows are each counted and judged. A value exactly on a threshold passes.
+    Repeated rows are each counted and judged. A value exactly on a threshold passes. A long text is read whole, and
+    one with repeats needs some twenty times its size in memory. An empty table gives an empty one.
     """
     return _judged(materialize(text_measures(docs).drop("row")), fence_spreads, min_group_documents)
 
@@ -104,7 +105,8 @@ def signal_sketches(measures: DataFrame) -> DataFrame:
     values = [
         F.struct(F.lit(name).alias("signal"), F.expr(rule.ratio).alias("value")) for name, rule in SIGNALS.items()
     ]
-    signals = measures.where("NOT base_failed").select(*_GROUP, F.inline(F.array(*values)))
+    # A filter would be pushed below unstored measures, and would split the text anew for each of its words.
+    signals = measures.select(*_GROUP, F.inline(F.when(~F.col("base_failed"), F.array(*values))))
     return sketches.sketch(signals, [*_GROUP, "signal"], "value")
 
 

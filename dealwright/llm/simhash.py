@@ -53,7 +53,8 @@ def near_duplicate_groups(
 
     Fingerprints are linked if at most ``max_distance`` bits differ, and ``component_id`` is the smallest id that
     links lead to. Null and blank texts have the fingerprint 0 and link like any other. Repeated rows and ids each
-    keep their row. A null id names no group, so a group of only such rows has a null ``component_id``.
+    keep their row. A null id names no group, so a group of only such rows has a null ``component_id``. A long text
+    is hashed whole, in linear time and memory, and an empty table gives an empty one.
     """
     prints = _fingerprints(docs, shingle_words)
     return _with_leaders(prints, max_distance).selectExpr("key.doc_id", "fingerprint", "leader.doc_id AS component_id")

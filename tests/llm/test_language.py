@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter, defaultdict
 from statistics import fmean
 
 import numpy as np
@@ -41,6 +42,30 @@ def test_held_out_labels_are_not_learned_and_odd_rows_get_a_verdict(spark, tmp_p
     assert {row.lang_pred for row in predicted} <= {*SYLLABLES, "", "und"}
 
 
+def test_scores_are_those_of_exact_sets_of_n_grams(filters):
+    def grams(text: str) -> list[str]:
+        padded = f" {' '.join(text.split())} "
+        return [padded[start : start + n] for n in (2, 4) for start in range(len(padded) - n + 1)]
+
+    counts = defaultdict(Counter)
+    for row in LABELLED:
+        counts[row["lang"]].update(grams(row["text"]))
+    shares = {name: {gram: n / seen.total() for gram, n in seen.items()} for name, seen in counts.items()}
+    typical = {
+        name: {gram for gram in own if all(4 * own[gram] >= other.get(gram, 0) for other in shares.values())}
+        for name, own in shares.items()
+    }
+    for seed, (main, other) in enumerate([("aa", "bb"), ("bb", "cc"), ("cc", "aa")] * 5):
+        text = f"{prose(500 + seed, 80, main)} {prose(seed, 2 * seed, other)}"
+        held = {name: fmean(gram in typical[name] for gram in grams(text)) for name in typical}
+        assert filters.predict(text.encode()) == (max(held, key=held.get), pytest.approx(held[main], abs=0.02))
+
+
+def test_a_column_of_junk_labels_is_refused(spark):
+    with pytest.raises(ValueError, match="distinct"):
+        language.train_language_filters(frame(spark, LABELLED), max_languages=2)
+
+
 def test_the_whole_text_decides(filters):
     assert filters.predict(f"{prose(1, 45_000, 'aa')} {prose(2, 60_000, 'cc')}".encode())[0] == "cc"
 
@@ -50,10 +75,9 @@ def test_filters_do_not_depend_on_partitioning(spark, filters):
     assert np.array_equal(language.train_language_filters(reordered).masks, filters.masks)
 
 
-def test_correction_keeps_a_crowded_filter_from_winning(spark, monkeypatch):
-    monkeypatch.setattr(language, "MAX_FILTER_BYTES", 2 * 8000)
+def test_correction_keeps_a_crowded_filter_from_winning(spark):
     rows = [doc(n, script(0x4E00 + 20 * n, n, 200 if n else 12_000), f"l{n:02}") for n in range(11)]
-    crowded = language.train_language_filters(frame(spark, rows))
+    crowded = language.train_language_filters(frame(spark, rows), max_filter_bytes=2 * 8000)
     assert crowded.masks.nbytes <= 2 * 8000 and crowded.false_positive_rates[0] > 0.7
     assert [crowded.predict(script(0x4E00 + 20 * n, 50).encode())[0] for n in range(11)] == crowded.languages
     assert crowded.predict(script(0x5E00, 0).encode())[1] < 0.2

@@ -65,6 +65,20 @@ def test_any_histogram_is_packed_exactly(histogram):
     sequences_needed(histogram, 30)
 
 
+def test_small_plans_are_within_one_sequence_of_the_exhaustive_optimum():
+    def fewest(lengths: list[int], loads: tuple = ()) -> int:
+        if not lengths:
+            return len(loads)
+        first, *rest = lengths
+        added = ((*loads[:n], load + first, *loads[n + 1 :]) for n, load in enumerate((*loads, 0)) if load + first <= 30)
+        return min(fewest(rest, option) for option in {tuple(sorted(option)) for option in added})
+
+    generator = random.Random(2)
+    cases = [sorted(generator.choices(range(5, 21), k=9), reverse=True) for _ in range(40)]
+    excess = [sequences_needed(dict(Counter(lengths)), 30) - fewest(lengths) for lengths in cases]
+    assert set(excess) <= {0, 1} and sum(excess) <= 6
+
+
 def test_the_linear_program_beats_best_fit_where_that_is_at_its_worst():
     # Johnson's example: 51+26+23 and 27+27+23+23 fill 9,000 sequences, where best fit by falling length needs 11,000.
     assert sequences_needed({51: 6000, 27: 6000, 26: 6000, 23: 12_000}, 100) <= 9000 * 1.01

@@ -9,7 +9,7 @@ from dealwright.llm import queries
 from dealwright.sources import files
 from tests.llm.support import ODD_DOCUMENTS, doc, prose, write_folder
 
-NATIVE = [queries.license_scan, queries.quality_verdicts, queries.benchmark_contamination]
+NATIVE = [queries.license_scan, queries.quality_verdicts, queries.benchmark_contamination, queries.personal_data_spans]
 OTHERS = [
     queries.simhash_groups,
     queries.main_texts,
@@ -18,6 +18,7 @@ OTHERS = [
     queries.kd_tree_shards,
     queries.language_model_scores,
     queries.packed_pieces,
+    queries.source_divergence,
     corpus_pipeline.run,
 ]
 

@@ -8,7 +8,7 @@ import pytest
 from dealwright.llm import quality, queries, sketches
 from dealwright.llm.tasks import local_table
 from tests.llm.support import ODD_DOCUMENTS, assert_agrees_with_sql, doc, frame, prose, write_folder
-from tests.support import by_key, in_order, read_rows, tuples
+from tests.support import by_key, in_order, plan_of, read_rows, tuples
 
 
 def with_symbols(seed: int) -> str:
@@ -49,6 +49,32 @@ def test_what_is_normal_in_one_source_fails_in_another(spark):
     assert {n: row.failed_rules for n, row in judged.items() if not row.kept} == {1000: ["symbols"], 1001: ["symbols"]}
 
 
+def test_verdicts_equal_those_from_exact_quartiles_except_within_the_sketches_error(spark):
+    generator = np.random.default_rng(1)
+    marks = {"few": generator.poisson(3, 150) ** 2, "many": generator.poisson(6, 150) ** 3}
+    texts = [(source, f"{prose(n, 50)}{'*' * count}") for source in marks for n, count in enumerate(marks[source])]
+    docs = frame(spark, [doc(n, text, source=source) for n, (source, text) in enumerate(texts)])
+    judged = quality.judge_quality(docs).collect()
+    for source, counts in marks.items():
+        q1, q3 = np.quantile(counts / 50, [0.25, 0.75], method="lower")
+        fence, error = q3 + 3 * (q3 - q1), sketches.RELATIVE_ERROR * (4 * q3 + 3 * q1)
+        clear = [row for row in judged if row.source == source and abs(row.n_symbols / 50 - fence) > error]
+        failed = ["symbols" in row.failed_rules for row in clear]
+        assert failed == [row.n_symbols / 50 > fence for row in clear] and any(failed) and len(clear) > 140
+
+
+def test_a_value_exactly_on_its_threshold_passes(spark):
+    measures = quality.text_measures(frame(spark, [doc(n, prose(1, 40) + "*" * n) for n in (20, 21)]))
+    fences = "map('symbols', named_struct('low', 0D, 'high', 0.5D)) AS fences"
+    judged = quality.apply_thresholds(measures, spark.sql(f"SELECT 'aa' AS lang, 'web' AS source, {fences}"))
+    assert tuples(judged, "doc_id", "kept") == [(20, True), (21, False)]
+
+
+def test_sketches_of_unstored_measures_split_each_text_once(spark, sample_folder):
+    measures = quality.text_measures(queries.read_table(spark, sample_folder, "documents"))
+    assert plan_of(quality.signal_sketches(measures)).count("regexp_extract_all(coalesce(text") == 1
+
+
 def test_verdicts_agree_with_the_samples_labels(spark, sample_folder):
     verdicts = by_key(queries.quality_verdicts(spark, sample_folder), "doc_id")
     labelled = [(row["quality"], verdicts[row["doc_id"]]) for row in read_rows(sample_folder, "labels")]

@@ -1,6 +1,7 @@
 """Writing, normalising and reading web archives. The pages and the damaged files are made up for these tests."""
 
 import gzip
+import hashlib
 import json
 import zlib
 from pathlib import Path
@@ -10,7 +11,7 @@ import pytest
 from dealwright.llm import queries, warc
 from dealwright.llm.warc_records import format_record
 from tests.llm.support import assert_agrees_with_sql, frame, prose, write_folder
-from tests.support import tuples
+from tests.support import in_order, tuples
 
 PAYLOADS = [None, "", "é" * 500, "é" * 500, "x" * 999, "x" * 999, "\r\n\r\nWARC/1.1\r\n", prose(1, 400_000)]
 
@@ -28,7 +29,15 @@ def test_round_trip_of_copies_and_odd_rows(spark, tmp_path):
     pages = pages_of(PAYLOADS + ["hot" * 400] * 50)
     pages += [pages[-1], pages[-2], {"page_id": None, "url": "a\r\nPage-ID: 7", "html": "é" * 500}, {"page_id": -1}]
     folder = write_folder(tmp_path, pages=pages)
-    assert_agrees_with_sql(queries.warc_round_trip(spark, folder), "warc_round_trip", folder)
+    records = queries.warc_round_trip(spark, folder)
+    assert_agrees_with_sql(records, "warc_round_trip", folder)
+
+    payloads, expected = [(page["page_id"], (page.get("html") or "").encode()) for page in pages], []
+    for page_id, payload in payloads:
+        last = max(other for other, same in payloads if same == payload and other is not None)
+        kind = ("revisit", last) if len(payload) >= 1000 and page_id != last else ("response", None)
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
+    assert tuples(records) == in_order(expected)
 
 
 def test_every_record_becomes_one_member_that_the_index_points_at(spark, tmp_path):
