@@ -4,7 +4,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all that the stage before it kept, and is stored as Parquet in
 the shared folder before the next begins. The four filters return their input's rows unchanged, whatever further
-columns these have. An empty table passes through every stage.
+columns these have. An empty table passes through every stage, and every stage reads long texts whole.
 """
 
 import sys
@@ -18,13 +18,21 @@ from dealwright.sources.files import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, too short, too repetitive, or far from what is usual in their language and source."""
+    """Drop texts that are null, too short, too repetitive, or far from what is usual in their language and source.
+
+    A value exactly on a threshold passes, and repeated rows share their verdict.
+    """
     return quality.keep_good_quality(docs)
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those that resemble no language of the labelled documents."""
-    return language.keep_identified(docs, language.train_language_filters(docs))
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: set[str] | None = None
+) -> DataFrame:
+    """Drop texts without letters, and those that resemble no language of the labelled documents, or no ``wanted`` one.
+
+    A tie goes to the language that sorts first, and repeated rows share their verdict.
+    """
+    return language.keep_identified(docs, language.train_language_filters(docs), wanted=wanted)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,12 +41,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the folder's ``benchmark`` table. Null texts hold none."""
+    """Drop documents that hold an item of the folder's ``benchmark`` table. Null texts hold none.
+
+    A similarity exactly on the threshold counts, and repeated rows go or stay together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a training sequence. A null text is empty."""
+    """Give every piece of every row its place in a training sequence. A null text is empty.
+
+    Only texts longer than a sequence are cut. Pieces of equal length, repeated rows included, are dealt out by a hash.
+    """
     return packing_layout(docs)
 
 
