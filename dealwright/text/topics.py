@@ -39,9 +39,9 @@ def discover_topics(
     """One row per topic, strongest first, with its words, its most common sentence and its deals' outcomes.
 
     A telling word occurs in at least ``min_deals`` closed deals, however many others there are, and their losses
-    lie ``min_z`` standard errors above the usual, and further than chance would take any of the words tested.
-    If no word is that clear, as among few deals, those beyond ``min_z`` are given as leads that are not
-    ``significant``. ``loss_lift`` is a topic's losses over the usual ones.
+    lie ``min_z`` standard errors above the usual. A topic is ``significant`` if it and all its words lie further out
+    than chance would take any of the words tested. The others are leads. They are always given, but their words join
+    no significant topic and claim none of its sentences. ``loss_lift`` is a topic's losses over the usual ones.
     ``mentions``, the grouping of words and the example rest on the texts of all owners. ``words`` lists all of a
     topic's words, and ``topic`` names it by the first few.
     """
@@ -51,18 +51,15 @@ def discover_topics(
     tested = materialize(_deal_outcomes(uses, "token").where(judgeable))
     significant = f"z_score >= {math.sqrt(2 * math.log(1 + tested.count()))}"
     stands_out = f"{judgeable} AND z_score >= {min_z} AND loss_lift >= {_MIN_LIFT}"
-    if not tested.where(f"{stands_out} AND {significant}").isEmpty():
-        stands_out += f" AND {significant}"
-    telling = tested.where(stands_out).select("token", "mentions", "loss_lift")
+    telling = tested.where(stands_out).selectExpr("token", "mentions", "loss_lift", f"{significant} AS is_clear")
     telling_uses = materialize(skew_safe_join(uses, telling, ["token"], "inner", spread_by=["id"]))
 
     topic_of = connected_components(_companions(telling_uses)).toDF("token", "topic")
     topic_uses = skew_safe_join(telling_uses, topic_of, ["token"], "left", spread_by=["id"])
     topic_uses = topic_uses.withColumn("topic", F.expr("coalesce(topic, token)"))
     # A sentence counts for its strongest word only, so a common word gets no credit for the company it keeps.
-    mentions = materialize(
-        topic_uses.groupBy("usual_loss", *sentences.columns).agg(F.expr("max(struct(loss_lift, topic)).topic AS topic"))
-    )
+    strongest = F.expr("max(struct(is_clear, loss_lift, topic)).topic AS topic")
+    mentions = materialize(topic_uses.groupBy("usual_loss", *sentences.columns).agg(strongest))
     examples = (
         mentions.groupBy("topic", "sentence")
         .count()
@@ -74,7 +71,8 @@ def discover_topics(
         .join(examples, "topic")
         .join(_deal_outcomes(mentions, "topic").where(stands_out), "topic")
         .withColumn("topic", F.array_join(F.slice("words", 1, _WORDS_IN_NAME), " "))
-        .withColumn("significant", F.expr(significant))
+        .withColumn("significant", F.expr(f"is_clear AND {significant}"))
+        .drop("is_clear")
         .orderBy(F.desc("z_score"), "topic")
     )
 
@@ -133,8 +131,8 @@ def _deal_outcomes(uses: DataFrame, by: str) -> DataFrame:
 
 
 def _companions(telling_uses: DataFrame) -> DataFrame:
-    """Pairs of telling words that mostly follow each other within a sentence."""
-    before = "lag(struct(token, mentions)) OVER (PARTITION BY id, number ORDER BY position) AS before"
+    """Pairs of telling words, both clear or both leads, that mostly follow each other within a sentence."""
+    before = "lag(struct(token, mentions)) OVER (PARTITION BY id, number, is_clear ORDER BY position) AS before"
     rarer, commoner = "least(mentions, before.mentions)", "greatest(mentions, before.mentions)"
     return (
         telling_uses.selectExpr("token", "mentions", before)
@@ -148,8 +146,8 @@ def _companions(telling_uses: DataFrame) -> DataFrame:
 def _topic_words(topic_uses: DataFrame) -> DataFrame:
     """Each topic's words, in the order in which they usually stand."""
     return (
-        topic_uses.groupBy("topic", "token")
+        topic_uses.groupBy("topic", "is_clear", "token")
         .agg(F.expr("avg(position) AS position"))
-        .groupBy("topic")
+        .groupBy("topic", "is_clear")
         .agg(F.expr("sort_array(collect_list(struct(position, token))).token AS words"))
     )

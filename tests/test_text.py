@@ -251,7 +251,7 @@ def test_topics_found_on_older_deals_also_go_with_losses_on_later_ones(spark, la
     closed = [row for row in tables["deals"] if row["stage_semantic_id"] in ("S", "F") and row["date_create"]]
     later_lost = {row["id"]: row["stage_semantic_id"] == "F" for row in closed if row["date_create"].year >= 2025}
     tables["deals"] = [row for row in closed if row["id"] not in later_lost]
-    topics = queries.discover_objection_topics(spark, make_folder(**tables), min_z=3.0).collect()
+    topics = queries.discover_objection_topics(spark, make_folder(**tables), min_z=3.0).where("significant").collect()
 
     later_texts = [
         (set(tokens_of(row["description"], row["call_transcript"])), later_lost[row["owner_id"]])
@@ -303,5 +303,21 @@ def test_a_refresh_scores_only_what_changed_and_updates_old_and_new_owners(spark
     assert tuples(patterns, "deal_id", "positive_ratio") == [(1, None), (2, 1.0), (3, 0.0)]
 
 
+def test_a_strong_topic_removes_no_lead_and_leads_do_not_change_it(spark, make_folder):
+    deals = [{"id": n, "stage_semantic_id": "FS"[n % 2]} for n in range(400)]
+    usual = " ".join(f"слово{n}" for n in range(100))
+    weak = [activity(n, n, description=usual) for n in range(400)]
+    weak += [activity(1000 + n, n, description="упаковка") for n in [*range(0, 48, 2), *range(1, 13, 2)]]
+    strong = [activity(2000 + n, n, description="доставка сорвана") for n in range(200, 300, 2)]
+
+    def topics(activities: list[dict], **options) -> dict:
+        folder = make_folder(deals=deals, activities=activities)
+        return by_key(queries.discover_objection_topics(spark, folder, **options), "topic")
+
+    both = topics(weak + strong)
+    assert {name: topic.significant for name, topic in both.items()} == {"упаковка": False, "доставка сорвана": True}
+    assert topics(weak + strong, min_z=5.0) == {"доставка сорвана": both["доставка сорвана"]}
+
+
 def test_topics_among_few_deals_are_marked_as_mere_leads(spark, sample_folder):
     assert {topic.significant for topic in queries.discover_objection_topics(spark, sample_folder).collect()} == {False}
