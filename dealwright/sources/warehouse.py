@@ -95,8 +95,7 @@ class _Files:
         write = _Write.at(path)
         if write.kind in (_SNAPSHOT, _REWRITE, _FIRST):
             return _Files(path, write.layout, (), write.number, self.commits + 1)
-        earlier = () if write.kind == _FOLDED_CHANGES else self.change_sets
-        return replace(self, change_sets=(*earlier, path), number=write.number, commits=self.commits + 1)
+        return replace(self, change_sets=(*self.change_sets, path), number=write.number, commits=self.commits + 1)
 
 
 class Warehouse:
@@ -313,15 +312,18 @@ class Warehouse:
 
     def _tidy(self, table: Table, files: _Files) -> None:
         """After a write, fold changes that have grown, and give ranges to a table that was written whole and large."""
-        size = self._size(*files.change_sets)
-        if not files.change_sets:
+        sizes = [self._size(path) for path in files.change_sets]
+        if not sizes:
             if not files.layout.is_ranged and suits_ranges(table, self._size(files.snapshot)):
                 self.compact(table.name)
-        elif size > MAX_CHANGE_BYTES and size > MAX_CHANGE_SHARE * self._size(files.snapshot):
+        elif sum(sizes) > MAX_CHANGE_BYTES and sum(sizes) > MAX_CHANGE_SHARE * self._size(files.snapshot):
             self.compact(table.name)
-        elif len(files.change_sets) >= MAX_CHANGE_SETS:
-            folded = _last_changes(table, self._scan_changes(table, files.change_layout, files.change_sets))
-            self._write(table, files, folded, _FOLDED_CHANGES, files.change_layout)
+        elif len(sizes) >= MAX_CHANGE_SETS:
+            # A set that outweighs all later ones stays, so that small batches do not keep rewriting it.
+            kept = len(list(takewhile(lambda n: sizes[n] > sum(sizes[n + 1 :]), range(len(sizes) // 2))))
+            folded = _last_changes(table, self._scan_changes(table, files.change_layout, files.change_sets[kept:]))
+            earlier = replace(files, change_sets=files.change_sets[:kept])
+            self._write(table, earlier, folded, _FOLDED_CHANGES, files.change_layout)
 
     def _write(
         self, table: Table, files: _Files, rows: DataFrame, kind: str, layout: Layout, counts: Observation | None = None

@@ -120,6 +120,16 @@ def test_any_series_of_writes_equals_a_dictionary(spark, warehouse, monkeypatch)
     assert len({Path(file).parent for file in warehouse.read("managers").inputFiles()}) <= 3
 
 
+def test_small_batches_do_not_rewrite_a_large_change_set(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_CHANGE_SETS", 3)
+    large = warehouse.put("managers", spark.range(50_000).selectExpr("id", "'many' AS name"))
+    for key in range(4):
+        warehouse.put("managers", names(spark, (key, "few")), delete_if="id = 0")
+    stored = warehouse.read("managers")
+    assert set(large.inputFiles()) < set(stored.inputFiles())
+    assert tuples(stored.groupBy("name").count()) == [("few", 3), ("many", 49_996)]
+
+
 def test_large_changes_become_a_snapshot(spark, warehouse, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_CHANGE_BYTES", 0)
     warehouse.upsert("managers", names(spark, (3, "E")))
