@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dealwright.operators.evaluation import observed
 from dealwright.operators.merge import literal_rows, union_all
+from dealwright.operators.skew import spread_small_input
 from dealwright.plans.staging import ACCEPTED, FAILED_PAGE, KEYLESS, REJECTS, VERDICT
 from dealwright.schemas import LOADABLE_TABLES, TABLES
 from dealwright.sources.entities import modified_after
@@ -37,7 +38,7 @@ _ENTITIES = (*(entity for entity in LOADABLE_TABLES if entity in LIST_ENTITIES),
 _PAGE = "page struct<entity:string,page_id:bigint,fetched_at:timestamp_ntz>"
 _TEXTS = """page_id bigint, run_id bigint, entity string, page_start bigint, fetched_at timestamp_ntz,
     entity_filter string, failed boolean, error_text string, failed_body string, record_position int, raw_data string"""
-_ENTRIES = f"{_TEXTS}, modified_utc timestamp_ntz, verdict string, modified_by date"
+_ENTRIES = f"{_TEXTS}, needs_care boolean, modified_utc timestamp_ntz, verdict string, modified_by date"
 
 # What a delivery says of each page given to it.
 _SINGLE, _REPEATED, _KNOWN = "single", "repeated", "known"
@@ -59,7 +60,8 @@ class PageFiles:
     def listing(self, spark: SparkSession) -> DataFrame:
         """``(path, length, modified_millis)`` of every file, without opening any."""
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(self.locations))
-        return files.selectExpr("_metadata.file_path AS path", "length", "unix_millis(modificationTime) AS modified_millis")
+        modified = "unix_millis(modificationTime) AS modified_millis"
+        return files.selectExpr("_metadata.file_path AS path", "length", modified)
 
 
 class RawZone:
@@ -123,7 +125,7 @@ class RawZone:
             return read_folders(self._spark, [f"{folder}/pages/state={s}" for s in states if of_pages[s]], _PAGE)
 
         # Bodies meet only the few pages that need care, and only the records of repeated pages are shuffled.
-        texts = record_texts(pages.join(listed(_KNOWN, _REPEATED), "page", "left_anti"))
+        texts = record_texts(spread_small_input(pages, "entity").join(listed(_KNOWN, _REPEATED), "page", "left_anti"))
         if of_pages[_REPEATED]:
             texts = texts.union(record_texts(pages.join(listed(_REPEATED), "page", "left_semi")).distinct())
         of_records = _write_records(texts, f"{folder}/records")
@@ -167,7 +169,8 @@ class RawZone:
             first, last = pages.selectExpr("min(page.fetched_at)", "max(page.fetched_at)").first()
 
         def overlaps(delivery: Row) -> bool:
-            return bool(first and delivery.first_fetch) and first <= delivery.last_fetch and delivery.first_fetch <= last
+            are_dated = bool(first and delivery.first_fetch)
+            return are_dated and first <= delivery.last_fetch and delivery.first_fetch <= last
 
         return self._read("pages", _PAGE, overlaps).select("page")
 
@@ -190,9 +193,9 @@ class RawZone:
 
 def _write_records(texts: DataFrame, path: str) -> dict:
     """Write records and failed pages. Returns the latest modification, and the rejects by verdict and entity."""
-    entries = parsed_entries(texts).where("failed OR raw_data IS NOT NULL").selectExpr("*", VERDICT)
+    entries = parsed_entries(texts.selectExpr("*", "struct(*) AS text")).where("failed OR raw_data IS NOT NULL")
     entries, figures = observed(
-        entries.selectExpr(*texts.columns, "modified_utc", "verdict", _MODIFIED_BY),
+        entries.selectExpr("*", VERDICT).selectExpr("text.*", "modified_utc", "verdict", _MODIFIED_BY),
         last_modified="string(max(modified_utc))",
         **{
             f"{verdict}_{entity}": f"count_if(verdict = '{verdict}' AND entity = '{entity}')"

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from dealwright.operators.skew import spread_small_input
 from dealwright.plans.dictionaries import refresh_dictionaries
 from dealwright.plans.history import extend_history
 from dealwright.plans.raw_zone import PageFiles, RawZone
@@ -17,7 +18,8 @@ from dealwright.plans.stubs import parent_tables, write_stubs
 from dealwright.plans.sync_log import SyncLog, last_completed_starts
 from dealwright.schemas import LOADABLE_TABLES, LOADED_ENTITIES
 from dealwright.session import background_jobs
-from dealwright.sources.pages import record_texts
+from dealwright.sources.entities import page_entity
+from dealwright.sources.pages import pages_of, record_texts
 from dealwright.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -103,11 +105,13 @@ def run_sync(warehouse: Warehouse, settings: SyncSettings, pages: PageFiles | Da
     def stage(entity: str) -> Written:
         if entity not in cutoffs:
             given = pages if isinstance(pages, DataFrame) else pages.read(warehouse.spark)
-            return stage_entity(warehouse, record_texts(given), entity)
+            own_pages = spread_small_input(pages_of(given, page_entity(entity)), "page_id")
+            return stage_entity(warehouse, record_texts(own_pages), entity)
         zone, seen = landed.result(), result.log.last_deliveries[entity]
         texts = zone.records(entity, cutoffs[entity], seen if settings.only_new_pages else 0)
         typed = stage_entity(warehouse, texts, entity)
-        return Written(typed.rows, typed.counts | zone.page_counts(entity, seen) | {"last_delivery": zone.last_delivery})
+        of_pages = zone.page_counts(entity, seen) | {"last_delivery": zone.last_delivery}
+        return Written(typed.rows, typed.counts | of_pages)
 
     with background_jobs(warehouse.spark) as submit:
         # Parsing is most of the work and touches no entity table, so it runs ahead of the ordered writes.

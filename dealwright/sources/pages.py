@@ -46,7 +46,8 @@ def open_pages(pages: DataFrame) -> DataFrame:
 
     A page that ``failed`` has an ``error_text``, and the source's ``error`` code if it sent one. For any other,
     ``elements`` lists an array result, with objects as JSON text and anything else as null; ``result_object``
-    is the JSON text of an object result; and ``total`` is the declared number of records.
+    is the JSON text of an object result; and ``total`` is the declared number of records. Unless it
+    ``needs_care``, none of its numbers is too long for a double.
     """
 
     def member(name: str) -> str:
@@ -64,6 +65,7 @@ def open_pages(pages: DataFrame) -> DataFrame:
             f"nullif({exact_json.unmarked(error)}, '') AS error",
             f"nullif({exact_json.unmarked(member('error_description'))}, '') AS error_description",
             f"{exact_json.unmarked(member('total'))} AS total",
+            "octet_length(marked_body) > octet_length(body) AS needs_care",
         )
         .selectExpr(
             *pages.columns,
@@ -71,6 +73,7 @@ def open_pages(pages: DataFrame) -> DataFrame:
             "error",
             "if(failed, coalesce(error_description, error, 'unreadable'), NULL) AS error_text",
             f"{values.integer('total')} AS total",
+            "needs_care",
             f"if(failed, NULL, transform(as_list.result, element -> {if_object('element')})) AS elements",
             f"if(failed, NULL, {if_object('as_other.result')}) AS result_object",
         )
@@ -84,7 +87,12 @@ def record_texts(pages: DataFrame) -> DataFrame:
     ``failed_body``.
     """
     opened = open_pages(pages).selectExpr(
-        *_PAGE_COLUMNS, "failed", "error_text", "if(failed, body, NULL) AS failed_body", f"{RECORD_TEXTS} AS texts"
+        *_PAGE_COLUMNS,
+        "failed",
+        "error_text",
+        "if(failed, body, NULL) AS failed_body",
+        "needs_care",
+        f"{RECORD_TEXTS} AS texts",
     )
     return opened.selectExpr("* EXCEPT (texts)", "posexplode_outer(texts) AS (record_position, raw_data)")
 
@@ -100,10 +108,10 @@ def parsed_entries(texts: DataFrame, fields: Iterable[str] = (), variants: Itera
     A record gets its ``fetch_order``, its ``id``, its modification time as wall clock (``modified``) and as
     instant (``modified_utc``), and the ``fields`` of :func:`with_fields`.
     """
-    wanted = _exact_fields(values.json_fields, ["ID", "DATE_MODIFY", "LAST_UPDATED", *fields], variants)
+    wanted = _exact_fields(values.json_fields, ["ID", "DATE_MODIFY", "LAST_UPDATED", *fields], variants, "needs_care")
     modified = "if(entity = 'activities', fields.LAST_UPDATED, fields.DATE_MODIFY)"
     return with_computed(texts, "fields", wanted).selectExpr(
-        "*",
+        "* EXCEPT (needs_care)",
         "struct(fetched_at, page_id, record_position) AS fetch_order",
         f"{values.integer('fields.ID')} AS id",
         f"{values.wall_clock(modified)} AS modified",
@@ -124,8 +132,10 @@ def with_fields(rows: DataFrame, fields: Iterable[str], variants: Iterable[str]
     return with_computed(rows, "fields", _exact_fields(values.json_object, fields, variants))
 
 
-def _exact_fields(parse: Callable[[str, str], str], fields: Iterable[str], variants: Iterable[str]) -> Column:
-    """The struct of ``raw_data``'s fields. Only a record with a long number is parsed again for its strings."""
+def _exact_fields(
+    parse: Callable[[str, str], str], fields: Iterable[str], variants: Iterable[str], suspect: str = "true"
+) -> Column:
+    """The struct of ``raw_data``'s fields. A ``suspect`` record with a long number is parsed again for its strings."""
     types = {**dict.fromkeys(fields, "string"), **dict.fromkeys(variants, "variant")}
     struct_type = f"struct<{','.join(f'`{name}`:{sql_type}' for name, sql_type in types.items())}>"
     plain, marked = (parse(text, struct_type) for text in ("raw_data", exact_json.marked("raw_data")))
@@ -134,7 +144,7 @@ def _exact_fields(parse: Callable[[str, str], str], fields: Iterable[str], varia
         for name, sql_type in types.items()
     )
     exact = f"zip_with(array({plain}), array({marked}), (plain, marked) -> if(plain IS NULL, NULL, struct({picked})))"
-    return F.expr(f"if({exact_json.has_long_number('raw_data')}, {exact}[0], {plain})")
+    return F.expr(f"if({suspect} AND {exact_json.has_long_number('raw_data')}, {exact}[0], {plain})")
 
 
 def _with_envelopes(pages: DataFrame) -> DataFrame:
