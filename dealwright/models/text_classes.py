@@ -17,7 +17,7 @@ from dealwright.text.sentiment import activity_texts
 # A word is a feature if its G statistic lies this many standard deviations above that of an unrelated word.
 # With few labels hardly any word does, so some of the best are always kept.
 _SELECTION_DEVIATIONS = 4
-_MIN_VOCABULARY = 50
+MIN_VOCABULARY = 50
 
 # A word's rate in a class is mixed with this share of its overall rate, which allows for wrong labels.
 _SMOOTHING = 0.1
@@ -59,20 +59,21 @@ def with_cohorts(activities: DataFrame, labels: DataFrame, column: str, train_be
     return dated.join(agreed, "activity_id", "left").selectExpr("activity_id", "label", cohort)
 
 
-def classify(texts: DataFrame, cohorts: DataFrame, value: str = "0") -> DataFrame:
+def classify(texts: DataFrame, cohorts: DataFrame, value: str = "0", min_vocabulary: int = MIN_VOCABULARY) -> DataFrame:
     """Learn ``label`` from the ``text`` of the cohort ``train``, and apply the model to all texts.
 
     Adds to ``cohorts`` the likeliest label as ``predicted``, its probability as ``confidence``, and the mean of the
     SQL ``value`` of the label as ``expected``; all are null if there is nothing to learn from. The model is naive
     Bayes on the words that depend on the label; leaving out the rest keeps it from learning names and wrong labels
-    by heart. It is a table of (word, label) pairs, so there may be any number of either.
+    by heart. It is a table of (word, label) pairs, so there may be any number of either. The best
+    ``min_vocabulary`` words are kept even if weak, since few labels single out hardly any.
     """
     cohorts = materialize(cohorts)
     distinct_words = F.array_distinct(words(fold_yo(F.lower("text"))))
     uses = texts.select(F.col("id").alias("activity_id"), distinct_words.alias("words"))
     training = cohorts.where("cohort = 'train'").select("activity_id", "label")
     sizes = training.groupBy("label").agg(F.count("*").alias("size"))
-    pairs = materialize(_word_weights(_one_per_word(uses.join(training, "activity_id")), sizes))
+    pairs = materialize(_word_weights(_one_per_word(uses.join(training, "activity_id")), sizes, min_vocabulary))
 
     # Before any word is seen, a label's odds are its size times the chance that its texts hold no telling word.
     classes = materialize(
@@ -118,7 +119,7 @@ def _exactly_summable(number: str) -> str:
     return f"cast({number} AS decimal(18,14))"
 
 
-def _word_weights(labelled_words: DataFrame, sizes: DataFrame) -> DataFrame:
+def _word_weights(labelled_words: DataFrame, sizes: DataFrame, min_vocabulary: int) -> DataFrame:
     """Per telling word and label that it occurs with, how often it does and what it adds to the label's log odds.
 
     A word is telling if a G-test finds its spread over the labels unlike their priors.
@@ -134,7 +135,7 @@ def _word_weights(labelled_words: DataFrame, sizes: DataFrame) -> DataFrame:
         .agg(F.expr(f"round({statistic}, 6) AS statistic"), F.expr("sum(count) AS texts"))
         .where(f"texts > 1 AND statistic > {freedom}")
     )
-    best = tested.orderBy(F.desc("statistic"), "word").limit(_MIN_VOCABULARY)
+    best = tested.orderBy(F.desc("statistic"), "word").limit(min_vocabulary)
     clear = tested.where(F.col("statistic") >= freedom + _SELECTION_DEVIATIONS * math.sqrt(2 * freedom))
     weight = f"log1p({(1 - _SMOOTHING) / _SMOOTHING}D * count / texts / prior)"
     telling = pairs.join(best.union(clear).distinct(), "word")
