@@ -27,7 +27,8 @@ def attribute_activities(deals: DataFrame, activities: DataFrame) -> DataFrame:
     won or lost on that day or later. ``deal_id`` is the candidate created last, the highest id on a tie. Nulls in
     any of these make no candidate.
     """
-    owned = activities.where(f"owner_type_id IN {tuple(_CUSTOMERS)}").selectExpr("id AS activity_id", *_OWNER, "created")
+    of_customers = activities.where(f"owner_type_id IN {tuple(_CUSTOMERS)}")
+    owned = of_customers.selectExpr("id AS activity_id", *_OWNER, "created")
     moments = materialize(owned.drop("activity_id").dropna().distinct().selectExpr("*", f"{_day('created')} AS day"))
     running = materialize(_running_at(moments, materialize(_runs(deals))))
     linked = skew_safe_join(owned, running, [*_OWNER, "created"], "left", spread_by=["activity_id"])
@@ -39,7 +40,7 @@ def _day(moment: str) -> str:
 
 
 def _runs(deals: DataFrame) -> DataFrame:
-    """A row per customer of each deal that ever ran: when it was ``created``, and its ``last_day`` unless it is open."""
+    """A row per customer of each deal that ever ran: when it was ``created``, and its ``last_day`` if closed."""
     ran = f"date_create IS NOT NULL AND ({IS_OPEN} OR ({IS_CLOSED} AND date(closedate) >= date(date_create)))"
     customers = ", ".join(f"{kind}, {column}" for kind, column in _CUSTOMERS.items())
     return (

@@ -47,11 +47,10 @@ def test_a_customer_with_most_deals_and_activities_equals_pairing_them_all(spark
     def moment():
         return at("1969-12-01") + timedelta(hours=8 * generator.randrange(200))
 
-    deals = [
-        {"id": n, "company_id": n // 1400, "stage_semantic_id": "PSSF"[n % 4], "date_create": moment(), "closedate": moment()}
-        for n in range(1500)
-    ]
+    deals = [{"id": n, "company_id": n // 1400, "stage_semantic_id": "PSSF"[n % 4]} for n in range(1500)]
+    deals = [deal | {"date_create": moment(), "closedate": moment()} for deal in deals]
     activities = [activity(n, n // 1400, moment() if n % 3 else "1970-01-05", owner_type_id=4) for n in range(1500)]
     activities += [activity(-n, 0, f"{n:04d}-06-01", owner_type_id=4) for n in (1, 9999)]
     folder = make_folder(deals=deals, activities=activities)
-    assert_matches_sql(attribute_activities_to_deals(spark, folder), checking_sql(attribute_activities_to_deals), folder)
+    linked = attribute_activities_to_deals(spark, folder)
+    assert_matches_sql(linked, checking_sql(attribute_activities_to_deals), folder)

@@ -38,7 +38,8 @@ def test_a_hundred_thousand_rules_match_brute_force_in_one_scan(spark, make_fold
 
     listed, lengths = set(phrases), set(map(len, phrases))
     held = ({text[start : start + n] for start in range(len(text)) for n in lengths} & listed for text in texts)
-    assert tuples(tags, "deal_id", "detected_objections") == [(n, sorted(found)) for n, found in enumerate(held) if found]
+    expected = [(n, sorted(found)) for n, found in enumerate(held) if found]
+    assert tuples(tags, "deal_id", "detected_objections") == expected
     assert len(re.findall(r"FileScan parquet \[[^\]]*description#", "".join([*written_plans, plan_of(tags)]))) == 1
     assert len(repr(collected)) < 1000
     assert stored[-1].count() < sum(map(len, texts)) / 25

@@ -91,7 +91,8 @@ def test_scheduled_runs_take_each_page_and_reject_once_and_late_pages_undo_nothi
 
     run_sync(warehouse, SyncSettings(FULL, entities=["deals"], dictionaries=False))
     assert main(["rejects", "--folder", str(tmp_path), "--save", f"{tmp_path}/listed"]) == 0
-    assert tuples(spark.read.parquet(f"{tmp_path}/listed"), "page_id", "verdict") == [(5, "keyless"), (6, "failed_page")]
+    listed = spark.read.parquet(f"{tmp_path}/listed")
+    assert tuples(listed, "page_id", "verdict") == [(5, "keyless"), (6, "failed_page")]
 
 
 def test_stops_after_each_step_lose_and_repeat_nothing(spark, tmp_path, land):

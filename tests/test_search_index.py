@@ -23,7 +23,8 @@ def stem(token: str) -> str:
 
 
 def ignored_words(warehouse: Warehouse) -> set[str]:
-    return {row.phrase.lower() for row in warehouse.read("phrase_rules").where("kind = 'stop_word'").dropna(subset="phrase").collect()}
+    rules = warehouse.read("phrase_rules").collect()
+    return {row.phrase.lower() for row in rules if row.kind == "stop_word" and row.phrase}
 
 
 def token_counts(warehouse: Warehouse) -> dict[int, Counter]:
@@ -50,7 +51,8 @@ def warehouse(spark, make_folder) -> Warehouse:
 
 
 def test_the_sample_is_indexed_through_a_load_and_answers_like_the_scans(spark, sample_folder, make_folder):
-    folder = make_folder(**{name: read_rows(sample_folder, name) for name in ("activities", "api_pages", "phrase_rules")})
+    tables = {name: read_rows(sample_folder, name) for name in ("activities", "api_pages", "phrase_rules")}
+    folder = make_folder(**tables)
     warehouse = Warehouse(spark, folder)
     assert queries.maintain_search_index(spark, folder, folder).columns == ["token", "activity_id", "stem", "hits"]
     assert_equals_fresh_index(warehouse)

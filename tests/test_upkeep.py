@@ -25,7 +25,7 @@ MOVED = {"ID": 1, "OWNER_TYPE_ID": 2, "OWNER_ID": 2, "LAST_UPDATED": "2025-10-31
 def warehouse(spark, make_folder) -> Warehouse:
     folder = make_folder(
         deals=[{"id": n, "stage_semantic_id": "PPPS"[n - 1], "date_create": at("2025-01-01")} for n in (1, 2, 3, 4)],
-        activities=[activity(1, 1, "2025-01-02", description="дорого"), activity(2, 3, "2025-01-03", description="рад")],
+        activities=[activity(1, 1, "2025-01-02", description="дорого"), activity(2, 3, description="рад")],
         phrase_rules=[rule("objection", "price", "дорого"), rule("sentiment", "positive", "рад")],
         api_pages=[page(1, "activities", [MOVED])],
     )
