@@ -44,7 +44,8 @@ def test_absent_keys_count_at_the_stated_rate():
 
 
 def test_probabilities_over_a_large_vocabulary_sum_to_one_after_rare_and_frequent_words(spark, sample_folder):
-    seen = Counter(word for row in read_rows(sample_folder, "documents") for word in row["text"].encode().lower().split())
+    rows = read_rows(sample_folder, "documents")
+    seen = Counter(word for row in rows for word in row["text"].encode().lower().split())
     model = ngram_model.train_ngram_model(queries.read_table(spark, sample_folder, "documents"))
     shards = ngram_model._Shards((row.asDict() for row in model.shards.collect()), model.totals.n_shards)
     histories = [word for word, _ in seen.most_common(30)] + [b"never-seen"]

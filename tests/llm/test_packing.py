@@ -70,8 +70,8 @@ def test_small_plans_are_within_one_sequence_of_the_exhaustive_optimum():
         if not lengths:
             return len(loads)
         first, *rest = lengths
-        added = ((*loads[:n], load + first, *loads[n + 1 :]) for n, load in enumerate((*loads, 0)) if load + first <= 30)
-        return min(fewest(rest, option) for option in {tuple(sorted(option)) for option in added})
+        added = ((*loads[:n], load + first, *loads[n + 1 :]) for n, load in enumerate((*loads, 0)))
+        return min(fewest(rest, option) for option in {tuple(sorted(way)) for way in added if max(way) <= 30})
 
     generator = random.Random(2)
     cases = [sorted(generator.choices(range(5, 21), k=9), reverse=True) for _ in range(40)]

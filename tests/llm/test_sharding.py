@@ -67,7 +67,8 @@ def test_the_tree_equals_one_built_by_sorting_and_joins_without_nested_loops(spa
         return split(rows[:cut], first, middle) | split(rows[cut:], middle, end)
 
     rows = [(n, "x" * lengths[n], xs[n], ys[n]) for n in range(300)]
-    placed = sharding.assign_shards(local_table(spark, rows, "doc_id long, text string, x int, y int"), 7, dimensions="xy")
+    docs = local_table(spark, rows, "doc_id long, text string, x int, y int")
+    placed = sharding.assign_shards(docs, 7, dimensions=["x", "y"])
     assert dict(tuples(placed, "doc_id", "shard")) == split(list(range(300)), 0, 7)
     assert "NestedLoop" not in plan_of(placed)
 
