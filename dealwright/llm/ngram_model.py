@@ -11,7 +11,7 @@ are known by 64-bit hashes.
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from math import ceil
 from uuid import uuid4
 
@@ -129,7 +129,7 @@ def score_texts(
     if totals.n_bytes > max_broadcast_bytes:
         return _score_by_shuffle(texts, model, prior_weight)
 
-    fetched = (row.asDict() for row in model.shards.toLocalIterator(prefetchPartitions=True))
+    fetched = (row.asDict() for row in model.shards.toLocalIterator())
     shared = docs.sparkSession.sparkContext.broadcast(_Shards(fetched, totals.n_shards))
 
     def score(batches: Batches):
@@ -146,15 +146,17 @@ class _Shards:
     def __init__(self, rows: Iterable[dict], n_shards: int) -> None:
         # A last, empty shard and a last, impossible word catch the searches that find nothing.
         absent = {"shard": n_shards, "filter": bytes(8), "words": b"\xff" * 8, "counts": bytes(8)}
-        rows = [*sorted(rows, key=lambda row: row["shard"]), absent]
+        # Each filter is appended as it arrives, so that the filters are never in memory twice.
+        filters, shards = bytearray(), []
+        for row in chain(rows, [absent]):
+            shards.append((row["shard"], len(filters) // 8, len(row["filter"]) // 8, row["words"], row["counts"]))
+            filters += row["filter"]
+        numbers, starts, sizes, words, counts = zip(*sorted(shards))
         self._n_shards = n_shards
-        self._numbers = np.array([row["shard"] for row in rows])
-        self._sizes = np.array([len(row["filter"]) // 8 for row in rows])
-        self._starts = np.cumsum(self._sizes) - self._sizes
-        self._filters, self._words, self._counts = (
-            np.frombuffer(b"".join([row.pop(column) for row in rows]), kind)
-            for column, kind in (("filter", np.uint64), ("words", np.uint64), ("counts", np.int64))
-        )
+        self._numbers, self._starts, self._sizes = map(np.array, (numbers, starts, sizes))
+        self._filters = np.frombuffer(filters, np.uint64)
+        self._words, self._counts = np.frombuffer(b"".join(words), np.uint64), np.frombuffer(b"".join(counts), np.int64)
+        self._counts = self._counts.astype(np.min_scalar_type(self._counts.max()))
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         shard = _find(self._numbers, _shard_of(keys, self._n_shards))
