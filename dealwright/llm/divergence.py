@@ -51,8 +51,12 @@ def audit_sources(
     groups = materialize(_groups(docs, terms, uses))
 
     def probability(count: str, n_uses: str) -> str:
-        smoothed = f"cast({count} + {smoothing} AS decimal(19, 0))"
-        return f"1 + ({PARTS} * {smoothed}) div greatest({n_uses} + {smoothing} * n_terms, {smoothing})"
+        """Decimals are slow, so they are kept for counts whose product would not fit a long."""
+        outcomes = f"greatest({n_uses} + {smoothing} * n_terms, {smoothing})"
+        as_long, as_decimal = (
+            f"({PARTS} * cast({count} + {smoothing} AS {kind})) div {outcomes}" for kind in ("bigint", "decimal(19, 0)")
+        )
+        return f"1 + if({count} + {smoothing} < {2**63 // PARTS}, {as_long}, {as_decimal})"
 
     rated = skew_safe_join(uses, groups, ["lang", "source"], "inner", spread_by=["term"]).selectExpr(
         "*", f"{probability('count', 'n_uses')} AS p", f"{probability('lang_count', 'lang_uses')} AS q"
@@ -99,12 +103,12 @@ def _pair_divergences(rated: DataFrame, unused: DataFrame) -> DataFrame:
     rest = unused.selectExpr(*shared, "NULL AS term", "n_terms", f"explode(sequence(0L, {n_slices} - 1)) AS slice")
     tiled = (
         used.unionByName(rest)
-        .selectExpr("*", f"pmod(xxhash64(source), {n_blocks}) AS own", f"explode(sequence(0L, {n_blocks} - 1)) AS other")
+        .selectExpr("*", f"pmod(xxhash64(source), {n_blocks}) AS own")
+        .selectExpr("*", f"explode(sequence(0L, {n_blocks} - 1)) AS other")
         .selectExpr("* EXCEPT (n_sources, other)", "least(own, other) AS first", "greatest(own, other) AS second")
     )
-    sums = map_groups(
-        tiled, ["lang", "slice", "first", "second"], _compare_tile, "lang string, source string, item string, value long"
-    )
+    columns = "lang string, source string, item string, value long"
+    sums = map_groups(tiled, ["lang", "slice", "first", "second"], _compare_tile, columns)
     return sums.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
 

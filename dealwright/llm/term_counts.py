@@ -10,8 +10,6 @@ term is in so many: either one of its chunks has a full list, or all their lists
 tally per key and language for many megabytes of text, so neither a frequent word nor a large source is hot.
 """
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,9 +23,10 @@ from dealwright.operators.skew import spread_small_input
 # All of ASCII but its letters.
 _SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
-# So much text is split at once, and so many bytes of tallies are merged at once.
-_PORTION_BYTES = 4 * 2**20
-_MERGE_BYTES = 48 * 2**20
+# So much text is tallied at once, gathered from portions of the second size; so many bytes of tallies are merged.
+_TALLY_BYTES = 28 * 2**20
+_PORTION_BYTES = 2**20
+_MERGE_BYTES = 8 * 2**20
 
 _TALLIES = "key string, lang string, sources array<string>, counts array<long>, documents array<long>"
 
@@ -43,8 +42,8 @@ def count_terms(docs: DataFrame, min_documents: int) -> DataFrame:
     texts = spread_small_input(docs.select(document, *map(or_empty, ("text", "lang", "source"))))
 
     def count_chunks(batches: Batches):
-        tallies = (_chunk_tallies(batch, min_documents) for batch in portions(batches, "text", _PORTION_BYTES))
-        return (_merged(gathered, min_documents) for gathered in _gathered(tallies))
+        gathered = _gathered(portions(batches, "text", _PORTION_BYTES), _TALLY_BYTES)
+        return (_chunk_tallies(batch, min_documents) for batch in gathered)
 
     def hand_to_terms(batches: Batches):
         return (_merged(_term_tallies(chunks), min_documents) for chunks in _whole_keys(batches, min_documents))
@@ -61,12 +60,13 @@ def count_terms(docs: DataFrame, min_documents: int) -> DataFrame:
 
 def _chunk_tallies(docs: pa.RecordBatch, min_documents: int) -> pa.RecordBatch:
     """Count the chunks of each document, and add the documents up."""
-    split = pc.ascii_split_whitespace(docs["text"])
-    chunks, chunk_of = _encoded(split.flatten())
+    docs = docs.sort_by("lang")
+    chunks, chunk, row, counts = _chunks_per_text(docs["text"])
     (langs, lang_of), (sources, source_of) = _encoded(docs["lang"]), _encoded(docs["source"])
-    chunk, row, counts = _summed(chunk_of, pc.list_parent_indices(split).to_numpy(), len(docs))
-    heads, head = _encoded(pa.array(chunk * len(langs) + lang_of[row]))
-    chunk, lang = np.divmod(heads.to_numpy(), len(langs))
+    # The rows of a chunk come in order, so those of one language are a run.
+    bounds = run_bounds(chunk * len(langs) + lang_of[row])
+    head = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    chunk, lang = chunk[bounds[:-1]], lang_of[row[bounds[:-1]]]
     documents, document_of = _encoded(docs["document"])
     return pa.record_batch(
         {
@@ -78,6 +78,13 @@ def _chunk_tallies(docs: pa.RecordBatch, min_documents: int) -> pa.RecordBatch:
     )
 
 
+def _chunks_per_text(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct chunks; and by chunk and row, each pair of a chunk's place and a row that has it, and how often."""
+    split = pc.ascii_split_whitespace(texts)
+    chunks, chunk_of = _encoded(split.flatten())
+    return chunks, *_summed(chunk_of, pc.list_parent_indices(split).to_numpy(), len(texts))
+
+
 def _term_tallies(chunks: pa.RecordBatch) -> pa.RecordBatch:
     """Tokenize each distinct chunk, and repeat its tallies under each of its terms."""
     distinct, chunk_of = _encoded(chunks["key"])
@@ -148,23 +155,23 @@ def _encoded(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
 
 
-def _gathered(batches: Iterable[pa.RecordBatch]) -> Batches:
-    """The same rows in batches that are worth merging."""
+def _gathered(batches: Batches, least_bytes: int) -> Batches:
+    """The same rows in larger batches."""
     pending, size = [], 0
     for batch in batches:
         pending.append(batch)
         size += batch.nbytes
-        if size >= _MERGE_BYTES:
+        if size >= least_bytes:
             gathered, pending, size = pa.concat_batches(pending), [], 0
             yield gathered
     if pending:
         yield pa.concat_batches(pending)
 
 
-def _whole_keys(batches: Batches, min_documents: int) -> Iterator[pa.RecordBatch]:
+def _whole_keys(batches: Batches, min_documents: int) -> Batches:
     """Merge tallies that are sorted by key, so that no key is in two batches. A long run is merged as it comes."""
     unfinished = []
-    for gathered in _gathered(batches):
+    for gathered in _gathered(batches, _MERGE_BYTES):
         merged = _merged(pa.concat_batches([*unfinished, gathered]), min_documents)
         is_last = pc.equal(merged["key"], gathered["key"][-1])
         unfinished = [merged.filter(is_last)]
