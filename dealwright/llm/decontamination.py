@@ -30,6 +30,11 @@ MIN_SIMILARITY = 0.8
 MAX_BROADCAST_ENTRIES = 3_000_000
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+
+# Words of up to so many characters vote together with the next. They are the commonest, and alone they would pull the
+# fingerprints of unrelated windows together.
+_SHORT_WORD = 3
+
 _WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
 _BLOCKS = 4
 _BLOCK_BITS = 64 // _BLOCKS
@@ -114,7 +119,8 @@ def _words() -> Column:
 
 
 def _with_hashes(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    follower = f"if(length(word) <= {_SHORT_WORD}, get(words, place + 1), NULL)"
+    return rows.withColumn("hashes", F.expr(f"transform(words, (word, place) -> xxhash64(word, {follower}))"))
 
 
 def _stride(size: int) -> int:
@@ -124,7 +130,9 @@ def _stride(size: int) -> int:
 def _fingerprinted(rows: DataFrame, stride: str, longest: int) -> DataFrame:
     """One row with its fingerprint for each window of ``size`` words that starts at a multiple of ``stride``."""
     starts = f"explode(if(size(hashes) >= size, sequence(0, size(hashes) - size, {stride}), NULL)) AS start"
-    return with_window_simhash(rows.selectExpr("*", starts), "slice(hashes, start + 1, size)", longest)
+    # The last word always votes alone, so that nothing outside a window counts.
+    last = "xxhash64(get(words, start + size - 1))"
+    return with_window_simhash(rows.selectExpr("*", starts), "slice(hashes, start + 1, size - 1)", longest, last)
 
 
 def _intact_words(shingles: DataFrame, shingle_words: int, min_similarity: float) -> DataFrame:
@@ -147,7 +155,7 @@ def _item_windows(items: DataFrame, radius: int) -> DataFrame:
         return F.greatest(*[F.when(n_words >= size + _stride(size) - 1, size) for size in _WINDOW_SIZES])
 
     own, second = size_class(F.size("hashes")), size_class(F.col("intact"))
-    sized = _with_hashes(items).select("item", "hashes", F.explode(F.array_distinct(F.array(own, second))).alias("size"))
+    sized = _with_hashes(items).withColumn("size", F.explode(F.array_distinct(F.array(own, second))))
     is_tolerant = F.col("size") >= F.least(own, F.lit(_LEAST_TOLERANT_SIZE))
     sized = sized.withColumn("radius", F.when(is_tolerant, radius).otherwise(min(radius, _BLOCKS - 1)))
     return _fingerprinted(sized, "1", _WINDOW_SIZES[-1]).selectExpr(
@@ -191,11 +199,11 @@ def _near_windows(docs: DataFrame, item_windows: DataFrame, radius: int) -> Data
 
 
 def _document_probes(docs: DataFrame, sizes: list[int]) -> DataFrame:
-    """A row per block of every window. Generated code hands the word hashes on without copies."""
+    """A row per block of every window. Generated code hands the word arrays on without copies."""
     classes = ", ".join(f"named_struct('size', {size}, 'stride', {_stride(size)})" for size in sizes)
     texts = spread_small_input(docs.select(document_key().alias("key"), "text"))
     hashed = _with_hashes(texts.select("key", _words().alias("words")))
-    windows = _fingerprinted(hashed.selectExpr("key", "hashes", f"inline(array({classes}))"), "stride", sizes[-1])
+    windows = _fingerprinted(hashed.selectExpr("*", f"inline(array({classes}))"), "stride", sizes[-1])
     return windows.select("key", "start", "fingerprint", F.explode(_block_keys()).alias("block"))
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 MAX_WINDOW = 63
 
 
-def with_window_simhash(rows: DataFrame, window: str, longest: int) -> DataFrame:
-    """Add ``fingerprint``: the bits set in most elements of the SQL array ``window``.
+def with_window_simhash(rows: DataFrame, window: str, longest: int, further: str | None = None) -> DataFrame:
+    """Add ``fingerprint``: the bits set in most elements of the SQL array ``window`` and one ``further`` SQL value.
 
-    Every window must have an odd number of longs, ``longest`` at most. The 64 vote counts are kept bit-sliced: a
+    These must always be an odd number of longs, ``longest`` at most. The 64 vote counts are kept bit-sliced: a
     full adder turns three words of one weight into one of that weight and one of the next, for all bits at once.
     Among 2**k - 1 votes, the highest bit of the count says whether they are a majority. Shorter windows are filled
     up with pairs of opposite votes.
@@ -19,11 +19,14 @@ def with_window_simhash(rows: DataFrame, window: str, longest: int) -> DataFrame
         raise ValueError(f"the code for windows of over {MAX_WINDOW} words is too long for the JVM to compile")
     carried = rows.columns
     digits = longest.bit_length()
-    votes = [f"coalesce(get(_window, {place}), {-(place % 2)}L)" for place in range(2**digits - 1)]
+    votes = [further] if further else []
+    for place in range(2**digits - 1 - len(votes)):
+        filler, element = f"{-(place % 2)}L", f"coalesce(get(_window, {place}), 0L)"
+        votes.append(f"if(_size > {place}, {element}, {filler})" if place < longest else filler)
     by_weight = [votes] + [[] for _ in range(digits - 1)]
     names = (f"_wire_{number}" for number in count())
 
-    rows = rows.selectExpr("*", f"{window} AS _window")
+    rows = rows.selectExpr("*", f"{window} AS _window").selectExpr("*", "size(_window) AS _size")
     while not by_weight[-1]:
         layer = [{next(names): wire for wire in wires} for wires in _add_triples(by_weight)]
         rows = rows.selectExpr(*carried, *[f"{wire} AS {name}" for wires in layer for name, wire in wires.items()])
