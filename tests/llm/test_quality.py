@@ -51,7 +51,7 @@ def test_what_is_normal_in_one_source_fails_in_another(spark):
 
 def test_verdicts_equal_those_from_exact_quartiles_except_within_the_sketches_error(spark):
     generator = np.random.default_rng(1)
-    marks = {"few": generator.poisson(3, 150) ** 2, "many": generator.poisson(6, 150) ** 3}
+    marks = {source: generator.lognormal(mean, 1.2, 150).astype(int) for source, mean in (("few", 2), ("many", 5))}
     texts = [(source, f"{prose(n, 50)}{'*' * count}") for source in marks for n, count in enumerate(marks[source])]
     docs = frame(spark, [doc(n, text, source=source) for n, (source, text) in enumerate(texts)])
     judged = quality.judge_quality(docs).collect()
