@@ -23,7 +23,6 @@ CONTEXT_CHARS = 40
 CONTEXT_WEIGHT = 0.3
 
 _CUT, _STAND_IN = "\x00", "\x01"
-_SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 
 
 def find_personal_data(
@@ -62,16 +61,25 @@ def personal_spans(
 ) -> Column:
     """The spans of a text, as :func:`find_personal_data` describes them."""
 
-    def of_kind(plain: Column, recogniser: Recogniser) -> Column:
-        def of_marked(marked: Column) -> Column:
-            spans = bind(F.split(marked, _CUT), lambda pieces: _confirmed_spans(pieces, recogniser))
-            return F.when(marked.contains(_CUT), spans).otherwise(F.array().cast(_SPANS))
+    def of_all_kinds(plain: Column) -> Column:
+        def where_possible(signs: Column) -> Column:
+            found = [F.when(signs.rlike(kind.needs), _spans_of_kind(plain, kind, min_score)) for kind in recognisers]
+            return F.flatten(F.filter(F.array(*found), lambda spans: spans.isNotNull()))
 
-        spans = bind(F.regexp_replace(plain, recogniser.pattern, f"{_CUT}$0{_CUT}"), of_marked)
-        return spans if recogniser.always_reported else F.filter(spans, lambda span: span["score"] >= min_score)
+        return bind(F.regexp_replace(plain, "[^0123456789@+]++", ""), where_possible)
 
-    without_cuts = F.replace(F.coalesce(text, F.lit("")), F.lit(_CUT), F.lit(_STAND_IN))
-    return bind(without_cuts, lambda plain: F.concat(*[of_kind(plain, recogniser) for recogniser in recognisers]))
+    return bind(F.replace(F.coalesce(text, F.lit("")), F.lit(_CUT), F.lit(_STAND_IN)), of_all_kinds)
+
+
+def _spans_of_kind(text: Column, recogniser: Recogniser, min_score: float) -> Column:
+    """The spans that are to be reported, or null if the pattern proposes none."""
+
+    def of_marked(marked: Column) -> Column:
+        spans = bind(F.split(marked, _CUT), lambda pieces: _confirmed_spans(pieces, recogniser))
+        return F.when(marked.contains(_CUT), spans)
+
+    spans = bind(F.regexp_replace(text, recogniser.pattern, f"{_CUT}$0{_CUT}"), of_marked)
+    return spans if recogniser.always_reported else F.filter(spans, lambda span: span["score"] >= min_score)
 
 
 def _confirmed_spans(pieces: Column, recogniser: Recogniser) -> Column:

@@ -20,7 +20,8 @@ class Recogniser:
     ``pattern`` is a Java regular expression whose matches have two characters or more, none of them a control
     character. A match that ``confirms`` accepts starts with ``score``. The lower-case words in ``supporting`` raise
     that if one stands nearby, and those in ``opposing`` lower it. A kind that is ``always_reported`` is listed
-    whatever its score.
+    whatever its score. The pattern is tried only on texts whose digits, at signs and plus signs, with all else left
+    out, hold a match of ``needs``.
     """
 
     kind: str
@@ -30,6 +31,7 @@ class Recogniser:
     supporting: str
     opposing: str = ""
     always_reported: bool = False
+    needs: str = ""
 
 
 def passes_luhn(number: Column) -> Column:
@@ -113,6 +115,7 @@ BASE_RECOGNISERS = (
         "contact email mail mailto write kontakt courriel contacto correo",
         "clone scp ssh",
         always_reported=True,
+        needs="@",
     ),
     Recogniser(
         "ip",
@@ -122,6 +125,7 @@ BASE_RECOGNISERS = (
         "address client host ip login server adresse serveur dirección servidor",
         "build chapter release section version kapitel chapitre versión",
         always_reported=True,
+        needs="[0-9]{4}",
     ),
     Recogniser(
         "card",
@@ -131,8 +135,18 @@ BASE_RECOGNISERS = (
         "amex card credit cvv debit mastercard visa karte kreditkarte carte tarjeta",
         _OTHER_NUMBERS,
         always_reported=True,
+        needs="[0-9]{13}",
+    ),
+    Recogniser(
+        "phone",
+        r"\+[0-9][ ().0-9-]+[0-9]",
+        _is_phone,
+        0.6,
+        _PHONE_WORDS,
+        _OTHER_NUMBERS,
+        always_reported=True,
+        needs=r"\+[0-9]{9}",
     ),
-    Recogniser("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, 0.6, _PHONE_WORDS, _OTHER_NUMBERS, always_reported=True),
 )
 
 RECOGNISERS = (
@@ -144,6 +158,7 @@ RECOGNISERS = (
         0.75,
         "account bank bic iban transfer konto überweisung compte virement cuenta transferencia",
         "serial sku tracking",
+        needs="[0-9]{2}",
     ),
     Recogniser(
         "ssn",
@@ -152,6 +167,7 @@ RECOGNISERS = (
         0.3,
         "security social ssn taxpayer",
         _OTHER_NUMBERS,
+        needs="[0-9]{9}",
     ),
     Recogniser(
         "local_phone",
@@ -160,5 +176,6 @@ RECOGNISERS = (
         0.25,
         _PHONE_WORDS,
         _OTHER_NUMBERS,
+        needs="[0-9]{9}",
     ),
 )
