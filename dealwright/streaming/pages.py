@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from dealwright.functions.times import hour_start
 from dealwright.operators.evaluation import cached
 from dealwright.plans.staging import stage_entity, upsert_records
-from dealwright.plans.stubs import write_stubs
-from dealwright.schemas import LOADED_ENTITIES, PARENT_TABLES, TABLES
+from dealwright.plans.stubs import parent_tables, write_stubs
+from dealwright.schemas import LOADED_ENTITIES, TABLES
 from dealwright.session import map_concurrently
 from dealwright.sources.pages import RECORD_TEXTS, keyed_records, open_pages, pages_of, record_texts
 from dealwright.sources.warehouse import Warehouse
@@ -34,8 +34,13 @@ def upsert_pages(pages: DataFrame, warehouse: Warehouse, settings: StreamSetting
         spark = warehouse.spark
         with cached(batch):
             staged = map_concurrently(spark, partial(stage_entity, warehouse, record_texts(batch)), LOADED_ENTITIES)
-        records = {entity: written.rows for entity, written in staged.items()}
-        map_concurrently(spark, lambda table: write_stubs(warehouse, table, records), PARENT_TABLES)
+        records = {
+            entity: written.rows
+            for entity, written in staged.items()
+            if written.counts["records_processed"] or not warehouse.exists(entity)
+        }
+        parents = {table for entity in records for table in parent_tables(entity)}
+        map_concurrently(spark, lambda table: write_stubs(warehouse, table, records), parents)
         map_concurrently(spark, lambda entity: upsert_records(warehouse, entity, records[entity]), records)
 
     return for_each_batch(pages_of(pages, *LOADED_ENTITIES), load, settings)
