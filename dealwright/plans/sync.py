@@ -17,7 +17,7 @@ from dealwright.plans.staging import Written, count_without_repeats, stage_entit
 from dealwright.plans.stubs import parent_tables, write_stubs
 from dealwright.plans.sync_log import SyncLog, last_completed_starts
 from dealwright.schemas import LOADABLE_TABLES, LOADED_ENTITIES
-from dealwright.session import background_jobs
+from dealwright.session import background_jobs, map_concurrently
 from dealwright.sources.entities import page_entity
 from dealwright.sources.pages import pages_of, record_texts
 from dealwright.sources.warehouse import Warehouse
@@ -113,6 +113,11 @@ def run_sync(warehouse: Warehouse, settings: SyncSettings, pages: PageFiles | Da
         of_pages = zone.page_counts(entity, seen) | {"last_delivery": zone.last_delivery}
         return Written(typed.rows, typed.counts | of_pages)
 
+    def backfill() -> None:
+        if settings.mode == INCREMENTAL and settings.backfill and "deals" in pending:
+            with _isolated(result, "backfill"):
+                result.backfilled = backfill_from_deliveries(warehouse, landed.result())
+
     with background_jobs(warehouse.spark) as submit:
         # Parsing is most of the work and touches no entity table, so it runs ahead of the ordered writes.
         if cutoffs:
@@ -122,20 +127,18 @@ def run_sync(warehouse: Warehouse, settings: SyncSettings, pages: PageFiles | Da
         if settings.dictionaries:
             with _isolated(result, "dictionaries"):
                 refresh_dictionaries(warehouse)
-        if settings.mode == INCREMENTAL and settings.backfill and "deals" in pending:
-            with _isolated(result, "backfill"):
-                result.backfilled = backfill_from_deliveries(warehouse, landed.result())
+        backfilling, staged = submit(backfill), {}
+        for entity, future in staging.items():
+            with _isolated(result, entity):
+                staged[entity] = future.result()
 
-    staged = {}
-    for entity, future in staging.items():
-        with _isolated(result, entity):
-            staged[entity] = future.result()
-    records = {entity: written.rows for entity, written in staged.items()}
-    with background_jobs(warehouse.spark) as submit:
+        records = {entity: written.rows for entity, written in staged.items()}
         # The raw zone holds each page once, so what comes from there was counted rightly while it was staged.
         recounted = submit(count_without_repeats, {name: records[name] for name in records if name not in cutoffs})
         for entity in staged:
             with _isolated(result, entity):
+                if entity == "deals":
+                    backfilling.result()
                 counts = staged[entity].counts | _store(result, settings, entity, records)
                 if entity not in cutoffs:
                     counts["records_processed"] = recounted.result()[entity]
@@ -161,12 +164,14 @@ def _cutoffs(warehouse: Warehouse, settings: SyncSettings, entities: list[str])
 def _store(result: SyncResult, settings: SyncSettings, entity: str, records: dict[str, DataFrame]) -> dict[str, int]:
     """Write the stubs that an entity needs and then its rows; returns how many were inserted and updated."""
     warehouse = result.log.warehouse
+
+    def stubs_in(table: str) -> DataFrame:
+        return write_stubs(warehouse, table, {name: rows for name, rows in records.items() if name != table})
+
     # A parent table gets its stubs once, for all entities. By then its own load is over, so the stubs also cover
     # for that load if it failed.
-    for table in parent_tables(entity):
-        if table not in result.stubs:
-            children = {name: rows for name, rows in records.items() if name != table}
-            result.stubs[table] = write_stubs(warehouse, table, children)
+    waiting = [table for table in parent_tables(entity) if table not in result.stubs]
+    result.stubs |= map_concurrently(warehouse.spark, stubs_in, waiting)
     if entity == "deals" and settings.history:
         extend_history(warehouse, records[entity])
     written = upsert_records(warehouse, entity, records[entity])
