@@ -27,20 +27,22 @@ class SyncLog:
 
     Starts that share a ``run_key`` are attempts at the same run: ``completed_before`` names the entities
     that earlier ones finished, and loads that they left running are closed as failed. ``last_deliveries`` says, by
-    entity, how far into the raw zone completed loads of any run have come.
+    entity, how far into the raw zone completed loads have come. Incremental ones leave old records out, so they do
+    not count for a full one.
     """
 
     def __init__(self, warehouse: Warehouse, sync_type: str, run_key: str | None = None) -> None:
         self.warehouse = warehouse
         self._opened_at, self._opened_tick = warehouse.now(), time.monotonic()
         log = warehouse.read("sync_log").withColumn("same_run", F.col("run_key") == F.lit(run_key))
+        took_as_much = f"sync_type IN ('full', '{sync_type}')"
         state = log.selectExpr(
             "coalesce(max(id), 0) + 1 AS next_id",
             "coalesce(max(attempt) FILTER (WHERE same_run), 0) + 1 AS attempt",
             f"collect_set(entity_type) FILTER (WHERE same_run AND status = '{COMPLETED}') AS completed",
             f"count_if(same_run AND status = '{RUNNING}') AS unfinished",
             *[
-                f"coalesce(max(last_delivery) FILTER (WHERE entity_type = '{entity}'), 0) AS {entity}"
+                f"coalesce(max(last_delivery) FILTER (WHERE entity_type = '{entity}' AND {took_as_much}), 0) AS {entity}"
                 for entity in LOADABLE_TABLES
             ],
         ).first()

@@ -110,6 +110,14 @@ def test_stops_after_each_step_lose_and_repeat_nothing(spark, tmp_path, land):
     assert tuples(warehouse.read("deals"), "title") == [("first",), ("second",)]
 
 
+def test_a_full_load_of_new_pages_takes_what_incremental_ones_left_out(spark, tmp_path, land):
+    land(polled(1, "2025-10-31 05:00", (1, "recent"), (2, "old", "2020-01-01")))
+    warehouse = Warehouse(spark, str(tmp_path), as_of=NOW)
+    in_full = SyncSettings(FULL, entities=["deals"], dictionaries=False, only_new_pages=True)
+    loaded = [tuples(run_sync(warehouse, settings).loaded["deals"], "id") for settings in (DEALS, in_full, in_full)]
+    assert loaded == [[(1,)], [(1,), (2,)], []]
+
+
 def test_pages_may_lie_in_partitioned_folders_of_json_lines(spark, tmp_path):
     inbox = tmp_path / "inbox/entity=deals"
     inbox.mkdir(parents=True)
