@@ -35,14 +35,14 @@ class SyncLog:
         self.warehouse = warehouse
         self._opened_at, self._opened_tick = warehouse.now(), time.monotonic()
         log = warehouse.read("sync_log").withColumn("same_run", F.col("run_key") == F.lit(run_key))
-        took_as_much = f"sync_type IN ('full', '{sync_type}')"
+        as_thorough = f"sync_type IN ('full', '{sync_type}')"
         state = log.selectExpr(
             "coalesce(max(id), 0) + 1 AS next_id",
             "coalesce(max(attempt) FILTER (WHERE same_run), 0) + 1 AS attempt",
             f"collect_set(entity_type) FILTER (WHERE same_run AND status = '{COMPLETED}') AS completed",
             f"count_if(same_run AND status = '{RUNNING}') AS unfinished",
             *[
-                f"coalesce(max(last_delivery) FILTER (WHERE entity_type = '{entity}' AND {took_as_much}), 0) AS {entity}"
+                f"coalesce(max(last_delivery) FILTER (WHERE entity_type = '{entity}' AND {as_thorough}), 0) AS {entity}"
                 for entity in LOADABLE_TABLES
             ],
         ).first()
