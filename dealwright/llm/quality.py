@@ -1,7 +1,8 @@
 """Quality rules whose thresholds adapt to each language and source. Built-in functions only.
 
 What is normal differs between a forum and a code host, or between German and English. So each signal is sketched
-per language and source, and a document fails if it lies far outside the quartiles of its own kind.
+per language and source, and a document fails if it lies far outside the quartiles of its own kind. No signal
+has a cutoff or a width set by hand: where its quartiles nearly coincide, the width follows from the group's lengths.
 """
 
 from functools import reduce
@@ -23,26 +24,33 @@ MIN_GROUP_DOCUMENTS = 50
 # Tukey's "far out": so many interquartile ranges beyond a quartile.
 FENCE_SPREADS = 3.0
 
+# A ratio scatters by chance, the more so the fewer words or lines it is taken over. A group's fences allow for that
+# in documents as short as these quantiles. Lines take the median, as many texts have too few for any duplicate.
+SAMPLE_RANKS = {"n_words": 0.05, "n_lines": 0.5}
+
+# The interquartile range of a normal distribution, in standard deviations.
+_NORMAL_SPREAD = 1.349
+
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 _GROUP = ("lang", "source")
 
 
 class Signal(NamedTuple):
-    """A ratio, the sides on which it can be bad, and the least spread assumed where quartiles nearly coincide."""
+    """A ratio, the sides on which it can be bad, and the measure of ``SAMPLE_RANKS`` that counts its observations."""
 
     ratio: str
     bad_if_low: bool
     bad_if_high: bool
-    least_spread: float
+    sample: str = "n_words"
 
 
 SIGNALS = {
-    "word_length": Signal("try_divide(word_chars, n_words)", True, True, 0.5),
-    "symbols": Signal("try_divide(n_symbols, n_words)", False, True, 0.04),
-    "capitals": Signal("try_divide(n_capitals, word_chars)", False, True, 0.06),
-    "non_letters": Signal("try_divide(n_non_letters, word_chars)", False, True, 0.1),
-    "duplicate_lines": Signal("try_divide(n_dup_lines, n_lines)", False, True, 0.15),
+    "word_length": Signal("try_divide(word_chars, n_words)", True, True),
+    "symbols": Signal("try_divide(n_symbols, n_words)", False, True),
+    "capitals": Signal("try_divide(n_capitals, word_chars)", False, True),
+    "non_letters": Signal("try_divide(n_non_letters, word_chars)", False, True),
+    "duplicate_lines": Signal("try_divide(n_dup_lines, n_lines)", False, True, "n_lines"),
 }
 
 
@@ -101,10 +109,9 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 
 def signal_sketches(measures: DataFrame) -> DataFrame:
-    """A sketch of each signal per language and source, over all documents that pass the base rules."""
-    values = [
-        F.struct(F.lit(name).alias("signal"), F.expr(rule.ratio).alias("value")) for name, rule in SIGNALS.items()
-    ]
+    """A sketch of each signal and sample size per language and source, over all documents that pass the base rules."""
+    measured = {name: rule.ratio for name, rule in SIGNALS.items()} | {name: f"double({name})" for name in SAMPLE_RANKS}
+    values = [F.struct(F.lit(name).alias("signal"), F.expr(value).alias("value")) for name, value in measured.items()]
     # A filter would be pushed below unstored measures, and would split the text anew for each of its words.
     signals = measures.select(*_GROUP, F.inline(F.when(~F.col("base_failed"), F.array(*values))))
     return sketches.sketch(signals, [*_GROUP, "signal"], "value")
@@ -115,22 +122,29 @@ def adaptive_thresholds(
 ) -> DataFrame:
     """``(lang, source, fences)``, with a map from signal to ``(low, high)``, from any union of ``signal_sketches``.
 
+    A fence lies ``fence_spreads`` times a spread beyond its quartile. The spread is the interquartile range, or, if
+    that is more, the range that chance alone gives the signal in the group's short documents.
+
     A group of fewer than ``min_group_documents`` takes the merged sketches of its language, or else of the corpus.
     """
     scopes = {"of_group": _scope(*_GROUP), "of_language": _scope("lang")}
     by = ["scope", "signal"]
     merged = sketches.merge(sketched.withColumn("scope", F.explode(F.array(*scopes.values(), _scope()))), by)
-    quartiles = sketches.quantiles(merged, by, {"q1": 0.25, "q3": 0.75})
-
-    least_spreads = F.create_map(*[F.lit(part) for name, rule in SIGNALS.items() for part in (name, rule.least_spread)])
-    margin = fence_spreads * F.greatest(F.col("q3") - F.col("q1"), least_spreads[F.col("signal")])
-    fence = F.struct((F.col("q1") - margin).alias("low"), (F.col("q3") + margin).alias("high"))
-    fences = materialize(
-        quartiles.where((F.col("n") >= min_group_documents) | (F.size("scope") == 0))
+    summaries = sketches.quantiles(merged, by, {"q1": 0.25, "q3": 0.75, **SAMPLE_RANKS})
+    of_scopes = (
+        summaries.where((F.col("n") >= min_group_documents) | (F.size("scope") == 0))
         .groupBy("scope")
-        .agg(F.map_from_entries(F.collect_list(F.struct("signal", fence))).alias("fences"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("signal", F.struct("q1", "q3", *SAMPLE_RANKS)))).alias("of"))
     )
 
+    def fence(name: str, sample: str) -> Column:
+        q1, q3 = F.col("of")[name]["q1"], F.col("of")[name]["q3"]
+        margin = fence_spreads * F.greatest(q3 - q1, _chance_spread(q3, F.col("of")[sample][sample]))
+        return F.struct((q1 - margin).alias("low"), (q3 + margin).alias("high"))
+
+    entries = [part for name, rule in SIGNALS.items() for part in (F.lit(name), fence(name, rule.sample))]
+    fences = materialize(of_scopes.select("scope", F.create_map(*entries).alias("fences")))
+
     def look_up(groups: DataFrame, name: str) -> DataFrame:
         return groups.withColumn("scope", scopes[name]).join(fences.withColumnRenamed("fences", name), "scope", "left")
 
@@ -159,6 +173,11 @@ def _judged(measures: DataFrame, fence_spreads: float, min_group_documents: int)
     return apply_thresholds(measures, materialize(thresholds))
 
 
+def _chance_spread(rate: Column, n_observations: Column) -> Column:
+    """The interquartile range of a rate whose count is Poisson. Even a rate of zero allows for a single event."""
+    return _NORMAL_SPREAD * F.sqrt(F.greatest(rate * n_observations, F.lit(1.0))) / n_observations
+
+
 def _scope(*columns: str) -> Column:
     """A key that joins nulls to nulls and keeps the levels of the hierarchy apart."""
     return F.array(*[F.col(column).cast("string") for column in columns]).cast("array<string>")

@@ -46,7 +46,39 @@ def test_what_is_normal_in_one_source_fails_in_another(spark):
     rows += [doc(n, with_symbols(n), "marked", f"small {n}") for n in range(400, 460)]
     rows += [doc(1000, with_symbols(1), source=None), doc(1001, with_symbols(1), source="small")]
     judged = by_key(quality.judge_quality(frame(spark, rows)), "doc_id")
-    assert {n: row.failed_rules for n, row in judged.items() if not row.kept} == {1000: ["symbols"], 1001: ["symbols"]}
+    failures = {n: row.failed_rules for n, row in judged.items() if not row.kept}
+    assert failures == {1000: ["symbols", "non_letters"], 1001: ["symbols", "non_letters"]}
+
+
+def test_fences_equal_those_from_exact_quantiles_and_are_wider_where_documents_are_short(spark):
+    lengths = {"notes": range(30, 90), "reports": range(600, 1800, 20)}
+    rows = [doc(n, prose(n, n), source=source) for source in lengths for n in lengths[source]]
+    measures = quality.text_measures(frame(spark, rows)).drop("row")
+    fences = by_key(quality.adaptive_thresholds(quality.signal_sketches(measures)), "source")
+    ratios = [f"{rule.ratio} AS {name}" for name, rule in quality.SIGNALS.items()]
+    measured = measures.selectExpr("*", *ratios).collect()
+
+    def exact(source: str, name: str, rank: float) -> float:
+        return np.quantile([row[name] for row in measured if row.source == source], rank, method="lower")
+
+    for source in lengths:
+        for name, rule in quality.SIGNALS.items():
+            q1, q3 = exact(source, name, 0.25), exact(source, name, 0.75)
+            n = exact(source, rule.sample, quality.SAMPLE_RANKS[rule.sample])
+            margin = 3 * max(q3 - q1, 1.349 * max(q3 * n, 1) ** 0.5 / n)
+            expected = pytest.approx((q1 - margin, q3 + margin), rel=2 * sketches.RELATIVE_ERROR)
+            assert tuple(fences[source].fences[name]) == expected
+    assert fences["notes"].fences["symbols"].high > 15 * fences["reports"].fences["symbols"].high
+
+
+def test_stray_marks_and_lines_pass_where_no_other_document_has_any_but_floods_fail(spark):
+    lines = prose(1, 300).split("\n")
+    stray = ["\n".join([*lines, "More", "More"]), prose(2, 300) + " 5% & 7%"]
+    flooded = ["\nRead more\n".join(lines), prose(3, 300).replace("\n", " <p>\n")]
+    texts = stray + flooded + [prose(n, 200 + n) for n in range(10, 210)]
+    judged = quality.judge_quality(frame(spark, [doc(n, text) for n, text in enumerate(texts)]))
+    failures = {row.doc_id: row.failed_rules for row in judged.where("NOT kept").collect()}
+    assert failures.keys() == {2, 3} and "duplicate_lines" in failures[2] and "symbols" in failures[3]
 
 
 def test_verdicts_equal_those_from_exact_quartiles_except_within_the_sketches_error(spark):
