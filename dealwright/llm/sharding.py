@@ -3,6 +3,9 @@
 Every node is split along the dimension in which it is widest, at the point that divides its bytes in proportion to
 the shards on either side: the weighted median, for an even number. All nodes of a level are split together. Their
 medians are exact and come from narrowing histograms, whose size does not depend on the rows. Nothing is sorted.
+
+A category has no value to measure width by. It lies at its byte-weighted rank, so a node is as wide in that dimension
+as the share of the corpus that lies between its first category and its last.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,7 +13,7 @@ from math import ceil
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -32,6 +35,9 @@ TOLERANCE = 0.02
 # A position is a coordinate, then a hash of the text, then a hash that tells the text's copies apart.
 _COORDINATE_BITS, _TEXT_BITS, _COPY_BITS = 18, 24, 20
 
+# Categories are hashed into so many cells, which bounds the broadcast of their ranks. Those of one cell lie together.
+_CATEGORY_CELLS = 2**_COORDINATE_BITS
+
 # The bins of a node's histogram. Within these limits, all histograms of a step share the third number.
 _FEWEST_BINS, _MOST_BINS, _ALL_BINS = 8, 4096, 2**18
 
@@ -83,6 +89,7 @@ def assign_shards(
     """
     rows = materialize(_described(docs, dimensions, F.lit(None).cast("string") if carry is None else carry))
     axes = range(len(dimensions) + 1)
+    rows = _with_ranks(rows, [axis for axis, name in enumerate(dimensions) if not _is_numeric(docs, name)])
     n_rows, n_bytes, largest, lows, highs = rows.agg(
         F.count("*"), F.sum("size"), F.max("size"), *_extremes("values", axes)
     ).first()
@@ -107,12 +114,16 @@ def write_shards(docs: DataFrame, path: str, **options) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def _is_numeric(docs: DataFrame, name: str) -> bool:
+    return isinstance(docs.schema[name].dataType, NumericType)
+
+
 def _described(docs: DataFrame, dimensions: Sequence[str], carry: Column) -> DataFrame:
     def value(name: str) -> Column:
-        if isinstance(docs.schema[name].dataType, NumericType):
+        if _is_numeric(docs, name):
             number = F.col(name).cast("double")
             return F.when(F.abs(number) < float("inf"), number)
-        return F.xxhash64(name).cast("double")
+        return F.pmod(F.xxhash64(name), F.lit(_CATEGORY_CELLS)).cast("double")
 
     size = F.length(utf8("text")).cast("long") + ROW_OVERHEAD_BYTES
     return docs.select(
@@ -124,6 +135,22 @@ def _described(docs: DataFrame, dimensions: Sequence[str], carry: Column) -> Dat
     )
 
 
+def _with_ranks(rows: DataFrame, axes: list[int]) -> DataFrame:
+    """Replace the cell in ``values`` on each axis by the bytes up to that cell's middle, the heaviest cell first."""
+    if not axes:
+        return rows
+    cells = rows.select("size", F.posexplode("values").alias("axis", "cell")).where(F.col("axis").isin(axes))
+    weights = cells.groupBy("axis", "cell").agg(F.sum("size").alias("weight"))
+    so_far = F.sum("weight").over(Window.partitionBy("axis").orderBy(F.desc("weight"), "cell"))
+    ranks = materialize(weights.select("axis", "cell", (so_far - F.col("weight") / 2).alias("rank")))
+    for axis in axes:
+        of_axis = F.broadcast(ranks.where(F.col("axis") == axis).drop("axis"))
+        ranked = rows.withColumn("cell", F.col("values")[axis]).join(of_axis, "cell", "left")
+        values = F.expr(f"transform(values, (value, axis) -> if(axis = {axis}, rank, value))")
+        rows = ranked.withColumn("values", values).drop("cell", "rank")
+    return rows
+
+
 def _extremes(array: str, axes: range) -> list[Column]:
     return [F.array(*[extreme(F.col(array)[axis]) for axis in axes]) for extreme in (F.min, F.max)]
 

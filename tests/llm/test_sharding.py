@@ -8,6 +8,7 @@ from math import log
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from dealwright.llm import queries, sharding
@@ -51,28 +52,51 @@ def test_cuts_are_exact_medians_of_the_widest_dimension(spark):
     assert len(cells) == 16 and all(len(cell) == 1 for cell in cells)
 
 
-def test_the_tree_equals_one_built_by_sorting_and_joins_without_nested_loops(spark):
-    generator = random.Random(5)
-    lengths, xs, ys = (generator.sample(range(1, 2000), 300) for _ in range(3))
-    axes = [xs, ys, [log(length + 8) for length in lengths]]
+def sorted_tree(lengths: list[int], dimensions: list[list[float]], n_shards: int) -> dict[int, int]:
+    """The shard of each row in a tree that is built by sorting."""
+    axes = [*dimensions, [log(length + 8) for length in lengths]]
 
     def split(rows: list[int], first: int, end: int) -> dict[int, int]:
         if end - first == 1:
             return dict.fromkeys(rows, first)
         axis = max(axes, key=lambda at: (max(at[n] for n in rows) - min(at[n] for n in rows)) / (max(at) - min(at)))
-        rows, middle = sorted(rows, key=axis.__getitem__), (first + end) // 2
-        below = list(accumulate((lengths[n] + 8 for n in rows), initial=0))
+        rows = sorted(rows, key=lambda n: (axis[n], xxhash.xxh64_intdigest(b"x" * lengths[n], seed=42)))
+        below, middle = list(accumulate((lengths[n] + 8 for n in rows), initial=0)), (first + end) // 2
         wanted = below[-1] * (middle - first) / (end - first)
         cut = min(reversed(range(len(below))), key=lambda place: abs(below[place] - wanted))
         return split(rows[:cut], first, middle) | split(rows[cut:], middle, end)
 
+    return split(list(range(len(lengths))), 0, n_shards)
+
+
+def test_the_tree_equals_one_built_by_sorting_and_joins_without_nested_loops(spark):
+    generator = random.Random(5)
+    lengths, xs, ys = (generator.sample(range(1, 2000), 300) for _ in range(3))
     rows = [(n, "x" * lengths[n], xs[n], ys[n]) for n in range(300)]
     docs = local_table(spark, rows, "doc_id long, text string, x int, y int")
     placed = sharding.assign_shards(docs, 7, dimensions=["x", "y"])
-    assert dict(tuples(placed, "doc_id", "shard")) == split(list(range(300)), 0, 7)
+    assert dict(tuples(placed, "doc_id", "shard")) == sorted_tree(lengths, [xs, ys], 7)
     assert "NestedLoop" not in plan_of(placed)
 
 
+def test_categories_lie_at_their_byte_weighted_ranks(spark):
+    generator = random.Random(6)
+    lengths = generator.sample(range(1, 2000), 300)
+    langs = generator.choices(["aa", "bb", "cc", None], [8, 4, 2, 1], k=300)
+    sources = generator.choices("abcdefghij", range(1, 11), k=300)
+
+    def ranks(categories: list) -> list[float]:
+        weights = Counter()
+        for category, length in zip(categories, lengths):
+            weights[category] += length + 8
+        heavier = {name: sum(other for other in weights.values() if other > own) for name, own in weights.items()}
+        return [heavier[category] + weights[category] / 2 for category in categories]
+
+    docs = frame(spark, [doc(n, "x" * lengths[n], langs[n], sources[n]) for n in range(300)])
+    expected = sorted_tree(lengths, [ranks(langs), ranks(sources)], 11)
+    assert dict(tuples(sharding.assign_shards(docs, 11), "doc_id", "shard")) == expected
+
+
 @pytest.mark.parametrize(("n_copies", "shards_with_copies"), [(510, 1), (511, 2)])
 def test_equal_texts_are_parted_only_if_the_shards_would_be_uneven(spark, n_copies, shards_with_copies):
     docs = spark.range(1000).selectExpr("id AS doc_id", f"greatest(id + 1, {n_copies}) AS x", "lpad(x, 4) AS text")
