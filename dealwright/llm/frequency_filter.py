@@ -24,9 +24,19 @@ _BIT_PAIRS = np.array([1 << number % 64 | 1 << number // 64 for number in range(
 _COUNT_OF_LEVEL = np.concatenate([[0], (3 * 2.0 ** np.arange(_MAX_LEVEL) - 1) / 2])
 
 
+def level_of(counts: np.ndarray) -> np.ndarray:
+    """Each count's level, in one byte. An estimate gives back the level that it came from."""
+    return np.frexp(counts)[1].astype(np.uint8)
+
+
+def count_of(levels: np.ndarray) -> np.ndarray:
+    """The estimate that each level stands for."""
+    return _COUNT_OF_LEVEL[levels]
+
+
 def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The blocks of a filter sized for these distinct keys and their positive counts."""
-    levels = np.frexp(counts)[1]
+    levels = level_of(counts)
     blocks = np.zeros((int(levels.sum()) + len(keys)) * BITS_PER_ENTRY // 64 + 64, np.uint64)
     for level in range(int(levels.max(initial=0)) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
@@ -47,7 +57,7 @@ def estimate_counts(filters: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
             break
         present, keys, starts, sizes = present[further], keys[further], starts[further], sizes[further]
         levels[present] = level
-    return _COUNT_OF_LEVEL[levels]
+    return count_of(levels)
 
 
 def _entry_bits(hashes: np.ndarray) -> np.ndarray:

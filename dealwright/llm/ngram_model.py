@@ -3,7 +3,8 @@
 Every n-gram of the training texts is counted; none is pruned. A hash deals the n-grams into shards, whose number
 grows with the corpus, and each shard is counted and turned into a filter by one task. A model within
 ``max_broadcast_bytes`` is broadcast, and scoring then shuffles nothing. For a larger one, the distinct n-grams of
-each bundle of texts travel to the shards instead. Both ways give the same scores.
+each bundle of texts travel to sections of neighbouring shards instead, and one byte comes back for each. Both ways
+give the same scores.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and then one end token. Words and n-grams
 are known by 64-bit hashes.
@@ -17,12 +18,11 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealwright.llm.frequency_filter import FALSE_PRESENCE_RATE, build_filter, estimate_counts
+from dealwright.llm.frequency_filter import FALSE_PRESENCE_RATE, build_filter, count_of, estimate_counts, level_of
 from dealwright.llm.keys import GOLDEN_GAMMA, KeyCounts, mix
 from dealwright.llm.tasks import Batches, map_batches, portions, run_bounds, sorted_groups, utf8
 from dealwright.operators.skew import spread_small_input
@@ -39,6 +39,9 @@ _FALSE_SHARE = 0.03
 _PORTION_BYTES = 2**20
 _BUNDLE_BYTES = 4 * 2**20
 
+# About so much of a model that is not broadcast lies in one task at a time.
+_SECTION_BYTES = 64 * 2**20
+
 # A task hands its counts on before they outgrow its memory, or 32 bits.
 _FLUSH_ENTRIES = 1_000_000
 _FLUSH_TOKENS = 2**31
@@ -270,49 +273,65 @@ def _scores(texts: list[bytes], look_up: Lookup, totals: Totals, prior_weight: f
 
 
 def _score_by_shuffle(texts: DataFrame, model: NgramModel, prior_weight: float) -> DataFrame:
-    """Score without a broadcast. A frequent n-gram is asked for once per bundle, and shards stream their requests."""
+    """Score without a broadcast. A frequent n-gram is asked for once per bundle, and sections stream their requests.
+
+    Answers carry no keys. Sections are ranges of keys, so in their order the answers fit a bundle's sorted keys.
+    """
     totals = model.totals
+    n_sections = max(ceil(totals.n_bytes / _SECTION_BYTES), texts.sparkSession.sparkContext.defaultParallelism)
+    shards_per_section = ceil(totals.n_shards / n_sections)
 
     def bundle(batches: Batches):
         for batch in portions(batches, "text", _BUNDLE_BYTES):
-            yield {"bundle": np.full(len(batch), uuid4().int % 2**62), "doc_id": batch["doc_id"], "text": batch["text"]}
+            yield [{"bundle": uuid4().int % 2**62, **batch.to_pydict()}]
 
     def ask(batches: Batches):
-        for number, rows in sorted_groups(batches, "bundle"):
-            bundled = [text for batch in rows for text in batch["text"].to_pylist()]
-            requests = _by_shard(totals.n_shards, np.unique(_ngram_keys(bundled, totals.order)[0]))
-            yield {"bundle": np.full(len(requests["shard"]), number), **requests}
+        for number, bundled in (row for batch in batches for row in zip(batch["bundle"].to_pylist(), batch["text"])):
+            keys = np.sort(_ngram_keys(bundled.as_py(), totals.order)[0], axis=None)
+            keys = keys[run_bounds(keys)[:-1]]
+            sections = _shard_of(keys, totals.n_shards) // shards_per_section
+            bounds = run_bounds(sections)
+            asked = sections[bounds[:-1]].astype(np.int32)
+            yield {"bundle": np.full(len(asked), number), "section": asked, "keys": _packed(keys, bounds)}
 
     def answer(batches: Batches):
-        for _, rows in sorted_groups(batches, "shard"):
-            shard = None
+        for _, rows in sorted_groups(batches, "section"):
+            arrived, shards = [], None
             for batch in rows:
-                shard = shard or _Shards(batch.filter(batch["bundle"].is_null()).to_pylist(), totals.n_shards)
-                requests = batch.filter(batch["bundle"].is_valid())
-                bounds = np.concatenate([[0], np.cumsum(pc.binary_length(requests["keys"]).to_numpy() // 8)])
-                found = shard.look_up(_flat(requests["keys"], np.uint64))
-                estimated, exact = (_packed(counts, bounds) for counts in found)
-                yield {"bundle": requests["bundle"], "keys": requests["keys"], "estimated": estimated, "exact": exact}
+                arrived += batch.filter(batch["bundle"].is_null()).to_pylist()
+                if len(requests := batch.filter(batch["bundle"].is_valid())):
+                    shards, arrived = shards or _Shards(arrived, totals.n_shards), []
+                    yield [_answer(request, shards) for request in requests.to_pylist()]
 
     def score(batches: Batches):
         for _, rows in sorted_groups(batches, "bundle"):
             group = pa.concat_batches(list(rows))
-            bundled = group.filter(group["text"].is_valid())
-            scores = _scores(bundled["text"].to_pylist(), _answered(group), totals, prior_weight)
-            yield {"doc_id": bundled["doc_id"], **scores}
+            scores = _scores(group["text"].flatten().to_pylist(), _answered(group), totals, prior_weight)
+            yield {"doc_id": group["doc_id"].flatten(), **scores}
+
+    # Storing the bundles fixes their random numbers, whatever tasks are retried later. Each is one row, so no
+    # split of a file can part it.
+    bundles = materialize(map_batches(texts, bundle, "bundle long, doc_id array<long>, text array<binary>"))
+    requests = map_batches(bundles.drop("doc_id"), ask, "bundle long, section int, keys binary")
+    sections = model.shards.withColumn("section", F.expr(f"int(shard div {shards_per_section})"))
+    at_sections = _brought_together(sections, requests, "section", F.asc_nulls_first("bundle"))
+    answers = map_batches(at_sections, answer, "bundle long, section int, levels binary, exact binary")
+    return map_batches(_brought_together(bundles, answers, "bundle", F.asc("section")), score, _SCORES)
+
 
-    # Storing the bundles fixes their random numbers, whatever tasks are retried later.
-    bundles = materialize(map_batches(texts, bundle, "bundle long, doc_id long, text binary"))
-    requests = map_batches(bundles.drop("doc_id"), ask, "bundle long, shard int, keys binary")
-    at_shards = _brought_together(model.shards, requests, "shard", F.asc_nulls_first("bundle"))
-    answers = map_batches(at_shards, answer, "bundle long, keys binary, estimated binary, exact binary")
-    return map_batches(_brought_together(bundles, answers, "bundle"), score, _SCORES)
+def _answer(request: dict, shards: _Shards) -> dict:
+    """The level of every key asked for, and the exact counts of the words among them."""
+    keys = np.frombuffer(request["keys"], np.uint64)
+    estimated, exact = shards.look_up(keys)
+    found = {"levels": level_of(estimated).tobytes(), "exact": exact[_is_word(keys)].tobytes()}
+    return {"bundle": request["bundle"], "section": request["section"], **found}
 
 
 def _answered(answers: pa.RecordBatch) -> Lookup:
     def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        places = pc.index_in(keys, pa.array(_flat(answers["keys"], np.uint64))).to_numpy()
-        return _flat(answers["estimated"], np.float64)[places], _flat(answers["exact"], np.int64)[places]
+        exact = np.zeros(len(keys), np.int64)
+        exact[_is_word(keys)] = _flat(answers["exact"], np.int64)
+        return count_of(_flat(answers["levels"], np.uint8)), exact
 
     return look_up
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from dealwright.llm import ngram_model, queries
-from dealwright.llm.frequency_filter import FALSE_PRESENCE_RATE, build_filter, estimate_counts
+from dealwright.llm.frequency_filter import FALSE_PRESENCE_RATE, build_filter, count_of, estimate_counts, level_of
 from tests.llm.support import ODD_DOCUMENTS, assert_agrees_with_sql, doc, frame, prose, write_folder
 from tests.support import read_rows, tuples
 
@@ -43,6 +43,11 @@ def test_absent_keys_count_at_the_stated_rate():
     assert estimates.mean() == pytest.approx(FALSE_PRESENCE_RATE, rel=0.15)
 
 
+def test_an_estimate_gives_back_its_level():
+    levels = np.arange(64, dtype=np.uint8)
+    assert (level_of(count_of(levels)) == levels).all()
+
+
 def test_probabilities_over_a_large_vocabulary_sum_to_one_after_rare_and_frequent_words(spark, sample_folder):
     rows = read_rows(sample_folder, "documents")
     seen = Counter(word for row in rows for word in row["text"].encode().lower().split())
@@ -102,6 +107,17 @@ def test_scores_follow_the_smoothing_formula_with_or_without_a_broadcast(spark,
     assert order == 1 or scores[0][-1] > scores[1][-1] / 2
 
 
+def test_many_bundles_and_sections_in_small_batches_score_as_the_broadcast_does(spark, monkeypatch, request):
+    for name, size in {"TEXT_BYTES_PER_SHARD": 2000, "_BUNDLE_BYTES": 1000, "_SECTION_BYTES": 20_000}.items():
+        monkeypatch.setattr(ngram_model, name, size)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    docs = frame(spark, [doc(n, prose(n % 70, n)) for n in range(100)] + ODD_DOCUMENTS)
+    model = ngram_model.train_ngram_model(docs.where("doc_id > 30"))
+    scores = tuples(ngram_model.score_texts(docs, model))
+    assert len(scores) == docs.count() and tuples(ngram_model.score_texts(docs, model, max_broadcast_bytes=0)) == scores
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [2**20, -1])
 def test_a_model_of_nothing_scores_zero(spark, max_broadcast_bytes):
     docs = frame(spark, ODD_DOCUMENTS)
