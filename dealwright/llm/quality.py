@@ -26,7 +26,7 @@ FENCE_SPREADS = 3.0
 
 # A ratio scatters by chance, the more so the fewer words or lines it is taken over. A group's fences allow for that
 # in documents as short as these quantiles. Lines take the median, as many texts have too few for any duplicate.
-SAMPLE_RANKS = {"n_words": 0.05, "n_lines": 0.5}
+SAMPLE_RANKS = {"n_words": 0.01, "n_lines": 0.5}
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_SPREAD = 1.349
