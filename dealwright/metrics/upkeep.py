@@ -5,14 +5,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from dealwright.codes import OWNER_DEAL
-from dealwright.metrics.patterns import activities_of, deal_patterns, stamped_as_counted
+from dealwright.metrics.owner_ranges import OWNER_COLUMNS, read_activities_of
+from dealwright.metrics.patterns import deal_patterns, stamped_as_counted
 from dealwright.operators.merge import union_all
 from dealwright.sources.files import materialize
 from dealwright.sources.upkeep import Derivation, catching_up
 from dealwright.sources.warehouse import Warehouse
 
-OWNER_COLUMNS = ("owner_type_id", "owner_id")
-
 # A deletion is noted in deleted_deals before it removes any row, so one that stopped halfway is followed too.
 COUNTERS = Derivation(
     "deal_counters",
@@ -54,7 +53,7 @@ def refresh_affected(
             affected = materialize(affected_deals(changes))
             stored = warehouse.lookup(derivation.table, affected)
             deals = materialize(warehouse.lookup("deals", affected.toDF("id")).select(*deals.columns))
-            activities = materialize(activities_of(activities, affected))
+            activities = materialize(read_activities_of(warehouse, affected).select(*activities.columns))
         gone = stored.select("deal_id").join(deals.selectExpr("id AS deal_id"), "deal_id", "left_anti")
         if not gone.isEmpty():
             warehouse.delete(derivation.table, gone)

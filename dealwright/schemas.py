@@ -282,6 +282,8 @@ _ANALYSES = (
         "token string, activity_id bigint, stem string, hits bigint",
         ranged_by="activity_id",
     ),
+    # The ranges of activity ids, each known by its first id, in which a deal has had an activity.
+    Table("owner_ranges", ("deal_id", "first_id"), "deal_id bigint, first_id bigint", ranged_by="deal_id"),
     # The hash of the text that each activity's rows in search_index were made from.
     Table("indexed_texts", ("activity_id",), "activity_id bigint, text_hash bigint", ranged_by="activity_id"),
     Table(

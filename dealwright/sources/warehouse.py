@@ -150,7 +150,15 @@ class Warehouse:
 
     def lookup(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows that match ``keys`` in all of its columns. Of a large table, only the keys' ranges are read."""
-        return self._read(TABLES[name], self._files(name), keys).join(keys, keys.columns, "left_semi")
+        return self.read_around(name, keys).join(keys, keys.columns, "left_semi")
+
+    def read_around(self, name: str, keys: DataFrame) -> DataFrame:
+        """Some rows of the table, among them all from the least to the greatest id of ``keys`` within each range."""
+        return self._read(TABLES[name], self._files(name), keys)
+
+    def layout(self, name: str) -> Layout:
+        """How the table's rows are arranged now."""
+        return self._files(name).layout
 
     def exported(self, name: str) -> DataFrame:
         """The table as it was before any write."""

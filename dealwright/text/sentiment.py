@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from dealwright.codes import OWNER_DEAL
 from dealwright.functions.times import month_start, time_literal
 from dealwright.metrics.patterns import deal_activities, for_every_deal
-from dealwright.metrics.upkeep import OWNER_COLUMNS, refresh_affected
+from dealwright.metrics.owner_ranges import OWNER_COLUMNS
+from dealwright.metrics.upkeep import refresh_affected
 from dealwright.operators.enrichment import ModelLoader, model_reply
 from dealwright.operators.phrases import rules_of_kind, with_matches
 from dealwright.operators.skew import spread_small_input

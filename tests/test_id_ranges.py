@@ -7,12 +7,15 @@ from pathlib import Path
 import pytest
 
 from dealwright import Warehouse
+from dealwright.metrics.owner_ranges import read_activities_of
+from dealwright.metrics.patterns import deal_patterns
+from dealwright.metrics.upkeep import refresh_counters
 from dealwright.plans.sync import FULL, SyncSettings, run_sync
 from dealwright.sources import layout
 from dealwright.sources import warehouse as warehouse_module
 from dealwright.streaming.pages import upsert_pages
 from dealwright.streaming.runner import StreamSettings, read_file_stream
-from tests.support import at, page, plan_of, spoiled, tuples, write_rows
+from tests.support import activity, at, page, plan_of, spoiled, tuples, write_rows
 
 N_ROWS = 4000
 
@@ -29,6 +32,20 @@ def warehouse(spark, make_folder) -> Warehouse:
     return Warehouse(spark, make_folder(deals=rows, companies=rows), as_of=at("2025-11-01"))
 
 
+@pytest.fixture
+def busy_warehouse(spark, make_folder) -> Warehouse:
+    """Deals that own a hundred successive activities each, in ranges."""
+    activities = [activity(n, n // 100) for n in range(1, N_ROWS)]
+    folder = make_folder(deals=[{"id": n} for n in range(N_ROWS // 100)], activities=activities)
+    opened = Warehouse(spark, folder, as_of=at("2025-11-01"))
+    opened.compact("activities")
+    return opened
+
+
+def owned_by(spark, deal_id: int, *ids: int):
+    return titled(spark, "", *ids).selectExpr("id", "2 AS owner_type_id", f"{deal_id} AS owner_id")
+
+
 def titled(spark, title: str, *ids: int):
     return spark.sql(f"SELECT explode(array({', '.join(f'{key}L' for key in ids)})) AS id, '{title}' AS title")
 
@@ -101,6 +118,33 @@ def test_any_series_of_writes_with_stray_ids_equals_a_dictionary(spark, warehous
     assert warehouse.changes("deals", 0).count() == 8 * 4
 
 
+def test_a_metrics_refresh_reads_only_the_ranges_of_its_deals_activities(spark, busy_warehouse):
+    warehouse, last_deal = busy_warehouse, N_ROWS // 100 - 1
+    refresh_counters(warehouse)
+    assert read_activities_of(warehouse, spark.sql("SELECT 20L AS deal_id")).count() == 100
+    with spoiled(inner_files(warehouse, "activities")):
+        warehouse.upsert("activities", owned_by(spark, last_deal, 1, N_ROWS))
+        assert tuples(refresh_counters(warehouse), "deal_id", "total_activities") == [(0, 98), (last_deal, 102)]
+    recomputed = deal_patterns(warehouse.read("deals"), warehouse.read("activities"))
+    assert tuples(warehouse.read("deal_patterns"), *recomputed.columns) == tuples(recomputed)
+
+
+def test_a_deals_activities_are_found_after_moves_stray_ids_and_new_ranges(spark, busy_warehouse, monkeypatch):
+    warehouse, gained = busy_warehouse, {3000, -1, 2**63 - 1, -(2**63)}
+
+    def found() -> list[int]:
+        return [key for (key,) in tuples(read_activities_of(warehouse, spark.sql("SELECT 5L AS deal_id")), "id")]
+
+    assert found() == list(range(500, 600))
+    warehouse.upsert("activities", owned_by(spark, 5, *gained).union(owned_by(spark, 6, 500)))
+    warehouse.delete("activities", spark.sql("SELECT 599L AS id"))
+    expected, before = sorted(gained.union(range(501, 599))), warehouse.layout("activities")
+    assert found() == expected
+    monkeypatch.setattr(layout, "BYTES_PER_RANGE", 30_000)
+    warehouse.compact("activities")
+    assert warehouse.layout("activities") != before and found() == expected
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_ranges_without_changes_are_read_without_a_shuffle(spark, warehouse):
     warehouse.compact("deals")
