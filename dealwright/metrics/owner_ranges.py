@@ -6,9 +6,12 @@ many activities it owns, so a catch-all deal is no hot key there. Rows are only
 left behind costs a needless read, but never changes a result.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from dealwright.codes import OWNER_DEAL
 from dealwright.metrics.patterns import activities_of, deal_activities
+from dealwright.sources.layout import Layout
 from dealwright.sources.upkeep import Derivation, catching_up
 from dealwright.sources.warehouse import Warehouse
 
@@ -22,22 +25,36 @@ def read_activities_of(warehouse: Warehouse, deal_ids: DataFrame) -> DataFrame:
     If the activities lie in ranges, ``owner_ranges`` first catches up with their changes, and only these deals' ranges
     are read. Its first use, and the first after the ranges change their width, scans all ids and owners once.
     """
-    activities, layout = warehouse.require("activities"), warehouse.layout("activities")
-    if layout.is_ranged:
-        _catch_up(warehouse, layout.range_bits)
-        ranges = warehouse.lookup(OWNER_RANGES.table, deal_ids.select("deal_id"))
-        edges = ranges.selectExpr(f"stack(2, first_id, first_id + {2**layout.range_bits - 1}L) AS id")
-        narrowed = warehouse.read_around("activities", edges)
-        # A compaction in between may have cut other ranges, which these edges would not cover.
-        if warehouse.layout("activities") == layout:
-            activities = narrowed
-    return activities_of(activities, deal_ids)
+    layout = warehouse.layout("activities")
+    if not layout.is_ranged:
+        return activities_of(warehouse.require("activities"), deal_ids)
+    _catch_up(warehouse, layout.range_bits)
+    ranges = warehouse.lookup(OWNER_RANGES.table, deal_ids.select("deal_id"))
+    return activities_of(read_ranges(warehouse, ranges, layout), deal_ids)
+
+
+def read_ranges(warehouse: Warehouse, ranges: DataFrame, layout: Layout) -> DataFrame:
+    """Some stored activities, among them all in the layout's ranges that start at a ``first_id``."""
+    edges = ranges.selectExpr(f"stack(2, first_id, first_id + {2**layout.range_bits - 1}L) AS id")
+    narrowed = warehouse.read_around("activities", edges)
+    # A compaction in between may have cut other ranges, which these edges would not cover.
+    return narrowed if warehouse.layout("activities") == layout else warehouse.require("activities")
+
+
+def range_start(range_bits: int) -> Column:
+    """The ``first_id`` of the range that holds ``id``."""
+    return F.shiftleft(F.shiftright("id", range_bits), range_bits).alias("first_id")
+
+
+def changed_owners(changes: DataFrame) -> DataFrame:
+    """``(id, deal_id)`` for the deal that owned each changed activity, and for the one that owns it now."""
+    owners = ", ".join(f"if({was}owner_type_id = {OWNER_DEAL}, {was}owner_id, NULL)" for was in ("", "previous_"))
+    return changes.selectExpr("id", f"stack(2, {owners}) AS deal_id").where("deal_id IS NOT NULL")
 
 
 def _catch_up(warehouse: Warehouse, range_bits: int) -> None:
     def ranges_of(activities: DataFrame) -> DataFrame:
-        first_id = f"shiftleft(shiftright(id, {range_bits}), {range_bits}) AS first_id"
-        return deal_activities(activities).selectExpr("deal_id", first_id).distinct()
+        return deal_activities(activities).select("deal_id", range_start(range_bits)).distinct()
 
     with catching_up(warehouse, OWNER_RANGES, str(range_bits)) as changes:
         if changes is None:

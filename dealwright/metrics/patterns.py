@@ -76,8 +76,13 @@ def with_durations(deals: DataFrame) -> DataFrame:
 
 def with_metrics(deals: DataFrame, activities: DataFrame) -> DataFrame:
     """Every deal with ``deal_id`` and all its metrics; without activities its counters are 0."""
+    return with_counted(deals, activity_metrics(activities))
+
+
+def with_counted(deals: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Like :func:`with_metrics`, for :func:`activity_metrics` that are at hand already."""
     keyed = with_durations(deals).selectExpr("*", "id AS deal_id")
-    return keyed.join(activity_metrics(activities), "deal_id", "left").fillna(0, ACTIVITY_COUNTERS)
+    return keyed.join(metrics, "deal_id", "left").fillna(0, ACTIVITY_COUNTERS)
 
 
 def deal_patterns(deals: DataFrame, activities: DataFrame) -> DataFrame:

@@ -3,34 +3,73 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dealwright.codes import OWNER_DEAL
-from dealwright.metrics.owner_ranges import OWNER_COLUMNS, read_activities_of
-from dealwright.metrics.patterns import deal_patterns, stamped_as_counted
+from dealwright.codes import CALL
+from dealwright.metrics.owner_ranges import changed_owners, read_activities_of
+from dealwright.metrics.patterns import (
+    ACTIVITY_METRICS,
+    STORED_METRICS,
+    activity_metrics,
+    stamped_as_counted,
+    with_counted,
+)
+from dealwright.metrics.tallies import TalliedAggregate
 from dealwright.operators.merge import union_all
+from dealwright.schemas import ADDITIVE_COUNTERS
 from dealwright.sources.files import materialize
 from dealwright.sources.upkeep import Derivation, catching_up
 from dealwright.sources.warehouse import Warehouse
 
+# The metrics that a tally holds as they are, and the aggregate function that merges each.
+_MERGED_BY = {
+    **dict.fromkeys((*ADDITIVE_COUNTERS, "total_call_duration"), "sum"),
+    **dict.fromkeys(("max_call_duration", "last_activity_date"), "max"),
+}
+
+
+def _merged_counters(tallies: DataFrame) -> DataFrame:
+    """The metrics of each deal. Its days become rows of their own, since several ranges may share a day."""
+    days = tallies.selectExpr("deal_id", "explode(days) AS day")
+    return (
+        union_all([tallies.drop("days"), days])
+        .groupBy("deal_id")
+        .agg(
+            *[F.expr(f"{function}({name}) AS {name}") for name, function in _MERGED_BY.items()],
+            F.expr("int(round(try_divide(sum(total_call_duration), sum(timed_calls)))) AS avg_call_duration"),
+            F.expr("count(DISTINCT day) AS touches_count"),
+        )
+    )
+
+
+DEAL_COUNTS = TalliedAggregate(
+    "counter_tallies",
+    ["type_id", "direction", "created", "call_duration"],
+    [
+        *[f"{ACTIVITY_METRICS[name]} AS {name}" for name in _MERGED_BY if name != "total_activities"],
+        f"count(call_duration) FILTER (WHERE type_id = {CALL}) AS timed_calls",
+        "sort_array(collect_set(cast(created AS date))) AS days",
+    ],
+    from_tallies=_merged_counters,
+    from_activities=activity_metrics,
+)
+
 # A deletion is noted in deleted_deals before it removes any row, so one that stopped halfway is followed too.
 COUNTERS = Derivation(
     "deal_counters",
     "deal_patterns",
-    {
-        "deals": ("date_create", "closedate"),
-        "deleted_deals": (),
-        "activities": (*OWNER_COLUMNS, "type_id", "direction", "created", "call_duration"),
-    },
+    {"deals": ("date_create", "closedate"), "deleted_deals": (), "activities": DEAL_COUNTS.followed},
 )
 
 
 def refresh_counters(warehouse: Warehouse) -> DataFrame:
     """Bring every deal's counters and durations up to date; returns the rows written."""
 
-    def compute(deals: DataFrame, activities: DataFrame) -> DataFrame:
-        return stamped_as_counted(deal_patterns(deals, activities), warehouse.now())
+    def compute(deals: DataFrame, affected: DataFrame | None) -> DataFrame:
+        patterns = with_counted(deals, DEAL_COUNTS.read(warehouse, affected)).select("deal_id", *STORED_METRICS)
+        return stamped_as_counted(patterns, warehouse.now())
 
-    return refresh_affected(warehouse, COUNTERS, compute)
+    return refresh_deals(warehouse, COUNTERS, compute)
 
 
 def refresh_affected(
@@ -39,34 +78,50 @@ def refresh_affected(
     compute: Callable[[DataFrame, DataFrame], DataFrame],
     settings: str = "",
 ) -> DataFrame:
-    """Upsert ``compute(deals, activities)`` for the deals affected since the last time; returns the rows written.
+    """Like :func:`refresh_deals`, for a ``compute(deals, activities)`` that needs all of each deal's activities."""
+
+    def from_activities(deals: DataFrame, affected: DataFrame | None) -> DataFrame:
+        activities = derivation.read(warehouse, "activities")
+        if affected is not None:
+            activities = materialize(read_activities_of(warehouse, affected).select(*activities.columns))
+        return compute(deals, activities)
+
+    return refresh_deals(warehouse, derivation, from_activities, settings)
+
+
+def refresh_deals(
+    warehouse: Warehouse,
+    derivation: Derivation,
+    compute: Callable[[DataFrame, DataFrame | None], DataFrame],
+    settings: str = "",
+) -> DataFrame:
+    """Upsert ``compute(deals, affected)`` for the deals affected since the last time; returns the rows written.
 
-    ``compute`` gives one row per deal, from that deal and its activities alone. Deals that are gone lose their row.
+    ``affected`` lists their ``deal_id``, and is None when all deals are. ``compute`` gives one row per deal, from that
+    deal and its activities alone. Deals that are gone lose their row.
     """
     with catching_up(warehouse, derivation, settings) as changes:
-        deals, activities = (derivation.read(warehouse, name) for name in ("deals", "activities"))
+        deals = derivation.read(warehouse, "deals")
         if changes == {}:
             return warehouse.read(derivation.table).limit(0)
         if changes is None:
-            stored = warehouse.read(derivation.table)
+            affected, stored = None, warehouse.read(derivation.table)
         else:
             affected = materialize(affected_deals(changes))
             stored = warehouse.lookup(derivation.table, affected)
             deals = materialize(warehouse.lookup("deals", affected.toDF("id")).select(*deals.columns))
-            activities = materialize(read_activities_of(warehouse, affected).select(*activities.columns))
+        rows = compute(deals, affected)
         gone = stored.select("deal_id").join(deals.selectExpr("id AS deal_id"), "deal_id", "left_anti")
         if not gone.isEmpty():
             warehouse.delete(derivation.table, gone)
-        rows = compute(deals, activities)
         # A merge reads its rows more than once, unless the table is new.
         return warehouse.upsert(derivation.table, materialize(rows) if warehouse.exists(derivation.table) else rows)
 
 
 def affected_deals(changes: Mapping[str, DataFrame]) -> DataFrame:
     """The distinct ``deal_id`` of changed deals, and of the old and new owners of changed activities."""
-    owners = ", ".join(f"if({was}owner_type_id = {OWNER_DEAL}, {was}owner_id, NULL)" for was in ("", "previous_"))
     mentions = (
-        rows.selectExpr(f"stack(2, {owners}) AS deal_id" if name == "activities" else "id AS deal_id")
+        changed_owners(rows).select("deal_id") if name == "activities" else rows.selectExpr("id AS deal_id")
         for name, rows in changes.items()
     )
     return union_all(mentions).dropna().distinct()

@@ -74,6 +74,9 @@ ACTIVITY_COUNTERS = (
     "touches_count",
 )
 
+# The counters that are the sum of their values over any split of the activities.
+ADDITIVE_COUNTERS = tuple(name for name in ACTIVITY_COUNTERS if name != "touches_count")
+
 _INPUTS = (
     Table("api_pages", (), _PAGE),
     Table("dictionary_pages", (), _PAGE),
@@ -284,6 +287,22 @@ _ANALYSES = (
     ),
     # The ranges of activity ids, each known by its first id, in which a deal has had an activity.
     Table("owner_ranges", ("deal_id", "first_id"), "deal_id bigint, first_id bigint", ranged_by="deal_id"),
+    # Partial aggregates of a deal's activities within each such range.
+    Table(
+        "counter_tallies",
+        ("deal_id", "first_id"),
+        f"""deal_id bigint, first_id bigint, {", ".join(f"{name} bigint" for name in ADDITIVE_COUNTERS)},
+        total_call_duration bigint, timed_calls bigint, max_call_duration int, last_activity_date timestamp_ntz,
+        days array<date>""",
+        ranged_by="deal_id",
+    ),
+    Table(
+        "sentiment_tallies",
+        ("deal_id", "first_id"),
+        """deal_id bigint, first_id bigint, total_activities bigint, scored_count bigint, positive_count bigint,
+        score_sum double""",
+        ranged_by="deal_id",
+    ),
     # The hash of the text that each activity's rows in search_index were made from.
     Table("indexed_texts", ("activity_id",), "activity_id bigint, text_hash bigint", ranged_by="activity_id"),
     Table(

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from dealwright.codes import OWNER_DEAL
 from dealwright.functions.times import month_start, time_literal
 from dealwright.metrics.patterns import deal_activities, for_every_deal
-from dealwright.metrics.owner_ranges import OWNER_COLUMNS
-from dealwright.metrics.upkeep import refresh_affected
+from dealwright.metrics.tallies import TalliedAggregate
+from dealwright.metrics.upkeep import refresh_deals
 from dealwright.operators.enrichment import ModelLoader, model_reply
 from dealwright.operators.phrases import rules_of_kind, with_matches
 from dealwright.operators.skew import spread_small_input
@@ -24,8 +24,20 @@ Scorer = Callable[[DataFrame], DataFrame]
 
 HAS_TEXT = "description IS NOT NULL"
 
+DEAL_SCORES = TalliedAggregate(
+    "sentiment_tallies",
+    ["sentiment"],
+    ["count(sentiment) AS scored_count", "count_if(sentiment > 0) AS positive_count", "sum(sentiment) AS score_sum"],
+    from_tallies=lambda tallies: tallies.groupBy("deal_id").agg(
+        F.expr("sum(scored_count) AS scored_count"),
+        F.expr("try_divide(sum(score_sum), sum(scored_count)) AS sentiment_score"),
+        F.expr("try_divide(sum(positive_count), sum(scored_count)) AS positive_ratio"),
+    ),
+    from_activities=lambda activities: deal_activities(activities).groupBy("deal_id").agg(*sentiment_rollup()),
+)
+
 _DEAL_SENTIMENT = Derivation(
-    "deal_sentiment", "deal_patterns", {"deals": (), "deleted_deals": (), "activities": (*OWNER_COLUMNS, "sentiment")}
+    "deal_sentiment", "deal_patterns", {"deals": (), "deleted_deals": (), "activities": DEAL_SCORES.followed}
 )
 
 
@@ -118,11 +130,10 @@ def store_scores(warehouse: Warehouse, scorer: Scorer, only_unscored: bool = Fal
 def store_deal_sentiment(warehouse: Warehouse) -> DataFrame:
     """Roll the stored scores up into ``deal_patterns`` where they or their owners changed; returns the rows written."""
 
-    def compute(deals: DataFrame, activities: DataFrame) -> DataFrame:
-        scores = deal_activities(activities).groupBy("deal_id").agg(*sentiment_rollup())
-        return for_every_deal(scores.drop("scored_count"), deals)
+    def compute(deals: DataFrame, affected: DataFrame | None) -> DataFrame:
+        return for_every_deal(DEAL_SCORES.read(warehouse, affected).drop("scored_count"), deals)
 
-    return refresh_affected(warehouse, _DEAL_SENTIMENT, compute)
+    return refresh_deals(warehouse, _DEAL_SENTIMENT, compute)
 
 
 def text_changes(before: DataFrame, after: DataFrame) -> DataFrame:

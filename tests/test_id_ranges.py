@@ -125,6 +125,7 @@ def test_a_metrics_refresh_reads_only_the_ranges_of_its_deals_activities(spark,
     with spoiled(inner_files(warehouse, "activities")):
         warehouse.upsert("activities", owned_by(spark, last_deal, 1, N_ROWS))
         assert tuples(refresh_counters(warehouse), "deal_id", "total_activities") == [(0, 98), (last_deal, 102)]
+        assert read_activities_of(warehouse, spark.sql(f"SELECT {last_deal}L AS deal_id")).count() == 102
     recomputed = deal_patterns(warehouse.read("deals"), warehouse.read("activities"))
     assert tuples(warehouse.read("deal_patterns"), *recomputed.columns) == tuples(recomputed)
 
