@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from dealwright.functions.times import time_literal
 from dealwright.metrics.patterns import with_metrics
 from dealwright.metrics.signals import SIGNALS, with_timing
 from dealwright.models.features import with_deal_features
-from dealwright.sources.files import materialize
+from dealwright.sources.files import materialize, scratch_path
 
 # The weights' prior is worth this many deals, so the penalty fades as the training set grows.
 _PRIOR_STRENGTH = 8.0
@@ -53,13 +53,23 @@ def predict_wins(deals: DataFrame, activities: DataFrame, companies: DataFrame,
         learner = LogisticRegression(
             regParam=_PRIOR_STRENGTH / size, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
         )
-        scored = learner.fit(training).transform(others)
+        scored = _fitted(learner, training).transform(others)
         scored = scored.withColumn("win_probability", vector_to_array("probability")[1])
     else:
         scored = others.withColumn("win_probability", F.lit((won + 1) / (size + 2)))
     return scored.selectExpr("deal_id", "cohort", "win_probability", "1 - win_probability AS risk_score", "label")
 
 
+def _fitted(learner: LogisticRegression, training: DataFrame) -> LogisticRegressionModel:
+    """The trained model, saved and loaded again so that it carries no training summary.
+
+    The summary holds the session, which cannot be sent to executors once any job in it has observed metrics.
+    """
+    path = scratch_path(training.sparkSession, "model")
+    learner.fit(training).save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def evaluate_wins(scored: DataFrame) -> DataFrame:
     """One row with the test cohort's size, mean squared error and area under the ROC curve."""
     # Scores are ranked at four decimal places, which bounds the unpartitioned window at 10,001 rows.

@@ -15,6 +15,7 @@ from dealwright import Warehouse
 from dealwright.codes import ACTIVITY_NAMES
 from dealwright.models import queries, stage_chances
 from dealwright.models.stage_chances import win_chances
+from dealwright.operators.evaluation import observed
 from dealwright.reports.queries import stage_transitions
 from tests.support import activity, at, by_key, read_rows, tuples
 
@@ -54,6 +55,19 @@ def test_win_model_beats_chance_and_ignores_test_outcomes(spark, sample_folder,
     assert np.allclose(blind.win_probability, scores.win_probability, atol=1e-3)
 
 
+def test_win_model_scores_in_a_session_that_has_observed_metrics(spark, make_folder):
+    rows, figures = observed(spark.range(3), total="count(*)")
+    assert len(rows.collect()) == figures.get["total"]
+    kinds = [("S", "WEB"), ("F", "CALL")] * 5 + [("P", "WEB"), ("P", "CALL")]
+    deals = [
+        {"id": number, "stage_semantic_id": stage, "source_id": source, "date_create": at("2024-01-01")}
+        for number, (stage, source) in enumerate(kinds)
+    ]
+    scores = by_key(queries.predict_win_probability(spark, make_folder(deals=deals)), "deal_id")
+    assert set(scores) == {10, 11}
+    assert scores[10].win_probability > 0.5 > scores[11].win_probability
+
+
 def test_close_dates_beat_the_median(spark, sample_folder, closed):
     predicted = frame(queries.predict_close_date(spark, sample_folder)).query("cohort == 'test'")
     usable = closed[closed.length >= 0]
