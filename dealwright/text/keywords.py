@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,11 @@ from dealwright.operators.skew import apply_per_key, skew_safe_join, spread_smal
 
 KEYWORDS_PER_DEAL = 10
 
+# Counting and ranking tokens takes many times the memory of their text, so a task is given about this much of it.
+TEXT_BYTES_PER_TASK = 8 * 2**20
+
+_TEXTS = ("subject", "description", "call_transcript")
+
 
 def content_tokens(activities: DataFrame, texts: Sequence[str], phrase_rules: DataFrame) -> DataFrame:
     """The rows once for each ``token`` of their texts that has a letter and is no stop word, with its ``position``."""
@@ -26,24 +30,37 @@ def content_tokens(activities: DataFrame, texts: Sequence[str], phrase_rules: Da
 def ranked_keywords(activities: DataFrame, phrase_rules: DataFrame, size: int = KEYWORDS_PER_DEAL) -> DataFrame:
     """Each deal's most frequent tokens in subjects, descriptions and transcripts; ties go by code point.
 
-    Ordinary deals are shuffled once, as texts. A hot deal is counted by token, and Spark applies the rank limit
-    before the last shuffle too, so its whole vocabulary never meets in one task.
+    Ordinary deals are shuffled once, as texts, to as many tasks as these need. A hot deal is counted by token, and
+    Spark applies the rank limit before the last shuffle too, so its whole vocabulary never meets in one task.
     """
-    rank = partial(ranked_tokens, phrase_rules=phrase_rules, size=size)
-    return apply_per_key(deal_activities(activities), "deal_id", rank)
+
+    def rank(texts: DataFrame) -> DataFrame:
+        return _most_frequent(_token_counts(texts, phrase_rules, "deal_id"), "deal_id", size)
+
+    owned = deal_activities(activities)
+    return apply_per_key(owned, "deal_id", rank, _counting_tasks(owned))
 
 
 def ranked_tokens(texts: DataFrame, phrase_rules: DataFrame, size: int = KEYWORDS_PER_DEAL) -> DataFrame:
     """:func:`ranked_keywords` of rows with a ``deal_id``, in one scan that shuffles token counts, not texts."""
-    order = "PARTITION BY deal_id ORDER BY occurrences DESC, keyword"
-    return (
-        content_tokens(texts, ["subject", "description", "call_transcript"], phrase_rules)
-        .groupBy("deal_id", "token")
-        .count()
-        .toDF("deal_id", "keyword", "occurrences")
-        .selectExpr("*", f"row_number() OVER ({order}) AS keyword_rank")
-        .where(f"keyword_rank <= {size}")
-    )
+    return _most_frequent(_token_counts(texts, phrase_rules, "deal_id"), "deal_id", size)
+
+
+def _counting_tasks(texts: DataFrame) -> int:
+    """The number of tasks that suits the texts' true length, which the size of compressed files does not tell."""
+    lengths = texts.select(*[F.sum(F.octet_length(text)) for text in _TEXTS]).first()
+    needed = math.ceil(sum(length or 0 for length in lengths) / TEXT_BYTES_PER_TASK)
+    return max(needed, texts.sparkSession.sparkContext.defaultParallelism)
+
+
+def _token_counts(texts: DataFrame, phrase_rules: DataFrame, *group: str) -> DataFrame:
+    counts = content_tokens(texts, _TEXTS, phrase_rules).groupBy(*group, "token").count()
+    return counts.toDF(*group, "keyword", "occurrences")
+
+
+def _most_frequent(counts: DataFrame, within: str, size: int) -> DataFrame:
+    rank = f"row_number() OVER (PARTITION BY {within} ORDER BY occurrences DESC, keyword) AS keyword_rank"
+    return counts.selectExpr("*", rank).where(f"keyword_rank <= {size}")
 
 
 def keyword_lists(ranked: DataFrame) -> DataFrame:
