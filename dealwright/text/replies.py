@@ -30,6 +30,11 @@ def text_digest(text: str) -> Column:
     return F.sha2(text, 256).alias("text_digest")
 
 
+def digest_bytes(digest: str | Column = "text_digest") -> Column:
+    """A :func:`text_digest` as the column ``digest_bytes``, which is half as much to shuffle."""
+    return F.unhex(digest).alias("digest_bytes")
+
+
 @dataclass(frozen=True)
 class SavedModel:
     """A model by ``name``, whose replies are kept in a warehouse. Give a new version of a model a new name.
@@ -58,14 +63,15 @@ class SavedModel:
         Null texts are not sent, and texts that failed before are sent again. ``spread_by`` tells equal texts apart.
         """
         self._ask_about_new(rows.select(F.col(text).alias("text")).dropna())
-        replies = self.replies().select("text_digest", result, "error")
-        keyed = rows.select("*", text_digest(text))
-        return skew_safe_join(keyed, replies, ["text_digest"], "left", spread_by=[spread_by]).drop("text_digest")
+        replies = self.replies().select(digest_bytes(), result, "error")
+        keyed = rows.select("*", digest_bytes(text_digest(text)))
+        return skew_safe_join(keyed, replies, ["digest_bytes"], "left", spread_by=[spread_by]).drop("digest_bytes")
 
     def _ask_about_new(self, texts: DataFrame) -> None:
         saved = self.replies()
-        distinct = texts.groupBy(text_digest("text")).agg(F.first("text").alias("text"))
-        unanswered = distinct.join(saved.where("error IS NULL"), "text_digest", "left_anti")
+        distinct = texts.groupBy(digest_bytes(text_digest("text"))).agg(F.first("text").alias("text"))
+        unanswered = distinct.join(saved.where("error IS NULL").select(digest_bytes()), "digest_bytes", "left_anti")
+        unanswered = unanswered.select(text_digest("text"), "text")
         # A portion is a range of digests, so in sorted files it is a stretch of each that can be read alone.
         pending, figures = observed(unanswered.sortWithinPartitions("text_digest"), texts="count(*)")
         pending = materialize(pending)
@@ -73,7 +79,8 @@ class SavedModel:
             return
         stamps = {"model": F.lit(self.name), "attempt": F.lit((saved.agg(F.max("attempt")).first()[0] or 0) + 1)}
         cores = self.warehouse.spark.sparkContext.defaultParallelism
+        is_spread = len(pending.inputFiles()) >= cores
         for low, high in pairwise([*(f"{number * 2**32 // n_portions:08x}" for number in range(n_portions)), "g"]):
             portion = pending.where(f"text_digest >= '{low}' AND text_digest < '{high}'")
-            replies = self.ask(portion.repartition(cores, "text_digest").toDF("id", "text"))
+            replies = self.ask((portion if is_spread else portion.repartition(cores, "text_digest")).toDF("id", "text"))
             self.warehouse.put(_TABLE, replies.withColumnRenamed("id", "text_digest").withColumns(stamps))

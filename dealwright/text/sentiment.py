@@ -16,7 +16,7 @@ from dealwright.operators.skew import spread_small_input
 from dealwright.schemas import UPDATE_STAMP
 from dealwright.sources.upkeep import Derivation
 from dealwright.sources.warehouse import Warehouse
-from dealwright.text.replies import PORTIONS, SavedModel, text_digest
+from dealwright.text.replies import PORTIONS, SavedModel, digest_bytes, text_digest
 
 # Takes rows with a unique ``id`` and a ``text``, and adds ``sentiment`` and ``sentiment_error``. Both are
 # null where the text is.
@@ -99,9 +99,11 @@ def saving_scorer(warehouse: Warehouse, model: str, scorer: Scorer, portions: in
 
 def saved_scores(warehouse: Warehouse) -> DataFrame:
     """Every saved score, with the number of activities that now have its text and the ``attempt`` that saved it."""
-    uses = activity_texts(warehouse.require("activities")).groupBy(text_digest("text")).count()
-    scores = warehouse.read("model_replies").where("sentiment IS NOT NULL").join(uses, "text_digest", "left")
-    return scores.selectExpr("model", "text_digest", "sentiment", "coalesce(count, 0) AS activities_count", "attempt")
+    uses = activity_texts(warehouse.require("activities")).groupBy(digest_bytes(text_digest("text"))).count()
+    saved = warehouse.read("model_replies").where("sentiment IS NOT NULL")
+    scores = saved.select("model", digest_bytes(), "sentiment", "attempt").join(uses, "digest_bytes", "left")
+    digest = "lower(hex(digest_bytes)) AS text_digest"
+    return scores.selectExpr("model", digest, "sentiment", "coalesce(count, 0) AS activities_count", "attempt")
 
 
 def store_scores(warehouse: Warehouse, scorer: Scorer, only_unscored: bool = False) -> None:

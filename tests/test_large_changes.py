@@ -6,6 +6,7 @@ import pytest
 
 from dealwright import Warehouse
 from dealwright.operators import id_sets
+from dealwright.sources import layout
 from dealwright.sources import warehouse as warehouse_module
 from tests.support import at, plan_of, tuples
 
@@ -53,3 +54,17 @@ def test_an_update_drops_other_rows_before_any_shuffle(spark, warehouse, written
     warehouse.update("deals", titled(spark, "updated", IDS[::5]))
     above_scan, _ = written_plans[-1].split("FileScan")
     assert re.findall("Exchange|BroadcastHashJoin", above_scan)[-1] == "BroadcastHashJoin"
+
+
+@pytest.mark.parametrize("scattered", [False, True])
+def test_compaction_shuffles_only_scattered_rows(spark, warehouse, monkeypatch, written_plans, scattered):
+    warehouse.replace("deals", spark.range(0, 40_000, 1, 4).selectExpr("id", "'stored' AS title"))
+    changed = spark.range(0, 40_000, 8, 4).selectExpr("id", "'changed' AS title")
+    warehouse.put("deals", changed.repartition(4, "id") if scattered else changed)
+    monkeypatch.setattr(layout, "MIN_RANGED_BYTES", 1)
+    monkeypatch.setattr(layout, "BYTES_PER_RANGE", 60_000)
+    warehouse.compact("deals")
+    assert warehouse.layout("deals").is_ranged
+    assert written_plans[-1].count("Exchange hashpartitioning(id") == scattered
+    expected = [(n, "stored" if n % 8 else "changed") for n in range(40_000)]
+    assert tuples(warehouse.read("deals"), "id", "title") == expected
