@@ -35,7 +35,7 @@ def complete_patterns(deals: DataFrame, activities: DataFrame, phrase_rules: Dat
     """Counters, timing, sentiment, keywords, objections and forecast of every deal.
 
     Each part scans only the columns it needs and is one row per deal by the time the parts are joined. The long
-    texts are read twice: once for all phrases and once for keywords.
+    texts are measured, and then read twice: once for all phrases and once for keywords.
     """
     # The forecast reads the counters three more times, so they are computed once.
     counted = materialize(
@@ -84,7 +84,7 @@ def _with_own_analyses(
         first_calls(deals, activities),
         replies_and_pauses(activities),
         _sentiment_and_tags(texts, phrase_rules),
-        keyword_lists(ranked_tokens(texts, phrase_rules)),
+        keyword_lists(ranked_tokens(deal_activities(activities), phrase_rules)),
     ):
         patterns = patterns.join(part, "deal_id", "left")
     patterns = with_empty_lists(patterns.selectExpr("*", "extract(DAY FROM longest_pause) AS longest_silence_days"))

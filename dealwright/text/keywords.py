@@ -11,7 +11,7 @@ from dealwright.functions.tokens import has_letter, words
 from dealwright.metrics.patterns import deal_activities
 from dealwright.operators.evaluation import with_computed
 from dealwright.operators.phrases import without_stop_words
-from dealwright.operators.skew import apply_per_key, skew_safe_join, spread_small_input
+from dealwright.operators.skew import apply_per_key, gather_by_key, skew_safe_join, spread_small_input
 
 KEYWORDS_PER_DEAL = 10
 
@@ -42,8 +42,15 @@ def ranked_keywords(activities: DataFrame, phrase_rules: DataFrame, size: int =
 
 
 def ranked_tokens(texts: DataFrame, phrase_rules: DataFrame, size: int = KEYWORDS_PER_DEAL) -> DataFrame:
-    """:func:`ranked_keywords` of rows with a ``deal_id``, in one scan that shuffles token counts, not texts."""
-    return _most_frequent(_token_counts(texts, phrase_rules, "deal_id"), "deal_id", size)
+    """:func:`ranked_keywords` of rows with a ``deal_id``, with one scan for ordinary and hot deals alike.
+
+    An ordinary deal is ranked where it is counted. The portions of a hot one pass on all their counts to be added up.
+    """
+    gathered = gather_by_key(texts, "deal_id", _counting_tasks(texts), spread_by=["id"])
+    counts = _token_counts(gathered, phrase_rules, "deal_id", "portion")
+    candidates = _most_frequent(counts, "deal_id, portion, if(portion IS NULL, NULL, keyword)", size)
+    totals = candidates.groupBy("deal_id", "keyword").agg(F.sum("occurrences").alias("occurrences"))
+    return _most_frequent(totals, "deal_id", size)
 
 
 def _counting_tasks(texts: DataFrame) -> int:

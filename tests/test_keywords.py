@@ -6,12 +6,17 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from dealwright.metrics.patterns import deal_activities
 from dealwright.sources.warehouse import read_tables
 from dealwright.text import keywords
 from tests.support import activity, plan_of, rule, tokens_of, tuples
 
 
-@pytest.mark.parametrize("rank", [keywords.ranked_keywords])
+def in_one_scan(activities, rules):
+    return keywords.ranked_tokens(deal_activities(activities), rules)
+
+
+@pytest.mark.parametrize("rank", [keywords.ranked_keywords, in_one_scan])
 def test_more_text_is_counted_in_more_tasks(spark, make_folder, monkeypatch, rank):
     monkeypatch.setattr(keywords, "TEXT_BYTES_PER_TASK", 1000)
     for size in (10, 30):
@@ -21,7 +26,7 @@ def test_more_text_is_counted_in_more_tasks(spark, make_folder, monkeypatch, ran
 
 
 @pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("rank", [keywords.ranked_keywords])
+@pytest.mark.parametrize("rank", [keywords.ranked_keywords, in_one_scan])
 def test_keywords_of_hot_and_ordinary_deals_equal_a_plain_count(spark, make_folder, rank):
     # Made-up words. The hot deal 1 has far more of them in each of its portions than are ranked.
     draw, vocabulary = random.Random(5), [f"w{n}" for n in range(150)]
