@@ -125,7 +125,7 @@ class RawZone:
             return read_folders(self._spark, [f"{folder}/pages/state={s}" for s in states if of_pages[s]], _PAGE)
 
         # Bodies meet only the few pages that need care, and only the records of repeated pages are shuffled.
-        texts = record_texts(spread_small_input(pages, "entity").join(listed(_KNOWN, _REPEATED), "page", "left_anti"))
+        texts = record_texts(spread_small_input(pages, "page_id").join(listed(_KNOWN, _REPEATED), "page", "left_anti"))
         if of_pages[_REPEATED]:
             texts = texts.union(record_texts(pages.join(listed(_REPEATED), "page", "left_semi")).distinct())
         of_records = _write_records(texts, f"{folder}/records")

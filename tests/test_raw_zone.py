@@ -8,6 +8,7 @@ import pytest
 
 from dealwright import Warehouse
 from dealwright.cli import main
+from dealwright.operators import skew
 from dealwright.plans.queries import scheduled_sync
 from dealwright.plans.raw_zone import PageFiles, RawZone
 from dealwright.plans.sync import FULL, SyncSettings, run_sync
@@ -36,6 +37,16 @@ def data_files(folder: Path, *areas: str) -> list[Path]:
     return [file for area in areas for file in (folder / area).rglob("*.parquet")]
 
 
+def test_all_cores_share_the_pages_of_one_entity(spark, tmp_path, land, monkeypatch):
+    monkeypatch.setattr(skew, "_SMALLEST_SHARE_BYTES", 1)
+    land(*[polled(number, "2025-10-31", (number, "new")) for number in range(1, 41)])
+    warehouse = Warehouse(spark, str(tmp_path), as_of=NOW)
+    zone = RawZone(warehouse)
+    zone.land(PageFiles(warehouse.locations("api_pages")))
+    files = [file for file in data_files(tmp_path, "landed") if "records" in file.parts]
+    assert (len(files), zone.records("deals").count()) == (spark.sparkContext.defaultParallelism, 40)
+
+
 @pytest.mark.parametrize("n_earlier", [1, 10])
 def test_a_run_opens_no_file_of_the_history_however_long_that_is(spark, tmp_path, land, n_earlier):
     warehouse = Warehouse(spark, str(tmp_path), as_of=NOW)
